@@ -20,6 +20,9 @@ from tillwatch.schema import FEATURE_NAMES
 # Requests and transactions share one counter; at the same number the request comes first.
 INTERLEAVED_ORDER = ("event_id", "is_transaction")
 
+LABELLED = ("event_id", "ts", "is_fraud")
+
+# Orders the entries of saved state among themselves, and all of them before any payment.
 _ERA = "_era"
 
 

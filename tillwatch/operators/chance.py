@@ -1,10 +1,14 @@
 """Reproducible draws and shuffles. Chance comes from hashing `event_id`, so row order and retries play no part."""
 
 from collections.abc import Sequence
+from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arithmetic import share_of
 from tillwatch.operators.running import numbered
 from tillwatch.schema import SEED
 
@@ -23,6 +27,17 @@ def in_random_order(rows: DataFrame, keys: Sequence[str] = (), seed: int = SEED)
     return numbered(rows.withColumn("_ticket", _ticket(seed)), ["_ticket", "event_id"], keys).drop("_ticket")
 
 
+def random_share(rows: DataFrame, stratum: str, share: Fraction, seed: int = SEED) -> Column:
+    """A condition that holds for exactly `share` of each of a few strata, rounded up.
+
+    Only ids are sorted, to find where each stratum's share ends; the rows themselves are not moved.
+    """
+    drawn = in_random_order(rows.select(stratum, "event_id"), [stratum], seed)
+    n_rows, place = F.col("n_rows"), F.array(_ticket(seed), "event_id")
+    ends = drawn.where(F.col("position") == n_rows - share_of(n_rows, 1 - share)).select(stratum, place).collect()
+    return reduce(or_, [(F.col(stratum) == value) & (place <= F.lit(end)) for value, end in ends], F.lit(False))
+
+
 def with_donors(rows: DataFrame, columns: Sequence[str], n_rows: int, repeats: int, seed: int = SEED) -> DataFrame:
     """Each row once per `repeat_no`, with `columns` of a random row as the struct `donor`.
 

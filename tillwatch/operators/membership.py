@@ -1,0 +1,27 @@
+"""Looking up a batch of keys in a table that may be far larger than the batch."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def rows_among(table: DataFrame, keys: DataFrame, max_keys: int) -> DataFrame:
+    """The rows of `table` that match a row of `keys`, of which there are at most `max_keys`.
+
+    Few keys are broadcast, so the table is scanned but not shuffled. More go through an ordinary join.
+    """
+    wanted = keys.distinct()
+    return table.join(F.broadcast(wanted) if max_keys <= MAX_BROADCAST_KEYS else wanted, keys.columns, "left_semi")
+
+
+def not_yet_in(candidates: DataFrame, table: DataFrame) -> DataFrame:
+    """The candidates whose `event_id` the table lacks.
+
+    The candidates' range of ids reaches the table's scan, which then skips files of older events.
+    They are read more than once, so pass a cached or stored frame.
+    """
+    n_candidates, lowest, highest = candidates.agg(F.count("*"), F.min("event_id"), F.max("event_id")).first()
+    in_range = table.select("event_id").where(F.col("event_id").between(lowest, highest))
+    known = rows_among(in_range, candidates.select("event_id"), n_candidates)
+    return candidates.join(known, "event_id", "left_anti")

@@ -16,9 +16,9 @@ def distribution(
     """One row per key and different `value`, counting the distinct rows of `rows`.
 
     `rows_at` counts the rows with that value, `rows_through` those at or below it and `rows_total`
-    all of the key's rows. Each of `counters` is a condition whose rows are counted in the same three ways.
+    all of the key's rows. `counters` are further named aggregates per value, accumulated in the same way.
     """
-    counts = {"rows": F.count("*")} | {name: F.count_if(condition) for name, condition in (counters or {}).items()}
+    counts = {"rows": F.count("*"), **(counters or {})}
     slicing = plan_slices(rows, keys, [value])
     tallies = slicing.gather(rows).distinct().groupBy(*keys, SLICE, value)
     return running(
@@ -29,7 +29,9 @@ def distribution(
     )
 
 
-def quantiles(values: DataFrame, value: str, parts: int, keys: Sequence[str] = (), steps: range | None = None) -> DataFrame:
+def quantiles(
+    values: DataFrame, value: str, parts: int, keys: Sequence[str] = (), steps: Sequence[int] | None = None
+) -> DataFrame:
     """The quantiles `step / parts` of a `distribution`, for the given `steps` or all from 0 to `parts`.
 
     `quantile` interpolates linearly at the zero-based position step * (n - 1) / parts, which is worked
@@ -40,8 +42,8 @@ def quantiles(values: DataFrame, value: str, parts: int, keys: Sequence[str] = (
     span, step = F.col("rows_total") - 1, F.col("step")
 
     # A value matters to the positions less than one rank from its own, so few values pass this filter.
-    lowest = F.greatest(whole_quotient((first_rank - 1) * parts, F.nullif(span, F.lit(0))), F.lit(steps[0]))
-    highest = F.least(whole_quotient((last_rank + 1) * parts, F.nullif(span, F.lit(0))), F.lit(steps[-1]))
+    lowest = F.greatest(whole_quotient((first_rank - 1) * parts, F.nullif(span, F.lit(0))), F.lit(min(steps)))
+    highest = F.least(whole_quotient((last_rank + 1) * parts, F.nullif(span, F.lit(0))), F.lit(max(steps)))
     near = values.where(lowest <= highest).select("*", F.explode(F.sequence(lowest, highest)).alias("step"))
 
     below = whole_quotient(step * span, parts)

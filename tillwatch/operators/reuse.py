@@ -13,7 +13,6 @@ arrivals, which bounds both the groups and the grid.
 import math
 import sys
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -66,13 +65,12 @@ def _whole_cells(placed: DataFrame, keys: Sequence[str], last_row: int) -> DataF
 
 def _count_within(visits: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Add how many visits of the same group have an earlier position and a greater `value`."""
-    schema = layout(visits.schema, **{name: LONG}).toNullable()
-    return visits.groupBy(*group).applyInArrow(partial(_append_count, value=value, name=name), schema)
 
+    def append_count(block: pa.Table) -> pa.Table:
+        ordered = block.sort_by("position")
+        return ordered.append_column(name, pa.array(earlier_and_greater(ordered[value].to_numpy())))
 
-def _append_count(group: pa.Table, *, value: str, name: str) -> pa.Table:
-    ordered = group.sort_by("position")
-    return ordered.append_column(name, pa.array(earlier_and_greater(ordered[value].to_numpy())))
+    return visits.groupBy(*group).applyInArrow(append_count, layout(visits.schema, **{name: LONG}).toNullable())
 
 
 def earlier_and_greater(values: np.ndarray) -> np.ndarray:

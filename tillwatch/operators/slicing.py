@@ -69,7 +69,7 @@ class Slicing:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number: how many cuts lie at or before the row."""
         cuts = [dict(zip(self.point_type.names, cut)) for cut in self.cuts]
-        return _with_position(rows, SLICE, _point(self.keys, self.order), cuts, self.point_type)
+        return _with_position(rows, SLICE, _point(self.keys, self.order), cuts, self.point_type.toNullable())
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Add the slice number and bring each slice together.
@@ -92,7 +92,7 @@ def _with_position(rows: DataFrame, name: str, value: Column, ascending: list, k
     """
     if not ascending:
         return rows.withColumn(name, F.lit(0))
-    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    rows = rows.withColumns({"_sought": value.cast(kind), name: F.lit(0)})
     node = F.col(name)
     for bit in reversed(range(len(ascending).bit_length())):
         stride = 1 << bit

@@ -70,9 +70,8 @@ INGEST_RUN_SCHEMA = layout(
     run_id=LONG, n_events=LONG, n_fraud=LONG, elapsed_sec=DOUBLE, n_tracked_users=LONG, rss_mb=DOUBLE, chunk_rows=INT
 )
 
-EXACT_FEATURES = layout(**dict.fromkeys(FEATURE_NAMES, DOUBLE))
-STORED_FEATURES = layout(**dict.fromkeys(FEATURE_NAMES, FLOAT))
-OFFLINE_SCHEMA = layout(layout(event_id=LONG, ts=DOUBLE), STORED_FEATURES, is_fraud=BYTE)
+FEATURE_SCHEMA = layout(event_id=LONG, ts=DOUBLE, **dict.fromkeys(FEATURE_NAMES, DOUBLE))
+OFFLINE_SCHEMA = layout(event_id=LONG, ts=DOUBLE, **dict.fromkeys(FEATURE_NAMES, FLOAT), is_fraud=BYTE)
 
 STATE_SCHEMA = layout(
     entity=STRING,

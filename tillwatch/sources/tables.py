@@ -1,6 +1,10 @@
 """Reading and writing whole tables and small documents with declared schemas."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
 from tillwatch.schema import TIMESTAMP
@@ -34,11 +38,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return table.select(*schema.names)
 
 
-def write_table(rows: DataFrame, path: str, chunk_rows: int = CHUNK_ROWS, mode: str = "overwrite") -> None:
+def summary_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A few computed rows, or none, as a frame. Through Arrow they become a constant of the plan."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def write_table(
+    rows: DataFrame, path: str, chunk_rows: int = CHUNK_ROWS, mode: str = "overwrite", partition_by: Sequence[str] = ()
+) -> None:
     """Write zstd Parquet in files of at most `chunk_rows` rows."""
     if chunk_rows < 1:
         raise ValueError(f"chunk_rows must be positive, not {chunk_rows}")
-    rows.write.mode(mode).options(compression="zstd", maxRecordsPerFile=chunk_rows).parquet(path)
+    writer = rows.write.options(compression="zstd", maxRecordsPerFile=chunk_rows, partitionOverwriteMode="static")
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
