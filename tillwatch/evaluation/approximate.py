@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.evaluation.curves import CALIBRATION_BINS
+from tillwatch.evaluation.curves import CALIBRATION_BINS, edges_at_most
 from tillwatch.evaluation.metrics import areas
 from tillwatch.evaluation.ranking import BY_MODEL, essentials
 from tillwatch.functions.validity import is_fraud
+from tillwatch.operators.joins import with_key_facts
 
 CELLS_PER_OCTAVE = 4096
 MAX_FRAUD_SHARE = 1 / 4000
@@ -44,10 +45,10 @@ def approx_calibration(scores: DataFrame, keys: Sequence[str] = BY_MODEL, bins:
     """Calibration in bins between sketched quantiles. The figures of each bin are exact for its rows."""
     rows = essentials(scores, keys).distinct()
     shares = [step / bins for step in range(1, bins)]
-    cuts = rows.groupBy(*keys).agg(F.percentile_approx("score", shares, DECILE_ACCURACY).alias("cuts"))
+    edges = rows.groupBy(*keys).agg(F.percentile_approx("score", shares, DECILE_ACCURACY).alias("edges"))
     binned = (
-        rows.join(cuts, list(keys))
-        .groupBy(*keys, F.size(F.filter("cuts", lambda cut: cut <= F.col("score"))).alias("n_cuts"))
+        with_key_facts(rows, edges, keys, spread_by="event_id")
+        .groupBy(*keys, edges_at_most(F.col("score"), bins - 1).alias("n_edges"))
         .agg(
             F.min("score").alias("min_score"),
             F.max("score").alias("max_score"),
@@ -59,7 +60,7 @@ def approx_calibration(scores: DataFrame, keys: Sequence[str] = BY_MODEL, bins:
     of_key = Window.partitionBy(*keys)
     return binned.select(
         *keys,
-        (F.row_number().over(of_key.orderBy("n_cuts")) - 1).alias("bin_no"),
+        (F.row_number().over(of_key.orderBy("n_edges")) - 1).alias("bin_no"),
         *binned.columns[len(keys) + 1 :],
         F.sum("n_rows").over(of_key).alias("model_rows"),
     )

@@ -1,20 +1,21 @@
-"""The series behind the charts of a ranking."""
+"""The series behind the charts: `ranks` are `ranked` rows, and `values` a `score_distribution`."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.evaluation.ranking import BY_MODEL, essentials, ranked, score_distribution, thresholds
+from tillwatch.evaluation.ranking import BY_MODEL, essentials, thresholds
 from tillwatch.functions.arithmetic import ratio, whole_quotient
 from tillwatch.functions.validity import is_fraud
+from tillwatch.operators.joins import with_key_facts
 from tillwatch.operators.quantiles import quantiles
 
 CALIBRATION_BINS = 10
 HISTOGRAM_BINS = 59
 
 
-def pr_curve(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
+def pr_curve(values: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """Recall and precision at every different score, after an end point 0 with recall 0 and precision 1."""
     caught = F.col("tp")
     point = F.struct(
@@ -30,12 +31,12 @@ def pr_curve(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
         F.lit(1.0).alias("precision"),
     )
     points = F.when(F.col("point_no") == 1, F.array(end_point, point)).otherwise(F.array(point))
-    return thresholds(scores, keys).select(*keys, F.inline(points))
+    return thresholds(values, keys).select(*keys, F.inline(points))
 
 
-def gain_curve(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
+def gain_curve(ranks: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """At every rank, the percentage of rows looked at and of frauds caught."""
-    return ranked(scores, keys).select(
+    return ranks.select(
         *keys,
         "rank",
         "event_id",
@@ -45,11 +46,11 @@ def gain_curve(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     )
 
 
-def precision_at(scores: DataFrame, sizes: Sequence[int], keys: Sequence[str] = BY_MODEL) -> DataFrame:
+def precision_at(ranks: DataFrame, sizes: Sequence[int], keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """The operating point if only the top rows are looked at, for each `requested_k` in `sizes`."""
     rank, k = F.col("rank"), F.col("k")
     # The top row also answers for a size of 0, and the last row for every size beyond it.
-    candidates = ranked(scores, keys).where(rank.isin(1, *sizes) | (rank == F.col("n_rows")))
+    candidates = ranks.where(rank.isin(1, *sizes) | (rank == F.col("n_rows")))
     points = (
         candidates.withColumn("requested_k", F.explode(F.lit(list(sizes))))
         .withColumn("k", F.least("requested_k", "n_rows"))
@@ -68,13 +69,13 @@ def precision_at(scores: DataFrame, sizes: Sequence[int], keys: Sequence[str] =
     )
 
 
-def budget_curve(scores: DataFrame, keys: Sequence[str] = BY_MODEL, points: int = 40, max_k: int = 20_000) -> DataFrame:
+def budget_curve(ranks: DataFrame, keys: Sequence[str] = BY_MODEL, points: int = 40, max_k: int = 20_000) -> DataFrame:
     """Alert precision at up to `points` evenly spaced budgets from 1 to `max_k` alerts."""
     rank, widest = F.col("rank"), F.least("n_rows", F.lit(max_k))
     is_budget = F.exists(
         F.sequence(F.lit(0), F.lit(points - 1)), lambda step: rank == 1 + whole_quotient(step * (widest - 1), points - 1)
     )
-    budgets = ranked(scores, keys).where((rank <= max_k) & is_budget)
+    budgets = ranks.where((rank <= max_k) & is_budget)
     return budgets.select(
         *keys,
         rank.alias("k"),
@@ -102,12 +103,17 @@ def score_histogram(scores: DataFrame, keys: Sequence[str] = BY_MODEL, bins: int
     )
 
 
-def calibration(scores: DataFrame, keys: Sequence[str] = BY_MODEL, bins: int = CALIBRATION_BINS) -> DataFrame:
+def edges_at_most(score: Column, max_edges: int) -> Column:
+    """How many elements of the column `edges` are at most `score`."""
+    return sum(F.when(F.get("edges", no) <= score, 1).otherwise(0) for no in range(max_edges))
+
+
+def calibration(values: DataFrame, keys: Sequence[str] = BY_MODEL, bins: int = CALIBRATION_BINS) -> DataFrame:
     """Mean score against fraud share in bins between exact quantiles, for at least one key column.
 
     Tied quantiles merge their bins. If fewer than two bins are left, equal widths are used instead.
+    `values` is read twice, so pass a stored frame.
     """
-    values = score_distribution(scores, keys)
     spread = quantiles(values, "score", bins, keys).groupBy(*keys).agg(F.sort_array(F.collect_set("quantile")).alias("q"))
 
     lowest, width = F.array_min("q"), (F.array_max("q") + 1e-9 - F.array_min("q")) / bins
@@ -115,8 +121,8 @@ def calibration(scores: DataFrame, keys: Sequence[str] = BY_MODEL, bins: int = C
     inner_edges = F.when(F.size("q") >= 3, F.slice("q", 2, F.size("q") - 2)).otherwise(evenly)
 
     score = F.col("score").cast("double")
-    binned = values.join(spread.select(*keys, inner_edges.alias("edges")), list(keys))
-    return binned.groupBy(*keys, F.size(F.filter("edges", lambda edge: edge <= score)).alias("bin_no")).agg(
+    binned = with_key_facts(values, spread.select(*keys, inner_edges.alias("edges")), keys, spread_by="score")
+    return binned.groupBy(*keys, edges_at_most(score, bins - 1).alias("bin_no")).agg(
         F.sum("rows_at").alias("n_rows"),
         (F.sum(score * F.col("rows_at")) / F.sum("rows_at")).alias("mean_pred"),
         (F.sum("fraud_at") / F.sum("rows_at")).alias("frac_pos"),

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.evaluation.ranking import ALERT_BUDGET, BY_MODEL, alert_k, essentials, ranked, thresholds
+from tillwatch.evaluation.ranking import ALERT_BUDGET, BY_MODEL, alert_k, essentials, score_distribution, thresholds
 from tillwatch.functions.arithmetic import ratio
 from tillwatch.functions.validity import is_fraud
 from tillwatch.schema import DOUBLE, LONG, layout
@@ -58,21 +58,17 @@ def areas(steps: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
 
 def ranking_quality(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """Exact `pr_auc` and `roc_auc` with the class counts, the prevalence baseline and the lift over it."""
-    return areas(thresholds(scores, keys), keys).select(*keys, *METRICS_SCHEMA.names[:6])
+    return areas(thresholds(score_distribution(scores, keys), keys), keys).select(*keys, *METRICS_SCHEMA.names[:6])
 
 
-def _full_summary(scores: DataFrame, keys: Sequence[str], budget: float) -> DataFrame:
+def _full_summary(ranks: DataFrame, keys: Sequence[str], budget: float) -> DataFrame:
     is_last_alert = F.col("rank") == alert_k(budget)
-    steps = (
-        ranked(scores, keys)
-        .groupBy(*keys, "score")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("is_fraud").alias("n_fraud"),
-            F.max("n_fraud_caught").alias("tp"),
-            F.max(F.col("rank") - F.col("n_fraud_caught")).alias("fp"),
-            F.max(F.when(is_last_alert, F.col("n_fraud_caught"))).alias("caught_at_budget"),
-        )
+    steps = ranks.groupBy(*keys, "score").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("is_fraud").alias("n_fraud"),
+        F.max("n_fraud_caught").alias("tp"),
+        F.max(F.col("rank") - F.col("n_fraud_caught")).alias("fp"),
+        F.max(F.when(is_last_alert, F.col("n_fraud_caught"))).alias("caught_at_budget"),
     )
     score, frauds, honest = F.col("score").cast("double"), F.col("n_fraud"), F.col("n_rows") - F.col("n_fraud")
     summary = areas(
@@ -92,9 +88,9 @@ def _full_summary(scores: DataFrame, keys: Sequence[str], budget: float) -> Data
     )
 
 
-def evaluate(scores: DataFrame, keys: Sequence[str] = BY_MODEL, budget: float = ALERT_BUDGET) -> DataFrame:
-    """`ranking_quality` and the operating point at the alert budget, from one sort; see `METRICS_SCHEMA`."""
-    return _full_summary(scores, keys, budget).select(*keys, *METRICS_SCHEMA.names)
+def evaluate(ranks: DataFrame, keys: Sequence[str] = BY_MODEL, budget: float = ALERT_BUDGET) -> DataFrame:
+    """From `ranked` rows, their quality and the operating point at the alert budget; see `METRICS_SCHEMA`."""
+    return _full_summary(ranks, keys, budget).select(*keys, *METRICS_SCHEMA.names)
 
 
 def class_separation(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -130,12 +126,12 @@ RELEASE_LIMITS = QualityLimits()
 
 
 def quality_gate(
-    scores: DataFrame,
+    ranks: DataFrame,
     keys: Sequence[str] = BY_MODEL,
     limits: QualityLimits = RELEASE_LIMITS,
     budget: float = ALERT_BUDGET,
 ) -> DataFrame:
-    """One boolean per limit, and whether all are `passed`. An undefined metric fails its limit."""
+    """From `ranked` rows, one boolean per limit and whether all are `passed`. An undefined metric fails."""
     tests = {
         "enough_fraud": F.col("fraud_total") >= limits.frauds,
         "lift_ok": F.col("pr_auc") > limits.lift * F.col("baseline_pr_auc"),
@@ -145,5 +141,5 @@ def quality_gate(
         "separation_ok": F.col("mean_fraud_score") > limits.score_ratio * F.col("mean_legit_score"),
     }
     tests["passed"] = reduce(and_, tests.values())
-    summary = _full_summary(scores, keys, budget)
+    summary = _full_summary(ranks, keys, budget)
     return summary.select(*keys, *[test.eqNullSafe(True).alias(name) for name, test in tests.items()])

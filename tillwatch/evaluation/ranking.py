@@ -2,6 +2,7 @@
 
 A scored table has `event_id`, `is_fraud` (0 or 1) and `score`, and may hold copies of a row. `keys`
 name the columns that tell several rankings apart, such as the model; they are all ranked at once.
+A job that needs several results of one view computes the view once.
 """
 
 from collections.abc import Sequence
@@ -44,15 +45,15 @@ def score_distribution(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> Dat
     return distribution(essentials(scores, keys), "score", keys, {"fraud": F.sum("is_fraud"), "scores": F.lit(1)})
 
 
-def thresholds(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
-    """The confusion counts if rows are flagged from each different score up; `point_no` 1 is the highest."""
+def thresholds(values: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
+    """From a `score_distribution`, the confusion counts at each different score; `point_no` 1 is the highest."""
 
     def from_here_up(counter: str) -> Column:
         return F.col(f"{counter}_total") - F.col(f"{counter}_through") + F.col(f"{counter}_at")
 
     flagged, caught = from_here_up("rows"), from_here_up("fraud")
     missed = F.col("fraud_total") - caught
-    return score_distribution(scores, keys).select(
+    return values.select(
         *keys,
         from_here_up("scores").alias("point_no"),
         F.col("score").alias("threshold"),
@@ -70,7 +71,7 @@ def alert_k(budget: float = ALERT_BUDGET) -> Column:
     return F.greatest(share_of(F.col("n_rows"), budget), F.lit(1))
 
 
-def alerts(scores: DataFrame, keys: Sequence[str] = BY_MODEL, budget: float = ALERT_BUDGET) -> DataFrame:
-    """The rows that fit the alert budget, with their rank. Ties at the edge do not enlarge the queue."""
-    queue = ranked(scores, keys).withColumn("alert_k", alert_k(budget)).where(F.col("rank") <= F.col("alert_k"))
+def alerts(ranks: DataFrame, keys: Sequence[str] = BY_MODEL, budget: float = ALERT_BUDGET) -> DataFrame:
+    """The `ranked` rows that fit the alert budget. Ties at the edge do not enlarge the queue."""
+    queue = ranks.withColumn("alert_k", alert_k(budget)).where(F.col("rank") <= F.col("alert_k"))
     return queue.select(*keys, "rank", "event_id", "score", "is_fraud", "alert_k")

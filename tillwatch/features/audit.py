@@ -41,8 +41,7 @@ def recount(events: DataFrame, depth: int) -> DataFrame:
         arrivals.withColumn("block", F.explode(F.sequence(own_block, next_reader)))
         .withColumns(
             {
-                "times": F.collect_list("ts").over(in_block.rowsBetween(-depth, -1)),
-                "amounts": F.collect_list("amount").over(in_block.rowsBetween(-depth, -1)),
+                "history": F.collect_list(F.struct("ts", "amount")).over(in_block.rowsBetween(-depth, -1)),
                 "previous_ts": F.lag("ts").over(in_block),
             }
         )
@@ -50,22 +49,19 @@ def recount(events: DataFrame, depth: int) -> DataFrame:
     )
     now, previous = F.col("ts"), F.col("previous_ts")
 
-    def within(then: Column, seconds: int) -> Column:
-        return (then <= now) & (now - then <= seconds)
+    def within(entries: str, seconds: int) -> Column:
+        return F.filter(entries, lambda entry: (now - entry["ts"] <= float(seconds)) & (entry["ts"] <= now))
 
-    def count(seconds: int) -> Column:
-        return F.size(F.filter("times", lambda then: within(then, seconds)))
-
-    last_hour = F.filter("amounts", lambda _, place: within(F.col("times")[place], HOUR))
-    return histories.select(
+    recent = histories.withColumn("day", within("history", DAY)).withColumn("hour", within("day", HOUR))
+    return recent.select(
         "event_id",
         "ts",
-        count(5 * MINUTE).alias("user_txn_count_5m"),
-        count(HOUR).alias("user_txn_count_1h"),
-        count(DAY).alias("user_txn_count_24h"),
-        F.aggregate(last_hour, F.lit(0.0), lambda total, amount: total + amount).alias("user_amount_sum_1h"),
+        F.size(within("hour", 5 * MINUTE)).alias("user_txn_count_5m"),
+        F.size("hour").alias("user_txn_count_1h"),
+        F.size("day").alias("user_txn_count_24h"),
+        F.aggregate("hour.amount", F.lit(0.0), lambda total, amount: total + amount).alias("user_amount_sum_1h"),
         F.when((previous > 0) & (previous < now), now - previous).otherwise(0.0).alias("time_since_last_sec"),
-        F.array_contains("times", now).alias("same_ts"),
+        F.array_contains("hour.ts", now).alias("same_ts"),
         (previous > now).alias("future_last"),
         ((F.col("record.amount") > 0) & (-F.col("record.earliness") > now)).alias("future_max"),
     )

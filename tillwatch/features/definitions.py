@@ -6,6 +6,7 @@ It lists the facts it needs, so that a job which asks for few features pays for
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ class HistoryLimits:
 
     def column(self) -> Column:
         """The limit for the kind named in a row's `entity` column."""
-        return F.when(F.col("entity") == USER, self.user).otherwise(self.merchant)
+        return F.expr(f"if(entity = '{USER}', {self.user}, {self.merchant})")
 
 
 DEFAULT_LIMITS = HistoryLimits()
@@ -60,6 +61,11 @@ class Feature:
     maxima: Mapping[str, str] = field(default_factory=dict)
     frames: Mapping[str, Frame] = field(default_factory=dict)
 
+    @cached_property
+    def value(self) -> Column:
+        """The formula as a column, built once."""
+        return self.formula()
+
     @property
     def inputs(self) -> list[str]:
         """The payment columns that must be read for this feature."""

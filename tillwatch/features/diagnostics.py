@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.features.definitions import (
@@ -17,14 +17,14 @@ from tillwatch.features.definitions import (
     HistoryLimits,
     named,
 )
-from tillwatch.features.state import ARRIVAL_ORDER, STATE_KEY, TIME_ORDER
-from tillwatch.features.vector import featurize
+from tillwatch.features.state import ARRIVAL_ORDER, STATE_KEY, TIME_ORDER, fold_state
+from tillwatch.features.vector import featurize, lookup
 from tillwatch.functions.arithmetic import share_of
 from tillwatch.functions.clock import DAY, HOUR, MINUTE
 from tillwatch.operators.frames import Frame
-from tillwatch.operators.lookback import timeline
 from tillwatch.operators.running import numbered, running
 from tillwatch.operators.slicing import plan_slices
+from tillwatch.runtime import materialize
 from tillwatch.schema import FEATURE_NAMES
 
 UNCAPPED_COUNTS: Mapping[str, tuple[str, int]] = {
@@ -97,7 +97,7 @@ def uncapped_velocity(events: DataFrame, limits: HistoryLimits = DEFAULT_LIMITS)
     marked = slicing.assign(payments.distinct().select("event_id", F.inline(marks)))
     counted = running(marked, slicing, sums={"passed": (F.col("offset") == 0).cast("int")})
 
-    def passed(entity: str, seconds: int):
+    def passed(entity: str, seconds: int) -> Column:
         return F.max(F.when((F.col("entity") == entity) & (F.col("offset") == -seconds), F.col("passed")))
 
     counts = counted.groupBy("event_id").agg(
@@ -117,11 +117,10 @@ def staleness(events: DataFrame, frozen_share: float | Fraction = 0.75) -> DataF
     first_probe = arrivals.where(F.col("position") > share_of(F.col("n_rows"), frozen_share)).agg(F.min("event_id"))
     is_probe = F.col("event_id") >= F.lit(first_probe.first()[0] or 0)
 
-    def vectors(name: str, line: DataFrame) -> DataFrame:
-        return featurize(line, keep=["event_id"]).select("event_id", F.array(*FEATURE_NAMES).alias(name))
+    probes, frozen_state = events.where(is_probe), materialize(fold_state(events.where(~is_probe)))
+    live = featurize(probes, state=frozen_state).select("event_id", F.array(*FEATURE_NAMES).alias("live"))
+    frozen = lookup(probes, frozen_state).select("event_id", F.array(*FEATURE_NAMES).alias("frozen"))
 
-    live = vectors("live", timeline(events, answered=is_probe))
-    frozen = vectors("frozen", timeline(events, remembered=~is_probe, answered=is_probe))
     pairs = live.join(frozen, "event_id").select(F.posexplode("live").alias("no", "live"), "frozen")
     frozen_value = F.col("frozen")[F.col("no")]
     drift = pairs.groupBy("no").agg(

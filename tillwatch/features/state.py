@@ -4,9 +4,9 @@ State is one frame in `STATE_SCHEMA`, keyed by `entity` and `entity_id`. The las
 device and the lifetime maximum are null for merchants.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.features.definitions import DEFAULT_LIMITS, ENTITIES, MERCHANT, USER, HistoryLimits
@@ -14,17 +14,18 @@ from tillwatch.operators.lookback import repeats_previous_row
 from tillwatch.operators.slicing import SLICE, plan_slices
 from tillwatch.schema import STATE_SCHEMA
 
-STATE_KEY = ("entity", "entity_id")
+# The id comes first because sorts compare their first column fastest.
+STATE_KEY = ("entity_id", "entity")
 ARRIVAL_ORDER = ("event_id",)
 TIME_ORDER = ("ts", "event_id")
 
 _LAST_ARRIVAL = {"last_ts": "ts", "last_lat": "lat", "last_lon": "lon", "last_device": "device_id"}
 
 
-def per_entity(events: DataFrame, *columns: Column | str, entities: Sequence[str] = ENTITIES) -> DataFrame:
+def per_entity(events: DataFrame, *columns: str, entities: Sequence[str] = ENTITIES) -> DataFrame:
     """Each row once for its user and once for its merchant, as `entity`, `entity_id` and `columns`."""
-    owners = [F.struct(F.lit(kind).alias("entity"), F.col(f"{kind}_id").alias("entity_id")) for kind in entities]
-    return events.select(F.inline(F.array(*owners)), *columns)
+    owners = ", ".join(f"'{kind}', {kind}_id" for kind in entities)
+    return events.selectExpr(f"stack({len(entities)}, {owners}) AS (entity, entity_id)", *columns)
 
 
 def fold_state(
@@ -44,58 +45,57 @@ def fold_state(
     slicing = plan_slices(rows, STATE_KEY, order)
 
     newest_first = Window.partitionBy(*STATE_KEY, SLICE).orderBy(*map(F.desc, order))
-    ranked = slicing.assign(rows.distinct() if slicing.crowded else rows).withColumns(
-        {"recency": F.dense_rank().over(newest_first), "is_copy": repeats_previous_row(order, newest_first)}
-    )
-    is_user = F.col("entity") == USER
-    is_last = is_user & (F.col("recency") == 1)
-    entry = F.struct("recency", F.struct("ts", "amount", "merchant_id").alias("entry"))
-    pieces = (
-        ranked.where(~F.col("is_copy"))
-        .groupBy(*STATE_KEY, SLICE)
-        .agg(
-            F.count("*").alias("n_events"),
-            F.max("event_id").alias("last_event_id"),
-            F.sort_array(F.collect_list(F.when(F.col("recency") <= limits.column(), entry)), asc=False)
-            .getField("entry")
-            .alias("history"),
-            *[F.max(F.when(is_last, F.col(column))).alias(name) for name, column in _LAST_ARRIVAL.items()],
-            F.max(F.when(is_user, F.greatest("amount", F.lit(0.0)))).alias("hist_max_amount"),
-        )
+    ranked = slicing.assign(slicing.thin_copies(rows)).withColumns(
+        {
+            "recency": F.dense_rank().over(newest_first),
+            "is_copy": repeats_previous_row(order, newest_first),
+            "depth": limits.column(),
+        }
     )
+    entry = "struct(recency, struct(ts, amount, merchant_id) AS entry)"
+    summary = [
+        "count(*) AS n_events",
+        "max(event_id) AS last_event_id",
+        f"sort_array(collect_list({entry}) FILTER (WHERE recency <= depth), false).entry AS history",
+        f"max(greatest(amount, 0)) FILTER (WHERE entity = '{USER}') AS hist_max_amount",
+        *[f"max({of}) FILTER (WHERE entity = '{USER}' AND recency = 1) AS {name}" for name, of in _LAST_ARRIVAL.items()],
+    ]
+    pieces = ranked.where("NOT is_copy").groupBy(*STATE_KEY, SLICE).agg(*map(F.expr, summary))
     if onto is not None:
         pieces = pieces.unionByName(onto.withColumn(SLICE, F.lit(-1)))
     if onto is not None or slicing.cuts:
         pieces = _merge(pieces, limits)
-    return pieces.select(*STATE_SCHEMA.names)
+    return pieces.to(STATE_SCHEMA)
 
 
 def _merge(pieces: DataFrame, limits: HistoryLimits) -> DataFrame:
     """Join consecutive pieces of each entity's state. Histories that later pieces displace are not collected."""
-    limit = limits.column()
     later = Window.partitionBy(*STATE_KEY).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    in_reach = F.coalesce(F.sum("n_events").over(later), F.lit(0)) < limit
-    merged = (
-        pieces.withColumn("part", F.when(in_reach, F.struct(SLICE, "history")))
-        .groupBy(*STATE_KEY)
-        .agg(
-            F.sum("n_events").alias("n_events"),
-            F.max("last_event_id").alias("last_event_id"),
-            F.flatten(F.sort_array(F.collect_list("part")).getField("history")).alias("history"),
-            *[F.max_by(name, SLICE).alias(name) for name in _LAST_ARRIVAL],
-            F.max("hist_max_amount").alias("hist_max_amount"),
-        )
+    in_reach = f"collect_list(struct({SLICE}, history)) FILTER (WHERE coalesce(n_later, 0) < depth)"
+    summary = [
+        "sum(n_events) AS n_events",
+        "max(last_event_id) AS last_event_id",
+        f"flatten(sort_array({in_reach}).history) AS history",
+        "max(hist_max_amount) AS hist_max_amount",
+        *[f"max_by({name}, {SLICE}) AS {name}" for name in _LAST_ARRIVAL],
+    ]
+    return (
+        pieces.withColumns({"n_later": F.sum("n_events").over(later), "depth": limits.column()})
+        .groupBy(*STATE_KEY, "depth")
+        .agg(*map(F.expr, summary))
+        .withColumn("history", F.expr("slice(history, -least(size(history), depth), depth)"))
     )
-    return merged.withColumn("history", F.slice("history", -F.least(F.size("history"), limit), limit))
 
 
-def remembered_arrivals(state: DataFrame, entity: str, position: str) -> DataFrame:
-    """One kind of state as past payments again, numbered within each history in the column `position`."""
-    entries = state.where(F.col("entity") == entity).select("*", F.posexplode("history").alias("place", "entry"))
-    columns = {name: F.col("entry")[name] for name in ("ts", "amount", "merchant_id")}
-    columns |= {f"{entity}_id": F.col("entity_id"), position: F.col("place").cast("long")}
-    columns |= {"lat": F.col("last_lat"), "lon": F.col("last_lon"), "device_id": F.col("last_device")}
-    return entries.select(*[column.alias(name) for name, column in columns.items()], "hist_max_amount")
+def remembered_arrivals(state: DataFrame, entity: str, position: str, columns: Collection[str]) -> DataFrame:
+    """One kind of state as past payments again, with those of `columns` that it keeps.
+
+    The column `position` numbers the entries of each history.
+    """
+    kept = {of: name for name, of in _LAST_ARRIVAL.items()} | {"hist_max_amount": "hist_max_amount"}
+    kept |= {name: f"entry.{name}" for name in ("ts", "amount", "merchant_id")} | {f"{entity}_id": "entity_id"}
+    entries = state.where(f"entity = '{entity}'").selectExpr("*", f"posexplode(history) AS ({position}, entry)")
+    return entries.selectExpr(position, *[f"{value} AS {name}" for name, value in kept.items() if name in columns])
 
 
 def user_state(state: DataFrame) -> DataFrame:

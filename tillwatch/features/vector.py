@@ -15,7 +15,7 @@ from tillwatch.functions.validity import stored_label
 from tillwatch.operators.frames import ANSWERED, REMEMBERED
 from tillwatch.operators.lookback import look_back, timeline
 from tillwatch.operators.slicing import plan_slices_for_each
-from tillwatch.schema import FEATURE_NAMES
+from tillwatch.schema import OFFLINE_SCHEMA, ROUNDED_SCHEMA
 
 # Requests and transactions share one counter; at the same number the request comes first.
 INTERLEAVED_ORDER = ("event_id", "is_transaction")
@@ -24,6 +24,7 @@ LABELLED = ("event_id", "ts", "is_fraud")
 
 # Orders the entries of saved state among themselves, and all of them before any payment.
 _ERA = "_era"
+_PRESENT_ERA = 2**31 - 1
 
 
 def featurize(
@@ -54,7 +55,7 @@ def featurize(
     rows = flagged.select(*needed, REMEMBERED, ANSWERED)
 
     facts = _history_facts(rows, features, keys, order, state, limits) if keys else rows.where(ANSWERED).distinct()
-    return facts.select(*keep, *[feature.formula().alias(name) for name, feature in features.items()])
+    return facts.select(*keep, *[feature.value for feature in features.values()]).toDF(*keep, *features)
 
 
 def _history_facts(
@@ -67,19 +68,23 @@ def _history_facts(
 ) -> DataFrame:
     """The answered rows with every fact that the features need, gathered one kind of entity at a time."""
     if state is not None:
-        rows, order = rows.withColumn(_ERA, F.lit(max(limits.user, limits.merchant))), (_ERA, *order)
+        rows, order = rows.withColumn(_ERA, F.lit(_PRESENT_ERA)), (_ERA, *order)
     slicings = plan_slices_for_each(rows, list(keys.values()), order)
 
-    answers, bystanders = rows.where(ANSWERED), rows.where(~F.col(ANSWERED))
+    answers = None
     for entity, slicing in zip(keys, slicings):
         wanted = [feature for feature in features.values() if feature.entity == entity]
         maxima = {name: F.col(column) for feature in wanted for name, column in feature.maxima.items()}
         frames = {name: frame for feature in wanted for name, frame in feature.frames.items()}
-        line = answers.unionByName(bystanders, allowMissingColumns=True).withColumns(maxima)
+
         source = rows.withColumns(maxima)
         if state is not None:
-            past = _as_timeline(remembered_arrivals(state, entity, _ERA), source)
-            line, source = line.unionByName(past, allowMissingColumns=True), source.unionByName(past)
+            past = timeline(remembered_arrivals(state, entity, _ERA, source.columns), answered=False)
+            source = source.unionByName(past, allowMissingColumns=True)
+        # Answers carry their facts from pass to pass; rows that are only remembered join each pass anew.
+        line = source
+        if answers is not None:
+            line = answers.withColumns(maxima).unionByName(source.where(f"NOT {ANSWERED}"), allowMissingColumns=True)
         answers = look_back(
             line,
             slicing,
@@ -92,15 +97,6 @@ def _history_facts(
     return answers
 
 
-def _as_timeline(past: DataFrame, like: DataFrame) -> DataFrame:
-    """Entries of saved state in the layout of `like`; columns that state does not keep are 0."""
-    flagged = timeline(past, answered=False)
-    known = set(flagged.columns)
-    return flagged.select(
-        *[(F.col(f.name) if f.name in known else F.lit(0)).cast(f.dataType).alias(f.name) for f in like.schema]
-    )
-
-
 def lookup(requests: DataFrame, state: DataFrame, limits: HistoryLimits = DEFAULT_LIMITS) -> DataFrame:
     """The features of each request against frozen state. Requests never see one another."""
     return featurize(timeline(requests, remembered=False), state=state, limits=limits)
@@ -122,12 +118,11 @@ def lookup_as_of(
     return featurize(line, order=INTERLEAVED_ORDER, state=state, limits=limits)
 
 
-def as_stored(features: DataFrame) -> DataFrame:
-    """Round the features to float. Training and serving both use this, so a model meets the same values."""
-    rounded = {name: F.col(name).cast("float") for name in FEATURE_NAMES}
-    return features.withColumns(rounded | ({"is_fraud": stored_label()} if "is_fraud" in features.columns else {}))
+def rounded(features: DataFrame) -> DataFrame:
+    """The features as floats. A model is trained on these, so it is served these too."""
+    return features.to(ROUNDED_SCHEMA)
 
 
 def offline_rows(features: DataFrame) -> DataFrame:
     """Labelled features in the layout of the offline table."""
-    return as_stored(features).select("event_id", "ts", *FEATURE_NAMES, "is_fraud")
+    return features.withColumn("is_fraud", stored_label()).to(OFFLINE_SCHEMA)

@@ -1,6 +1,10 @@
-"""Which rows count: payments, labels, scores and call timings."""
+"""Which rows count: payments, labels, scores and call timings.
 
-from functools import reduce
+Building a column takes many calls into the JVM and streams need these in every batch, so they are cached.
+"""
+
+from collections.abc import Mapping
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -19,13 +23,15 @@ def is_finite(name: str) -> Column:
     return F.abs(name) < float("inf")
 
 
+@cache
 def is_valid_payment() -> Column:
     """True for a transaction or request that can be featurized. The label plays no part."""
     checks = [F.isnotnull(name) for name in ID_COLUMNS] + [is_finite(name) for name in MEASURE_COLUMNS]
     return reduce(and_, checks, F.col("amount") > AMOUNT_FLOOR)
 
 
-def payment_fault() -> dict[str, Column]:
+@cache
+def payment_fault() -> Mapping[str, Column]:
     """`status` and `bad_column`: the first fault of a payment and where it is, or 'ok' and null."""
     faults = {
         "missing": F.coalesce(*[F.when(F.isnull(name), name) for name in REQUIRED_COLUMNS]),
@@ -36,26 +42,31 @@ def payment_fault() -> dict[str, Column]:
     return {"status": F.coalesce(*statuses, F.lit("ok")), "bad_column": F.coalesce(*faults.values())}
 
 
+@cache
 def is_labelled() -> Column:
     """True where `is_fraud` is a known label."""
     return F.col("is_fraud").isin(0, 1)
 
 
+@cache
 def is_fraud() -> Column:
     """True for a known fraud."""
     return F.col("is_fraud") == 1
 
 
+@cache
 def stored_label() -> Column:
     """`is_fraud` as tables store it: one byte, null unless known."""
     return F.when(is_labelled(), F.col("is_fraud")).cast("tinyint").alias("is_fraud")
 
 
+@cache
 def is_usable_score() -> Column:
     """True for a labelled row whose score is a probability."""
     return is_labelled() & F.col("score").between(0, 1)
 
 
+@cache
 def is_timed_call() -> Column:
     """True for a scoring call with two plausible stage timings."""
     return reduce(and_, [is_finite(name) & (F.col(name) >= 0) for name in ("feat_ms", "score_ms")])

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.evaluation import curves
+from tillwatch.evaluation.ranking import BY_MODEL, ranked
 from tillwatch.functions.arithmetic import ratio
 from tillwatch.jobs.evaluation import CALIBRATION_SCHEMA, PR_CURVE_SCHEMA, read_metrics
 from tillwatch.jobs.results import read_results, write_results
 from tillwatch.monitoring.latency import PERCENTILE_COLUMNS, latency_report
 from tillwatch.monitoring.traffic import ingest_stats
-from tillwatch.runtime import run_together
+from tillwatch.operators.joins import with_key_facts
+from tillwatch.runtime import materialize, run_together
 from tillwatch.schema import DOUBLE, INT, SCORE_LOG_SCHEMA, STRING, layout
 from tillwatch.sources.logs import read_latency_log, timed_calls
 from tillwatch.sources.payments import read_transactions
@@ -53,12 +55,13 @@ def build_dashboard(spark: SparkSession, artifacts: str, output: str) -> DataFra
     )
     landmarks = metrics.select("model_name", "baseline_pr_auc", "alert_recall", "alert_precision")
     breakdown = [(*stage_and_percent, latency[name]) for name, stage_and_percent in PERCENTILE_COLUMNS.items()]
+    ranks = materialize(ranked(scores))
     charts = {
         "headline": lambda: headline,
-        "pr_series": lambda: pr_curve.join(landmarks, "model_name"),
+        "pr_series": lambda: with_key_facts(pr_curve, landmarks, BY_MODEL, spread_by="point_no"),
         "score_histogram": lambda: curves.score_histogram(scores),
-        "precision_budget_curve": lambda: curves.budget_curve(scores),
-        "gain_curve": lambda: curves.gain_curve(scores),
+        "precision_budget_curve": lambda: curves.budget_curve(ranks),
+        "gain_curve": lambda: curves.gain_curve(ranks),
         "calibration_curve": lambda: calibration,
         "latency_breakdown": lambda: summary_table(spark, breakdown, _BREAKDOWN_SCHEMA),
     }

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.evaluation import curves
 from tillwatch.evaluation.metrics import METRICS_SCHEMA, evaluate
-from tillwatch.evaluation.ranking import ALERT_BUDGET
+from tillwatch.evaluation.ranking import ALERT_BUDGET, ranked, score_distribution
 from tillwatch.functions.validity import is_usable_score
-from tillwatch.runtime import run_together
+from tillwatch.runtime import materialize, run_together
 from tillwatch.schema import DOUBLE, FLOAT, INT, LONG, STRING, layout
 from tillwatch.sources import files
 from tillwatch.sources.logs import read_score_log, usable_scores
@@ -29,12 +29,21 @@ def read_metrics(spark: SparkSession, artifacts: str) -> DataFrame:
 
 def save_evaluation(scores: DataFrame, output: str, alert_budget: float = ALERT_BUDGET) -> DataFrame:
     """Write `metrics.json`, `pr_curve`, `calibration` and the distinct `scores`, which are returned."""
+    spark = scores.sparkSession
+
+    def save_curves() -> None:
+        values = materialize(score_distribution(scores))
+        run_together(
+            spark,
+            lambda: write_table(curves.pr_curve(values), f"{output}/pr_curve"),
+            lambda: write_table(curves.calibration(values), f"{output}/calibration"),
+        )
+
     saved_scores, *_ = run_together(
-        scores.sparkSession,
+        spark,
         lambda: write_and_read(scores.distinct(), f"{output}/scores"),
-        lambda: write_document(evaluate(scores, budget=alert_budget), f"{output}/metrics.json"),
-        lambda: write_table(curves.pr_curve(scores), f"{output}/pr_curve"),
-        lambda: write_table(curves.calibration(scores), f"{output}/calibration"),
+        lambda: write_document(evaluate(ranked(scores), budget=alert_budget), f"{output}/metrics.json"),
+        save_curves,
     )
     return saved_scores
 

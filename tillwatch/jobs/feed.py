@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.features.store import StateTables
 from tillwatch.features.vector import LABELLED, featurize, offline_rows
 from tillwatch.jobs.offline_table import read_offline_table
-from tillwatch.operators.membership import not_yet_in
+from tillwatch.operators.joins import not_yet_in
 from tillwatch.runtime import cached, materialize, run_together
 from tillwatch.sources import feed as messages
 from tillwatch.sources import files

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.evaluation.metrics import evaluate
-from tillwatch.evaluation.ranking import ALERT_BUDGET, alerts
+from tillwatch.evaluation.ranking import ALERT_BUDGET, alerts, ranked
 from tillwatch.evaluation.rules import flagged
 from tillwatch.functions.rules import risk_score
 from tillwatch.jobs.offline_table import read_offline_table
@@ -135,8 +135,9 @@ def compare_with_rules(trained: Trained, transactions: str, output: str, budget:
 
     scorers = ("rule", "model")
     scores = both.unpivot(["event_id", "is_fraud"], [F.col(f"{s}_score").alias(s) for s in scorers], "scorer", "score")
-    shared = alerts(scores, ["scorer"], budget).groupBy("event_id").count().where(F.col("count") == len(scorers))
-    summary = evaluate(scores, ["scorer"], budget).agg(
+    ranks = ranked(scores, ["scorer"])
+    shared = alerts(ranks, ["scorer"], budget).groupBy("event_id").count().where(F.col("count") == len(scorers))
+    summary = evaluate(ranks, ["scorer"], budget).agg(
         F.coalesce(F.max("n_rows"), F.lit(0)).alias("test_rows"),
         F.coalesce(F.max("fraud_total"), F.lit(0)).alias("test_fraud"),
         F.coalesce(F.max("alert_k"), F.lit(1)).alias("alert_k"),
@@ -151,7 +152,8 @@ def compare_with_rules(trained: Trained, transactions: str, output: str, budget:
 
 def _quality_on(test: DataFrame, model: PipelineModel, path: str) -> tuple:
     """Write the model's test scores, and measure them as written."""
-    measured = evaluate(write_and_read(_scores_of(test, model), path), keys=[]).select(*_QUALITY.names).first()
+    ranks = ranked(write_and_read(_scores_of(test, model), path), keys=[])
+    measured = evaluate(ranks, keys=[]).select(*_QUALITY.names).first()
     return tuple(measured or [None] * len(_QUALITY))
 
 

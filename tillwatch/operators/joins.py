@@ -1,9 +1,14 @@
-"""Looking up a batch of keys in a table that may be far larger than the batch."""
+"""Joins that broadcast a side only once its size is known, and have another way beyond that size."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 2_000_000
+from tillwatch.runtime import materialize
+
+MAX_BROADCAST_ROWS = 1_000_000
+SALTS = 256
 
 
 def rows_among(table: DataFrame, keys: DataFrame, max_keys: int) -> DataFrame:
@@ -12,16 +17,29 @@ def rows_among(table: DataFrame, keys: DataFrame, max_keys: int) -> DataFrame:
     Few keys are broadcast, so the table is scanned but not shuffled. More go through an ordinary join.
     """
     wanted = keys.distinct()
-    return table.join(F.broadcast(wanted) if max_keys <= MAX_BROADCAST_KEYS else wanted, keys.columns, "left_semi")
+    return table.join(F.broadcast(wanted) if max_keys <= MAX_BROADCAST_ROWS else wanted, keys.columns, "left_semi")
 
 
 def not_yet_in(candidates: DataFrame, table: DataFrame) -> DataFrame:
     """The candidates whose `event_id` the table lacks.
 
-    The candidates' range of ids reaches the table's scan, which then skips files of older events.
+    The candidates' range of ids reaches the table's scan, which then skips the data of older events.
     They are read more than once, so pass a cached or stored frame.
     """
     n_candidates, lowest, highest = candidates.agg(F.count("*"), F.min("event_id"), F.max("event_id")).first()
     in_range = table.select("event_id").where(F.col("event_id").between(lowest, highest))
     known = rows_among(in_range, candidates.select("event_id"), n_candidates)
     return candidates.join(known, "event_id", "left_anti")
+
+
+def with_key_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Give every row the one row of `facts` for its key, although a key may hold most of the rows.
+
+    Few facts are broadcast. Otherwise each key's rows are spread over `SALTS` tasks by `spread_by`.
+    """
+    facts = materialize(facts)
+    if facts.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), list(keys))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")

@@ -42,7 +42,7 @@ def look_back(
     context from a second read of the remembered rows; `source` can name a cheaper frame to read them from.
     """
     frames = frames or {}
-    sliced = slicing.assign(_thin_copies(rows, slicing))
+    sliced = slicing.assign(slicing.thin_copies(rows))
     if slicing.cuts:
         carried = [*previous, *maxima, *(name for frame in frames.values() for name in ("ts", frame.column))]
         context = _opening_context(rows if source is None else source, slicing, depth, carried, maxima)
@@ -50,13 +50,13 @@ def look_back(
 
     window = slicing.window
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    remembered = F.col(REMEMBERED)
+    remembered = {name: F.expr(f"if({REMEMBERED}, {name}, null)") for name in (*previous, *maxima)}
     seen = sliced.withColumns(
-        {f"last_{name}": F.last(F.when(remembered, F.col(name)), ignorenulls=True).over(earlier) for name in previous}
-        | {name: F.max(F.when(remembered, F.col(name))).over(earlier) for name in maxima}
+        {f"last_{name}": F.last(remembered[name], ignorenulls=True).over(earlier) for name in previous}
+        | {name: F.max(remembered[name]).over(earlier) for name in maxima}
         | {"_copy": repeats_previous_row(slicing.order, window), OPENS_GROUP: F.row_number().over(window) == 1}
     )
-    seen = seen.where(~F.col("_copy")).drop("_copy")
+    seen = seen.where("NOT _copy").drop("_copy")
     if not frames:
         return seen.where(ANSWERED).drop(SLICE, OPENS_GROUP)
 
@@ -71,11 +71,6 @@ def repeats_previous_row(columns: Sequence[str], window: WindowSpec) -> Column:
     return reduce(and_, [F.lag(name).over(window).eqNullSafe(F.col(name)) for name in columns])
 
 
-def _thin_copies(rows: DataFrame, slicing: Slicing) -> DataFrame:
-    """Copies normally fall out in the sort; a mass of them is combined before it reaches one task."""
-    return rows.distinct() if slicing.crowded else rows
-
-
 def _opening_context(
     source: DataFrame, slicing: Slicing, depth: int, carried: Sequence[str], maxima: Sequence[str]
 ) -> DataFrame:
@@ -88,7 +83,7 @@ def _opening_context(
     place = [*slicing.keys, SLICE]
     columns = dict.fromkeys([*slicing.keys, *slicing.order, *carried])
     hot = source.where(F.col(REMEMBERED) & slicing.is_split()).select(*columns)
-    hot = slicing.assign(_thin_copies(hot, slicing))
+    hot = slicing.assign(slicing.thin_copies(hot))
 
     newest_first = Window.partitionBy(*place).orderBy(*map(F.desc, slicing.order))
     tails = hot.withColumn("_recency", F.dense_rank().over(newest_first)).where(F.col("_recency") <= depth).distinct()

@@ -80,6 +80,10 @@ class Slicing:
         sliced = self.assign(rows)
         return sliced if self.crowded else sliced.repartition(*self.keys, SLICE)
 
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
+        """For callers that drop copies after the shuffle: combine a mass of them before it reaches one task."""
+        return rows.distinct() if self.crowded else rows
+
     def with_last_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of the last slice of each row's key."""
         return _with_position(rows, name, _key_hash(self.keys), [cut[0] for cut in self.cuts], LONG)

@@ -9,11 +9,19 @@ from tillwatch.functions.validity import is_finite
 from tillwatch.jobs.dashboard import build_dashboard, record_operations
 from tillwatch.jobs.evaluation import evaluate_score_log
 from tillwatch.plans.inputs import LATENCY_LOG, SCORE_LOG, TRANSACTIONS, path_of, scores
-from tillwatch.runtime import new_folder, run_together
+from tillwatch.runtime import materialize, new_folder, run_together
 
 TEAM_CAPACITIES = (0, 10, 100, 1000, 10_000)
 
 
+def _ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.ranked(scores(spark, data_dir))
+
+
+def _values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.score_distribution(scores(spark, data_dir))
+
+
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ranking quality and operating point, as saved together with its curves."""
     return evaluate_score_log(spark, path_of(data_dir, SCORE_LOG), new_folder(spark, "evaluation"))
@@ -32,7 +40,7 @@ def dashboard_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts at every different score, from which to pick an alert threshold."""
-    return ranking.thresholds(scores(spark, data_dir)).drop("point_no")
+    return ranking.thresholds(_values(spark, data_dir)).drop("point_no")
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,22 +58,22 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole precision-recall curve."""
-    return curves.pr_curve(scores(spark, data_dir))
+    return curves.pr_curve(_values(spark, data_dir))
 
 
 def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and threshold when a team can look at only the top k transactions."""
-    return curves.precision_at(scores(spark, data_dir), TEAM_CAPACITIES)
+    return curves.precision_at(_ranks(spark, data_dir), TEAM_CAPACITIES)
 
 
 def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that fit the alert budget, in the order in which to look at them."""
-    return ranking.alerts(scores(spark, data_dir))
+    return ranking.alerts(_ranks(spark, data_dir))
 
 
 def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted probability against the observed fraud rate, in ten quantile bins."""
-    return curves.calibration(scores(spark, data_dir))
+    return curves.calibration(materialize(_values(spark, data_dir)))
 
 
 def class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +83,14 @@ def class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model clears the quality limits for release."""
-    return metrics.quality_gate(scores(spark, data_dir))
+    return metrics.quality_gate(_ranks(spark, data_dir))
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality and alert precision day by day, each day with its own alert budget."""
     dated = scores(spark, data_dir).where(is_finite("ts")).withColumn("event_day", event_day())
-    return metrics.evaluate(dated, ["model_name", "event_day"]).drop("lift_over_baseline")
+    keys = ["model_name", "event_day"]
+    return metrics.evaluate(ranking.ranked(dated, keys), keys).drop("lift_over_baseline")
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +100,12 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alert precision changes as the budget grows."""
-    return curves.budget_curve(scores(spark, data_dir))
+    return curves.budget_curve(_ranks(spark, data_dir))
 
 
 def gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of fraud caught against the share of transactions looked at."""
-    return curves.gain_curve(scores(spark, data_dir))
+    return curves.gain_curve(_ranks(spark, data_dir))
 
 
 def approx_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

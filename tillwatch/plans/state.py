@@ -83,7 +83,7 @@ def refreshed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     action = F.when(F.isnull("n_before"), "inserted").when(F.col("n_events") > F.col("n_before"), "updated")
     contents = after.drop(*STATE_KEY, "n_events", "last_event_id").columns
     compared = after.join(before, list(STATE_KEY), "left")
-    return compared.select(*STATE_KEY, action.otherwise("kept").alias("action"), *contents)
+    return compared.select("entity", "entity_id", action.otherwise("kept").alias("action"), *contents)
 
 
 def appended_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,8 @@ INGEST_RUN_SCHEMA = layout(
 )
 
 FEATURE_SCHEMA = layout(event_id=LONG, ts=DOUBLE, **dict.fromkeys(FEATURE_NAMES, DOUBLE))
-OFFLINE_SCHEMA = layout(event_id=LONG, ts=DOUBLE, **dict.fromkeys(FEATURE_NAMES, FLOAT), is_fraud=BYTE)
+ROUNDED_SCHEMA = layout(event_id=LONG, ts=DOUBLE, **dict.fromkeys(FEATURE_NAMES, FLOAT))
+OFFLINE_SCHEMA = layout(ROUNDED_SCHEMA, is_fraud=BYTE)
 
 STATE_SCHEMA = layout(
     entity=STRING,

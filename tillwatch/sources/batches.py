@@ -31,7 +31,7 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the content of one batch."""
         folder = f"{self.path}/batch={batch}"
-        write_table(rows.select(*self.schema.names), folder, partition_by=self.partition_by)
+        write_table(rows.to(self.schema), folder, partition_by=self.partition_by)
         files.write_note(self.spark, f"{folder}/{_COMPLETE}", {"batch": batch})
 
     def batches(self) -> list[int]:
@@ -53,7 +53,7 @@ class BatchTable:
         if not batches:
             return summary_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/batch={batch}" for batch in batches]).select(*schema.names)
+        return reader.parquet(*[f"{self.path}/batch={batch}" for batch in batches]).to(schema)
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ class KeyedTable:
         if len(batches) - start > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
             versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return versions.select(*self.changes.schema.names)
+        return versions.to(self.changes.schema)
 
     def _holds_all_rows(self, batch: int) -> bool:
         return batch % self.compact_every == 0

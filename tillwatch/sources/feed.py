@@ -25,12 +25,12 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("long"))
 
 
 def _number(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    return F.when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE"), value.try_cast("double"))
+    """As JSON text a string keeps its quotes, so only a number casts."""
+    return F.to_json(value).try_cast("double")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

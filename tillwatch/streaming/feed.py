@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.features.store import StateTables
 from tillwatch.features.vector import featurize
 from tillwatch.jobs.feed import event_table
-from tillwatch.operators.membership import not_yet_in
+from tillwatch.operators.joins import not_yet_in
 from tillwatch.runtime import cached, run_together
 from tillwatch.schema import DOUBLE, FEATURE_NAMES, FEED_SCHEMA, LONG, layout
 from tillwatch.sources.batches import BatchTable

@@ -13,14 +13,14 @@ from tillwatch.jobs.serving import frozen_features, scored
 from tillwatch.model.boosting import load_model
 from tillwatch.monitoring.latency import stage_percentiles
 from tillwatch.runtime import cached, run_together
-from tillwatch.schema import DOUBLE, FEATURE_NAMES, FEATURE_SCHEMA, FLOAT, INT, LONG, REQUEST_SCHEMA, TXN_SCHEMA, layout
+from tillwatch.schema import DOUBLE, FEATURE_SCHEMA, FLOAT, INT, LONG, REQUEST_SCHEMA, ROUNDED_SCHEMA, TXN_SCHEMA, layout
 from tillwatch.sources import files
 from tillwatch.sources.batches import BatchTable
 from tillwatch.streaming.arrivals import QUARANTINE_SCHEMA, Arrivals, consume_payments, highest, judge
 from tillwatch.streaming.live_state import flush, step_state
 from tillwatch.streaming.runner import DRAIN, Pace, read_stream, run_batches
 
-SERVED_SCHEMA = layout(event_id=LONG, ts=DOUBLE, **dict.fromkeys(FEATURE_NAMES, FLOAT), score=FLOAT)
+SERVED_SCHEMA = layout(ROUNDED_SCHEMA, score=FLOAT)
 TIMING_SCHEMA = layout(call_id=LONG, feat_ms=DOUBLE, score_ms=DOUBLE, e2e_ms=DOUBLE)
 
 

@@ -8,7 +8,7 @@ from tillwatch.features.state import STATE_KEY, per_entity
 from tillwatch.functions.clock import HOUR, event_day, hour_start, watermark_time
 from tillwatch.functions.validity import is_fraud, is_labelled
 from tillwatch.monitoring.latency import BUDGET_MS, hourly_budget
-from tillwatch.operators.membership import rows_among
+from tillwatch.operators.joins import rows_among
 from tillwatch.runtime import cached, run_together
 from tillwatch.schema import DATE, DOUBLE, LATENCY_LOG_SCHEMA, LONG, STRING, TXN_SCHEMA, layout
 from tillwatch.sources import files
@@ -33,7 +33,7 @@ def _watermarked(events: DataFrame, delay_sec: int) -> DataFrame:
 
 
 def _upsert_updates(totals: DataFrame, keys: list[str], path: str, checkpoint: str, pace: Pace) -> DataFrame:
-    table = KeyedTable(BatchTable(totals.sparkSession, path, totals.schema), keys)
+    table = KeyedTable(BatchTable(totals.sparkSession, path, totals.schema.toNullable()), keys)
     run_batches(totals, table.upsert, checkpoint, pace, mode="update")
     return table.read()
 
@@ -120,4 +120,4 @@ def stream_tracked_entities(
     held = spark.read.format("statestore").load(query_checkpoint(checkpoint)).select("key.*", "value.max")
     latest = held.groupBy(*STATE_KEY).agg(F.max("max").alias("latest_ts"))
     idle = latest.withColumn("idle_sec", F.lit(held.agg(F.max("max")).first()[0]) - F.col("latest_ts"))
-    return idle.where(F.col("idle_sec") <= idle_limit_sec)
+    return idle.where(F.col("idle_sec") <= idle_limit_sec).to(TRACKED_SCHEMA)
