@@ -28,20 +28,20 @@ EPSILON = 1e-6
 class HistoryLimits:
     """How many of their latest arrivals are remembered of each user and each merchant."""
 
-    user: int = 64
-    merchant: int = 128
+    per_user: int = 64
+    per_merchant: int = 128
 
     def __post_init__(self) -> None:
-        if min(self.user, self.merchant) < 1:
+        if min(self.per_user, self.per_merchant) < 1:
             raise ValueError("a history must hold at least one entry")
 
     def of(self, entity: str) -> int:
         """The limit for 'user' or 'merchant'."""
-        return self.user if entity == USER else self.merchant
+        return self.per_user if entity == USER else self.per_merchant
 
     def column(self) -> Column:
         """The limit for the kind named in a row's `entity` column."""
-        return F.expr(f"if(entity = '{USER}', {self.user}, {self.merchant})")
+        return F.expr(f"if(entity = '{USER}', {self.per_user}, {self.per_merchant})")
 
 
 DEFAULT_LIMITS = HistoryLimits()

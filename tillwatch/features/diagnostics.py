@@ -105,8 +105,8 @@ def uncapped_velocity(events: DataFrame, limits: HistoryLimits = DEFAULT_LIMITS)
     )
     return counts.withColumns(
         {
-            "user_saturated": F.col("user_count_24h") > limits.user,
-            "merchant_saturated": F.col("merchant_count_1h") > limits.merchant,
+            "user_saturated": F.col("user_count_24h") > limits.per_user,
+            "merchant_saturated": F.col("merchant_count_1h") > limits.per_merchant,
         }
     )
 

@@ -103,7 +103,7 @@ def audit_offline_table(
 
     Writes `mismatches`: the events whose row is missing or differs, with both sets of values.
     """
-    recounted = audit.recount(accepted(read_transactions(spark, transactions)), limits.user)
+    recounted = audit.recount(accepted(read_transactions(spark, transactions)), limits.per_user)
     compared = materialize(audit.compare(recounted, read_offline_table(spark, table)))
     write_table(compared.where("mismatch"), f"{output}/mismatches")
     return audit.daily_findings(compared)

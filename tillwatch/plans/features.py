@@ -8,6 +8,7 @@ from tillwatch.features.state import TIME_ORDER
 from tillwatch.features.vector import featurize
 from tillwatch.jobs import offline_table as jobs
 from tillwatch.plans.inputs import TRANSACTIONS, events, path_of
+from tillwatch.plans.prerequisites import built_table
 from tillwatch.runtime import new_folder
 from tillwatch.schema import FEATURE_NAMES
 
@@ -111,12 +112,6 @@ def staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.staleness(events(spark, data_dir))
 
 
-def built_table(spark: SparkSession, data_dir: str, output: str) -> str:
-    """Build the offline table in `output`, and return its path."""
-    jobs.build_offline_table(spark, path_of(data_dir, TRANSACTIONS), output)
-    return jobs.table_path(output)
-
-
 def offline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offline training table, as written."""
     return jobs.read_offline_table(spark, built_table(spark, data_dir, new_folder(spark, "offline-table")))

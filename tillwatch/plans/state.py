@@ -11,9 +11,9 @@ from tillwatch.features.store import StateTables
 from tillwatch.features.vector import interleave, lookup_as_of
 from tillwatch.jobs import feed as jobs
 from tillwatch.jobs.offline_table import read_offline_table, table_path
-from tillwatch.jobs.serving import frozen_features, warm_state
-from tillwatch.plans.features import built_table
+from tillwatch.jobs.serving import frozen_features
 from tillwatch.plans.inputs import FEED, TRANSACTIONS, events, path_of, requests
+from tillwatch.plans.prerequisites import built_table, warmed
 from tillwatch.runtime import materialize, new_folder, run_together
 from tillwatch.sources.feed import parse_messages, read_feed, unused_messages
 
@@ -34,11 +34,6 @@ def merchant_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchant_state(_saved_state(spark, data_dir, MERCHANT))
 
 
-def warmed(spark: SparkSession, data_dir: str, output: str) -> StateTables:
-    """Save the state after all transactions as `state` in `output`."""
-    return warm_state(spark, path_of(data_dir, TRANSACTIONS), f"{output}/state")
-
-
 def frozen_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each request against the state after all transactions."""
     asked = requests(spark, data_dir)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.feed import start_event_table
 from tillwatch.plans.inputs import FEED, LATENCY_LOG, REQUESTS, TRANSACTIONS, path_of, transactions
-from tillwatch.plans.state import warmed
-from tillwatch.plans.training import ready_to_serve, trained
+from tillwatch.plans.prerequisites import ready_to_serve, trained, warmed
 from tillwatch.runtime import new_folder, run_together
 from tillwatch.sources.feed import read_feed
 from tillwatch.sources.logs import read_latency_log

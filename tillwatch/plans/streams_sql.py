@@ -1,11 +1,16 @@
 """DuckDB SQL for what the streams hold once they are drained."""
 
+from tillwatch.plans import features_sql, state_sql
 from tillwatch.plans.features_sql import FEATURE_COLUMNS, feature_rows, states_before, with_features
 from tillwatch.plans.inputs_sql import CALLS, ENTITY_EVENTS, EVENT_DAY, EVENTS, HOUR_START
 from tillwatch.plans.operations_sql import EVENTS_WITH_LATENESS
 from tillwatch.plans.rules_sql import JUDGED_EVENTS
 from tillwatch.plans.state_sql import STORED_AND_FED, final_state
 
+OFFLINE_TABLE = features_sql.OFFLINE_TABLE
+
+LIVE_LOOKUPS = state_sql.LOOKUPS_ON_ARRIVAL
+
 RULE_ALERTS = f"""
 SELECT event_id, ts, user_id, merchant_id, amount, patterns FROM {JUDGED_EVENTS} WHERE len(patterns) > 0"""
 

@@ -8,10 +8,9 @@ from tillwatch.jobs.full_run import run_everything
 from tillwatch.jobs.serving import serve_requests
 from tillwatch.model import importance, split
 from tillwatch.operators.chance import with_donors
-from tillwatch.plans.features import built_table
 from tillwatch.plans.inputs import REQUESTS, TRANSACTIONS, events, path_of
-from tillwatch.plans.state import warmed
-from tillwatch.runtime import new_folder, run_together
+from tillwatch.plans.prerequisites import built_table, ready_to_serve, trained
+from tillwatch.runtime import new_folder
 
 SAMPLE_SIZES = (importance.SAMPLE_ROWS, 1000)
 
@@ -70,11 +69,6 @@ def shuffled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trained(spark: SparkSession, data_dir: str, output: str) -> jobs.Trained:
-    """Build the offline table in `output`, and train and save a model there."""
-    return jobs.train_model(spark, built_table(spark, data_dir, output), output)
-
-
 def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that trees trained on the earlier transactions give the later ones."""
     return trained(spark, data_dir, new_folder(spark, "training")).test_scores()
@@ -123,13 +117,6 @@ def ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ablate(spark, built_table(spark, data_dir, output), output)
 
 
-def ready_to_serve(spark: SparkSession, data_dir: str, output: str) -> list[str]:
-    """Save the warm state and a trained model in `output`, and return their paths."""
-    return run_together(
-        spark, lambda: warmed(spark, data_dir, output).path, lambda: trained(spark, data_dir, output).model_path
-    )
-
-
 def served_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's features and score, from the saved model and the frozen state."""
     output = new_folder(spark, "serving")
