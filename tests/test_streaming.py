@@ -62,16 +62,28 @@ def deliver_with_copies(source, rows=ROWS) -> None:
         deliver(source, rows[start : start + 150][::-1] + rows[: start + 150 : 9])
 
 
-def test_offline_table(spark, source, places, through_a_stop):
+@pytest.mark.parametrize("state_store", [False, True])
+def test_offline_table(spark, source, places, through_a_stop, state_store):
     deliver(source, [payment(10**15, START, amount=-3.0)])
     deliver_with_copies(source)
-    table = through_a_stop(lambda: features.stream_offline_table(spark, str(source), *places))
+    table = through_a_stop(lambda: features.stream_offline_table(spark, str(source), *places, state_store))
     assert_same_rows(table, brute_force.all_features(ROWS), tolerance=1e-6)
 
     progress = read_progress(spark, places[1], batch=3)
     assert (progress.events_so_far, progress.fraud_so_far) == (450, sum(row["is_fraud"] == 1 for row in ROWS))
     set_aside = Counter(row["status"] for row in records(spark.read.parquet(f"{places[0]}/quarantine")))
     assert set_aside == {"bad_amount": 1, "repeat": len(ROWS[:150:9]) + len(ROWS[:300:9])}
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        features.stream_offline_table(spark, str(source), *places, not state_store)
+
+
+@pytest.mark.parametrize("state_store", [False, True])
+def test_a_user_with_more_rows_in_a_batch_than_any_history_holds(spark, source, places, tiny_slices, state_store):
+    rows = [payment(-99, START, user_id=0, amount=5e6), *awkward_payments(900, seed=1, users=2, merchants=1)]
+    deliver(source, rows[:700][::-1])
+    deliver(source, rows[600:])
+    table = features.stream_offline_table(spark, str(source), *places, state_store)
+    assert_same_rows(table, brute_force.all_features(rows), tolerance=1e-6)
 
 
 def test_a_source_with_another_schema_is_refused(spark, source, places):

@@ -6,12 +6,13 @@ any point without counting an event twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillwatch.features.state import ARRIVAL_ORDER
 from tillwatch.features.store import StateTables
 from tillwatch.features.vector import LABELLED, featurize, offline_rows
 from tillwatch.jobs.offline_table import read_offline_table
 from tillwatch.operators.joins import not_yet_in
+from tillwatch.operators.slicing import plan_slices
 from tillwatch.runtime import cached, materialize, run_together
 from tillwatch.sources import feed as messages
 from tillwatch.sources import files
@@ -29,10 +30,13 @@ def event_table(spark: SparkSession, path: str) -> BatchTable:
 
 
 def start_event_table(spark: SparkSession, transactions: str, events: str) -> None:
-    """Write the clean transactions as batch 0 of the event table in `events`."""
-    history = accepted(read_transactions(spark, transactions)).distinct()
-    table = BatchTable(spark, events, messages.FEED_EVENT_SCHEMA)
-    table.write(history.withColumn("message_id", F.lit(None).cast("long")), batch=0)
+    """Write the clean transactions as batch 0 of the event table in `events`.
+
+    They are stored in runs of ascending `event_id`, so that a search for recent ids skips nearly all of them.
+    """
+    history = accepted(read_transactions(spark, transactions))
+    ordered = plan_slices(history, [], ARRIVAL_ORDER).gather(history).distinct().sortWithinPartitions(*ARRIVAL_ORDER)
+    BatchTable(spark, events, messages.FEED_EVENT_SCHEMA).write(ordered, batch=0)
 
 
 def merge_feed(spark: SparkSession, feed: str, events: str, output: str) -> DataFrame:

@@ -36,6 +36,11 @@ def offline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.stream_offline_table(spark, *_rehearse(transactions(spark, data_dir)))
 
 
+def offline_table_from_state_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offline table again, with the histories in Spark's state store, as for short batch intervals."""
+    return features.stream_offline_table(spark, *_rehearse(transactions(spark, data_dir)), state_store=True)
+
+
 def scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's features from live state, and its score from a model saved beforehand."""
     model, (source, *rest) = run_together(

@@ -16,6 +16,9 @@ from tillwatch.schema import LONG, layout
 from tillwatch.sources import files
 from tillwatch.sources.tables import summary_table, write_table
 
+# What a keyed table holds before its batch 0, if anything.
+SEED_BATCH = -1
+
 _COMPLETE = "_COMPLETE"
 
 
@@ -29,7 +32,7 @@ class BatchTable:
     partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Make `rows` the content of one batch."""
+        """Make `rows` the content of one batch. Columns of the table that they lack are null."""
         folder = f"{self.path}/batch={batch}"
         write_table(rows.to(self.schema), folder, partition_by=self.partition_by)
         files.write_note(self.spark, f"{folder}/{_COMPLETE}", {"batch": batch})
@@ -43,9 +46,9 @@ class BatchTable:
         """The rows of the given batches, or of all complete ones."""
         return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
 
-    def read_latest(self, before: int) -> DataFrame:
-        """The rows of the last batch before the given one, if there is any."""
-        return self.read([batch for batch in self.batches() if batch < before][-1:])
+    def read_previous(self, batch: int) -> DataFrame:
+        """The rows of the batch before the given one; none before batch 0."""
+        return self.read([batch - 1] if batch > 0 else [])
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their `batch`."""
@@ -58,7 +61,7 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, changed by upserts.
+    """A table with one row per key, changed by upserts in consecutive batches.
 
     A batch holds the changed rows only, except that every `compact_every`-th holds all rows. Readers
     never open anything older than that, so older batches may be expired.
@@ -70,7 +73,7 @@ class KeyedTable:
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Insert or replace the rows of `changed`, as of `batch`."""
-        if self._holds_all_rows(batch):
+        if batch % self.compact_every == 0:
             stored = self.read(before=batch)
             same_key = [stored[key].eqNullSafe(F.col(f"_new_{key}")) for key in self.keys]
             new_keys = changed.select(*[F.col(key).alias(f"_new_{key}") for key in self.keys])
@@ -82,15 +85,15 @@ class KeyedTable:
 
         `select` narrows the rows by key before their versions are compared.
         """
-        batches = [batch for batch in self.changes.batches() if before is None or batch < before]
-        start = max((no for no, batch in enumerate(batches) if self._holds_all_rows(batch)), default=0)
-        versions = self.changes.read_numbered(batches[start:])
+        last = max(self.changes.batches(), default=SEED_BATCH) if before is None else before - 1
+        if last > SEED_BATCH:
+            batches = list(range(last - last % self.compact_every, last + 1))
+        else:
+            batches = [batch for batch in self.changes.batches() if batch == SEED_BATCH]
+        versions = self.changes.read_numbered(batches)
         if select is not None:
             versions = select(versions)
-        if len(batches) - start > 1:
+        if len(batches) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
             versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return versions.to(self.changes.schema)
-
-    def _holds_all_rows(self, batch: int) -> bool:
-        return batch % self.compact_every == 0

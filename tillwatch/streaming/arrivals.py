@@ -9,6 +9,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,6 +68,27 @@ def judge(rows: DataFrame, last_event_id: Column) -> DataFrame:
     return verdicts(rows).withColumn("status", F.when(is_repeat, "repeat").otherwise(F.col("status")))
 
 
+def payment_step(
+    spark: SparkSession, output: str, checkpoint: str, rows: DataFrame, batch: int, handle: Callable[[Arrivals], None]
+) -> None:
+    """Pass a batch's `Arrivals` to `handle`, which must bear being given the same batch again.
+
+    Appends the other rows to `quarantine`, and logs and notes the progress.
+    """
+    started, before = time.perf_counter(), read_progress(spark, checkpoint, batch - 1)
+    quarantine = BatchTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+    with cached(judge(rows.to(TXN_SCHEMA), F.lit(before.last_event_id))) as judged:
+        after = _progress_after(judged, before)
+        run_together(
+            spark,
+            lambda: handle(Arrivals(judged.where("status = 'ok'").to(TXN_SCHEMA), before, after)),
+            lambda: quarantine.write(judged.where("status != 'ok'"), batch),
+        )
+    after = replace(after, events_per_sec=after.n_events / (time.perf_counter() - started))
+    files.write_note(spark, f"{checkpoint}/progress/{batch}.json", asdict(after))
+    logger.info("%s: %s", output, after)
+
+
 def consume_payments(
     spark: SparkSession,
     source: str,
@@ -76,37 +98,19 @@ def consume_payments(
     handle: Callable[[Arrivals], None],
     schema: StructType = TXN_SCHEMA,
 ) -> None:
-    """Pass each batch's `Arrivals` to `handle`, which must bear being given the same batch again.
-
-    Appends the other rows to `quarantine`, and logs and notes the progress after each batch.
-    """
-    quarantine = BatchTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
-    is_new = F.col("status") == "ok"
-
-    def step(rows: DataFrame, batch: int) -> None:
-        started, before = time.perf_counter(), read_progress(spark, checkpoint, batch - 1)
-        with cached(judge(rows.to(TXN_SCHEMA), F.lit(before.last_event_id))) as judged:
-            after = _progress_after(judged, is_new, before)
-            run_together(
-                spark,
-                lambda: handle(Arrivals(judged.where(is_new).select(*schema.names), before, after)),
-                lambda: quarantine.write(judged.where(~is_new), batch),
-            )
-        after = replace(after, events_per_sec=after.n_events / (time.perf_counter() - started))
-        files.write_note(spark, f"{checkpoint}/progress/{batch}.json", asdict(after))
-        logger.info("%s: %s", source, after)
-
+    """Run `payment_step` on every batch of the source folder."""
+    step = partial(payment_step, spark, output, checkpoint, handle=handle)
     run_batches(read_stream(spark, source, schema, pace), step, checkpoint, pace)
 
 
-def _progress_after(judged: DataFrame, is_new: Column, before: Progress) -> Progress:
-    figures = judged.agg(
-        F.sum("n_copies").alias("read"),
-        F.sum(F.when(F.isnotnull("bad_column"), F.col("n_copies"))).alias("rejected"),
-        F.count_if(is_new).alias("events"),
-        F.count_if(is_new & is_fraud()).alias("frauds"),
-        F.max(F.when(is_new, F.col("event_id"))).alias("last_id"),
-        F.max(F.when(is_new, F.col("ts"))).alias("clock"),
+def _progress_after(judged: DataFrame, before: Progress) -> Progress:
+    figures = judged.selectExpr(
+        "sum(n_copies) AS read",
+        "sum(n_copies) FILTER (WHERE status NOT IN ('ok', 'repeat')) AS rejected",
+        "count_if(status = 'ok') AS events",
+        "count_if(status = 'ok' AND is_fraud = 1) AS frauds",
+        "max(event_id) FILTER (WHERE status = 'ok') AS last_id",
+        "max(ts) FILTER (WHERE status = 'ok') AS clock",
     ).first()
     return Progress(
         batch=before.batch + 1,

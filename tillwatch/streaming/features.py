@@ -1,6 +1,7 @@
 """Featurizing, scoring and alerting on the transaction stream, in arrival order or in event time."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from tillwatch.functions.rules import DEFAULT_RULES, Rules, flag_count, matched_
 from tillwatch.model.boosting import load_model, with_score
 from tillwatch.monitoring.traffic import with_lateness
 from tillwatch.runtime import cached, run_together
-from tillwatch.schema import DOUBLE, FEATURE_SCHEMA, FLOAT, LONG, OFFLINE_SCHEMA, STRING, TXN_SCHEMA, layout
+from tillwatch.schema import DOUBLE, FEATURE_SCHEMA, FLOAT, LONG, OFFLINE_SCHEMA, STATE_SCHEMA, STRING, TXN_SCHEMA, layout
 from tillwatch.sources.batches import BatchTable
-from tillwatch.streaming.arrivals import Arrivals, consume_payments
+from tillwatch.sources.payments import accepted
+from tillwatch.streaming.arrivals import Arrivals, consume_payments, payment_step
 from tillwatch.streaming.live_state import flush, step_state
-from tillwatch.streaming.runner import DRAIN, Pace
+from tillwatch.streaming.operator_state import prior_state
+from tillwatch.streaming.runner import DRAIN, Pace, pin_settings, read_stream, run_batches
 
 MAX_LATENESS_SEC = 10 * MINUTE
 
@@ -37,33 +40,58 @@ def _append_in_arrival_order(
     output: str,
     checkpoint: str,
     pace: Pace,
+    state_store: bool,
     entities: Sequence[str] = ENTITIES,
 ) -> DataFrame:
     """Append `rows_of(events, state before them)` to the table for each batch, and return the table."""
-    state = StateTables(table.spark, f"{checkpoint}/state", entities)
-
-    def handle(arrivals: Arrivals) -> None:
-        def emit(past: DataFrame) -> None:
-            table.write(rows_of(arrivals.events, past), arrivals.batch)
-
-        step_state(state, arrivals.batch, arrivals.events, arrivals.after.n_events, emit)
-
-    consume_payments(table.spark, source, output, checkpoint, pace, handle)
+    spark = table.spark
+    state = StateTables(spark, f"{checkpoint}/state", entities)
+
+    def emit(arrivals: Arrivals, past: DataFrame) -> None:
+        table.write(rows_of(arrivals.events, past), arrivals.batch)
+
+    def from_tables(arrivals: Arrivals) -> None:
+        step_state(state, arrivals.batch, arrivals.events, arrivals.after.n_events, partial(emit, arrivals))
+
+    def from_store(payments_and_state: DataFrame, batch: int) -> None:
+        with cached(payments_and_state) as rows:
+            handle = partial(emit, past=rows.where("entity IS NOT NULL").to(STATE_SCHEMA))
+            payment_step(spark, output, checkpoint, rows.where("entity IS NULL"), batch, handle)
+
+    pin_settings(spark, checkpoint, state_store=state_store)
+    if state_store:
+        payments = read_stream(spark, source, TXN_SCHEMA, pace)
+        past = prior_state(accepted(payments), entities, state.limits)
+        run_batches(payments.unionByName(past, allowMissingColumns=True), from_store, checkpoint, pace)
+    else:
+        consume_payments(spark, source, output, checkpoint, pace, from_tables)
     return table.read()
 
 
-def stream_offline_table(spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN) -> DataFrame:
-    """Append each arriving transaction's row of the offline table to `features`."""
+def stream_offline_table(
+    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN, state_store: bool = False
+) -> DataFrame:
+    """Append each arriving transaction's row of the offline table to `features`.
+
+    With `state_store`, histories are kept in Spark's state store instead of in tables. That is faster
+    where a batch touches only a tiny share of all users.
+    """
 
     def rows_of(events: DataFrame, past: DataFrame) -> DataFrame:
         return offline_rows(featurize(events, keep=LABELLED, state=past))
 
     table = BatchTable(spark, f"{output}/features", OFFLINE_SCHEMA)
-    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace)
+    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, state_store)
 
 
 def stream_scores(
-    spark: SparkSession, source: str, model: str, output: str, checkpoint: str, pace: Pace = DRAIN
+    spark: SparkSession,
+    source: str,
+    model: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = DRAIN,
+    state_store: bool = False,
 ) -> DataFrame:
     """Append each arriving transaction's features and the saved model's score to `scored`."""
     scorer = load_model(model)
@@ -72,11 +100,17 @@ def stream_scores(
         return with_score(offline_rows(featurize(events, keep=LABELLED, state=past)), scorer)
 
     table = BatchTable(spark, f"{output}/scored", SCORED_SCHEMA)
-    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace)
+    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, state_store)
 
 
 def stream_alerts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = DRAIN,
+    state_store: bool = False,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Append each transaction that matches an attack pattern to `alerts`, in the batch where it arrives."""
 
@@ -85,7 +119,7 @@ def stream_alerts(
         return judged.where(flag_count() > 0).withColumn("patterns", matched_patterns())
 
     table = BatchTable(spark, f"{output}/alerts", ALERT_SCHEMA)
-    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, entities=[USER])
+    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, state_store, entities=[USER])
 
 
 def stream_state(spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN) -> DataFrame:
@@ -127,7 +161,7 @@ def stream_in_event_time(
     def handle(arrivals: Arrivals) -> None:
         batch, is_ripe = arrivals.batch, F.lit(arrivals.after.clock) - F.col("ts") >= max_lateness_sec
         with cached(with_lateness(arrivals.events, arrivals.before.clock)) as timed:
-            held = waiting.read_latest(before=batch).unionByName(timed.where(is_kept).drop("lateness"))
+            held = waiting.read_previous(batch).unionByName(timed.where(is_kept).drop("lateness"))
             ripe = held.where(is_ripe)
             run_together(
                 spark,
@@ -136,6 +170,7 @@ def stream_in_event_time(
                 lambda: too_late.write(timed.where(~is_kept), batch),
             )
 
+    pin_settings(spark, checkpoint, max_lateness_sec=max_lateness_sec)
     consume_payments(spark, source, output, checkpoint, pace, handle)
     if end_of_input:
         flush(waiting, state, emitter)

@@ -8,7 +8,7 @@ from tillwatch.jobs.feed import event_table
 from tillwatch.operators.joins import not_yet_in
 from tillwatch.runtime import cached, run_together
 from tillwatch.schema import DOUBLE, FEATURE_NAMES, FEED_SCHEMA, LONG, layout
-from tillwatch.sources.batches import BatchTable
+from tillwatch.sources.batches import SEED_BATCH, BatchTable
 from tillwatch.sources.feed import BAD_MESSAGE_SCHEMA, FEED_EVENT_SCHEMA, first_deliveries, invalid_messages, parse_messages
 from tillwatch.streaming.live_state import step_state
 from tillwatch.streaming.runner import DRAIN, Pace, read_stream, run_batches
@@ -32,7 +32,7 @@ def stream_feed_features(
     bad_messages = BatchTable(spark, f"{output}/bad_messages", BAD_MESSAGE_SCHEMA)
     live = StateTables(spark, f"{checkpoint}/state")
     if not live.batches():
-        live.save(StateTables(spark, state).require().read(), batch=-1)
+        live.save(StateTables(spark, state).require().read(), SEED_BATCH)
 
     def step(messages: DataFrame, batch: int) -> None:
         known = stored.unionByName(accepted.read([earlier for earlier in accepted.batches() if earlier < batch]))

@@ -46,5 +46,5 @@ def flush(
     replaces this output, so no row is doubled.
     """
     batch = max(waiting.batches(), default=-1) + 1
-    rest = waiting.read_latest(before=batch)
+    rest = waiting.read_previous(batch)
     emitter(rest, batch)(state.read_for(rest, rest.count(), before=batch))

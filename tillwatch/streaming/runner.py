@@ -41,6 +41,15 @@ def query_checkpoint(checkpoint: str) -> str:
     return f"{checkpoint}/query"
 
 
+def pin_settings(spark: SparkSession, checkpoint: str, **settings: object) -> None:
+    """Note the settings that a checkpoint's state depends on, and refuse to resume it with others."""
+    path = f"{checkpoint}/settings.json"
+    if not files.exists(spark, query_checkpoint(checkpoint)):
+        files.write_note(spark, path, settings)
+    elif (pinned := files.read_note(spark, path)) != settings:
+        raise ValueError(f"{checkpoint} was started with {pinned} and cannot be resumed with {settings}")
+
+
 def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace, mode: str = "append"
 ) -> None:

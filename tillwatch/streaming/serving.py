@@ -57,7 +57,7 @@ def stream_lookups(
             marks = {kind: highest(marks[kind], event_id) for kind, event_id in zip(kinds, reached)}
             is_ripe = F.lit(False) if None in marks.values() else F.col("event_id") <= min(marks.values())
 
-            held = waiting.read_latest(before=batch).unionByName(new_rows)
+            held = waiting.read_previous(batch).unionByName(new_rows)
             ripe = held.where(is_ripe)
             folded = ripe.where(is_transaction)
             run_together(
