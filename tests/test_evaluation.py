@@ -38,7 +38,8 @@ def test_metrics_equal_their_definitions(spark, tiny_slices):
     }
     log = score_log(spark, model=zip(labels.tolist(), scores.tolist()))
     assert_same_rows(metrics.evaluate(ranking.ranked(log), budget=0.05), [expected])
-    assert_same_rows(metrics.ranking_quality(log), [{name: expected[name] for name in ("pr_auc", "roc_auc")}])
+    quality = metrics.ranking_quality(ranking.score_distribution(log))
+    assert_same_rows(quality, [{name: expected[name] for name in ("pr_auc", "roc_auc")}])
 
 
 def test_degenerate_rankings(spark):
@@ -79,7 +80,8 @@ def crowded_scores(spark):
 
 
 def test_approximate_metrics_keep_their_error_bounds(crowded_scores):
-    exact = {row["model_name"]: row for row in records(metrics.ranking_quality(crowded_scores))}
+    quality = metrics.ranking_quality(ranking.score_distribution(crowded_scores, has_copies=False))
+    exact = {row["model_name"]: row for row in records(quality)}
     estimates = records(approximate.approx_ranking_quality(crowded_scores))
     assert len(estimates) == len(exact) == 5
     for estimate in estimates:

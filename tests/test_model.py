@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, records, run_sql
 from tillwatch import FEATURE_NAMES
 from tillwatch.evaluation.metrics import quality_gate, ranking_quality
-from tillwatch.evaluation.ranking import ranked
+from tillwatch.evaluation.ranking import ranked, score_distribution
 from tillwatch.jobs import training
 from tillwatch.model import boosting, split
 from tillwatch.model.boosting import Boosting
@@ -108,7 +108,7 @@ def test_patient_training_saves_the_model_of_the_best_size(spark, table, trained
 
 def test_importance_is_zero_for_unused_features_and_ranks_the_rest(spark, trained, tmp_path):
     rows = sorted(records(training.measure_importance(trained, str(tmp_path))), key=lambda row: row["feature_no"])
-    (quality,) = records(ranking_quality(trained.test_scores(), keys=[]))
+    (quality,) = records(ranking_quality(score_distribution(trained.test_scores(), keys=[]), keys=[]))
     unused = set(FEATURE_NAMES) - set(boosting.used_features(trained.model))
 
     assert tuple(row["feature"] for row in rows) == FEATURE_NAMES

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.evaluation.ranking import ALERT_BUDGET, BY_MODEL, alert_k, essentials, score_distribution, thresholds
+from tillwatch.evaluation.ranking import ALERT_BUDGET, BY_MODEL, alert_k, essentials, thresholds
 from tillwatch.functions.arithmetic import ratio
 from tillwatch.functions.validity import is_fraud
 from tillwatch.schema import DOUBLE, LONG, layout
@@ -56,9 +56,9 @@ def areas(steps: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     )
 
 
-def ranking_quality(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
-    """Exact `pr_auc` and `roc_auc` with the class counts, the prevalence baseline and the lift over it."""
-    return areas(thresholds(score_distribution(scores, keys), keys), keys).select(*keys, *METRICS_SCHEMA.names[:6])
+def ranking_quality(values: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
+    """From a `score_distribution`, exact `pr_auc` and `roc_auc` with the prevalence baseline and the lift."""
+    return areas(thresholds(values, keys), keys).select(*keys, *METRICS_SCHEMA.names[:6])
 
 
 def _full_summary(ranks: DataFrame, keys: Sequence[str], budget: float) -> DataFrame:

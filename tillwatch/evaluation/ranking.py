@@ -40,9 +40,10 @@ def ranked(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     ).drop("_doubt", SLICE)
 
 
-def score_distribution(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
+def score_distribution(scores: DataFrame, keys: Sequence[str] = BY_MODEL, has_copies: bool = True) -> DataFrame:
     """The `distribution` of the scores, which also counts `fraud` rows and different `scores`."""
-    return distribution(essentials(scores, keys), "score", keys, {"fraud": F.sum("is_fraud"), "scores": F.lit(1)})
+    counters = {"fraud": F.sum("is_fraud"), "scores": F.lit(1)}
+    return distribution(essentials(scores, keys), "score", keys, counters, has_copies)
 
 
 def thresholds(values: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:

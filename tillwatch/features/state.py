@@ -19,7 +19,7 @@ STATE_KEY = ("entity_id", "entity")
 ARRIVAL_ORDER = ("event_id",)
 TIME_ORDER = ("ts", "event_id")
 
-_LAST_ARRIVAL = {"last_ts": "ts", "last_lat": "lat", "last_lon": "lon", "last_device": "device_id"}
+LAST_ARRIVAL = {"last_ts": "ts", "last_lat": "lat", "last_lon": "lon", "last_device": "device_id"}
 
 
 def per_entity(events: DataFrame, *columns: str, entities: Sequence[str] = ENTITIES) -> DataFrame:
@@ -40,7 +40,7 @@ def fold_state(
 
     Every slice of an entity is folded alone. The earlier state is then just one more piece to merge.
     """
-    columns = dict.fromkeys([*order, "event_id", "amount", "merchant_id", *_LAST_ARRIVAL.values()])
+    columns = dict.fromkeys([*order, "event_id", "amount", "merchant_id", *LAST_ARRIVAL.values()])
     rows = per_entity(events, *columns, entities=entities)
     slicing = plan_slices(rows, STATE_KEY, order)
 
@@ -58,7 +58,7 @@ def fold_state(
         "max(event_id) AS last_event_id",
         f"sort_array(collect_list({entry}) FILTER (WHERE recency <= depth), false).entry AS history",
         f"max(greatest(amount, 0)) FILTER (WHERE entity = '{USER}') AS hist_max_amount",
-        *[f"max({of}) FILTER (WHERE entity = '{USER}' AND recency = 1) AS {name}" for name, of in _LAST_ARRIVAL.items()],
+        *[f"max({of}) FILTER (WHERE entity = '{USER}' AND recency = 1) AS {name}" for name, of in LAST_ARRIVAL.items()],
     ]
     pieces = ranked.where("NOT is_copy").groupBy(*STATE_KEY, SLICE).agg(*map(F.expr, summary))
     if onto is not None:
@@ -77,7 +77,7 @@ def _merge(pieces: DataFrame, limits: HistoryLimits) -> DataFrame:
         "max(last_event_id) AS last_event_id",
         f"flatten(sort_array({in_reach}).history) AS history",
         "max(hist_max_amount) AS hist_max_amount",
-        *[f"max_by({name}, {SLICE}) AS {name}" for name in _LAST_ARRIVAL],
+        *[f"max_by({name}, {SLICE}) AS {name}" for name in LAST_ARRIVAL],
     ]
     return (
         pieces.withColumns({"n_later": F.sum("n_events").over(later), "depth": limits.column()})
@@ -92,7 +92,7 @@ def remembered_arrivals(state: DataFrame, entity: str, position: str, columns: C
 
     The column `position` numbers the entries of each history.
     """
-    kept = {of: name for name, of in _LAST_ARRIVAL.items()} | {"hist_max_amount": "hist_max_amount"}
+    kept = {of: name for name, of in LAST_ARRIVAL.items()} | {"hist_max_amount": "hist_max_amount"}
     kept |= {name: f"entry.{name}" for name in ("ts", "amount", "merchant_id")} | {f"{entity}_id": "entity_id"}
     entries = state.where(f"entity = '{entity}'").selectExpr("*", f"posexplode(history) AS ({position}, entry)")
     return entries.selectExpr(position, *[f"{value} AS {name}" for name, value in kept.items() if name in columns])
@@ -101,7 +101,7 @@ def remembered_arrivals(state: DataFrame, entity: str, position: str, columns: C
 def user_state(state: DataFrame) -> DataFrame:
     """The state as a table with one row per user."""
     users = state.where(F.col("entity") == USER)
-    return users.select(F.col("entity_id").alias("user_id"), "history", *_LAST_ARRIVAL, "hist_max_amount")
+    return users.select(F.col("entity_id").alias("user_id"), "history", *LAST_ARRIVAL, "hist_max_amount")
 
 
 def merchant_state(state: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillwatch.evaluation.metrics import ranking_quality
+from tillwatch.evaluation.ranking import score_distribution
 from tillwatch.model.boosting import used_features, with_score
 from tillwatch.operators.chance import in_random_order, with_donors
-from tillwatch.runtime import materialize
 from tillwatch.schema import DOUBLE, FEATURE_NAMES, INT, LONG, SEED, STRING, layout
 
 REPEATS = 3
@@ -18,9 +18,16 @@ SAMPLE_ROWS = 60_000
 TOP_FEATURES = 12
 
 IMPORTANCE_SCHEMA = layout(
-    feature=STRING, feature_no=INT, n_rows=LONG, base_pr_auc=DOUBLE, shuffled_pr_auc=ArrayType(DOUBLE), importance=DOUBLE
+    feature=STRING,
+    feature_no=INT,
+    n_rows=LONG,
+    base_pr_auc=DOUBLE,
+    shuffled_pr_auc=ArrayType(DOUBLE),
+    importance=DOUBLE,
 )
 
+_TRIAL = ("feature_no", "repeat_no")
+
 
 def samples(rows: DataFrame, sizes: Sequence[int] = (SAMPLE_ROWS,), seed: int = SEED) -> DataFrame:
     """For each size `max_rows`, a uniform sample of exactly that many rows, or all if there are fewer."""
@@ -29,43 +36,28 @@ def samples(rows: DataFrame, sizes: Sequence[int] = (SAMPLE_ROWS,), seed: int =
     return sized.select("max_rows", *rows.columns)
 
 
-def permutation_importance(test: DataFrame, model: PipelineModel, repeats: int = REPEATS, seed: int = SEED) -> DataFrame:
+def permutation_importance(
+    test: DataFrame, model: PipelineModel, repeats: int = REPEATS, seed: int = SEED
+) -> DataFrame:
     """One row per feature, in `IMPORTANCE_SCHEMA`.
 
-    All trials are scored and ranked in one job. Trial 0 leaves the rows as they are, and also stands
-    for the features that the model never looks at.
+    All trials are scored and ranked in one job. Feature number 0 is the trial that shuffles nothing,
+    which also stands for the features that the model never looks at.
     """
-    def trial_no(feature_no, repeat_no):
-        return (feature_no - 1) * repeats + repeat_no
-
-    used = [FEATURE_NAMES.index(name) + 1 for name in used_features(model)]
-    feature_no, repeat_no = F.col("feature_no"), F.col("repeat_no")
-    to_shuffle = F.when(repeat_no == 1, F.lit([0, *used])).otherwise(F.lit(used))
-    variants = (
-        with_donors(test, FEATURE_NAMES, test.count(), repeats, seed)
-        .withColumn("feature_no", F.explode(to_shuffle))
-        .select(
-            F.when(feature_no > 0, trial_no(feature_no, repeat_no)).otherwise(0).alias("trial"),
-            "event_id",
-            "is_fraud",
-            *[
-                F.when(feature_no == no, F.col(f"donor.{name}")).otherwise(F.col(name)).alias(name)
-                for no, name in enumerate(FEATURE_NAMES, start=1)
-            ],
-        )
-    )
-    scores = materialize(with_score(variants, model).drop(*FEATURE_NAMES))
-    trials = ranking_quality(scores, ["trial"]).agg(
+    scores = with_score(_trials(test, used_features(model), repeats, seed), model)
+    results = ranking_quality(score_distribution(scores, _TRIAL, has_copies=False), _TRIAL).agg(
         F.coalesce(F.max("n_rows"), F.lit(0)).alias("n_rows"),
-        F.map_from_entries(F.collect_list(F.struct("trial", "pr_auc"))).alias("pr_auc"),
+        F.map_from_entries(F.collect_list(F.struct(F.array(*_TRIAL), "pr_auc"))).alias("by_trial"),
     )
-
-    base = F.try_element_at("pr_auc", F.lit(0))
-    shuffled = [F.coalesce(F.try_element_at("pr_auc", trial_no(feature_no, no)), base) for no in range(1, repeats + 1)]
-    listed = trials.select("*", F.posexplode(F.lit(list(FEATURE_NAMES))).alias("place", "feature"))
+    base = F.try_element_at("by_trial", F.lit([0, 1]))
+    shuffled = [
+        F.coalesce(F.try_element_at("by_trial", F.array("feature_no", F.lit(repeat_no))), base)
+        for repeat_no in range(1, repeats + 1)
+    ]
+    listed = results.select("*", F.posexplode(F.lit(list(FEATURE_NAMES))).alias("place", "feature"))
     return listed.withColumn("feature_no", F.col("place") + 1).select(
         "feature",
-        feature_no,
+        "feature_no",
         "n_rows",
         base.alias("base_pr_auc"),
         F.array(*shuffled).alias("shuffled_pr_auc"),
@@ -73,6 +65,19 @@ def permutation_importance(test: DataFrame, model: PipelineModel, repeats: int =
     )
 
 
+def _trials(test: DataFrame, features: Sequence[str], repeats: int, seed: int) -> DataFrame:
+    """The test rows once per repeat and feature, with that feature from a donor, and once more unchanged."""
+    numbers = {name: no for no, name in enumerate(FEATURE_NAMES, start=1)}
+    shuffled = [numbers[name] for name in features]
+    to_shuffle = F.when(F.col("repeat_no") == 1, F.lit([0, *shuffled])).otherwise(F.lit(shuffled))
+    return (
+        with_donors(test, FEATURE_NAMES, test.count(), repeats, seed)
+        .withColumn("feature_no", F.explode(to_shuffle))
+        .withColumns({name: F.expr(f"if(feature_no = {numbers[name]}, donor.{name}, {name})") for name in features})
+        .drop("donor")
+    )
+
+
 def top_features(importances: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
     """The `count` most important features with their `rank`; ties go to the earlier feature."""
     entry = F.struct(-F.col("importance"), "feature_no", "feature", "importance")

@@ -8,21 +8,34 @@ from pyspark.sql import functions as F
 from tillwatch.functions.arithmetic import whole_quotient
 from tillwatch.operators.running import running
 from tillwatch.operators.slicing import SLICE, plan_slices
+from tillwatch.runtime import materialize
 
 
 def distribution(
-    rows: DataFrame, value: str, keys: Sequence[str] = (), counters: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    value: str,
+    keys: Sequence[str] = (),
+    counters: Mapping[str, Column] | None = None,
+    has_copies: bool = True,
 ) -> DataFrame:
     """One row per key and different `value`, counting the distinct rows of `rows`.
 
     `rows_at` counts the rows with that value, `rows_through` those at or below it and `rows_total`
     all of the key's rows. `counters` are further named aggregates per value, accumulated in the same way.
+
+    Rows known to have no copies are computed only once and tallied before any shuffle.
     """
     counts = {"rows": F.count("*"), **(counters or {})}
-    slicing = plan_slices(rows, keys, [value])
-    tallies = slicing.gather(rows).distinct().groupBy(*keys, SLICE, value)
+    tally = [count.alias(f"{name}_at") for name, count in counts.items()]
+    if has_copies:
+        slicing = plan_slices(rows, keys, [value])
+        tallies = slicing.gather(rows).distinct().groupBy(*keys, SLICE, value).agg(*tally)
+    else:
+        tallies = materialize(rows.groupBy(*keys, value).agg(*tally))
+        slicing = plan_slices(tallies, keys, [value])
+        tallies = slicing.assign(tallies)
     return running(
-        tallies.agg(*[count.alias(f"{name}_at") for name, count in counts.items()]),
+        tallies,
         slicing,
         sums={f"{name}_through": F.col(f"{name}_at") for name in counts},
         totals={f"{name}_total": F.col(f"{name}_at") for name in counts},

@@ -45,14 +45,14 @@ def threshold_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact average precision, with the prevalence baseline and the lift over it."""
-    quality = metrics.ranking_quality(scores(spark, data_dir))
+    quality = metrics.ranking_quality(_values(spark, data_dir))
     return quality.select("model_name", "pr_auc", "baseline_pr_auc", "lift_over_baseline")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve, with the class sizes."""
     n_fraud = F.col("fraud_total")
-    quality = metrics.ranking_quality(scores(spark, data_dir))
+    quality = metrics.ranking_quality(_values(spark, data_dir))
     return quality.select("model_name", n_fraud.alias("n_fraud"), (F.col("n_rows") - n_fraud).alias("n_legit"), "roc_auc")
 
 

@@ -3,7 +3,7 @@
 State tables are scanned once per batch; the state store reads only the keys of the batch, but calls
 Python for each of them. The operator does no more than remember: it hands out each entity's state as
 it was before the batch, and the features are computed from that like any others. So it needs only each
-entity's newest rows, which are picked before the shuffle, and a hot key costs it no more than any other.
+entity's newest rows, which are picked before the shuffle, so a hot key sends one history per partition.
 """
 
 import math
@@ -14,44 +14,41 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
 from tillwatch.features.definitions import HistoryLimits
-from tillwatch.features.state import STATE_KEY, per_entity
-from tillwatch.schema import DOUBLE, LONG, STATE_SCHEMA, STRING, layout
+from tillwatch.features.state import LAST_ARRIVAL, STATE_KEY, per_entity
+from tillwatch.schema import LONG, STATE_SCHEMA, STRING, layout
 
-_ENTRY = ["ts", "amount", "merchant_id"]
-_LAST = {"last_event_id": "event_id", "last_ts": "ts", "last_lat": "lat", "last_lon": "lon", "last_device": "device_id"}
-_HELD = layout(
-    ts=ArrayType(DOUBLE),
-    amount=ArrayType(DOUBLE),
-    merchant_id=ArrayType(LONG),
-    hist_max_amount=DOUBLE,
-    **{name: STATE_SCHEMA[name].dataType for name in _LAST},
-)
+_ENTRY = STATE_SCHEMA["history"].dataType.elementType.names
+_LAST = {"last_event_id": "event_id", **LAST_ARRIVAL}
+_HELD = StructType([STATE_SCHEMA[name] for name in ("history", "hist_max_amount", *_LAST)])
 
 
 def prior_state(events: DataFrame, entities: Sequence[str], limits: HistoryLimits) -> DataFrame:
     """For a stream of events in arrival order, the stream of the state that each batch's entities had before it."""
     depths = {entity: limits.of(entity) for entity in entities}
 
+    # Each column of a frame costs time for every key, so a row travels as one struct in both directions.
     def remember(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        owner = dict(zip(STATE_KEY, key))
-        held = dict(zip(_HELD.names, state.get)) if state.exists else {}
-        arrivals = _new_rows(chunks, held.get("last_event_id", -math.inf))
+        held = dict(zip(STATE_KEY, key))
+        if state.exists:
+            held |= dict(zip(_HELD.names, state.get))
+            yield pd.DataFrame({"held": [held]})
+        by_id = {row["event_id"]: row for chunk in chunks for row in chunk["row"]}
+        arrivals = [by_id[event_id] for event_id in sorted(by_id) if event_id > held.get("last_event_id", -math.inf)]
         if arrivals:
-            after = _folded(held, arrivals, depths[owner["entity"]])
-            state.update(tuple(after[name] for name in _HELD.names))
-        if held:
-            yield pd.DataFrame([owner | held])
+            state.update(_folded(held, arrivals, depths[held["entity"]]))
 
-    rows = per_entity(events, *sorted({*_ENTRY, *_LAST.values()}), "amount AS peak", entities=entities)
+    columns = sorted({*_ENTRY, *_LAST.values()})
+    rows = per_entity(events, *columns, "amount AS peak", entities=entities)
     tails = rows.mapInPandas(lambda chunks: _tails(chunks, max(depths.values())), rows.schema)
-    handed_out = tails.groupBy(*STATE_KEY).applyInPandasWithState(
-        remember, layout(_HELD, entity=STRING, entity_id=LONG), _HELD, "append", GroupStateTimeout.NoTimeout
+    by_key = tails.select(*STATE_KEY, F.struct(*columns, "peak").alias("row")).groupBy(*STATE_KEY)
+    handed_out = by_key.applyInPandasWithState(
+        remember, layout(held=layout(_HELD, entity=STRING, entity_id=LONG)), _HELD, "append", "NoTimeout"
     )
-    return handed_out.withColumn("history", F.arrays_zip(*_ENTRY)).to(STATE_SCHEMA)
+    return handed_out.select("held.*").to(STATE_SCHEMA)
 
 
 def _tails(chunks: Iterable[pd.DataFrame], depth: int) -> Iterator[pd.DataFrame]:
@@ -69,16 +66,11 @@ def _tails(chunks: Iterable[pd.DataFrame], depth: int) -> Iterator[pd.DataFrame]
         yield busy
 
 
-def _new_rows(chunks: Iterable[pd.DataFrame], last_event_id: float) -> list[dict]:
-    """The different rows after `last_event_id`, in arrival order."""
-    by_id = {row["event_id"]: row for chunk in chunks for row in chunk.to_dict("records")}
-    return [by_id[event_id] for event_id in sorted(by_id) if event_id > last_event_id]
-
-
-def _folded(held: dict, arrivals: list[dict], depth: int) -> dict:
-    histories = {name: [*held.get(name, ()), *(row[name] for row in arrivals)][-depth:] for name in _ENTRY}
+def _folded(held: dict, arrivals: list[dict], depth: int) -> tuple:
+    """What is held of an entity after its arrivals, in the order of `_HELD`."""
+    history = [*held.get("history", ()), *(tuple(row[name] for name in _ENTRY) for row in arrivals)]
     peak = max(held.get("hist_max_amount", 0.0), *(row["peak"] for row in arrivals))
-    return histories | {"hist_max_amount": peak} | {name: arrivals[-1][column] for name, column in _LAST.items()}
+    return history[-depth:], peak, *(arrivals[-1][column] for column in _LAST.values())
 
 
 # Tasks carry this code with them, so executors need not have the package installed.
