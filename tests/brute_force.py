@@ -4,6 +4,8 @@ import math
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
+DEPTHS = (64, 128)
+
 
 def _added_in_order(values: Iterable[float]) -> float:
     return list(accumulate(values, initial=0.0))[-1]
@@ -19,17 +21,19 @@ def _kilometres(start: dict, end: dict) -> float:
     return 6371.0088 * 2 * math.asin(math.dist(in_space(start), in_space(end)) / 2)
 
 
-def features_of(now: dict, earlier: Sequence[dict], at_merchants: Sequence[dict] | None = None, depths=(64, 128)) -> dict:
+def features_of(now: dict, earlier: Sequence[dict], at_merchants: Sequence[dict] | None = None, depths=DEPTHS) -> dict:
     """The features of `now`. `at_merchants` is what merchants remember, where that differs from `earlier`."""
     own = [row for row in earlier if row["user_id"] == now["user_id"]]
-    sold = [row for row in (earlier if at_merchants is None else at_merchants) if row["merchant_id"] == now["merchant_id"]]
+    at_merchants = earlier if at_merchants is None else at_merchants
+    sold = [row for row in at_merchants if row["merchant_id"] == now["merchant_id"]]
 
     def within(rows: Sequence[dict], seconds: float, column: str = "amount") -> list:
         return [row[column] for row in rows if 0 <= now["ts"] - row["ts"] <= seconds]
 
     recent, last = own[-depths[0] :], own[-1] if own else now
     amounts, sales = within(recent, math.inf), within(sold[-depths[1] :], 3600)
-    mean, mean_square = (_added_in_order(values) / max(len(amounts), 1) for values in (amounts, (a * a for a in amounts)))
+    mean = _added_in_order(amounts) / max(len(amounts), 1)
+    mean_square = _added_in_order(amount * amount for amount in amounts) / max(len(amounts), 1)
     spread = math.sqrt(max(mean_square - mean * mean, 0))
     record = max((row["amount"] for row in own), default=0)
     pause = now["ts"] - last["ts"] if 0 < last["ts"] < now["ts"] else 0
@@ -58,7 +62,7 @@ def features_of(now: dict, earlier: Sequence[dict], at_merchants: Sequence[dict]
     }
 
 
-def all_features(payments: Sequence[dict], depths=(64, 128)) -> list[dict]:
+def all_features(payments: Sequence[dict], depths=DEPTHS) -> list[dict]:
     """The features of payments that arrive in the order given."""
     return [features_of(row, payments[:place], depths=depths) for place, row in enumerate(payments)]
 

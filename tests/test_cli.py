@@ -17,7 +17,7 @@ def test_every_command_explains_itself(command, capsys):
 
 def test_options_reach_the_job_and_its_settings(spark, tmp_path, capsys):
     source = write_rows(tmp_path / "card_txns.parquet", awkward_payments(100))
-    cli.main(["build-table", "--transactions", source, "--output", str(tmp_path), "--chunk-rows", "7", "--per-user", "2"])
+    cli.main(["build-table", f"--transactions={source}", f"--output={tmp_path}", "--chunk-rows=7", "--per-user=2"])
     assert "n_events=100" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/features").agg({"user_txn_count_24h": "max"}).first()[0] == 2
 

@@ -52,9 +52,10 @@ def test_approximate_tracked_entities(spark, data_dir):
     rows = records(operations.approx_tracked_entities(spark, data_dir))
     assert {(row["entity"], row["event_day"]): row["n_events"] for row in rows} == {k: len(v) for k, v in seen.items()}
     for row in rows:
+        by_day = {day: ids for (kind, day), ids in seen.items() if kind == row["entity"]}
         for column, n_days in (("approx_day", 1), ("approx_week", 7), ("approx_total", 10**5)):
             first_day = row["event_day"] - datetime.timedelta(n_days - 1)
-            days = [ids for (kind, day), ids in seen.items() if kind == row["entity"] and first_day <= day <= row["event_day"]]
+            days = [ids for day, ids in by_day.items() if first_day <= day <= row["event_day"]]
             assert row[column] == pytest.approx(len(set().union(*days)), rel=0.05, abs=2)
 
 

@@ -5,7 +5,16 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import START, assert_matches_sql, assert_same_rows, awkward_payments, frame, payment, records, write_rows
+from tests.support import (
+    START,
+    assert_matches_sql,
+    assert_same_rows,
+    awkward_payments,
+    frame,
+    payment,
+    records,
+    write_rows,
+)
 from tillwatch.evaluation import approximate, curves, metrics, ranking, rules
 from tillwatch.plans import rules_sql
 from tillwatch.schema import SCORE_LOG_SCHEMA
@@ -50,7 +59,11 @@ def test_degenerate_rankings(spark):
         Honest=[(1, 0.25)],
     )
     names = ("model_name", "n_rows", "pr_auc", "roc_auc", "lift_over_baseline", "alert_recall")
-    expected = [("constant", 4, 0.25, 0.5, 1.0, 0.0), ("honest", 2, 0.0, None, math.inf, 0.0), ("Honest", 1, 1.0, None, 1.0, 1.0)]
+    expected = [
+        ("constant", 4, 0.25, 0.5, 1.0, 0.0),
+        ("honest", 2, 0.0, None, math.inf, 0.0),
+        ("Honest", 1, 1.0, None, 1.0, 1.0),
+    ]
     assert_same_rows(metrics.evaluate(ranking.ranked(log)), [dict(zip(names, row)) for row in expected])
     assert_same_rows(metrics.quality_gate(ranking.ranked(log)), [{"roc_auc_ok": False, "passed": False}] * 3)
 

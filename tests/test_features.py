@@ -66,7 +66,9 @@ CASES = {
     ),
     "a late payment skips later entries but not the maximum": (
         [dict(ts=START, amount=80), dict(ts=START - 5, amount=20)],
-        dict(user_txn_count_24h=0, amount_zscore=0, amount_to_hist_max_ratio=0.25, time_since_last_sec=0, is_new_user=0),
+        dict(
+            user_txn_count_24h=0, amount_zscore=0, amount_to_hist_max_ratio=0.25, time_since_last_sec=0, is_new_user=0
+        ),
     ),
     "histories are bounded, the maximum is not": (
         [dict(ts=START, amount=500)] + [dict(ts=START, amount=5)] * 130,
@@ -84,7 +86,7 @@ CASES = {
 def last_rows(spark):
     """All cases in one job, each with a user and merchants of its own."""
     rows = [
-        payment(1000 * case + place, **given | {"user_id": case, "merchant_id": 1000 * case + given.get("merchant_id", 0)})
+        payment(1000 * case + place, user_id=case, **given | {"merchant_id": 1000 * case + given.get("merchant_id", 0)})
         for case, (payments, _) in enumerate(CASES.values())
         for place, given in enumerate(payments)
     ]
@@ -190,7 +192,7 @@ def test_idle_entities_are_forgotten(spark, tiny_slices):
         earlier = [row["ts"] for row in rows[:place] if row[key] == rows[place][key]]
         return bool(earlier) and rows[place]["ts"] - max(earlier) > 3600
 
-    resets = {entity: [is_reset(place, f"{entity}_id") for place in range(len(rows))] for entity in ("user", "merchant")}
+    resets = {kind: [is_reset(place, f"{kind}_id") for place in range(len(rows))] for kind in ("user", "merchant")}
     features = retention.features_with_idle_limit(frame(spark, shuffled_with_copies(rows)), 3600)
     assert_same_rows(features, features_between(rows, resets))
 

@@ -69,8 +69,10 @@ def test_feeds_extend_the_tables_once_despite_reruns_and_a_stop(spark, tmp_path,
     build_offline_table(spark, history, output)
 
     def merge(payments: list[dict]) -> int:
+        # The last message is made up for the test, cut off on purpose.
         messages = [{"message_id": no, "payload": text} for no, text in enumerate([*map(json.dumps, payments), "{"])]
-        return feed.merge_feed(spark, write_rows(tmp_path / "feed.parquet", messages, FEED_SCHEMA), events, output).count()
+        source = write_rows(tmp_path / "feed.parquet", messages, FEED_SCHEMA)
+        return feed.merge_feed(spark, source, events, output).count()
 
     assert [merge(rows[240:330]), merge(rows[240:330]), merge(rows[:3] + rows[300:])] == [80, 0, 70]
     assert_same_rows(spark.read.parquet(f"{output}/bad_messages"), [{"payload": "{", "reason": "malformed"}])
@@ -137,8 +139,9 @@ def test_served_scores_are_the_saved_models_for_the_looked_up_features(spark, da
 
 
 def test_serving_refuses_a_folder_without_state(spark, data_dir, artifacts, tmp_path):
+    requests = f"{data_dir}/auth_requests.parquet"
     with pytest.raises(FileNotFoundError):
-        serve_requests(spark, f"{data_dir}/auth_requests.parquet", f"{tmp_path}/none", f"{artifacts}/model", str(tmp_path))
+        serve_requests(spark, requests, f"{tmp_path}/none", f"{artifacts}/model", str(tmp_path))
 
 
 def test_the_dashboard_reads_a_full_run(spark, artifacts, tmp_path):

@@ -130,12 +130,14 @@ def test_comparison_with_rules(data_dir, trained, tmp_path):
     (expected,) = run_sql(evaluation_sql.metrics_of(rule_scores, "scorer"), data_dir).to_pylist()
 
     written = records(comparison.sparkSession.read.parquet(f"{tmp_path}/comparison"))
-    by_rule, by_model = (
-        {row["event_id"] for row in sorted(written, key=lambda row: (-row[score], row["event_id"]))[: expected["alert_k"]]}
-        for score in ("rule_score", "model_score")
-    )
+
+    def alerts_by(score: str) -> set[int]:
+        ranking = sorted(written, key=lambda row: (-row[score], row["event_id"]))
+        return {row["event_id"] for row in ranking[: expected["alert_k"]]}
+
+    n_shared = len(alerts_by("rule_score") & alerts_by("model_score"))
     figures = {f"rule_{name}": expected[name] for name in ("pr_auc", "roc_auc", "fraud_caught")}
-    assert_same_rows(comparison, [figures | {"test_rows": expected["n_rows"], "n_shared_alerts": len(by_rule & by_model)}])
+    assert_same_rows(comparison, [figures | {"test_rows": expected["n_rows"], "n_shared_alerts": n_shared}])
 
 
 def test_backtest_folds_follow_one_another_and_bear_a_missing_class(spark, trained, tmp_path):
@@ -152,8 +154,10 @@ def test_backtest_folds_follow_one_another_and_bear_a_missing_class(spark, train
 
 
 def test_user_history_is_what_finds_fraud(spark, table, tmp_path):
-    rows = {row["feature_set"]: row for row in records(training.ablate(spark, table, str(tmp_path), settings=FEW_TREES))}
-    assert {name: row["n_features"] for name, row in rows.items()} == dict(event=3, event_user=18, event_merchant=5, all=20)
+    results = training.ablate(spark, table, str(tmp_path), settings=FEW_TREES)
+    rows = {row["feature_set"]: row for row in records(results)}
+    sizes = {name: row["n_features"] for name, row in rows.items()}
+    assert sizes == {"event": 3, "event_user": 18, "event_merchant": 5, "all": 20}
     with_user, without = (
         [rows[name]["pr_auc"] for name in names] for names in (("all", "event_user"), ("event", "event_merchant"))
     )

@@ -17,9 +17,9 @@ from tests import brute_force
 from tests.support import assert_same_rows, frame, records
 from tillwatch.operators import chance, joins
 from tillwatch.operators.frames import ANSWERED, OPENS_GROUP, REMEMBERED, Frame, reduce_frames
-from tillwatch.operators.quantiles import distribution, quantiles
+from tillwatch.operators.quantiles import distribution, exact_quantiles, quantiles
 from tillwatch.operators.reuse import earlier_and_greater, with_reuse_distance
-from tillwatch.operators.running import running
+from tillwatch.operators.running import overlaps, running
 from tillwatch.operators.slicing import SLICE, SLICES_PER_PARTITION, plan_slices
 from tillwatch.schema import DOUBLE, LONG, STRING, layout
 
@@ -55,10 +55,8 @@ def test_a_mass_of_equal_rows_is_noticed(spark):
 def test_running_aggregates_cross_slices(spark, tiny_slices, keys):
     rows = keyed_rows(500)
     slicing = plan_slices(frame(spark, rows, KEYED), keys, ["event_id"])
-    value = F.col("value")
-    result = running(
-        slicing.assign(frame(spark, rows, KEYED)), slicing, sums={"sum": value}, totals={"n": F.lit(1)}, earlier_maxima={"top": value}
-    )
+    sliced, value = slicing.assign(frame(spark, rows, KEYED)), F.col("value")
+    result = running(sliced, slicing, sums={"sum": value}, totals={"n": F.lit(1)}, earlier_maxima={"top": value})
     expected = []
     for group in {tuple(row[key] for key in keys) for row in rows}:
         own = [row for row in rows if tuple(row[key] for key in keys) == group]
@@ -79,6 +77,23 @@ def test_quantiles_equal_numpy(spark, tiny_slices):
             expected.append({"key": key, "step": step, "quantile": quantile, "n_at_or_below": sum(values <= quantile)})
     values = distribution(frame(spark, rows + rows[:50], KEYED), "value", ["key"])
     assert_same_rows(quantiles(values, "value", 16, ["key"]), expected)
+    few = exact_quantiles(frame(spark, rows, KEYED), "value", 16, ["key"], [0, 7, 13])
+    assert_same_rows(few, [row for row in expected if row["step"] in (0, 7, 13)])
+
+
+def test_a_quantile_between_two_slices_finds_both_neighbours(spark, tiny_slices):
+    rows = spark.range(320).selectExpr("double(id * id) AS value")
+    assert (0, 160.0**2) in plan_slices(rows, [], ["value"]).cuts
+    median = {"quantile": (159**2 + 160**2) / 2, "n_at_or_below": 160}
+    assert_same_rows(exact_quantiles(rows, "value", 2, steps=[1]), [median])
+
+
+def test_slices_that_are_not_needed_are_left_out_but_counted(spark, tiny_slices):
+    rows, one = spark.range(320), F.lit(1)
+    slicing = plan_slices(rows, [], ["id"])
+    needed = overlaps(F.lit(40), F.col("n_rows") / 5)
+    kept = running(slicing.assign(rows), slicing, sums={"position": one}, totals={"n": one}, needed=needed)
+    assert_same_rows(kept, [{"id": no, "position": no + 1, "n": 320} for no in range(32, 64)])
 
 
 @settings(deadline=None)

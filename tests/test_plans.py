@@ -25,6 +25,10 @@ def test_all_features_take_one_scan_and_one_shuffle_and_sort_per_kind_of_entity(
     assert [count_of(operator, plan) for operator in ("Scan parquet", "Exchange", "Sort")] == [1, 2, 2]
 
 
+def test_ranking_drops_copies_and_sorts_behind_one_shuffle(plan_of):
+    assert count_of("Exchange", plan_of(evaluation.gain_curve)) == 1
+
+
 def test_features_of_the_previous_arrival_stay_in_the_jvm(plan_of):
     plan = plan_of(features.travel)
     assert count_of("Exchange", plan) == 1 and "Arrow" not in plan
@@ -33,7 +37,13 @@ def test_features_of_the_previous_arrival_stay_in_the_jvm(plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [features.all_features, operations.serving_probes, operations.chunk_progress, evaluation.gain_curve, evaluation.pr_curve],
+    [
+        features.all_features,
+        operations.serving_probes,
+        operations.chunk_progress,
+        evaluation.gain_curve,
+        evaluation.pr_curve,
+    ],
 )
 def test_split_keys_need_neither_a_single_partition_nor_a_cross_join(plan_of, tiny_slices, query):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan_of(query))

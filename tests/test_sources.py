@@ -37,7 +37,10 @@ def test_validation_names_the_first_fault(spark, tmp_path):
     rows = [payment(no, START) | changes for no, (changes, *_) in enumerate(cases)]
     source = write_rows(tmp_path / "t.parquet", rows * 2)
 
-    expected = [{"event_id": no, "status": case[1], "bad_column": case[2], "n_copies": 2} for no, case in enumerate(cases)]
+    expected = [
+        {"event_id": no, "status": status, "bad_column": column, "n_copies": 2}
+        for no, (_, status, column) in enumerate(cases)
+    ]
     assert_same_rows(validate_transactions(spark, source, str(tmp_path)), expected)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/events"), rows[:2])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), expected[2:])
@@ -77,13 +80,15 @@ PAYLOADS = {
 
 
 def messages(spark, payloads):
-    return frame(spark, [{"message_id": no, "shard": 0, "payload": text} for no, text in enumerate(payloads)], FEED_SCHEMA)
+    rows = [{"message_id": no, "shard": 0, "payload": text} for no, text in enumerate(payloads)]
+    return frame(spark, rows, FEED_SCHEMA)
 
 
 @pytest.mark.parametrize("reason", PAYLOADS)
 def test_only_standard_json_with_typed_fields_is_valid(spark, reason):
-    parsed = records(feed.parse_messages(messages(spark, PAYLOADS[reason])))
-    assert {PAYLOADS[reason][row["message_id"]]: row["reason"] for row in parsed} == dict.fromkeys(PAYLOADS[reason], reason)
+    payloads = PAYLOADS[reason]
+    parsed = records(feed.parse_messages(messages(spark, payloads)))
+    assert {payloads[row["message_id"]]: row["reason"] for row in parsed} == dict.fromkeys(payloads, reason)
 
 
 def test_the_first_valid_message_of_an_event_wins(spark):

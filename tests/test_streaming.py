@@ -137,6 +137,7 @@ def test_feed_follows_message_order_from_warm_state(spark, source, places, throu
     start_event_table(spark, history, f"{tmp_path}/events")
     warm_state(spark, history, f"{tmp_path}/state")
     resent = [row | {"amount": 1.0} for row in fed[:5] + stored[:5]]
+    # The unreadable message is made up for the test.
     payloads = [*map(json.dumps, fed[:80]), "not json", *map(json.dumps, resent + fed[80:])]
     messages = [{"message_id": no, "payload": text} for no, text in enumerate(payloads)]
     deliver(source, messages[:70], FEED_SCHEMA)
@@ -182,7 +183,8 @@ def test_daily_totals_count_users_and_copies_once(spark, source, places, through
     for day in {row["ts"] // 86_400 for row in ROWS}:
         own = [row for row in ROWS if row["ts"] // 86_400 == day]
         unlabelled = sum(row["is_fraud"] not in (0, 1) for row in own)
-        expected.append({"n_events": len(own), "n_users": len({row["user_id"] for row in own}), "n_unlabelled": unlabelled})
+        users = {row["user_id"] for row in own}
+        expected.append({"n_events": len(own), "n_users": len(users), "n_unlabelled": unlabelled})
     assert_same_rows(days, expected)
 
 

@@ -15,6 +15,9 @@ CELLS_PER_OCTAVE = 4096
 MAX_FRAUD_SHARE = 1 / 4000
 DECILE_ACCURACY = 2000
 
+# A score of 0 has no logarithm, and no other score has a cell above 0.
+_CELL_OF_ZERO = 1
+
 
 def approx_ranking_quality(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """Average precision within 0.01 and ROC area within 0.002, from a histogram of bounded size.
@@ -23,14 +26,14 @@ def approx_ranking_quality(scores: DataFrame, keys: Sequence[str] = BY_MODEL) ->
     frauds, and by less the fewer they hold: for a share s per cell, at most s / 2 in the ROC area and
     about 2 s ln(1 / s) in average precision. So the few cells above `MAX_FRAUD_SHARE` are not pooled.
     """
-    rows = essentials(scores, keys).withColumn("cell", F.nvl(F.floor(F.log2("score") * CELLS_PER_OCTAVE), F.lit(1)))
+    cell = F.coalesce(F.floor(F.log2("score") * CELLS_PER_OCTAVE), F.lit(_CELL_OF_ZERO))
+    rows = essentials(scores, keys).withColumn("cell", cell)
     fraud_cells = rows.where(is_fraud()).distinct().groupBy(*keys, "cell").count()
     is_heavy = F.col("count") > MAX_FRAUD_SHARE * F.sum("count").over(Window.partitionBy(*keys))
     heavy_cells = fraud_cells.select(*keys, "cell", is_heavy.alias("heavy")).where("heavy")
 
     pooled = (
-        rows.distinct()
-        .join(heavy_cells, [*keys, "cell"], "left")
+        with_key_facts(rows.distinct(), heavy_cells, [*keys, "cell"], spread_by="event_id")
         .groupBy(*keys, "cell", F.when(F.col("heavy"), F.col("score")).alias("exact_score"))
         .agg(F.max("score").alias("top"), F.count("*").alias("n_rows"), F.sum("is_fraud").alias("n_fraud"))
     )

@@ -13,6 +13,8 @@ from tillwatch.operators.quantiles import quantiles
 
 CALIBRATION_BINS = 10
 HISTOGRAM_BINS = 59
+BUDGET_POINTS = 40
+MAX_BUDGET = 20_000
 
 
 def pr_curve(values: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -69,12 +71,13 @@ def precision_at(ranks: DataFrame, sizes: Sequence[int], keys: Sequence[str] = B
     )
 
 
-def budget_curve(ranks: DataFrame, keys: Sequence[str] = BY_MODEL, points: int = 40, max_k: int = 20_000) -> DataFrame:
+def budget_curve(
+    ranks: DataFrame, keys: Sequence[str] = BY_MODEL, points: int = BUDGET_POINTS, max_k: int = MAX_BUDGET
+) -> DataFrame:
     """Alert precision at up to `points` evenly spaced budgets from 1 to `max_k` alerts."""
     rank, widest = F.col("rank"), F.least("n_rows", F.lit(max_k))
-    is_budget = F.exists(
-        F.sequence(F.lit(0), F.lit(points - 1)), lambda step: rank == 1 + whole_quotient(step * (widest - 1), points - 1)
-    )
+    steps = F.sequence(F.lit(0), F.lit(points - 1))
+    is_budget = F.exists(steps, lambda step: rank == 1 + whole_quotient(step * (widest - 1), points - 1))
     budgets = ranks.where((rank <= max_k) & is_budget)
     return budgets.select(
         *keys,
@@ -90,7 +93,8 @@ def score_histogram(scores: DataFrame, keys: Sequence[str] = BY_MODEL, bins: int
     bin_no = F.least(F.floor(F.col("score").cast("double") * bins), F.lit(bins - 1)).cast("int").alias("bin_no")
     counts = F.struct(F.count_if(~is_fraud()).alias("n_legit"), F.count_if(is_fraud()).alias("n_fraud"))
     occupied = essentials(scores, keys).distinct().groupBy(*keys, bin_no).agg(counts.alias("counts"))
-    per_key = occupied.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "counts"))).alias("bins"))
+    by_number = F.map_from_entries(F.collect_list(F.struct("bin_no", "counts")))
+    per_key = occupied.groupBy(*keys).agg(by_number.alias("bins"))
 
     number = F.col("bin_no")
     found = F.try_element_at("bins", number)
@@ -114,11 +118,12 @@ def calibration(values: DataFrame, keys: Sequence[str] = BY_MODEL, bins: int = C
     Tied quantiles merge their bins. If fewer than two bins are left, equal widths are used instead.
     `values` is read twice, so pass a stored frame.
     """
-    spread = quantiles(values, "score", bins, keys).groupBy(*keys).agg(F.sort_array(F.collect_set("quantile")).alias("q"))
+    all_edges = F.sort_array(F.collect_set("quantile")).alias("cuts")
+    spread = quantiles(values, "score", bins, keys).groupBy(*keys).agg(all_edges)
 
-    lowest, width = F.array_min("q"), (F.array_max("q") + 1e-9 - F.array_min("q")) / bins
+    lowest, width = F.array_min("cuts"), (F.array_max("cuts") + 1e-9 - F.array_min("cuts")) / bins
     evenly = F.transform(F.sequence(F.lit(1), F.lit(bins - 1)), lambda step: lowest + step * width)
-    inner_edges = F.when(F.size("q") >= 3, F.slice("q", 2, F.size("q") - 2)).otherwise(evenly)
+    inner_edges = F.when(F.size("cuts") >= 3, F.slice("cuts", 2, F.size("cuts") - 2)).otherwise(evenly)
 
     score = F.col("score").cast("double")
     binned = with_key_facts(values, spread.select(*keys, inner_edges.alias("edges")), keys, spread_by="score")

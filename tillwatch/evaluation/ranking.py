@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import share_of
 from tillwatch.operators.quantiles import distribution
-from tillwatch.operators.running import running
+from tillwatch.operators.running import overlaps, running
 from tillwatch.operators.slicing import SLICE, plan_slices
 
 BY_MODEL = ("model_name",)
@@ -24,10 +24,11 @@ def essentials(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scores.select(*keys, "event_id", "is_fraud", "score")
 
 
-def ranked(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
+def ranked(scores: DataFrame, keys: Sequence[str] = BY_MODEL, depth: Column | int | None = None) -> DataFrame:
     """Each row with its `rank`, highest score first and ties by `event_id`.
 
     `n_fraud_caught` counts the frauds down to that rank; `n_rows` and `fraud_total` describe the whole ranking.
+    Rows below `depth`, which may depend on `n_rows`, are counted but may be left out unsorted.
     """
     rows = essentials(scores, keys).withColumn("_doubt", -F.col("score"))
     slicing = plan_slices(rows, keys, ["_doubt", "event_id"])
@@ -37,6 +38,7 @@ def ranked(scores: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
         slicing,
         sums={"rank": one, "n_fraud_caught": label},
         totals={"n_rows": one, "fraud_total": label},
+        needed=None if depth is None else overlaps(one, F.lit(depth)),
     ).drop("_doubt", SLICE)
 
 

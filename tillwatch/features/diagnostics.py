@@ -101,7 +101,7 @@ def uncapped_velocity(events: DataFrame, limits: HistoryLimits = DEFAULT_LIMITS)
         return F.max(F.when((F.col("entity") == entity) & (F.col("offset") == -seconds), F.col("passed")))
 
     counts = counted.groupBy("event_id").agg(
-        *[(passed(entity, 0) - 1 - passed(entity, span)).alias(name) for name, (entity, span) in UNCAPPED_COUNTS.items()]
+        *[(passed(kind, 0) - 1 - passed(kind, span)).alias(name) for name, (kind, span) in UNCAPPED_COUNTS.items()]
     )
     return counts.withColumns(
         {
@@ -113,9 +113,9 @@ def uncapped_velocity(events: DataFrame, limits: HistoryLimits = DEFAULT_LIMITS)
 
 def staleness(events: DataFrame, frozen_share: float | Fraction = 0.75) -> DataFrame:
     """Per feature, how far serving drifts from training if the state is frozen after a share of the arrivals."""
-    arrivals = numbered(events.select("event_id"), ARRIVAL_ORDER)
-    first_probe = arrivals.where(F.col("position") > share_of(F.col("n_rows"), frozen_share)).agg(F.min("event_id"))
-    is_probe = F.col("event_id") >= F.lit(first_probe.first()[0] or 0)
+    thaw = share_of(F.col("n_rows"), frozen_share) + 1
+    first_probe = numbered(events.select("event_id"), ARRIVAL_ORDER, between=(thaw, thaw)).collect()
+    is_probe = F.col("event_id") >= first_probe[0]["event_id"] if first_probe else F.lit(False)
 
     probes, frozen_state = events.where(is_probe), materialize(fold_state(events.where(~is_probe)))
     live = featurize(probes, state=frozen_state).select("event_id", F.array(*FEATURE_NAMES).alias("live"))

@@ -102,5 +102,5 @@ def _features_between_resets(
     epochs = counted.groupBy("event_id").agg(
         *[F.max(F.when(F.col("entity") == entity, F.col("resets"))).alias(name) for entity, name in _RESETS.items()]
     )
-    marked = events.join(epochs, "event_id", "left").fillna(0, list(_RESETS.values()))
+    marked = events.dropDuplicates(["event_id"]).join(epochs, "event_id", "left").fillna(0, list(_RESETS.values()))
     return featurize(materialize(marked), keep=[*keep, *_RESETS.values()], limits=limits, epochs=_RESETS)

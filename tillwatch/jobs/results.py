@@ -14,12 +14,10 @@ RESULTS_SCHEMA = layout(
     scale=layout(
         n_events=LONG, n_fraud=LONG, fraud_rate=DOUBLE, n_tracked_users=LONG, elapsed_sec=DOUBLE, events_per_sec=DOUBLE
     ),
-    train=layout(
-        ts_split=DOUBLE, train_rows=LONG, test_rows=LONG, train_fraud=LONG, test_fraud=LONG, fit_sec=DOUBLE
-    ),
+    train=layout(ts_split=DOUBLE, train_rows=LONG, test_rows=LONG, train_fraud=LONG, test_fraud=LONG, fit_sec=DOUBLE),
     metrics=METRICS_SCHEMA,
     latency=layout(
-        n_calls=LONG, throughput_eps=DOUBLE, warm_sec=DOUBLE, serve_sec=DOUBLE, **dict.fromkeys(PERCENTILE_COLUMNS, DOUBLE)
+        n_calls=LONG, **dict.fromkeys(["throughput_eps", "warm_sec", "serve_sec", *PERCENTILE_COLUMNS], DOUBLE)
     ),
     config=layout(test_share=DOUBLE, alert_budget=DOUBLE, chunk_rows=LONG, seed=LONG),
 )

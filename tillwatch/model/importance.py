@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 from tillwatch.evaluation.metrics import ranking_quality
 from tillwatch.evaluation.ranking import score_distribution
 from tillwatch.model.boosting import used_features, with_score
-from tillwatch.operators.chance import in_random_order, with_donors
+from tillwatch.operators.chance import draw, with_donors
 from tillwatch.schema import DOUBLE, FEATURE_NAMES, INT, LONG, SEED, STRING, layout
 
 REPEATS = 3
@@ -31,9 +31,8 @@ _TRIAL = ("feature_no", "repeat_no")
 
 def samples(rows: DataFrame, sizes: Sequence[int] = (SAMPLE_ROWS,), seed: int = SEED) -> DataFrame:
     """For each size `max_rows`, a uniform sample of exactly that many rows, or all if there are fewer."""
-    drawn = in_random_order(rows, seed=seed).where(F.col("position") <= max(sizes))
-    sized = drawn.withColumn("max_rows", F.explode(F.lit(list(sizes)))).where(F.col("position") <= F.col("max_rows"))
-    return sized.select("max_rows", *rows.columns)
+    drawn = draw(rows, max(sizes), seed).withColumn("max_rows", F.explode(F.lit(list(sizes))))
+    return drawn.where(F.col("position") <= F.col("max_rows")).select("max_rows", *rows.columns)
 
 
 def permutation_importance(

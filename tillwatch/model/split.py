@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import exact_share
 from tillwatch.functions.validity import is_fraud, is_labelled, stored_label
-from tillwatch.operators.quantiles import distribution, quantiles
+from tillwatch.operators.quantiles import exact_quantiles
 
 TEST_SHARE = 0.25
 SKETCH_ACCURACY = 10_000
@@ -19,8 +19,8 @@ def labels(rows: DataFrame) -> DataFrame:
 
 
 def time_quantiles(rows: DataFrame, parts: int, steps: list[int] | None = None) -> DataFrame:
-    """The exact `quantiles` of the labelled events' times."""
-    return quantiles(distribution(labels(rows).drop("is_fraud"), "ts"), "ts", parts, steps=steps)
+    """The `exact_quantiles` of the labelled events' times."""
+    return exact_quantiles(labels(rows).drop("is_fraud"), "ts", parts, steps=steps)
 
 
 def split_time(rows: DataFrame, test_share: float = TEST_SHARE) -> float | None:

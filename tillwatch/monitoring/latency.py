@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.arithmetic import ratio
 from tillwatch.functions.clock import hour_start
 from tillwatch.functions.validity import is_finite
-from tillwatch.operators.quantiles import distribution, quantiles
+from tillwatch.operators.quantiles import exact_quantiles
 
 STAGES = ("feat", "score", "e2e")
 PERCENTS = (50, 99)
@@ -28,8 +28,7 @@ def _throughput() -> Column:
 
 def stage_percentiles(calls: DataFrame) -> DataFrame:
     """One row with the exact `PERCENTILE_COLUMNS`; null without calls."""
-    timings = distribution(_by_stage(calls, "call_id"), "ms", ["stage"])
-    return quantiles(timings, "ms", 100, ["stage"], PERCENTS).agg(
+    return exact_quantiles(_by_stage(calls, "call_id"), "ms", 100, ["stage"], PERCENTS).agg(
         *[
             F.max(F.when((F.col("stage") == stage) & (F.col("step") == percent), F.col("quantile"))).alias(name)
             for name, (stage, percent) in PERCENTILE_COLUMNS.items()

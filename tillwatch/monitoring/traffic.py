@@ -55,11 +55,10 @@ def chunk_progress(events: DataFrame, chunk_sizes: Sequence[int]) -> DataFrame:
 
 def arrival_slice(events: DataFrame, skip_share: float | Fraction, take_share: float | Fraction) -> DataFrame:
     """A run of at least one consecutive arrival, with `arrival_no` from 0, after skipping a share of the stream."""
-    arrival_no, total = F.col("position") - 1, F.col("n_rows")
-    first = share_of(total, skip_share)
-    end = first + F.greatest(share_of(total, take_share), F.lit(1))
-    taken = numbered(events, ARRIVAL_ORDER).where((arrival_no >= first) & (arrival_no < end))
-    return taken.select(*events.columns, arrival_no.alias("arrival_no"))
+    skipped = share_of(F.col("n_rows"), skip_share)
+    length = F.greatest(share_of(F.col("n_rows"), take_share), F.lit(1))
+    taken = numbered(events, ARRIVAL_ORDER, between=(skipped + 1, skipped + length))
+    return taken.select(*events.columns, (F.col("position") - 1).alias("arrival_no"))
 
 
 def with_lateness(events: DataFrame, clock: float | None = None) -> DataFrame:

@@ -19,22 +19,24 @@ def _ticket(seed: int, *columns: str) -> Column:
     return F.xxhash64(F.lit(seed), *columns, "event_id")
 
 
-def in_random_order(rows: DataFrame, keys: Sequence[str] = (), seed: int = SEED) -> DataFrame:
-    """The distinct rows with a random `position` from 1 within their key, and the key's `n_rows`.
+def _in_random_order(rows: DataFrame, keys: Sequence[str], between: tuple[Column, Column], seed: int) -> DataFrame:
+    return numbered(rows.withColumn("_ticket", _ticket(seed)), ["_ticket", "event_id"], keys, between).drop("_ticket")
 
-    The first m positions are a uniform sample of exactly m rows, without replacement.
-    """
-    return numbered(rows.withColumn("_ticket", _ticket(seed)), ["_ticket", "event_id"], keys).drop("_ticket")
+
+def draw(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """A uniform sample of exactly `size` distinct rows, or all if there are fewer, with the `position` of each draw."""
+    return _in_random_order(rows, [], (F.lit(1), F.lit(size)), seed).drop("n_rows")
 
 
 def random_share(rows: DataFrame, stratum: str, share: Fraction, seed: int = SEED) -> Column:
     """A condition that holds for exactly `share` of each of a few strata, rounded up.
 
-    Only ids are sorted, to find where each stratum's share ends; the rows themselves are not moved.
+    Only ids are shuffled, to find where each stratum's share ends; the rows themselves are not moved.
     """
-    drawn = in_random_order(rows.select(stratum, "event_id"), [stratum], seed)
-    n_rows, place = F.col("n_rows"), F.array(_ticket(seed), "event_id")
-    ends = drawn.where(F.col("position") == n_rows - share_of(n_rows, 1 - share)).select(stratum, place).collect()
+    size = F.col("n_rows") - share_of(F.col("n_rows"), 1 - share)
+    last_drawn = _in_random_order(rows.select(stratum, "event_id"), [stratum], (size, size), seed)
+    place = F.array(_ticket(seed), "event_id")
+    ends = last_drawn.select(stratum, place).collect()
     return reduce(or_, [(F.col(stratum) == value) & (place <= F.lit(end)) for value, end in ends], F.lit(False))
 
 

@@ -33,13 +33,13 @@ def not_yet_in(candidates: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def with_key_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Give every row the one row of `facts` for its key, although a key may hold most of the rows.
+    """Give every row the one row of `facts` for its key, or nulls, although a key may hold most of the rows.
 
     Few facts are broadcast. Otherwise each key's rows are spread over `SALTS` tasks by `spread_by`.
     """
     facts = materialize(facts)
     if facts.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(facts), list(keys))
+        return rows.join(F.broadcast(facts), list(keys), "left")
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

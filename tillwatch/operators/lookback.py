@@ -90,6 +90,7 @@ def _opening_context(
 
     whole_key = Window.partitionBy(*slicing.keys).orderBy(*slicing.order)
     if maxima:
+        # One row per slice of a split key: at most two per cut.
         slice_maxima = hot.groupBy(*place).agg(*[F.max(name).alias(name) for name in maxima])
         tails = tails.drop(*maxima).join(F.broadcast(slice_maxima), place)
     tails = slicing.with_last_slice(tails, "_last").withColumns(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arithmetic import whole_quotient
-from tillwatch.operators.running import running
+from tillwatch.operators.running import overlaps, running
 from tillwatch.operators.slicing import SLICE, plan_slices
 from tillwatch.runtime import materialize
 
@@ -17,13 +17,15 @@ def distribution(
     keys: Sequence[str] = (),
     counters: Mapping[str, Column] | None = None,
     has_copies: bool = True,
+    needed: Column | None = None,
 ) -> DataFrame:
     """One row per key and different `value`, counting the distinct rows of `rows`.
 
     `rows_at` counts the rows with that value, `rows_through` those at or below it and `rows_total`
     all of the key's rows. `counters` are further named aggregates per value, accumulated in the same way.
 
-    Rows known to have no copies are computed only once and tallied before any shuffle.
+    Rows known to have no copies are computed only once and tallied before any shuffle. `needed` lets
+    `running` leave out stretches of the sorted rows.
     """
     counts = {"rows": F.count("*"), **(counters or {})}
     tally = [count.alias(f"{name}_at") for name, count in counts.items()]
@@ -39,9 +41,23 @@ def distribution(
         slicing,
         sums={f"{name}_through": F.col(f"{name}_at") for name in counts},
         totals={f"{name}_total": F.col(f"{name}_at") for name in counts},
+        needed=needed,
     )
 
 
+def exact_quantiles(
+    rows: DataFrame, value: str, parts: int, keys: Sequence[str] = (), steps: Sequence[int] | None = None
+) -> DataFrame:
+    """The `quantiles` of the distinct rows. All are counted, but only the slices around `steps` are sorted."""
+
+    def is_near(step: Column) -> Column:
+        position = whole_quotient(step * (F.col("n_rows") - 1), parts) + 1
+        return overlaps(position, position + 1)
+
+    needed = None if steps is None else F.exists(F.lit(list(steps)), is_near)
+    return quantiles(distribution(rows, value, keys, needed=needed), value, parts, keys, steps)
+
+
 def quantiles(
     values: DataFrame, value: str, parts: int, keys: Sequence[str] = (), steps: Sequence[int] | None = None
 ) -> DataFrame:

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.slicing import SLICE, Slicing, plan_slices
+from tillwatch.runtime import materialize
+
+_BEFORE = (Window.unboundedPreceding, -1)
+_THROUGH = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def running(
@@ -15,6 +20,7 @@ def running(
     sums: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
     earlier_maxima: Mapping[str, Column] | None = None,
+    needed: Column | None = None,
 ) -> DataFrame:
     """Add running aggregates per key to rows that carry the slice number of `slicing`.
 
@@ -23,51 +29,75 @@ def running(
 
     Each slice is scanned by its own window. What the other slices add comes from a summary with one
     row per slice of a split key: at most two per cut, so it is safe to broadcast.
+
+    A caller that goes on to keep only some positions can spare the other slices their sort. The first
+    of `sums` must then count positions, and `needed` is a condition on the `first` and `last` position
+    in a slice and on the key's `n_rows`. Slices that fail it may be left out.
     """
     sums, totals, earlier_maxima = sums or {}, totals or {}, earlier_maxima or {}
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
     added = {name: F.sum(value) for name, value in {**sums, **totals}.items()}
     greatest = {name: F.max(value) for name, value in earlier_maxima.items()}
 
     within = slicing.window
-    local = sliced.withColumns(
-        {name: added[name].over(within.rowsBetween(first, 0)) for name in sums}
-        | {name: added[name].over(within.rowsBetween(first, last)) for name in totals}
-        | {name: greatest[name].over(within.rowsBetween(first, -1)) for name in greatest}
+    in_slice = (
+        {name: added[name].over(within.rowsBetween(*_THROUGH)) for name in sums}
+        | {name: added[name].over(within.rowsBetween(*_ALL)) for name in totals}
+        | {name: greatest[name].over(within.rowsBetween(*_BEFORE)) for name in greatest}
     )
     if not slicing.cuts:
-        return local
+        return sliced.withColumns(in_slice)
 
     # Filtering on an aggregate keeps the filter above the input's shuffle, which both branches then share.
-    summary = (
-        sliced.groupBy(*slicing.keys, SLICE)
-        .agg(F.bool_or(slicing.is_split()).alias("_split"), *[c.alias(n) for n, c in (added | greatest).items()])
-        .where("_split")
-    )
+    aggregates = {"_split": F.bool_or(slicing.is_split()), **added, **greatest}
+    per_slice = sliced.groupBy(*slicing.keys, SLICE).agg(*[value.alias(name) for name, value in aggregates.items()])
+    summary = per_slice.where("_split")
+
     across = Window.partitionBy("_split", *slicing.keys).orderBy(SLICE)
-    before = across.rowsBetween(first, -1)
-    place = F.struct(*slicing.keys, SLICE)
-    carried = summary.select(
-        place.alias("_place"),
-        F.struct(
-            *[F.sum(name).over(before).alias(name) for name in sums],
-            *[(F.sum(name).over(across.rowsBetween(first, last)) - F.col(name)).alias(name) for name in totals],
-            *[F.max(name).over(before).alias(name) for name in greatest],
-        ).alias("_carried"),
+    before, everywhere = across.rowsBetween(*_BEFORE), across.rowsBetween(*_ALL)
+    from_others = F.struct(
+        *[F.sum(name).over(before).alias(name) for name in sums],
+        *[(F.sum(name).over(everywhere) - F.col(name)).alias(name) for name in totals],
+        *[F.max(name).over(before).alias(name) for name in greatest],
     )
+    # As a struct, a null key joins like any other.
+    place = F.struct(*slicing.keys, SLICE)
+    if needed is not None:
+        summary, count = materialize(summary), next(iter(sums))
+        last = F.sum(count).over(across.rowsBetween(*_THROUGH))
+        spans = {"first": last - F.col(count) + 1, "last": last, "n_rows": F.sum(count).over(everywhere)}
+        spared = summary.withColumns(spans).where(~needed).select(place.alias("_place"))
+        sliced = sliced.join(F.broadcast(spared), place == F.col("_place"), "left_anti")
+
+    carried = summary.select(place.alias("_place"), from_others.alias("_carried"))
     return (
-        local.withColumn("_place", place)
-        .join(F.broadcast(carried), "_place", "left")
+        sliced.withColumns(in_slice)
+        .join(F.broadcast(carried), place == F.col("_place"), "left")
         .withColumns(
-            {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in added}
-            | {name: F.greatest(name, F.col("_carried")[name]) for name in greatest}
+            {name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in added}
+            | {name: F.expr(f"greatest({name}, _carried.{name})") for name in greatest}
         )
         .drop("_place", "_carried")
     )
 
 
-def numbered(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """The distinct rows with their `position` from 1 in `order`, and the `n_rows` of their key."""
+def numbered(
+    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), between: tuple[Column, Column] | None = None
+) -> DataFrame:
+    """The distinct rows with their `position` from 1 in `order`, and the `n_rows` of their key.
+
+    `between` keeps only the positions from one bound to the other, which may depend on `n_rows`.
+    """
     slicing = plan_slices(rows, keys, order)
-    distinct = slicing.gather(rows).distinct()
-    return running(distinct, slicing, sums={"position": F.lit(1)}, totals={"n_rows": F.lit(1)}).drop(SLICE)
+    counted = running(
+        slicing.gather(rows).distinct(),
+        slicing,
+        sums={"position": F.lit(1)},
+        totals={"n_rows": F.lit(1)},
+        needed=overlaps(*between) if between else None,
+    ).drop(SLICE)
+    return counted.where(F.col("position").between(*between)) if between else counted
+
+
+def overlaps(low: Column, high: Column) -> Column:
+    """As `needed`: the slice holds a position from `low` to `high`."""
+    return (F.col("first") <= high) & (F.col("last") >= low)

@@ -78,7 +78,10 @@ class Slicing:
         stay where they are instead, so that an aggregate can combine them on the map side.
         """
         sliced = self.assign(rows)
-        return sliced if self.crowded else sliced.repartition(*self.keys, SLICE)
+        if self.crowded:
+            return sliced
+        # Spark folds a constant slice number out of later steps, so it must not be in the partitioning.
+        return sliced.repartition(*self.keys, SLICE) if self.cuts else sliced.repartition(*self.keys)
 
     def thin_copies(self, rows: DataFrame) -> DataFrame:
         """For callers that drop copies after the shuffle: combine a mass of them before it reaches one task."""

@@ -1,7 +1,6 @@
 """The models of the score log, each measured on its own rows."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillwatch.evaluation import approximate, curves, metrics, ranking
 from tillwatch.functions.clock import event_day
@@ -14,8 +13,8 @@ from tillwatch.runtime import materialize, new_folder, run_together
 TEAM_CAPACITIES = (0, 10, 100, 1000, 10_000)
 
 
-def _ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.ranked(scores(spark, data_dir))
+def _ranks(spark: SparkSession, data_dir: str, depth: Column | int | None = None) -> DataFrame:
+    return ranking.ranked(scores(spark, data_dir), depth=depth)
 
 
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +50,8 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve, with the class sizes."""
-    n_fraud = F.col("fraud_total")
     quality = metrics.ranking_quality(_values(spark, data_dir))
-    return quality.select("model_name", n_fraud.alias("n_fraud"), (F.col("n_rows") - n_fraud).alias("n_legit"), "roc_auc")
+    return quality.selectExpr("model_name", "fraud_total AS n_fraud", "n_rows - fraud_total AS n_legit", "roc_auc")
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +61,12 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and threshold when a team can look at only the top k transactions."""
-    return curves.precision_at(_ranks(spark, data_dir), TEAM_CAPACITIES)
+    return curves.precision_at(_ranks(spark, data_dir, max(TEAM_CAPACITIES)), TEAM_CAPACITIES)
 
 
 def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that fit the alert budget, in the order in which to look at them."""
-    return ranking.alerts(_ranks(spark, data_dir))
+    return ranking.alerts(_ranks(spark, data_dir, ranking.alert_k()))
 
 
 def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +98,7 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alert precision changes as the budget grows."""
-    return curves.budget_curve(_ranks(spark, data_dir))
+    return curves.budget_curve(_ranks(spark, data_dir, curves.MAX_BUDGET))
 
 
 def gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:

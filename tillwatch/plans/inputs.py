@@ -12,8 +12,6 @@ SCORE_LOG = "score_log"
 LATENCY_LOG = "latency_log"
 INGEST_RUNS = "ingest_runs"
 
-TABLES = (TRANSACTIONS, REQUESTS, FEED, SCORE_LOG, LATENCY_LOG, INGEST_RUNS)
-
 
 def path_of(data_dir: str, table: str) -> str:
     """Where a table lies in the data folder."""

@@ -56,7 +56,8 @@ LEFT JOIN {REUSE_DISTANCES} USING (entity)
 GROUP BY entity, max_entities"""
 
 TRACKED_ENTITIES = f"""
-WITH visits AS (SELECT entity, entity_id, depth, {EVENT_DAY} AS seen_on, count(*) AS n FROM {ENTITY_EVENTS} GROUP BY ALL)
+WITH visits AS (
+    SELECT entity, entity_id, depth, {EVENT_DAY} AS seen_on, count(*) AS n FROM {ENTITY_EVENTS} GROUP BY ALL)
 SELECT entity, event_day, count(*) FILTER (last_day = event_day) AS n_active,
        count(*) FILTER (first_day = event_day) AS n_new, count(*) AS n_tracked,
        CAST(sum(least(n, depth)) AS BIGINT) AS n_entries
@@ -80,6 +81,7 @@ SELECT *, 1e9 / nullif(max(events_per_sec) OVER (), 0) / 3600 AS hours_per_billi
        hours_per_billion / 32 AS hours_32_shards
 FROM (
     SELECT run_id, n_events AS events, round_even(runs.elapsed_sec, 2) AS elapsed_sec,
-           CAST(round_even(n_events / runs.elapsed_sec, 0) AS BIGINT) AS events_per_sec, round_even(rss_mb, 1) AS rss_mb,
+           CAST(round_even(n_events / runs.elapsed_sec, 0) AS BIGINT) AS events_per_sec,
+           round_even(rss_mb, 1) AS rss_mb,
            round_even(1e2 * n_fraud / n_events, 3) AS fraud_rate_pct, n_tracked_users AS users_tracked
     FROM ingest_runs runs WHERE n_events > 0 AND isfinite(runs.elapsed_sec) AND runs.elapsed_sec > 0)"""

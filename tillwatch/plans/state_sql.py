@@ -5,7 +5,14 @@ statements hold for feeds without those.
 """
 
 from tillwatch.functions.validity import ID_COLUMNS, MEASURE_COLUMNS
-from tillwatch.plans.features_sql import OFFLINE_COLUMNS, as_of, feature_rows, states_after, states_before, with_features
+from tillwatch.plans.features_sql import (
+    OFFLINE_COLUMNS,
+    as_of,
+    feature_rows,
+    states_after,
+    states_before,
+    with_features,
+)
 from tillwatch.plans.inputs_sql import EVENTS, REQUESTS
 
 
@@ -52,15 +59,16 @@ _IS_COMPLETE = " AND ".join(
 )
 
 _MESSAGES = f"""(
-    SELECT *,
-           coalesce(fault, if(message_id > min(message_id) OVER (PARTITION BY event_id, fault), 'repeat', NULL)) AS reason
+    SELECT *, min(message_id) OVER (PARTITION BY event_id, fault) AS first_id,
+           coalesce(fault, if(message_id > first_id, 'repeat', NULL)) AS reason
     FROM (
         SELECT *, CASE WHEN body IS NULL THEN 'malformed'
                        WHEN ({_IS_COMPLETE}) IS NOT TRUE THEN 'bad_field'
                        WHEN amount <= -1 THEN 'bad_amount' END AS fault
         FROM (
             SELECT *, {_FIELDS}
-            FROM (SELECT *, if(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT', payload, NULL) AS body FROM txn_feed))))"""
+            FROM (SELECT *, if(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT', payload, NULL) AS body
+                  FROM txn_feed))))"""
 
 FEED_REJECTS = f"""
 SELECT message_id, shard, reason, CAST(strlen(payload) AS INTEGER) AS payload_bytes

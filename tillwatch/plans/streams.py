@@ -110,7 +110,8 @@ def merchant_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's hours, and whether they break the serving budget."""
-    return totals.stream_latency_budget(spark, *_rehearse(read_latency_log(spark, path_of(data_dir, LATENCY_LOG)), "call_id"))
+    timings = read_latency_log(spark, path_of(data_dir, LATENCY_LOG))
+    return totals.stream_latency_budget(spark, *_rehearse(timings, "call_id"))
 
 
 def tracked_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.validity import is_fraud
 from tillwatch.runtime import cached, run_together
 from tillwatch.schema import LONG, STRING, TXN_SCHEMA, layout
 from tillwatch.sources import files

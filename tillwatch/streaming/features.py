@@ -17,7 +17,17 @@ from tillwatch.functions.rules import DEFAULT_RULES, Rules, flag_count, matched_
 from tillwatch.model.boosting import load_model, with_score
 from tillwatch.monitoring.traffic import with_lateness
 from tillwatch.runtime import cached, run_together
-from tillwatch.schema import DOUBLE, FEATURE_SCHEMA, FLOAT, LONG, OFFLINE_SCHEMA, STATE_SCHEMA, STRING, TXN_SCHEMA, layout
+from tillwatch.schema import (
+    DOUBLE,
+    FEATURE_SCHEMA,
+    FLOAT,
+    LONG,
+    OFFLINE_SCHEMA,
+    STATE_SCHEMA,
+    STRING,
+    TXN_SCHEMA,
+    layout,
+)
 from tillwatch.sources.batches import BatchTable
 from tillwatch.sources.payments import accepted
 from tillwatch.streaming.arrivals import Arrivals, consume_payments, payment_step

@@ -9,7 +9,13 @@ from tillwatch.operators.joins import not_yet_in
 from tillwatch.runtime import cached, run_together
 from tillwatch.schema import DOUBLE, FEATURE_NAMES, FEED_SCHEMA, LONG, layout
 from tillwatch.sources.batches import SEED_BATCH, BatchTable
-from tillwatch.sources.feed import BAD_MESSAGE_SCHEMA, FEED_EVENT_SCHEMA, first_deliveries, invalid_messages, parse_messages
+from tillwatch.sources.feed import (
+    BAD_MESSAGE_SCHEMA,
+    FEED_EVENT_SCHEMA,
+    first_deliveries,
+    invalid_messages,
+    parse_messages,
+)
 from tillwatch.streaming.live_state import step_state
 from tillwatch.streaming.runner import DRAIN, Pace, read_stream, run_batches
 

@@ -13,7 +13,17 @@ from tillwatch.jobs.serving import frozen_features, scored
 from tillwatch.model.boosting import load_model
 from tillwatch.monitoring.latency import stage_percentiles
 from tillwatch.runtime import cached, run_together
-from tillwatch.schema import DOUBLE, FEATURE_SCHEMA, FLOAT, INT, LONG, REQUEST_SCHEMA, ROUNDED_SCHEMA, TXN_SCHEMA, layout
+from tillwatch.schema import (
+    DOUBLE,
+    FEATURE_SCHEMA,
+    FLOAT,
+    INT,
+    LONG,
+    REQUEST_SCHEMA,
+    ROUNDED_SCHEMA,
+    TXN_SCHEMA,
+    layout,
+)
 from tillwatch.sources import files
 from tillwatch.sources.batches import BatchTable
 from tillwatch.streaming.arrivals import QUARANTINE_SCHEMA, Arrivals, consume_payments, highest, judge
@@ -68,8 +78,8 @@ def stream_lookups(
             )
         files.write_note(spark, f"{checkpoint}/marks/{batch}.json", marks)
 
-    both = interleave(read_stream(spark, transactions, TXN_SCHEMA, pace), read_stream(spark, requests, REQUEST_SCHEMA, pace))
-    run_batches(both, step, checkpoint, pace)
+    sources = read_stream(spark, transactions, TXN_SCHEMA, pace), read_stream(spark, requests, REQUEST_SCHEMA, pace)
+    run_batches(interleave(*sources), step, checkpoint, pace)
     if end_of_input:
         flush(waiting, state, emitter)
     return answers.read()

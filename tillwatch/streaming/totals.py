@@ -38,7 +38,9 @@ def _upsert_updates(totals: DataFrame, keys: list[str], path: str, checkpoint: s
     return table.read()
 
 
-def stream_daily_totals(spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN
+) -> DataFrame:
     """Upsert each day's events, frauds and exact number of users into `daily_totals`, however late they come."""
     days = KeyedTable(BatchTable(spark, f"{output}/daily_totals", DAILY_SCHEMA), ["event_day"])
     counted = KeyedTable(BatchTable(spark, f"{checkpoint}/user_days", _USER_DAY), _USER_DAY.names)
