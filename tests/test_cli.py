@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import awkward_payments, write_rows
+from tests.support import START, awkward_payments, deliver, payment, write_rows
 from tillwatch import cli, runtime
 
 
@@ -15,11 +15,18 @@ def test_every_command_explains_itself(command, capsys):
     assert f"usage: tillwatch {command}" in capsys.readouterr().out
 
 
-def test_options_reach_the_job_and_its_settings(spark, tmp_path, capsys):
+def test_options_reach_the_job(spark, tmp_path, capsys):
     source = write_rows(tmp_path / "card_txns.parquet", awkward_payments(100))
-    cli.main(["build-table", f"--transactions={source}", f"--output={tmp_path}", "--chunk-rows=7", "--per-user=2"])
-    assert "n_events=100" in capsys.readouterr().out
-    assert spark.read.parquet(f"{tmp_path}/features").agg({"user_txn_count_24h": "max"}).first()[0] == 2
+    cli.main(["build-table", f"--transactions={source}", f"--output={tmp_path}", "--max-entities=2"])
+    assert "n_tracked_users=2," in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/features").where("is_new_user = 1").count() > 30
+
+
+def test_options_reach_groups_of_settings(spark, tmp_path, capsys):
+    deliver(tmp_path / "source", [payment(1, START), payment(2, START + 1, lat=40.1)])
+    folders = [f"--{name}={tmp_path / name}" for name in ("source", "output", "checkpoint")]
+    cli.main(["stream-alerts", *folders, "--jump-km=10", "--state-store"])
+    assert "[geo_impossible]" in capsys.readouterr().out
 
 
 def test_a_named_query_can_be_written(spark, tmp_path):

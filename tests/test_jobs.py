@@ -13,10 +13,11 @@ from tests import brute_force
 from tests.support import assert_same_rows, awkward_payments, records, run_sql, write_rows
 from tillwatch.features.store import StateTables
 from tillwatch.jobs import feed
-from tillwatch.jobs.dashboard import build_dashboard
+from tillwatch.jobs.dashboard import build_dashboard, record_operations
 from tillwatch.jobs.evaluation import evaluate_score_log
 from tillwatch.jobs.full_run import run_everything
 from tillwatch.jobs.offline_table import audit_offline_table, build_offline_table, read_offline_table, table_path
+from tillwatch.jobs.results import read_results, write_results
 from tillwatch.jobs.scaling import measure_scaling
 from tillwatch.jobs.serving import serve_requests, warm_state
 from tillwatch.model.boosting import Boosting, load_model, with_score
@@ -152,6 +153,13 @@ def test_the_dashboard_reads_a_full_run(spark, artifacts, tmp_path):
     assert len(sizes) == 7 and all(sizes.values())
 
 
+def test_recording_operations_keeps_the_other_results(spark, data_dir, tmp_path):
+    write_results(spark, str(tmp_path), scale={"n_events": -1}, config={"seed": 7})
+    record_operations(spark, f"{data_dir}/card_txns.parquet", f"{data_dir}/latency_log.parquet", str(tmp_path))
+    (results,) = records(read_results(spark, str(tmp_path)))
+    assert results["config"]["seed"] == 7 and results["scale"]["n_events"] > 0 and results["latency"]["e2e_p99_ms"] > 0
+
+
 def test_the_dashboard_fails_without_artifacts(spark, tmp_path):
     with pytest.raises(AnalysisException):
         build_dashboard(spark, str(tmp_path), str(tmp_path / "report"))

@@ -87,6 +87,11 @@ def test_stopping_rule(losses, stop):
     assert boosting.stopping_point(losses, Boosting(patience=2, max_trees=6)) == stop
 
 
+def test_an_early_stop_still_leaves_as_many_trees_as_the_patience(trained):
+    never_better = Boosting(tolerance=10.0, patience=3)
+    assert boosting.fit(boosting.training_set(trained.test), settings=never_better).stages[-1].getNumTrees == 3
+
+
 def test_patient_training_saves_the_model_of_the_best_size(spark, table, trained, tmp_path):
     settings = Boosting(patience=2, max_trees=14, learning_rate=0.5)
     curve = records(training.train_patiently(spark, table, str(tmp_path), settings=settings))

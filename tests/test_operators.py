@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 from itertools import accumulate
 
@@ -83,14 +84,14 @@ def test_quantiles_equal_numpy(spark, tiny_slices):
 
 def test_a_quantile_between_two_slices_finds_both_neighbours(spark, tiny_slices):
     rows = spark.range(320).selectExpr("double(id * id) AS value")
-    assert (0, 160.0**2) in plan_slices(rows, [], ["value"]).cuts
-    median = {"quantile": (159**2 + 160**2) / 2, "n_at_or_below": 160}
-    assert_same_rows(exact_quantiles(rows, "value", 2, steps=[1]), [median])
+    above = math.isqrt(int(plan_slices(rows, [], ["value"]).cuts[5][1]))
+    halfway = {"quantile": ((above - 1) ** 2 + above**2) / 2, "n_at_or_below": above}
+    assert_same_rows(exact_quantiles(rows, "value", parts=2 * 319, steps=[2 * above - 1]), [halfway])
 
 
 def test_slices_that_are_not_needed_are_left_out_but_counted(spark, tiny_slices):
     rows, one = spark.range(320), F.lit(1)
-    slicing = plan_slices(rows, [], ["id"])
+    slicing = replace(plan_slices(rows, [], ["id"]), cuts=tuple((0, start) for start in range(16, 320, 16)))
     needed = overlaps(F.lit(40), F.col("n_rows") / 5)
     kept = running(slicing.assign(rows), slicing, sums={"position": one}, totals={"n": one}, needed=needed)
     assert_same_rows(kept, [{"id": no, "position": no + 1, "n": 320} for no in range(32, 64)])

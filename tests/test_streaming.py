@@ -16,7 +16,7 @@ from tillwatch.jobs.serving import serve_requests, warm_state
 from tillwatch.jobs.training import train_model
 from tillwatch.model.boosting import Boosting, with_score
 from tillwatch.schema import FEED_SCHEMA, LATENCY_LOG_SCHEMA, REQUEST_SCHEMA
-from tillwatch.sources.batches import BatchTable
+from tillwatch.sources.batches import BatchTable, KeyedTable
 from tillwatch.sources.tables import SchemaMismatch
 from tillwatch.streaming import features, feed, serving, totals
 from tillwatch.streaming.arrivals import read_progress
@@ -213,6 +213,16 @@ def test_latency_budget_revises_hours_in_any_order(spark, source, places, throug
     assert_same_rows(hours, [dict(zip(names, row)) for row in expected])
 
 
+def test_a_stream_keeps_its_early_hours_through_a_compaction(spark, source, places):
+    n_batches = KeyedTable.compact_every + 2
+    calls = [{"call_id": no, "ts": 1200.0 * no, "feat_ms": 1.0, "score_ms": 1.0} for no in range(n_batches)]
+    for call in calls:
+        deliver(source, [calls[0], call], LATENCY_LOG_SCHEMA)
+    expected = Counter(call["ts"] // 3600 * 3600 for call in calls)
+    hours = totals.stream_latency_budget(spark, str(source), *places)
+    assert_same_rows(hours, [{"hour_start": hour, "n_calls": count} for hour, count in expected.items()])
+
+
 def test_idle_entities_leave_the_state_and_can_come_back(spark, source, places):
     day = 86_400
     deliver(source, [payment(1, START, user_id=1), payment(2, START, user_id=2), payment(3, START, user_id=3)])

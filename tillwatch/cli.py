@@ -3,12 +3,14 @@
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwatch.jobs import dashboard, evaluation, feed, full_run, offline_table, scaling, serving, training, validation
 from tillwatch.plans.catalog import QUERIES
@@ -114,8 +116,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillwatch").setLevel(logging.INFO)
 
     job = COMMANDS[options.command]
-    result = job(SparkSession.getActiveSession() or build_session(), **_arguments(options, job))
-    if isinstance(result, DataFrame):
+    _show(job(SparkSession.getActiveSession() or build_session(), **_arguments(options, job)))
+
+
+def _show(result: object) -> None:
+    """Print a document with sections as JSON, and the first rows of any other frame."""
+    if not isinstance(result, DataFrame):
+        print("done" if result is None else result)
+    elif all(isinstance(field.dataType, StructType) for field in result.schema):
+        print(json.dumps(result.first().asDict(recursive=True), indent=2))
+    else:
         result.show(truncate=False)
-    elif result is not None:
-        print(result)

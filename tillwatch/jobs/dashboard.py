@@ -10,7 +10,7 @@ from tillwatch.evaluation import curves
 from tillwatch.evaluation.ranking import BY_MODEL, ranked
 from tillwatch.functions.arithmetic import ratio
 from tillwatch.jobs.evaluation import CALIBRATION_SCHEMA, PR_CURVE_SCHEMA, read_metrics
-from tillwatch.jobs.results import read_results, write_results
+from tillwatch.jobs.results import read_results, update_results
 from tillwatch.monitoring.latency import PERCENTILE_COLUMNS, latency_report
 from tillwatch.monitoring.traffic import ingest_stats
 from tillwatch.operators.joins import with_key_facts
@@ -30,7 +30,7 @@ def record_operations(spark: SparkSession, transactions: str, latency_log: str,
         lambda: ingest_stats(read_transactions(spark, transactions)).first(),
         lambda: latency_report(timed_calls(read_latency_log(spark, latency_log))).first(),
     )
-    write_results(spark, output, scale=scale.asDict(), latency=latency.asDict())
+    update_results(spark, output, scale=scale.asDict(), latency=latency.asDict())
 
 
 def build_dashboard(spark: SparkSession, artifacts: str, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.features import audit
-from tillwatch.features.definitions import DEFAULT_LIMITS, HistoryLimits
+from tillwatch.features.definitions import DEFAULT_LIMITS
 from tillwatch.features.retention import features_with_entity_cap
 from tillwatch.features.vector import LABELLED, featurize, offline_rows
 from tillwatch.functions.validity import is_fraud
@@ -44,27 +44,18 @@ def read_offline_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_offline_table(
-    spark: SparkSession,
-    transactions: str,
-    output: str,
-    chunk_rows: int = CHUNK_ROWS,
-    max_entities: int | None = None,
-    limits: HistoryLimits = DEFAULT_LIMITS,
+    spark: SparkSession, transactions: str, output: str, chunk_rows: int = CHUNK_ROWS, max_entities: int | None = None
 ) -> BuildStats:
     """Turn raw transactions into twenty past-only features and a label per event.
 
     Writes `features` and `quarantine`, replacing earlier ones. With `max_entities`, only that many of
     the most recent users and merchants are remembered; otherwise none is ever forgotten.
     """
-    return build_from(read_transactions(spark, transactions), output, chunk_rows, max_entities, limits)
+    return build_from(read_transactions(spark, transactions), output, chunk_rows, max_entities)
 
 
 def build_from(
-    transactions: DataFrame,
-    output: str,
-    chunk_rows: int = CHUNK_ROWS,
-    max_entities: int | None = None,
-    limits: HistoryLimits = DEFAULT_LIMITS,
+    transactions: DataFrame, output: str, chunk_rows: int = CHUNK_ROWS, max_entities: int | None = None
 ) -> BuildStats:
     """`build_offline_table` for transactions that are already a frame."""
     spark, started = transactions.sparkSession, time.perf_counter()
@@ -72,9 +63,9 @@ def build_from(
     def write_features() -> None:
         events = accepted(transactions)
         if max_entities is None:
-            features = featurize(events, keep=LABELLED, limits=limits)
+            features = featurize(events, keep=LABELLED)
         else:
-            features = features_with_entity_cap(events, max_entities, LABELLED, limits)
+            features = features_with_entity_cap(events, max_entities, LABELLED)
         write_table(offline_rows(features), table_path(output), chunk_rows)
 
     run_together(spark, write_features, lambda: write_table(rejected(transactions), f"{output}/quarantine"))
@@ -96,14 +87,12 @@ def build_from(
     return stats
 
 
-def audit_offline_table(
-    spark: SparkSession, transactions: str, table: str, output: str, limits: HistoryLimits = DEFAULT_LIMITS
-) -> DataFrame:
+def audit_offline_table(spark: SparkSession, transactions: str, table: str, output: str) -> DataFrame:
     """Check every row of an offline table against a past-only recount, and return the findings per day.
 
     Writes `mismatches`: the events whose row is missing or differs, with both sets of values.
     """
-    recounted = audit.recount(accepted(read_transactions(spark, transactions)), limits.per_user)
+    recounted = audit.recount(accepted(read_transactions(spark, transactions)), DEFAULT_LIMITS.per_user)
     compared = materialize(audit.compare(recounted, read_offline_table(spark, table)))
     write_table(compared.where("mismatch"), f"{output}/mismatches")
     return audit.daily_findings(compared)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.evaluation.metrics import METRICS_SCHEMA
 from tillwatch.monitoring.latency import PERCENTILE_COLUMNS
 from tillwatch.schema import DOUBLE, LONG, layout
+from tillwatch.sources import files
 from tillwatch.sources.tables import read_document, summary_table, write_document
 
 RESULTS_SCHEMA = layout(
@@ -29,6 +30,13 @@ def write_results(spark: SparkSession, artifacts: str, **sections: Mapping[str,
     write_document(summary_table(spark, [document], RESULTS_SCHEMA), f"{artifacts}/results.json")
 
 
+def update_results(spark: SparkSession, artifacts: str, **sections: Mapping[str, Any]) -> None:
+    """Replace some sections of `results.json` and keep the others, if there are any."""
+    is_there = files.exists(spark, f"{artifacts}/results.json")
+    earlier = read_results(spark, artifacts).first() if is_there else None
+    write_results(spark, artifacts, **(earlier.asDict(recursive=True) if earlier else {}) | sections)
+
+
 def read_results(spark: SparkSession, artifacts: str) -> DataFrame:
     """`results.json` as one row with a struct per section."""
     return read_document(spark, f"{artifacts}/results.json", RESULTS_SCHEMA)

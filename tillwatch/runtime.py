@@ -1,5 +1,7 @@
 """What jobs need from the session: a shared working folder, lineage cuts and concurrent actions."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -19,7 +21,7 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
-    Only a session on one machine may leave the setting out; it then gets a new temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder of its own.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -28,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tillwatch-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

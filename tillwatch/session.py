@@ -14,7 +14,12 @@ SETTINGS: Mapping[str, str] = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one with `SETTINGS` and then `settings` applied."""
-    return SparkSession.builder.appName("tillwatch").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """A session with `SETTINGS` and then `settings` applied. On one machine, shuffles default to its cores."""
+    spark = SparkSession.builder.appName("tillwatch").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark

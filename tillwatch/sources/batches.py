@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.runtime import cached
 from tillwatch.schema import LONG, layout
 from tillwatch.sources import files
 from tillwatch.sources.tables import summary_table, write_table
@@ -73,23 +74,21 @@ class KeyedTable:
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Insert or replace the rows of `changed`, as of `batch`."""
-        if batch % self.compact_every == 0:
-            stored = self.read(before=batch)
-            same_key = [stored[key].eqNullSafe(F.col(f"_new_{key}")) for key in self.keys]
-            new_keys = changed.select(*[F.col(key).alias(f"_new_{key}") for key in self.keys])
-            changed = stored.join(new_keys, same_key, "left_anti").unionByName(changed.select(*stored.columns))
-        self.changes.write(changed, batch)
+        if batch % self.compact_every or not self._live_batches(batch):
+            self.changes.write(changed, batch)
+            return
+        stored = self.read(before=batch)
+        with cached(changed.to(self.changes.schema)) as rows:
+            new_keys = rows.select(F.struct(*self.keys).alias("_new_key"))
+            kept = stored.join(new_keys, F.struct(*self.keys) == F.col("_new_key"), "left_anti")
+            self.changes.write(kept.unionByName(rows), batch)
 
     def read(self, before: int | None = None, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows, or the rows as they were `before` a batch.
 
         `select` narrows the rows by key before their versions are compared.
         """
-        last = max(self.changes.batches(), default=SEED_BATCH) if before is None else before - 1
-        if last > SEED_BATCH:
-            batches = list(range(last - last % self.compact_every, last + 1))
-        else:
-            batches = [batch for batch in self.changes.batches() if batch == SEED_BATCH]
+        batches = self._live_batches(before)
         versions = self.changes.read_numbered(batches)
         if select is not None:
             versions = select(versions)
@@ -97,3 +96,10 @@ class KeyedTable:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
             versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return versions.to(self.changes.schema)
+
+    def _live_batches(self, before: int | None) -> list[int]:
+        """The last batch that holds all rows, and those after it."""
+        last = max(self.changes.batches(), default=SEED_BATCH) if before is None else before - 1
+        if last > SEED_BATCH:
+            return list(range(last - last % self.compact_every, last + 1))
+        return [batch for batch in self.changes.batches() if batch == SEED_BATCH]

@@ -2,8 +2,8 @@
 
 State tables are scanned once per batch; the state store reads only the keys of the batch, but calls
 Python for each of them. The operator does no more than remember: it hands out each entity's state as
-it was before the batch, and the features are computed from that like any others. So it needs only each
-entity's newest rows, which are picked before the shuffle, so a hot key sends one history per partition.
+it was before the batch, and the features are computed from that like any others. It needs only each
+entity's newest rows. These are picked before the shuffle, so a hot key sends one history per partition.
 """
 
 import math
