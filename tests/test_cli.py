@@ -1,5 +1,6 @@
 """The command line, and the shared folder that jobs work in."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -43,3 +44,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_one_machine_without_a_shared_folder_gets_a_temporary_one():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [folder] and Path(folder).is_dir()

@@ -16,8 +16,8 @@ def rows_among(table: DataFrame, keys: DataFrame, max_keys: int) -> DataFrame:
 
     Few keys are broadcast, so the table is scanned but not shuffled. More go through an ordinary join.
     """
-    wanted = keys.distinct()
-    return table.join(F.broadcast(wanted) if max_keys <= MAX_BROADCAST_ROWS else wanted, keys.columns, "left_semi")
+    wanted = F.broadcast(keys) if max_keys <= MAX_BROADCAST_ROWS else keys.distinct()
+    return table.join(wanted, keys.columns, "left_semi")
 
 
 def not_yet_in(candidates: DataFrame, table: DataFrame) -> DataFrame:

@@ -12,8 +12,11 @@ from pyspark.sql.types import StructType
 from tillwatch.sources import files
 from tillwatch.sources.tables import read_table
 
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _start_lock = threading.Lock()
 
@@ -73,13 +76,13 @@ def run_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pa
 
 @contextmanager
 def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep operator state in RocksDB, unless the session has chosen a store."""
+    """Queries started in this block get those of `_STATE_DEFAULTS` that the session has not set itself."""
     with _start_lock:
-        if spark.conf.get(_PROVIDER_SETTING, None) is not None:
-            yield
-            return
-        spark.conf.set(_PROVIDER_SETTING, _ROCKSDB)
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_DEFAULTS[name])
         try:
             yield
         finally:
-            spark.conf.unset(_PROVIDER_SETTING)
+            for name in unset:
+                spark.conf.unset(name)
