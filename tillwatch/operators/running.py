@@ -12,6 +12,9 @@ _BEFORE = (Window.unboundedPreceding, -1)
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+# Leaving slices out takes another read of the input, which only pays where there are many of them.
+_MIN_CUTS_TO_SPARE = 12
+
 
 def running(
     sliced: DataFrame,
@@ -61,7 +64,7 @@ def running(
     )
     # As a struct, a null key joins like any other.
     place = F.struct(*slicing.keys, SLICE)
-    if needed is not None:
+    if needed is not None and len(slicing.cuts) >= _MIN_CUTS_TO_SPARE:
         summary, count = materialize(summary), next(iter(sums))
         last = F.sum(count).over(across.rowsBetween(*_THROUGH))
         spans = {"first": last - F.col(count) + 1, "last": last, "n_rows": F.sum(count).over(everywhere)}

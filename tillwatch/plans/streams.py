@@ -82,10 +82,12 @@ def live_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each request, from state that the transaction stream keeps updating."""
     requests, (source, *rest) = run_together(
         spark,
-        lambda: _rehearse(read_requests(spark, path_of(data_dir, REQUESTS))).source,
+        lambda: _rehearse(read_requests(spark, path_of(data_dir, REQUESTS))),
         lambda: _rehearse(transactions(spark, data_dir)),
     )
-    return serving.stream_lookups(spark, source, requests, *rest, end_of_input=True)
+    return serving.stream_lookups(
+        spark, source, requests.source, *rest, request_files_per_batch=requests.pace.files_per_batch, end_of_input=True
+    )
 
 
 def serving_delays(spark: SparkSession, data_dir: str) -> DataFrame:

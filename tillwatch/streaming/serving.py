@@ -41,12 +41,14 @@ def stream_lookups(
     output: str,
     checkpoint: str,
     pace: Pace = DRAIN,
+    request_files_per_batch: int | None = None,
     end_of_input: bool = False,
 ) -> DataFrame:
     """Append to `answers` the features of each request, from exactly the transactions with a smaller `event_id`.
 
-    Either source may run ahead, so a row waits until both have reached its id. With `end_of_input`,
-    the requests still waiting when both are drained are answered as well.
+    Either source may run ahead, so a row waits until both have reached its id; giving the requests
+    their own number of files per batch keeps that queue short. With `end_of_input`, the requests still
+    waiting when both sources are drained are answered as well.
     """
     answers = BatchTable(spark, f"{output}/answers", FEATURE_SCHEMA)
     quarantine = BatchTable(spark, f"{output}/quarantine", layout(QUARANTINE_SCHEMA, is_transaction=INT))
@@ -78,8 +80,8 @@ def stream_lookups(
             )
         files.write_note(spark, f"{checkpoint}/marks/{batch}.json", marks)
 
-    sources = read_stream(spark, transactions, TXN_SCHEMA, pace), read_stream(spark, requests, REQUEST_SCHEMA, pace)
-    run_batches(interleave(*sources), step, checkpoint, pace)
+    asked = read_stream(spark, requests, REQUEST_SCHEMA, Pace(request_files_per_batch or pace.files_per_batch))
+    run_batches(interleave(read_stream(spark, transactions, TXN_SCHEMA, pace), asked), step, checkpoint, pace)
     if end_of_input:
         flush(waiting, state, emitter)
     return answers.read()
