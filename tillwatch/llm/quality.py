@@ -25,7 +25,7 @@ MAX_FIT_ROWS = 20_000
 DIMENSIONS = 32
 
 _HIDDEN_UNITS = 32
-_N_FEATURES = 2 * DIMENSIONS + 3
+_N_FEATURES = 2 * DIMENSIONS + 4
 _POOL_TOKENS = 1 << 14
 
 _SPACE, _LOWER, _CAPITALIZED, _CAPITALS, _DIGITS, _SYMBOLS, _LINE_BREAK = range(7)
@@ -94,20 +94,28 @@ def word_vectors(docs: DataFrame, seed: int = SEED) -> np.ndarray:
 
 
 def pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Per text, the mean and the deviation of all its word vectors, the lengths of both, and the log of their number."""
+    """One row of features from all word vectors of each text.
+
+    They are the mean and the deviation, the lengths of both, the mean product of successive vectors, which is
+    high where words stutter, and the logarithm of their number.
+    """
     rows, bounds = _table_rows(texts)
     sums, squares = np.zeros((2, len(texts), DIMENSIONS))
+    products = np.zeros((len(texts), 1))
     ones = np.ones(_POOL_TOKENS, np.float32)
     for text, (first, stop) in enumerate(pairwise(bounds.tolist())):
         for start in range(first, stop, _POOL_TOKENS):
-            words = vectors.take(rows[start : min(stop, start + _POOL_TOKENS)], axis=0)
+            with_next = vectors.take(rows[start : min(stop, start + _POOL_TOKENS + 1)], axis=0)
+            products[text] += np.vdot(with_next[:-1], with_next[1:])
+            words = with_next[:_POOL_TOKENS]
             sums[text] += ones[: len(words)] @ words
             squares[text] += ones[: len(words)] @ np.square(words, out=words)
     counts = np.diff(bounds)[:, None]
-    means = sums / np.maximum(counts, 1)
-    deviations = np.sqrt(np.maximum(squares / np.maximum(counts, 1) - means**2, 0))
+    divisors = np.maximum(counts, 1)
+    means = sums / divisors
+    deviations = np.sqrt(np.maximum(squares / divisors - means**2, 0))
     lengths = [np.linalg.norm(vector, axis=1, keepdims=True) for vector in (means, deviations)]
-    return np.hstack([means, deviations, *lengths, np.log1p(counts)])
+    return np.hstack([means, deviations, *lengths, products / divisors, np.log1p(counts)])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_ROWS, seed: int = SEED) -> QualityModel:
