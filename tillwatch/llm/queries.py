@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.llm import language, licenses, quality, urls
+from tillwatch.llm import (
+    decontamination,
+    extraction,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    urls,
+)
 from tillwatch.llm.corpus import held_out
 from tillwatch.plans.inputs import path_of
 from tillwatch.sources.tables import summary_table
@@ -22,6 +32,7 @@ BLOCKED_HOSTS = tuple(
     for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
     for ending in ("com", "net", "org")
 )
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -71,3 +82,46 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", language.identify_language(model).alias("guess")).select(
         "doc_id", held_out().alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score"
     )
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, how many, and how closely."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.find_contamination(docs, read(spark, data_dir, "benchmark")).select(
+        "row.doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+        "matches",
+    )
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what remains."""
+    text, spans = F.col("row.text"), F.col("spans")
+    return repeats.repeated_spans(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "row.doc_id",
+        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"]).alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(repeats.without_spans(text, spans), 256).alias("kept_sha256"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its frame and markup."""
+    extracted = extraction.extract_main_text(read(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_repeated")
+
+
+def mixture_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
+    docs = read(spark, data_dir, "documents")
+    return mixing.words_taken(mixing.plan_mixture(docs, mixing.cycling_weights(SOURCE_WEIGHTS)))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the least id in its group of near duplicates."""
+    groups = near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
