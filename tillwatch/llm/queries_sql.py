@@ -22,22 +22,23 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
 BASE_LICENSE_PHRASES = rf"""
-WITH phrases(words, label) AS (
-    VALUES (['cc', 'by'], 'cc-by'), (['general', 'public', 'license'], 'gpl'), (['all', 'rights', 'reserved'], 'reserved')
-),
-worded AS (
-    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), {_TO_LOWER}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+WITH worded AS (
+    SELECT doc_id,
+           regexp_extract_all(translate(coalesce(text, ''), {_TO_LOWER}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
 ),
-stretches AS (
-    SELECT doc_id, at_word, list(word) OVER (PARTITION BY doc_id ORDER BY at_word ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS words
-    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS at_word FROM worded)
-),
-places AS (
-    SELECT doc_id, at_word, label FROM stretches s JOIN phrases p ON s.words[1] = p.words[1] AND s.words[:len(p.words)] = p.words
+labelled AS (
+    SELECT doc_id,
+           list_transform(list_zip(words, words[2:], words[3:]), lambda w: CASE
+               WHEN w[1] = 'cc' AND w[2] = 'by' THEN 'cc-by'
+               WHEN w[1] = 'general' AND w[2] = 'public' AND w[3] = 'license' THEN 'gpl'
+               WHEN w[1] = 'all' AND w[2] = 'rights' AND w[3] = 'reserved' THEN 'reserved'
+           END) AS labels,
+           list_transform(labels, lambda label, i: if(label IS NULL, NULL, i - 1)) AS places
+    FROM worded
 )
-SELECT doc_id, any_value(len(words)) AS n_words, count(label) AS n_base, min(at_word) AS first_word, max(at_word) AS last_word,
-       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-FROM worded LEFT JOIN places USING (doc_id)
-GROUP BY doc_id
+SELECT doc_id, len(labels) AS n_words, list_count(labels) AS n_base,
+       list_min(places) AS first_word, list_max(places) AS last_word,
+       coalesce(array_to_string(list_sort(list_distinct(labels)), ','), '') AS base_labels
+FROM labelled
 """
