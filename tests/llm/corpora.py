@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tillwatch.sources.tables import summary_table
 
 # Names that the operators use for their own columns.
-CLASHING = "id variant row spans matches score fingerprint root salt size host site anchor owner origin scan mark".split()
+CLASHING = "id variant row spans matches score fingerprint root salt size host site anchor owner origin scan".split()
 
 SYLLABLES = "ka lo mi ne su ta ri vo be da fu ge ho ji".split()
 

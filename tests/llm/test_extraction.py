@@ -68,7 +68,8 @@ def test_an_article_loses_what_all_pages_have_but_keeps_a_quotation(spark):
         blocks = [prose(page, 50), *[prose(998, 20)] * (page < 5)]
         body = "".join(f"<p>{block}</p>" for block in [*blocks, "Tell all your friends about this story"])
         comment = f'<div id="comments"><article>{prose(300 + page, 90)}</article></div>'
-        rows.append((page, "http://news.example/", f"<article>{body}</article><div>{prose(400 + page, 7)}</div>{comment}"))
+        teaser = f"<div>{prose(400 + page, 7)}</div>"
+        rows.append((page, "http://news.example/", f"<article>{body}</article>{teaser}{comment}"))
         expected.append((page, "\n".join(blocks)))
     assert extracted(spark, rows) == in_order(expected)
 
@@ -78,7 +79,8 @@ def test_odd_pages(spark):
     twice = (4, "http://a.example/", f"<div>{story}</div>")
     rows = [(1, None, None), (2, "no scheme", ""), (None, None, "text"), twice, twice, (5, "http://b.example", long)]
     rows.append((6, "http://c.example", None))
-    assert extracted(spark, rows) == in_order([(1, ""), (2, ""), (None, "text"), (4, story), (4, story), (5, long), (6, "")])
+    expected = [(1, ""), (2, ""), (None, "text"), (4, story), (4, story), (5, long), (6, "")]
+    assert extracted(spark, rows) == in_order(expected)
     assert extracted(spark, []) == []
 
 

@@ -58,7 +58,8 @@ def test_base_phrases_equal_their_sql(spark, sample_data, tmp_path):
     report = queries.license_report(spark, str(tmp_path))
     assert tuples(report.select(expected.columns)) == in_order(expected.fetchall())
     for row in report.collect():
-        assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)
+        assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
+        assert (row.score > 0) == bool(row.labels)
 
 
 def test_empty_table(spark):

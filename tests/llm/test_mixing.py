@@ -16,7 +16,7 @@ DOCS = "doc_id long, text string, source string"
 
 def test_draws_follow_the_multivariate_hypergeometric_law(spark):
     counts, n_trials = (5, 0, 3, 2), 6000
-    drawn = multivariate_hypergeometric(F.lit(list(counts)).cast("array<long>"), F.expr("10L"), F.expr("4L"), F.col("id"))
+    drawn = multivariate_hypergeometric(*map(F.expr, ["array(5L, 0L, 3L, 2L)", "10L", "4L", "id"]))
     seen = Counter(tuple(row[0]) for row in spark.range(n_trials).select(drawn).collect())
     assert len(seen) == 11
     for outcome, times in seen.items():

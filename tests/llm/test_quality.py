@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import odd_documents, prose, table, tuples
 from tillwatch.llm import queries

@@ -44,7 +44,8 @@ def test_the_longest_rule_wins_across_many_segments(spark, monkeypatch):
     addresses = [address(5) for _ in range(400)]
     expected = []
     for page_id, (host, path) in enumerate(addresses):
-        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        of_host = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}")]
+        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in of_host if path.startswith(p)]
         *_, verdict, rule = max(fitting, default=("allow", None))
         expected.append((page_id, host, path, rule, verdict, None))
     pages = table(spark, [(i, f"http://{host}{path}?q=/x") for i, (host, path) in enumerate(addresses)], PAGES)
@@ -54,7 +55,8 @@ def test_the_longest_rule_wins_across_many_segments(spark, monkeypatch):
 
 def test_verdicts_equal_their_sql_on_sample_and_odd_urls(spark, sample_data, tmp_path):
     odd = [None, "", "net/", "://", "HTTP://WWW.Example.NET/en/X#y", "http://a.net", "http://a.net?/", "x://planet/"]
-    odd += ["http://a.net:80/", "http://É.org/fr/\n", "a?u=b://example.com/de/", f"http://{'a.' * 50_000}net/{'p' * 50_000}"]
+    odd += ["http://a.net:80/", "http://É.org/fr/\n", "a?u=b://example.com/de/"]
+    odd += [f"http://{'a.' * 50_000}net/{'p' * 50_000}"]
     odd += ["http://m.spam-farm.example.org", "http://spam-farm.example.org/fr/"]
     sample = pq.read_table(sample_data / "sf0.01" / "pages.parquet", columns=["page_id", "url"])
     pages = pa.concat_tables([sample, pa.table([range(-len(odd), 0), odd], schema=sample.schema)])

@@ -47,7 +47,8 @@ def test_likeness_and_spelling(spark):
     text, other = prose(1, 2000), prose(2, 2000)
     pairs = [(text, text.upper()), (text, f"{prose(1, 1000)} {prose(2, 1000)}"), (text, other), (None, "?"), ("a", "")]
     left, right = winnow(F.col("a")), winnow(F.col("b"))
-    scores, spellings = zip(*table(spark, pairs, "a string, b string").select(likeness(left, right), spelled(left)).collect())
+    compared = table(spark, pairs, "a string, b string").select(likeness(left, right), spelled(left))
+    scores, spellings = zip(*compared.collect())
     assert scores == (1, pytest.approx(1 / 3, abs=0.05), 0, 1, 0)
     assert spellings[3:] == ("", f"{brute_force_marks('a', 5, 8).pop()[1]:X}@0")
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillwatch.llm.arrays import CHUNK_BYTES, byte_lengths, portions
 from tillwatch.operators.joins import MAX_BROADCAST_ROWS
@@ -47,7 +48,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def over_texts(
-    kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, chunk_bytes: int = CHUNK_BYTES
+    kernel: Callable[[pa.Array], pa.Array],
+    result_type: DataType | str,
+    text: Column | str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """One value per text, from a kernel that gets about `chunk_bytes` of whole texts at a time."""
 

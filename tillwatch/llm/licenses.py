@@ -8,9 +8,12 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from tillwatch.llm.corpus import over_texts
 from tillwatch.llm.license_expressions import RESTRICTION, UNKNOWN, MalformedExpression, evaluate
+from tillwatch.schema import DOUBLE, LONG, STRING, layout
 
 # Wordings of licence notices, and the licence family that each announces.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -42,10 +45,10 @@ _TAG_VALUE = re.compile(rb"[ \t]*:((?:(?!-->)[\w.+:() \t-])*)")
 # Words are runs of digits, letters and anything beyond ASCII; all other bytes become spaces.
 _FOLDED = bytes(byte if byte >= 128 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
-_FINDING = pa.struct(
-    {"word": pa.int64(), "kind": pa.string(), "text": pa.string(), "labels": pa.list_(pa.string()), "score": pa.float64()}
+_SCAN = layout(
+    n_words=LONG,
+    findings=ArrayType(layout(word=LONG, kind=STRING, text=STRING, labels=ArrayType(STRING), score=DOUBLE)),
 )
-_SCAN = "n_words long, findings array<struct<word:long, kind:string, text:string, labels:array<string>, score:double>>"
 
 
 def _spaced(words: list[bytes]) -> str:
@@ -96,7 +99,7 @@ def _scan(automaton: ahocorasick.Automaton, phrases: Mapping[str, str], texts: p
             if value := _TAG_VALUE.match(text, word_ends[last]):
                 findings.append(_tag_finding(first, value[1]))
         scans.append((len(words), sorted(findings)))
-    return pa.array(scans, pa.struct({"n_words": pa.int64(), "findings": pa.list_(_FINDING)}))
+    return pa.array(scans, to_arrow_type(_SCAN))
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataFrame:

@@ -169,7 +169,8 @@ def words_taken(mixture: Mixture) -> DataFrame:
     return (
         mixture.documents.join(taken, _DOCUMENT, "left")
         .join(F.broadcast(mixture.sources), "origin")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "origin.source")
+        .fillna(0, ["taken"])
+        .select("doc_id", "size", "source_size", "target", "taken", "origin.source")
     )
 
 

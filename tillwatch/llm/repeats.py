@@ -144,7 +144,7 @@ def _merged(spans: pa.RecordBatch) -> pa.RecordBatch:
     begins = changes(ids, variants)
     begins[1:] |= starts[1:] > stops[:-1]
     ends = np.roll(begins, -1)
-    return pa.record_batch({"id": ids[begins], "variant": variants[begins], "start": starts[begins], "stop": stops[ends]})
+    return pa.record_batch([ids[begins], variants[begins], starts[begins], stops[ends]], [*KEY, "start", "stop"])
 
 
 def _in_corpus_order(fragments: pa.RecordBatch) -> pa.RecordBatch:

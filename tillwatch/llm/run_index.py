@@ -36,7 +36,7 @@ class RunLengthIndex:
         transform = text.take(order - 1)
         is_head = changes(transform)
         self._heads = np.flatnonzero(is_head)
-        self._head_bits = np.packbits(np.append(is_head, np.zeros(-len(text) % 64, bool)), bitorder="little").view("<u8")
+        self._head_bits = np.packbits(np.pad(is_head, (0, -len(text) % 64)), bitorder="little").view("<u8")
         self._runs_before = running_total(np.bitwise_count(self._head_bits)) - 1
         self._terminator_rows = np.argsort(order[: len(strings)])
         self._terminators_above = order[self._terminator_rows - 1]

@@ -75,8 +75,8 @@ def _longest_rules(rules: RuleList, hosts: Sequence[str], paths: Sequence[str])
         if length <= len(paths[row])
     ]
     prefixes.sort(key=lambda prefix: (len(prefix[2]), len(prefix[1])))
-    found = dict(rules.entries.find([key for _, _, key in prefixes]))
-    longest = {prefixes[position][0]: (found[position]["key"], found[position]["verdict"]) for position in sorted(found)}
+    shortest_first = sorted(rules.entries.find([key for _, _, key in prefixes]))
+    longest = {prefixes[position][0]: (entry["key"], entry["verdict"]) for position, entry in shortest_first}
     return [longest.get(row) for row in range(len(hosts))]
 
 
