@@ -89,12 +89,13 @@ def test_a_quantile_between_two_slices_finds_both_neighbours(spark, tiny_slices)
     assert_same_rows(exact_quantiles(rows, "value", parts=2 * 319, steps=[2 * above - 1]), [halfway])
 
 
-def test_slices_that_are_not_needed_are_left_out_but_counted(spark, tiny_slices):
+@pytest.mark.parametrize("slice_rows", [16, 160])
+def test_rows_that_are_not_needed_are_left_out_but_counted_wherever_the_cuts_fall(spark, slice_rows):
     rows, one = spark.range(320), F.lit(1)
-    slicing = replace(plan_slices(rows, [], ["id"]), cuts=tuple((0, start) for start in range(16, 320, 16)))
+    slicing = replace(plan_slices(rows, [], ["id"]), cuts=tuple((0, start) for start in range(16, 320, slice_rows)))
     needed = overlaps(F.lit(40), F.col("n_rows") / 5)
     kept = running(slicing.assign(rows), slicing, sums={"position": one}, totals={"n": one}, needed=needed)
-    assert_same_rows(kept, [{"id": no, "position": no + 1, "n": 320} for no in range(32, 64)])
+    assert_same_rows(kept, [{"id": no, "position": no + 1, "n": 320} for no in range(39, 64)])
 
 
 @settings(deadline=None)

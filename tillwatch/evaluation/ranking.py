@@ -24,13 +24,15 @@ def essentials(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scores.select(*keys, "event_id", "is_fraud", "score")
 
 
-def ranked(scores: DataFrame, keys: Sequence[str] = BY_MODEL, depth: Column | int | None = None) -> DataFrame:
-    """Each row with its `rank`, highest score first and ties by `event_id`.
+def ranked(
+    scores: DataFrame, keys: Sequence[str] = BY_MODEL, depth: Column | int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each row with its `rank`, highest score first and ties by `event_id`, and the further columns in `keep`.
 
     `n_fraud_caught` counts the frauds down to that rank; `n_rows` and `fraud_total` describe the whole ranking.
-    Rows below `depth`, which may depend on `n_rows`, are counted but may be left out unsorted.
+    Rows below `depth`, which may depend on `n_rows`, are counted but left out, mostly unsorted.
     """
-    rows = essentials(scores, keys).withColumn("_doubt", -F.col("score"))
+    rows = essentials(scores, [*keys, *keep]).withColumn("_doubt", -F.col("score"))
     slicing = plan_slices(rows, keys, ["_doubt", "event_id"])
     one, label = F.lit(1), F.col("is_fraud")
     return running(

@@ -76,23 +76,24 @@ def _opening_context(
 ) -> DataFrame:
     """For each slice of a split key, the last `depth` remembered rows before it.
 
-    Spark applies the rank limit on the map side, so only the tails of the slices are shuffled, and at
-    most `depth` rows per slice remain. A tail row is sent on to every later slice until `depth` newer
-    rows have displaced it, which bridges slices that remember little or nothing.
+    The rows of split keys are read once. Without `maxima`, Spark applies the rank limit on the map side and
+    shuffles only the tails of the slices; with them, each slice is shuffled narrow, to be scanned whole.
+    A tail row is sent on to every later slice until `depth` newer rows have displaced it, which bridges
+    slices that remember little or nothing.
     """
-    place = [*slicing.keys, SLICE]
     columns = dict.fromkeys([*slicing.keys, *slicing.order, *carried])
     hot = source.where(F.col(REMEMBERED) & slicing.is_split()).select(*columns)
     hot = slicing.assign(slicing.thin_copies(hot))
 
-    newest_first = Window.partitionBy(*place).orderBy(*map(F.desc, slicing.order))
-    tails = hot.withColumn("_recency", F.dense_rank().over(newest_first)).where(F.col("_recency") <= depth).distinct()
+    newest_first = Window.partitionBy(*slicing.keys, SLICE).orderBy(*map(F.desc, slicing.order))
+    whole_slice = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = hot.withColumns(
+        {"_recency": F.dense_rank().over(newest_first)} | {name: F.max(name).over(whole_slice) for name in maxima}
+    )
+    # At most `depth` different rows per slice are left, so a key's tails fit one task.
+    tails = ranked.where(F.col("_recency") <= depth).distinct()
 
     whole_key = Window.partitionBy(*slicing.keys).orderBy(*slicing.order)
-    if maxima:
-        # One row per slice of a split key: at most two per cut.
-        slice_maxima = hot.groupBy(*place).agg(*[F.max(name).alias(name) for name in maxima])
-        tails = tails.drop(*maxima).join(F.broadcast(slice_maxima), place)
     tails = slicing.with_last_slice(tails, "_last").withColumns(
         {"_until": F.coalesce(F.lead(SLICE, depth).over(whole_key), "_last")}
         | {name: F.max(name).over(whole_key) for name in maxima}

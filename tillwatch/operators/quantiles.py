@@ -24,8 +24,8 @@ def distribution(
     `rows_at` counts the rows with that value, `rows_through` those at or below it and `rows_total`
     all of the key's rows. `counters` are further named aggregates per value, accumulated in the same way.
 
-    Rows known to have no copies are computed only once and tallied before any shuffle. `needed` lets
-    `running` leave out stretches of the sorted rows.
+    Rows known to have no copies are computed only once and tallied before any shuffle. With `needed`,
+    only the values are returned whose positions among the sorted rows meet it; see `running`.
     """
     counts = {"rows": F.count("*"), **(counters or {})}
     tally = [count.alias(f"{name}_at") for name, count in counts.items()]

@@ -12,7 +12,7 @@ _BEFORE = (Window.unboundedPreceding, -1)
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-# Leaving slices out takes another read of the input, which only pays where there are many of them.
+# Dropping slices before their sort takes another read, which pays only for many of them. The result is the same.
 _MIN_CUTS_TO_SPARE = 12
 
 
@@ -33,11 +33,26 @@ def running(
     Each slice is scanned by its own window. What the other slices add comes from a summary with one
     row per slice of a split key: at most two per cut, so it is safe to broadcast.
 
-    A caller that goes on to keep only some positions can spare the other slices their sort. The first
-    of `sums` must then count positions, and `needed` is a condition on the `first` and `last` position
-    in a slice and on the key's `n_rows`. Slices that fail it may be left out.
+    With `needed`, only the rows that meet it are returned, and slices without such rows are spared their
+    sort. The first of `sums` and of `totals` must then count positions, and `needed` is a condition on the
+    `first` and `last` position that a row or a slice takes up, and on the key's `n_rows`.
     """
-    sums, totals, earlier_maxima = sums or {}, totals or {}, earlier_maxima or {}
+    rows = _running(sliced, slicing, sums or {}, totals or {}, earlier_maxima or {}, needed)
+    if needed is None:
+        return rows
+    (position, size), total = next(iter(sums.items())), next(iter(totals))
+    spans = {"first": F.col(position) - size + 1, "last": F.col(position), "n_rows": F.col(total)}
+    return rows.withColumns(spans).where(needed).select(rows.columns)
+
+
+def _running(
+    sliced: DataFrame,
+    slicing: Slicing,
+    sums: Mapping[str, Column],
+    totals: Mapping[str, Column],
+    earlier_maxima: Mapping[str, Column],
+    needed: Column | None,
+) -> DataFrame:
     added = {name: F.sum(value) for name, value in {**sums, **totals}.items()}
     greatest = {name: F.max(value) for name, value in earlier_maxima.items()}
 

@@ -47,6 +47,7 @@ class Slicing:
 
     There are at most `MAX_SLICES` cuts. `crowded` says that a slice's worth of rows agree in both
     keys and order, so that no cut can part them and they must be combined before the shuffle.
+    `split_values` are the values that the first key column has in the keys with cuts.
     """
 
     keys: tuple[str, ...]
@@ -54,6 +55,7 @@ class Slicing:
     point_type: StructType
     cuts: tuple[tuple, ...]
     crowded: bool
+    split_values: tuple
 
     @property
     def window(self) -> WindowSpec:
@@ -61,10 +63,13 @@ class Slicing:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     def is_split(self) -> Column:
-        """True for the rows of keys that have cuts."""
+        """True for the rows of keys that have cuts. The test of the first column is one that a scan can use."""
         if not self.keys:
             return F.lit(True)
-        return _key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
+        first = F.col(self.keys[0])
+        is_listed = first.isin([value for value in self.split_values if value is not None])
+        has_cuts = _key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
+        return (is_listed | first.isNull() if None in self.split_values else is_listed) & has_cuts
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number: how many cuts lie at or before the row."""
@@ -119,7 +124,10 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
 
 def plan_slices_for_each(rows: DataFrame, key_sets: Sequence[Sequence[str]], order: Sequence[str]) -> list[Slicing]:
     """`plan_slices` for several groupings of the same rows, still from one pass."""
-    points = rows.select(*[_point(keys, order).alias(f"point_{no}") for no, keys in enumerate(key_sets)])
+    points = rows.select(
+        *[_point(keys, order).alias(f"point_{no}") for no, keys in enumerate(key_sets)],
+        *[F.col(keys[0]).alias(f"value_{no}") for no, keys in enumerate(key_sets) if keys],
+    )
     sample = _bounded_sample(points)
     slicings = []
     for no, keys in enumerate(key_sets):
@@ -129,7 +137,9 @@ def plan_slices_for_each(rows: DataFrame, key_sets: Sequence[Sequence[str]], ord
         if not keys and not cuts:
             # Spark drops a constant partition key; one cut keeps the plan the same at every size.
             cuts = (line[len(line) // 2] if line else (0,) * (1 + len(order)),)
-        slicings.append(Slicing(tuple(keys), tuple(order), points.schema[no].dataType, cuts, crowded))
+        split = {cut[0] for cut in cuts} if keys else set()
+        values = tuple(dict.fromkeys(row[f"value_{no}"] for row in sample if row[no][0] in split))
+        slicings.append(Slicing(tuple(keys), tuple(order), points.schema[no].dataType, cuts, crowded, values))
     return slicings
 
 
