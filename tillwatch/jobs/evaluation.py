@@ -28,11 +28,16 @@ def read_metrics(spark: SparkSession, artifacts: str) -> DataFrame:
 
 
 def save_evaluation(scores: DataFrame, output: str, alert_budget: float = ALERT_BUDGET) -> DataFrame:
-    """Write `metrics.json`, `pr_curve`, `calibration` and the distinct `scores`, which are returned."""
+    """Write `metrics.json`, `pr_curve`, `calibration` and the distinct `scores`, which are returned.
+
+    The rows are shuffled once, to drop copies and rank them. Everything else is read off those ranks, and shuffles
+    only tallies per different score.
+    """
     spark = scores.sparkSession
+    ranks = materialize(ranked(scores, keep=["ts"]))
 
     def save_curves() -> None:
-        values = materialize(score_distribution(scores))
+        values = materialize(score_distribution(ranks, has_copies=False))
         run_together(
             spark,
             lambda: write_table(curves.pr_curve(values), f"{output}/pr_curve"),
@@ -41,8 +46,8 @@ def save_evaluation(scores: DataFrame, output: str, alert_budget: float = ALERT_
 
     saved_scores, *_ = run_together(
         spark,
-        lambda: write_and_read(scores.distinct(), f"{output}/scores"),
-        lambda: write_document(evaluate(ranked(scores), budget=alert_budget), f"{output}/metrics.json"),
+        lambda: write_and_read(ranks.select(scores.columns), f"{output}/scores"),
+        lambda: write_document(evaluate(ranks, budget=alert_budget), f"{output}/metrics.json"),
         save_curves,
     )
     return saved_scores
