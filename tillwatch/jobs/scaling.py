@@ -1,10 +1,12 @@
 """Measuring how the table build scales, and publishing such measurements."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.jobs.offline_table import build_from
-from tillwatch.monitoring.memory import executor_peak_mb
+from tillwatch.monitoring.memory import with_peak_mb
 from tillwatch.monitoring.throughput import scaling_table
 from tillwatch.schema import INGEST_RUN_SCHEMA
 from tillwatch.sources.payments import read_transactions
@@ -31,8 +33,9 @@ def measure_scaling(
 
     readings = []
     for run_id, last_id in enumerate(last_ids, start=1):
-        built = build_from(rows.where(F.col("event_id") <= last_id), f"{output}/builds/{run_id}", chunk_rows)
-        measured = (built.n_events, built.n_fraud, built.elapsed_sec, built.n_tracked_users, executor_peak_mb(spark))
+        build = partial(build_from, rows.where(F.col("event_id") <= last_id), f"{output}/builds/{run_id}", chunk_rows)
+        built, peak_mb = with_peak_mb(spark, build)
+        measured = (built.n_events, built.n_fraud, built.elapsed_sec, built.n_tracked_users, peak_mb)
         readings.append((run_id, *measured, chunk_rows))
     write_table(summary_table(spark, readings, INGEST_RUN_SCHEMA), f"{output}/runs")
     return publish_scaling(spark, f"{output}/runs", output)

@@ -1,36 +1,57 @@
-"""Peak memory of the executors, as Linux accounts for it."""
+"""The memory that executors take for a piece of work, Python workers included, as Linux accounts for it."""
 
 import os
 import sys
-from collections.abc import Iterable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The JVM hands freed heap back in the background.
+_RELEASE_SEC = 0.5
 
-def executor_peak_mb(spark: SparkSession) -> float | None:
-    """The greatest resident size that an executor's JVM has had since it started; None off Linux."""
+
+def with_peak_mb[T](spark: SparkSession, work: Callable[[], T]) -> tuple[T, float | None]:
+    """The result of `work`, and the resident size that the largest executor reached for it; None off Linux.
+
+    A full collection beforehand makes each JVM hand back the heap that earlier work left. It then keeps what it takes
+    until the next one, so its size right after the work is that work's high-water mark.
+    """
+    _one_row_per_core(spark).select(F.java_method(F.lit("java.lang.System"), F.lit("gc"))).collect()
+    time.sleep(_RELEASE_SEC)
+    result = work()
+    return result, _one_row_per_core(spark).mapInArrow(_probe, "mb double").agg(F.max("mb")).first()[0]
+
+
+def _one_row_per_core(spark: SparkSession) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
-    readings = spark.range(cores, numPartitions=cores).mapInArrow(_probe, "peak_mb double")
-    return readings.agg(F.max("peak_mb")).first()[0]
+    return spark.range(cores, numPartitions=cores)
 
 
 def _probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _ in batches:
-        yield pa.record_batch({"peak_mb": pa.array([_parent_jvm_peak_mb()], pa.float64())})
+        yield pa.record_batch({"mb": pa.array([_executor_mb()], pa.float64())})
+
+
+def _executor_mb() -> float | None:
+    """The private resident memory of the JVM above this process and of all processes below that."""
+    processes = {}
+    for path in Path("/proc").glob("[0-9]*/status"):
+        with suppress(OSError):
+            fields = (line.split() for line in path.read_text(errors="replace").splitlines())
+            processes[path.parent.name] = {words[0]: words[1] for words in fields if len(words) > 1}
 
+    def lineage(pid: str) -> list[str]:
+        return [pid, *lineage(processes[pid]["PPid:"])] if pid in processes else []
 
-def _parent_jvm_peak_mb() -> float | None:
-    process = Path(f"/proc/{os.getppid()}/status")
-    while process.exists():
-        status = {name: values for name, *values in map(str.split, process.read_text().splitlines())}
-        if status["Name:"] == ["java"] and "VmHWM:" in status:
-            return int(status["VmHWM:"][0]) / 1024
-        process = Path(f"/proc/{status['PPid:'][0]}/status")
-    return None
+    jvm = next((pid for pid in lineage(str(os.getpid())) if processes[pid]["Name:"] == "java"), None)
+    sizes = [int(status.get("RssAnon:", 0)) for pid, status in processes.items() if jvm in lineage(pid)]
+    return sum(sizes) / 1024 if sizes else None
 
 
 # Tasks carry this code with them, so executors need not have the package installed.
