@@ -26,7 +26,7 @@ def test_options_reach_the_job(spark, tmp_path, capsys):
 def test_options_reach_groups_of_settings(spark, tmp_path, capsys):
     deliver(tmp_path / "source", [payment(1, START), payment(2, START + 1, lat=40.1)])
     folders = [f"--{name}={tmp_path / name}" for name in ("source", "output", "checkpoint")]
-    cli.main(["stream-alerts", *folders, "--jump-km=10", "--state-store"])
+    cli.main(["stream-alerts", *folders, "--jump-km=10"])
     assert "[geo_impossible]" in capsys.readouterr().out
 
 

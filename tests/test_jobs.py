@@ -2,27 +2,33 @@
 
 import json
 import math
+from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, awkward_payments, records, run_sql, write_rows
+from tests.support import assert_same_rows, awkward_payments, payment, records, run_sql, write_rows
+from tillwatch.features.definitions import HistoryLimits
 from tillwatch.features.store import StateTables
-from tillwatch.jobs import feed
-from tillwatch.jobs.dashboard import build_dashboard, record_operations
-from tillwatch.jobs.evaluation import evaluate_score_log
+from tillwatch.jobs import backfill, feed
+from tillwatch.jobs.dashboard import build_dashboard, record_operations, report_run
+from tillwatch.jobs.evaluation import evaluate_score_log, save_evaluation
 from tillwatch.jobs.full_run import run_everything
+from tillwatch.jobs.history_study import study_history_lengths
 from tillwatch.jobs.offline_table import audit_offline_table, build_offline_table, read_offline_table, table_path
 from tillwatch.jobs.results import read_results, write_results
 from tillwatch.jobs.scaling import measure_scaling
 from tillwatch.jobs.serving import serve_requests, warm_state
-from tillwatch.model.boosting import Boosting, load_model, with_score
+from tillwatch.model.boosting import Boosting, with_score
+from tillwatch.model.registry import load_model
+from tillwatch.monitoring.memory import with_peak_mb
 from tillwatch.plans import evaluation_sql, operations_sql, state_sql, training_sql
-from tillwatch.schema import FEED_SCHEMA, SCORE_LOG_SCHEMA
+from tillwatch.schema import FEATURE_NAMES, FEED_SCHEMA, SCORE_LOG_SCHEMA
 from tillwatch.sources import files
 
 FLOAT_TOLERANCE = 1e-6
@@ -114,8 +120,8 @@ def artifacts(spark, data_dir, tmp_path_factory) -> Path:
     """The output of a full run that replaced an earlier one with other settings."""
     output = tmp_path_factory.mktemp("run")
     paths = f"{data_dir}/card_txns.parquet", f"{data_dir}/auth_requests.parquet", str(output)
-    run_everything(spark, *paths, test_share=0.5, importance_rows=100, settings=Boosting(max_trees=1))
-    run_everything(spark, *paths)
+    run_everything(spark, *paths, test_share=0.5, settings=Boosting(max_trees=1), serving_batches=1)
+    run_everything(spark, *paths, settings=Boosting(max_trees=3), serving_batches=2)
     return output
 
 
@@ -136,7 +142,8 @@ def test_full_run_writes_one_results_document(spark, data_dir, artifacts):
 def test_served_scores_are_the_saved_models_for_the_looked_up_features(spark, data_dir, artifacts):
     served = spark.read.parquet(f"{artifacts}/served")
     assert_same_rows(served, run_sql(state_sql.FROZEN_LOOKUPS, data_dir).to_pylist(), FLOAT_TOLERANCE)
-    assert_same_rows(served, records(with_score(served.drop("score"), load_model(f"{artifacts}/model"))), tolerance=0)
+    model = load_model(spark, f"{artifacts}/model")
+    assert_same_rows(served, records(with_score(served.drop("score"), model)), tolerance=0)
 
 
 def test_serving_refuses_a_folder_without_state(spark, data_dir, artifacts, tmp_path):
@@ -145,12 +152,89 @@ def test_serving_refuses_a_folder_without_state(spark, data_dir, artifacts, tmp_
         serve_requests(spark, requests, f"{tmp_path}/none", f"{artifacts}/model", str(tmp_path))
 
 
-def test_the_dashboard_reads_a_full_run(spark, artifacts, tmp_path):
-    (headline,) = records(build_dashboard(spark, str(artifacts), str(tmp_path)))
-    assert headline["n_events"] > 0 and headline["throughput_eps"] > 0
-    sizes = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.iterdir()}
-    assert sizes["score_histogram"] == 59 and sizes["latency_breakdown"] == 6 and sizes["precision_budget_curve"] == 40
-    assert len(sizes) == 7 and all(sizes.values())
+def test_the_report_of_a_full_run_has_every_figure(spark, artifacts, tmp_path):
+    (run,) = records(report_run(spark, str(artifacts), str(tmp_path)))
+    tables = {path.name: pq.read_table(path).to_pylist() for path in tmp_path.iterdir()}
+    assert len(tables) == 9 and all(tables.values())
+    assert [len(tables[name]) for name in ("score_histogram", "precision_budget_curve", "top_features")] == [59, 40, 12]
+    assert None not in [*run.values(), *tables["headline"][0].values()]
+
+    delays = {f"{row['stage']}_p{row['percentile']}_ms": row["ms"] for row in tables["latency_breakdown"]}
+    assert len(delays) == 6 and all(0 < ms == run[name] for name, ms in delays.items())
+    assert run["e2e_p99_ms"] >= run["e2e_p50_ms"] >= max(run["feat_p50_ms"], run["score_p50_ms"])
+    assert run["n_served"] == pq.read_table(artifacts / "timings").num_rows
+    assert run["events_per_sec"] == pytest.approx(run["n_events"] / run["build_sec"])
+
+
+def test_an_evaluation_reads_its_rows_for_one_sample_and_one_shuffle(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    log = spark.range(500).selectExpr("id AS event_id", "'m' AS model_name", "id % 2 AS is_fraud", "id / 500 AS score")
+    save_evaluation(log.to(SCORE_LOG_SCHEMA).mapInArrow(counted, SCORE_LOG_SCHEMA), str(tmp_path))
+    assert rows_read.value == 2 * 500
+
+
+def test_late_events_restate_what_follows_them_and_leave_other_days_alone(spark, tmp_path):
+    day, table = 86_400.0, tmp_path / "table"
+    stored = [
+        payment(1, 0.5 * day),
+        payment(2, 1.5 * day, user_id=2),
+        payment(4, 1.5 * day + 3600, user_id=2, is_fraud=1),
+        payment(5, 1.5 * day + 3601, user_id=2),
+        payment(6, 2.5 * day, user_id=2, merchant_id=2),
+        payment(7, 3.5 * day, merchant_id=2, is_fraud=-1),
+    ]
+    late = payment(3, 1.5 * day, amount=70.0)
+    new = [late, late, stored[0] | {"amount": 1.0}, payment(9, math.nan)]
+    paths = write_rows(tmp_path / "stored.parquet", stored), write_rows(tmp_path / "new.parquet", new), str(table)
+    backfill.start_dated_table(spark, paths[0], paths[2])
+    files_before = set(table.glob("event_day=*/*.parquet"))
+
+    actions = ["kept", "kept", "inserted", "restated", "kept", "kept", "restated"]
+    features = brute_force.all_features([*stored[:2], late, *stored[2:]])
+    labels = [0, 0, 0, 1, 0, 0, None]
+    expected = [row | {"action": action, "is_fraud": label} for row, action, label in zip(features, actions, labels)]
+    for _ in range(2):
+        report = {(str(row[0]), *row[1:]) for row in backfill.backfill(spark, *paths).collect()}
+        assert report == {("1970-01-02", 1, 1), ("1970-01-04", 0, 1)}
+        assert_same_rows(backfill.read_dated_table(spark, paths[2]), expected, FLOAT_TOLERANCE)
+    untouched = {path.parent.name for path in files_before if path.exists()}
+    assert untouched == {"event_day=1970-01-01", "event_day=1970-01-03"}
+
+
+def test_history_lengths_are_compared_and_saved_with_their_state(spark, tmp_path):
+    rows = awkward_payments(120)
+    source = write_rows(tmp_path / "t.parquet", rows)
+    study = study_history_lengths(spark, source, str(tmp_path), shorter=2, usual=8, longer=256)
+
+    def floats(length: int, name: str) -> np.ndarray:
+        return np.float32([row[name] for row in tables[length]]).astype(float)
+
+    tables = {length: brute_force.all_features(rows, (length, 128)) for length in (2, 8, 256)}
+    per_user = Counter(row["user_id"] for row in rows).values()
+    expected = [
+        {
+            "max_events_per_user": length,
+            "feature": name,
+            "n_events": 120,
+            "n_state_entries": sum(min(count, length) for count in per_user),
+            "mean_abs_value": np.abs(floats(length, name)).mean(),
+            "mean_abs_diff": np.abs(floats(length, name) - floats(8, name)).mean(),
+        }
+        for length in tables
+        for name in FEATURE_NAMES
+    ]
+    assert_same_rows(study, expected, FLOAT_TOLERANCE)
+
+    feed.start_event_table(spark, source, f"{tmp_path}/events")
+    assert feed.refresh_state(spark, f"{tmp_path}/events", f"{tmp_path}/length=2/state", HistoryLimits(2)) == []
+    with pytest.raises(ValueError, match="cannot be continued"):
+        feed.refresh_state(spark, f"{tmp_path}/events", f"{tmp_path}/length=2/state")
 
 
 def test_recording_operations_keeps_the_other_results(spark, data_dir, tmp_path):
@@ -171,3 +255,12 @@ def test_scaling_is_measured_up_to_the_whole_table(spark, tmp_path):
     assert sorted(run["events"] for run in runs) == [200, 400]
     assert all(run["elapsed_sec"] > 0 and run["hours_per_billion"] > 0 for run in runs)
     assert not Path("/proc").exists() or all(run["rss_mb"] > 100 for run in runs)
+
+
+@pytest.mark.skipif(not Path("/proc").exists(), reason="memory is read from Linux's accounts")
+def test_small_work_after_large_work_reports_less_memory(spark):
+    def work(megabytes: int):
+        return spark.range(2, numPartitions=2).selectExpr(f"hash(repeat(string(id), {megabytes << 20}))").collect
+
+    (_, large_mb), (_, small_mb) = with_peak_mb(spark, work(700)), with_peak_mb(spark, work(1))
+    assert small_mb < large_mb - 300

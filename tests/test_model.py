@@ -1,6 +1,9 @@
 """Training, saving and studying models, judged on held-out rows."""
 
 import math
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +13,11 @@ from tillwatch import FEATURE_NAMES
 from tillwatch.evaluation.metrics import quality_gate, ranking_quality
 from tillwatch.evaluation.ranking import ranked, score_distribution
 from tillwatch.jobs import training
-from tillwatch.model import boosting, split
+from tillwatch.jobs.promotion import retrain_and_promote
+from tillwatch.model import boosting, registry, split
 from tillwatch.model.boosting import Boosting
 from tillwatch.plans import evaluation_sql, rules_sql, training_sql
 from tillwatch.plans.prerequisites import built_table
-from tillwatch.plans.training import held_out_scores
 
 FEW_TREES = Boosting(max_trees=4)
 
@@ -34,10 +37,57 @@ def trained(spark, table, tmp_path_factory) -> training.Trained:
     return training.train_model(spark, table, str(tmp_path_factory.mktemp("model")), settings=FEW_TREES)
 
 
-def test_the_default_model_clears_every_release_limit(spark, sample_data):
-    scores = held_out_scores(spark, str(sample_data / "sf0.1"))
-    (verdict,) = records(quality_gate(ranked(scores, keys=[]), keys=[]))
+@pytest.fixture(scope="module")
+def large_table(spark, sample_data, tmp_path_factory) -> str:
+    return built_table(spark, str(sample_data / "sf0.1"), str(tmp_path_factory.mktemp("large")))
+
+
+def test_the_default_model_clears_every_release_limit_and_beats_the_rules(spark, sample_data, large_table, tmp_path):
+    trained = training.train_model(spark, large_table, str(tmp_path))
+    (verdict,) = records(quality_gate(ranked(trained.test_scores(), keys=[]), keys=[]))
     assert all(verdict.values()), verdict
+    (both,) = records(training.compare_with_rules(trained, f"{sample_data}/sf0.1/card_txns.parquet", str(tmp_path)))
+    assert both["model_pr_auc"] > both["rule_pr_auc"]
+
+
+def test_every_backtest_fold_clears_its_floors_even_with_few_trees(spark, large_table, tmp_path):
+    for fold in records(training.backtest(spark, large_table, str(tmp_path), settings=Boosting(max_trees=6))):
+        assert min(fold["train_fraud"], fold["test_fraud"]) >= 100
+        assert fold["pr_auc"] > 10 * fold["test_fraud"] / fold["test_rows"] and fold["roc_auc"] > 0.9
+
+
+def test_the_number_of_cores_does_not_reach_the_model(spark, large_table, tmp_path, monkeypatch):
+    trained = training.train_model(spark, large_table, f"{tmp_path}/here", settings=Boosting(max_trees=2))
+    assert registry.load_record(spark, trained.model_path).train_rows > 100_000
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", "--master local[1] pyspark-shell")
+    command = ["-m", "tillwatch", "train", f"--table={large_table}", f"--output={tmp_path}/there", "--max-trees=2"]
+    subprocess.run([sys.executable, *command], cwd=Path(__file__).parents[1], check=True, timeout=600)
+    elsewhere = registry.load_model(spark, f"{tmp_path}/there/model")
+    both = boosting.with_score(boosting.with_score(trained.test, trained.model), elsewhere, "other")
+    assert both.where("score != other").count() == 0
+
+
+def test_a_bound_on_the_fit_keeps_the_frauds_and_the_weight_of_each_class(trained):
+    n_rows, n_fraud = split.class_sizes(trained.test)
+    drawn = boosting.training_set(trained.test, Boosting(max_fit_rows=1000))
+    honest, frauds = drawn.rows.groupBy("is_fraud").agg(F.count("*"), F.sum("weight")).orderBy("is_fraud").collect()
+    assert drawn.n_fit + drawn.n_validation == n_rows > 4000
+    assert frauds[1:] == pytest.approx((n_fraud, n_rows / 2))
+    assert honest[1:] == pytest.approx((1000 - n_fraud, n_rows / 2), rel=0.1)
+
+
+def test_only_a_better_model_is_promoted(spark, table, tmp_path):
+    serving = training.train_model(spark, table, str(tmp_path), settings=Boosting(max_trees=1, max_depth=1)).model_path
+    # What a promotion leaves behind if it stops halfway.
+    (Path(serving) / "successor=1" / "metadata").mkdir(parents=True)
+
+    def decision() -> list[tuple]:
+        long_steps = Boosting(max_trees=5, learning_rate=0.5)
+        rows = retrain_and_promote(spark, table, serving, f"{tmp_path}/out", settings=long_steps)
+        return sorted(map(tuple, rows.select("role", "n_trees", "passed", "is_served").collect()))
+
+    assert decision() == [("candidate", 5, True, True), ("incumbent", 1, False, False)]
+    assert decision() == [("candidate", 5, True, False), ("incumbent", 5, True, True)]
 
 
 def test_the_loaded_model_scores_like_the_fitted_one(spark, table, trained, tmp_path):
@@ -56,9 +106,9 @@ def test_neither_test_labels_nor_file_layout_reach_the_model(spark, trained, tmp
     assert_same_rows(again.test_scores(), records(trained.test_scores().drop("is_fraud")), tolerance=0)
 
 
-def test_a_model_with_another_feature_order_is_refused(trained):
-    with pytest.raises(boosting.FeatureMismatch):
-        boosting.load_model(trained.model_path, FEATURE_NAMES[::-1])
+def test_a_model_with_another_feature_order_is_refused(spark, trained):
+    with pytest.raises(registry.FeatureMismatch):
+        registry.load_model(spark, trained.model_path, FEATURE_NAMES[::-1])
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -70,7 +120,7 @@ def test_training_needs_both_classes(trained, label):
 def test_infinite_features_can_be_trained_on_and_scored(trained):
     huge = F.when(F.col("amount") > 300, math.inf).otherwise(F.col("amount")).cast("float")
     rows = trained.test.withColumn("amount", huge)
-    model = boosting.fit(boosting.training_set(rows), settings=Boosting(max_trees=1))
+    model, _ = boosting.fit(boosting.training_set(rows), settings=Boosting(max_trees=1))
     assert boosting.with_score(rows, model).where("score BETWEEN 0 AND 1").count() == rows.count()
 
 
@@ -87,27 +137,22 @@ def test_stopping_rule(losses, stop):
     assert boosting.stopping_point(losses, Boosting(patience=2, max_trees=6)) == stop
 
 
-def test_an_early_stop_still_leaves_as_many_trees_as_the_patience(trained):
-    never_better = Boosting(tolerance=10.0, patience=3)
-    assert boosting.fit(boosting.training_set(trained.test), settings=never_better).stages[-1].getNumTrees == 3
-
-
-def test_patient_training_saves_the_model_of_the_best_size(spark, table, trained, tmp_path):
-    settings = Boosting(patience=2, max_trees=14, learning_rate=0.5)
-    curve = records(training.train_patiently(spark, table, str(tmp_path), settings=settings))
-    losses = [step["validation_loss"] for step in curve]
-    (best,) = [step for step in curve if step["is_best"]]
-    assert [step["round_no"] for step in curve] == list(range(1, boosting.stopping_point(losses, settings) + 1))
-    assert best["validation_loss"] == min(losses)
+def test_the_saved_model_is_the_one_that_the_loss_curve_ends_with(spark, table, tmp_path):
+    settings = Boosting(patience=2, max_trees=14, learning_rate=0.8)
+    trained = training.train_model(spark, table, str(tmp_path), settings=settings)
+    curve = records(trained.losses)
+    losses, last = [step["validation_loss"] for step in curve], curve[-1]
+    assert [step["round_no"] for step in curve] == list(range(1, boosting.last_improvement(losses, settings) + 3))
+    assert [step["validation_loss"] for step in curve if step["is_best"]] == [min(losses)]
 
-    model = boosting.load_model(f"{tmp_path}/model")
-    assert model.stages[-1].getNumTrees == best["round_no"]
+    model = registry.load_model(spark, f"{tmp_path}/model")
+    assert model.stages[-1].getNumTrees == len(curve)
     rows = boosting.training_set(trained.table.where(split.is_train(trained.ts_split))).rows
     log_loss = "sum(-weight * ln(if(is_fraud = 1, score, 1 - score))) / sum(weight)"
     measured = boosting.with_score(rows, model).groupBy("is_validation").agg(F.count("*"), F.expr(log_loss))
     assert {held_out: tuple(rest) for held_out, *rest in measured.collect()} == {
-        False: pytest.approx((best["n_fit"], best["fit_loss"]), rel=1e-5),
-        True: pytest.approx((best["n_validation"], best["validation_loss"]), rel=1e-5),
+        False: pytest.approx((last["n_fit"], last["fit_loss"]), rel=1e-5),
+        True: pytest.approx((last["n_validation"], last["validation_loss"]), rel=1e-5),
     }
 
 

@@ -9,7 +9,7 @@ from tests.support import START, assert_same_rows, frame, payment, records, writ
 from tillwatch.jobs.validation import validate_transactions
 from tillwatch.schema import FEED_SCHEMA, LONG, REQUEST_SCHEMA, STRING, layout
 from tillwatch.sources import feed
-from tillwatch.sources.batches import BatchTable, KeyedTable
+from tillwatch.sources.batches import SEED_BATCH, BatchTable, KeyedTable
 from tillwatch.sources.payments import accepted, read_transactions
 from tillwatch.sources.tables import SchemaMismatch
 
@@ -120,13 +120,33 @@ def test_an_unfinished_batch_is_invisible_and_a_rewritten_one_replaced(spark, tm
     assert dict(table.read().collect()) == {"a": 2}
 
 
-def test_upserts_survive_compaction_and_expiry(spark, tmp_path):
-    table = KeyedTable(BatchTable(spark, str(tmp_path), PAIRS), ["key"], compact_every=3)
+def test_upserts_survive_merging_and_expiry(spark, tmp_path):
+    table = KeyedTable(BatchTable(spark, str(tmp_path), PAIRS), ["key"], fan_in=2)
+    table.upsert(pairs(spark, {"seed": -1, "c": -1}), SEED_BATCH)
     changes = [{"a": 0, "b": 0, None: 0}, {"a": 1}, {"c": 2}, {"a": 3, None: 3}, {"b": 4}]
     for batch, changed in enumerate(changes):
         table.upsert(pairs(spark, changed), batch)
 
-    assert dict(table.read(before=2).collect()) == {"a": 1, "b": 0, None: 0}
-    assert table.changes.read([3]).count() == 4
-    assert dict(table.read().collect()) == {"a": 3, "b": 4, "c": 2, None: 3}
-    assert all("batch=3" in path or "batch=4" in path for path in table.read().inputFiles())
+    assert dict(table.read(before=2).collect()) == {"seed": -1, "a": 1, "b": 0, "c": -1, None: 0}
+    table.expire(4)
+    assert table.changes.batches() == [SEED_BATCH, 3, 4]
+    assert dict(table.read().collect()) == {"seed": -1, "a": 3, "b": 4, "c": 2, None: 3}
+
+
+def test_a_table_expires_only_what_it_wrote_itself(spark, tmp_path):
+    BatchTable(spark, str(tmp_path), PAIRS).write(pairs(spark, {"a": 1}), 0)
+    later_run = BatchTable(spark, str(tmp_path), PAIRS)
+    later_run.write(pairs(spark, {"a": 2}), 1)
+    later_run.expire(keep=[])
+    assert later_run.batches() == [0]
+
+
+def test_forty_upserts_leave_few_folders(spark, tmp_path):
+    table, sizes = KeyedTable(BatchTable(spark, str(tmp_path), PAIRS), ["key"]), []
+    for batch in range(40):
+        table.upsert(pairs(spark, {str(batch % 7): batch}), batch)
+        table.expire(batch)
+        sizes.append(len(list(tmp_path.iterdir())))
+    # At most three folders of each of the three sizes, and three that are kept for readers.
+    assert max(sizes) <= 12
+    assert dict(table.read().collect()) == {str(batch % 7): batch for batch in range(40)}

@@ -2,6 +2,7 @@
 
 import json
 import math
+import time
 from collections import Counter
 from itertools import accumulate
 
@@ -10,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.support import START, assert_same_rows, awkward_payments, deliver, payment, records, write_rows
+from tillwatch.features.definitions import HistoryLimits
+from tillwatch.features.store import StateTables
 from tillwatch.jobs.feed import start_event_table
 from tillwatch.jobs.offline_table import build_offline_table, table_path
 from tillwatch.jobs.serving import serve_requests, warm_state
@@ -18,9 +21,9 @@ from tillwatch.model.boosting import Boosting, with_score
 from tillwatch.schema import FEED_SCHEMA, LATENCY_LOG_SCHEMA, REQUEST_SCHEMA
 from tillwatch.sources.batches import BatchTable, KeyedTable
 from tillwatch.sources.tables import SchemaMismatch
-from tillwatch.streaming import features, feed, serving, totals
+from tillwatch.streaming import features, feed, forgetting, replay, serving, totals
 from tillwatch.streaming.arrivals import read_progress
-from tillwatch.streaming.runner import Pace, query_checkpoint
+from tillwatch.streaming.runner import Pace, query_checkpoint, read_stream, run_batches
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 ROWS = awkward_payments(450)
@@ -42,9 +45,9 @@ def through_a_stop(monkeypatch):
     """Run a stream that fails after writing its second batch but before committing it, then run it again."""
     write = BatchTable.write
 
-    def write_then_fail(table, rows, batch):
-        write(table, rows, batch)
-        if batch == 1:
+    def write_then_fail(table, rows, batch, *options):
+        write(table, rows, batch, *options)
+        if batch == 1 and not table.path.endswith(("waiting", "too_late", "quarantine")):
             raise InterruptedError
 
     def run(start_stream):
@@ -62,27 +65,26 @@ def deliver_with_copies(source, rows=ROWS) -> None:
         deliver(source, rows[start : start + 150][::-1] + rows[: start + 150 : 9])
 
 
-@pytest.mark.parametrize("state_store", [False, True])
-def test_offline_table(spark, source, places, through_a_stop, state_store):
+def test_offline_table(spark, source, places, through_a_stop):
     deliver(source, [payment(10**15, START, amount=-3.0)])
     deliver_with_copies(source)
-    table = through_a_stop(lambda: features.stream_offline_table(spark, str(source), *places, state_store))
+    table = through_a_stop(lambda: features.stream_offline_table(spark, str(source), *places))
     assert_same_rows(table, brute_force.all_features(ROWS), tolerance=1e-6)
 
-    progress = read_progress(spark, places[1], batch=3)
+    progress = read_progress(spark, places[0], batch=3)
+    assert progress.rows_behind == len(ROWS[:300:9])
     assert (progress.events_so_far, progress.fraud_so_far) == (450, sum(row["is_fraud"] == 1 for row in ROWS))
     set_aside = Counter(row["status"] for row in records(spark.read.parquet(f"{places[0]}/quarantine")))
     assert set_aside == {"bad_amount": 1, "repeat": len(ROWS[:150:9]) + len(ROWS[:300:9])}
     with pytest.raises(ValueError, match="cannot be resumed"):
-        features.stream_offline_table(spark, str(source), *places, not state_store)
+        features.stream_offline_table(spark, str(source), *places, HistoryLimits(per_user=16))
 
 
-@pytest.mark.parametrize("state_store", [False, True])
-def test_a_user_with_more_rows_in_a_batch_than_any_history_holds(spark, source, places, tiny_slices, state_store):
+def test_a_user_with_more_rows_in_a_batch_than_any_history_holds(spark, source, places, tiny_slices):
     rows = [payment(-99, START, user_id=0, amount=5e6), *awkward_payments(900, seed=1, users=2, merchants=1)]
     deliver(source, rows[:700][::-1])
     deliver(source, rows[600:])
-    table = features.stream_offline_table(spark, str(source), *places, state_store)
+    table = features.stream_offline_table(spark, str(source), *places)
     assert_same_rows(table, brute_force.all_features(rows), tolerance=1e-6)
 
 
@@ -105,6 +107,20 @@ def lateness_of(rows: list[dict]) -> list[float]:
     return [clock - ts for clock, ts in zip(accumulate(times, max), times)]
 
 
+def assert_ended_for_good(start_stream, source) -> None:
+    """Neither a restart nor further input touches what a stream published at the end of its input."""
+
+    def published() -> dict:
+        return {path: path.stat().st_mtime_ns for path in (source.parent / "output").rglob("*.parquet")}
+
+    before = published()
+    start_stream()
+    deliver(source, [ROWS[-1] | {"event_id": 10**14, "ts": ROWS[-1]["ts"] - 1}])
+    with pytest.raises(StreamingQueryException, match="StreamEnded"):
+        start_stream()
+    assert published() == before
+
+
 def test_event_time_order_sets_stragglers_aside(spark, source, places, through_a_stop):
     deliver_with_copies(source)
     table = through_a_stop(lambda: features.stream_in_event_time(spark, str(source), *places, end_of_input=True))
@@ -113,6 +129,7 @@ def test_event_time_order_sets_stragglers_aside(spark, source, places, through_a
     assert 600 in lateness_of(ROWS)
     assert_same_rows(table, brute_force.all_features(sorted(kept, key=lambda row: (row["ts"], row["event_id"]))))
     assert_same_rows(spark.read.parquet(f"{places[0]}/too_late"), [row for row in ROWS if row not in kept])
+    assert_ended_for_good(lambda: features.stream_in_event_time(spark, str(source), *places, end_of_input=True), source)
 
 
 def test_requests_wait_for_the_slower_source(spark, source, places, through_a_stop, tmp_path):
@@ -121,14 +138,59 @@ def test_requests_wait_for_the_slower_source(spark, source, places, through_a_st
     for part in (asked[:10], asked[5:100], asked[100:] + asked[:2]):
         deliver(tmp_path / "requests", part, REQUEST_SCHEMA)
 
-    answers = through_a_stop(
-        lambda: serving.stream_lookups(spark, str(source), f"{tmp_path}/requests", *places, end_of_input=True)
-    )
+    def start_stream():
+        return serving.stream_lookups(spark, str(source), f"{tmp_path}/requests", *places, end_of_input=True)
+
+    answers = through_a_stop(start_stream)
     expected = [
         brute_force.features_of(request, [row for row in ROWS if row["event_id"] < request["event_id"]])
         for request in asked
     ]
     assert_same_rows(answers, expected)
+    assert_ended_for_good(start_stream, source)
+
+
+def test_idle_entities_are_forgotten_by_the_streams_clock(spark, source, places, through_a_stop):
+    rows = [payment(-99, START, user_id=77, merchant_id=77), *ROWS]
+    for start in range(0, len(rows), 120):
+        deliver(source, rows[start : start + 120] + rows[:start:9])
+    limit_sec, limits = 3600, HistoryLimits(per_user=5)
+    table = through_a_stop(lambda: forgetting.stream_forgetting(spark, str(source), *places, limit_sec, limits))
+
+    users, merchants, expected = {}, {}, []
+    for row, clock in zip(rows, accumulate((row["ts"] for row in rows), max)):
+        for held in (users, merchants):
+            for key in [key for key, own in held.items() if clock - max(seen["ts"] for seen in own) > limit_sec]:
+                del held[key]
+        pasts = users.setdefault(row["user_id"], []), merchants.setdefault(row["merchant_id"], [])
+        expected.append(brute_force.features_of(row, *pasts, depths=(5, 128)))
+        for past in pasts:
+            past.append(row)
+    assert_same_rows(table, expected)
+
+    tracked = json.loads((source.parent / "output/tracked/3.json").read_text())
+    assert tracked == {"batch": 3, "user": len(users), "merchant": len(merchants)} and 77 not in users
+    assert StateTables(spark, f"{places[1]}/state").read().count() == len(users) + len(merchants)
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        forgetting.stream_forgetting(spark, str(source), *places, limits=limits)
+
+
+def test_alerts_are_raised_once_across_a_stop(spark, source, places, through_a_stop):
+    trips = [payment(no, START + 3600 * no, lat=40.0 if no < 2 else -33.9) for no in range(4)]
+    for part in (trips[:2], trips[1:3], trips[2:]):
+        deliver(source, part)
+    alerts = through_a_stop(lambda: features.stream_alerts(spark, str(source), *places))
+    assert_same_rows(alerts, [{"event_id": 2, "patterns": ["geo_impossible"]}])
+
+
+@pytest.mark.parametrize("rows_per_file", [500_000, 300])
+def test_a_replay_comes_in_ascending_batches(spark, source, places, monkeypatch, rows_per_file):
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", rows_per_file)
+    rows, batches = spark.range(2000).selectExpr("id * 7 % 2000 AS id"), []
+    pace = replay.replay(rows, "id", str(source))
+    stream = read_stream(spark, str(source), rows.schema, pace)
+    run_batches(stream, lambda batch, _: batches.append(sorted(row.id for row in batch.collect())), places[1], pace)
+    assert len(batches) >= 3 and sum(batches, []) == list(range(2000))
 
 
 def test_feed_follows_message_order_from_warm_state(spark, source, places, through_a_stop, tmp_path):
@@ -157,21 +219,37 @@ def trained(spark, tmp_path_factory):
     return train_model(spark, table_path(str(folder)), str(folder), settings=Boosting(max_trees=2, min_leaf_rows=10))
 
 
-def test_online_scores_equal_offline_scores(spark, source, places, trained):
+def test_online_scores_equal_offline_scores(spark, source, places, trained, through_a_stop):
     deliver(source, ROWS[:200])
     deliver(source, ROWS[190:])
-    online = features.stream_scores(spark, str(source), trained.model_path, *places)
+    online = through_a_stop(lambda: features.stream_scores(spark, str(source), trained.model_path, *places))
     assert_same_rows(online, records(with_score(trained.table, trained.model)), tolerance=0)
 
 
-def test_the_serving_stream_answers_like_the_batch_job_and_times_itself(spark, source, places, trained, tmp_path):
+def test_the_serving_stream_answers_like_the_batch_job_and_times_whole_triggers(
+    spark, source, places, trained, tmp_path, monkeypatch
+):
+    step, spent_ms = serving.payment_step, []
+
+    def slow_step(*arguments):
+        started = time.time()
+        time.sleep(1)
+
+        def answer(arrivals):
+            spent_ms.append(1000 * (time.time() - started))
+            arguments[-1](arrivals)
+
+        step(*arguments[:-1], answer)
+
+    monkeypatch.setattr(serving, "payment_step", slow_step)
     state = warm_state(spark, write_rows(tmp_path / "history.parquet", ROWS[:400]), f"{tmp_path}/state").path
     deliver(source, ROWS[400:430], REQUEST_SCHEMA)
     deliver(source, ROWS[425:], REQUEST_SCHEMA)
     (delays,) = records(serving.stream_serving(spark, str(source), state, trained.model_path, *places))
 
     assert (delays["n_requests"], delays["n_batches"]) == (50, 2)
-    assert 0 < delays["feat_p50_ms"] <= delays["feat_p99_ms"] < delays["e2e_p99_ms"] and delays["requests_per_sec"] > 0
+    assert min(spent_ms) < delays["feat_p50_ms"] <= delays["feat_p99_ms"] < delays["e2e_p99_ms"]
+    assert 0 < delays["requests_per_sec"] < 50_000 / sum(spent_ms)
     in_batch = serve_requests(spark, str(source), state, trained.model_path, f"{tmp_path}/batch")
     assert_same_rows(spark.read.parquet(f"{places[0]}/served"), records(in_batch), tolerance=0)
 
@@ -214,7 +292,7 @@ def test_latency_budget_revises_hours_in_any_order(spark, source, places, throug
 
 
 def test_a_stream_keeps_its_early_hours_through_a_compaction(spark, source, places):
-    n_batches = KeyedTable.compact_every + 2
+    n_batches = KeyedTable.fan_in + 2
     calls = [{"call_id": no, "ts": 1200.0 * no, "feat_ms": 1.0, "score_ms": 1.0} for no in range(n_batches)]
     for call in calls:
         deliver(source, [calls[0], call], LATENCY_LOG_SCHEMA)

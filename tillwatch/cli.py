@@ -12,12 +12,26 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwatch.jobs import dashboard, evaluation, feed, full_run, offline_table, scaling, serving, training, validation
+from tillwatch.jobs import (
+    backfill,
+    dashboard,
+    evaluation,
+    feed,
+    full_run,
+    history_study,
+    offline_table,
+    promotion,
+    scaling,
+    serving,
+    training,
+    validation,
+)
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.session import build_session
 from tillwatch.sources.tables import write_and_read
 from tillwatch.streaming import features as feature_streams
 from tillwatch.streaming import feed as feed_stream
+from tillwatch.streaming import forgetting
 from tillwatch.streaming import serving as serving_streams
 from tillwatch.streaming import totals as total_streams
 
@@ -35,11 +49,15 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 
 COMMANDS: Mapping[str, Callable[..., Any]] = {
     "run": full_run.run_everything,
+    "run-and-report": full_run.run_and_report,
     "validate": validation.validate_transactions,
     "build-table": offline_table.build_offline_table,
     "audit-table": offline_table.audit_offline_table,
+    "study-history": history_study.study_history_lengths,
+    "start-dated-table": backfill.start_dated_table,
+    "backfill": backfill.backfill,
     "train": training.train_model,
-    "train-patiently": training.train_patiently,
+    "retrain": promotion.retrain_and_promote,
     "score-table": training.score_table,
     "backtest": training.backtest,
     "ablate": training.ablate,
@@ -52,10 +70,12 @@ COMMANDS: Mapping[str, Callable[..., Any]] = {
     "evaluate": evaluation.evaluate_score_log,
     "record-operations": dashboard.record_operations,
     "dashboard": dashboard.build_dashboard,
+    "report": dashboard.report_run,
     "top-features": training.chart_top_features,
     "measure-scaling": scaling.measure_scaling,
     "publish-scaling": scaling.publish_scaling,
     "stream-table": feature_streams.stream_offline_table,
+    "stream-forgetting": forgetting.stream_forgetting,
     "stream-scores": feature_streams.stream_scores,
     "stream-alerts": feature_streams.stream_alerts,
     "stream-state": feature_streams.stream_state,

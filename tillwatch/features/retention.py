@@ -1,16 +1,17 @@
 """Features when cold users and merchants are forgotten, by idle time or by a cap on their number.
 
-Both policies come down to marking the arrivals at which an entity starts from nothing. Counting the
+All policies come down to marking the arrivals at which an entity starts from nothing. Counting the
 marks gives each arrival an epoch, and histories are then kept per entity and epoch.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.features.definitions import DEFAULT_LIMITS, ENTITIES, HistoryLimits
-from tillwatch.features.state import ARRIVAL_ORDER, STATE_KEY, per_entity
+from tillwatch.features.state import ARRIVAL_ORDER, STATE_KEY, fold_state, per_entity
 from tillwatch.features.vector import featurize
 from tillwatch.functions.clock import DAY
 from tillwatch.operators.lookback import look_back, timeline
@@ -18,10 +19,14 @@ from tillwatch.operators.reuse import with_reuse_distance
 from tillwatch.operators.running import numbered, running
 from tillwatch.operators.slicing import Slicing, plan_slices
 from tillwatch.runtime import materialize
+from tillwatch.schema import DOUBLE, STATE_SCHEMA, layout
 
 IDLE_LIMIT_SEC = 3 * DAY
 MAX_ENTITIES = 250_000
 
+# The state, and the greatest time that it remembers of each entity.
+TIMED_STATE_SCHEMA = layout(STATE_SCHEMA, latest_ts=DOUBLE)
+
 _RESETS = {entity: f"{entity}_resets" for entity in ENTITIES}
 
 
@@ -42,6 +47,36 @@ def features_with_idle_limit(
     return _features_between_resets(events, timed, slicing, is_reset, keep, limits)
 
 
+def forgetting_step(
+    events: DataFrame, past: DataFrame, idle_limit_sec: float, limits: HistoryLimits
+) -> tuple[DataFrame, DataFrame]:
+    """The features of distinct `events` with their `clock`, and the new state of their entities.
+
+    An arrival finds its entity forgotten if the clock is more than `idle_limit_sec` past all that entity's earlier
+    times. `past` is the entities' earlier state, and like the new one it is in `TIMED_STATE_SCHEMA`.
+    """
+    remembered = past.select(*STATE_KEY, F.col("last_event_id").alias("event_id"), F.col("latest_ts").alias("ts"))
+    visits = per_entity(events, "event_id", "ts", "clock").unionByName(remembered, allowMissingColumns=True)
+    slicing = plan_slices(visits, STATE_KEY, ARRIVAL_ORDER)
+    timed = running(slicing.gather(visits), slicing, earlier_maxima={"latest_ts": F.col("ts")})
+    reset = F.when(F.col("clock") - F.col("latest_ts") > idle_limit_sec, 1).otherwise(0)
+    counted = running(timed, slicing, sums={"resets": reset}, totals={"all_resets": reset})
+    fates = materialize(counted.withColumn("lasts", F.col("resets") == F.col("all_resets")))
+
+    arrivals = fates.where(F.isnotnull("clock")).groupBy("event_id").pivot("entity", list(ENTITIES))
+    epochs = arrivals.agg(F.max("resets").alias("resets"), F.max("lasts").alias("lasts"))
+    marked = materialize(events.join(epochs, "event_id"))
+    unbroken = past.join(fates.where(F.isnull("clock") & F.col("lasts")), list(STATE_KEY), "left_semi").to(STATE_SCHEMA)
+
+    def last_epoch(kind: str) -> DataFrame:
+        onto = unbroken.where(F.col("entity") == kind)
+        return fold_state(marked.where(f"{kind}_lasts"), onto=onto, entities=[kind], limits=limits)
+
+    latest = fates.where("lasts").groupBy(*STATE_KEY).agg(F.max("ts").alias("latest_ts"))
+    changed = reduce(DataFrame.union, map(last_epoch, ENTITIES)).join(latest, list(STATE_KEY))
+    return featurize(marked, state=past, limits=limits, epochs=_RESETS), changed
+
+
 def features_with_entity_cap(
     events: DataFrame,
     max_entities: int = MAX_ENTITIES,

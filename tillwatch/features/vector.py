@@ -41,7 +41,7 @@ def featurize(
 
     `payments` are accepted rows, copies allowed, and may be flagged with `timeline`. `order` says which
     of them are earlier. All of `state` is earlier still. `epochs` names, per kind of entity, a column
-    whose change makes the entity start from nothing.
+    whose change makes the entity start from nothing; `state` belongs to epoch 0.
     """
     keys = {
         entity: [f"{entity}_id", *([epochs[entity]] if epochs else [])]
@@ -80,7 +80,8 @@ def _history_facts(
         source = rows.withColumns(maxima)
         if state is not None:
             past = timeline(remembered_arrivals(state, entity, _ERA, source.columns), answered=False)
-            source = source.unionByName(past, allowMissingColumns=True)
+            first_epoch = dict.fromkeys(keys[entity][1:], F.lit(0))
+            source = source.unionByName(past.withColumns(first_epoch), allowMissingColumns=True)
         # Answers carry their facts from pass to pass; rows that are only remembered join each pass anew.
         line = source
         if answers is not None:

@@ -11,6 +11,7 @@ from tillwatch.evaluation.ranking import BY_MODEL, ranked
 from tillwatch.functions.arithmetic import ratio
 from tillwatch.jobs.evaluation import CALIBRATION_SCHEMA, PR_CURVE_SCHEMA, read_metrics
 from tillwatch.jobs.results import read_results, update_results
+from tillwatch.jobs.training import chart_top_features
 from tillwatch.monitoring.latency import PERCENTILE_COLUMNS, latency_report
 from tillwatch.monitoring.traffic import ingest_stats
 from tillwatch.operators.joins import with_key_facts
@@ -70,3 +71,30 @@ def build_dashboard(spark: SparkSession, artifacts: str, output: str) -> DataFra
         return write_and_read(chart(), f"{output}/{name}")
 
     return run_together(spark, *[partial(publish, *named_chart) for named_chart in charts.items()])[0]
+
+
+def report_run(spark: SparkSession, artifacts: str, output: str) -> DataFrame:
+    """The whole report of a full run, from its artifacts alone: the dashboard, `top_features` and `run_headline`.
+
+    Returns the latter, one row on the run's size, its model's quality and its own serving delays.
+    """
+    _, leaders = run_together(
+        spark, lambda: build_dashboard(spark, artifacts, output), lambda: chart_top_features(spark, artifacts, output)
+    )
+    caught = 100 * F.col("metrics.fraud_caught")
+    quality = ("alert_k", "baseline_pr_auc", "pr_auc", "roc_auc", "lift_over_baseline", "fraud_caught")
+    headline = read_results(spark, artifacts).select(
+        "scale.n_events",
+        F.col("latency.n_calls").alias("n_served"),
+        "train.test_rows",
+        "train.test_fraud",
+        *[f"metrics.{name}" for name in quality],
+        (caught / F.col("metrics.alert_k")).alias("alert_precision_pct"),
+        ratio(caught, "train.test_fraud").alias("caught_pct"),
+        F.lit(leaders.where("rank = 1").first()["feature"]).alias("top_feature"),
+        F.col("scale.elapsed_sec").alias("build_sec"),
+        "train.fit_sec",
+        "scale.events_per_sec",
+        *[f"latency.{name}" for name in (*PERCENTILE_COLUMNS, "throughput_eps")],
+    )
+    return write_and_read(headline, f"{output}/run_headline")

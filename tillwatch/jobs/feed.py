@@ -7,6 +7,7 @@ any point without counting an event twice.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.features.definitions import DEFAULT_LIMITS, HistoryLimits
 from tillwatch.features.state import ARRIVAL_ORDER
 from tillwatch.features.store import StateTables
 from tillwatch.features.vector import LABELLED, featurize, offline_rows
@@ -58,9 +59,12 @@ def merge_feed(spark: SparkSession, feed: str, events: str, output: str) -> Data
     return table.read([batch])
 
 
-def refresh_state(spark: SparkSession, events: str, state: str) -> list[int]:
-    """Upsert the state of the users and merchants in the event batches it lacks, and return those batches."""
-    table, tables = event_table(spark, events), StateTables(spark, state).require()
+def refresh_state(spark: SparkSession, events: str, state: str, limits: HistoryLimits = DEFAULT_LIMITS) -> list[int]:
+    """Upsert the state of the users and merchants in the event batches it lacks, and return those batches.
+
+    State that was saved under other history limits is refused.
+    """
+    table, tables = event_table(spark, events), StateTables.saved(spark, state, limits)
     pending = [batch for batch in table.batches() if batch > tables.batches()[-1]]
     for batch in pending:
         arrivals = table.read([batch])
@@ -68,19 +72,21 @@ def refresh_state(spark: SparkSession, events: str, state: str) -> list[int]:
     return pending
 
 
-def extend_offline_table(spark: SparkSession, events: str, state: str, table: str) -> list[int]:
+def extend_offline_table(
+    spark: SparkSession, events: str, state: str, table: str, limits: HistoryLimits = DEFAULT_LIMITS
+) -> list[int]:
     """Append the features of the event batches that the offline table lacks, and return those batches.
 
     Histories come from the saved state, which is brought up to date too, and from the new events alone.
     """
-    refresh_state(spark, events, state)
-    source, tables = event_table(spark, events), StateTables(spark, state)
+    refresh_state(spark, events, state, limits)
+    source, tables = event_table(spark, events), StateTables.saved(spark, state)
     receipts = {batch: f"{table}/_appended/{batch}.json" for batch in source.batches() if batch > 0}
     pending = [batch for batch, receipt in receipts.items() if not files.exists(spark, receipt)]
     for batch in pending:
         arrivals = source.read([batch])
         past = tables.read_for(arrivals, arrivals.count(), before=batch)
-        rows = materialize(offline_rows(featurize(arrivals, keep=LABELLED, state=past)))
+        rows = materialize(offline_rows(featurize(arrivals, keep=LABELLED, state=past, limits=limits)))
         # A run that stopped before its receipt may have appended some of these rows already.
         write_table(not_yet_in(rows, read_offline_table(spark, table)), table, mode="append")
         files.write_note(spark, receipts[batch], {"batch": batch})

@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.evaluation.ranking import ALERT_BUDGET
+from tillwatch.jobs.dashboard import report_run
 from tillwatch.jobs.evaluation import read_metrics, save_evaluation
 from tillwatch.jobs.offline_table import build_offline_table, table_path
 from tillwatch.jobs.results import read_results, write_results
-from tillwatch.jobs.serving import serve_requests, warm_state
+from tillwatch.jobs.serving import warm_state
 from tillwatch.jobs.training import Trained, measure_importance, train_model
 from tillwatch.model.boosting import DEFAULT_BOOSTING, Boosting
 from tillwatch.model.split import TEST_SHARE, split_counts
-from tillwatch.runtime import run_together
+from tillwatch.runtime import new_folder, run_together
 from tillwatch.schema import SCORE_LOG_SCHEMA
+from tillwatch.sources.payments import read_requests, rejected
+from tillwatch.sources.tables import write_table
+from tillwatch.streaming.replay import replay
+from tillwatch.streaming.serving import TIMED_BATCHES, served_tables, stream_serving
 
 MODEL_NAME = "boosted_trees"
 
@@ -27,13 +32,13 @@ def run_everything(
     output: str,
     test_share: float = TEST_SHARE,
     alert_budget: float = ALERT_BUDGET,
-    importance_rows: int | None = None,
     settings: Boosting = DEFAULT_BOOSTING,
+    serving_batches: int = TIMED_BATCHES,
 ) -> DataFrame:
     """Build features, train, evaluate and serve, and return the results document.
 
     Writes the artifacts of each of those jobs, the warm `state` and `results.json`, replacing earlier
-    ones. `importance_rows` asks for a quick estimate of feature importance on a sample of that size.
+    ones. Requests are served in at least `serving_batches` batches, and their delays written to `timings`.
     """
     built = build_offline_table(spark, transactions, output)
     trained, warm_sec = run_together(
@@ -45,7 +50,7 @@ def run_everything(
         spark,
         lambda: split_counts(trained.table, trained.ts_split).first().asDict(),
         lambda: _evaluate(trained, output, alert_budget),
-        lambda: measure_importance(trained, output, importance_rows),
+        lambda: measure_importance(trained, output),
     )
     write_results(
         spark,
@@ -53,7 +58,7 @@ def run_everything(
         scale=asdict(built),
         train=sides | {"fit_sec": trained.fit_sec},
         metrics=metrics,
-        latency=_serve(spark, requests, trained, output) | {"warm_sec": warm_sec},
+        latency=_serve(spark, requests, trained, output, serving_batches) | {"warm_sec": warm_sec},
         config=dict(test_share=test_share, alert_budget=alert_budget, chunk_rows=built.chunk_rows, seed=settings.seed),
     )
     return read_results(spark, output)
@@ -72,10 +77,33 @@ def _warm(spark: SparkSession, transactions: str, output: str) -> float:
     return time.perf_counter() - started
 
 
-def _serve(spark: SparkSession, requests: str, trained: Trained, output: str) -> dict:
-    """Serving runs with nothing beside it, so that its time is its own."""
-    started = time.perf_counter()
-    served = serve_requests(spark, requests, f"{output}/state", trained.model_path, output)
+def _serve(spark: SparkSession, requests: str, trained: Trained, output: str, min_batches: int) -> dict:
+    """Serve the requests as a timed stream, with nothing beside it, so that its delays are its own."""
+    started, rows, scratch = time.perf_counter(), read_requests(spark, requests), new_folder(spark, "serving")
+    pace = replay(rows, "event_id", f"{scratch}/source", min_batches)
+    folders = f"{scratch}/source", f"{output}/state", trained.model_path, scratch, f"{scratch}/checkpoint"
+    delays = stream_serving(spark, *folders, pace)
     serve_sec = time.perf_counter() - started
-    n_calls = served.count()
-    return {"n_calls": n_calls, "serve_sec": serve_sec, "throughput_eps": n_calls / serve_sec}
+    served, timings = served_tables(spark, scratch)
+    measured, *_ = run_together(
+        spark,
+        lambda: delays.first().asDict(),
+        lambda: write_table(served.read(), f"{output}/served"),
+        lambda: write_table(timings.read(), f"{output}/timings"),
+        lambda: write_table(rejected(rows), f"{output}/rejected_requests"),
+    )
+    totals = {"n_calls": measured["n_requests"], "throughput_eps": measured["requests_per_sec"], "serve_sec": serve_sec}
+    return measured | totals
+
+
+def run_and_report(
+    spark: SparkSession,
+    transactions: str,
+    requests: str,
+    artifacts: str,
+    report: str,
+    settings: Boosting = DEFAULT_BOOSTING,
+) -> DataFrame:
+    """Do a full run into `artifacts`, make its report from them in `report`, and return the headline figures."""
+    run_everything(spark, transactions, requests, artifacts, settings=settings)
+    return report_run(spark, artifacts, report)

@@ -14,10 +14,10 @@ from tillwatch.evaluation.ranking import ALERT_BUDGET, alerts, ranked
 from tillwatch.evaluation.rules import flagged
 from tillwatch.functions.rules import risk_score
 from tillwatch.jobs.offline_table import read_offline_table
-from tillwatch.model import boosting, importance, split
+from tillwatch.model import boosting, importance, registry, split
 from tillwatch.model.boosting import DEFAULT_BOOSTING, Boosting
 from tillwatch.model.split import TEST_SHARE
-from tillwatch.runtime import materialize, run_together
+from tillwatch.runtime import run_together
 from tillwatch.schema import BOOLEAN, BYTE, DOUBLE, FEATURE_NAMES, FLOAT, INT, LONG, STRING, layout
 from tillwatch.sources.payments import accepted, read_transactions
 from tillwatch.sources.tables import read_table, summary_table, write_and_read
@@ -40,13 +40,14 @@ _ABLATION = layout(feature_set=STRING, n_features=INT, test_rows=LONG, test_frau
 
 @dataclass(frozen=True)
 class Trained:
-    """A fitted model, where it was saved, and the table and split it came from."""
+    """A fitted model, where it was saved, its loss after each tree, and the table and split it came from."""
 
     model_path: str
     ts_split: float
     fit_sec: float
     model: PipelineModel = field(repr=False)
     table: DataFrame = field(repr=False)
+    losses: DataFrame = field(repr=False)
 
     @property
     def test(self) -> DataFrame:
@@ -73,51 +74,41 @@ def _prepare(
 def train_model(
     spark: SparkSession, table: str, output: str, test_share: float = TEST_SHARE, settings: Boosting = DEFAULT_BOOSTING
 ) -> Trained:
-    """Fit class-balanced boosted trees on the earlier rows of the offline table. Writes `model`."""
-    rows, ts_split, training = _prepare(spark, table, test_share, settings)
-    started = time.perf_counter()
-    model = boosting.fit(training, settings=settings)
-    trained = Trained(f"{output}/model", ts_split, time.perf_counter() - started, model, rows)
-    boosting.save_model(model, trained.model_path)
-    return trained
-
-
-def train_patiently(
-    spark: SparkSession, table: str, output: str, test_share: float = TEST_SHARE, settings: Boosting = DEFAULT_BOOSTING
-) -> DataFrame:
-    """Boost until the validation loss has long stopped falling, and return the loss after each tree.
+    """Fit class-balanced boosted trees on the earlier rows of the offline table.
 
-    Writes `model`, cut back to its best size.
+    Trees are added until the validation loss has long stopped falling. Writes `model`.
     """
-    _, _, training = _prepare(spark, table, test_share, settings)
-    model, curve = boosting.fit_patiently(training, settings)
-    boosting.save_model(model, f"{output}/model")
+    rows, ts_split, training = _prepare(spark, table, test_share, settings)
+    started = time.perf_counter()
+    model, curve = boosting.fit(training, settings=settings)
+    fit_sec, path = time.perf_counter() - started, f"{output}/model"
+    n_rows = training.n_fit + training.n_validation
+    record = registry.TrainingRecord(ts_split, n_rows, training.n_fraud, curve.validation)
+    registry.save_model(spark, model, record, path)
     steps = [
         (size, training.n_fit, training.n_validation, *losses, size == curve.best_size)
-        for size, losses in enumerate(zip(curve.fit, curve.validation), start=1)
+        for size, losses in enumerate(zip(*curve), start=1)
     ]
-    return summary_table(spark, steps, _CURVE)
+    return Trained(path, ts_split, fit_sec, model, rows, summary_table(spark, steps, _CURVE))
 
 
 def score_table(spark: SparkSession, table: str, model: str, output: str) -> DataFrame:
     """Score every row of an offline table with a saved model. Writes `scores`."""
-    return write_and_read(_scores_of(read_offline_table(spark, table), boosting.load_model(model)), f"{output}/scores")
+    scores = _scores_of(read_offline_table(spark, table), registry.load_model(spark, model))
+    return write_and_read(scores, f"{output}/scores")
 
 
 def check_saved_model(trained: Trained, output: str) -> DataFrame:
     """Score the whole table with the model as fitted and as loaded from its folder. Writes `rescored`."""
     as_fitted = boosting.with_score(trained.table, trained.model, "fitted_score")
-    both = boosting.with_score(as_fitted, boosting.load_model(trained.model_path))
+    both = boosting.with_score(as_fitted, registry.load_model(trained.table.sparkSession, trained.model_path))
     rescored = both.select("event_id", "is_fraud", split.split_name(trained.ts_split), "fitted_score", "score")
     return write_and_read(rescored, f"{output}/rescored")
 
 
-def measure_importance(trained: Trained, output: str, max_rows: int | None = None) -> DataFrame:
-    """Permutation importance on all test rows, or on a sample of `max_rows`. Writes `importance`."""
-    test = trained.test
-    if max_rows is not None:
-        test = materialize(importance.samples(test, [max_rows]))
-    return write_and_read(importance.permutation_importance(test, trained.model), f"{output}/importance")
+def measure_importance(trained: Trained, output: str) -> DataFrame:
+    """Permutation importance on all test rows. Writes `importance`."""
+    return write_and_read(importance.permutation_importance(trained.test, trained.model), f"{output}/importance")
 
 
 def chart_top_features(spark: SparkSession, artifacts: str, output: str) -> DataFrame:
@@ -172,7 +163,8 @@ def backtest(
         train = rows.where(split.is_train(ts_split))
         test = rows.where(split.is_test(ts_split) & split.is_train(times.get(fold + 1)))
         try:
-            quality = _quality_on(test, boosting.fit(boosting.training_set(train, settings), settings=settings), path)
+            model, _ = boosting.fit(boosting.training_set(train, settings), settings=settings)
+            quality = _quality_on(test, model, path)
         except boosting.MissingClass:
             unscored = test.withColumn("score", F.lit(None).cast("float")).select(*TEST_SCORE_SCHEMA.names)
             write_and_read(unscored, path)
@@ -195,7 +187,7 @@ def ablate(
     sizes = split.class_sizes(test)
 
     def run_set(name: str, features: Sequence[str]) -> tuple:
-        model = boosting.fit(training, features, settings)
+        model, _ = boosting.fit(training, features, settings)
         return (name, len(features), *sizes, *_quality_on(test, model, f"{output}/ablation/feature_set={name}"))
 
     results = run_together(spark, *[partial(run_set, *named_set) for named_set in FEATURE_SETS.items()])

@@ -41,9 +41,11 @@ def permutation_importance(
     """One row per feature, in `IMPORTANCE_SCHEMA`.
 
     All trials are scored and ranked in one job. Feature number 0 is the trial that shuffles nothing,
-    which also stands for the features that the model never looks at.
+    which also stands for the features that the model never looks at. A row whose donor gave it the value
+    it had keeps its score without passing through the trees again.
     """
-    scores = with_score(_trials(test, used_features(model), repeats, seed), model)
+    trials = with_score(_trials(with_score(test, model, "own_score"), used_features(model), repeats, seed), model)
+    scores = trials.withColumn("score", F.when(F.col("is_changed"), F.col("score")).otherwise(F.col("own_score")))
     results = ranking_quality(score_distribution(scores, _TRIAL, has_copies=False), _TRIAL).agg(
         F.coalesce(F.max("n_rows"), F.lit(0)).alias("n_rows"),
         F.map_from_entries(F.collect_list(F.struct(F.array(*_TRIAL), "pr_auc"))).alias("by_trial"),
@@ -69,11 +71,14 @@ def _trials(test: DataFrame, features: Sequence[str], repeats: int, seed: int) -
     numbers = {name: no for no, name in enumerate(FEATURE_NAMES, start=1)}
     shuffled = [numbers[name] for name in features]
     to_shuffle = F.when(F.col("repeat_no") == 1, F.lit([0, *shuffled])).otherwise(F.lit(shuffled))
+    differences = F.array(F.lit(False), *[F.col(f"donor.{name}") != F.col(name) for name in FEATURE_NAMES])
     return (
         with_donors(test, FEATURE_NAMES, test.count(), repeats, seed)
+        .withColumn("differences", differences)
         .withColumn("feature_no", F.explode(to_shuffle))
+        .withColumn("is_changed", F.col("differences")[F.col("feature_no")])
         .withColumns({name: F.expr(f"if(feature_no = {numbers[name]}, donor.{name}, {name})") for name in features})
-        .drop("donor")
+        .drop("donor", "differences")
     )
 
 

@@ -61,15 +61,19 @@ def arrival_slice(events: DataFrame, skip_share: float | Fraction, take_share: f
     return taken.select(*events.columns, (F.col("position") - 1).alias("arrival_no"))
 
 
+def with_clock(events: DataFrame, clock: float | None = None) -> DataFrame:
+    """The distinct events with `clock`: the latest time up to their own arrival, starting from the given one."""
+    slicing = plan_slices(events, [], ARRIVAL_ORDER)
+    timed = running(slicing.gather(events).distinct(), slicing, earlier_maxima={"clock": F.col("ts")})
+    return timed.select(*events.columns, F.greatest("clock", F.lit(clock).cast("double"), "ts").alias("clock"))
+
+
 def with_lateness(events: DataFrame, clock: float | None = None) -> DataFrame:
     """The distinct events with `lateness`: the seconds they lag the latest time among earlier arrivals.
 
     `clock` is the latest time among arrivals before all of these.
     """
-    slicing = plan_slices(events, [], ARRIVAL_ORDER)
-    timed = running(slicing.gather(events).distinct(), slicing, earlier_maxima={"clock": F.col("ts")})
-    lateness = F.greatest("clock", F.lit(clock).cast("double"), "ts") - F.col("ts")
-    return timed.select(*events.columns, lateness.alias("lateness"))
+    return with_clock(events, clock).select(*events.columns, (F.col("clock") - F.col("ts")).alias("lateness"))
 
 
 def lateness_profile(events: DataFrame, bounds_sec: Sequence[int]) -> DataFrame:

@@ -19,6 +19,11 @@ def _ticket(seed: int, *columns: str) -> Column:
     return F.xxhash64(F.lit(seed), *columns, "event_id")
 
 
+def uniform(seed: int = SEED) -> Column:
+    """A number from 0 to just below 1 for each event."""
+    return F.shiftrightunsigned(_ticket(seed), 11) / float(1 << 53)
+
+
 def _in_random_order(rows: DataFrame, keys: Sequence[str], between: tuple[Column, Column], seed: int) -> DataFrame:
     return numbered(rows.withColumn("_ticket", _ticket(seed)), ["_ticket", "event_id"], keys, between).drop("_ticket")
 

@@ -1,14 +1,20 @@
 """Joins that broadcast a side only once its size is known, and have another way beyond that size."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.runtime import materialize
+from tillwatch.schema import LONG
 
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 256
+MAX_POINT_KEYS = 4096
+
+_POINTS_PER_SCAN = 256
 
 
 def rows_among(table: DataFrame, keys: DataFrame, max_keys: int) -> DataFrame:
@@ -20,6 +26,29 @@ def rows_among(table: DataFrame, keys: DataFrame, max_keys: int) -> DataFrame:
     return table.join(wanted, keys.columns, "left_semi")
 
 
+def rows_at(table: DataFrame, keys: DataFrame, max_keys: int) -> DataFrame:
+    """`rows_among` for Parquet files that are sorted by the first key column.
+
+    Up to `MAX_POINT_KEYS` ids become filters of the scan, which then reads only the pages that hold them.
+    """
+    name = keys.columns[0]
+    if max_keys <= MAX_POINT_KEYS and keys.schema[name].dataType == LONG:
+        ids = sorted({value for (value,) in keys.select(name).dropna().collect()})
+        scans = [table.where(_is_any(name, points)) for points in batched(ids, _POINTS_PER_SCAN)]
+        table = reduce(DataFrame.union, scans) if scans else table.limit(0)
+    return rows_among(table, keys, max_keys)
+
+
+def _is_any(name: str, values: Sequence[int]) -> Column:
+    """A balanced tree of equalities. From a long `IN` list Parquet's page index would use just the two ends."""
+
+    def tree(part: Sequence[int]) -> str:
+        half = len(part) // 2
+        return f"({tree(part[:half])} OR {tree(part[half:])})" if half else f"{name} = {part[0]}L"
+
+    return F.expr(tree(values))
+
+
 def not_yet_in(candidates: DataFrame, table: DataFrame) -> DataFrame:
     """The candidates whose `event_id` the table lacks.
 

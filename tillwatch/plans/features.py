@@ -7,14 +7,12 @@ from tillwatch.features.definitions import named
 from tillwatch.features.state import TIME_ORDER
 from tillwatch.features.vector import featurize
 from tillwatch.jobs import offline_table as jobs
+from tillwatch.jobs.history_study import study_history_lengths
 from tillwatch.plans.inputs import TRANSACTIONS, events, path_of
 from tillwatch.plans.prerequisites import built_table
 from tillwatch.runtime import new_folder
 from tillwatch.schema import FEATURE_NAMES
 
-# A cap small enough to show what forgetting does to a modest table.
-TIGHT_ENTITY_CAP = 50
-
 
 def _group(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return featurize(events(spark, data_dir), named(*names), keep=["event_id"])
@@ -86,9 +84,11 @@ def features_after_idling(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select("event_id", "ts", *FEATURE_NAMES, "user_resets")
 
 
-def features_under_entity_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features if only the fifty most recent users and merchants are remembered."""
-    features = retention.features_with_entity_cap(events(spark, data_dir), TIGHT_ENTITY_CAP)
+def features_under_entity_cap(
+    spark: SparkSession, data_dir: str, max_entities: int = retention.MAX_ENTITIES
+) -> DataFrame:
+    """The features if only the `max_entities` most recent users, and as many merchants, are remembered."""
+    features = retention.features_with_entity_cap(events(spark, data_dir), max_entities)
     return features.select("event_id", "ts", *FEATURE_NAMES, "user_resets", "merchant_resets")
 
 
@@ -122,3 +122,8 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "audit")
     table = built_table(spark, data_dir, output)
     return jobs.audit_offline_table(spark, path_of(data_dir, TRANSACTIONS), table, output)
+
+
+def history_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What user histories of 16 and 256 entries, instead of 64, do to the size of the state and to each feature."""
+    return study_history_lengths(spark, path_of(data_dir, TRANSACTIONS), new_folder(spark, "history-study"))

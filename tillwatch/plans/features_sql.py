@@ -1,5 +1,6 @@
 """DuckDB SQL for the feature queries, with one plain window per user and merchant."""
 
+from tillwatch.features.retention import MAX_ENTITIES
 from tillwatch.plans.inputs_sql import ENTITY_EVENTS, EVENT_DAY, EVENTS, STORED_LABEL
 from tillwatch.schema import FEATURE_NAMES
 
@@ -125,9 +126,10 @@ REUSE_DISTANCES = f"""(
         AND other.event_id < own.event_id AND other.next_id > own.event_id
     GROUP BY own.entity, own.entity_id, own.event_id, own.previous_id)"""
 
+_CAPPED_VISITS = f"(SELECT *, distance >= {MAX_ENTITIES} AS is_reset FROM {REUSE_DISTANCES})"
+
 FEATURES_UNDER_ENTITY_CAP = f"""
-SELECT event_id, ts, {FEATURE_COLUMNS}, user_resets, merchant_resets
-FROM {_features_between_resets(f"(SELECT *, distance >= 50 AS is_reset FROM {REUSE_DISTANCES})")}"""
+SELECT event_id, ts, {FEATURE_COLUMNS}, user_resets, merchant_resets FROM {_features_between_resets(_CAPPED_VISITS)}"""
 
 HISTORY_DEPTH = f"""
 SELECT event_id,

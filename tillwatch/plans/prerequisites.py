@@ -1,12 +1,15 @@
-"""What several queries first make from a data folder: the offline table, the warm state and a model."""
+"""What several queries first make from a data folder: the offline table, the warm state, a model, the fed events."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.features.store import StateTables
+from tillwatch.jobs.feed import merge_feed, start_event_table
 from tillwatch.jobs.offline_table import build_offline_table, table_path
 from tillwatch.jobs.serving import warm_state
 from tillwatch.jobs.training import Trained, train_model
-from tillwatch.plans.inputs import TRANSACTIONS, path_of
+from tillwatch.plans.inputs import FEED, TRANSACTIONS, path_of
 from tillwatch.runtime import run_together
 
 
@@ -31,3 +34,13 @@ def ready_to_serve(spark: SparkSession, data_dir: str, output: str) -> list[str]
     return run_together(
         spark, lambda: warmed(spark, data_dir, output).path, lambda: trained(spark, data_dir, output).model_path
     )
+
+
+def merged_feed(spark: SparkSession, data_dir: str, output: str, *meanwhile: Callable[[], object]) -> DataFrame:
+    """Start `events` in `output` and return what the feed adds to it, while other starting tables are written."""
+
+    def merge() -> DataFrame:
+        start_event_table(spark, path_of(data_dir, TRANSACTIONS), f"{output}/events")
+        return merge_feed(spark, path_of(data_dir, FEED), f"{output}/events", output)
+
+    return run_together(spark, merge, *meanwhile)[0]

@@ -1,7 +1,5 @@
 """The warm state, lookups against it, and moving it on with the message feed."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +7,15 @@ from tillwatch.features.definitions import MERCHANT, USER
 from tillwatch.features.state import STATE_KEY, merchant_state, user_state
 from tillwatch.features.store import StateTables
 from tillwatch.features.vector import interleave, lookup_as_of
+from tillwatch.jobs import backfill
 from tillwatch.jobs import feed as jobs
 from tillwatch.jobs.offline_table import read_offline_table, table_path
 from tillwatch.jobs.serving import frozen_features
 from tillwatch.plans.inputs import FEED, TRANSACTIONS, events, path_of, requests
-from tillwatch.plans.prerequisites import built_table, warmed
-from tillwatch.runtime import materialize, new_folder, run_together
+from tillwatch.plans.prerequisites import built_table, merged_feed, warmed
+from tillwatch.runtime import materialize, new_folder
 from tillwatch.sources.feed import parse_messages, read_feed, unused_messages
+from tillwatch.sources.tables import write_table
 
 
 def _saved_state(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
@@ -51,25 +51,15 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return unused_messages(materialize(parsed.drop("payload")))
 
 
-def _merged(spark: SparkSession, data_dir: str, output: str, *meanwhile: Callable[[], object]) -> DataFrame:
-    """Start the event table and merge the feed into it, while the other starting tables are written."""
-
-    def merge() -> DataFrame:
-        jobs.start_event_table(spark, path_of(data_dir, TRANSACTIONS), f"{output}/events")
-        return jobs.merge_feed(spark, path_of(data_dir, FEED), f"{output}/events", output)
-
-    return run_together(spark, merge, *meanwhile)[0]
-
-
 def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the feed adds to the stored ones."""
-    return _merged(spark, data_dir, new_folder(spark, "feed"))
+    return merged_feed(spark, data_dir, new_folder(spark, "feed"))
 
 
 def refreshed_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state after the feed's events, with each row's `action`: 'inserted', 'updated' or 'kept'."""
     output = new_folder(spark, "refresh")
-    _merged(spark, data_dir, output, lambda: warmed(spark, data_dir, output))
+    merged_feed(spark, data_dir, output, lambda: warmed(spark, data_dir, output))
     tables = StateTables(spark, f"{output}/state")
     before = tables.read().select(*STATE_KEY, F.col("n_events").alias("n_before"))
     jobs.refresh_state(spark, f"{output}/events", tables.path)
@@ -84,8 +74,17 @@ def refreshed_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def appended_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the feed's events add to the offline table."""
     output = new_folder(spark, "extend")
-    added = _merged(
+    added = merged_feed(
         spark, data_dir, output, lambda: warmed(spark, data_dir, output), lambda: built_table(spark, data_dir, output)
     )
     jobs.extend_offline_table(spark, f"{output}/events", f"{output}/state", table_path(output))
     return read_offline_table(spark, table_path(output)).join(added, "event_id", "left_semi")
+
+
+def backfilled_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event-time table after the feed's events, with each row's `action`: 'inserted', 'restated' or 'kept'."""
+    output, stored = new_folder(spark, "backfill"), path_of(data_dir, TRANSACTIONS)
+    added = merged_feed(spark, data_dir, output, lambda: backfill.start_dated_table(spark, stored, f"{output}/table"))
+    write_table(added, f"{output}/new_events")
+    backfill.backfill(spark, stored, f"{output}/new_events", f"{output}/table")
+    return backfill.read_dated_table(spark, f"{output}/table")

@@ -8,13 +8,17 @@ from tillwatch.jobs.feed import start_event_table
 from tillwatch.plans.inputs import FEED, LATENCY_LOG, REQUESTS, TRANSACTIONS, path_of, transactions
 from tillwatch.plans.prerequisites import ready_to_serve, trained, warmed
 from tillwatch.runtime import new_folder, run_together
+from tillwatch.sources.batches import KeyedTable
 from tillwatch.sources.feed import read_feed
 from tillwatch.sources.logs import read_latency_log
 from tillwatch.sources.payments import read_requests
-from tillwatch.streaming import features, feed, serving, totals
-from tillwatch.streaming.replay import replay
+from tillwatch.streaming import features, feed, forgetting, serving, totals
+from tillwatch.streaming.replay import MIN_BATCHES, replay
 from tillwatch.streaming.runner import Pace
 
+# Enough batches for the state to be merged, which is when forgotten entities leave it, and to be read afterwards.
+_MERGING_BATCHES = KeyedTable.fan_in + 1
+
 
 class Rehearsal(NamedTuple):
     """The folders and the pace of one replay, in the order in which the streaming jobs take them."""
@@ -25,9 +29,9 @@ class Rehearsal(NamedTuple):
     pace: Pace
 
 
-def _rehearse(rows: DataFrame, order: str = "event_id") -> Rehearsal:
+def _rehearse(rows: DataFrame, order: str = "event_id", min_batches: int = MIN_BATCHES) -> Rehearsal:
     folder = new_folder(rows.sparkSession, "stream")
-    pace = replay(rows, order, f"{folder}/source")
+    pace = replay(rows, order, f"{folder}/source", min_batches)
     return Rehearsal(f"{folder}/source", f"{folder}/output", f"{folder}/checkpoint", pace)
 
 
@@ -36,9 +40,14 @@ def offline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.stream_offline_table(spark, *_rehearse(transactions(spark, data_dir)))
 
 
-def offline_table_from_state_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offline table again, with the histories in Spark's state store, as for short batch intervals."""
-    return features.stream_offline_table(spark, *_rehearse(transactions(spark, data_dir)), state_store=True)
+def offline_table_in_short_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offline table again, from so many batches that keys are looked up in merged versions of the state."""
+    return features.stream_offline_table(spark, *_rehearse(transactions(spark, data_dir), min_batches=_MERGING_BATCHES))
+
+
+def forgetting_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features from state that drops the users and merchants that have idled for three days."""
+    return forgetting.stream_forgetting(spark, *_rehearse(transactions(spark, data_dir), min_batches=_MERGING_BATCHES))
 
 
 def scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +104,7 @@ def serving_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     (state, model), (source, *rest) = run_together(
         spark,
         lambda: ready_to_serve(spark, data_dir, new_folder(spark, "serving")),
-        lambda: _rehearse(read_requests(spark, path_of(data_dir, REQUESTS))),
+        lambda: _rehearse(read_requests(spark, path_of(data_dir, REQUESTS)), min_batches=serving.TIMED_BATCHES),
     )
     return serving.stream_serving(spark, source, state, model, *rest)
 

@@ -9,7 +9,7 @@ from tillwatch.plans.state_sql import STORED_AND_FED, final_state
 
 OFFLINE_TABLE = features_sql.OFFLINE_TABLE
 
-OFFLINE_TABLE_FROM_STATE_STORE = features_sql.OFFLINE_TABLE
+OFFLINE_TABLE_IN_SHORT_BATCHES = features_sql.OFFLINE_TABLE
 
 LIVE_LOOKUPS = state_sql.LOOKUPS_ON_ARRIVAL
 

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.jobs import training as jobs
-from tillwatch.jobs.full_run import run_everything
+from tillwatch.jobs.feed import extend_offline_table
+from tillwatch.jobs.full_run import run_and_report, run_everything
+from tillwatch.jobs.offline_table import table_path
+from tillwatch.jobs.promotion import retrain_and_promote
 from tillwatch.jobs.serving import serve_requests
 from tillwatch.model import importance, split
 from tillwatch.operators.chance import with_donors
 from tillwatch.plans.inputs import REQUESTS, TRANSACTIONS, events, path_of
-from tillwatch.plans.prerequisites import built_table, ready_to_serve, trained
+from tillwatch.plans.prerequisites import built_table, merged_feed, ready_to_serve, trained
 from tillwatch.runtime import new_folder
 
 SAMPLE_SIZES = (importance.SAMPLE_ROWS, 1000)
@@ -76,8 +79,7 @@ def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss after each tree, until the validation loss has not fallen for twenty trees."""
-    output = new_folder(spark, "training")
-    return jobs.train_patiently(spark, built_table(spark, data_dir, output), output)
+    return trained(spark, data_dir, new_folder(spark, "training")).losses
 
 
 def rescored_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +141,17 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         *[f"{section}.{name}" for section, names in figures.items() for name in names],
         F.col("latency.n_calls").alias("n_served"),
     )
+
+
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of a full run's finished report, with the serving delays that the run measured."""
+    inputs, folder = (path_of(data_dir, TRANSACTIONS), path_of(data_dir, REQUESTS)), new_folder(spark, "run")
+    return run_and_report(spark, *inputs, f"{folder}/artifacts", f"{folder}/report")
+
+
+def promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving model against one retrained after the feed's events, and which of them is served from then on."""
+    output = new_folder(spark, "promotion")
+    merged_feed(spark, data_dir, output, lambda: ready_to_serve(spark, data_dir, output))
+    extend_offline_table(spark, f"{output}/events", f"{output}/state", table_path(output))
+    return retrain_and_promote(spark, table_path(output), f"{output}/model", f"{output}/retraining")

@@ -1,11 +1,14 @@
 """Small files and listings on whatever file system the session's paths name."""
 
 import json
+import time
 from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_TICK_SEC = 0.02
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -44,9 +47,20 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
-def set_modified(spark: SparkSession, path: str, seconds: int) -> None:
-    """Set a file's modification time, or fail where the file system ignores that."""
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def await_tick(spark: SparkSession, path: str) -> None:
+    """Rewrite a note until its modification time moves, so that later files are newer than all earlier ones."""
     system, location = _locate(spark, path)
-    system.setTimes(location, seconds * 1000, -1)
-    if system.getFileStatus(location).getModificationTime() != seconds * 1000:
-        raise OSError(f"the file system of {path} does not let modification times be set")
+
+    def now() -> int:
+        write_note(spark, path, {})
+        return system.getFileStatus(location).getModificationTime()
+
+    started = now()
+    while now() == started:
+        time.sleep(_TICK_SEC)

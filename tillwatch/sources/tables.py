@@ -1,6 +1,6 @@
 """Reading and writing whole tables and small documents with declared schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,13 +45,18 @@ def summary_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType
 
 
 def write_table(
-    rows: DataFrame, path: str, chunk_rows: int = CHUNK_ROWS, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    chunk_rows: int = CHUNK_ROWS,
+    mode: str = "overwrite",
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> None:
-    """Write zstd Parquet in files of at most `chunk_rows` rows."""
+    """Write zstd Parquet in files of at most `chunk_rows` rows, with any further writer `options`."""
     if chunk_rows < 1:
         raise ValueError(f"chunk_rows must be positive, not {chunk_rows}")
     writer = rows.write.options(compression="zstd", maxRecordsPerFile=chunk_rows, partitionOverwriteMode="static")
-    writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+    writer.options(**options or {}).parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

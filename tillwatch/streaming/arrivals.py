@@ -2,7 +2,8 @@
 
 Payments come in the order of `event_id`, and only copies come later. So a row is new exactly if its id
 exceeds all ids of earlier batches, and one number replaces a set of ids that would grow for ever. Rows
-behind that mark are kept in the quarantine as 'repeat', where a source that breaks the order shows up.
+behind that mark are kept in the quarantine as 'repeat' and counted in the progress report, where a source
+that breaks the order shows up.
 """
 
 import logging
@@ -14,14 +15,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwatch.runtime import cached, run_together
 from tillwatch.schema import LONG, STRING, TXN_SCHEMA, layout
 from tillwatch.sources import files
 from tillwatch.sources.batches import BatchTable
 from tillwatch.sources.payments import verdicts
-from tillwatch.streaming.runner import Pace, read_stream, run_batches
+from tillwatch.streaming.runner import BatchNotes, Pace, read_stream, run_batches
 
 logger = logging.getLogger(__name__)
 
@@ -30,11 +30,15 @@ QUARANTINE_SCHEMA = layout(TXN_SCHEMA, status=STRING, bad_column=STRING, n_copie
 
 @dataclass(frozen=True)
 class Progress:
-    """One batch's figures, and where the stream stands after it. `clock` is the greatest `ts` so far."""
+    """One batch's figures, and where the stream stands after it.
+
+    `rows_behind` counts valid rows whose id earlier batches had passed, and `clock` is the greatest `ts` so far.
+    """
 
     batch: int = -1
     rows_read: int = 0
     rows_rejected: int = 0
+    rows_behind: int = 0
     n_events: int = 0
     events_per_sec: float = 0.0
     events_so_far: int = 0
@@ -56,9 +60,9 @@ class Arrivals(NamedTuple):
         return self.after.batch
 
 
-def read_progress(spark: SparkSession, checkpoint: str, batch: int) -> Progress:
-    """The progress that was noted after a batch."""
-    return Progress(**files.read_note(spark, f"{checkpoint}/progress/{batch}.json")) if batch >= 0 else Progress()
+def read_progress(spark: SparkSession, output: str, batch: int) -> Progress:
+    """The progress that was reported after a batch."""
+    return Progress(**files.read_note(spark, f"{output}/progress/{batch}.json"))
 
 
 def judge(rows: DataFrame, last_event_id: Column) -> DataFrame:
@@ -72,9 +76,10 @@ def payment_step(
 ) -> None:
     """Pass a batch's `Arrivals` to `handle`, which must bear being given the same batch again.
 
-    Appends the other rows to `quarantine`, and logs and notes the progress.
+    Appends the other rows to `quarantine`, and reports the batch in the log and in `progress`.
     """
-    started, before = time.perf_counter(), read_progress(spark, checkpoint, batch - 1)
+    started, notes = time.perf_counter(), BatchNotes(spark, f"{checkpoint}/progress", {})
+    before = Progress(**notes.read(batch - 1))
     quarantine = BatchTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
     with cached(judge(rows.to(TXN_SCHEMA), F.lit(before.last_event_id))) as judged:
         after = _progress_after(judged, before)
@@ -84,28 +89,24 @@ def payment_step(
             lambda: quarantine.write(judged.where("status != 'ok'"), batch),
         )
     after = replace(after, events_per_sec=after.n_events / (time.perf_counter() - started))
-    files.write_note(spark, f"{checkpoint}/progress/{batch}.json", asdict(after))
+    notes.write(batch, asdict(after))
+    files.write_note(spark, f"{output}/progress/{batch}.json", asdict(after))
     logger.info("%s: %s", output, after)
 
 
 def consume_payments(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    pace: Pace,
-    handle: Callable[[Arrivals], None],
-    schema: StructType = TXN_SCHEMA,
+    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace, handle: Callable[[Arrivals], None]
 ) -> None:
     """Run `payment_step` on every batch of the source folder."""
     step = partial(payment_step, spark, output, checkpoint, handle=handle)
-    run_batches(read_stream(spark, source, schema, pace), step, checkpoint, pace)
+    run_batches(read_stream(spark, source, TXN_SCHEMA, pace), step, checkpoint, pace)
 
 
 def _progress_after(judged: DataFrame, before: Progress) -> Progress:
     figures = judged.selectExpr(
         "sum(n_copies) AS read",
         "sum(n_copies) FILTER (WHERE status NOT IN ('ok', 'repeat')) AS rejected",
+        "sum(n_copies) FILTER (WHERE status = 'repeat') AS behind",
         "count_if(status = 'ok') AS events",
         "count_if(status = 'ok' AND is_fraud = 1) AS frauds",
         "max(event_id) FILTER (WHERE status = 'ok') AS last_id",
@@ -115,6 +116,7 @@ def _progress_after(judged: DataFrame, before: Progress) -> Progress:
         batch=before.batch + 1,
         rows_read=figures["read"] or 0,
         rows_rejected=figures["rejected"] or 0,
+        rows_behind=figures["behind"] or 0,
         n_events=figures["events"],
         events_so_far=before.events_so_far + figures["events"],
         fraud_so_far=before.fraud_so_far + figures["frauds"],

@@ -1,39 +1,29 @@
 """Featurizing, scoring and alerting on the transaction stream, in arrival order or in event time."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillwatch.evaluation.rules import flagged
-from tillwatch.features.definitions import ENTITIES, USER
+from tillwatch.features.definitions import DEFAULT_LIMITS, ENTITIES, USER, HistoryLimits
 from tillwatch.features.state import TIME_ORDER
 from tillwatch.features.store import StateTables
 from tillwatch.features.vector import LABELLED, featurize, offline_rows
 from tillwatch.functions.clock import MINUTE
 from tillwatch.functions.rules import DEFAULT_RULES, Rules, flag_count, matched_patterns
-from tillwatch.model.boosting import load_model, with_score
+from tillwatch.model.boosting import with_score
+from tillwatch.model.registry import load_model
 from tillwatch.monitoring.traffic import with_lateness
 from tillwatch.runtime import cached, run_together
-from tillwatch.schema import (
-    DOUBLE,
-    FEATURE_SCHEMA,
-    FLOAT,
-    LONG,
-    OFFLINE_SCHEMA,
-    STATE_SCHEMA,
-    STRING,
-    TXN_SCHEMA,
-    layout,
-)
+from tillwatch.schema import DOUBLE, FEATURE_SCHEMA, FLOAT, LONG, OFFLINE_SCHEMA, STRING, TXN_SCHEMA, layout
 from tillwatch.sources.batches import BatchTable
-from tillwatch.sources.payments import accepted
 from tillwatch.streaming.arrivals import Arrivals, consume_payments, payment_step
-from tillwatch.streaming.live_state import flush, step_state
-from tillwatch.streaming.operator_state import prior_state
+from tillwatch.streaming.live_state import step_state
 from tillwatch.streaming.runner import DRAIN, Pace, pin_settings, read_stream, run_batches
+from tillwatch.streaming.waiting import WaitingRoom
 
 MAX_LATENESS_SEC = 10 * MINUTE
 
@@ -50,48 +40,37 @@ def _append_in_arrival_order(
     output: str,
     checkpoint: str,
     pace: Pace,
-    state_store: bool,
+    limits: HistoryLimits,
     entities: Sequence[str] = ENTITIES,
 ) -> DataFrame:
     """Append `rows_of(events, state before them)` to the table for each batch, and return the table."""
     spark = table.spark
-    state = StateTables(spark, f"{checkpoint}/state", entities)
-
-    def emit(arrivals: Arrivals, past: DataFrame) -> None:
-        table.write(rows_of(arrivals.events, past), arrivals.batch)
-
-    def from_tables(arrivals: Arrivals) -> None:
-        step_state(state, arrivals.batch, arrivals.events, arrivals.after.n_events, partial(emit, arrivals))
-
-    def from_store(payments_and_state: DataFrame, batch: int) -> None:
-        with cached(payments_and_state) as rows:
-            handle = partial(emit, past=rows.where("entity IS NOT NULL").to(STATE_SCHEMA))
-            payment_step(spark, output, checkpoint, rows.where("entity IS NULL"), batch, handle)
-
-    pin_settings(spark, checkpoint, state_store=state_store)
-    if state_store:
-        payments = read_stream(spark, source, TXN_SCHEMA, pace)
-        past = prior_state(accepted(payments), entities, state.limits)
-        run_batches(payments.unionByName(past, allowMissingColumns=True), from_store, checkpoint, pace)
-    else:
-        consume_payments(spark, source, output, checkpoint, pace, from_tables)
+    state = StateTables(spark, f"{checkpoint}/state", entities, limits)
+
+    def handle(arrivals: Arrivals) -> None:
+        events, n_events, batch = arrivals.events, arrivals.after.n_events, arrivals.batch
+        step_state(state, batch, events, n_events, lambda past: table.write(rows_of(events, past), batch))
+
+    pin_settings(spark, checkpoint, **asdict(limits))
+    consume_payments(spark, source, output, checkpoint, pace, handle)
     return table.read()
 
 
 def stream_offline_table(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN, state_store: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = DRAIN,
+    limits: HistoryLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Append each arriving transaction's row of the offline table to `features`.
-
-    With `state_store`, histories are kept in Spark's state store instead of in tables. That is faster
-    where a batch touches only a tiny share of all users.
-    """
+    """Append each arriving transaction's row of the offline table to `features`."""
 
     def rows_of(events: DataFrame, past: DataFrame) -> DataFrame:
-        return offline_rows(featurize(events, keep=LABELLED, state=past))
+        return offline_rows(featurize(events, keep=LABELLED, state=past, limits=limits))
 
     table = BatchTable(spark, f"{output}/features", OFFLINE_SCHEMA)
-    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, state_store)
+    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, limits)
 
 
 def stream_scores(
@@ -101,26 +80,20 @@ def stream_scores(
     output: str,
     checkpoint: str,
     pace: Pace = DRAIN,
-    state_store: bool = False,
+    limits: HistoryLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Append each arriving transaction's features and the saved model's score to `scored`."""
-    scorer = load_model(model)
+    scorer = load_model(spark, model)
 
     def rows_of(events: DataFrame, past: DataFrame) -> DataFrame:
-        return with_score(offline_rows(featurize(events, keep=LABELLED, state=past)), scorer)
+        return with_score(offline_rows(featurize(events, keep=LABELLED, state=past, limits=limits)), scorer)
 
     table = BatchTable(spark, f"{output}/scored", SCORED_SCHEMA)
-    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, state_store)
+    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, limits)
 
 
 def stream_alerts(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    checkpoint: str,
-    pace: Pace = DRAIN,
-    state_store: bool = False,
-    rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Append each transaction that matches an attack pattern to `alerts`, in the batch where it arrives."""
 
@@ -129,17 +102,26 @@ def stream_alerts(
         return judged.where(flag_count() > 0).withColumn("patterns", matched_patterns())
 
     table = BatchTable(spark, f"{output}/alerts", ALERT_SCHEMA)
-    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, state_store, entities=[USER])
+    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, DEFAULT_LIMITS, entities=[USER])
 
 
-def stream_state(spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN) -> DataFrame:
+def stream_state(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = DRAIN,
+    limits: HistoryLimits = DEFAULT_LIMITS,
+) -> DataFrame:
     """Keep the serving tables in `state` current, upserting the users and merchants of each batch."""
-    state = StateTables(spark, f"{output}/state")
+    state = StateTables(spark, f"{output}/state", limits=limits)
 
     def handle(arrivals: Arrivals) -> None:
         past = state.read_for(arrivals.events, arrivals.after.n_events, before=arrivals.batch)
         state.advance(arrivals.events, arrivals.batch, past)
+        state.expire(arrivals.batch)
 
+    pin_settings(spark, checkpoint, **asdict(limits))
     consume_payments(spark, source, output, checkpoint, pace, handle)
     return state.read()
 
@@ -152,36 +134,43 @@ def stream_in_event_time(
     pace: Pace = DRAIN,
     max_lateness_sec: float = MAX_LATENESS_SEC,
     end_of_input: bool = False,
+    limits: HistoryLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Append features in event-time order to `features`, and events beyond the lateness bound to `too_late`.
 
     Lateness is measured row by row, not by a watermark that moves between batches, so batch boundaries
     cannot change the result. An event waits until nothing that could still be kept can precede it.
-    With `end_of_input`, the events still waiting when the source is drained are written as well.
+    With `end_of_input`, the events still waiting when the source is drained are written as well. That is
+    final: the checkpoint then refuses further input.
     """
     table = BatchTable(spark, f"{output}/features", FEATURE_SCHEMA)
     too_late = BatchTable(spark, f"{output}/too_late", layout(TXN_SCHEMA, lateness=DOUBLE))
-    waiting = BatchTable(spark, f"{checkpoint}/waiting", TXN_SCHEMA)
-    state = StateTables(spark, f"{checkpoint}/state")
+    waiting = WaitingRoom(spark, checkpoint, TXN_SCHEMA, "ts")
+    state = StateTables(spark, f"{checkpoint}/state", limits=limits)
     is_kept = F.col("lateness") < max_lateness_sec
 
-    def emitter(events: DataFrame, batch: int) -> Callable[[DataFrame], None]:
-        return lambda past: table.write(featurize(events, order=TIME_ORDER, state=past), batch)
+    def rows_of(events: DataFrame, past: DataFrame) -> DataFrame:
+        return featurize(events, order=TIME_ORDER, state=past, limits=limits)
 
     def handle(arrivals: Arrivals) -> None:
-        batch, is_ripe = arrivals.batch, F.lit(arrivals.after.clock) - F.col("ts") >= max_lateness_sec
+        batch, clock = arrivals.batch, arrivals.after.clock
+        settled = None if clock is None else clock - max_lateness_sec
         with cached(with_lateness(arrivals.events, arrivals.before.clock)) as timed:
-            held = waiting.read_previous(batch).unionByName(timed.where(is_kept).drop("lateness"))
-            ripe = held.where(is_ripe)
-            run_together(
+            ripe, _ = run_together(
                 spark,
-                lambda: step_state(state, batch, ripe, ripe.count(), emitter(ripe, batch), order=TIME_ORDER),
-                lambda: waiting.write(held.where(~is_ripe), batch),
+                lambda: waiting.pass_through(timed.where(is_kept), batch, settled, clock),
                 lambda: too_late.write(timed.where(~is_kept), batch),
             )
+            step_state(
+                state, batch, ripe, ripe.count(), lambda past: table.write(rows_of(ripe, past), batch), order=TIME_ORDER
+            )
 
-    pin_settings(spark, checkpoint, max_lateness_sec=max_lateness_sec)
-    consume_payments(spark, source, output, checkpoint, pace, handle)
+    def step(rows: DataFrame, batch: int) -> None:
+        waiting.refuse_after_end(batch)
+        payment_step(spark, output, checkpoint, rows, batch, handle)
+
+    pin_settings(spark, checkpoint, max_lateness_sec=max_lateness_sec, **asdict(limits))
+    run_batches(read_stream(spark, source, TXN_SCHEMA, pace), step, checkpoint, pace)
     if end_of_input:
-        flush(waiting, state, emitter)
+        waiting.end(state, table, rows_of)
     return table.read()

@@ -1,5 +1,7 @@
 """From raw messages to features, continuously."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.features.store import StateTables
@@ -8,7 +10,7 @@ from tillwatch.jobs.feed import event_table
 from tillwatch.operators.joins import not_yet_in
 from tillwatch.runtime import cached, run_together
 from tillwatch.schema import DOUBLE, FEATURE_NAMES, FEED_SCHEMA, LONG, layout
-from tillwatch.sources.batches import SEED_BATCH, BatchTable
+from tillwatch.sources.batches import SEED_BATCH, BatchTable, KeyedTable
 from tillwatch.sources.feed import (
     BAD_MESSAGE_SCHEMA,
     FEED_EVENT_SCHEMA,
@@ -17,7 +19,7 @@ from tillwatch.sources.feed import (
     parse_messages,
 )
 from tillwatch.streaming.live_state import step_state
-from tillwatch.streaming.runner import DRAIN, Pace, read_stream, run_batches
+from tillwatch.streaming.runner import DRAIN, Pace, pin_settings, read_stream, run_batches
 
 FEED_FEATURE_SCHEMA = layout(event_id=LONG, message_id=LONG, ts=DOUBLE, **dict.fromkeys(FEATURE_NAMES, DOUBLE))
 
@@ -36,12 +38,15 @@ def stream_feed_features(
     table = BatchTable(spark, f"{output}/features", FEED_FEATURE_SCHEMA)
     accepted = BatchTable(spark, f"{output}/new_events", FEED_EVENT_SCHEMA)
     bad_messages = BatchTable(spark, f"{output}/bad_messages", BAD_MESSAGE_SCHEMA)
-    live = StateTables(spark, f"{checkpoint}/state")
+    seen = KeyedTable(BatchTable(spark, f"{checkpoint}/event_ids", layout(event_id=LONG)), ["event_id"])
+    warm = StateTables.saved(spark, state)
+    live = StateTables(spark, f"{checkpoint}/state", limits=warm.limits)
+    pin_settings(spark, checkpoint, **asdict(warm.limits))
     if not live.batches():
-        live.save(StateTables(spark, state).require().read(), SEED_BATCH)
+        live.save(warm.read(), SEED_BATCH)
 
     def step(messages: DataFrame, batch: int) -> None:
-        known = stored.unionByName(accepted.read([earlier for earlier in accepted.batches() if earlier < batch]))
+        known = stored.select("event_id").union(seen.read(before=batch))
         with cached(parse_messages(messages)) as parsed:
             run_together(
                 spark,
@@ -52,9 +57,14 @@ def stream_feed_features(
 
         def emit(past: DataFrame) -> None:
             keep = ["event_id", "message_id", "ts"]
-            table.write(featurize(arrivals, keep=keep, order=_MESSAGE_ORDER, state=past), batch)
+            table.write(featurize(arrivals, keep=keep, order=_MESSAGE_ORDER, state=past, limits=live.limits), batch)
 
-        step_state(live, batch, arrivals, arrivals.count(), emit, order=_MESSAGE_ORDER)
+        run_together(
+            spark,
+            lambda: step_state(live, batch, arrivals, arrivals.count(), emit, order=_MESSAGE_ORDER),
+            lambda: seen.upsert(arrivals, batch),
+        )
+        seen.expire(batch)
 
     run_batches(read_stream(spark, source, FEED_SCHEMA, pace), step, checkpoint, pace)
     return table.read()

@@ -1,0 +1,55 @@
+"""Featurizing the transaction stream with state for the active users and merchants only."""
+
+import logging
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.features.definitions import DEFAULT_LIMITS, ENTITIES, HistoryLimits
+from tillwatch.features.retention import IDLE_LIMIT_SEC, TIMED_STATE_SCHEMA, forgetting_step
+from tillwatch.features.store import StateTables
+from tillwatch.monitoring.traffic import with_clock
+from tillwatch.runtime import cached, materialize, run_together
+from tillwatch.schema import FEATURE_SCHEMA
+from tillwatch.sources import files
+from tillwatch.sources.batches import BatchTable
+from tillwatch.streaming.arrivals import Arrivals, consume_payments
+from tillwatch.streaming.runner import DRAIN, Pace, pin_settings
+
+logger = logging.getLogger(__name__)
+
+
+def stream_forgetting(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = DRAIN,
+    idle_limit_sec: float = IDLE_LIMIT_SEC,
+    limits: HistoryLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Append each arriving transaction's features to `features`, forgetting users and merchants that idle too long.
+
+    The clock is the greatest time of any event so far. An entity whose latest event lies more than `idle_limit_sec`
+    behind it counts as unknown from that very event on, and leaves the stored state when its batch is next merged.
+    The numbers still tracked after each batch are written to `tracked`.
+    """
+    table = BatchTable(spark, f"{output}/features", FEATURE_SCHEMA)
+    state = StateTables(spark, f"{checkpoint}/state", limits=limits, schema=TIMED_STATE_SCHEMA)
+
+    def handle(arrivals: Arrivals) -> None:
+        batch, is_active = arrivals.batch, F.lit(arrivals.after.clock) - F.col("latest_ts") <= idle_limit_sec
+        events = materialize(with_clock(arrivals.events, arrivals.before.clock))
+        with cached(state.read_for(events, arrivals.after.n_events, before=batch)) as past:
+            features, changed = forgetting_step(events, past, idle_limit_sec, limits)
+            run_together(spark, lambda: table.write(features, batch), lambda: state.save(changed, batch, is_active))
+        state.expire(batch)
+        counts = state.read(before=batch + 1).where(is_active).groupBy("entity").count().collect()
+        tracked = dict.fromkeys(ENTITIES, 0) | dict(counts)
+        files.write_note(spark, f"{output}/tracked/{batch}.json", {"batch": batch} | tracked)
+        logger.info("%s: tracking %s after batch %d", output, tracked, batch)
+
+    pin_settings(spark, checkpoint, idle_limit_sec=idle_limit_sec, **asdict(limits))
+    consume_payments(spark, source, output, checkpoint, pace, handle)
+    return table.read()

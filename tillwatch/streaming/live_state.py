@@ -1,8 +1,8 @@
 """One step of the feature state in a stream.
 
 Spark's keyed operator state would send all of a batch's rows for one merchant to one task. Here the
-state of the entities in the batch is read from the state tables instead, and the batch goes through
-the same sliced windows as a whole table does.
+state of the entities in the batch is looked up in the state tables instead, and the batch goes through
+the same sliced windows as a whole table does. A small batch reads and writes only what its own keys need.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from tillwatch.features.state import ARRIVAL_ORDER
 from tillwatch.features.store import StateTables
 from tillwatch.runtime import cached, run_together
-from tillwatch.sources.batches import BatchTable
 
 
 def step_state(
@@ -35,16 +34,4 @@ def step_state(
             lambda: emit(past),
             lambda: state.advance(payments if events is None else events, batch, past, order),
         )
-
-
-def flush(
-    waiting: BatchTable, state: StateTables, emitter: Callable[[DataFrame, int], Callable[[DataFrame], None]]
-) -> None:
-    """Emit the rows that still wait after the last batch, under the number of the next one.
-
-    They go on waiting and do not enter the state. Should more input come after all, its first batch
-    replaces this output, so no row is doubled.
-    """
-    batch = max(waiting.batches(), default=-1) + 1
-    rest = waiting.read_previous(batch)
-    emitter(rest, batch)(state.read_for(rest, rest.count(), before=batch))
+    state.expire(batch)

@@ -1,11 +1,11 @@
 """Replaying a stored table as a stream, for backfills and rehearsals."""
 
 import math
-import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.runtime import new_folder
 from tillwatch.sources import files
 from tillwatch.streaming.runner import Pace
 
@@ -18,16 +18,23 @@ def replay(rows: DataFrame, order: str, folder: str, min_batches: int = MIN_BATC
     """Lay all rows out in a new `folder` so that a stream meets them in ascending `order`.
 
     Returns a pace at which that takes about `min_batches` batches, or more for a large table. Copies
-    of a row may be split between neighbouring files, so that no number of them overfills one.
+    of a row may be split between neighbouring batches, so that no number of them overfills one.
     """
     spark = rows.sparkSession
     n_files = max(min_batches, math.ceil(rows.count() / ROWS_PER_FILE))
-    spread = rows.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(n_files, order, "_copy")
-    spread.drop("_copy").write.parquet(folder)
-
-    # The file source goes by modification time, and the files' names follow their ranges.
-    paths = files.matching(spark, f"{folder}/*.parquet")
-    paths.sort(key=lambda path: (len(path), path))
-    for modified, path in enumerate(paths, start=int(time.time()) - len(paths)):
-        files.set_modified(spark, path, modified)
-    return Pace(files_per_batch=min(n_files // min_batches, MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism))
+    files_per_batch = min(n_files // min_batches, MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    n_batches, staged = math.ceil(n_files / files_per_batch), new_folder(spark, "replay")
+    (
+        rows.withColumn("_copy", F.monotonically_increasing_id())
+        .repartitionByRange(n_batches * files_per_batch, order, "_copy")
+        .select(*rows.columns, F.floor(F.spark_partition_id() / files_per_batch).alias("batch"))
+        .write.parquet(staged, partitionBy="batch")
+    )
+
+    # The file source takes the oldest files first, so batches of equally many files are written one after the other.
+    batches = spark.read.schema(rows.withColumn("batch", F.lit(0)).schema).parquet(staged)
+    for batch in range(n_batches):
+        part = batches.where(F.col("batch") == batch).drop("batch")
+        (part.repartition(files_per_batch) if files_per_batch > 1 else part.coalesce(1)).write.parquet(folder, "append")
+        files.await_tick(spark, f"{staged}/_clock")
+    return Pace(files_per_batch)

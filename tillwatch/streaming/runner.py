@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,6 +33,23 @@ class Pace:
 DRAIN = Pace()
 
 
+@dataclass(frozen=True)
+class BatchNotes:
+    """What a stream notes after each batch. A batch needs only the note before its own, so two files take turns."""
+
+    spark: SparkSession
+    folder: str
+    at_start: dict[str, Any]
+
+    def read(self, batch: int) -> dict[str, Any]:
+        """The note of one of the last two batches, or `at_start` before the first."""
+        return files.read_note(self.spark, f"{self.folder}/{batch % 2}.json") if batch >= 0 else self.at_start
+
+    def write(self, batch: int, note: dict[str, Any]) -> None:
+        """Note where the stream stands after `batch`."""
+        files.write_note(self.spark, f"{self.folder}/{batch % 2}.json", note)
+
+
 def read_stream(spark: SparkSession, folder: str, schema: StructType, pace: Pace) -> DataFrame:
     """The Parquet files of a folder, oldest first. A file that is already there is checked against the schema."""
     for path in files.matching(spark, f"{folder}/*.parquet", limit=1):

@@ -1,16 +1,18 @@
 """Answering streams of authorization requests, from live state or from frozen state with a model."""
 
 import time
-from collections.abc import Callable
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.features.definitions import DEFAULT_LIMITS, HistoryLimits
 from tillwatch.features.store import StateTables
 from tillwatch.features.vector import interleave, lookup_as_of
 from tillwatch.functions.arithmetic import ratio
 from tillwatch.jobs.serving import frozen_features, scored
-from tillwatch.model.boosting import load_model
+from tillwatch.model.registry import load_model
 from tillwatch.monitoring.latency import stage_percentiles
 from tillwatch.runtime import cached, run_together
 from tillwatch.schema import (
@@ -24,11 +26,14 @@ from tillwatch.schema import (
     TXN_SCHEMA,
     layout,
 )
-from tillwatch.sources import files
 from tillwatch.sources.batches import BatchTable
-from tillwatch.streaming.arrivals import QUARANTINE_SCHEMA, Arrivals, consume_payments, highest, judge
-from tillwatch.streaming.live_state import flush, step_state
-from tillwatch.streaming.runner import DRAIN, Pace, read_stream, run_batches
+from tillwatch.streaming.arrivals import QUARANTINE_SCHEMA, Arrivals, highest, judge, payment_step
+from tillwatch.streaming.live_state import step_state
+from tillwatch.streaming.runner import DRAIN, BatchNotes, Pace, pin_settings, read_stream, run_batches
+from tillwatch.streaming.waiting import WaitingRoom
+
+# A replay that is to give percentiles of delay takes at least so many batches.
+TIMED_BATCHES = 8
 
 SERVED_SCHEMA = layout(ROUNDED_SCHEMA, score=FLOAT)
 TIMING_SCHEMA = layout(call_id=LONG, feat_ms=DOUBLE, score_ms=DOUBLE, e2e_ms=DOUBLE)
@@ -43,73 +48,88 @@ def stream_lookups(
     pace: Pace = DRAIN,
     request_files_per_batch: int | None = None,
     end_of_input: bool = False,
+    limits: HistoryLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Append to `answers` the features of each request, from exactly the transactions with a smaller `event_id`.
 
     Either source may run ahead, so a row waits until both have reached its id; giving the requests
     their own number of files per batch keeps that queue short. With `end_of_input`, the requests still
-    waiting when both sources are drained are answered as well.
+    waiting when both sources are drained are answered as well. That is final: the checkpoint then refuses
+    further input.
     """
     answers = BatchTable(spark, f"{output}/answers", FEATURE_SCHEMA)
     quarantine = BatchTable(spark, f"{output}/quarantine", layout(QUARANTINE_SCHEMA, is_transaction=INT))
-    waiting = BatchTable(spark, f"{checkpoint}/waiting", layout(TXN_SCHEMA, is_transaction=INT))
-    state = StateTables(spark, f"{checkpoint}/state")
+    waiting = WaitingRoom(spark, checkpoint, layout(TXN_SCHEMA, is_transaction=INT), "event_id")
+    state = StateTables(spark, f"{checkpoint}/state", limits=limits)
     is_new, is_transaction = F.col("status") == "ok", F.col("is_transaction") == 1
     kinds = {"transactions": is_transaction, "requests": ~is_transaction}
+    noted_marks = BatchNotes(spark, f"{checkpoint}/marks", dict.fromkeys(kinds))
 
-    def emitter(rows: DataFrame, batch: int) -> Callable[[DataFrame], None]:
-        return lambda past: answers.write(lookup_as_of(rows, past), batch)
+    def rows_of(rows: DataFrame, past: DataFrame) -> DataFrame:
+        return lookup_as_of(rows, past, limits)
 
     def step(rows: DataFrame, batch: int) -> None:
-        marks = files.read_note(spark, f"{checkpoint}/marks/{batch - 1}.json") if batch else dict.fromkeys(kinds)
+        waiting.refuse_after_end(batch)
+        marks = noted_marks.read(batch - 1)
         own_mark = F.when(is_transaction, marks["transactions"]).otherwise(marks["requests"])
         with cached(judge(rows, own_mark)) as judged:
-            new_rows = judged.where(is_new).select(*waiting.schema.names)
+            new_rows = judged.where(is_new)
             reached = new_rows.agg(*[F.max(F.when(is_kind, F.col("event_id"))) for is_kind in kinds.values()]).first()
             marks = {kind: highest(marks[kind], event_id) for kind, event_id in zip(kinds, reached)}
-            is_ripe = F.lit(False) if None in marks.values() else F.col("event_id") <= min(marks.values())
-
-            held = waiting.read_previous(batch).unionByName(new_rows)
-            ripe = held.where(is_ripe)
-            folded = ripe.where(is_transaction)
-            run_together(
+            settled = None if None in marks.values() else min(marks.values())
+            ripe, _ = run_together(
                 spark,
-                lambda: step_state(state, batch, ripe, ripe.count(), emitter(ripe, batch), events=folded),
-                lambda: waiting.write(held.where(~is_ripe), batch),
+                lambda: waiting.pass_through(new_rows, batch, settled, highest(*marks.values())),
                 lambda: quarantine.write(judged.where(~is_new), batch),
             )
-        files.write_note(spark, f"{checkpoint}/marks/{batch}.json", marks)
 
+            def emit(past: DataFrame) -> None:
+                answers.write(rows_of(ripe, past), batch)
+
+            step_state(state, batch, ripe, ripe.count(), emit, events=ripe.where(is_transaction))
+        noted_marks.write(batch, marks)
+
+    pin_settings(spark, checkpoint, **asdict(limits))
     asked = read_stream(spark, requests, REQUEST_SCHEMA, Pace(request_files_per_batch or pace.files_per_batch))
     run_batches(interleave(read_stream(spark, transactions, TXN_SCHEMA, pace), asked), step, checkpoint, pace)
     if end_of_input:
-        flush(waiting, state, emitter)
+        waiting.end(state, answers, rows_of)
     return answers.read()
 
 
+def served_tables(spark: SparkSession, output: str) -> tuple[BatchTable, BatchTable]:
+    """The answers and the timings that `stream_serving` writes."""
+    return BatchTable(spark, f"{output}/served", SERVED_SCHEMA), BatchTable(spark, f"{output}/timings", TIMING_SCHEMA)
+
+
 def stream_serving(
     spark: SparkSession, requests: str, state: str, model: str, output: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Score a stream of requests against saved state, and return one row on the delays that they met.
 
-    Appends the answers to `served` and each request's delays to `timings`. A request waits for its
-    whole batch, so its delays are the batch's times for feature lookup and for scoring and writing.
+    Appends the answers to `served` and each request's delays to `timings`. A request waits for its whole batch.
+    `feat_ms` runs from the trigger that picked it up, through reading, validation and deduplication, until its
+    features are known; `score_ms` runs on until its answer can be read.
     """
-    scorer, tables = load_model(model), StateTables(spark, state).require()
-    served = BatchTable(spark, f"{output}/served", SERVED_SCHEMA)
-    timings = BatchTable(spark, f"{output}/timings", TIMING_SCHEMA)
+    scorer, tables = load_model(spark, model), StateTables.saved(spark, state)
+    served, timings = served_tables(spark, output)
 
-    def handle(arrivals: Arrivals) -> None:
-        started = time.perf_counter()
+    def answer(triggered_ms: float, arrivals: Arrivals) -> None:
         with cached(frozen_features(arrivals.events, tables, arrivals.after.n_events)) as features:
             features.count()
-            feat_ms = 1000 * (time.perf_counter() - started)
+            feat_ms = 1000 * time.time() - triggered_ms
             served.write(scored(features, scorer), arrivals.batch)
-            e2e_ms = 1000 * (time.perf_counter() - started)
+            e2e_ms = 1000 * time.time() - triggered_ms
         delays = {"feat_ms": F.lit(feat_ms), "score_ms": F.lit(e2e_ms - feat_ms), "e2e_ms": F.lit(e2e_ms)}
         timings.write(arrivals.events.withColumns({"call_id": F.col("event_id")} | delays), arrivals.batch)
 
-    consume_payments(spark, requests, output, checkpoint, pace, handle, REQUEST_SCHEMA)
+    def step(rows: DataFrame, batch: int) -> None:
+        (triggered_ms,) = rows.select("triggered_ms").first() or [0]
+        payment_step(spark, output, checkpoint, rows, batch, partial(answer, triggered_ms))
+
+    # In a stream, the current time is that of the batch's trigger.
+    triggered = F.unix_millis(F.current_timestamp()).alias("triggered_ms")
+    run_batches(read_stream(spark, requests, REQUEST_SCHEMA, pace).select("*", triggered), step, checkpoint, pace)
 
     calls = timings.read_numbered(timings.batches())
     per_batch = calls.groupBy("batch").agg(F.count("*").alias("requests"), F.max("e2e_ms").alias("ms"))

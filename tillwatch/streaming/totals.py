@@ -8,7 +8,6 @@ from tillwatch.features.state import STATE_KEY, per_entity
 from tillwatch.functions.clock import HOUR, event_day, hour_start, watermark_time
 from tillwatch.functions.validity import is_fraud, is_labelled
 from tillwatch.monitoring.latency import BUDGET_MS, hourly_budget
-from tillwatch.operators.joins import rows_among
 from tillwatch.runtime import cached, run_together
 from tillwatch.schema import DATE, DOUBLE, LATENCY_LOG_SCHEMA, LONG, STRING, TXN_SCHEMA, layout
 from tillwatch.sources import files
@@ -23,7 +22,7 @@ from tillwatch.streaming.runner import DRAIN, Pace, query_checkpoint, read_strea
 DAILY_SCHEMA = layout(event_day=DATE, n_events=LONG, n_fraud=LONG, n_unlabelled=LONG, fraud_rate=DOUBLE, n_users=LONG)
 TRACKED_SCHEMA = layout(entity=STRING, entity_id=LONG, latest_ts=DOUBLE, idle_sec=DOUBLE)
 
-_USER_DAY = layout(event_day=DATE, user_id=LONG)
+_USER_DAY = layout(user_id=LONG, event_day=DATE)
 _SPANS_PER_IDLE_LIMIT = 3
 
 
@@ -34,7 +33,12 @@ def _watermarked(events: DataFrame, delay_sec: int) -> DataFrame:
 
 def _upsert_updates(totals: DataFrame, keys: list[str], path: str, checkpoint: str, pace: Pace) -> DataFrame:
     table = KeyedTable(BatchTable(totals.sparkSession, path, totals.schema.toNullable()), keys)
-    run_batches(totals, table.upsert, checkpoint, pace, mode="update")
+
+    def step(changed: DataFrame, batch: int) -> None:
+        table.upsert(changed, batch)
+        table.expire(batch)
+
+    run_batches(totals, step, checkpoint, pace, mode="update")
     return table.read()
 
 
@@ -50,7 +54,7 @@ def stream_daily_totals(
         events, batch = arrivals.events.select(event_day(), "user_id", "is_fraud"), arrivals.batch
 
         def stored(table: KeyedTable) -> DataFrame:
-            return table.read(batch, lambda rows: rows_among(rows, events.select(*table.keys), arrivals.after.n_events))
+            return table.look_up(events, arrivals.after.n_events, before=batch)
 
         tallies = events.groupBy("event_day").agg(
             F.count("*").alias("n_events"),
@@ -64,6 +68,8 @@ def stream_daily_totals(
             sums = parts.groupBy("event_day").agg(*[F.sum(name).alias(name) for name in counters])
             changed = sums.withColumn("fraud_rate", F.col("n_fraud") / F.col("n_events"))
             run_together(spark, lambda: days.upsert(changed, batch), lambda: counted.upsert(uncounted, batch))
+        days.expire(batch)
+        counted.expire(batch)
 
     consume_payments(spark, source, output, checkpoint, pace, handle)
     return days.read()

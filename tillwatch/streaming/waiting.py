@@ -1,0 +1,56 @@
+"""Rows of a stream that must wait until the stream has reached their position."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillwatch.features.store import StateTables
+from tillwatch.sources import files
+from tillwatch.sources.batches import BatchTable
+from tillwatch.streaming.runner import BatchNotes
+
+
+class StreamEnded(RuntimeError):
+    """More input came after a stream was told that its input had ended."""
+
+
+class WaitingRoom:
+    """Each waiting row is written once, in the batch that brought it, and that folder goes once all of it has left."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str, schema: StructType, position: str):
+        self._spark, self._position = spark, F.col(position)
+        self._rows = BatchTable(spark, f"{checkpoint}/waiting", schema)
+        self._notes = BatchNotes(spark, f"{checkpoint}/waiting/_notes", {"reached": None, "open": []})
+        self._end_note = f"{checkpoint}/ended.json"
+
+    def refuse_after_end(self, batch: int) -> None:
+        """Fail if `batch` comes after the end of input: what was published then might no longer be right."""
+        if files.exists(self._spark, self._end_note):
+            raise StreamEnded(f"batch {batch} comes after the end noted in {self._end_note}; start a new stream")
+
+    def pass_through(self, rows: DataFrame, batch: int, reached: float | None, furthest: float | None) -> DataFrame:
+        """Admit a batch's rows, none beyond position `furthest`, and return all that are now up to `reached`."""
+        before = self._notes.read(batch - 1)
+        is_ripe = F.lit(False) if reached is None else self._position <= reached
+        rows = rows.to(self._rows.schema)
+        self._rows.write(rows.where(~is_ripe), batch)
+        self._rows.expire([batch, *(number for number, _ in before["open"])])
+
+        folders = before["open"] if furthest is None else [*before["open"], (batch, furthest)]
+        still_open = [(number, last) for number, last in folders if reached is None or last > reached]
+        self._notes.write(batch, {"reached": reached, "open": still_open})
+        return (rows if reached == before["reached"] else rows.union(self._held(before))).where(is_ripe)
+
+    def _held(self, note: dict) -> DataFrame:
+        held = self._rows.read([number for number, _ in note["open"]])
+        return held if note["reached"] is None else held.where(self._position > note["reached"])
+
+    def end(self, state: StateTables, table: BatchTable, rows_of: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Note the end of input for good, and publish `rows_of(rows still waiting, their state)` as a last batch."""
+        batch = max(self._rows.batches(), default=-1) + 1
+        files.write_note(self._spark, self._end_note, {"batch": batch})
+        if not table.has(batch):
+            rest = self._held(self._notes.read(batch - 1))
+            table.write(rows_of(rest, state.read_for(rest, rest.count(), before=batch)), batch)
