@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import odd_documents, prose, table
 from tillwatch.llm import queries
-from tillwatch.llm.language import Lattice, build_vocabulary, fit_languages, identify_language
+from tillwatch.llm.language import Lattice, Vocabulary, fit_languages, identify_language
 
 PIECES = [b" ", b"a", b"b", b" a", b"ab", b"ba", b" aba", b"abab"]
 PROBABILITIES = np.arange(1, 9) / 36
@@ -23,7 +23,7 @@ def segmentations(rest):
 
 
 def test_the_lattice_sums_over_all_segmentations():
-    lattice = Lattice(build_vocabulary(PIECES), pa.array(WORDS))
+    lattice = Lattice(Vocabulary(PIECES), pa.array(WORDS))
     likelihoods, expected_counts = [], np.zeros(len(PIECES))
     for word in WORDS:
         cuts = [(cut, math.prod(PROBABILITIES[cut])) for cut in segmentations(b" " + word)]

@@ -7,7 +7,8 @@ Training is expectation-maximization over the word counts of all labelled docume
 
 import base64
 import os
-from functools import partial
+from collections.abc import Iterator
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -36,17 +37,28 @@ _CHUNK_BYTES = 8 << 20
 _LATTICE_CELLS = 1 << 19
 
 
-class Vocabulary(NamedTuple):
-    """A byte trie: the child of each node for each column (0 if none), and the piece that ends at each (else -1)."""
+class Vocabulary:
+    """A byte trie of the pieces, which keep their numbers.
 
-    columns: bytes
-    children: np.ndarray
-    pieces: np.ndarray
+    `columns` numbers the bytes that occur from 1, and `pieces` tells which piece ends at each node, or -1.
+    """
+
+    def __init__(self, pieces: list[bytes]):
+        alphabet = bytes(sorted(set(b"".join(pieces))))
+        self.size, self.width = len(pieces), len(alphabet) + 1
+        self.columns = bytes(alphabet.find(byte) + 1 for byte in range(256))
+        prefixes = sorted({piece[:length] for piece in pieces for length in range(len(piece) + 1)})
+        node_of = {prefix: node for node, prefix in enumerate(prefixes)}
+        self._edges = np.array([node_of[p[:-1]] * self.width + self.columns[p[-1]] for p in prefixes[1:]], np.int32)
+        self.pieces = np.full(len(prefixes), -1, np.int32)
+        self.pieces[[node_of[piece] for piece in pieces]] = np.arange(len(pieces))
 
-    @property
-    def size(self) -> int:
-        """The number of pieces."""
-        return int(self.pieces.max()) + 1
+    @cached_property
+    def children(self) -> np.ndarray:
+        """At `node * width + column` the child, or 0. It is large and sparse, so each task fills in its own."""
+        children = np.zeros(len(self.pieces) * self.width, np.int32)
+        children[self._edges] = np.arange(1, len(self.pieces))
+        return children
 
 
 class LanguageModel(NamedTuple):
@@ -69,20 +81,6 @@ def read_pieces(path: str | None = None) -> list[bytes]:
     return sorted(p for p in pieces if p and p == p.lower() and all(p.removeprefix(b" ").translate(_KINDS)))
 
 
-def build_vocabulary(pieces: list[bytes]) -> Vocabulary:
-    """The trie of `pieces`, which keep their numbers."""
-    alphabet = bytes(sorted(set(b"".join(pieces))))
-    columns = bytes(alphabet.find(byte) + 1 for byte in range(256))
-    prefixes = sorted({piece[:length] for piece in pieces for length in range(len(piece) + 1)})
-    node_of = {prefix: node for node, prefix in enumerate(prefixes)}
-    children = np.zeros((len(prefixes), len(alphabet) + 1), np.min_scalar_type(len(prefixes)))
-    parents, last_columns = [node_of[p[:-1]] for p in prefixes[1:]], [columns[p[-1]] for p in prefixes[1:]]
-    children[parents, last_columns] = np.arange(1, len(prefixes))
-    ending = np.full(len(prefixes), -1, np.int32)
-    ending[[node_of[piece] for piece in pieces]] = np.arange(len(pieces))
-    return Vocabulary(columns, children, ending)
-
-
 class Lattice:
     """Every occurrence of every piece in some words, each word being read with a space before it.
 
@@ -96,7 +94,7 @@ class Lattice:
         columns = np.frombuffer(data.translate(vocabulary.columns), np.uint8)
         self.n_states, self.first, self.last = len(data), offsets[:-1], offsets[1:] - 1
         self.arcs: list[tuple[np.ndarray, int, np.ndarray]] = []
-        children, width = vocabulary.children.ravel(), vocabulary.children.shape[1]
+        children, width = vocabulary.children, vocabulary.width
         starts = self.first
         while len(starts):
             states, nodes, length = starts, np.zeros(len(starts), np.int64), 0
@@ -146,7 +144,7 @@ def _by_language(batch: pa.RecordBatch) -> list[tuple[str, pa.RecordBatch]]:
     return [(lang, batch.filter(pc.equal(batch["lang"], lang))) for lang in batch["lang"].unique().to_pylist()]
 
 
-def _count_words(batches):
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, rows in _by_language(batch):
             for part in portions(byte_lengths(rows["text"]), _CHUNK_BYTES):
@@ -171,7 +169,7 @@ def fit_languages(docs: DataFrame, vocabulary_path: str | None = None, iteration
     sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the documents have more than {MAX_LANGUAGES} languages")
-    vocabulary = build_vocabulary(read_pieces(vocabulary_path))
+    vocabulary = Vocabulary(read_pieces(vocabulary_path))
     uniform = np.full((vocabulary.size, len(sizes)), 1 / vocabulary.size)
     model = LanguageModel(vocabulary, [lang for lang, _ in sizes], uniform, np.log([count for _, count in sizes]))
 
