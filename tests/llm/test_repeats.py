@@ -72,6 +72,7 @@ def test_spans_on_copies_overlaps_and_odd_rows(spark):
         (14, passage[60:130]),
         (-5, prose(13, 20) * 3),
         *odd_documents(100),
+        (200, f"shifted {prose(1, 30_000)}"),
         (None, passage),
     ]
     assert_spans_are_exact(spark, rows, 100)

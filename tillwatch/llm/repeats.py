@@ -46,6 +46,7 @@ from tillwatch.operators.joins import with_key_facts
 MIN_BYTES = 100
 MAX_FRAGMENTS_PER_ANCHOR = 8192
 
+_SEGMENT_BYTES = 1 << 16
 _HASH_BYTES = 1 << 16
 _FOLD_BYTES = 4 << 20
 _BUCKET_BYTES = 16 << 20
@@ -111,8 +112,8 @@ def _sightings(min_bytes: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
     negative buckets by owner, so that a frequent anchor overloads no task.
     """
     for batch in batches:
-        for part in portions(byte_lengths(batch["text"]), _BUCKET_BYTES):
-            found = _fragments(batch["text"][part], min_bytes)
+        for part in portions(byte_lengths(batch["fragment"]), _BUCKET_BYTES):
+            found = _fragments(batch["fragment"][part], min_bytes)
             order = np.argsort(found.anchors)
             firsts, counts = runs(found.anchors[order])
             certain = found.repeats_anchor
@@ -225,12 +226,31 @@ def _marked(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             yield _long_matches(distinct.slice(starts[shard.start], counts[shard].sum()), min_bytes)
 
 
+def _segments(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """Texts as overlapping segments of bounded size, each window in exactly one, so that no text is too long.
+
+    `owner` finds a segment again. It compresses far better than the key, and it need not be unique.
+    """
+    start, data = F.col("start"), F.col("data")
+    return (
+        docs.where(F.octet_length("text") >= min_bytes)
+        .select(*key_columns(), F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("data"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.octet_length(data) - min_bytes, F.lit(_SEGMENT_BYTES))))
+        .select(
+            *KEY,
+            F.coalesce("doc_id", "variant").bitwiseXOR(F.shiftleft(start.cast("long"), 32)).alias("owner"),
+            start.cast("long"),
+            F.substring(data, start + 1, _SEGMENT_BYTES + min_bytes - 1).alias("fragment"),
+        )
+    )
+
+
 def _recurring_anchors(texts: DataFrame, min_bytes: int, max_fragments: int) -> DataFrame:
     """Per owner, its `anchors` that occur more than once, and those among them that are `crowded`."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_bytes = texts.agg(F.sum(F.octet_length("fragment"))).first()[0] or 0
     n_buckets = max(8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // _BUCKET_BYTES)
     recurring = stored(
-        texts.select("owner", "text")
+        texts.select("owner", "fragment")
         .mapInArrow(partial(_sightings, min_bytes, n_buckets), "bucket long, pairs binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
@@ -257,18 +277,15 @@ def repeated_spans(
     Texts are read as UTF-8, null as empty, and no match crosses documents. A byte is repeated if a string of
     `min_bytes` that covers it also starts earlier: in a document with a smaller id, null being last, or earlier in
     the same one, overlaps included. Spans are maximal and in order. Rows that repeat id and text are one document and
-    get the same spans; different texts under one id are ordered by a hash. `max_fragments` bounds the memory of an
-    index and has no effect on the result.
+    get the same spans; different texts under one id are ordered by a hash. Other columns are carried in `row`,
+    and no rows give no rows. `max_fragments` bounds the memory of an index and has no effect on the result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be 8 or more")
-    texts = docs.where(F.octet_length("text") >= min_bytes).select(
-        *key_columns(), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("owner"), "text"
-    )
-    whole_text = [F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("fragment")]
+    texts = _segments(docs, min_bytes)
     marked = (
         texts.join(_recurring_anchors(texts, min_bytes, max_fragments).hint("merge"), "owner")
-        .select(*KEY, *whole_text, "anchors", "crowded")
+        .drop("owner")
         .mapInArrow(partial(_routed, min_bytes), _FRAGMENTS)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
