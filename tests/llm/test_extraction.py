@@ -31,8 +31,9 @@ def extracted(spark, rows, **options):
         ('<body class="sidebar"><div class="has-sidebar read"></span>a</div><ul><li id=menu>m<li>b</ul>', ["a", "b"]),
         ("<form><main>a</main><label>name</label></form><svg/>b<script>never closed", ["a", "b"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
+        ("<div><a>Previous</a> | <a>Next</a></div><h1><a>Title</a></h1><p>See <a>this</a>.", ["Title", "See this."]),
     ],
-    ids=["references", "unseen", "headers", "classes", "wrappers", "forms", "endless number"],
+    ids=["references", "unseen", "headers", "classes", "wrappers", "forms", "endless number", "links"],
 )
 def test_blocks(page, expected):
     assert [block.text for block in read_blocks(page) if block.role != FRAME] == expected

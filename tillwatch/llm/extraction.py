@@ -65,8 +65,13 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     return covering
 
 
-def _template(words: pa.ListArray, elements: pa.Array, roles: np.ndarray, rows: np.ndarray, pages: np.ndarray):
-    """Which blocks repetition marks. A block is its element and its words; pages are parted by unique tokens."""
+def _template(
+    words: pa.ListArray, elements: pa.Array, roles: np.ndarray, rows: np.ndarray, pages: np.ndarray
+) -> np.ndarray:
+    """Which blocks repetition marks. `rows` gives each block's row, and `pages` each row's distinct page.
+
+    In the token stream a block is its element and its words, and a unique token ends each page.
+    """
     numbered, sizes = words.flatten().dictionary_encode(), words.value_lengths().to_numpy().astype(np.int64) + 1
     begins = running_total(sizes)[:-1] + rows
     n_symbols = len(numbered.dictionary) + len(elements)
@@ -118,6 +123,7 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
 
     Null HTML is empty and gives empty text. Pages without a host are one group. Pages with the same visible text,
     such as repeated rows, count as one page and are returned each. Null ids stay null; other columns are ignored.
+    No rows give no rows.
     """
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
     size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_OVERHEAD)

@@ -17,6 +17,7 @@ _BLOCK = frozenset(
     tfoot th thead tr ul""".split()
 )
 _FRAME = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Words in a class, id or role that name a part of the frame, and attributes that hide an element.
@@ -29,6 +30,8 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:=|\s*/?$|\s+[\w-]+=)|display\s*:\s*non
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 # `has-sidebar` and the like describe a wrapper, not a sidebar.
 _NAME_WORD = re.compile(r"\b(?:has|no|with)[-_][\w-]+|[a-z]+")
+# An undeclared block with this share of its text in links is a menu, unless it is a heading.
+_MENU_LINK_SHARE = 0.7
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*+"[^"]*"|=\s*+'[^']*'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)""", re.S
@@ -74,11 +77,14 @@ class _Reader:
         self._open = [_Open("", "body", UNDECLARED)]
         self._open_counts: Counter = Counter()
         self._parts: tuple[list[str], ...] = ([], [], [])
+        self._linked_chars = 0
 
     def text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
         self._parts[self._open[-1].role].append(text)
+        if self._open_counts["a"] and self._open[-1].role == UNDECLARED and self._open[-1].element not in _HEADINGS:
+            self._linked_chars += len(text.strip())
 
     def start(self, name: str, attributes: str) -> None:
         if name in _BLOCK:
@@ -104,8 +110,10 @@ class _Reader:
     def end_block(self) -> None:
         for role, parts in enumerate(self._parts):
             if parts and (text := " ".join("".join(parts).split())):
-                self.blocks.append(Block(text, self._open[-1].element, role))
+                is_menu = role == UNDECLARED and self._linked_chars >= _MENU_LINK_SHARE * len(text)
+                self.blocks.append(Block(text, self._open[-1].element, FRAME if is_menu else role))
             parts.clear()
+        self._linked_chars = 0
 
 
 def read_blocks(page: str) -> list[Block]:
