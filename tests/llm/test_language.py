@@ -19,7 +19,8 @@ WORDS = [b"a", b"bb", b"ababab", b"abaabba"]
 def segmentations(rest):
     if not rest:
         return [[]]
-    return [[i, *tail] for i, piece in enumerate(PIECES) if rest.startswith(piece) for tail in segmentations(rest[len(piece) :])]
+    fitting = [(no, rest[len(piece) :]) for no, piece in enumerate(PIECES) if rest.startswith(piece)]
+    return [[no, *tail] for no, after in fitting for tail in segmentations(after)]
 
 
 def test_the_lattice_sums_over_all_segmentations():
@@ -48,7 +49,8 @@ def test_odd_rows_and_the_whole_of_a_long_text(spark):
     harsh = ["krz", "szt", "wyr", "ść"]
     examples = [(prose(1, 300), "soft"), (prose(2, 300, harsh), "harsh"), (None, "soft"), (prose(3, 900, harsh), None)]
     model = fit_languages(table(spark, examples * 2, "text string, lang string"))
-    rows = [(1, f"{prose(4, 20_000)} {prose(5, 60_000, harsh)}"), (2, "12 + 3 € 😀"), (3, "SZTKRZ" * 9000), (4, "kalomi")]
+    rows = [(1, f"{prose(4, 20_000)} {prose(5, 60_000, harsh)}"), (2, "12 + 3 € 😀")]
+    rows += [(3, "SZTKRZ" * 9000), (4, "kalomi")]
     docs = table(spark, rows + odd_documents(100))
     guesses = docs.select("doc_id", identify_language(model)).collect()
     assert len(guesses) == docs.count() and all(0 <= guess.score <= 1 for _, guess in guesses)

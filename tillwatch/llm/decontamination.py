@@ -190,7 +190,7 @@ def find_contamination(
     A match is (item_id, similarity, first_word, n_words) for the most similar window, the first on ties; they are
     sorted. Case and punctuation play no part. An item shorter than a shingle must occur word for word. Null and
     wordless items match nothing, and nothing matches in a text with fewer words than it. Repeated items count once,
-    repeated rows each.
+    repeated rows each. Texts of any length are searched whole, null ids stay null, and no rows give no rows.
 
     Tasks get about `max_index_bytes` of items at a time: a larger benchmark takes several passes over the corpus.
     """

@@ -202,7 +202,7 @@ def identify_language(model: LanguageModel, text: Column | str = "text") -> Colu
     """The struct (lang, score): the likeliest language of a whole text, and its posterior probability.
 
     Ties go to the first language by code point. A text that is null or has no letter gets `und` with score 0,
-    and so does every text if the model has learned no language.
+    and so does every text if the model has learned no language. Nothing but the text counts, however long it is.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not model.languages:

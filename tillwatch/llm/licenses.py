@@ -111,6 +111,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
     (nothing found) to 1 (no reuse). An expression that cannot be parsed is labelled `unknown`.
 
     A null text is empty, a null id stays null, repeated rows are scanned each, and other columns are ignored.
+    Texts of any length are read to their end, and no rows give no rows.
     """
     scan = over_texts(partial(_scan, _automaton(phrases), dict(phrases)), _SCAN, "text")
     return docs.select("doc_id", scan.alias("scan")).select(

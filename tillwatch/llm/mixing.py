@@ -132,7 +132,8 @@ def plan_mixture(
     source, and the excess is shared out again by weight. Each source yields its target, rounded to a word.
 
     Null is a source of its own. Null and wordless texts have size 0 and are never drawn. Rows that repeat id, text
-    and source are one document. The table of sources goes to every task, so more than `MAX_SOURCES` are refused.
+    and source are one document, and a very long one simply fills many blocks. Other columns are ignored, and no rows
+    give an empty mix. The table of sources goes to every task, so more than `MAX_SOURCES` are refused.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     documents = materialize(docs.select(*key_columns(), F.struct("source").alias("origin"), "doc_id", size).distinct())

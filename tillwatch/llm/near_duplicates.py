@@ -155,7 +155,7 @@ def near_duplicate_groups(
 
     `component_id` is the least id that links of at most `max_distance` bits reach, null if all those are null.
     Null and wordless texts have fingerprint 0, which links like any other. Repeated rows are returned each, and other
-    columns are ignored.
+    columns are ignored. Texts of any length are read whole, and no rows give no rows.
     """
     grouped = materialize(_grouped(docs, shingle_words, max_distance))
     least_ids = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -165,7 +165,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: that with the least id, null being last."""
+    """Exactly one row of each group, with all its columns: that with the least id, null being last.
+
+    A hash of the text decides between equal ids, and of a repeated row one copy stays.
+    """
     firsts = _grouped(docs, shingle_words, max_distance).groupBy("root").agg(F.min(F.struct(*KEY)).alias("first"))
     kept = keyed(docs).join(firsts.select("first.*").hint("merge"), KEY, "left_semi")
     return kept.groupBy(KEY).agg(F.first("row").alias("row")).select("row.*")

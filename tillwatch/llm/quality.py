@@ -122,7 +122,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_
     """Learn word vectors from all `docs` (doc_id, text) and the network from `labels` (doc_id, quality).
 
     The network sees at most `max_fit_rows` labelled documents, chosen by a hash of their id. Labels other
-    than 0 and 1, and those without a document, are ignored. An id counts once, with its lowest label.
+    than 0 and 1, and those without a document, are ignored. An id counts once, with its lowest label. Unless both
+    labels occur, as with empty tables, every text gets the smoothed share of good ones.
     """
     vectors = word_vectors(docs, seed)
     sample = (
@@ -156,5 +157,8 @@ def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows whose text scores at least `min_score`, unchanged. Repeated rows all stay or all go."""
+    """The rows whose text scores at least `min_score`, unchanged, whatever other columns they have.
+
+    Only the text counts, so null ids do not matter and repeated rows all stay or all go. No rows give no rows.
+    """
     return docs.where(quality_score(model) >= min_score)

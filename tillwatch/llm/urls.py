@@ -99,7 +99,7 @@ def judge_urls(pages: DataFrame, rules: RuleList, fallback: RuleList | None = No
 
     The verdict is that of the longest fitting rule. Where none fits, the `fallback` list, such as a shared blocklist,
     decides in the same way, and what neither knows is allowed. A null URL has an empty host and path and is allowed.
-    Null ids stay null, repeated rows are judged each, and other columns are ignored.
+    Null ids stay null, repeated rows are judged each, other columns are ignored, and no rows give no rows.
     """
     host, path = F.col("host"), F.col("path")
     listed = longest_rule(fallback or RuleList(DigestArray([]), 0), host, path)

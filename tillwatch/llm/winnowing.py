@@ -19,7 +19,7 @@ GRAM_WORDS = 5
 WINDOW = 8
 
 # A word of an alphabetic script, or one character of the scripts and symbols that do without spaces.
-WORD = r"[0-9a-zÀ-῿]+|[^\x00-⁯]"
+WORD = r"[0-9a-zÀ-῿]+|[^\u0000-⁯]"
 POSITION_BITS = 30
 ROTATION = 7
 
@@ -107,7 +107,7 @@ def likeness(marks: Column, others: Column) -> Column:
 def fingerprints(docs: DataFrame, k: int = GRAM_WORDS, window: int = WINDOW) -> DataFrame:
     """(doc_id, position, hash) for each mark of each row of `docs` (doc_id, text), ready to be joined on `hash`.
 
-    Null ids stay null, repeated rows give repeated marks, and other columns are ignored.
+    Null ids stay null, repeated rows give repeated marks, other columns are ignored, and no rows give no rows.
     """
     mark = F.col("mark")
     return docs.select("doc_id", F.explode(winnow(F.col("text"), k, window)).alias("mark")).select(
