@@ -1,6 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
-Each stage takes the session, the documents that the one before it kept, and the data folder.
+Each stage takes the session, the documents that the one before it kept, and the data folder. All but the last
+return the columns that they were given, extra ones included, and every stage turns no rows into no rows. Texts are
+read whole. A null text counts as empty, a null id as the last, and a null source as a source of its own. Of repeated
+rows, and of all texts without words, the second stage keeps one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
