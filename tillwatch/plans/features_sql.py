@@ -32,12 +32,14 @@ _FORMULAS = """
     coalesce(list_sum(sales) / len(sales), 0) AS merchant_amount_mean_1h"""
 
 
-def states_after(events: str, order: str = "event_id", user: str = "user_id", merchant: str = "merchant_id") -> str:
+def states_after(
+    events: str, order: str = "event_id", user: str = "user_id", merchant: str = "merchant_id", per_user: int = 64
+) -> str:
     """Each event with the state of its user (`u`) and merchant (`m`) once it has arrived."""
     return f"""(
     SELECT *,
         struct_pack(
-            history := list(struct_pack(ts, amount, merchant_id)) OVER (of_user ROWS 63 PRECEDING),
+            history := list(struct_pack(ts, amount, merchant_id)) OVER (of_user ROWS {per_user - 1} PRECEDING),
             ts, lat, lon, device_id,
             peak := greatest(0, max(amount) OVER (of_user ROWS UNBOUNDED PRECEDING))) AS u,
         list(struct_pack(ts, amount, merchant_id)) OVER (of_merchant ROWS 127 PRECEDING) AS m
@@ -46,12 +48,14 @@ def states_after(events: str, order: str = "event_id", user: str = "user_id", me
            of_merchant AS (PARTITION BY {merchant} ORDER BY {order}))"""
 
 
-def states_before(events: str, order: str = "event_id", user: str = "user_id", merchant: str = "merchant_id") -> str:
+def states_before(
+    events: str, order: str = "event_id", user: str = "user_id", merchant: str = "merchant_id", per_user: int = 64
+) -> str:
     """Each event with the state that it meets."""
     return f"""(
     SELECT * REPLACE (lag(u) OVER (PARTITION BY {user} ORDER BY {order}) AS u,
                       lag(m) OVER (PARTITION BY {merchant} ORDER BY {order}) AS m)
-    FROM {states_after(events, order, user, merchant)})"""
+    FROM {states_after(events, order, user, merchant, per_user)})"""
 
 
 def with_features(payments: str) -> str:
@@ -90,10 +94,10 @@ OFFLINE_TABLE = f"SELECT {OFFLINE_COLUMNS} FROM {FEATURED_EVENTS}"
 
 FEATURES_IN_EVENT_TIME = feature_rows(states_before(EVENTS, "ts, event_id"))
 
-_EARLIER = "ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+EARLIER = "ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def _features_between_resets(visits: str) -> str:
+def features_between_resets(visits: str) -> str:
     """The features, if each of the entity events `visits` with `is_reset` starts its entity anew."""
     counted = f"""(
         SELECT entity, event_id,
@@ -108,11 +112,11 @@ def _features_between_resets(visits: str) -> str:
 
 
 _IDLE_VISITS = f"""(
-    SELECT *, ts - max(ts) OVER (PARTITION BY entity, entity_id {_EARLIER}) > 259200 AS is_reset
+    SELECT *, ts - max(ts) OVER (PARTITION BY entity, entity_id {EARLIER}) > 259200 AS is_reset
     FROM {ENTITY_EVENTS})"""
 
 FEATURES_AFTER_IDLING = f"""
-SELECT event_id, ts, {FEATURE_COLUMNS}, user_resets FROM {_features_between_resets(_IDLE_VISITS)}"""
+SELECT event_id, ts, {FEATURE_COLUMNS}, user_resets FROM {features_between_resets(_IDLE_VISITS)}"""
 
 # Each entity event with the number of different other entities since its own entity's previous one.
 REUSE_DISTANCES = f"""(
@@ -129,7 +133,7 @@ REUSE_DISTANCES = f"""(
 _CAPPED_VISITS = f"(SELECT *, distance >= {MAX_ENTITIES} AS is_reset FROM {REUSE_DISTANCES})"
 
 FEATURES_UNDER_ENTITY_CAP = f"""
-SELECT event_id, ts, {FEATURE_COLUMNS}, user_resets, merchant_resets FROM {_features_between_resets(_CAPPED_VISITS)}"""
+SELECT event_id, ts, {FEATURE_COLUMNS}, user_resets, merchant_resets FROM {features_between_resets(_CAPPED_VISITS)}"""
 
 HISTORY_DEPTH = f"""
 SELECT event_id,
@@ -140,7 +144,7 @@ SELECT event_id,
 FROM {states_before(EVENTS)}"""
 
 LATE_ARRIVALS = f"""
-SELECT event_id, user_id, max(arrived.ts) OVER (PARTITION BY user_id {_EARLIER}) - arrived.ts AS late_by_sec,
+SELECT event_id, user_id, max(arrived.ts) OVER (PARTITION BY user_id {EARLIER}) - arrived.ts AS late_by_sec,
        CAST(len(u.history) - len(past) AS INTEGER) AS n_skipped, CAST(len(past) AS INTEGER) AS n_usable,
        arrived.user_txn_count_24h, arrived.user_amount_mean_hist, arrived.time_since_last_sec,
        in_time.user_txn_count_24h AS count_24h_in_time_order
@@ -196,3 +200,19 @@ SELECT {EVENT_DAY} AS event_day, count(*) AS n_events, CAST(0 AS BIGINT) AS n_mi
              AND earlier.event_id < own.event_id AND earlier.ts <= own.ts)) AS n_future_max
 FROM {states_before(EVENTS)} own
 GROUP BY event_day"""
+
+
+def _values_at(length: int) -> str:
+    """Each feature of each event as a row, at one length of the user history."""
+    return f"""
+    SELECT {length} AS max_events_per_user, event_id, feature, CAST(value AS DOUBLE) AS value,
+           (SELECT sum(least(n, {length})) FROM (SELECT count(*) AS n FROM {EVENTS} GROUP BY user_id)) AS n_entries
+    FROM (SELECT {OFFLINE_COLUMNS} FROM {with_features(states_before(EVENTS, per_user=length))})
+    UNPIVOT (value FOR feature IN ({FEATURE_COLUMNS}))"""
+
+
+HISTORY_LENGTHS = f"""
+SELECT own.max_events_per_user, feature, count(*) AS n_events, CAST(max(own.n_entries) AS BIGINT) AS n_state_entries,
+       avg(abs(own.value)) AS mean_abs_value, avg(abs(own.value - usual.value)) AS mean_abs_diff
+FROM ({" UNION ALL ".join(map(_values_at, (16, 64, 256)))}) own JOIN ({_values_at(64)}) usual USING (event_id, feature)
+GROUP BY ALL"""

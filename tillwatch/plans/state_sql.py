@@ -13,7 +13,7 @@ from tillwatch.plans.features_sql import (
     states_before,
     with_features,
 )
-from tillwatch.plans.inputs_sql import EVENTS, REQUESTS
+from tillwatch.plans.inputs_sql import EVENT_DAY, EVENTS, REQUESTS
 
 
 def final_state(events: str, order: str = "event_id") -> str:
@@ -90,3 +90,13 @@ LEFT JOIN (SELECT entity, entity_id, n_events AS n_before FROM {final_state(EVEN
 
 APPENDED_ROWS = f"""
 SELECT {OFFLINE_COLUMNS} FROM {with_features(states_before(STORED_AND_FED, "is_fed, event_id"))} WHERE is_fed = 1"""
+
+_FED_BEFORE = "ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+BACKFILLED_TABLE = f"""
+SELECT {OFFLINE_COLUMNS}, {EVENT_DAY} AS event_day,
+       CASE WHEN is_fed = 1 THEN 'inserted'
+            WHEN max(is_fed) OVER (PARTITION BY user_id {_FED_BEFORE}) = 1
+              OR ts - max(ts) FILTER (is_fed = 1) OVER (PARTITION BY merchant_id {_FED_BEFORE}) <= 3600 THEN 'restated'
+            ELSE 'kept' END AS action
+FROM {with_features(states_before(STORED_AND_FED, "ts, event_id"))}"""

@@ -11,6 +11,14 @@ OFFLINE_TABLE = features_sql.OFFLINE_TABLE
 
 OFFLINE_TABLE_IN_SHORT_BATCHES = features_sql.OFFLINE_TABLE
 
+_CLOCKED_VISITS = f"""(
+    SELECT *, max(ts) OVER (ORDER BY event_id)
+              - max(ts) OVER (PARTITION BY entity, entity_id {features_sql.EARLIER}) > 259200 AS is_reset
+    FROM {ENTITY_EVENTS})"""
+
+FORGETTING_FEATURES = f"""
+SELECT event_id, ts, {FEATURE_COLUMNS} FROM {features_sql.features_between_resets(_CLOCKED_VISITS)}"""
+
 LIVE_LOOKUPS = state_sql.LOOKUPS_ON_ARRIVAL
 
 RULE_ALERTS = f"""
