@@ -19,7 +19,7 @@ GRAM_WORDS = 5
 WINDOW = 8
 
 # A word of an alphabetic script, or one character of the scripts and symbols that do without spaces.
-WORD = r"[0-9a-zÀ-῿]+|[^\u0000-⁯]"
+WORD = r"[0-9a-z\u00C0-\u1FFF]+|[^\u0000-\u206F]"
 POSITION_BITS = 30
 ROTATION = 7
 
