@@ -27,7 +27,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # `origin` wraps the source in a struct, so that null joins like any other name.
 _DOCUMENT = [*KEY, "origin"]
 _WORD_WITH_SPACING = rf"[\x20\x09-\x0D]*+{WORD}[\x20\x09-\x0D]*+"
-_BUCKET_BITS = 14
+# Nested buckets by the leading bits of a hash, so that no window holds much of even the largest source.
+_BUCKET_BITS = (7, 14)
 # Two primes; no number of blocks below their product is a multiple of both.
 _STRIDES = (15_485_863, 32_452_843)
 
@@ -79,18 +80,22 @@ def _targets(sizes: DataFrame, weight_of: Callable[[Column, Column], Column], sh
 
 
 def _laid_out(documents: DataFrame, seed: int) -> DataFrame:
-    """Each document with the `offset` of its first word in its source, summed within hash buckets and across them."""
+    """Each document with the `offset` of its first word in its source."""
     ticket = F.xxhash64(F.lit(seed), *KEY)
-    placed = documents.withColumns({"ticket": ticket, "bucket": F.shiftright(ticket, 64 - _BUCKET_BITS)})
-    totals = placed.groupBy("origin", "bucket").agg(F.sum("size").alias("size"))
-
-    def earlier(partition: Sequence[str], order: Sequence[str]) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("size").over(frame) - F.col("size")
-
-    bases = totals.select("origin", "bucket", earlier(["origin"], ["bucket"]).alias("base"))
-    offset = F.col("base") + earlier(["origin", "bucket"], ["ticket", *KEY])
-    return placed.join(bases, ["origin", "bucket"]).select(*_DOCUMENT, "size", offset.alias("offset"))
+    buckets = {f"bucket_{bits}": F.shiftright(ticket, 64 - bits) for bits in _BUCKET_BITS}
+    placed = documents.withColumns(buckets | {"ticket": ticket})
+    return _with_offsets(placed, list(buckets), ["ticket", *KEY]).select(*_DOCUMENT, "size", "offset")
+
+
+def _with_offsets(rows: DataFrame, buckets: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Prefix sums of `size` per source: within the finest of the nested `buckets`, plus those of their totals."""
+    place = ["origin", *buckets]
+    through = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = F.sum("size").over(through) - F.col("size")
+    if not buckets:
+        return rows.withColumn("offset", within)
+    totals = _with_offsets(rows.groupBy(place).agg(F.sum("size").alias("size")), buckets[:-1], buckets[-1:])
+    return rows.join(totals.drop("size"), place).withColumn("offset", F.col("offset") + within)
 
 
 def _draws(quotas: DataFrame, depth: int, block_words: int, seed: int) -> DataFrame:
