@@ -1,6 +1,8 @@
 """Exact interpolated quantiles without holding a group's values in one place."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +52,11 @@ def exact_quantiles(
 ) -> DataFrame:
     """The `quantiles` of the distinct rows. All are counted, but only the slices around `steps` are sorted."""
 
-    def is_near(step: Column) -> Column:
+    def is_near(step: int) -> Column:
         position = whole_quotient(step * (F.col("n_rows") - 1), parts) + 1
         return overlaps(position, position + 1)
 
-    needed = None if steps is None else F.exists(F.lit(list(steps)), is_near)
+    needed = None if steps is None else reduce(or_, map(is_near, steps))
     return quantiles(distribution(rows, value, keys, needed=needed), value, parts, keys, steps)
 
 
