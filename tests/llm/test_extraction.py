@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import in_order, prose, table, tuples
-from tillwatch.llm import queries
+from tillwatch.llm import extraction, queries
 from tillwatch.llm.extraction import extract_main_text, pages_sharing
 from tillwatch.llm.html_blocks import FRAME, read_blocks
 
@@ -45,8 +46,7 @@ def test_shared_substrings_against_brute_force(streams, length):
     tokens = [token for page, stream in enumerate(streams) for token in (*stream, 10 + page)]
     pages = [page for page, stream in enumerate(streams) for _ in range(len(stream) + 1)]
     grams = [tokens[i : i + length] for i in range(len(tokens))]
-    starting = [len({page for other, page in zip(grams, pages) if other == gram}) for gram in grams]
-    expected = [max(starting[max(0, i - length + 1) : i + 1]) for i in range(len(tokens))]
+    expected = [len({page for other, page in zip(grams, pages) if other == gram}) for gram in grams]
     assert pages_sharing(np.array(tokens, np.int32), np.array(pages), length).tolist() == expected
 
 
@@ -63,6 +63,42 @@ def test_repetition_alone_removes_a_template_of_plain_divs(spark, group_bytes):
     assert extracted(spark, rows, group_bytes=group_bytes) == in_order([*expected, (60, notice)])
 
 
+def without_template(pages, min_pages):
+    """The texts of pages of plain divs, by counting every substring of six tokens."""
+    streams = {page: [token for block in page for token in ("<div>", *block.split())] for page in pages}
+    grams = {page: list(zip(*(tokens[skip:] for skip in range(6)))) for page, tokens in streams.items()}
+    counts = Counter(gram for own in grams.values() for gram in set(own))
+    for page in pages:
+        covered = {i + skip for i, gram in enumerate(grams[page]) if counts[gram] >= min_pages for skip in range(6)}
+        kept, first = [], 0
+        for block in page:
+            size = 1 + len(block.split())
+            if len(covered.intersection(range(first, first + size))) < 0.8 * size:
+                kept.append(block)
+            first += size
+        yield "\n".join(kept)
+
+
+@pytest.mark.parametrize("group_bytes, max_broadcast", [(1 << 20, 1 << 20), (1, 0)])
+def test_pages_are_counted_over_the_whole_host_however_it_is_divided(spark, monkeypatch, group_bytes, max_broadcast):
+    monkeypatch.setattr(extraction, "MAX_BROADCAST_ROWS", max_broadcast)
+    chance = np.random.default_rng(7)
+    notices = {n_pages: prose(900 + n_pages, 15) for n_pages in (2, 8, 9, 10, 11, 40)}
+    holders = {n_pages: set(chance.choice(100, n_pages, replace=False).tolist()) for n_pages in notices}
+    pages = [(prose(page, 30), *(notices[n] for n in notices if page in holders[n])) for page in range(100)]
+    pages += [pages[min(holders[9])]] * 50
+    rows = [(no, "http://big.example/", "".join(map("<div>{}</div>".format, page))) for no, page in enumerate(pages)]
+    expected = list(without_template(pages, min_pages=10))
+    assert [n for n, notice in notices.items() if any(notice in text for text in expected)] == [2, 8, 9]
+    assert extracted(spark, rows, group_bytes=group_bytes) == in_order(enumerate(expected))
+
+
+def test_an_article_on_all_pages_of_a_host_is_kept(spark):
+    story = prose(5, 60)
+    rows = [(no, "http://a.example/", f"<nav>{prose(no + 10, 8)}</nav><article>{story}</article>") for no in range(10)]
+    assert extracted(spark, rows) == in_order((no, story) for no in range(10))
+
+
 def test_an_article_loses_what_all_pages_have_but_keeps_a_quotation(spark):
     rows, expected = [], []
     for page in range(12):

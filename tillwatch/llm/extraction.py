@@ -1,15 +1,21 @@
 """The main text of web pages, found by what the pages of a host do not have in common.
 
-The token streams of a host's pages are joined and suffix-sorted. Suffixes that agree in `MIN_TOKENS` tokens are then
-neighbours, which gives every such substring the number of distinct pages that hold it. Blocks covered by substrings
-of many pages are the host's template and go; the unique runs stay.
+The token streams of a host's distinct pages are joined and suffix-sorted. Suffixes that agree in `MIN_TOKENS` tokens
+are then neighbours, which gives every such substring the number of pages that hold it. Blocks covered by substrings of
+many pages are the host's template and go; the unique runs stay.
+
+A large host is sorted in groups. A substring on `t` pages of `g` groups is on at least `t / g` pages of one of them, so
+the suffix arrays miss none, and what they find is then counted over all pages of the host (Savasere, Omiecinski and
+Navathe, 1995). The result is the same however a host is divided.
 
 Markup settles what repetition cannot. A comment or an advert may be unique, so blocks declared to be frame go too. An
-article may quote or republish another, so blocks declared to be content go only if nearly all pages have them.
+article may quote or republish another, so blocks declared to be content go only if nearly all pages have them, and
+only if they are the lesser part of their article.
 """
 
-import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +23,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import CHUNK_BYTES, byte_lengths, changes, portions, ranges, running_total
+from tillwatch.llm.arrays import (
+    CHUNK_BYTES,
+    GOLDEN,
+    changes,
+    joined_bytes,
+    portions,
+    running_total,
+    span_hashes,
+    tokenize,
+)
+from tillwatch.llm.corpus import over_texts, salted_lookup, stored
 from tillwatch.llm.html_blocks import CONTENT, FRAME, UNDECLARED, read_blocks
 from tillwatch.llm.suffixes import suffix_array
 from tillwatch.llm.urls import host_of
-from tillwatch.operators.joins import with_key_facts
+from tillwatch.operators.joins import MAX_BROADCAST_ROWS, with_key_facts
+from tillwatch.runtime import materialize
 
 MIN_TOKENS = 6
 GROUP_BYTES = 2 << 20
+# In groups of fewer pages, too much would look common by chance.
+MIN_GROUP_PAGES = 16
 
 # Undeclared text is template if this share of the pages has it, and at least so many or all of them.
 _TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.1, 3
@@ -32,107 +51,196 @@ _TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.1, 3
 _CONTENT_SHARE, _CONTENT_PAGES = 0.8, 8
 # The share of a block's tokens that repeats must cover.
 _COVERED_SHARE = 0.8
-_PAGE_OVERHEAD = 256
+# Groups are sorted in waves, so that only a part of the text lies in shuffle files at a time.
+_WAVES = 4
+
+_KINDS = bytes(byte != ord(" ") for byte in range(256))
+_PAGE = pa.struct({"blocks": pa.list_(pa.string()), "roles": pa.list_(pa.int8()), "size": pa.int64()})
+_PAGE_LAYOUT = "struct<blocks:array<string>, roles:array<tinyint>, size:long>"
+
+
+class _Stream:
+    """The hashed tokens of some pages end to end, and the hash of the substring that begins at each."""
+
+    def __init__(self, pages: pa.ListArray):
+        data, offsets = joined_bytes(pages.flatten())
+        starts, stops, self.block_bounds = tokenize(data, offsets, _KINDS)
+        self.tokens = span_hashes(data, starts, stops)
+        self.page_bounds = self.block_bounds[_list_bounds(pages)]
+        self.pages = np.repeat(np.arange(len(pages)), np.diff(self.page_bounds))
+        self.within_page = np.arange(len(starts)) + MIN_TOKENS <= self.page_bounds[self.pages + 1]
+        padded, hashes = np.append(self.tokens, np.zeros(MIN_TOKENS, np.uint64)), np.zeros_like(self.tokens)
+        for skip in range(MIN_TOKENS):
+            hashes = hashes * GOLDEN + padded[skip : skip + len(starts)]
+        self.substrings = hashes.view(np.int64)
+
+    def among(self, lists: pa.ListArray) -> np.ndarray:
+        """Whether the substring at each token is in the sorted list of its page."""
+        values, found = lists.flatten().to_numpy(), np.zeros(len(self.tokens), bool)
+        for (first, stop), (low, high) in zip(pairwise(self.page_bounds), pairwise(_list_bounds(lists)), strict=True):
+            if high > low:
+                own, listed = self.substrings[first:stop], values[low:high]
+                found[first:stop] = listed.take(listed.searchsorted(own), mode="clip") == own
+        return found & self.within_page
 
-_PAGE = "page_id long, url string"
+    def blocks_covered_by(self, lists: pa.ListArray) -> np.ndarray:
+        """Whether most tokens of each block lie in listed substrings."""
+        begun = running_total(self.among(lists))
+        covered = begun[1:] > begun.take(np.arange(1, len(begun)) - MIN_TOKENS, mode="clip")
+        return np.diff(running_total(covered)[self.block_bounds]) >= _COVERED_SHARE * np.diff(self.block_bounds)
 
 
-def _with_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_bounds(lists: pa.ListArray) -> np.ndarray:
+    return running_total(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _kept_in_lists(values: pa.Array, kept: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(running_total(kept)[bounds].astype(np.int32), values.filter(kept))
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in portions(byte_lengths(batch["html"]), CHUNK_BYTES):
-            pages = [read_blocks(page or "") for page in batch["html"][part].to_pylist()]
-            columns = {
-                "lines": ["\n".join(block.text for block in blocks) for blocks in pages],
-                "elements": [" ".join(block.element for block in blocks) for blocks in pages],
-                "roles": [bytes(block.role for block in blocks) for blocks in pages],
-            }
-            passed_on = {name: batch[name][part] for name in ("page_id", "url", "site")}
-            yield pa.record_batch(passed_on | columns)
+        yield from (batch[part] for part in portions(batch["size"].to_numpy(), CHUNK_BYTES))
+
+
+def _parsed(markup: pa.Array) -> pa.Array:
+    """The blocks of each page, as a token for the element and then the words, with their roles and total size."""
+    pages = []
+    for blocks in map(read_blocks, markup.fill_null("").to_pylist()):
+        lines = [f"<{block.element}> {block.text}" for block in blocks]
+        pages.append((lines, [block.role for block in blocks], sum(len(line.encode()) for line in lines)))
+    return pa.array(pages, _PAGE)
 
 
 def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most distinct `pages` that hold any one substring of `length` tokens around it."""
+    """For each token, the number of distinct `pages` that hold the substring of `length` tokens beginning there."""
     order = suffix_array(tokens, enough=length)
     padded = np.append(tokens, np.full(length, -1, tokens.dtype))
     interval = np.cumsum(changes(*(padded[skip:].take(order) for skip in range(length)))) - 1
     n_pages = int(pages.max(initial=0)) + 1
     sightings = np.sort(interval * n_pages + pages.take(order))
-    starting = np.empty(len(tokens), np.int32)
-    starting[order] = np.bincount(sightings[changes(sightings)] // n_pages).take(interval)
-    covering = starting.copy()
-    for back in range(1, length):
-        np.maximum(covering[back:], starting[:-back], out=covering[back:])
-    return covering
+    sharing = np.empty(len(tokens), np.int32)
+    sharing[order] = np.bincount(sightings[changes(sightings)] // n_pages).take(interval)
+    return sharing
+
+
+def _repeated_in_group(group: pa.Table) -> pa.Table:
+    stream = _Stream(group["blocks"].combine_chunks())
+    sharing = pages_sharing(pa.array(stream.tokens).dictionary_encode().indices.to_numpy(), stream.pages, MIN_TOKENS)
+    found = np.unique(stream.substrings[stream.within_page & (sharing >= group["min_in_group"][0].as_py())])
+    return pa.table({"host": pa.repeat(group["host"][0], len(found)), "substring": found})
+
+
+def _held_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in _in_chunks(batches):
+        stream = _Stream(pages["blocks"])
+        held = _kept_in_lists(pa.array(stream.substrings), stream.among(pages["substrings"]), stream.page_bounds)
+        yield pages.select(["host", "digest"]).append_column("held", held)
+
+
+def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in _in_chunks(batches):
+        stream, bounds = _Stream(pages["blocks"]), _list_bounds(pages["blocks"])
+        rows, roles = np.repeat(np.arange(len(pages)), np.diff(bounds)), pages["roles"].flatten().to_numpy()
+        n_words, content = np.diff(stream.block_bounds) - 1, roles == CONTENT
+
+        def words_on_page(blocks: np.ndarray) -> np.ndarray:
+            return np.bincount(rows, n_words * blocks, len(pages))[rows]
+
+        standard = content & stream.blocks_covered_by(pages["everywhere"])
+        republished = 2 * words_on_page(standard) > words_on_page(content)
+        repeated = np.where(content, standard & ~republished, stream.blocks_covered_by(pages["substrings"]))
+        # Beside a declared article, other unique text is taken for frame, unless it is the greater part.
+        is_open = words_on_page(~repeated & (roles == UNDECLARED)) > words_on_page(~repeated & content)
+        kept = ~repeated & (roles != FRAME) & (content | is_open)
+        texts = pc.list_element(pc.split_pattern(pages["blocks"].flatten(), " ", max_splits=1), 1)
+        yield pa.record_batch(
+            {
+                "page_id": pages["page_id"],
+                "url": pages["url"],
+                "text": pc.binary_join(_kept_in_lists(texts, kept, bounds), "\n"),
+                "n_blocks": np.diff(bounds),
+                "n_repeated": np.bincount(rows[repeated], minlength=len(pages)),
+            }
+        )
+
+
+def _hosts(parsed: DataFrame, group_bytes: int) -> DataFrame:
+    """Each host's `n_groups`, and on how many distinct pages a substring is common (`min_pages`) or everywhere."""
+    n_pages = F.count("*")
+    n_groups = F.greatest(F.least(F.ceil(F.sum("size") / group_bytes), F.floor(n_pages / MIN_GROUP_PAGES)), F.lit(1))
+    common = F.greatest(F.lit(2), F.least(n_pages, F.lit(_TEMPLATE_PAGES)), F.ceil(_TEMPLATE_SHARE * n_pages))
+    everywhere = F.greatest(F.lit(_CONTENT_PAGES), F.ceil(_CONTENT_SHARE * n_pages))
+    figures = n_groups.alias("n_groups"), common.alias("min_pages"), everywhere.alias("min_everywhere")
+    return parsed.select("host", "digest", "size").distinct().groupBy("host").agg(*figures)
+
+
+def _candidates(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each host's sorted `substrings` that the suffix array of some group finds on enough of its pages."""
+    grouped = with_key_facts(parsed, hosts, ["host"], "page_id").select(
+        "host",
+        F.pmod("digest", "n_groups").alias("group"),
+        F.ceil(F.col("min_pages") / F.col("n_groups")).alias("min_in_group"),
+        "blocks",
+    )
+
+    def found_in(wave: int) -> DataFrame:
+        distinct = grouped.where(F.pmod(F.xxhash64("host", "group"), F.lit(_WAVES)) == wave).distinct()
+        found = distinct.groupBy("host", "group").applyInArrow(_repeated_in_group, "host long, substring long")
+        return stored(found, "substrings")
+
+    found = reduce(DataFrame.union, map(found_in, range(_WAVES)))
+    return found.groupBy("host").agg(F.sort_array(F.collect_set("substring")).alias("substrings"))
 
 
-def _template(
-    words: pa.ListArray, elements: pa.Array, roles: np.ndarray, rows: np.ndarray, pages: np.ndarray
-) -> np.ndarray:
-    """Which blocks repetition marks. `rows` gives each block's row, and `pages` each row's distinct page.
+def _templates(parsed: DataFrame, group_bytes: int) -> DataFrame:
+    """Each host's common `substrings`, and those of them that are `everywhere`, both sorted.
 
-    In the token stream a block is its element and its words, and a unique token ends each page.
+    Being on a tenth of the pages each, they are at most ten times as many as the tokens of an average page.
     """
-    numbered, sizes = words.flatten().dictionary_encode(), words.value_lengths().to_numpy().astype(np.int64) + 1
-    begins = running_total(sizes)[:-1] + rows
-    n_symbols = len(numbered.dictionary) + len(elements)
-    page_sizes = np.bincount(rows, sizes, len(pages)).astype(np.int64) + 1
-    tokens = np.repeat(np.arange(n_symbols, n_symbols + len(pages), dtype=np.int32), page_sizes)
-    tokens[begins] = len(numbered.dictionary) + elements.dictionary_encode().indices.to_numpy()
-    tokens[ranges(begins + 1, sizes - 1)] = numbered.indices.to_numpy()
-    sharing = pages_sharing(tokens, np.repeat(pages, page_sizes), MIN_TOKENS)
-
-    def covered(by_pages: int) -> np.ndarray:
-        before = running_total(sharing >= by_pages)
-        return before[begins + sizes] - before[begins] >= _COVERED_SHARE * sizes
-
-    n_pages = len(np.unique(pages[rows]))
-    common = covered(max(2, min(n_pages, _TEMPLATE_PAGES), math.ceil(_TEMPLATE_SHARE * n_pages)))
-    everywhere = covered(max(_CONTENT_PAGES, math.ceil(_CONTENT_SHARE * n_pages))) & (roles == CONTENT)
-    one_article_republished = 2 * sizes[everywhere].sum() > sizes[roles == CONTENT].sum()
-    return np.where(roles == CONTENT, everywhere & ~one_article_republished, common)
-
-
-def _main_texts(site: pa.Table) -> pa.Table:
-    lines, packed_roles = site["lines"].combine_chunks(), site["roles"].combine_chunks()
-    n_blocks, filled = byte_lengths(packed_roles), pc.not_equal(lines, "")
-    roles = np.frombuffer(b"".join(packed_roles.to_pylist()), np.uint8)
-    rows = np.repeat(np.arange(len(site)), n_blocks)
-    texts = pc.split_pattern(lines.filter(filled), "\n").flatten()
-    elements = pc.split_pattern(site["elements"].combine_chunks().filter(filled), " ").flatten()
-    words = pc.split_pattern(texts, " ")
-    repeated = _template(words, elements, roles, rows, lines.dictionary_encode().indices.to_numpy())
-
-    def unique_words(role: int) -> np.ndarray:
-        return np.bincount(rows, words.value_lengths().to_numpy() * (~repeated & (roles == role)), len(site))
-
-    # Beside a declared article, other unique text is taken for frame, unless it is the greater part.
-    open_pages = unique_words(UNDECLARED) > unique_words(CONTENT)
-    kept = ~repeated & (roles != FRAME) & ((roles == CONTENT) | open_pages[rows])
-    offsets = running_total(np.bincount(rows[kept], minlength=len(site))).astype(np.int32)
-    main = pc.binary_join(pa.ListArray.from_arrays(offsets, texts.filter(kept)), "\n")
-    counts = {"n_blocks": n_blocks, "n_repeated": np.bincount(rows[repeated], minlength=len(site))}
-    return pa.table({"page_id": site["page_id"], "url": site["url"], "text": main} | counts)
+    hosts = materialize(_hosts(parsed, group_bytes))
+    on_nearly_all = F.when(F.col("count") >= F.col("min_everywhere"), F.col("substring"))
+    return (
+        _with_substrings(parsed, _candidates(parsed, hosts))
+        .select("host", "digest", "blocks", "size", "substrings")
+        .mapInArrow(_held_candidates, "host long, digest long, held array<long>")
+        .distinct()
+        .select("host", F.explode(F.array_distinct("held")).alias("substring"))
+        .groupBy("host", "substring")
+        .count()
+        .join(hosts, "host")
+        .where(F.col("count") >= F.col("min_pages"))
+        .groupBy("host")
+        .agg(
+            F.sort_array(F.collect_list("substring")).alias("substrings"),
+            F.sort_array(F.collect_list(on_nearly_all)).alias("everywhere"),
+        )
+    )
+
+
+def _with_substrings(parsed: DataFrame, by_host: DataFrame) -> DataFrame:
+    """Each page with its host's lists: broadcast if they are counted to be short in all, else by a salted join."""
+    by_host = stored(by_host, "templates")
+    if (by_host.agg(F.sum(F.size("substrings"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
+        return parsed.join(F.broadcast(by_host), "host", "left")
+    return salted_lookup(parsed, by_host, "host", F.struct("page_id", "digest"))
 
 
 def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """(page_id, url, text, n_blocks, n_repeated) for each row of `pages` (page_id, url, html).
 
-    `text` is the kept blocks in page order, one to a line, and `n_repeated` counts those of all `n_blocks` that the
-    suffix array found to be template. A host with more than `group_bytes` of HTML is dealt by a hash into groups of
-    about that size. A template is on the same share of pages in each, and every page is read whole.
+    `text` is the kept blocks in page order, one to a line, and `n_repeated` counts those of all `n_blocks` that were
+    found to be template. A task sorts about `group_bytes` of visible text at a time, or `MIN_GROUP_PAGES` pages if
+    those are more; neither has an effect on the result. Pages of any length are read whole.
 
-    Null HTML is empty and gives empty text. Pages without a host are one group. Pages with the same visible text,
-    such as repeated rows, count as one page and are returned each. Null ids stay null; other columns are ignored.
-    No rows give no rows.
+    Null HTML is empty and gives empty text. Pages without a host count as one host. Pages with the same blocks, such
+    as repeated rows, count as one page and are returned each. Null ids stay null; other columns are ignored. No rows
+    give no rows.
     """
-    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"))
-    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_OVERHEAD)
-    large = hosted.groupBy("host").agg(F.ceil(size / group_bytes).alias("n_groups")).where(F.col("n_groups") > 1)
-    group = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_groups", F.lit(1)))
-    return (
-        with_key_facts(hosted, large, ["host"], "page_id")
-        .select("page_id", "url", F.xxhash64("host", group).alias("site"), F.make_valid_utf8("html").alias("html"))
-        .mapInArrow(_with_blocks, f"{_PAGE}, site long, lines string, elements string, roles binary")
-        .groupBy("site")
-        .applyInArrow(_main_texts, f"{_PAGE}, text string, n_blocks long, n_repeated long")
+    page = over_texts(_parsed, _PAGE_LAYOUT, F.make_valid_utf8("html")).alias("page")
+    hosted = pages.select(F.col("page_id").cast("long"), "url", F.xxhash64(host_of(F.col("url"))).alias("host"), page)
+    digest = F.xxhash64("page.blocks").alias("digest")
+    parsed = stored(hosted.select("page_id", "url", "host", "page.*", digest), "blocks")
+    return _with_substrings(parsed, _templates(parsed.where(F.col("size") > 0), group_bytes)).mapInArrow(
+        _main_texts, "page_id long, url string, text string, n_blocks long, n_repeated long"
     )
