@@ -137,6 +137,26 @@ def test_stopping_rule(losses, stop):
     assert boosting.stopping_point(losses, Boosting(patience=2, max_trees=6)) == stop
 
 
+@pytest.mark.parametrize(
+    ("settings", "rates"),
+    [
+        (Boosting(learning_rate=0.25), [0.25, 0.1875]),
+        (Boosting(learning_rate=0.8), [0.8]),
+        (Boosting(shared_step=0), [0.12]),
+    ],
+)
+def test_only_small_steps_share_a_gradient(settings, rates):
+    assert settings.group_rates == rates
+
+
+def test_trees_that_share_a_gradient_learn_nearly_as_fast_and_stop_within_their_group(trained):
+    rows = boosting.training_set(trained.table.where(split.is_train(trained.ts_split)))
+    shared, own = (boosting.fit(rows, settings=Boosting(max_trees=6, shared_step=step)) for step in (0.5, 0))
+    assert shared.model.stages[-1].getNumTrees == len(shared.curve.fit) == 6
+    assert shared.curve.fit == sorted(shared.curve.fit, reverse=True)
+    assert math.log(2) - shared.curve.fit[-1] > 0.85 * (math.log(2) - own.curve.fit[-1])
+
+
 def test_the_saved_model_is_the_one_that_the_loss_curve_ends_with(spark, table, tmp_path):
     settings = Boosting(patience=2, max_trees=14, learning_rate=0.8)
     trained = training.train_model(spark, table, str(tmp_path), settings=settings)
