@@ -24,10 +24,11 @@ def brute_force_matches(text, items):
         wanted = re.findall(r"\w+", (item or "").lower())
         width, size = min(5, len(wanted)), len(wanted)
         target = weighted(wanted, width)
-        windows = [weighted(words[i : i + size], width) for i in range(len(words) - size + 1)] if wanted else []
+        firsts = range(max(1, len(words) - size + 1)) if wanted else []
+        windows = [weighted(words[first : first + size], width) for first in firsts]
         scores = [(window & target).total() / (window | target).total() for window in windows]
         if max(scores, default=0) >= 0.8:
-            matches.append((item_id, max(scores), scores.index(max(scores)), size))
+            matches.append((item_id, max(scores), scores.index(max(scores)), min(size, len(words))))
     return matches
 
 
@@ -58,12 +59,21 @@ def test_matches_equal_a_comparison_of_every_window(spark, max_index_bytes):
         "a quux zork b",
         "zork quux",
         "ha " * 50,
+        " ".join(words[3:85]),
     ]
     rows = [*enumerate(texts), *odd_documents(100, 300)]
     result = find_contamination(table(spark, rows), table(spark, items, ITEMS), max_index_bytes=max_index_bytes)
     found = in_order((row.doc_id, [tuple(match) for match in matches]) for row, matches in result.collect())
     assert found == in_order((doc_id, brute_force_matches(text, items)) for doc_id, text in rows)
-    assert [doc_id for doc_id, matches in found if matches] == [0, 1, 2, 3, 7, 9]
+    assert sorted(doc_id for doc_id, matches in found if matches) == [0, 1, 2, 3, 7, 9, 10]
+
+
+def test_no_edited_item_is_lost_at_the_very_threshold(spark):
+    items = [(item_id, prose(1000 + item_id, 54)) for item_id in range(1500)]
+    edited = [(item_id, " ".join([*item.split()[:25], "other", *item.split()[26:]])) for item_id, item in items]
+    clean = [(doc_id,) for (doc_id, text), item in zip(edited, items) if not brute_force_matches(text, [item])]
+    kept = drop_contaminated(table(spark, edited), table(spark, items, ITEMS))
+    assert tuples(kept.select("doc_id")) == in_order(clean) and 100 < len(clean) < 500
 
 
 def test_an_item_at_the_end_of_a_very_long_text_drops_it(spark):

@@ -38,8 +38,8 @@ from tillwatch.llm.hamming import HammingIndex
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# A pair at similarity 0.8 differs in 9.7 bits on average, with a deviation of 2.9.
-RADIUS = 17
+# A pair at similarity 0.8 differs in 9.7 bits on average, with a deviation of 2.9; about one in 100,000 is further.
+RADIUS = 23
 MAX_INDEX_BYTES = 4 << 20
 
 # Words are runs of letters, digits and anything beyond ASCII but for typographic spaces, quotes and dashes.
@@ -110,44 +110,46 @@ class ItemIndex:
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[hashes >> 64 - _SIEVE_BITS] = True
 
-    def windows(self, shingles: Shingles, bounds: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-        """First shingle and size of each window with that share of its weight in items of its size."""
+    def windows(self, shingles: Shingles, bounds: np.ndarray, similarity: float) -> np.ndarray:
+        """First shingle, length and item size of each window with that share of its weight in items of that size.
+
+        A window is as long as the item, or it is the whole of a shorter text.
+        """
         sifted = np.flatnonzero(self._sieve.take((shingles.hashes >> 64 - _SIEVE_BITS).view(np.int64)))
         low, high = (np.searchsorted(self._known, shingles.hashes[sifted], side) for side in ("left", "right"))
         hits, hit_sizes = np.repeat(sifted, high - low), self._known_sizes[ranges(low, high - low)]
         weight_before = running_total(shingles.weights)
-        found = [np.empty((2, 0), np.int64)]
+        found = [np.empty((3, 0), np.int64)]
         for size in np.unique(hit_sizes):
             own = hits[hit_sizes == size]
             newly_reached = np.minimum(np.diff(own, prepend=-1), size)
             firsts = ranges(own - newly_reached + 1, newly_reached)
-            firsts = firsts[firsts + size + self.width - 1 <= bounds[np.searchsorted(bounds, firsts, "right")]]
+            texts = np.searchsorted(bounds, firsts, "right") - 1
+            stops = np.minimum(firsts + size, bounds[texts + 1] - self.width + 1)
+            fits = (stops == firsts + size) | (firsts == bounds[texts]) & (stops > firsts)
+            firsts, stops = firsts[fits], stops[fits]
             known_before = running_total(shingles.weights[own])
-            known = known_before[np.searchsorted(own, firsts + size)] - known_before[np.searchsorted(own, firsts)]
-            firsts = firsts[known / (weight_before[firsts + size] - weight_before[firsts]) >= similarity]
-            found.append(np.stack([firsts, np.full(len(firsts), size)]))
-        return tuple(np.concatenate(found, axis=1))
+            known = known_before[np.searchsorted(own, stops)] - known_before[np.searchsorted(own, firsts)]
+            can_match = known / (weight_before[stops] - weight_before[firsts]) >= similarity
+            found.append(np.stack([firsts, stops - firsts, np.full(len(firsts), size)])[:, can_match])
+        return np.concatenate(found, axis=1)
 
-    def best_windows(self, words: Words, min_similarity: float) -> dict[tuple[int, int], tuple[float, int]]:
-        """For each (text, item) that match, the similarity and the first word of the first best window."""
+    def best_windows(self, words: Words, min_similarity: float) -> dict[tuple[int, int], tuple[float, int, int]]:
+        """For each (text, item) that match, the similarity, first word and number of words of the first best window."""
         shingles = words.shingles(self.width)
-        firsts, sizes = self.windows(shingles, words.bounds, min_similarity)
-        texts = np.searchsorted(words.bounds, firsts, "right") - 1
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for windows, items in self.fingerprints.within_radius(shingles.simhashes(firsts, sizes), sizes):
-            for text, first, item in zip(texts[windows].tolist(), firsts[windows].tolist(), items.tolist()):
-                so_far, _ = best.get((text, item), (0.0, 0))
-                if so_far < 1 and (similarity := self._similarity(words, first, item)) > so_far:
-                    best[text, item] = similarity, first - words.bounds[text]
+        firsts, lengths, sizes = self.windows(shingles, words.bounds, min_similarity)
+        places = np.column_stack([np.searchsorted(words.bounds, firsts, "right") - 1, firsts, lengths + self.width - 1])
+        best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        for windows, items in self.fingerprints.within_radius(shingles.simhashes(firsts, lengths), sizes):
+            for (text, first, n_words), item in zip(places[windows].tolist(), items.tolist()):
+                so_far, *_ = best.get((text, item), (0.0,))
+                if so_far < 1 and (similarity := self._similarity(words, first, n_words, item)) > so_far:
+                    best[text, item] = similarity, first - words.bounds[text], n_words
         return {pair: window for pair, window in best.items() if window[0] >= min_similarity}
 
-    def n_words(self, item: int) -> int:
-        """The length of an item."""
-        return self.sizes[item] + self.width - 1
-
-    def _similarity(self, words: Words, first: int, item: int) -> float:
-        window = words.weighted(first, self.n_words(item), self.width)
-        wanted = self.words.weighted(self.firsts[item], self.n_words(item), self.width)
+    def _similarity(self, words: Words, first: int, n_words: int, item: int) -> float:
+        window = words.weighted(first, n_words, self.width)
+        wanted = self.words.weighted(self.firsts[item], self.sizes[item] + self.width - 1, self.width)
         shared = (window & wanted).total()
         return shared / (window.total() + wanted.total() - shared)
 
@@ -164,8 +166,8 @@ def _matches(indexes: list[ItemIndex], min_similarity: float, texts: pa.Array) -
     words = Words(texts)
     matches: list[list[tuple]] = [[] for _ in range(len(texts))]
     for index in indexes:
-        for (text, item), (similarity, first_word) in index.best_windows(words, min_similarity).items():
-            matches[text].append((index.ids[item], similarity, first_word, index.n_words(item)))
+        for (text, item), window in index.best_windows(words, min_similarity).items():
+            matches[text].append((index.ids[item], *window))
     return pa.array(matches, pa.list_(_MATCH))
 
 
@@ -189,7 +191,7 @@ def find_contamination(
 
     A match is (item_id, similarity, first_word, n_words) for the most similar window, the first on ties; they are
     sorted. Case and punctuation play no part. An item shorter than a shingle must occur word for word. Null and
-    wordless items match nothing, and nothing matches in a text with fewer words than it. Repeated items count once,
+    wordless items match nothing, and a text with fewer words than an item is one window. Repeated items count once,
     repeated rows each. Texts of any length are searched whole, null ids stay null, and no rows give no rows.
 
     Tasks get about `max_index_bytes` of items at a time: a larger benchmark takes several passes over the corpus.
