@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import odd_documents, prose, table, tuples, uses_python
-from tillwatch.llm.hypergeometric import multivariate_hypergeometric, split_quotas
-from tillwatch.llm.mixing import WORD, cycling_weights, mixed_texts, plan_mixture, words_taken
+from tillwatch.llm.hypergeometric import KINDS_PER_TREE, multivariate_hypergeometric, split_quotas
+from tillwatch.llm.mixing import MAX_BROADCAST_SOURCES, WORD, cycling_weights, mixed_texts, plan_mixture, words_taken
 
 DOCS = "doc_id long, text string, source string"
 
@@ -35,6 +35,51 @@ def test_the_tree_fills_equal_shards_with_disjoint_ranges(spark):
     assert reached == quotas and len(sizes) == 32 and max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_many_trees_fill_every_quota_and_favour_no_shard(spark):
+    n_trees = 200
+    quotas = [int(kind % 20 == 0) for kind in range(n_trees * KINDS_PER_TREE)]
+    cells = split_quotas(table(spark, list(enumerate(quotas)), "kind int, quota long"), depth=3, seed=1).collect()
+    assert sorted(cell[1:] for cell in cells) == [(kind, 0, 1) for kind, quota in enumerate(quotas) if quota]
+    sizes, expected = Counter(cell.shard for cell in cells), sum(quotas) / 8
+    assert len(sizes) == 8 and all(abs(size - expected) < 4 * math.sqrt(expected) for size in sizes.values())
+
+
+def reshared_targets(sizes, weights):
+    full = set()
+    while True:
+        rest = sum(sizes) - 3 * sum(sizes[rank] for rank in full)
+        level = rest / sum(weight for rank, weight in enumerate(weights) if rank not in full)
+        targets = [3 * sizes[rank] if rank in full else weight * level for rank, weight in enumerate(weights)]
+        if not (above := {rank for rank, target in enumerate(targets) if target > 3 * sizes[rank]}):
+            return targets
+        full |= above
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles in several partitions, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_more_sources_than_are_broadcast_meet_their_targets(spark, many_partitions):
+    names = [*sorted(f"site{number}" for number in range(MAX_BROADCAST_SOURCES + 50)), None]
+    sizes = [rank % 7 * (rank % 5) for rank in range(len(names))]
+    rows = [(rank, "word " * size, name) for rank, (name, size) in enumerate(zip(names, sizes))]
+    shares = sorted(words_taken(plan_mixture(table(spark, rows[::-1], DOCS), cycling_weights([1, 2, 3]))).collect())
+    targets = reshared_targets(sizes, [1 + rank % 3 for rank in range(len(names))])
+    assert [row.target for row in shares] == pytest.approx(targets)
+    assert all(abs(row.taken - row.target) <= 0.5 for row in shares)
+
+
+@pytest.mark.parametrize(("weights", "share", "taken"), [([1, 0], 1, [30, 0]), ([0], 1, [0, 0]), ([1], 9, [30, 270])])
+def test_a_mix_that_the_sources_cannot_fill_takes_what_they_have(spark, weights, share, taken):
+    docs = table(spark, [(1, prose(1, 10), "a"), (2, prose(2, 90), "b")], DOCS)
+    shares = words_taken(plan_mixture(docs, cycling_weights(weights), share))
+    assert [row.taken for row in sorted(shares.collect())] == taken
+
+
 def test_targets_are_capped_and_the_excess_is_shared_by_weight(spark):
     sizes = {"B": 700, "a": 10, "é": 100, None: 190}
     rows = [(doc_id, prose(doc_id, size), source) for doc_id, (source, size) in enumerate(sizes.items())]

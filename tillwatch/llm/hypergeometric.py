@@ -9,6 +9,8 @@ from tillwatch.llm.corpus import let
 _REACH_DEVIATIONS, _REACH_UNITS = 9, 30
 _LEVELS_PER_SHUFFLE = 4
 
+KINDS_PER_TREE = 64
+
 
 def _gumbel(*key: Column) -> Column:
     uniform = (F.shiftrightunsigned(F.xxhash64(*key), 12) + 0.5) / float(1 << 52)
@@ -54,18 +56,25 @@ def multivariate_hypergeometric(counts: Column, population: Column, draws: Colum
 
 
 def split_quotas(quotas: DataFrame, depth: int, seed: int) -> DataFrame:
-    """Divide `quotas` (kind, quota), whose kinds are numbered from 0, among `2 ** depth` shards of equal size.
+    """Divide `quotas` (kind, quota), whose kinds are numbered from 0, among `2 ** depth` shards.
+
+    Each node of a binary tree gives half of its items, drawn without replacement, to its left child; a coin places
+    an odd one. Shards are thus composed as after a shuffle of the items, but only counts are handled. Every
+    `KINDS_PER_TREE` kinds have a tree of their own, so no row grows with the kinds, and shards differ by at most one
+    item per tree.
 
-    Each node of a binary tree gives half of its items, drawn without replacement, to its left child. Shards are
-    thus composed exactly as after a shuffle of all items, but only counts are handled. The result is (shard, kind,
-    first, count): a kind's ranges `first .. first + count - 1` are disjoint and fill its quota.
+    The result is (shard, kind, first, count): a kind's ranges `first .. first + count - 1` are disjoint and fill
+    its quota.
     """
     counts = F.sort_array(F.collect_list(F.struct("kind", "quota")))["quota"]
-    nodes = quotas.agg(counts.alias("counts"), F.sum("quota").alias("total")).select(
-        F.lit(1).cast("long").alias("node"), "total", "counts", F.transform("counts", lambda n: n * 0).alias("firsts")
+    nodes = (
+        quotas.groupBy((F.col("kind") - F.col("kind") % KINDS_PER_TREE).alias("first_kind"))
+        .agg(counts.alias("counts"), F.sum("quota").alias("total"))
+        .withColumns({"node": F.lit(1).cast("long"), "firsts": F.transform("counts", lambda n: n * 0)})
     )
-    node, total, half = F.col("node"), F.col("total"), F.shiftright("total", 1)
-    drawn = multivariate_hypergeometric(F.col("counts"), total, half, F.xxhash64(F.lit(seed), node))
+    node, total, key = F.col("node"), F.col("total"), F.xxhash64(F.lit(seed), "first_kind", "node")
+    half = F.shiftright(total + key.bitwiseAND(1), 1)
+    drawn = multivariate_hypergeometric(F.col("counts"), total, half, key)
     left = F.struct((2 * node).alias("node"), half.alias("total"), F.col("drawn").alias("counts"), "firsts")
     right = F.struct(
         (2 * node + 1).alias("node"),
@@ -74,12 +83,13 @@ def split_quotas(quotas: DataFrame, depth: int, seed: int) -> DataFrame:
         F.zip_with("firsts", "drawn", lambda first, n: first + n).alias("firsts"),
     )
     for level in range(1, depth + 1):
-        nodes = nodes.withColumn("drawn", drawn).select(F.inline(F.array(left, right)))
+        nodes = nodes.withColumn("drawn", drawn).select("first_kind", F.inline(F.array(left, right))).where(total > 0)
         if level % _LEVELS_PER_SHUFFLE == 0 or level == depth:
             # The rows are small but about to multiply, so the number of partitions is not left to their size.
-            nodes = nodes.repartition(min(1 << level, quotas.sparkSession.sparkContext.defaultParallelism), "node")
+            nodes = nodes.repartition(quotas.sparkSession.sparkContext.defaultParallelism, "first_kind", "node")
+    place, shard = F.col("place"), (node - (1 << depth)).alias("shard")
     return (
-        nodes.select((node - (1 << depth)).alias("shard"), "firsts", F.posexplode("counts").alias("kind", "count"))
+        nodes.select(shard, "first_kind", "firsts", F.posexplode("counts").alias("place", "count"))
         .where(F.col("count") > 0)
-        .select("shard", "kind", F.col("firsts")[F.col("kind")].alias("first"), "count")
+        .select("shard", (F.col("first_kind") + place).alias("kind"), F.col("firsts")[place].alias("first"), "count")
     )

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import KEY, key_columns
+from tillwatch.llm.corpus import KEY, key_columns, salted_lookup
 from tillwatch.llm.hypergeometric import split_quotas
 from tillwatch.runtime import materialize
 from tillwatch.schema import SEED
@@ -21,7 +21,7 @@ from tillwatch.schema import SEED
 MAX_EPOCHS = 3
 BLOCK_WORDS = 2048
 SHARD_BLOCKS = 256
-MAX_SOURCES = 10_000
+MAX_BROADCAST_SOURCES = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 # `origin` wraps the source in a struct, so that null joins like any other name.
@@ -55,28 +55,46 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def _ranked(sizes: DataFrame) -> DataFrame:
+    """The sources with their `kind`: their rank from 0 by code point, null last.
+
+    Ranges of names are numbered apart. Their sizes, one row for each shuffle partition, give the offsets.
+    """
+    by_name = F.col("origin.source").asc_nulls_last()
+    ranged = materialize(sizes.repartitionByRange(by_name).withColumn("range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy("range").count().select("range", before.alias("before"))
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(by_name)) - 1
+    return ranged.join(F.broadcast(offsets), "range").select(*sizes.columns, rank.alias("kind"))
+
+
 def _targets(sizes: DataFrame, weight_of: Callable[[Column, Column], Column], share: float, epochs: float) -> DataFrame:
     """Fill all sources by weight up to one level, each stopping at its cap.
 
-    Supposing that the sources that fill first are full and the others are not gives a level that is never too high,
-    and is right for the true division; so the level is the greatest of those.
+    Each pass shares what the full sources cannot take among the others. The level only rises, so the passes end
+    when one fills no further source, as a rule after a handful.
     """
-    rank = F.row_number().over(Window.orderBy(F.col("origin.source").asc_nulls_last())) - 1
-    weight, cap = F.col("weight"), F.col("source_size") * float(epochs)
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "kind")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
+    own_weight = F.greatest(weight_of(F.col("origin.source"), F.col("kind")).cast("double"), F.lit(0.0))
+    sources = materialize(_ranked(sizes).withColumn("weight", own_weight))
+    weight, size = F.col("weight"), F.col("source_size")
+    cap = size * float(epochs)
 
-    def rest(whole: Column, part: Column) -> Column:
-        return F.sum(whole).over(everything) - F.coalesce(F.sum(part).over(before), F.lit(0.0))
+    def raised(level: float) -> float:
+        is_full = cap <= weight * level
+        rest = F.sum(size) * float(share) - F.sum(F.when(is_full, size).otherwise(0)) * float(epochs)
+        return sources.agg(F.try_divide(rest, F.sum(F.when(~is_full, weight)))).first()[0] or 0.0
 
-    return (
-        sizes.withColumn("kind", rank)
-        .withColumn("weight", F.greatest(weight_of(F.col("origin.source"), F.col("kind")).cast("double"), F.lit(0.0)))
-        .withColumn("level", F.when(weight > 0, rest(F.col("source_size") * float(share), cap) / rest(weight, weight)))
-        .withColumn("target", F.when(weight > 0, F.least(cap, weight * F.max("level").over(everything))).otherwise(0.0))
-        .drop("level")
-    )
+    level = 0.0
+    while (higher := raised(level)) > level:
+        level = higher
+    return sources.withColumn("target", F.least(cap, weight * level))
+
+
+def _with_source(rows: DataFrame, sources: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """Each row with its source's columns: broadcast if the sources are counted to be few, else by a salted join."""
+    if sources.count() <= MAX_BROADCAST_SOURCES:
+        return rows.join(F.broadcast(sources), key)
+    return salted_lookup(rows, sources, key, spread_by)
 
 
 def _laid_out(documents: DataFrame, seed: int) -> DataFrame:
@@ -105,8 +123,7 @@ def _draws(quotas: DataFrame, depth: int, block_words: int, seed: int) -> DataFr
     permuted = (step * stride + F.pmod(F.xxhash64(F.lit(seed), "kind", epoch), n_full)) % n_full
     still_wanted = F.col("words") - epoch * F.col("source_size") - step * block_words
     return (
-        split_quotas(quotas, depth, seed)
-        .join(F.broadcast(quotas), "kind")
+        _with_source(split_quotas(quotas, depth, seed), quotas, "kind", F.col("shard"))
         .withColumn("draw", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)))
         .withColumns({"epoch": _quotient(draw, F.col("n_blocks")), "step": draw % F.col("n_blocks")})
         # A source's short last block is drawn last in each epoch, so that only the very last draw needs trimming.
@@ -138,14 +155,12 @@ def plan_mixture(
 
     Null is a source of its own. Null and wordless texts have size 0 and are never drawn. Rows that repeat id, text
     and source are one document, and a very long one simply fills many blocks. Other columns are ignored, and no rows
-    give an empty mix. The table of sources goes to every task, so more than `MAX_SOURCES` are refused.
+    give an empty mix. There may be any number of sources.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     documents = materialize(docs.select(*key_columns(), F.struct("source").alias("origin"), "doc_id", size).distinct())
-    sizes = materialize(documents.groupBy("origin").agg(F.sum("size").alias("source_size")))
-    if sizes.count() > MAX_SOURCES:
-        raise ValueError(f"a mix has at most {MAX_SOURCES} sources")
-    sources = materialize(_targets(sizes, weight_of, share, max_epochs))
+    sizes = documents.groupBy("origin").agg(F.sum("size").alias("source_size"))
+    sources = _targets(sizes, weight_of, share, max_epochs)
 
     source_size, words = F.col("source_size"), F.col("words")
     divisor, n_blocks = F.greatest(source_size, F.lit(1)), _quotient(source_size + block_words - 1, block_words)
@@ -173,8 +188,8 @@ def words_taken(mixture: Mixture) -> DataFrame:
     """(doc_id, size, source_size, target, taken, source) for each document, repeats counted in `taken`."""
     taken = mixture.pieces.groupBy(_DOCUMENT).agg(F.sum("n_words").alias("taken"))
     return (
-        mixture.documents.join(taken, _DOCUMENT, "left")
-        .join(F.broadcast(mixture.sources), "origin")
+        _with_source(mixture.documents, mixture.sources, "origin", F.struct(*KEY))
+        .join(taken, _DOCUMENT, "left")
         .fillna(0, ["taken"])
         .select("doc_id", "size", "source_size", "target", "taken", "origin.source")
     )
