@@ -13,6 +13,7 @@ from tests import brute_force
 from tests.support import START, assert_same_rows, awkward_payments, deliver, payment, records, write_rows
 from tillwatch.features.definitions import HistoryLimits
 from tillwatch.features.store import StateTables
+from tillwatch.functions.rules import Rules
 from tillwatch.jobs.feed import start_event_table
 from tillwatch.jobs.offline_table import build_offline_table, table_path
 from tillwatch.jobs.serving import serve_requests, warm_state
@@ -183,6 +184,14 @@ def test_alerts_are_raised_once_across_a_stop(spark, source, places, through_a_s
     assert_same_rows(alerts, [{"event_id": 2, "patterns": ["geo_impossible"]}])
 
 
+@pytest.mark.parametrize(("per_user", "alerted"), [(5, []), (6, [6])])
+def test_a_burst_raises_an_alert_only_if_the_history_holds_it(spark, source, places, per_user, alerted):
+    deliver(source, [payment(no, START + no, amount=100.0) for no in range(6)])
+    deliver(source, [payment(6, START + 6, amount=1.0)])
+    alerts = features.stream_alerts(spark, str(source), *places, Rules(burst_count=6), HistoryLimits(per_user=per_user))
+    assert [alert["event_id"] for alert in records(alerts)] == alerted
+
+
 @pytest.mark.parametrize("rows_per_file", [500_000, 300])
 def test_a_replay_comes_in_ascending_batches(spark, source, places, monkeypatch, rows_per_file):
     monkeypatch.setattr(replay, "ROWS_PER_FILE", rows_per_file)

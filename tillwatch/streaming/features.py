@@ -93,16 +93,22 @@ def stream_scores(
 
 
 def stream_alerts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = DRAIN,
+    rules: Rules = DEFAULT_RULES,
+    limits: HistoryLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Append each transaction that matches an attack pattern to `alerts`, in the batch where it arrives."""
 
     def rows_of(events: DataFrame, past: DataFrame) -> DataFrame:
-        judged = flagged(events, ALERT_SCHEMA.names[:-1], rules, past)
+        judged = flagged(events, ALERT_SCHEMA.names[:-1], rules, past, limits)
         return judged.where(flag_count() > 0).withColumn("patterns", matched_patterns())
 
     table = BatchTable(spark, f"{output}/alerts", ALERT_SCHEMA)
-    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, DEFAULT_LIMITS, entities=[USER])
+    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, limits, entities=[USER])
 
 
 def stream_state(
