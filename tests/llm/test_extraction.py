@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import in_order, prose, table, tuples
-from tillwatch.llm import extraction, queries
+from tillwatch.llm import corpus, extraction, queries
 from tillwatch.llm.extraction import extract_main_text, pages_sharing
 from tillwatch.llm.html_blocks import FRAME, read_blocks
 
@@ -88,11 +88,33 @@ def test_pages_are_counted_over_the_whole_host_however_it_is_divided(spark, monk
     pages = [(prose(page, 30), *(notices[n] for n in notices if page in holders[n])) for page in range(100)]
     pages += [pages[min(holders[9])]] * 50
     rows = [(no, "http://big.example/", "".join(map("<div>{}</div>".format, page))) for no, page in enumerate(pages)]
-    expected = list(without_template(pages, min_pages=10))
-    assert [n for n, notice in notices.items() if any(notice in text for text in expected)] == [2, 8, 9]
+    expected = list(without_template(pages, min_pages=3))
+    assert [n for n, notice in notices.items() if any(notice in text for text in expected)] == [2]
     assert extracted(spark, rows, group_bytes=group_bytes) == in_order(enumerate(expected))
 
 
+def in_divs(blocks):
+    return "".join(map("<div>{}</div>".format, blocks))
+
+
+@pytest.mark.parametrize("group_bytes, max_broadcast", [(1 << 20, 1 << 20), (1, 0)])
+def test_section_footers_go_and_republished_articles_stay(spark, monkeypatch, group_bytes, max_broadcast):
+    monkeypatch.setattr(extraction, "MAX_BROADCAST_ROWS", max_broadcast)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", max_broadcast)
+    footers = [prose(800 + section, 6 + 30 * section) for section in range(12)]
+    cases = [(in_divs([prose(page, 30), footers[page % 12], "Back to top"]), prose(page, 30)) for page in range(120)]
+    story, declared = [prose(700, 60), prose(701, 40)], prose(702, 50)
+    for copy in range(4):
+        blocks = [prose(710 + copy, 5), *story]
+        cases.append((in_divs([*blocks, footers[copy + 8]]), "\n".join(blocks)))
+        cases.append((f"<article>{declared}</article>{in_divs([footers[copy + 4]])}", declared))
+    rows = [(no, "http://big.example/", page) for no, (page, _) in enumerate(cases)]
+    expected = [(no, text) for no, (_, text) in enumerate(cases)]
+    rows.append((-1, "http://other.example/", cases[0][0]))
+    expected.append((-1, f"{prose(0, 30)}\n{footers[0]}\nBack to top"))
+    assert extracted(spark, rows, group_bytes=group_bytes) == in_order(expected)
+
+
 def test_an_article_on_all_pages_of_a_host_is_kept(spark):
     story = prose(5, 60)
     rows = [(no, "http://a.example/", f"<nav>{prose(no + 10, 8)}</nav><article>{story}</article>") for no in range(10)]

@@ -2,19 +2,22 @@
 
 The token streams of a host's distinct pages are joined and suffix-sorted. Suffixes that agree in `MIN_TOKENS` tokens
 are then neighbours, which gives every such substring the number of pages that hold it. Blocks covered by substrings of
-many pages are the host's template and go; the unique runs stay.
+three pages or more are template and go, however large the host is; the unique runs stay.
 
 A large host is sorted in groups. A substring on `t` pages of `g` groups is on at least `t / g` pages of one of them, so
 the suffix arrays miss none, and what they find is then counted over all pages of the host (Savasere, Omiecinski and
-Navathe, 1995). The result is the same however a host is divided.
+Navathe, 1995). That settles the substrings common to a host. Rarer ones, such as a section's footer, may be on one page
+of each group, so they are counted by (host, substring) and joined back to their pages. The result is the same however
+a host is divided.
 
 Markup settles what repetition cannot. A comment or an advert may be unique, so blocks declared to be frame go too. An
 article may quote or republish another, so blocks declared to be content go only if nearly all pages have them, and
-only if they are the lesser part of their article.
+only if they are the lesser part of their article. Without such markup, a page with next to no text of its own keeps
+the article that it shares with the fewest pages.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,11 +36,11 @@ from tillwatch.llm.arrays import (
     span_hashes,
     tokenize,
 )
-from tillwatch.llm.corpus import over_texts, salted_lookup, stored
+from tillwatch.llm.corpus import broadcast_if_few, over_texts, salted_lookup, stored
 from tillwatch.llm.html_blocks import CONTENT, FRAME, UNDECLARED, read_blocks
 from tillwatch.llm.suffixes import suffix_array
 from tillwatch.llm.urls import host_of
-from tillwatch.operators.joins import MAX_BROADCAST_ROWS, with_key_facts
+from tillwatch.operators.joins import MAX_BROADCAST_ROWS, rows_among, with_key_facts
 from tillwatch.runtime import materialize
 
 MIN_TOKENS = 6
@@ -45,15 +48,24 @@ GROUP_BYTES = 2 << 20
 # In groups of fewer pages, too much would look common by chance.
 MIN_GROUP_PAGES = 16
 
-# Undeclared text is template if this share of the pages has it, and at least so many or all of them.
-_TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.1, 3
-# The same for text declared to be content.
+# Undeclared text is template if so many pages have it, or both pages of a host of two.
+_TEMPLATE_PAGES = 3
+# Template on this share of the pages is common: it fits in one list per host and is never taken for an article.
+_COMMON_SHARE = 0.1
+# Text declared to be content is template if this share of the pages has it, and at least so many.
 _CONTENT_SHARE, _CONTENT_PAGES = 0.8, 8
+# Fewer words are a headline or a date, not an article.
+_ARTICLE_WORDS = 20
+# Being quoted or edited, some blocks of a republished article may be on so many times as many pages as others.
+_QUOTED_FACTOR = 2
 # The share of a block's tokens that repeats must cover.
 _COVERED_SHARE = 0.8
 # Groups are sorted in waves, so that only a part of the text lies in shuffle files at a time.
 _WAVES = 4
 
+# Stands for the number of pages of a common substring.
+_COMMON = 1 << 60
+_HELD_LAYOUT = "host long, digest long, held array<long>"
 _KINDS = bytes(byte != ord(" ") for byte in range(256))
 _PAGE = pa.struct({"blocks": pa.list_(pa.string()), "roles": pa.list_(pa.int8()), "size": pa.int64()})
 _PAGE_LAYOUT = "struct<blocks:array<string>, roles:array<tinyint>, size:long>"
@@ -89,6 +101,26 @@ class _Stream:
         covered = begun[1:] > begun.take(np.arange(1, len(begun)) - MIN_TOKENS, mode="clip")
         return np.diff(running_total(covered)[self.block_bounds]) >= _COVERED_SHARE * np.diff(self.block_bounds)
 
+    def touching(self, blocks: np.ndarray) -> np.ndarray:
+        """Whether the substring at each token overlaps one of the chosen blocks."""
+        before = running_total(np.repeat(blocks, np.diff(self.block_bounds)))
+        return (before.take(np.arange(len(self.tokens)) + MIN_TOKENS, mode="clip") > before[:-1]) & self.within_page
+
+    def block_sharing(self, common: pa.ListArray, rare: pa.ListArray, counts: pa.ListArray) -> np.ndarray:
+        """For each block, the greatest number of pages such that substrings of so many cover most of its tokens."""
+        begun = self.among(common) * _COMMON
+        for page in np.flatnonzero(np.diff(_list_bounds(rare))):
+            own, listed = slice(*self.page_bounds[page : page + 2]), rare[page].values.to_numpy()
+            places = np.minimum(listed.searchsorted(self.substrings[own]), len(listed) - 1)
+            found = (listed[places] == self.substrings[own]) & self.within_page[own]
+            begun[own][found] = counts[page].values.to_numpy()[places[found]]
+        covering = begun.copy()
+        for skip in range(1, MIN_TOKENS):
+            np.maximum(covering[skip:], begun[:-skip], out=covering[skip:])
+        sizes = np.diff(self.block_bounds)
+        order = np.lexsort((-covering, np.repeat(np.arange(len(sizes)), sizes)))
+        return covering[order[self.block_bounds[:-1] + np.ceil(_COVERED_SHARE * sizes).astype(int) - 1]]
+
 
 def _list_bounds(lists: pa.ListArray) -> np.ndarray:
     return running_total(lists.value_lengths().fill_null(0).to_numpy())
@@ -131,11 +163,37 @@ def _repeated_in_group(group: pa.Table) -> pa.Table:
     return pa.table({"host": pa.repeat(group["host"][0], len(found)), "substring": found})
 
 
+def _held(pages: pa.RecordBatch, stream: _Stream, chosen: np.ndarray) -> pa.RecordBatch:
+    held = _kept_in_lists(pa.array(stream.substrings), chosen, stream.page_bounds)
+    return pages.select(["host", "digest"]).append_column("held", held)
+
+
 def _held_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in _in_chunks(batches):
         stream = _Stream(pages["blocks"])
-        held = _kept_in_lists(pa.array(stream.substrings), stream.among(pages["substrings"]), stream.page_bounds)
-        yield pages.select(["host", "digest"]).append_column("held", held)
+        yield _held(pages, stream, stream.among(pages["substrings"]))
+
+
+def _held_unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The substrings that decide on the blocks which neither markup nor common substrings settle."""
+    for pages in _in_chunks(batches):
+        stream, common = _Stream(pages["blocks"]), pages["substrings"]
+        unsettled = (pages["roles"].flatten().to_numpy() == UNDECLARED) & ~stream.blocks_covered_by(common)
+        yield _held(pages, stream, stream.touching(unsettled) & ~stream.among(common))
+
+
+def _held_in_wave(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in _in_chunks(batches):
+        stream = _Stream(pages["blocks"])
+        yield _held(pages, stream, stream.within_page & (stream.substrings % _WAVES == wave))
+
+
+def _shared_article(sharing: np.ndarray, n_words: np.ndarray, own_words: float) -> np.ndarray:
+    """Which of a page's repeated blocks are its article: the least shared ones that dwarf its own words, if any."""
+    order = np.argsort(sharing)
+    words = np.cumsum(n_words[order])
+    enough = sharing[order][(words >= _ARTICLE_WORDS) & (words >= _COVERED_SHARE * (words + own_words))]
+    return sharing <= (_QUOTED_FACTOR * enough[0] if len(enough) else 0)
 
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +208,15 @@ def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         standard = content & stream.blocks_covered_by(pages["everywhere"])
         republished = 2 * words_on_page(standard) > words_on_page(content)
         repeated = np.where(content, standard & ~republished, stream.blocks_covered_by(pages["substrings"]))
+        if pages["rare"].null_count < len(pages):
+            sharing = stream.block_sharing(pages["substrings"], pages["rare"], pages["rare_counts"])
+            rare = (roles == UNDECLARED) & ~repeated & (sharing >= _TEMPLATE_PAGES)
+            own = ~repeated & ~rare & (roles != FRAME)
+            own_words = words_on_page(own)
+            for page in np.unique(rows[rare & (own_words < _ARTICLE_WORDS) & (words_on_page(own & content) == 0)]):
+                blocks = bounds[page] + np.flatnonzero(rare[bounds[page] : bounds[page + 1]])
+                rare[blocks] = ~_shared_article(sharing[blocks], n_words[blocks], own_words[blocks[0]])
+            repeated |= rare
         # Beside a declared article, other unique text is taken for frame, unless it is the greater part.
         is_open = words_on_page(~repeated & (roles == UNDECLARED)) > words_on_page(~repeated & content)
         kept = ~repeated & (roles != FRAME) & (content | is_open)
@@ -169,7 +236,7 @@ def _hosts(parsed: DataFrame, group_bytes: int) -> DataFrame:
     """Each host's `n_groups`, and on how many distinct pages a substring is common (`min_pages`) or everywhere."""
     n_pages = F.count("*")
     n_groups = F.greatest(F.least(F.ceil(F.sum("size") / group_bytes), F.floor(n_pages / MIN_GROUP_PAGES)), F.lit(1))
-    common = F.greatest(F.lit(2), F.least(n_pages, F.lit(_TEMPLATE_PAGES)), F.ceil(_TEMPLATE_SHARE * n_pages))
+    common = F.greatest(F.lit(2), F.least(n_pages, F.lit(_TEMPLATE_PAGES)), F.ceil(_COMMON_SHARE * n_pages))
     everywhere = F.greatest(F.lit(_CONTENT_PAGES), F.ceil(_CONTENT_SHARE * n_pages))
     figures = n_groups.alias("n_groups"), common.alias("min_pages"), everywhere.alias("min_everywhere")
     return parsed.select("host", "digest", "size").distinct().groupBy("host").agg(*figures)
@@ -193,17 +260,16 @@ def _candidates(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
     return found.groupBy("host").agg(F.sort_array(F.collect_set("substring")).alias("substrings"))
 
 
-def _templates(parsed: DataFrame, group_bytes: int) -> DataFrame:
+def _templates(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
     """Each host's common `substrings`, and those of them that are `everywhere`, both sorted.
 
     Being on a tenth of the pages each, they are at most ten times as many as the tokens of an average page.
     """
-    hosts = materialize(_hosts(parsed, group_bytes))
     on_nearly_all = F.when(F.col("count") >= F.col("min_everywhere"), F.col("substring"))
     return (
-        _with_substrings(parsed, _candidates(parsed, hosts))
+        _with_lists(parsed, stored(_candidates(parsed, hosts), "candidates"))
         .select("host", "digest", "blocks", "size", "substrings")
-        .mapInArrow(_held_candidates, "host long, digest long, held array<long>")
+        .mapInArrow(_held_candidates, _HELD_LAYOUT)
         .distinct()
         .select("host", F.explode(F.array_distinct("held")).alias("substring"))
         .groupBy("host", "substring")
@@ -218,20 +284,58 @@ def _templates(parsed: DataFrame, group_bytes: int) -> DataFrame:
     )
 
 
-def _with_substrings(parsed: DataFrame, by_host: DataFrame) -> DataFrame:
-    """Each page with its host's lists: broadcast if they are counted to be short in all, else by a salted join."""
-    by_host = stored(by_host, "templates")
-    if (by_host.agg(F.sum(F.size("substrings"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
-        return parsed.join(F.broadcast(by_host), "host", "left")
-    return salted_lookup(parsed, by_host, "host", F.struct("page_id", "digest"))
+def _rare_repeats(parsed: DataFrame, hosts: DataFrame, templates: DataFrame) -> DataFrame:
+    """For each `digest`, its unsettled substrings that enough pages have, sorted (`rare`), and their `rare_counts`.
+
+    They are counted in all blocks of all pages of the host, and no list is longer than its page.
+    """
+    key, substring = ["host", "substring"], F.explode(F.array_distinct("held")).alias("substring")
+    # On the other hosts every substring of enough pages is common.
+    large = hosts.where(F.col("min_pages") > _TEMPLATE_PAGES).select("host")
+    undeclared = rows_among(parsed.where(F.array_contains("roles", UNDECLARED)), large, large.count())
+    held = _with_lists(undeclared, templates.drop("everywhere")).mapInArrow(_held_unsettled, _HELD_LAYOUT)
+    held = stored(held.where(F.size("held") > 0).distinct(), "unsettled")
+    n_pages, n_unsettled = held.agg(F.count("*"), F.sum(F.size("held"))).first()
+    if not n_pages:
+        return held.select("digest", F.col("held").alias("rare"), F.col("held").alias("rare_counts"))
+    unsettled = held.select("host", "digest", substring)
+    concerned = materialize(held.select("host").distinct())
+    pages = rows_among(parsed, concerned, concerned.count()).select("host", "digest", "blocks", "size")
+
+    def counted_in(wave: int) -> DataFrame:
+        seen = pages.mapInArrow(partial(_held_in_wave, wave), _HELD_LAYOUT).select("host", "digest", substring)
+        if n_unsettled <= MAX_BROADCAST_ROWS:
+            seen = seen.join(F.broadcast(unsettled.select(key)), key, "left_semi")
+        counted = seen.groupBy(key).agg(F.count_distinct("digest").alias("count"))
+        return stored(counted.where(F.col("count") >= _TEMPLATE_PAGES), "counts")
+
+    counts = reduce(DataFrame.union, map(counted_in, range(_WAVES)))
+    return (
+        unsettled.join(broadcast_if_few(counts, counts.count()), key)
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("substring", "count"))).alias("found"))
+        .select("digest", F.col("found.substring").alias("rare"), F.col("found.count").alias("rare_counts"))
+    )
+
+
+def _with_lists(parsed: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each page with its row of the stored `lists`, whose first columns are the key and the longest list.
+
+    They are broadcast if they are counted to be short in all, else the join is salted.
+    """
+    key, longest, *_ = lists.columns
+    if (lists.agg(F.sum(F.size(longest))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
+        return parsed.join(F.broadcast(lists), key, "left")
+    return salted_lookup(parsed, lists, key, F.struct("page_id", "digest"))
 
 
 def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """(page_id, url, text, n_blocks, n_repeated) for each row of `pages` (page_id, url, html).
 
     `text` is the kept blocks in page order, one to a line, and `n_repeated` counts those of all `n_blocks` that were
-    found to be template. A task sorts about `group_bytes` of visible text at a time, or `MIN_GROUP_PAGES` pages if
-    those are more; neither has an effect on the result. Pages of any length are read whole.
+    found to be template. Declared frame goes in any case, and is counted there only if it is common to its host.
+    A task sorts about `group_bytes` of visible text at a time, or `MIN_GROUP_PAGES` pages if those are more; neither
+    has an effect on the result. Pages of any length are read whole.
 
     Null HTML is empty and gives empty text. Pages without a host count as one host. Pages with the same blocks, such
     as repeated rows, count as one page and are returned each. Null ids stay null; other columns are ignored. No rows
@@ -239,8 +343,12 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
     """
     page = over_texts(_parsed, _PAGE_LAYOUT, F.make_valid_utf8("html")).alias("page")
     hosted = pages.select(F.col("page_id").cast("long"), "url", F.xxhash64(host_of(F.col("url"))).alias("host"), page)
-    digest = F.xxhash64("page.blocks").alias("digest")
+    digest = F.xxhash64("host", "page.blocks").alias("digest")
     parsed = stored(hosted.select("page_id", "url", "host", "page.*", digest), "blocks")
-    return _with_substrings(parsed, _templates(parsed.where(F.col("size") > 0), group_bytes)).mapInArrow(
+    filled = parsed.where(F.col("size") > 0)
+    hosts = materialize(_hosts(filled, group_bytes))
+    templates = stored(_templates(filled, hosts), "templates")
+    rare = stored(_rare_repeats(filled, hosts, templates), "rare-repeats")
+    return _with_lists(_with_lists(parsed, rare), templates).mapInArrow(
         _main_texts, "page_id long, url string, text string, n_blocks long, n_repeated long"
     )
