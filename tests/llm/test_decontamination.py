@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import in_order, odd_documents, prose, table, tuples
+from tillwatch.llm import corpus, decontamination
 from tillwatch.llm.decontamination import drop_contaminated, find_contamination
 from tillwatch.llm.hamming import HammingIndex
 
@@ -68,12 +69,28 @@ def test_matches_equal_a_comparison_of_every_window(spark, max_index_bytes):
     assert sorted(doc_id for doc_id, matches in found if matches) == [0, 1, 2, 3, 7, 9, 10]
 
 
+@pytest.mark.parametrize("max_broadcast", [1 << 20, 0])
+def test_a_large_benchmark_is_indexed_only_in_tasks(spark, monkeypatch, max_broadcast):
+    items = [(item_id, f"{prose(50, 12)} {prose(2000 + item_id, 20)}") for item_id in range(40)]
+    items += [(0, prose(51, 9)), (40, items[1][1])]
+    rows = [(1, " ".join(text for _, text in items)), (2, items[1][1]), (3, items[1][1]), (4, prose(50, 12))]
+    indexed_here, indexes = [], decontamination._indexes
+    monkeypatch.setattr(decontamination, "_indexes", lambda *given: indexed_here.append(given) or indexes(*given))
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", max_broadcast)
+    result = find_contamination(table(spark, rows), table(spark, items, ITEMS), max_index_bytes=2000)
+    found = in_order((row.doc_id, [tuple(match) for match in matches]) for row, matches in result.collect())
+    assert found == in_order((doc_id, sorted(brute_force_matches(text, items))) for doc_id, text in rows)
+    assert not indexed_here
+
+
 def test_no_edited_item_is_lost_at_the_very_threshold(spark):
     items = [(item_id, prose(1000 + item_id, 54)) for item_id in range(1500)]
     edited = [(item_id, " ".join([*item.split()[:25], "other", *item.split()[26:]])) for item_id, item in items]
     clean = [(doc_id,) for (doc_id, text), item in zip(edited, items) if not brute_force_matches(text, [item])]
     kept = drop_contaminated(table(spark, edited), table(spark, items, ITEMS))
     assert tuples(kept.select("doc_id")) == in_order(clean) and 100 < len(clean) < 500
+    joined = find_contamination(table(spark, edited), table(spark, items, ITEMS), max_index_bytes=100_000)
+    assert tuples(joined.where("size(matches) = 0").select("row.doc_id")) == in_order(clean)
 
 
 def test_an_item_at_the_end_of_a_very_long_text_drops_it(spark):
@@ -86,3 +103,5 @@ def test_an_item_at_the_end_of_a_very_long_text_drops_it(spark):
 def test_empty_tables(spark):
     assert drop_contaminated(table(spark, [(1, "a b")]), table(spark, [], ITEMS)).count() == 1
     assert drop_contaminated(table(spark, []), table(spark, [(1, "a b")], ITEMS)).count() == 0
+    wordless = find_contamination(table(spark, [(1, "a b")]), table(spark, [(1, "?!")], ITEMS), max_index_bytes=1)
+    assert tuples(wordless.select("matches")) == [([],)]

@@ -6,7 +6,10 @@ its words have, so short function words count for little.
 
 A window can only reach the similarity if that share of its weight lies in shingles of items of its size. Prefix sums
 test this at every position, and windows that fail are not fingerprinted, which saves work and loses no match.
-The corpus is not shuffled.
+With a small benchmark, whose index goes to every task, the corpus is not shuffled.
+
+A large benchmark stays distributed. A text can only match an item if it has that share of the item's weight, so a join
+on the items' rarest shingles pairs each text with all items that it can match. Tasks then index just those items.
 """
 
 import re
@@ -18,12 +21,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import (
+    CHUNK_BYTES,
     GOLDEN,
     bits_of,
+    byte_lengths,
     from_bits,
     joined_bytes,
     portions,
@@ -33,8 +38,9 @@ from tillwatch.llm.arrays import (
     span_hashes,
     tokenize,
 )
-from tillwatch.llm.corpus import over_texts, stored
+from tillwatch.llm.corpus import broadcast_if_few, over_texts, stored
 from tillwatch.llm.hamming import HammingIndex
+from tillwatch.operators.joins import rows_among
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -46,10 +52,12 @@ MAX_INDEX_BYTES = 4 << 20
 _KINDS = bytes(byte >= 128 or chr(byte).isalnum() for byte in range(256))
 _TYPOGRAPHY = (re.compile(rb"\xc2[\xa0-\xbf]"), re.compile(rb"\xe2\x80[\x80-\xbf]"))
 _SIEVE_BITS = 20
+_ANCHOR_CELL_BITS = 21
 _SHINGLES_AT_ONCE = 1 << 14
 
 _MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()})
-_MATCHES = "array<struct<item_id:long, similarity:double, first_word:long, n_words:long>>"
+_MATCH_LAYOUT = "struct<item_id:long, similarity:double, first_word:long, n_words:long>"
+_MATCHES = f"array<{_MATCH_LAYOUT}>"
 
 
 class Words:
@@ -171,12 +179,123 @@ def _matches(indexes: list[ItemIndex], min_similarity: float, texts: pa.Array) -
     return pa.array(matches, pa.list_(_MATCH))
 
 
-def _in_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by a hash into as many parts as their measured size needs."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
-    n_parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max_bytes
-    for part in range(n_parts):
-        yield items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("*"), F.lit(n_parts)) == part)).toArrow()
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for batch in batches:
+        for part in portions(byte_lengths(batch["text"]), CHUNK_BYTES):
+            yield batch[part], Words(batch["text"][part])
+
+
+def _item_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for items, words in _in_chunks(batches):
+        n_words = np.diff(words.bounds)
+        widths = np.minimum(n_words, shingle_words)
+        for width in set(widths.tolist()) - {0}:
+            sizes = np.where(widths == width, n_words - width + 1, 0)
+            hashes, weights = (values[ranges(words.bounds[:-1], sizes)] for values in words.shingles(width))
+            yield pa.record_batch(
+                {
+                    "item": np.repeat(items["item"].to_numpy(), sizes),
+                    "width": np.repeat(widths, sizes),
+                    "shingle": hashes.view(np.int64),
+                    "weight": weights,
+                }
+            )
+
+
+def _anchors(items: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """Each item's rarest shingles, with its `total` weight and the weight of the `rest`.
+
+    They weigh more than twice what a match may lack, so one phrase shared by chance does not make a candidate.
+    """
+    layout = "item long, width long, shingle long, weight long"
+    shingles = items.mapInArrow(partial(_item_shingles, shingle_words), layout)
+    repeated = shingles.groupBy("shingle").count().where(F.col("count") > 1)
+    item, weight = Window.partitionBy("item"), F.sum("weight")
+    rarer = item.orderBy(F.asc_nulls_first("count"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        shingles.join(repeated, "shingle", "left")
+        .withColumns({"total": weight.over(item), "before": weight.over(rarer) - F.col("weight")})
+        .where((F.col("total") - F.col("before")) / F.col("total") >= 2 * min_similarity - 1)
+        .select("item", "width", "shingle", "weight", "total", (F.col("total") - weight.over(item)).alias("rest"))
+    )
+
+
+def _anchor_sieve(anchors: DataFrame) -> np.ndarray:
+    """A bitmap of a fixed size with a bit set for each anchor. It keeps most other shingles out of the join."""
+    cell = F.shiftrightunsigned("shingle", 64 - _ANCHOR_CELL_BITS).alias("cell")
+    filled = anchors.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))").alias("bits")).toArrow()
+    sieve = np.zeros(1 << _ANCHOR_CELL_BITS, np.uint64)
+    sieve[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    return sieve
+
+
+def _sifted(sieve: np.ndarray, widths: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts, words in _in_chunks(batches):
+        for width in widths:
+            hashes = words.shingles(width).hashes
+            hits = np.flatnonzero(sieve[hashes >> 64 - _ANCHOR_CELL_BITS] >> (hashes & 63) & 1)
+            digests = texts["digest"].take(np.searchsorted(words.bounds, hits, "right") - 1)
+            yield pa.record_batch({"digest": digests, "shingle": hashes[hits].view(np.int64)})
+
+
+def _candidates(texts: DataFrame, anchors: DataFrame, min_similarity: float) -> DataFrame:
+    """Every (digest, item) where the text has enough of the item's anchors to reach the similarity."""
+    widths = [width for (width,) in anchors.select("width").distinct().collect()]
+    return (
+        texts.mapInArrow(partial(_sifted, _anchor_sieve(anchors), widths), "digest binary, shingle long")
+        .distinct()
+        .join(broadcast_if_few(anchors, anchors.count() * len(anchors.columns)), "shingle")
+        .groupBy("digest", "item", "total", "rest")
+        .agg(F.sum("weight").alias("held"))
+        .where((F.col("held") + F.col("rest")) / F.col("total") >= min_similarity)
+        .select("digest", "item")
+    )
+
+
+def _confirmed(
+    shingle_words: int, min_similarity: float, radius: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    layout = pa.schema({"digest": pa.binary(), "item": pa.int64(), "match": _MATCH})
+    for batch in batches:
+        for part in portions(byte_lengths(batch["text"]) + batch["item_bytes"].to_numpy(), CHUNK_BYTES):
+            rows = batch[part]
+            items = pa.Table.from_struct_array(rows["items"].flatten())
+            items = items.group_by(items.column_names).aggregate([])
+            ids = dict(zip(items["item"].to_pylist(), items["item_id"].to_pylist()))
+            indexes = _indexes(pa.table({"item_id": items["item"], "text": items["text"]}), shingle_words, radius)
+            matches = _matches(indexes, min_similarity, rows["text"]).to_pylist()
+            found = [
+                {"digest": digest, "item": match["item_id"], "match": match | {"item_id": ids[match["item_id"]]}}
+                for digest, own in zip(rows["digest"].to_pylist(), matches)
+                for match in own
+            ]
+            yield pa.RecordBatch.from_pylist(found, layout)
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256)).substr(1, 16)
+
+
+def _joined_matches(
+    texts: DataFrame, items: DataFrame, shingle_words: int, min_similarity: float, radius: int, max_bytes: int
+) -> DataFrame:
+    """The `matches` of each `digest` of `texts` that has any. A text meets about `max_bytes` of items at a time."""
+    items = stored(items.withColumn("item", F.monotonically_increasing_id()), "items")
+    anchors = stored(_anchors(items, shingle_words, min_similarity), "anchors")
+    pairs = stored(_candidates(texts, anchors, min_similarity), "candidates")
+    item_bytes = F.sum(F.octet_length("text"))
+    confirmed = partial(_confirmed, shingle_words, min_similarity, radius)
+    return (
+        pairs.join(items, "item")
+        .withColumn("part", F.floor(item_bytes.over(Window.partitionBy("digest").orderBy("item")) / max_bytes))
+        .groupBy("digest", "part")
+        .agg(F.collect_list(F.struct("item", "item_id", "text")).alias("items"), item_bytes.alias("item_bytes"))
+        .join(rows_among(texts, pairs.select("digest"), pairs.count()).distinct().hint("merge"), "digest")
+        .mapInArrow(confirmed, f"digest binary, item long, match {_MATCH_LAYOUT}")
+        .distinct()
+        .groupBy("digest")
+        .agg(F.collect_list("match").alias("matches"))
+    )
 
 
 def find_contamination(
@@ -194,16 +313,25 @@ def find_contamination(
     wordless items match nothing, and a text with fewer words than an item is one window. Repeated items count once,
     repeated rows each. Texts of any length are searched whole, null ids stay null, and no rows give no rows.
 
-    Tasks get about `max_index_bytes` of items at a time: a larger benchmark takes several passes over the corpus.
+    A benchmark of up to `max_index_bytes` goes to every task. A larger one is joined, with the same result, in three
+    scans of `docs` whatever its size; pass a stored frame if they are costly to compute.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    found = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
-    for passes, items in enumerate(_in_parts(benchmark, max_index_bytes)):
-        kernel = partial(_matches, _indexes(items, shingle_words, radius), min_similarity)
-        more = over_texts(kernel, _MATCHES, F.make_valid_utf8("row.text"))
-        found = (stored(found, "contamination") if passes else found).withColumn("matches", F.concat("matches", more))
-    return found.withColumn("matches", F.sort_array("matches"))
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    items = items.where(F.col("text") != "").distinct()
+    rows, text = docs.select(F.struct("*").alias("row")), F.make_valid_utf8("row.text")
+    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= max_index_bytes:
+        kernel = partial(_matches, _indexes(items.toArrow(), shingle_words, radius), min_similarity)
+        found = rows.withColumn("matches", over_texts(kernel, _MATCHES, text))
+    else:
+        rows = rows.withColumn("digest", _digest(text))
+        texts = rows.select("digest", text.alias("text"))
+        joined = _joined_matches(texts, items, shingle_words, min_similarity, radius, max_index_bytes)
+        joined = stored(joined, "contamination")
+        n_matches = joined.agg(F.sum(F.size("matches"))).first()[0] or 0
+        found = rows.join(broadcast_if_few(joined, n_matches * len(_MATCH)), "digest", "left")
+    return found.select("row", F.sort_array(F.coalesce("matches", F.array().cast(_MATCHES))).alias("matches"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
