@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import odd_documents, prose, table
-from tillwatch.llm import queries
-from tillwatch.llm.language import Lattice, Vocabulary, fit_languages, identify_language
+from tillwatch.llm import language, queries
+from tillwatch.llm.language import LanguageModel, Lattice, Vocabulary, fit_languages, identify_language
 
 PIECES = [b" ", b"a", b"b", b" a", b"ab", b"ba", b" aba", b"abab"]
 PROBABILITIES = np.arange(1, 9) / 36
@@ -37,6 +37,30 @@ def test_the_lattice_sums_over_all_segmentations():
     assert counts / 1e9 == pytest.approx(expected_counts)
 
 
+def test_a_long_word_is_scored_and_learned_whole():
+    word = "b" * 29 + "ababab" + "b" * 27 + "abab"
+    cuts = [(cut, math.prod(PROBABILITIES[cut])) for cut in segmentations(f" {word}".encode())]
+    likelihood, expected_counts = sum(probability for _, probability in cuts), np.zeros(len(PIECES))
+    for cut, probability in cuts:
+        np.add.at(expected_counts, cut, probability / likelihood)
+    model = LanguageModel(Vocabulary(PIECES), ["ab"], PROBABILITIES[:, None], np.zeros(1))
+    assert language.log_likelihoods(model, pa.array([word]))[0, 0] == pytest.approx(math.log(likelihood))
+    words, counts = language._words(pa.array([word]))[0], np.zeros(len(PIECES), np.int64)
+    Lattice(model.vocabulary, words).add_expected_counts(counts, PROBABILITIES, np.full(len(words), 1e9))
+    assert counts / 1e9 == pytest.approx(expected_counts)
+
+
+@pytest.mark.parametrize("sweep_cells", [1 << 24, 1])
+def test_a_script_without_spaces_does_not_underflow(monkeypatch, sweep_cells):
+    monkeypatch.setattr(language, "_SWEEP_CELLS", sweep_cells)
+    pieces = [b" ", "語".encode(), *(bytes([byte]) for byte in "語".encode())]
+    probabilities = np.array([[0.1, 0.6, 0.1, 0.1, 0.1], [0.3, 0.1, 0.2, 0.2, 0.2]]).T
+    model = LanguageModel(Vocabulary(pieces), ["whole", "bytes"], probabilities, np.zeros(2))
+    space, sign = np.log(probabilities[0]), np.log(probabilities[1] + probabilities[2:].prod(0))
+    expected = np.array([space + 5000 * sign, 2 * space + 42 * sign])
+    assert language.log_likelihoods(model, pa.array(["語" * 5000, "語" * 40 + " 語語"])) == pytest.approx(expected)
+
+
 def test_held_out_accuracy(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     guesses = queries.languages(spark, folder).join(queries.read(spark, folder, "documents"), "doc_id")

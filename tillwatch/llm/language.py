@@ -9,6 +9,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +28,16 @@ MAX_LANGUAGES = 400
 # Words are runs of ASCII letters and of anything beyond ASCII.
 _KINDS = bytes(byte >= 128 or chr(byte).isalpha() for byte in range(256))
 _NOT_IN_WORDS = bytes(byte for byte in range(256) if not _KINDS[byte])
-# Every language gives this much probability evenly to all pieces. With longer words read in parts of
-# `_PART_BYTES`, that floor keeps a likelihood within the range of a double.
+# Every language gives this much probability evenly to all pieces. That floor keeps the likelihood of a word of up
+# to `_SHORT_BYTES` within the range of a double; longer words are summed as logarithms.
 _SMOOTHING = 1e-3
-_PART_BYTES = 32
+_SHORT_BYTES = 32
 # Expected counts are added up in these units.
 _COUNT_UNIT = 4096
 _CHUNK_BYTES = 8 << 20
 _LATTICE_CELLS = 1 << 19
+# A word that alone has more cells than this is scored in a few languages at a time.
+_SWEEP_CELLS = 1 << 24
 
 
 class Vocabulary:
@@ -84,8 +87,9 @@ def read_pieces(path: str | None = None) -> list[bytes]:
 class Lattice:
     """Every occurrence of every piece in some words, each word being read with a space before it.
 
-    States are the byte boundaries of all words, numbered throughout. `arcs` holds (states, length, pieces) in the
-    order of the offset within the word, so that one sweep serves all words at once.
+    States are the byte boundaries of all words, numbered throughout. Arcs lead from `starts` to `ends` by `pieces`, in
+    the order of the offset within the word, so that one sweep serves all words at once. No two arcs that start at the
+    same offset have the same end.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
@@ -93,51 +97,71 @@ class Lattice:
         data, offsets = joined_bytes(pc.binary_join_element_wise(space, words, stop, nothing))
         columns = np.frombuffer(data.translate(vocabulary.columns), np.uint8)
         self.n_states, self.first, self.last = len(data), offsets[:-1], offsets[1:] - 1
-        self.arcs: list[tuple[np.ndarray, int, np.ndarray]] = []
         children, width = vocabulary.children, vocabulary.width
-        starts = self.first
-        while len(starts):
-            states, nodes, length = starts, np.zeros(len(starts), np.int64), 0
-            while len(states):
-                nodes = children.take(nodes * width + columns.take(states + length))
-                alive = np.flatnonzero(nodes)
-                states, nodes, length = states.take(alive), nodes.take(alive).astype(np.int64), length + 1
-                pieces = vocabulary.pieces.take(nodes)
-                if len(complete := np.flatnonzero(pieces >= 0)):
-                    self.arcs.append((states.take(complete), length, pieces.take(complete)))
-            starts = starts[columns.take(starts + 1) != 0] + 1
+        states = np.flatnonzero(columns).astype(np.uint32)
+        arcs, nodes, length = [np.empty((3, 0), np.uint32)], np.zeros(len(states), np.int64), 0
+        while len(states):
+            nodes = children.take(nodes * width + columns.take(states + length))
+            alive = np.flatnonzero(nodes)
+            states, nodes, length = states.take(alive), nodes.take(alive).astype(np.int64), length + 1
+            pieces = vocabulary.pieces.take(nodes)
+            arcs.append(np.stack([states, states + length, pieces.view(np.uint32)]).compress(pieces >= 0, axis=1))
+        arcs, sizes = np.concatenate(arcs, axis=1), np.diff(offsets)
+        in_word = ranges(0, sizes).astype(np.min_scalar_type(sizes.max(initial=0))).take(arcs[0])
+        self.starts, self.ends, self.pieces = arcs.take(np.argsort(in_word, kind="stable"), axis=1)
+        self._steps = running_total(np.bincount(in_word))
+
+    def _sweep(self, backwards: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The starts, ends and pieces of the arcs at each offset."""
+        for bounds in pairwise(self._steps[::-1] if backwards else self._steps):
+            step = slice(*sorted(bounds))
+            yield self.starts[step], self.ends[step], self.pieces[step]
 
     def forward(self, probabilities: np.ndarray) -> np.ndarray:
         """For each state and each column of `probabilities`, the total probability of all ways to get there."""
         reached = np.zeros((self.n_states, *probabilities.shape[1:]))
         reached[self.first] = 1
-        for states, length, pieces in self.arcs:
-            gained = reached.take(states, axis=0) * probabilities.take(pieces, axis=0)
-            reached[states + length] = reached.take(states + length, axis=0) + gained
+        for starts, ends, pieces in self._sweep():
+            gained = reached.take(starts, axis=0) * probabilities.take(pieces, axis=0)
+            reached[ends] = reached.take(ends, axis=0) + gained
+        return reached
+
+    def log_forward(self, probabilities: np.ndarray) -> np.ndarray:
+        """The logarithm of `forward`, for words of any length."""
+        if (self.last - self.first - 1).max(initial=0) <= _SHORT_BYTES:
+            return np.log(self.forward(probabilities))
+        reached = np.full((self.n_states, *probabilities.shape[1:]), -np.inf)
+        reached[self.first] = 0
+        for starts, ends, pieces in self._sweep():
+            gained = reached.take(starts, axis=0) + np.log(probabilities.take(pieces, axis=0))
+            reached[ends] = np.logaddexp(reached.take(ends, axis=0), gained)
         return reached
 
     def add_expected_counts(self, counts: np.ndarray, probabilities: np.ndarray, weights: np.ndarray) -> None:
         """Add to `counts` how often each piece is expected in the cuts of the words, weighted and rounded."""
-        reached, remaining = self.forward(probabilities), np.zeros(self.n_states)
-        remaining[self.last] = weights / reached[self.last]
-        for states, length, pieces in reversed(self.arcs):
-            onwards = probabilities[pieces] * remaining[states + length]
-            remaining[states] += onwards
-            np.add.at(counts, pieces, np.rint(reached[states] * onwards).astype(np.int64))
+        reached, logs = self.log_forward(probabilities), np.log(probabilities)
+        remaining = np.full(self.n_states, -np.inf)
+        remaining[self.last] = np.log(weights) - reached[self.last]
+        for starts, ends, pieces in self._sweep(backwards=True):
+            onwards = logs.take(pieces) + remaining.take(ends)
+            np.logaddexp.at(remaining, starts, onwards)
+            np.add.at(counts, pieces, np.rint(np.exp(reached.take(starts) + onwards)).astype(np.int64))
+
+
+def _lattices(vocabulary: Vocabulary, words: pa.Array, n_columns: int) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Numbers of words of similar length, and their lattice. Short words never share one with long words."""
+    lengths = byte_lengths(words)
+    for rows in np.split(np.argsort(lengths), [np.count_nonzero(lengths <= _SHORT_BYTES)]):
+        for part in portions((lengths[rows] + 2) * n_columns, _LATTICE_CELLS):
+            yield rows[part], Lattice(vocabulary, words.take(rows[part]))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The lower-cased words of the texts, long ones in parts, and where each text's words begin."""
+    """The lower-cased words of the texts, and where each text's words begin."""
     data, offsets = joined_bytes(pc.utf8_lower(texts))
     starts, stops, bounds = tokenize(data, offsets, _KINDS)
-    cuts = running_total(stops - starts)
-    text_starts = cuts[bounds]
-    long_words = np.flatnonzero(stops - starts > _PART_BYTES)
-    more = (stops[long_words] - starts[long_words] - 1) // _PART_BYTES
-    owner = np.repeat(long_words, more)
-    cuts = np.insert(cuts, owner + 1, cuts[owner] + _PART_BYTES * ranges(1, more))
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data.translate(None, _NOT_IN_WORDS))]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, text_starts)
+    buffers = [None, pa.py_buffer(running_total(stops - starts)), pa.py_buffer(data.translate(None, _NOT_IN_WORDS))]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), bounds
 
 
 def _by_language(batch: pa.RecordBatch) -> list[tuple[str, pa.RecordBatch]]:
@@ -156,8 +180,8 @@ def _add_expected_counts(model: LanguageModel, counts: np.ndarray, batch: pa.Rec
     for lang, rows in _by_language(batch):
         column = model.languages.index(lang)
         weights = rows["n"].to_numpy() * float(_COUNT_UNIT)
-        lattice = Lattice(model.vocabulary, rows["word"])
-        lattice.add_expected_counts(counts[column], model.probabilities[:, column].copy(), weights)
+        for part, lattice in _lattices(model.vocabulary, rows["word"], 1):
+            lattice.add_expected_counts(counts[column], model.probabilities[:, column].copy(), weights[part])
 
 
 def fit_languages(docs: DataFrame, vocabulary_path: str | None = None, iterations: int = 2) -> LanguageModel:
@@ -188,10 +212,11 @@ def log_likelihoods(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     encoded = words.dictionary_encode()
     distinct, numbers = encoded.dictionary, encoded.indices.to_numpy()
     filled = np.flatnonzero(np.diff(bounds))
-    of_word = np.empty((len(model.languages), len(distinct)), np.float32)
-    for part in portions((byte_lengths(distinct) + 2) * len(model.languages), _LATTICE_CELLS):
-        lattice = Lattice(model.vocabulary, distinct[part])
-        of_word[:, part] = np.log(lattice.forward(model.probabilities)[lattice.last]).T
+    of_word = np.empty((len(model.languages), len(distinct)))
+    for part, lattice in _lattices(model.vocabulary, distinct, len(model.languages)):
+        for columns in portions(np.full(len(model.languages), lattice.n_states), _SWEEP_CELLS):
+            probabilities = np.ascontiguousarray(model.probabilities[:, columns])
+            of_word[columns, part] = lattice.log_forward(probabilities)[lattice.last].T
     totals = np.zeros((len(texts), len(model.languages)))
     for column, scores in enumerate(of_word):
         totals[filled, column] = np.add.reduceat(scores[numbers], bounds[filled], dtype=float)
