@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side: identity of documents, batch kernels, totals and lookups."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.types import DataType
 from tillwatch.llm.arrays import CHUNK_BYTES, byte_lengths, portions
 from tillwatch.operators.joins import MAX_BROADCAST_ROWS
 from tillwatch.runtime import new_folder
+from tillwatch.sources import files
 
 KEY = ["id", "variant"]
 
@@ -99,8 +101,21 @@ def _blocks_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """`frame` as a table in the shared folder. The shuffle files that led to it are released at once."""
+    return _stored_at(frame, new_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def scratch(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`stored` for the length of a block, whose results must not read the table afterwards."""
+    path = new_folder(frame.sparkSession, purpose)
+    try:
+        yield _stored_at(frame, path)
+    finally:
+        files.remove(frame.sparkSession, path)
+
+
+def _stored_at(frame: DataFrame, path: str) -> DataFrame:
     spark = frame.sparkSession
-    path = new_folder(spark, purpose)
     before = spark.conf.get(_CLEANUP_SETTING)
     spark.conf.set(_CLEANUP_SETTING, "true")
     try:

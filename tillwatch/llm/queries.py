@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.llm import (
+    alignment,
     decontamination,
+    embedding_duplicates,
     extraction,
     language,
     licenses,
@@ -13,9 +15,11 @@ from tillwatch.llm import (
     near_duplicates,
     quality,
     repeats,
+    search,
     urls,
 )
 from tillwatch.llm.corpus import held_out
+from tillwatch.llm.encoders import ByteLevelEncoder, PieceEncoder
 from tillwatch.plans.inputs import path_of
 from tillwatch.sources.tables import summary_table
 
@@ -125,3 +129,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the least id in its group of near duplicates."""
     groups = near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how common those pairings are."""
+    aligned = alignment.align_tokens(read(spark, data_dir, "documents"), ByteLevelEncoder(), PieceEncoder())
+    described = alignment.with_sizes(aligned).withColumn("groups_sha256", alignment.groups_digest())
+    supported = alignment.with_link_support(described, alignment.link_counts(aligned))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, the least id in its group, and whether it is that one."""
+    return embedding_duplicates.embedding_groups(read(spark, data_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

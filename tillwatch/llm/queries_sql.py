@@ -42,3 +42,24 @@ SELECT doc_id, len(labels) AS n_words, list_count(labels) AS n_base,
        coalesce(array_to_string(list_sort(list_distinct(labels)), ','), '') AS base_labels
 FROM labelled
 """
+
+_TERMS = rf"unnest(regexp_extract_all(translate(text, {_TO_LOWER}), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+RANKED_DOCUMENTS = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY doc_id, term
+),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM (SELECT DISTINCT item_id, text FROM benchmark))
+    JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
