@@ -14,8 +14,9 @@ from tillwatch.evaluation.metrics import quality_gate, ranking_quality
 from tillwatch.evaluation.ranking import ranked, score_distribution
 from tillwatch.jobs import training
 from tillwatch.jobs.promotion import retrain_and_promote
-from tillwatch.model import boosting, registry, split
+from tillwatch.model import boosting, importance, registry, split
 from tillwatch.model.boosting import Boosting
+from tillwatch.operators.chance import with_donors
 from tillwatch.plans import evaluation_sql, rules_sql, training_sql
 from tillwatch.plans.prerequisites import built_table
 
@@ -179,7 +180,8 @@ def test_the_saved_model_is_the_one_that_the_loss_curve_ends_with(spark, table,
 def test_importance_is_zero_for_unused_features_and_ranks_the_rest(spark, trained, tmp_path):
     rows = sorted(records(training.measure_importance(trained, str(tmp_path))), key=lambda row: row["feature_no"])
     (quality,) = records(ranking_quality(score_distribution(trained.test_scores(), keys=[]), keys=[]))
-    unused = set(FEATURE_NAMES) - set(boosting.used_features(trained.model))
+    gains = trained.model.stages[-1].featureImportances.toArray()
+    unused = {name for name, gain in zip(FEATURE_NAMES, gains) if gain == 0}
 
     assert tuple(row["feature"] for row in rows) == FEATURE_NAMES
     assert {(row["n_rows"], row["base_pr_auc"]) for row in rows} == {(quality["n_rows"], quality["pr_auc"])}
@@ -193,6 +195,18 @@ def test_importance_is_zero_for_unused_features_and_ranks_the_rest(spark, traine
     assert_same_rows(chart, [{"rank": rank, "feature": row["feature"]} for rank, row in enumerate(leaders, start=1)])
 
 
+def test_importance_equals_scoring_and_ranking_every_shuffled_copy(trained):
+    rows, model = trained.table.where("is_fraud IS NOT NULL"), trained.model
+    found = {row["feature"]: row for row in records(importance.permutation_importance(rows, model, repeats=2))}
+
+    copies = with_donors(rows, FEATURE_NAMES, rows.count(), 2).withColumn("feature", F.explode(F.lit(list(found))))
+    shuffled = copies.withColumns({name: F.expr(f"if(feature = '{name}', donor.{name}, {name})") for name in found})
+    trial = ["feature", "repeat_no"]
+    expected = records(ranking_quality(score_distribution(with_score(shuffled, model), trial, has_copies=False), trial))
+    assert len(expected) == 40 and len({row["pr_auc"] for row in expected}) > 10
+    assert all(found[row["feature"]]["shuffled_pr_auc"][row["repeat_no"] - 1] == row["pr_auc"] for row in expected)
+
+
 def test_comparison_with_rules(data_dir, trained, tmp_path):
     comparison = training.compare_with_rules(trained, f"{data_dir}/card_txns.parquet", str(tmp_path))
     test_ids = f"SELECT event_id FROM ({training_sql.TIME_SPLIT}) WHERE split = 'test'"

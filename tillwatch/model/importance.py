@@ -1,17 +1,23 @@
 """Permutation importance: what average precision loses when one feature's values are shuffled."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillwatch.evaluation.metrics import ranking_quality
-from tillwatch.evaluation.ranking import score_distribution
-from tillwatch.model.boosting import used_features, with_score
+from tillwatch.evaluation.metrics import areas
+from tillwatch.model.boosting import split_thresholds, with_score
 from tillwatch.operators.chance import draw, with_donors
+from tillwatch.operators.running import running
+from tillwatch.operators.slicing import plan_slices
+from tillwatch.runtime import materialize
 from tillwatch.schema import DOUBLE, FEATURE_NAMES, INT, LONG, SEED, STRING, layout
+from tillwatch.sources.tables import summary_table
 
 REPEATS = 3
 SAMPLE_ROWS = 60_000
@@ -27,6 +33,7 @@ IMPORTANCE_SCHEMA = layout(
 )
 
 _TRIAL = ("feature_no", "repeat_no")
+_NUMBERS = {name: number for number, name in enumerate(FEATURE_NAMES, start=1)}
 
 
 def samples(rows: DataFrame, sizes: Sequence[int] = (SAMPLE_ROWS,), seed: int = SEED) -> DataFrame:
@@ -40,14 +47,15 @@ def permutation_importance(
 ) -> DataFrame:
     """One row per feature, in `IMPORTANCE_SCHEMA`.
 
-    All trials are scored and ranked in one job. Feature number 0 is the trial that shuffles nothing,
-    which also stands for the features that the model never looks at. A row whose donor gave it the value
-    it had keeps its score without passing through the trees again.
+    A row is scored again only if a split of the model lies between its own value and its donor's, and it is tallied
+    only if its score then changes. All trials share one ranking of the unchanged scores. Feature number 0 is the trial
+    that shuffles nothing, which also stands for the features that the model never looks at.
     """
-    trials = with_score(_trials(with_score(test, model, "own_score"), used_features(model), repeats, seed), model)
-    scores = trials.withColumn("score", F.when(F.col("is_changed"), F.col("score")).otherwise(F.col("own_score")))
-    results = ranking_quality(score_distribution(scores, _TRIAL, has_copies=False), _TRIAL).agg(
-        F.coalesce(F.max("n_rows"), F.lit(0)).alias("n_rows"),
+    thresholds, scored, n_rows = split_thresholds(model), with_score(test, model, "own_score"), test.count()
+    rescored = with_score(_crossings(scored, n_rows, thresholds, repeats, seed), model)
+    trials = [(0, 1), *product([_NUMBERS[name] for name in thresholds], range(1, repeats + 1))] if n_rows else []
+    results = _precisions(scored, rescored.where("score != own_score"), trials).agg(
+        F.lit(n_rows).cast(LONG).alias("n_rows"),
         F.map_from_entries(F.collect_list(F.struct(F.array(*_TRIAL), "pr_auc"))).alias("by_trial"),
     )
     base = F.try_element_at("by_trial", F.lit([0, 1]))
@@ -66,22 +74,50 @@ def permutation_importance(
     )
 
 
-def _trials(test: DataFrame, features: Sequence[str], repeats: int, seed: int) -> DataFrame:
-    """The test rows once per repeat and feature, with that feature from a donor, and once more unchanged."""
-    numbers = {name: no for no, name in enumerate(FEATURE_NAMES, start=1)}
-    shuffled = [numbers[name] for name in features]
-    to_shuffle = F.when(F.col("repeat_no") == 1, F.lit([0, *shuffled])).otherwise(F.lit(shuffled))
-    differences = F.array(F.lit(False), *[F.col(f"donor.{name}") != F.col(name) for name in FEATURE_NAMES])
+def _crossings(
+    test: DataFrame, n_rows: int, thresholds: Mapping[str, Sequence[float]], repeats: int, seed: int
+) -> DataFrame:
+    """A test row with one feature from its donor, for each repeat and feature where the model tells the two apart."""
+    cells = {name: f"{name}_cell" for name in thresholds}
+    if cells:
+        starts = [{math.nextafter(value, math.inf) for value in values} for values in thresholds.values()]
+        edges = [sorted(own | {-math.inf, math.inf}) for own in starts]
+        options = {"inputCols": list(cells), "outputCols": list(cells.values()), "handleInvalid": "keep"}
+        test = Bucketizer(splitsArray=edges, **options).transform(test)
+    crossed = [F.when(F.col(f"donor.{cell}") != F.col(cell), _NUMBERS[name]) for name, cell in cells.items()]
     return (
-        with_donors(test, FEATURE_NAMES, test.count(), repeats, seed)
-        .withColumn("differences", differences)
-        .withColumn("feature_no", F.explode(to_shuffle))
-        .withColumn("is_changed", F.col("differences")[F.col("feature_no")])
-        .withColumns({name: F.expr(f"if(feature_no = {numbers[name]}, donor.{name}, {name})") for name in features})
-        .drop("donor", "differences")
+        with_donors(test, [*FEATURE_NAMES, *cells.values()], n_rows, repeats, seed)
+        .withColumn("feature_no", F.explode(F.array(F.lit(None).cast(INT), *crossed)))
+        .where(F.isnotnull("feature_no"))
+        .withColumns({name: F.expr(f"if(feature_no = {_NUMBERS[name]}, donor.{name}, {name})") for name in cells})
+        .select(*_TRIAL, *FEATURE_NAMES, "is_fraud", "own_score")
     )
 
 
+def _precisions(scored: DataFrame, changed: DataFrame, trials: Sequence[tuple[int, int]]) -> DataFrame:
+    """Each trial's exact `pr_auc`, from the tally of every `own_score` and the rows whose `score` it changed.
+
+    Precision counts only at the scores of frauds. The rows at or above such a score are those of the common tally,
+    plus what the trial moved across it.
+    """
+    tally = scored.groupBy((-F.col("own_score")).alias("doubt")).agg(F.count("*"), F.sum("is_fraud"))
+    tally = materialize(tally.toDF("doubt", "rows", "frauds"))
+    listed = summary_table(scored.sparkSession, trials, layout(**dict.fromkeys(_TRIAL, INT)))
+    every_trial = F.inline(listed.agg(F.collect_list(F.struct(*_TRIAL))).scalar())
+    frauds = tally.where("frauds > 0").select(every_trial, "doubt", F.lit(0).alias("rows"), "frauds")
+    moves = changed.selectExpr(*_TRIAL, "stack(2, -own_score, -1, -is_fraud, -score, 1, is_fraud)")
+    steps = materialize(frauds.union(moves).groupBy(*_TRIAL, "doubt").sum("rows", "frauds").toDF(*frauds.columns))
+
+    slicing = plan_slices(steps, _TRIAL, ["doubt"])
+    steps = running(slicing.assign(steps), slicing, sums={"moved": F.col("rows"), "tp": F.col("frauds")})
+    asking = materialize(steps.where("frauds > 0").selectExpr(*_TRIAL, "doubt", "0 AS rows", "frauds", "moved", "tp"))
+    line = asking.unionByName(tally.withColumn("repeat_no", F.lit(0)), allowMissingColumns=True)
+    slicing = plan_slices(line, [], ["doubt", "repeat_no"])
+    found = running(slicing.assign(line), slicing, sums={"above": F.col("rows")}).where("repeat_no > 0")
+    at_frauds = found.selectExpr(*_TRIAL, "frauds AS n_rows", "frauds AS n_fraud", "tp", "above + moved - tp AS fp")
+    return listed.join(areas(at_frauds, _TRIAL), list(_TRIAL), "left").fillna(0.0, ["pr_auc"])
+
+
 def top_features(importances: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
     """The `count` most important features with their `rank`; ties go to the earlier feature."""
     entry = F.struct(-F.col("importance"), "feature_no", "feature", "importance")
