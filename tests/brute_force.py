@@ -1,7 +1,7 @@
 """The features worked out the slow way: every payment looks through the list of all earlier ones."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
 DEPTHS = (64, 128)
@@ -67,6 +67,32 @@ def all_features(payments: Sequence[dict], depths=DEPTHS) -> list[dict]:
     return [features_of(row, payments[:place], depths=depths) for place, row in enumerate(payments)]
 
 
+def remembered_pasts(payments: Sequence[dict], idle_limit_sec: float | None) -> Iterator[tuple[dict, list, list]]:
+    """Each payment with what is remembered of its user and its merchant, if all that idle too long are forgotten."""
+    users, merchants = {}, {}
+    for row, clock in zip(payments, accumulate((row["ts"] for row in payments), max)):
+        for held in (users, merchants) if idle_limit_sec is not None else ():
+            for key in [key for key, own in held.items() if clock - max(seen["ts"] for seen in own) > idle_limit_sec]:
+                del held[key]
+        pasts = users.setdefault(row["user_id"], []), merchants.setdefault(row["merchant_id"], [])
+        yield row, *map(list, pasts)
+        for past in pasts:
+            past.append(row)
+
+
+def capped_features(payments: Sequence[dict], cap: int) -> Iterator[dict]:
+    """The features and history lengths if only the `cap` most recently seen users and merchants are remembered."""
+    stores = {"user_id": {}, "merchant_id": {}}
+    for row in payments:
+        pasts = [store.pop(row[key], []) for key, store in stores.items()]
+        lengths = {"user_history_len": len(pasts[0][-DEPTHS[0] :]), "merchant_history_len": len(pasts[1][-DEPTHS[1] :])}
+        yield features_of(row, *pasts) | lengths
+        for (key, store), past in zip(stores.items(), pasts):
+            store[row[key]] = [*past, row]
+            if len(store) > cap:
+                del store[next(iter(store))]
+
+
 def reuse_distances(ids: Sequence[int]) -> list[int | None]:
     """For each id, the different ids since it last occurred."""
     last_place, distances = {}, []

@@ -4,9 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tillwatch.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tillwatch.session import build_session
+from tillwatch.sources.buckets import BucketedTable
+from tillwatch.streaming import live
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -45,3 +48,31 @@ def tiny_slices(spark):
     spark.conf.set(MIN_SLICE_ROWS_SETTING, "16")
     yield
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+
+
+@pytest.fixture
+def through_a_stop(monkeypatch):
+    """Run a stream that fails after writing its second batch and its state but before committing, then run it again."""
+    upsert, appending = BucketedTable.upsert, live.appending
+
+    def upsert_then_fail(table, rows, batch):
+        upsert(table, rows, batch)
+        if batch == 1:
+            raise InterruptedError
+
+    def append_then_fail(rows, path):
+        def passed_on(batches):
+            yield from batches
+            if os.path.exists(f"{path}/_spark_metadata/0"):
+                raise InterruptedError
+
+        return appending(rows.mapInArrow(passed_on, rows.schema), path)
+
+    def run(start_stream):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+            patch.setattr(BucketedTable, "upsert", upsert_then_fail)
+            patch.setattr(live, "appending", append_then_fail)
+            start_stream()
+        return start_stream()
+
+    return run

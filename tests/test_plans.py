@@ -7,6 +7,7 @@ import pytest
 from tests.support import frame, payment
 from tillwatch.features.store import StateTables
 from tillwatch.plans import evaluation, features, operations
+from tillwatch.sources import buckets
 
 
 @pytest.fixture
@@ -62,22 +63,16 @@ def test_split_keys_add_one_narrow_filtered_read_per_kind_of_entity(plan_of, tin
         assert re.search(rf"PushedFilters: .*(In|EqualTo)\({key}", plan)
 
 
-def rows_scanned(result) -> int:
-    """How many rows the Parquet scans of a frame hand on when it is collected."""
-    result.collect()
-    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
-    leaves = [scans.apply(no) for no in range(scans.size())]
-    return sum(leaf.metrics().apply("numOutputRows").value() for leaf in leaves if "parquet" in leaf.nodeName())
-
-
-def test_a_small_batch_reads_as_little_of_a_state_ten_times_as_large(spark, tmp_path, request):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.enabled"))
-    batch, scanned = frame(spark, [payment(no, 0.0, user_id=3001 * no) for no in range(10)]), []
-    for n_users in (30_000, 300_000):
+def test_a_small_batch_opens_as_little_of_a_state_ten_times_as_large(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 500)
+    batch, opened = frame(spark, [payment(no, 0.0, user_id=1001 * no) for no in range(3)]), []
+    for n_users in (6000, 60_000):
         state = StateTables(spark, str(tmp_path / str(n_users)))
-        state.save(spark.range(n_users).repartition(2, "id").selectExpr("'user' AS entity", "id AS entity_id"), 0)
-        found = state.read_for(batch, 10)
-        scanned.append(rows_scanned(found))
-        assert found.count() == 10
-    assert 0 < scanned[1] <= 1.2 * scanned[0] <= 6000
+        state.save(spark.range(n_users).selectExpr("'user' AS entity", "id AS entity_id"), 0)
+        found = state.read_for(batch, 3)
+        assert found.count() == 3 and len(state.read().inputFiles()) == n_users // 500
+        opened.append(spark.read.parquet(*found.inputFiles()).count())
+    assert 0 < max(opened) <= 4 * 550
+
+    found.explain("formatted")
+    assert count_of("Exchange", capsys.readouterr().out) == 0

@@ -1,4 +1,4 @@
-"""Schemas, validity, feed parsing and the batch tables."""
+"""Schemas, validity, feed parsing and the tables that change by batches."""
 
 import json
 import math
@@ -8,8 +8,9 @@ import pytest
 from tests.support import START, assert_same_rows, frame, payment, records, write_rows
 from tillwatch.jobs.validation import validate_transactions
 from tillwatch.schema import FEED_SCHEMA, LONG, REQUEST_SCHEMA, STRING, layout
-from tillwatch.sources import feed
-from tillwatch.sources.batches import SEED_BATCH, BatchTable, KeyedTable
+from tillwatch.sources import buckets, feed
+from tillwatch.sources.batches import BatchTable
+from tillwatch.sources.buckets import BucketedTable
 from tillwatch.sources.payments import accepted, read_transactions
 from tillwatch.sources.tables import SchemaMismatch
 
@@ -120,33 +121,40 @@ def test_an_unfinished_batch_is_invisible_and_a_rewritten_one_replaced(spark, tm
     assert dict(table.read().collect()) == {"a": 2}
 
 
-def test_upserts_survive_merging_and_expiry(spark, tmp_path):
-    table = KeyedTable(BatchTable(spark, str(tmp_path), PAIRS), ["key"], fan_in=2)
-    table.upsert(pairs(spark, {"seed": -1, "c": -1}), SEED_BATCH)
-    changes = [{"a": 0, "b": 0, None: 0}, {"a": 1}, {"c": 2}, {"a": 3, None: 3}, {"b": 4}]
-    for batch, changed in enumerate(changes):
-        table.upsert(pairs(spark, changed), batch)
-
-    assert dict(table.read(before=2).collect()) == {"seed": -1, "a": 1, "b": 0, "c": -1, None: 0}
-    table.expire(4)
-    assert table.changes.batches() == [SEED_BATCH, 3, 4]
-    assert dict(table.read().collect()) == {"seed": -1, "a": 3, "b": 4, "c": 2, None: 3}
-
-
-def test_a_table_expires_only_what_it_wrote_itself(spark, tmp_path):
-    BatchTable(spark, str(tmp_path), PAIRS).write(pairs(spark, {"a": 1}), 0)
-    later_run = BatchTable(spark, str(tmp_path), PAIRS)
-    later_run.write(pairs(spark, {"a": 2}), 1)
-    later_run.expire(keep=[])
-    assert later_run.batches() == [0]
-
-
-def test_forty_upserts_leave_few_folders(spark, tmp_path):
-    table, sizes = KeyedTable(BatchTable(spark, str(tmp_path), PAIRS), ["key"]), []
-    for batch in range(40):
-        table.upsert(pairs(spark, {str(batch % 7): batch}), batch)
-        table.expire(batch)
-        sizes.append(len(list(tmp_path.iterdir())))
-    # At most three folders of each of the three sizes, and three that are kept for readers.
-    assert max(sizes) <= 12
-    assert dict(table.read().collect()) == {str(batch % 7): batch for batch in range(40)}
+def test_upserts_rewrite_only_their_buckets_and_keep_the_version_before(spark, tmp_path):
+    table, first = BucketedTable(spark, str(tmp_path), PAIRS, ["key"]), {"a": 0, "b": 0, "c": 0, None: 0}
+    table.upsert(pairs(spark, first), 0)
+    files_before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.upsert(pairs(spark, {"a": 1, None: 1}), 1)
+
+    assert dict(table.read().collect()) == first | {"a": 1, None: 1}
+    assert dict(table.read(before=1).collect()) == first
+    assert len(files_before & set(table.read().inputFiles())) == 2
+    table.upsert(pairs(spark, {}), 2)
+    assert table.batches() == [1, 2] and table.read().count() == 4
+    with pytest.raises(FileNotFoundError):
+        table.read(before=1)
+
+
+def test_an_upsert_that_stops_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    table, write_table = BucketedTable(spark, str(tmp_path), PAIRS, ["key"]), buckets.write_table
+    table.replace(pairs(spark, {"a": 0, "b": 0}), 0, n_rows=2)
+    table.upsert(pairs(spark, {"a": 1}), 1)
+
+    def write_then_fail(*arguments, **options):
+        write_table(*arguments, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(buckets, "write_table", write_then_fail)
+        table.upsert(pairs(spark, {"b": 2}), 2)
+    assert table.batches() == [1] and dict(table.read().collect()) == {"a": 1, "b": 0}
+
+
+def test_many_runs_of_one_upsert_each_store_no_row_more_than_twice(spark, tmp_path):
+    for batch in range(12):
+        table = BucketedTable(spark, str(tmp_path), PAIRS, ["key"], n_buckets=2)
+        table.upsert(pairs(spark, {str(batch % 3): batch}), batch)
+    assert dict(table.read().collect()) == {str(batch % 3): batch for batch in range(12)}
+    assert spark.read.parquet(str(tmp_path)).count() == 2 * 3

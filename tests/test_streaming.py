@@ -10,23 +10,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import START, assert_same_rows, awkward_payments, deliver, payment, records, write_rows
+from tests.support import START, assert_same_rows, awkward_payments, deliver, frame, payment, records, write_rows
 from tillwatch.features.definitions import HistoryLimits
-from tillwatch.features.store import StateTables
 from tillwatch.functions.rules import Rules
 from tillwatch.jobs.feed import start_event_table
 from tillwatch.jobs.offline_table import build_offline_table, table_path
 from tillwatch.jobs.serving import serve_requests, warm_state
 from tillwatch.jobs.training import train_model
 from tillwatch.model.boosting import Boosting, with_score
-from tillwatch.schema import FEED_SCHEMA, LATENCY_LOG_SCHEMA, REQUEST_SCHEMA
-from tillwatch.sources.batches import BatchTable, KeyedTable
+from tillwatch.schema import FEED_SCHEMA, LATENCY_LOG_SCHEMA, REQUEST_SCHEMA, TXN_SCHEMA
 from tillwatch.sources.tables import SchemaMismatch
-from tillwatch.streaming import features, feed, forgetting, replay, serving, totals
-from tillwatch.streaming.arrivals import read_progress
+from tillwatch.streaming import features, feed, replay, serving, totals
+from tillwatch.streaming.arrivals import payment_step, read_progress
+from tillwatch.streaming.progress import batch_reports
 from tillwatch.streaming.runner import Pace, query_checkpoint, read_stream, run_batches
 
-FILE_BY_FILE = Pace(files_per_batch=1)
+FILE_BY_FILE = Pace(files_per_batch=1, partitions=3)
 ROWS = awkward_payments(450)
 
 
@@ -41,25 +40,6 @@ def places(tmp_path) -> tuple[str, str, Pace]:
     return str(tmp_path / "output"), str(tmp_path / "checkpoint"), FILE_BY_FILE
 
 
-@pytest.fixture
-def through_a_stop(monkeypatch):
-    """Run a stream that fails after writing its second batch but before committing it, then run it again."""
-    write = BatchTable.write
-
-    def write_then_fail(table, rows, batch, *options):
-        write(table, rows, batch, *options)
-        if batch == 1 and not table.path.endswith(("waiting", "too_late", "quarantine")):
-            raise InterruptedError
-
-    def run(start_stream):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-            patch.setattr(BatchTable, "write", write_then_fail)
-            start_stream()
-        return start_stream()
-
-    return run
-
-
 def deliver_with_copies(source, rows=ROWS) -> None:
     """Three files, each with copies of its own and of earlier rows."""
     for start in range(0, len(rows), 150):
@@ -81,7 +61,23 @@ def test_offline_table(spark, source, places, through_a_stop):
         features.stream_offline_table(spark, str(source), *places, HistoryLimits(per_user=16))
 
 
-def test_a_user_with_more_rows_in_a_batch_than_any_history_holds(spark, source, places, tiny_slices):
+def test_the_ledger_observes_its_figures_in_the_one_pass_that_fills_the_quarantine(spark, places):
+    rows_read, (output, checkpoint, _) = spark.sparkContext.accumulator(0), places
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    batches = [[*ROWS[:50], ROWS[0], payment(10**15, math.nan)], [], ROWS[45:60]]
+    for number, rows in enumerate(batches):
+        payment_step(spark, output, checkpoint, frame(spark, rows).mapInArrow(counted, TXN_SCHEMA), number)
+    reports = [read_progress(spark, output, number) for number in range(3)]
+    figures = [(seen.rows_read, seen.rows_rejected, seen.rows_behind, seen.events_so_far) for seen in reports]
+    assert figures == [(52, 1, 0, 50), (0, 0, 0, 50), (15, 0, 5, 60)] and rows_read.value == 67
+
+
+def test_a_user_with_more_rows_in_a_batch_than_any_history_holds(spark, source, places):
     rows = [payment(-99, START, user_id=0, amount=5e6), *awkward_payments(900, seed=1, users=2, merchants=1)]
     deliver(source, rows[:700][::-1])
     deliver(source, rows[600:])
@@ -156,24 +152,16 @@ def test_idle_entities_are_forgotten_by_the_streams_clock(spark, source, places,
     for start in range(0, len(rows), 120):
         deliver(source, rows[start : start + 120] + rows[:start:9])
     limit_sec, limits = 3600, HistoryLimits(per_user=5)
-    table = through_a_stop(lambda: forgetting.stream_forgetting(spark, str(source), *places, limit_sec, limits))
-
-    users, merchants, expected = {}, {}, []
-    for row, clock in zip(rows, accumulate((row["ts"] for row in rows), max)):
-        for held in (users, merchants):
-            for key in [key for key, own in held.items() if clock - max(seen["ts"] for seen in own) > limit_sec]:
-                del held[key]
-        pasts = users.setdefault(row["user_id"], []), merchants.setdefault(row["merchant_id"], [])
-        expected.append(brute_force.features_of(row, *pasts, depths=(5, 128)))
-        for past in pasts:
-            past.append(row)
+    table = through_a_stop(lambda: features.stream_forgetting(spark, str(source), *places, limit_sec, limits))
+    expected = [brute_force.features_of(*met, depths=(5, 128)) for met in brute_force.remembered_pasts(rows, limit_sec)]
     assert_same_rows(table, expected)
 
-    tracked = json.loads((source.parent / "output/tracked/3.json").read_text())
-    assert tracked == {"batch": 3, "user": len(users), "merchant": len(merchants)} and 77 not in users
-    assert StateTables(spark, f"{places[1]}/state").read().count() == len(users) + len(merchants)
+    active = [row for row in rows if max(seen["ts"] for seen in rows) - row["ts"] <= limit_sec]
+    users, merchants = ({row[name] for row in active} for name in ("user_id", "merchant_id"))
+    tracked = max(batch_reports(spark, places[0]).collect()).tracked
+    assert tracked == {"gate": 1, "user": len(users), "merchant": len(merchants)} and 77 not in users
     with pytest.raises(ValueError, match="cannot be resumed"):
-        forgetting.stream_forgetting(spark, str(source), *places, limits=limits)
+        features.stream_forgetting(spark, str(source), *places, limits=limits)
 
 
 def test_alerts_are_raised_once_across_a_stop(spark, source, places, through_a_stop):
@@ -233,6 +221,8 @@ def test_online_scores_equal_offline_scores(spark, source, places, trained, thro
     deliver(source, ROWS[190:])
     online = through_a_stop(lambda: features.stream_scores(spark, str(source), trained.model_path, *places))
     assert_same_rows(online, records(with_score(trained.table, trained.model)), tolerance=0)
+    scored = source.parent / "output" / "scored"
+    assert (scored / "_spark_metadata").exists() and not list(scored.rglob("_COMPLETE"))
 
 
 def test_the_serving_stream_answers_like_the_batch_job_and_times_whole_triggers(
@@ -300,8 +290,8 @@ def test_latency_budget_revises_hours_in_any_order(spark, source, places, throug
     assert_same_rows(hours, [dict(zip(names, row)) for row in expected])
 
 
-def test_a_stream_keeps_its_early_hours_through_a_compaction(spark, source, places):
-    n_batches = KeyedTable.fan_in + 2
+def test_a_stream_keeps_its_early_hours_through_many_upserts(spark, source, places):
+    n_batches = 6
     calls = [{"call_id": no, "ts": 1200.0 * no, "feat_ms": 1.0, "score_ms": 1.0} for no in range(n_batches)]
     for call in calls:
         deliver(source, [calls[0], call], LATENCY_LOG_SCHEMA)

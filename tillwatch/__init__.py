@@ -1,7 +1,14 @@
 """Point-in-time card-fraud features, models and evaluation on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from tillwatch.schema import FEATURE_NAMES, SEED
 
 __version__ = "0.1.0"
 
 __all__ = ["FEATURE_NAMES", "SEED", "__version__"]
+
+# Tasks carry their code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.features.definitions import DEFAULT_LIMITS, HistoryLimits, named
+from tillwatch.features.definitions import named
 from tillwatch.features.state import TIME_ORDER
 from tillwatch.features.vector import featurize
 from tillwatch.functions.arithmetic import ratio
@@ -20,15 +20,9 @@ from tillwatch.runtime import materialize
 EPISODE_GAP_SEC = 5 * MINUTE
 
 
-def flagged(
-    payments: DataFrame,
-    keep: Sequence[str] = ("event_id",),
-    rules: Rules = DEFAULT_RULES,
-    state: DataFrame | None = None,
-    limits: HistoryLimits = DEFAULT_LIMITS,
-) -> DataFrame:
+def flagged(payments: DataFrame, keep: Sequence[str] = ("event_id",), rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The columns in `keep` and one flag per pattern, judged on unrounded features."""
-    features = featurize(payments, named(*RULE_FEATURES), keep=keep, state=state, limits=limits)
+    features = featurize(payments, named(*RULE_FEATURES), keep=keep)
     return features.withColumns(rules.flags()).select(*keep, *PATTERNS)
 
 

@@ -1,5 +1,7 @@
 """Calendar values of a time in Unix seconds. All are UTC, whatever the session's time zone."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,8 @@ def watermark_time(ts: str = "ts") -> Column:
     """
     seconds = F.least(F.greatest(F.floor(ts), F.lit(1 - _WATERMARK_SHIFT)), F.lit(_WATERMARK_SHIFT))
     return F.timestamp_seconds(seconds + _WATERMARK_SHIFT)
+
+
+def watermark_ms_after(ts: float) -> int:
+    """The first value of a watermark on `watermark_time`, in milliseconds, that only times after `ts` lead to."""
+    return 1000 * (math.floor(min(max(ts, 1 - _WATERMARK_SHIFT), _WATERMARK_SHIFT)) + 1 + _WATERMARK_SHIFT)

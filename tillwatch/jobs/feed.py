@@ -8,7 +8,7 @@ any point without counting an event twice.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.features.definitions import DEFAULT_LIMITS, HistoryLimits
-from tillwatch.features.state import ARRIVAL_ORDER
+from tillwatch.features.state import ARRIVAL_ORDER, fold_state
 from tillwatch.features.store import StateTables
 from tillwatch.features.vector import LABELLED, featurize, offline_rows
 from tillwatch.jobs.offline_table import read_offline_table
@@ -21,6 +21,8 @@ from tillwatch.sources.batches import BatchTable
 from tillwatch.sources.payments import accepted, read_transactions
 from tillwatch.sources.tables import write_table
 
+_BATCH_ORDER = ("batch", *ARRIVAL_ORDER)
+
 
 def event_table(spark: SparkSession, path: str) -> BatchTable:
     """The event table, which must have been started."""
@@ -64,11 +66,14 @@ def refresh_state(spark: SparkSession, events: str, state: str, limits: HistoryL
 
     State that was saved under other history limits is refused.
     """
-    table, tables = event_table(spark, events), StateTables.saved(spark, state, limits)
-    pending = [batch for batch in table.batches() if batch > tables.batches()[-1]]
+    table = event_table(spark, events)
+    return _advance_through(table.batches()[-1], table, StateTables.saved(spark, state, limits))
+
+
+def _advance_through(last_batch: int, events: BatchTable, state: StateTables) -> list[int]:
+    pending = list(range(state.batches()[-1] + 1, last_batch + 1))
     for batch in pending:
-        arrivals = table.read([batch])
-        tables.advance(arrivals, batch, tables.read_for(arrivals, arrivals.count(), before=batch))
+        state.advance(events.read([batch]), batch)
     return pending
 
 
@@ -77,15 +82,19 @@ def extend_offline_table(
 ) -> list[int]:
     """Append the features of the event batches that the offline table lacks, and return those batches.
 
-    Histories come from the saved state, which is brought up to date too, and from the new events alone.
+    Histories come from the saved state, which is brought up to date too, and from the new events alone. Only if
+    `refresh_state` has taken the state more than one batch past the table are they folded from the event table again.
     """
-    refresh_state(spark, events, state, limits)
-    source, tables = event_table(spark, events), StateTables.saved(spark, state)
+    source, tables = event_table(spark, events), StateTables.saved(spark, state, limits)
     receipts = {batch: f"{table}/_appended/{batch}.json" for batch in source.batches() if batch > 0}
     pending = [batch for batch, receipt in receipts.items() if not files.exists(spark, receipt)]
     for batch in pending:
         arrivals = source.read([batch])
-        past = tables.read_for(arrivals, arrivals.count(), before=batch)
+        _advance_through(batch, source, tables)
+        if batch - 1 in tables.batches():
+            past = tables.read_for(arrivals, arrivals.count(), before=batch)
+        else:
+            past = materialize(fold_state(source.read_numbered(range(batch)), order=_BATCH_ORDER, limits=limits))
         rows = materialize(offline_rows(featurize(arrivals, keep=LABELLED, state=past, limits=limits)))
         # A run that stopped before its receipt may have appended some of these rows already.
         write_table(not_yet_in(rows, read_offline_table(spark, table)), table, mode="append")

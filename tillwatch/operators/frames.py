@@ -7,14 +7,12 @@ sorted batches, and carries `depth` rows from one batch to the next.
 """
 
 import math
-import sys
 from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
 # Flags of a row: it enters the history of later rows; it is returned; it is the first of its group.
 REMEMBERED = "_remembered"
@@ -102,7 +100,3 @@ def _aggregate(aggregate: str, values: np.ndarray, inside: np.ndarray) -> np.nda
     stand_in = np.take_along_axis(values, inside.argmax(axis=0)[None], axis=0)
     ordered = np.sort(np.where(inside, values, stand_in), axis=0)
     return (ordered[1:] != ordered[:-1]).sum(axis=0, dtype=np.int32) + inside.any(axis=0)
-
-
-# Tasks carry this code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

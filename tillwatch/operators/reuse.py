@@ -11,12 +11,10 @@ arrivals, which bounds both the groups and the grid.
 """
 
 import math
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,7 +83,3 @@ def earlier_and_greater(values: np.ndarray) -> np.ndarray:
         at_most = np.searchsorted(np.sort(banded[~in_second_half]), banded[in_second_half], side="right")
         counts[in_second_half] += ((pairs[in_second_half] + 1) << bit) - at_most
     return counts
-
-
-# Tasks carry this code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

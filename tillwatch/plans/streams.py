@@ -5,20 +5,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.feed import start_event_table
-from tillwatch.plans.inputs import FEED, LATENCY_LOG, REQUESTS, TRANSACTIONS, path_of, transactions
+from tillwatch.plans.inputs import FEED, LATENCY_LOG, REQUESTS, SCORE_LOG, TRANSACTIONS, path_of, transactions
 from tillwatch.plans.prerequisites import ready_to_serve, trained, warmed
 from tillwatch.runtime import new_folder, run_together
-from tillwatch.sources.batches import KeyedTable
 from tillwatch.sources.feed import read_feed
-from tillwatch.sources.logs import read_latency_log
+from tillwatch.sources.logs import read_latency_log, read_score_log
 from tillwatch.sources.payments import read_requests
-from tillwatch.streaming import features, feed, forgetting, serving, totals
+from tillwatch.streaming import features, feed, serving, totals
+from tillwatch.streaming.budget_alerts import stream_budget_alerts
 from tillwatch.streaming.replay import MIN_BATCHES, replay
 from tillwatch.streaming.runner import Pace
 
-# Enough batches for the state to be merged, which is when forgotten entities leave it, and to be read afterwards.
-_MERGING_BATCHES = KeyedTable.fan_in + 1
-
 
 class Rehearsal(NamedTuple):
     """The folders and the pace of one replay, in the order in which the streaming jobs take them."""
@@ -40,14 +37,14 @@ def offline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.stream_offline_table(spark, *_rehearse(transactions(spark, data_dir)))
 
 
-def offline_table_in_short_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offline table again, from so many batches that keys are looked up in merged versions of the state."""
-    return features.stream_offline_table(spark, *_rehearse(transactions(spark, data_dir), min_batches=_MERGING_BATCHES))
+def keyed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's user, merchant and unrounded features, as the two keyed state operators give them."""
+    return features.stream_features(spark, *_rehearse(transactions(spark, data_dir)))
 
 
 def forgetting_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features from state that drops the users and merchants that have idled for three days."""
-    return forgetting.stream_forgetting(spark, *_rehearse(transactions(spark, data_dir), min_batches=_MERGING_BATCHES))
+    return features.stream_forgetting(spark, *_rehearse(transactions(spark, data_dir)))
 
 
 def scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +126,8 @@ def tracked_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and merchants that have not idled for three days when the stream ends."""
     rehearsal = _rehearse(transactions(spark, data_dir))
     return totals.stream_tracked_entities(spark, rehearsal.source, rehearsal.checkpoint, rehearsal.pace)
+
+
+def budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores that reach the threshold which their model's previous day sets for the review budget."""
+    return stream_budget_alerts(spark, *_rehearse(read_score_log(spark, path_of(data_dir, SCORE_LOG))))

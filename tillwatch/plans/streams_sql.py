@@ -9,7 +9,7 @@ from tillwatch.plans.state_sql import STORED_AND_FED, final_state
 
 OFFLINE_TABLE = features_sql.OFFLINE_TABLE
 
-OFFLINE_TABLE_IN_SHORT_BATCHES = features_sql.OFFLINE_TABLE
+KEYED_FEATURES = f"SELECT event_id, ts, {FEATURE_COLUMNS}, user_id, merchant_id FROM {features_sql.FEATURED_EVENTS}"
 
 _CLOCKED_VISITS = f"""(
     SELECT *, max(ts) OVER (ORDER BY event_id)
@@ -51,3 +51,18 @@ TRACKED_ENTITIES = f"""
 SELECT entity, entity_id, max(ts) AS latest_ts, max(max(ts)) OVER () - max(ts) AS idle_sec
 FROM {ENTITY_EVENTS} GROUP BY entity, entity_id
 QUALIFY idle_sec <= 259200"""
+
+BUDGET_ALERTS = f"""
+WITH dated AS (
+    SELECT *, max({EVENT_DAY}) OVER (PARTITION BY model_name ORDER BY event_id) AS review_day
+    FROM (SELECT DISTINCT * FROM score_log WHERE isfinite(ts) AND isfinite(score) AND score BETWEEN 0 AND 1)),
+days AS (
+    SELECT model_name, review_day, greatest(1, count(*) // 1000) AS k, list(score ORDER BY score DESC)[k] AS bar
+    FROM dated GROUP BY model_name, review_day),
+bars AS (
+    SELECT model_name, review_day, lag(bar) OVER by_day AS alert_threshold, lag(k) OVER by_day AS alert_k
+    FROM days WINDOW by_day AS (PARTITION BY model_name ORDER BY review_day))
+SELECT model_name, event_id, review_day, score, alert_threshold, alert_k,
+       row_number() OVER (PARTITION BY model_name, review_day ORDER BY event_id) AS alert_no,
+       alert_no <= alert_k AS in_budget
+FROM dated JOIN bars USING (model_name, review_day) WHERE score >= alert_threshold"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     ByteType,
     DataType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 BYTE = ByteType()
 DATE = DateType()

@@ -5,24 +5,17 @@ again replaces it, so a job that stopped halfway can simply be run again.
 """
 
 import re
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import rows_at
 from tillwatch.schema import LONG, layout
 from tillwatch.sources import files
 from tillwatch.sources.tables import summary_table, write_table
 
-# What a keyed table holds before its batch 0, if anything.
-SEED_BATCH = -1
-
 _COMPLETE = "_COMPLETE"
-# Pages are the least that a lookup reads, so those of a keyed table are short.
-_SHORT_PAGES = {"parquet.page.row.count.limit": "200"}
 
 
 @dataclass(frozen=True)
@@ -32,29 +25,16 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: Sequence[str] = ()
-    _written: set[int] = field(default_factory=set, init=False, repr=False)
 
-    def write(self, rows: DataFrame, batch: int, options: Mapping[str, str] | None = None) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the content of one batch. Columns of the table that they lack are null."""
-        write_table(rows.to(self.schema), self._folder(batch), partition_by=self.partition_by, options=options)
+        write_table(rows.to(self.schema), self._folder(batch))
         files.write_note(self.spark, f"{self._folder(batch)}/{_COMPLETE}", {"batch": batch})
-        self._written.add(batch)
-
-    def expire(self, keep: Collection[int]) -> None:
-        """Remove the batches that this object wrote, except `keep`. What earlier runs wrote is left alone."""
-        for batch in self._written - set(keep):
-            files.remove(self.spark, self._folder(batch))
-            self._written.remove(batch)
-
-    def has(self, batch: int) -> bool:
-        """Whether a batch is complete."""
-        return files.exists(self.spark, f"{self._folder(batch)}/{_COMPLETE}")
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = files.matching(self.spark, f"{self.path}/batch=*/{_COMPLETE}")
-        return sorted(int(re.findall(r"batch=(-?\d+)", marker)[-1]) for marker in markers)
+        markers = files.matching(self.spark, f"{self._folder('*')}/{_COMPLETE}")
+        return sorted(int(re.findall(r"batch=(\d+)", marker)[-1]) for marker in markers)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
@@ -68,65 +48,9 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches)).to(schema)
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, changed by upserts in consecutive batches.
-
-    A batch holds its changed rows, sorted by key. Every `fan_in`-th also takes in the batches since the previous
-    such, every `fan_in ** 2`-th those since the previous such, and so on. Readers thus open, and a row is rewritten,
-    a number of times that grows with the logarithm of the batches. The seed is never rewritten.
-    """
-
-    changes: BatchTable
-    keys: Sequence[str]
-    fan_in: int = 4
+    def stream(self) -> DataFrame:
+        """All rows as a stream, which brings those that are there already in its first batch."""
+        return self.spark.readStream.schema(self.schema).parquet(self._folder("*"))
 
-    def upsert(self, changed: DataFrame, batch: int, keep: Column | None = None) -> None:
-        """Insert or replace the rows of `changed`, as of `batch`.
-
-        Rows that fail `keep` are dropped from what this batch writes. It must then fail for their older versions too.
-        """
-        rows = changed.to(self.changes.schema)
-        if absorbed := [live for live in self._upserts_through(batch - 1) if live > batch - self._span(batch)]:
-            rows = self._newest(self.changes.read_numbered(absorbed).union(rows.withColumn("batch", F.lit(batch))))
-        rows = rows if keep is None else rows.where(keep)
-        self.changes.write(rows.sortWithinPartitions(*self.changes.partition_by, *self.keys), batch, _SHORT_PAGES)
-
-    def expire(self, batch: int) -> None:
-        """After `batch`, remove what this run wrote that none of the last `fan_in` versions needs."""
-        needed = [live for back in range(self.fan_in) for live in self._upserts_through(batch - back)]
-        self.changes.expire([SEED_BATCH, *needed])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were `before` a batch."""
-        batches = self._live_batches(before)
-        return self._newest(self.changes.read_numbered(batches)) if len(batches) > 1 else self.changes.read(batches)
-
-    def look_up(self, keys: DataFrame, max_keys: int, before: int | None = None) -> DataFrame:
-        """`read` for at most `max_keys` keys. A few of them cost the same however large the table is."""
-        batches = self._live_batches(before)
-        versions = self.changes.read_numbered(batches)
-        found = rows_at(versions, keys.select(*self.keys), max_keys) if batches else versions
-        return self._newest(found) if len(batches) > 1 else found.to(self.changes.schema)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").to(self.changes.schema)
-
-    def _span(self, batch: int) -> int:
-        """How many batches' changes the folder of `batch` holds."""
-        span = 1
-        while batch != SEED_BATCH and (batch + 1) % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        return span
-
-    def _upserts_through(self, last: int) -> list[int]:
-        return [*self._upserts_through(last - self._span(last)), last] if last > SEED_BATCH else []
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        last = max(self.changes.batches(), default=SEED_BATCH) if before is None else before - 1
-        return ([SEED_BATCH] if self.changes.has(SEED_BATCH) else []) + self._upserts_through(last)
+    def _folder(self, batch: int | str) -> str:
+        return f"{self.path}/batch={batch}"

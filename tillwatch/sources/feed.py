@@ -1,5 +1,6 @@
 """The raw message feed: strict JSON parsing, and the choice of one message per event."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -33,10 +34,10 @@ def _number(value: Column) -> Column:
     return F.to_json(value).try_cast("double")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each message with its nine typed fields, `payload_bytes`, and the `reason` why it is invalid, if any.
 
-    Only invalid messages keep their `payload`.
+    Only invalid messages keep their `payload`. `keep` names further columns to carry along.
 
     Spark's parser stops at the end of the first JSON value and ignores the rest. So the payload is put
     into an array, followed by a seal made of its own hash: the seal comes out as the second of two
@@ -62,6 +63,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).select(
         "message_id",
         "shard",
+        *keep,
         *[name for name in TXN_SCHEMA.names if name != "is_fraud"],
         F.when(is_labelled(), F.col("is_fraud")).cast("int").alias("is_fraud"),
         "reason",

@@ -47,6 +47,14 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+def read_note_if_whole(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """`read_note`, or None if the note is missing or its writer stopped halfway."""
+    try:
+        return read_note(spark, path) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run made."""
     system, location = _locate(spark, path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.validity import is_timed_call, is_usable_score
+from tillwatch.functions.validity import is_finite, is_timed_call, is_usable_score
 from tillwatch.schema import LATENCY_LOG_SCHEMA, SCORE_LOG_SCHEMA
 from tillwatch.sources.tables import read_table
 
@@ -20,6 +20,11 @@ def usable_scores(score_log: DataFrame) -> DataFrame:
     return score_log.where(is_usable_score())
 
 
+def timed_scores(score_log: DataFrame) -> DataFrame:
+    """The rows with a time whose score is a probability, labelled or not, copies included."""
+    return score_log.where(is_finite("ts") & F.col("score").between(0, 1))
+
+
 def read_latency_log(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a latency log."""
     return read_table(spark, path, LATENCY_LOG_SCHEMA)

@@ -1,4 +1,4 @@
-"""Turning a stream of raw payments into batches of new, valid events.
+"""The ledger of a stream of raw payments: which rows are new and valid events, and what became of the others.
 
 Payments come in the order of `event_id`, and only copies come later. So a row is new exactly if its id
 exceeds all ids of earlier batches, and one number replaces a set of ids that would grow for ever. Rows
@@ -9,24 +9,39 @@ that breaks the order shows up.
 import logging
 import time
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.runtime import cached, run_together
+from tillwatch.runtime import cached
 from tillwatch.schema import LONG, STRING, TXN_SCHEMA, layout
 from tillwatch.sources import files
 from tillwatch.sources.batches import BatchTable
 from tillwatch.sources.payments import verdicts
-from tillwatch.streaming.runner import BatchNotes, Pace, read_stream, run_batches
+from tillwatch.streaming.runner import BatchNotes
 
 logger = logging.getLogger(__name__)
 
+# The name of the query that keeps the ledger beside a job's main query.
+LEDGER = "ledger"
+
 QUARANTINE_SCHEMA = layout(TXN_SCHEMA, status=STRING, bad_column=STRING, n_copies=LONG)
 
+_FIGURES = (
+    "sum(n_copies) AS read",
+    "sum(if(status NOT IN ('ok', 'repeat'), n_copies, 0)) AS rejected",
+    "sum(if(status = 'repeat', n_copies, 0)) AS behind",
+    "count_if(status = 'ok') AS events",
+    "count_if(status = 'ok' AND is_fraud = 1) AS frauds",
+    "max(if(status = 'ok', event_id, null)) AS last_id",
+    "max(if(status = 'ok', ts, null)) AS clock",
+)
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -60,6 +75,9 @@ class Arrivals(NamedTuple):
         return self.after.batch
 
 
+Handler = Callable[[Arrivals], None]
+
+
 def read_progress(spark: SparkSession, output: str, batch: int) -> Progress:
     """The progress that was reported after a batch."""
     return Progress(**files.read_note(spark, f"{output}/progress/{batch}.json"))
@@ -72,46 +90,33 @@ def judge(rows: DataFrame, last_event_id: Column) -> DataFrame:
 
 
 def payment_step(
-    spark: SparkSession, output: str, checkpoint: str, rows: DataFrame, batch: int, handle: Callable[[Arrivals], None]
+    spark: SparkSession, output: str, checkpoint: str, rows: DataFrame, batch: int, handle: Handler | None = None
 ) -> None:
-    """Pass a batch's `Arrivals` to `handle`, which must bear being given the same batch again.
+    """Append a batch's other rows than new events to `quarantine`, and report it in the log and in `progress`.
 
-    Appends the other rows to `quarantine`, and reports the batch in the log and in `progress`.
+    The figures are observed on the way into the quarantine, so both take one job. `handle` then gets the batch's
+    `Arrivals`, and must bear being given the same batch again.
     """
     started, notes = time.perf_counter(), BatchNotes(spark, f"{checkpoint}/progress", {})
-    before = Progress(**notes.read(batch - 1))
+    before, figures = Progress(**notes.read(batch - 1)), Observation()
     quarantine = BatchTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
-    with cached(judge(rows.to(TXN_SCHEMA), F.lit(before.last_event_id))) as judged:
-        after = _progress_after(judged, before)
-        run_together(
-            spark,
-            lambda: handle(Arrivals(judged.where("status = 'ok'").to(TXN_SCHEMA), before, after)),
-            lambda: quarantine.write(judged.where("status != 'ok'"), batch),
-        )
+    with (cached if handle else nullcontext)(judge(rows.to(TXN_SCHEMA), F.lit(before.last_event_id))) as judged:
+        quarantine.write(judged.observe(figures, *map(F.expr, _FIGURES)).where("status != 'ok'"), batch)
+        after = _progress_after(figures.get, before)
+        if handle:
+            handle(Arrivals(judged.where("status = 'ok'").to(TXN_SCHEMA), before, after))
     after = replace(after, events_per_sec=after.n_events / (time.perf_counter() - started))
     notes.write(batch, asdict(after))
     files.write_note(spark, f"{output}/progress/{batch}.json", asdict(after))
     logger.info("%s: %s", output, after)
 
 
-def consume_payments(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace, handle: Callable[[Arrivals], None]
-) -> None:
-    """Run `payment_step` on every batch of the source folder."""
-    step = partial(payment_step, spark, output, checkpoint, handle=handle)
-    run_batches(read_stream(spark, source, TXN_SCHEMA, pace), step, checkpoint, pace)
-
-
-def _progress_after(judged: DataFrame, before: Progress) -> Progress:
-    figures = judged.selectExpr(
-        "sum(n_copies) AS read",
-        "sum(n_copies) FILTER (WHERE status NOT IN ('ok', 'repeat')) AS rejected",
-        "sum(n_copies) FILTER (WHERE status = 'repeat') AS behind",
-        "count_if(status = 'ok') AS events",
-        "count_if(status = 'ok' AND is_fraud = 1) AS frauds",
-        "max(event_id) FILTER (WHERE status = 'ok') AS last_id",
-        "max(ts) FILTER (WHERE status = 'ok') AS clock",
-    ).first()
+def ledger(payments: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
+    """The query that runs `payment_step` on every batch of a stream of raw payments."""
+    return payments.writeStream.foreachBatch(partial(payment_step, payments.sparkSession, output, checkpoint))
+
+
+def _progress_after(figures: dict[str, Any], before: Progress) -> Progress:
     return Progress(
         batch=before.batch + 1,
         rows_read=figures["read"] or 0,

@@ -1,59 +1,76 @@
-"""Featurizing, scoring and alerting on the transaction stream, in arrival order or in event time."""
+"""Featurizing, scoring and alerting on the transaction stream, in arrival order or in event time.
 
-from collections.abc import Callable, Sequence
+Besides its table, each job writes the ledger's `quarantine` and `progress`, and Spark's own figures under `batches`.
+"""
+
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillwatch.evaluation.rules import flagged
-from tillwatch.features.definitions import DEFAULT_LIMITS, ENTITIES, USER, HistoryLimits
-from tillwatch.features.state import TIME_ORDER
+from tillwatch.features.definitions import DEFAULT_LIMITS, FEATURES, Feature, HistoryLimits, named
+from tillwatch.features.retention import IDLE_LIMIT_SEC
 from tillwatch.features.store import StateTables
-from tillwatch.features.vector import LABELLED, featurize, offline_rows
+from tillwatch.features.vector import offline_rows
 from tillwatch.functions.clock import MINUTE
-from tillwatch.functions.rules import DEFAULT_RULES, Rules, flag_count, matched_patterns
+from tillwatch.functions.rules import DEFAULT_RULES, RULE_FEATURES, Rules, flag_count, matched_patterns
 from tillwatch.model.boosting import with_score
 from tillwatch.model.registry import load_model
 from tillwatch.monitoring.traffic import with_lateness
-from tillwatch.runtime import cached, run_together
-from tillwatch.schema import DOUBLE, FEATURE_SCHEMA, FLOAT, LONG, OFFLINE_SCHEMA, STRING, TXN_SCHEMA, layout
+from tillwatch.schema import DOUBLE, FEATURE_SCHEMA, LONG, STRING, TXN_SCHEMA, layout
 from tillwatch.sources.batches import BatchTable
-from tillwatch.streaming.arrivals import Arrivals, consume_payments, payment_step
-from tillwatch.streaming.live_state import step_state
+from tillwatch.sources.buckets import DEFAULT_BUCKETS
+from tillwatch.sources.payments import accepted
+from tillwatch.streaming.arrivals import Arrivals, ledger, payment_step
+from tillwatch.streaming.live import InputEnd, live_features, live_features_in_event_time
 from tillwatch.streaming.runner import DRAIN, Pace, pin_settings, read_stream, run_batches
-from tillwatch.streaming.waiting import WaitingRoom
 
 MAX_LATENESS_SEC = 10 * MINUTE
 
-SCORED_SCHEMA = layout(OFFLINE_SCHEMA, score=FLOAT)
 ALERT_SCHEMA = layout(
     event_id=LONG, ts=DOUBLE, user_id=LONG, merchant_id=LONG, amount=DOUBLE, patterns=ArrayType(STRING)
 )
 
 
 def _append_in_arrival_order(
-    table: BatchTable,
-    rows_of: Callable[[DataFrame, DataFrame], DataFrame],
+    spark: SparkSession,
     source: str,
     output: str,
     checkpoint: str,
     pace: Pace,
     limits: HistoryLimits,
-    entities: Sequence[str] = ENTITIES,
+    table: str,
+    rows_of: Callable[[DataFrame], DataFrame],
+    features: Mapping[str, Feature] = FEATURES,
+    idle_limit_sec: float | None = None,
 ) -> DataFrame:
-    """Append `rows_of(events, state before them)` to the table for each batch, and return the table."""
-    spark = table.spark
-    state = StateTables(spark, f"{checkpoint}/state", entities, limits)
+    """Append `rows_of(new events with their features)` to the table, and return it."""
+    payments = read_stream(spark, source, TXN_SCHEMA, pace)
+    pin_settings(spark, checkpoint, idle_limit_sec=idle_limit_sec, **asdict(limits))
+    live = live_features(accepted(payments), pace.n_slices(spark), features, limits, idle_limit_sec)
+    return live.transform(rows_of).append_to(table, output, checkpoint, pace, ledger(payments, output, checkpoint))
 
-    def handle(arrivals: Arrivals) -> None:
-        events, n_events, batch = arrivals.events, arrivals.after.n_events, arrivals.batch
-        step_state(state, batch, events, n_events, lambda past: table.write(rows_of(events, past), batch))
 
-    pin_settings(spark, checkpoint, **asdict(limits))
-    consume_payments(spark, source, output, checkpoint, pace, handle)
-    return table.read()
+def _vectors(featured: DataFrame) -> DataFrame:
+    return featured.to(FEATURE_SCHEMA)
+
+
+def stream_features(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = DRAIN,
+    limits: HistoryLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Append each arriving transaction's unrounded features to `features`, with the ids that they are keyed by."""
+    keyed = layout(FEATURE_SCHEMA, user_id=LONG, merchant_id=LONG)
+    return _append_in_arrival_order(
+        spark, source, output, checkpoint, pace, limits, "features", lambda featured: featured.to(keyed)
+    )
 
 
 def stream_offline_table(
@@ -65,12 +82,27 @@ def stream_offline_table(
     limits: HistoryLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Append each arriving transaction's row of the offline table to `features`."""
+    return _append_in_arrival_order(spark, source, output, checkpoint, pace, limits, "features", offline_rows)
 
-    def rows_of(events: DataFrame, past: DataFrame) -> DataFrame:
-        return offline_rows(featurize(events, keep=LABELLED, state=past, limits=limits))
 
-    table = BatchTable(spark, f"{output}/features", OFFLINE_SCHEMA)
-    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, limits)
+def stream_forgetting(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = DRAIN,
+    idle_limit_sec: float = IDLE_LIMIT_SEC,
+    limits: HistoryLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Append each arriving transaction's features to `features`, forgetting users and merchants that idle too long.
+
+    The clock is the greatest time of any event so far. An entity whose latest event lies more than `idle_limit_sec`
+    behind it counts as unknown from that very event on. Its timer frees its state in the next batch, which Spark runs
+    even without new input. The numbers still tracked are in the reports under `batches`.
+    """
+    return _append_in_arrival_order(
+        spark, source, output, checkpoint, pace, limits, "features", _vectors, idle_limit_sec=idle_limit_sec
+    )
 
 
 def stream_scores(
@@ -85,11 +117,10 @@ def stream_scores(
     """Append each arriving transaction's features and the saved model's score to `scored`."""
     scorer = load_model(spark, model)
 
-    def rows_of(events: DataFrame, past: DataFrame) -> DataFrame:
-        return with_score(offline_rows(featurize(events, keep=LABELLED, state=past, limits=limits)), scorer)
+    def scored(featured: DataFrame) -> DataFrame:
+        return with_score(offline_rows(featured), scorer)
 
-    table = BatchTable(spark, f"{output}/scored", SCORED_SCHEMA)
-    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, limits)
+    return _append_in_arrival_order(spark, source, output, checkpoint, pace, limits, "scored", scored)
 
 
 def stream_alerts(
@@ -103,12 +134,13 @@ def stream_alerts(
 ) -> DataFrame:
     """Append each transaction that matches an attack pattern to `alerts`, in the batch where it arrives."""
 
-    def rows_of(events: DataFrame, past: DataFrame) -> DataFrame:
-        judged = flagged(events, ALERT_SCHEMA.names[:-1], rules, past, limits)
-        return judged.where(flag_count() > 0).withColumn("patterns", matched_patterns())
+    def alerts(featured: DataFrame) -> DataFrame:
+        flagged = featured.withColumns(rules.flags()).where(flag_count() > 0)
+        return flagged.withColumn("patterns", matched_patterns()).to(ALERT_SCHEMA)
 
-    table = BatchTable(spark, f"{output}/alerts", ALERT_SCHEMA)
-    return _append_in_arrival_order(table, rows_of, source, output, checkpoint, pace, limits, entities=[USER])
+    return _append_in_arrival_order(
+        spark, source, output, checkpoint, pace, limits, "alerts", alerts, named(*RULE_FEATURES)
+    )
 
 
 def stream_state(
@@ -118,17 +150,13 @@ def stream_state(
     checkpoint: str,
     pace: Pace = DRAIN,
     limits: HistoryLimits = DEFAULT_LIMITS,
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep the serving tables in `state` current, upserting the users and merchants of each batch."""
-    state = StateTables(spark, f"{output}/state", limits=limits)
-
-    def handle(arrivals: Arrivals) -> None:
-        past = state.read_for(arrivals.events, arrivals.after.n_events, before=arrivals.batch)
-        state.advance(arrivals.events, arrivals.batch, past)
-        state.expire(arrivals.batch)
-
+    state = StateTables(spark, f"{output}/state", limits=limits, n_buckets=n_buckets)
+    step = partial(payment_step, spark, output, checkpoint, handle=lambda new: state.advance(new.events, new.batch))
     pin_settings(spark, checkpoint, **asdict(limits))
-    consume_payments(spark, source, output, checkpoint, pace, handle)
+    run_batches(read_stream(spark, source, TXN_SCHEMA, pace), step, checkpoint, pace)
     return state.read()
 
 
@@ -149,34 +177,20 @@ def stream_in_event_time(
     With `end_of_input`, the events still waiting when the source is drained are written as well. That is
     final: the checkpoint then refuses further input.
     """
-    table = BatchTable(spark, f"{output}/features", FEATURE_SCHEMA)
+    payments, end = read_stream(spark, source, TXN_SCHEMA, pace), InputEnd(spark, checkpoint)
     too_late = BatchTable(spark, f"{output}/too_late", layout(TXN_SCHEMA, lateness=DOUBLE))
-    waiting = WaitingRoom(spark, checkpoint, TXN_SCHEMA, "ts")
-    state = StateTables(spark, f"{checkpoint}/state", limits=limits)
-    is_kept = F.col("lateness") < max_lateness_sec
-
-    def rows_of(events: DataFrame, past: DataFrame) -> DataFrame:
-        return featurize(events, order=TIME_ORDER, state=past, limits=limits)
-
-    def handle(arrivals: Arrivals) -> None:
-        batch, clock = arrivals.batch, arrivals.after.clock
-        settled = None if clock is None else clock - max_lateness_sec
-        with cached(with_lateness(arrivals.events, arrivals.before.clock)) as timed:
-            ripe, _ = run_together(
-                spark,
-                lambda: waiting.pass_through(timed.where(is_kept), batch, settled, clock),
-                lambda: too_late.write(timed.where(~is_kept), batch),
-            )
-            step_state(
-                state, batch, ripe, ripe.count(), lambda past: table.write(rows_of(ripe, past), batch), order=TIME_ORDER
-            )
-
-    def step(rows: DataFrame, batch: int) -> None:
-        waiting.refuse_after_end(batch)
-        payment_step(spark, output, checkpoint, rows, batch, handle)
+
+    def set_aside(arrivals: Arrivals) -> None:
+        timed = with_lateness(arrivals.events, arrivals.before.clock)
+        too_late.write(timed.where(F.col("lateness") >= max_lateness_sec), arrivals.batch)
+
+    def account(rows: DataFrame, batch: int) -> None:
+        end.refuse_if_announced()
+        payment_step(spark, output, checkpoint, rows, batch, set_aside)
 
     pin_settings(spark, checkpoint, max_lateness_sec=max_lateness_sec, **asdict(limits))
-    run_batches(read_stream(spark, source, TXN_SCHEMA, pace), step, checkpoint, pace)
-    if end_of_input:
-        waiting.end(state, table, rows_of)
-    return table.read()
+    events = end.joined_to(accepted(payments))
+    live = live_features_in_event_time(events, pace.n_slices(spark), max_lateness_sec, limits).transform(_vectors)
+    drain = partial(live.append_to, "features", output, checkpoint, pace, payments.writeStream.foreachBatch(account))
+    table = drain()
+    return drain() if end_of_input and end.announce() else table

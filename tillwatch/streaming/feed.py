@@ -1,70 +1,65 @@
 """From raw messages to features, continuously."""
 
+from collections.abc import Iterator
 from dataclasses import asdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.features.store import StateTables
-from tillwatch.features.vector import featurize
 from tillwatch.jobs.feed import event_table
-from tillwatch.operators.joins import not_yet_in
-from tillwatch.runtime import cached, run_together
 from tillwatch.schema import DOUBLE, FEATURE_NAMES, FEED_SCHEMA, LONG, layout
-from tillwatch.sources.batches import SEED_BATCH, BatchTable, KeyedTable
-from tillwatch.sources.feed import (
-    BAD_MESSAGE_SCHEMA,
-    FEED_EVENT_SCHEMA,
-    first_deliveries,
-    invalid_messages,
-    parse_messages,
-)
-from tillwatch.streaming.live_state import step_state
-from tillwatch.streaming.runner import DRAIN, Pace, pin_settings, read_stream, run_batches
+from tillwatch.sources.feed import FEED_EVENT_SCHEMA, invalid_messages, parse_messages
+from tillwatch.streaming.live import Live, continued_features
+from tillwatch.streaming.runner import DRAIN, Pace, appending, pin_settings, read_stream
 
 FEED_FEATURE_SCHEMA = layout(event_id=LONG, message_id=LONG, ts=DOUBLE, **dict.fromkeys(FEATURE_NAMES, DOUBLE))
 
-_MESSAGE_ORDER = ("message_id",)
+_IDS_PER_GROUP = 1 << 19
+
+
+def _earliest(claims: pa.Table) -> pa.Table:
+    """For each `event_id`, its stored row if there is one, and else its first message."""
+    ordered = claims.sort_by([("event_id", "ascending"), ("message_id", "ascending")], null_placement="at_start")
+    return ordered.take(np.unique(ordered["event_id"], return_index=True)[1])
+
+
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _earliest(pa.table(batch)).to_batches()
+
+
+def _first_deliveries(messages: DataFrame, stored_ids: DataFrame, n_stored: int, n_slices: int) -> DataFrame:
+    """The events of a stream of messages that neither were stored nor came before, in slices of `message_id`.
+
+    Ids come in any order here, so all of them stay in the state of `dropDuplicates`, which the stored ones enter with
+    the first batch. That operator keeps any one row of a batch, so the earliest is chosen before it.
+    """
+    sliced = messages.repartitionByRange(n_slices, "message_id").withColumn("slice", F.spark_partition_id())
+    valid = parse_messages(sliced, keep=["slice"]).where(F.isnull("reason")).select("slice", *FEED_EVENT_SCHEMA.names)
+    schema = valid.schema.toNullable()
+    claims = valid.mapInArrow(_thinned, schema).unionByName(stored_ids, allowMissingColumns=True)
+    group = F.pmod(F.xxhash64("event_id"), F.lit(4 * n_slices + n_stored // _IDS_PER_GROUP))
+    firsts = claims.groupBy(group).applyInArrow(_earliest, schema).dropDuplicates(["event_id"])
+    return firsts.where(F.isnotnull("message_id")).repartitionById(n_slices, "slice").drop("slice")
 
 
 def stream_feed_features(
     spark: SparkSession, source: str, events: str, state: str, output: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Parse feed messages, drop repeats, and append the features of the new events to `features`.
+    """Parse feed messages, drop repeats, and append the new events with their features to `features`.
 
-    Starts from a copy of the saved `state`, which holds the events of the event table `events`; neither
-    is changed. Also appends the new events to `new_events` and invalid messages to `bad_messages`.
+    The saved `state`, which holds the events of the event table `events`, is the initial state of the user and the
+    merchant operator; neither table is changed. Invalid messages are appended to `bad_messages`.
     """
-    stored = event_table(spark, events).read()
-    table = BatchTable(spark, f"{output}/features", FEED_FEATURE_SCHEMA)
-    accepted = BatchTable(spark, f"{output}/new_events", FEED_EVENT_SCHEMA)
-    bad_messages = BatchTable(spark, f"{output}/bad_messages", BAD_MESSAGE_SCHEMA)
-    seen = KeyedTable(BatchTable(spark, f"{checkpoint}/event_ids", layout(event_id=LONG)), ["event_id"])
-    warm = StateTables.saved(spark, state)
-    live = StateTables(spark, f"{checkpoint}/state", limits=warm.limits)
+    stored, warm, n_slices = event_table(spark, events), StateTables.saved(spark, state), pace.n_slices(spark)
+    messages = read_stream(spark, source, FEED_SCHEMA, pace)
     pin_settings(spark, checkpoint, **asdict(warm.limits))
-    if not live.batches():
-        live.save(warm.read(), SEED_BATCH)
-
-    def step(messages: DataFrame, batch: int) -> None:
-        known = stored.select("event_id").union(seen.read(before=batch))
-        with cached(parse_messages(messages)) as parsed:
-            run_together(
-                spark,
-                lambda: accepted.write(not_yet_in(first_deliveries(parsed), known), batch),
-                lambda: bad_messages.write(invalid_messages(parsed), batch),
-            )
-        arrivals = accepted.read([batch])
-
-        def emit(past: DataFrame) -> None:
-            keep = ["event_id", "message_id", "ts"]
-            table.write(featurize(arrivals, keep=keep, order=_MESSAGE_ORDER, state=past, limits=live.limits), batch)
-
-        run_together(
-            spark,
-            lambda: step_state(live, batch, arrivals, arrivals.count(), emit, order=_MESSAGE_ORDER),
-            lambda: seen.upsert(arrivals, batch),
-        )
-        seen.expire(batch)
-
-    run_batches(read_stream(spark, source, FEED_SCHEMA, pace), step, checkpoint, pace)
-    return table.read()
+
+    arrivals = _first_deliveries(messages, stored.stream().select("event_id"), stored.read().count(), n_slices)
+    featured, operators = continued_features(arrivals, "message_id", n_slices, warm.read(), warm.limits)
+    ledger = appending(invalid_messages(parse_messages(messages)), f"{output}/bad_messages")
+    table = Live(featured, ["event_id", *operators]).append_to("features", output, checkpoint, pace, ledger)
+    return table.to(FEED_FEATURE_SCHEMA)

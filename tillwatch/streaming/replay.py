@@ -12,6 +12,8 @@ from tillwatch.streaming.runner import Pace
 MIN_BATCHES = 3
 ROWS_PER_FILE = 500_000
 MAX_FILES_PER_CORE = 4
+ROWS_PER_SLICE = 32_768
+MIN_ROWS_PER_PARTITION = 4096
 
 
 def replay(rows: DataFrame, order: str, folder: str, min_batches: int = MIN_BATCHES) -> Pace:
@@ -20,9 +22,9 @@ def replay(rows: DataFrame, order: str, folder: str, min_batches: int = MIN_BATC
     Returns a pace at which that takes about `min_batches` batches, or more for a large table. Copies
     of a row may be split between neighbouring batches, so that no number of them overfills one.
     """
-    spark = rows.sparkSession
-    n_files = max(min_batches, math.ceil(rows.count() / ROWS_PER_FILE))
-    files_per_batch = min(n_files // min_batches, MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    spark, n_rows = rows.sparkSession, rows.count()
+    n_files, n_cores = max(min_batches, math.ceil(n_rows / ROWS_PER_FILE)), spark.sparkContext.defaultParallelism
+    files_per_batch = min(n_files // min_batches, MAX_FILES_PER_CORE * n_cores)
     n_batches, staged = math.ceil(n_files / files_per_batch), new_folder(spark, "replay")
     (
         rows.withColumn("_copy", F.monotonically_increasing_id())
@@ -37,4 +39,5 @@ def replay(rows: DataFrame, order: str, folder: str, min_batches: int = MIN_BATC
         part = batches.where(F.col("batch") == batch).drop("batch")
         (part.repartition(files_per_batch) if files_per_batch > 1 else part.coalesce(1)).write.parquet(folder, "append")
         files.await_tick(spark, f"{staged}/_clock")
-    return Pace(files_per_batch)
+    slices, most = (max(2, math.ceil(n_rows / n_batches / size)) for size in (ROWS_PER_SLICE, MIN_ROWS_PER_PARTITION))
+    return Pace(files_per_batch, slices=slices, partitions=min(most, max(n_cores, files_per_batch)))

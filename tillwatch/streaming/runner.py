@@ -1,8 +1,8 @@
-"""Starting file streams and driving them batch by batch."""
+"""Starting file streams, giving them sinks, and running them."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,23 +11,42 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillwatch.sources import files
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import CHUNK_ROWS, read_table
 
+# A job's main query. Each of its queries has a checkpoint of its own, under its name.
+MAIN = "query"
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_WATCH_SEC = 0.2
 
 _start_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files make a batch, and how often to look for more. Without an interval a stream drains and stops."""
+    """How many files make a batch, and how often to look for more. Without an interval a stream drains and stops.
+
+    A stream with keyed state cuts each batch into `slices`, of which a task holds one. Its state is spread over
+    `partitions`, for good. Both default to the session's shuffle partitions.
+    """
 
     files_per_batch: int = 64
     interval_sec: int | None = None
+    slices: int | None = None
+    partitions: int | None = None
+
+    def n_partitions(self, spark: SparkSession) -> int:
+        """The number of partitions in this session."""
+        return self.partitions or int(spark.conf.get(_PARTITIONS))
+
+    def n_slices(self, spark: SparkSession) -> int:
+        """The number of slices in this session."""
+        return self.slices or self.n_partitions(spark)
 
 
 DRAIN = Pace()
@@ -57,9 +76,9 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, pace: Pace
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(folder)
 
 
-def query_checkpoint(checkpoint: str) -> str:
-    """Where Spark keeps its offsets and operator state inside a job's checkpoint folder."""
-    return f"{checkpoint}/query"
+def query_checkpoint(checkpoint: str, name: str = MAIN) -> str:
+    """Where Spark keeps a query's offsets and operator state inside a job's checkpoint folder."""
+    return f"{checkpoint}/{name}"
 
 
 def pin_settings(spark: SparkSession, checkpoint: str, **settings: object) -> None:
@@ -71,36 +90,44 @@ def pin_settings(spark: SparkSession, checkpoint: str, **settings: object) -> No
         raise ValueError(f"{checkpoint} was started with {pinned} and cannot be resumed with {settings}")
 
 
+def appending(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Spark's file sink on a zstd Parquet table. Its log shows readers each batch exactly once, and only whole."""
+    return rows.writeStream.format("parquet").options(path=path, compression="zstd", maxRecordsPerFile=CHUNK_ROWS)
+
+
 def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace, mode: str = "append"
 ) -> None:
     """Pass each batch and its number to `handle`. After a stop the unfinished batch is passed again."""
-    run_query(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, pace)
+    run_queries(stream.sparkSession, {MAIN: stream.writeStream.outputMode(mode).foreachBatch(handle)}, checkpoint, pace)
 
 
-def run_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
-    """Run a streaming query until it is drained, stopped or fails."""
-    if pace.interval_sec is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{pace.interval_sec} seconds")
-    with _state_off_heap(spark):
-        query = writer.option("checkpointLocation", query_checkpoint(checkpoint)).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def run_queries(spark: SparkSession, writers: Mapping[str, DataStreamWriter], checkpoint: str, pace: Pace) -> None:
+    """Run a job's named queries side by side until they are drained or stopped. If one fails, all stop."""
+    trigger = {"availableNow": True} if pace.interval_sec is None else {"processingTime": f"{pace.interval_sec} seconds"}
+    with ExitStack() as started:
+        running = []
+        with _stream_settings(spark, pace):
+            for name, writer in writers.items():
+                running.append(writer.trigger(**trigger).start(checkpointLocation=query_checkpoint(checkpoint, name)))
+                started.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_WATCH_SEC)]
 
 
 @contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block get those of `_STATE_DEFAULTS` that the session has not set itself."""
+def _stream_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """Queries started in this block get the pace's partitions, and the `_STATE_DEFAULTS` that the session lacks."""
     with _start_lock:
-        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_DEFAULTS[name])
+        own = {name: spark.conf.get(name, None) for name in (*_STATE_DEFAULTS, _PARTITIONS)}
+        wanted = {name: own[name] or value for name, value in _STATE_DEFAULTS.items()}
+        for name, value in (wanted | {_PARTITIONS: pace.n_partitions(spark)}).items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in own.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

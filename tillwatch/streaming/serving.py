@@ -4,17 +4,17 @@ import time
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.features.definitions import DEFAULT_LIMITS, HistoryLimits
 from tillwatch.features.store import StateTables
-from tillwatch.features.vector import interleave, lookup_as_of
+from tillwatch.features.vector import interleave
 from tillwatch.functions.arithmetic import ratio
 from tillwatch.jobs.serving import frozen_features, scored
 from tillwatch.model.registry import load_model
 from tillwatch.monitoring.latency import stage_percentiles
-from tillwatch.runtime import cached, run_together
+from tillwatch.runtime import cached
 from tillwatch.schema import (
     DOUBLE,
     FEATURE_SCHEMA,
@@ -27,10 +27,10 @@ from tillwatch.schema import (
     layout,
 )
 from tillwatch.sources.batches import BatchTable
+from tillwatch.sources.payments import accepted
 from tillwatch.streaming.arrivals import QUARANTINE_SCHEMA, Arrivals, highest, judge, payment_step
-from tillwatch.streaming.live_state import step_state
+from tillwatch.streaming.live import InputEnd, live_lookups
 from tillwatch.streaming.runner import DRAIN, BatchNotes, Pace, pin_settings, read_stream, run_batches
-from tillwatch.streaming.waiting import WaitingRoom
 
 # A replay that is to give percentiles of delay takes at least so many batches.
 TIMED_BATCHES = 8
@@ -57,44 +57,27 @@ def stream_lookups(
     waiting when both sources are drained are answered as well. That is final: the checkpoint then refuses
     further input.
     """
-    answers = BatchTable(spark, f"{output}/answers", FEATURE_SCHEMA)
+    asked = read_stream(spark, requests, REQUEST_SCHEMA, Pace(request_files_per_batch or pace.files_per_batch))
+    payments, end = interleave(read_stream(spark, transactions, TXN_SCHEMA, pace), asked), InputEnd(spark, checkpoint)
     quarantine = BatchTable(spark, f"{output}/quarantine", layout(QUARANTINE_SCHEMA, is_transaction=INT))
-    waiting = WaitingRoom(spark, checkpoint, layout(TXN_SCHEMA, is_transaction=INT), "event_id")
-    state = StateTables(spark, f"{checkpoint}/state", limits=limits)
     is_new, is_transaction = F.col("status") == "ok", F.col("is_transaction") == 1
     kinds = {"transactions": is_transaction, "requests": ~is_transaction}
+    last_ids = [F.max(F.when(is_new & is_kind, F.col("event_id"))).alias(kind) for kind, is_kind in kinds.items()]
     noted_marks = BatchNotes(spark, f"{checkpoint}/marks", dict.fromkeys(kinds))
 
-    def rows_of(rows: DataFrame, past: DataFrame) -> DataFrame:
-        return lookup_as_of(rows, past, limits)
-
-    def step(rows: DataFrame, batch: int) -> None:
-        waiting.refuse_after_end(batch)
-        marks = noted_marks.read(batch - 1)
-        own_mark = F.when(is_transaction, marks["transactions"]).otherwise(marks["requests"])
-        with cached(judge(rows, own_mark)) as judged:
-            new_rows = judged.where(is_new)
-            reached = new_rows.agg(*[F.max(F.when(is_kind, F.col("event_id"))) for is_kind in kinds.values()]).first()
-            marks = {kind: highest(marks[kind], event_id) for kind, event_id in zip(kinds, reached)}
-            settled = None if None in marks.values() else min(marks.values())
-            ripe, _ = run_together(
-                spark,
-                lambda: waiting.pass_through(new_rows, batch, settled, highest(*marks.values())),
-                lambda: quarantine.write(judged.where(~is_new), batch),
-            )
-
-            def emit(past: DataFrame) -> None:
-                answers.write(rows_of(ripe, past), batch)
-
-            step_state(state, batch, ripe, ripe.count(), emit, events=ripe.where(is_transaction))
-        noted_marks.write(batch, marks)
+    def account(rows: DataFrame, batch: int) -> None:
+        end.refuse_if_announced()
+        marks, reached = noted_marks.read(batch - 1), Observation()
+        judged = judge(rows, F.when(is_transaction, marks["transactions"]).otherwise(marks["requests"]))
+        quarantine.write(judged.observe(reached, *last_ids).where(~is_new), batch)
+        noted_marks.write(batch, {kind: highest(marks[kind], reached.get[kind]) for kind in kinds})
 
     pin_settings(spark, checkpoint, **asdict(limits))
-    asked = read_stream(spark, requests, REQUEST_SCHEMA, Pace(request_files_per_batch or pace.files_per_batch))
-    run_batches(interleave(read_stream(spark, transactions, TXN_SCHEMA, pace), asked), step, checkpoint, pace)
-    if end_of_input:
-        waiting.end(state, answers, rows_of)
-    return answers.read()
+    live = live_lookups(end.joined_to(accepted(payments)), pace.n_slices(spark), limits)
+    live = live.transform(lambda featured: featured.to(FEATURE_SCHEMA))
+    drain = partial(live.append_to, "answers", output, checkpoint, pace, payments.writeStream.foreachBatch(account))
+    answers = drain()
+    return drain() if end_of_input and end.announce() else answers
 
 
 def served_tables(spark: SparkSession, output: str) -> tuple[BatchTable, BatchTable]:

@@ -2,27 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.features.retention import IDLE_LIMIT_SEC
 from tillwatch.features.state import STATE_KEY, per_entity
+from tillwatch.functions.arithmetic import ratio
 from tillwatch.functions.clock import HOUR, event_day, hour_start, watermark_time
 from tillwatch.functions.validity import is_fraud, is_labelled
 from tillwatch.monitoring.latency import BUDGET_MS, hourly_budget
-from tillwatch.runtime import cached, run_together
-from tillwatch.schema import DATE, DOUBLE, LATENCY_LOG_SCHEMA, LONG, STRING, TXN_SCHEMA, layout
+from tillwatch.schema import DOUBLE, LATENCY_LOG_SCHEMA, LONG, STRING, TXN_SCHEMA, layout
 from tillwatch.sources import files
-from tillwatch.sources.batches import BatchTable, KeyedTable
+from tillwatch.sources.buckets import BucketedTable
 from tillwatch.sources.logs import timed_calls
 from tillwatch.sources.payments import accepted
 from tillwatch.sources.tables import summary_table
-from tillwatch.streaming.arrivals import Arrivals, consume_payments
+from tillwatch.streaming.arrivals import LEDGER, ledger
 from tillwatch.streaming.features import MAX_LATENESS_SEC
-from tillwatch.streaming.runner import DRAIN, Pace, query_checkpoint, read_stream, run_batches, run_query
+from tillwatch.streaming.live import new_events
+from tillwatch.streaming.runner import DRAIN, MAIN, Pace, query_checkpoint, read_stream, run_queries
 
-DAILY_SCHEMA = layout(event_day=DATE, n_events=LONG, n_fraud=LONG, n_unlabelled=LONG, fraud_rate=DOUBLE, n_users=LONG)
 TRACKED_SCHEMA = layout(entity=STRING, entity_id=LONG, latest_ts=DOUBLE, idle_sec=DOUBLE)
 
-_USER_DAY = layout(user_id=LONG, event_day=DATE)
+_PERIOD_BUCKETS = 128
 _SPANS_PER_IDLE_LIMIT = 3
 
 
@@ -31,48 +32,41 @@ def _watermarked(events: DataFrame, delay_sec: int) -> DataFrame:
     return events.withColumn("event_time", watermark_time()).withWatermark("event_time", f"{delay_sec + 1} seconds")
 
 
-def _upsert_updates(totals: DataFrame, keys: list[str], path: str, checkpoint: str, pace: Pace) -> DataFrame:
-    table = KeyedTable(BatchTable(totals.sparkSession, path, totals.schema.toNullable()), keys)
-
-    def step(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed, batch)
-        table.expire(batch)
-
-    run_batches(totals, step, checkpoint, pace, mode="update")
+def _upsert_updates(
+    totals: DataFrame, keys: list[str], path: str, checkpoint: str, pace: Pace, **beside: DataStreamWriter
+) -> DataFrame:
+    """Keep a table of the totals. The first key is their period, so a batch rewrites the few buckets of its periods."""
+    table = BucketedTable(totals.sparkSession, path, totals.schema.toNullable(), keys, _PERIOD_BUCKETS)
+    upserts = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
+    run_queries(table.spark, {MAIN: upserts} | beside, checkpoint, pace)
     return table.read()
 
 
 def stream_daily_totals(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Upsert each day's events, frauds and exact number of users into `daily_totals`, however late they come."""
-    days = KeyedTable(BatchTable(spark, f"{output}/daily_totals", DAILY_SCHEMA), ["event_day"])
-    counted = KeyedTable(BatchTable(spark, f"{checkpoint}/user_days", _USER_DAY), _USER_DAY.names)
-    counters = ("n_events", "n_fraud", "n_unlabelled", "n_users")
-
-    def handle(arrivals: Arrivals) -> None:
-        events, batch = arrivals.events.select(event_day(), "user_id", "is_fraud"), arrivals.batch
+    """Upsert each day's events, frauds and exact number of users into `daily_totals`, however late they come.
 
-        def stored(table: KeyedTable) -> DataFrame:
-            return table.look_up(events, arrivals.after.n_events, before=batch)
-
-        tallies = events.groupBy("event_day").agg(
-            F.count("*").alias("n_events"),
-            F.count_if(is_fraud()).alias("n_fraud"),
-            (F.count("*") - F.count_if(is_labelled())).alias("n_unlabelled"),
+    The operator state holds the totals and each day's users, but no event ids.
+    """
+    payments = read_stream(spark, source, TXN_SCHEMA, pace)
+    events = new_events(accepted(payments).select("event_id", "ts", "is_fraud"), pace.n_slices(spark))
+    debuts = accepted(payments).select(event_day(), "user_id").dropDuplicates()
+    n_events, n_fraud = F.count("event_id"), F.count_if(is_fraud())
+    days = (
+        events.select(event_day(), "event_id", "is_fraud")
+        .unionByName(debuts, allowMissingColumns=True)
+        .groupBy("event_day")
+        .agg(
+            n_events.alias("n_events"),
+            n_fraud.alias("n_fraud"),
+            (n_events - F.count_if(is_labelled())).alias("n_unlabelled"),
+            ratio(n_fraud, n_events).alias("fraud_rate"),
+            F.count("user_id").alias("n_users"),
         )
-        user_days = events.select(*counted.keys).distinct()
-        with cached(user_days.join(stored(counted), counted.keys, "left_anti")) as uncounted:
-            parts = stored(days).unionByName(tallies, allowMissingColumns=True)
-            parts = parts.unionByName(uncounted.withColumn("n_users", F.lit(1)), allowMissingColumns=True)
-            sums = parts.groupBy("event_day").agg(*[F.sum(name).alias(name) for name in counters])
-            changed = sums.withColumn("fraud_rate", F.col("n_fraud") / F.col("n_events"))
-            run_together(spark, lambda: days.upsert(changed, batch), lambda: counted.upsert(uncounted, batch))
-        days.expire(batch)
-        counted.expire(batch)
-
-    consume_payments(spark, source, output, checkpoint, pace, handle)
-    return days.read()
+    )
+    beside = {LEDGER: ledger(payments, output, checkpoint)}
+    return _upsert_updates(days, ["event_day"], f"{output}/daily_totals", checkpoint, pace, **beside)
 
 
 def stream_merchant_hours(
@@ -94,7 +88,7 @@ def stream_merchant_hours(
         .groupBy(F.window("event_time", f"{HOUR} seconds"), "merchant_id", hour_start())
         .agg(F.count("*").alias("n_events"), F.avg("amount").alias("amount_mean"))
     )
-    keys = ["merchant_id", "hour_start"]
+    keys = ["hour_start", "merchant_id"]
     return _upsert_updates(hours.drop("window"), keys, f"{output}/merchant_hours", checkpoint, pace)
 
 
@@ -106,7 +100,7 @@ def stream_latency_budget(
     Timings may come in any order and repeat at any time, so every `call_id` stays in the operator state.
     """
     hours = hourly_budget(timed_calls(read_stream(spark, source, LATENCY_LOG_SCHEMA, pace)), budget_ms)
-    return _upsert_updates(hours, ["shard", "hour_start"], f"{output}/scorer_hours", checkpoint, pace)
+    return _upsert_updates(hours, ["hour_start", "shard"], f"{output}/scorer_hours", checkpoint, pace)
 
 
 def stream_tracked_entities(
@@ -121,7 +115,7 @@ def stream_tracked_entities(
     events = _watermarked(accepted(read_stream(spark, source, TXN_SCHEMA, pace)), idle_limit_sec)
     span = F.window("event_time", f"{max(1, idle_limit_sec // _SPANS_PER_IDLE_LIMIT)} seconds")
     spans = per_entity(events, "event_time", "ts").groupBy(span, *STATE_KEY).agg(F.max("ts"))
-    run_query(spark, spans.writeStream.outputMode("update").format("noop"), checkpoint, pace)
+    run_queries(spark, {MAIN: spans.writeStream.outputMode("update").format("noop")}, checkpoint, pace)
 
     if not files.exists(spark, f"{query_checkpoint(checkpoint)}/state"):
         return summary_table(spark, [], TRACKED_SCHEMA)
