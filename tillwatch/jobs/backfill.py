@@ -1,29 +1,26 @@
 """The training table in event time, partitioned by day, and the restatement of its past when late events come."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.features.definitions import FEATURES, MERCHANT, USER, Feature
+from tillwatch.features.definitions import ENTITIES, FEATURES, USER, Feature
 from tillwatch.features.state import TIME_ORDER
 from tillwatch.features.vector import LABELLED, featurize
-from tillwatch.functions.clock import DAY, HOUR, event_day
+from tillwatch.functions.clock import HOUR, event_day
 from tillwatch.functions.validity import stored_label
-from tillwatch.operators.joins import not_yet_in
+from tillwatch.operators.joins import not_yet_in, rows_among
 from tillwatch.operators.lookback import timeline
 from tillwatch.runtime import materialize
-from tillwatch.schema import DATE, OFFLINE_SCHEMA, STRING, layout
+from tillwatch.schema import DATE, OFFLINE_SCHEMA, STRING, TXN_SCHEMA, layout
 from tillwatch.sources import files
+from tillwatch.sources.batches import BatchTable
 from tillwatch.sources.payments import accepted, read_transactions
 from tillwatch.sources.tables import write_and_read, write_table
 
 DATED_SCHEMA = layout(OFFLINE_SCHEMA, event_day=DATE, action=STRING)
 
-# The time of the latest new event before a row, for its user and for its merchant.
-_NEW_BEFORE = {
-    "user_new_ts": Feature(lambda: F.col("_user_new"), USER, maxima={"_user_new": "new_ts"}),
-    "merchant_new_ts": Feature(lambda: F.col("_merchant_new"), MERCHANT, maxima={"_merchant_new": "new_ts"}),
-}
-
 
 def read_dated_table(spark: SparkSession, table: str) -> DataFrame:
     """The table; `action` tells what the last job that wrote a row's day did to the row."""
@@ -34,40 +31,81 @@ def _dated(features: DataFrame) -> DataFrame:
     return features.withColumns({"is_fraud": stored_label(), "event_day": event_day()}).to(DATED_SCHEMA)
 
 
-def _write_days(rows: DataFrame, table: str, overwrite_mode: str) -> None:
-    options = {"partitionOverwriteMode": overwrite_mode}
-    write_table(rows.hint("rebalance", "event_day"), table, partition_by=["event_day"], options=options)
+def _write_days(rows: DataFrame, table: str, overwrite_mode: str = "static") -> None:
+    write_table(rows, table, partition_by=["event_day"], options={"partitionOverwriteMode": overwrite_mode})
 
 
 def start_dated_table(spark: SparkSession, transactions: str, table: str) -> None:
     """Write the features of all transactions in event-time order to `table`, partitioned by `event_day`."""
     features = featurize(accepted(read_transactions(spark, transactions)), keep=LABELLED, order=TIME_ORDER)
-    _write_days(_dated(features.withColumn("action", F.lit("kept"))), table, "static")
+    _write_days(_dated(features.withColumn("action", F.lit("kept"))).hint("rebalance", "event_day"), table)
 
 
 def backfill(spark: SparkSession, stored_events: str, new_events: str, table: str) -> DataFrame:
-    """Merge new events into the table of the stored ones, and return the rows inserted and restated per day.
+    """Upsert new events into the table of the stored ones, and return the rows inserted and restated per day.
 
-    A stored row is restated if a new event before it has its user, or its merchant within the hour. Only days with
-    such rows are replaced. They are made whole from the events and not from the table, so a run that stopped at any
-    point is mended by the next. The counts are also written to `_backfill` in the table's folder.
+    A stored row is restated if a new event before it has its user, or its merchant within the hour. Only the events of
+    those users and merchants are featurized, and only days with such rows are rewritten. The table keeps the events
+    of its backfills under `_backfill`, with the last counts, so later ones see them whether or not `stored_events`
+    has them by then. A run that stopped at any point is mended by the next.
     """
     if not files.exists(spark, table):
         raise FileNotFoundError(f"no table in {table}")
+    taken_in = BatchTable(spark, f"{table}/_backfill/events", TXN_SCHEMA)
+    _publish_staged(taken_in, table)
+
     stored = accepted(read_transactions(spark, stored_events))
     new = materialize(not_yet_in(accepted(read_transactions(spark, new_events)), stored))
-    earliest = new.agg(F.min("ts")).first()[0]
-    events = stored.unionByName(new.withColumn("new_ts", F.col("ts")), allowMissingColumns=True)
-    in_reach = F.lit(False) if earliest is None else F.col("ts") >= earliest - DAY
-    features = featurize(
-        timeline(events, answered=in_reach), FEATURES | _NEW_BEFORE, keep=[*LABELLED, "new_ts"], order=TIME_ORDER
-    )
-    is_restated = F.isnotnull("user_new_ts") | (F.col("ts") - F.col("merchant_new_ts") <= HOUR)
-    action = F.when(F.isnotnull("new_ts"), "inserted").when(is_restated, "restated").otherwise("kept")
-    rows = materialize(_dated(features.withColumn("action", action)))
+    earlier = stored.union(taken_in.read().join(new, "event_id", "left_anti"))
+    changes = materialize(_changes(earlier, new))
 
     counts = [F.count_if(F.col("action") == done).alias(f"n_{done}") for done in ("inserted", "restated")]
-    report = write_and_read(rows.where("action != 'kept'").groupBy("event_day").agg(*counts), f"{table}/_backfill/days")
-    days = report.select(F.col("event_day").alias("changed_day"))
-    _write_days(rows.join(days, F.col("event_day").eqNullSafe(F.col("changed_day")), "left_semi"), table, "dynamic")
+    report = write_and_read(changes.groupBy("event_day").agg(*counts), f"{table}/_backfill/days")
+    staged = f"_backfill/staged-{uuid.uuid4().hex[:12]}"
+    _write_days(_merged_days(read_dated_table(spark, table), changes, report), f"{table}/{staged}/days")
+    write_table(not_yet_in(new, taken_in.read()), f"{table}/{staged}/events")
+    files.write_note(spark, _staging_note(table), {"folder": staged, "batch": len(taken_in.batches())})
+    _publish_staged(taken_in, table)
+    files.remove(spark, f"{table}/{staged}")
     return report
+
+
+def _changes(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The inserted and restated rows. Features of a user or merchant whose past has not changed are null."""
+    n_new, earliest = new.agg(F.count("*"), F.min("ts")).first()
+
+    def side(entity: str) -> DataFrame:
+        concerned = rows_among(earlier, new.select(f"{entity}_id"), n_new)
+        events = concerned.unionByName(new.withColumn("new_ts", F.col("ts")), allowMissingColumns=True)
+        wanted = {name: feature for name, feature in FEATURES.items() if (feature.entity or USER) == entity}
+        wanted["new_before"] = Feature(lambda: F.col("_new_before"), entity, maxima={"_new_before": "new_ts"})
+        line = timeline(events, answered=(F.col("ts") >= earliest).eqNullSafe(True))
+        rows = featurize(line, wanted, keep=[*LABELLED, "new_ts"], order=TIME_ORDER)
+        is_restated = F.isnotnull("new_before") if entity == USER else F.col("ts") - F.col("new_before") <= HOUR
+        action = F.when(F.isnotnull("new_ts"), "inserted").when(is_restated, "restated")
+        return _dated(rows.withColumn("action", action).where(F.isnotnull("action")))
+
+    known = [F.max(name).alias(name) for name in DATED_SCHEMA.names if name != "event_id"]
+    return DataFrame.union(*map(side, ENTITIES)).groupBy("event_id").agg(*known)
+
+
+def _merged_days(rows: DataFrame, changes: DataFrame, report: DataFrame) -> DataFrame:
+    """All rows of the changed days. There is one day for each partition, and their list prunes the scan."""
+    numbers, day = [number for (number,) in report.select(F.unix_date("event_day")).collect()], F.unix_date("event_day")
+    touched = rows.where(day.isin(numbers) | (day.isNull() & F.lit(None in numbers))).withColumn("action", F.lit("kept"))
+    both = touched.join(changes.select("event_id", F.struct("*").alias("change")), "event_id", "full")
+    merged = both.select(*[F.coalesce(f"change.{name}", name).alias(name) for name in DATED_SCHEMA.names])
+    return merged.hint("rebalance", "event_day")
+
+
+def _staging_note(table: str) -> str:
+    return f"{table}/_backfill/staged.json"
+
+
+def _publish_staged(taken_in: BatchTable, table: str) -> None:
+    """Replacing days is not atomic, so they are staged whole first, and this step can be repeated."""
+    spark = taken_in.spark
+    if note := files.read_note_if_whole(spark, _staging_note(table)):
+        _write_days(read_dated_table(spark, f"{table}/{note['folder']}/days"), table, "dynamic")
+        taken_in.write(read_transactions(spark, f"{table}/{note['folder']}/events"), note["batch"])
+        files.write_note(spark, _staging_note(table), {})
