@@ -16,9 +16,10 @@ from tests.support import assert_same_rows, awkward_payments, payment, records,
 from tillwatch.features.definitions import HistoryLimits
 from tillwatch.features.store import StateTables
 from tillwatch.jobs import backfill, feed
+from tillwatch.jobs.capped_table import extend_capped_table, read_capped_table
 from tillwatch.jobs.dashboard import build_dashboard, record_operations, report_run
 from tillwatch.jobs.evaluation import evaluate_score_log, save_evaluation
-from tillwatch.jobs.full_run import run_everything
+from tillwatch.jobs.full_run import run_and_report, run_everything
 from tillwatch.jobs.history_study import study_history_lengths
 from tillwatch.jobs.offline_table import audit_offline_table, build_offline_table, read_offline_table, table_path
 from tillwatch.jobs.results import read_results, write_results
@@ -94,6 +95,7 @@ def test_feeds_extend_the_tables_once_despite_reruns_and_a_stop(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "write_note", stop_before_receipt)
         feed.extend_offline_table(spark, events, state, table)
+    assert feed.refresh_state(spark, events, state) == [2]
     assert feed.extend_offline_table(spark, events, state, table) == [1, 2]
     assert feed.extend_offline_table(spark, events, state, table) == feed.refresh_state(spark, events, state) == []
 
@@ -166,6 +168,15 @@ def test_the_report_of_a_full_run_has_every_figure(spark, artifacts, tmp_path):
     assert run["events_per_sec"] == pytest.approx(run["n_events"] / run["build_sec"])
 
 
+def test_a_run_and_its_report_in_one_call(spark, data_dir, tmp_path):
+    inputs = f"{data_dir}/card_txns.parquet", f"{data_dir}/auth_requests.parquet"
+    (run,) = records(run_and_report(spark, *inputs, f"{tmp_path}/run", f"{tmp_path}/report", Boosting(max_trees=1)))
+    (results,) = records(read_results(spark, f"{tmp_path}/run"))
+    assert run["n_events"] == results["scale"]["n_events"] and run["pr_auc"] == results["metrics"]["pr_auc"]
+    assert run["n_served"] == len(run_sql(state_sql.FROZEN_LOOKUPS, data_dir))
+    assert pq.read_table(tmp_path / "report" / "top_features").num_rows == 12
+
+
 def test_an_evaluation_reads_its_rows_for_one_sample_and_one_shuffle(spark, tmp_path):
     rows_read = spark.sparkContext.accumulator(0)
 
@@ -207,6 +218,61 @@ def test_late_events_restate_what_follows_them_and_leave_other_days_alone(spark,
     assert untouched == {"event_day=1970-01-01", "event_day=1970-01-03"}
 
 
+def test_successive_backfills_keep_each_others_rows_and_featurize_only_their_own_keys(spark, tmp_path, monkeypatch):
+    bystanders = [payment(100 + no, 1000.0 + no, user_id=50 + no, merchant_id=50) for no in range(5)]
+    stored = [payment(1, 100.0), payment(2, 900.0, merchant_id=2), payment(3, 950.0, user_id=2), *bystanders]
+    late = [payment(10, 500.0, amount=70.0), payment(11, 400.0, amount=30.0), payment(12, 600.0, user_id=3)]
+    history, table = write_rows(tmp_path / "stored.parquet", stored), str(tmp_path / "table")
+    feeds = [write_rows(tmp_path / f"new-{no}.parquet", [event]) for no, event in enumerate(late)]
+    backfill.start_dated_table(spark, history, table)
+    featurize, write_days, featurized = backfill.featurize, backfill._write_days, set()
+
+    def watched(events, *arguments, **options):
+        featurized.update(event_id for (event_id,) in events.select("event_id").collect())
+        return featurize(events, *arguments, **options)
+
+    def lose_rows_and_stop(rows, path, mode="static"):
+        write_days(rows.limit(1) if path == table else rows, path, mode)
+        if path == table:
+            raise InterruptedError
+
+    monkeypatch.setattr(backfill, "featurize", watched)
+    backfill.backfill(spark, history, feeds[0], table)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(backfill, "_write_days", lose_rows_and_stop)
+        backfill.backfill(spark, history, feeds[1], table)
+    backfill.backfill(spark, history, feeds[2], table)
+    assert backfill.backfill(spark, history, history, table).count() == 0
+
+    expected = brute_force.all_features(sorted(stored + late, key=lambda row: row["ts"]))
+    assert_same_rows(backfill.read_dated_table(spark, table), expected, FLOAT_TOLERANCE)
+    assert featurized == {1, 2, 3, 10, 11, 12}
+
+
+def test_runs_under_a_cap_equal_one_least_recently_used_store(spark, tmp_path, monkeypatch):
+    rows, table, state = awkward_payments(300), f"{tmp_path}/table", f"{tmp_path}/state"
+    broken = payment(rows[150]["event_id"] + 1, math.nan, user_id=5)
+    source = write_rows(tmp_path / "t.parquet", [*rows, *rows[::7], broken])
+    first = extend_capped_table(spark, source, table, state, 4, rows[99]["event_id"])
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StateTables, "save", stop)
+        extend_capped_table(spark, source, table, state, 4, rows[250]["event_id"])
+    extend_capped_table(spark, source, table, state, 4, rows[101]["event_id"])
+    last = extend_capped_table(spark, source, table, state, 4)
+
+    assert extend_capped_table(spark, source, table, state, 4) == last
+    assert (first.n_events, last.n_events, last.n_tracked_users, last.n_tracked_merchants) == (100, 198, 4, 4)
+    assert_same_rows(read_capped_table(spark, table), list(brute_force.capped_features(rows, 4)), FLOAT_TOLERANCE)
+    assert_same_rows(spark.read.parquet(f"{table}/_rejected/rows"), [{"status": "not_finite", "bad_column": "ts"}])
+    assert spark.read.parquet(state).count() == 2 * StateTables(spark, state).read().count() == 16
+    with pytest.raises(ValueError, match="cannot be continued"):
+        extend_capped_table(spark, source, table, state, 5)
+
+
 def test_history_lengths_are_compared_and_saved_with_their_state(spark, tmp_path):
     rows = awkward_payments(120)
     source = write_rows(tmp_path / "t.parquet", rows)

@@ -14,13 +14,16 @@ from pyspark.sql.types import StructType
 
 from tillwatch.jobs import (
     backfill,
+    capped_table,
     dashboard,
+    drift,
     evaluation,
     feed,
     full_run,
     history_study,
     offline_table,
     promotion,
+    recalibration,
     scaling,
     serving,
     training,
@@ -29,9 +32,9 @@ from tillwatch.jobs import (
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.session import build_session
 from tillwatch.sources.tables import write_and_read
+from tillwatch.streaming import budget_alerts
 from tillwatch.streaming import features as feature_streams
 from tillwatch.streaming import feed as feed_stream
-from tillwatch.streaming import forgetting
 from tillwatch.streaming import serving as serving_streams
 from tillwatch.streaming import totals as total_streams
 
@@ -52,6 +55,7 @@ COMMANDS: Mapping[str, Callable[..., Any]] = {
     "run-and-report": full_run.run_and_report,
     "validate": validation.validate_transactions,
     "build-table": offline_table.build_offline_table,
+    "extend-capped-table": capped_table.extend_capped_table,
     "audit-table": offline_table.audit_offline_table,
     "study-history": history_study.study_history_lengths,
     "start-dated-table": backfill.start_dated_table,
@@ -68,16 +72,22 @@ COMMANDS: Mapping[str, Callable[..., Any]] = {
     "refresh-state": feed.refresh_state,
     "extend-table": feed.extend_offline_table,
     "evaluate": evaluation.evaluate_score_log,
+    "recalibrate": recalibration.recalibrate_scores,
+    "apply-calibration": recalibration.apply_saved_maps,
+    "measure-drift": drift.measure_drift,
+    "judge-drift": drift.judge_drift,
     "record-operations": dashboard.record_operations,
     "dashboard": dashboard.build_dashboard,
     "report": dashboard.report_run,
     "top-features": training.chart_top_features,
     "measure-scaling": scaling.measure_scaling,
     "publish-scaling": scaling.publish_scaling,
+    "stream-features": feature_streams.stream_features,
     "stream-table": feature_streams.stream_offline_table,
-    "stream-forgetting": forgetting.stream_forgetting,
+    "stream-forgetting": feature_streams.stream_forgetting,
     "stream-scores": feature_streams.stream_scores,
     "stream-alerts": feature_streams.stream_alerts,
+    "stream-budget-alerts": budget_alerts.stream_budget_alerts,
     "stream-state": feature_streams.stream_state,
     "stream-event-time": feature_streams.stream_in_event_time,
     "stream-feed": feed_stream.stream_feed_features,

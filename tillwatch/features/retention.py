@@ -4,13 +4,13 @@ All policies come down to marking the arrivals at which an entity starts from no
 marks gives each arrival an epoch, and histories are then kept per entity and epoch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.features.definitions import DEFAULT_LIMITS, ENTITIES, HistoryLimits
+from tillwatch.features.definitions import DEFAULT_LIMITS, ENTITIES, Feature, HistoryLimits
 from tillwatch.features.state import ARRIVAL_ORDER, STATE_KEY, fold_state, per_entity
 from tillwatch.features.vector import featurize
 from tillwatch.functions.clock import DAY
@@ -19,14 +19,11 @@ from tillwatch.operators.reuse import with_reuse_distance
 from tillwatch.operators.running import numbered, running
 from tillwatch.operators.slicing import Slicing, plan_slices
 from tillwatch.runtime import materialize
-from tillwatch.schema import DOUBLE, STATE_SCHEMA, layout
+from tillwatch.schema import STATE_SCHEMA
 
 IDLE_LIMIT_SEC = 3 * DAY
 MAX_ENTITIES = 250_000
 
-# The state, and the greatest time that it remembers of each entity.
-TIMED_STATE_SCHEMA = layout(STATE_SCHEMA, latest_ts=DOUBLE)
-
 _RESETS = {entity: f"{entity}_resets" for entity in ENTITIES}
 
 
@@ -47,49 +44,72 @@ def features_with_idle_limit(
     return _features_between_resets(events, timed, slicing, is_reset, keep, limits)
 
 
-def forgetting_step(
-    events: DataFrame, past: DataFrame, idle_limit_sec: float, limits: HistoryLimits
-) -> tuple[DataFrame, DataFrame]:
-    """The features of distinct `events` with their `clock`, and the new state of their entities.
+def features_with_entity_cap(
+    events: DataFrame,
+    max_entities: int = MAX_ENTITIES,
+    keep: Sequence[str] = ("event_id", "ts"),
+    limits: HistoryLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """The features, `user_resets` and `merchant_resets`, if only the `max_entities` most recent of each are kept."""
+    _require_positive(max_entities)
+    distances = materialize(_reuse_distances(_visits(events)))
+    slicing = plan_slices(distances, STATE_KEY, ARRIVAL_ORDER)
+    is_reset = F.col("reuse_distance") >= max_entities
+    return _features_between_resets(events, slicing.assign(distances), slicing, is_reset, keep, limits)
 
-    An arrival finds its entity forgotten if the clock is more than `idle_limit_sec` past all that entity's earlier
-    times. `past` is the entities' earlier state, and like the new one it is in `TIMED_STATE_SCHEMA`.
-    """
-    remembered = past.select(*STATE_KEY, F.col("last_event_id").alias("event_id"), F.col("latest_ts").alias("ts"))
-    visits = per_entity(events, "event_id", "ts", "clock").unionByName(remembered, allowMissingColumns=True)
-    slicing = plan_slices(visits, STATE_KEY, ARRIVAL_ORDER)
-    timed = running(slicing.gather(visits), slicing, earlier_maxima={"latest_ts": F.col("ts")})
-    reset = F.when(F.col("clock") - F.col("latest_ts") > idle_limit_sec, 1).otherwise(0)
-    counted = running(timed, slicing, sums={"resets": reset}, totals={"all_resets": reset})
-    fates = materialize(counted.withColumn("lasts", F.col("resets") == F.col("all_resets")))
 
-    arrivals = fates.where(F.isnotnull("clock")).groupBy("event_id").pivot("entity", list(ENTITIES))
+def capped_step(
+    events: DataFrame,
+    past: DataFrame,
+    max_entities: int,
+    features: Mapping[str, Feature],
+    keep: Sequence[str],
+    limits: HistoryLimits = DEFAULT_LIMITS,
+) -> tuple[DataFrame, DataFrame]:
+    """The features of `events` under a cap, continuing from the whole capped state `past`, and the state after them."""
+    fates = _fates_under_cap(events, past, max_entities)
+    arrivals = fates.where("is_arrival").groupBy("event_id").pivot("entity", list(ENTITIES))
     epochs = arrivals.agg(F.max("resets").alias("resets"), F.max("lasts").alias("lasts"))
-    marked = materialize(events.join(epochs, "event_id"))
-    unbroken = past.join(fates.where(F.isnull("clock") & F.col("lasts")), list(STATE_KEY), "left_semi").to(STATE_SCHEMA)
+    marked = materialize(events.dropDuplicates(["event_id"]).join(epochs, "event_id"))
+    met, unbroken = (
+        past.join(fates.where(condition), list(STATE_KEY), "left_semi").to(STATE_SCHEMA)
+        for condition in ("NOT is_arrival AND n_visits > 1", "NOT is_arrival AND lasts")
+    )
 
     def last_epoch(kind: str) -> DataFrame:
         onto = unbroken.where(F.col("entity") == kind)
         return fold_state(marked.where(f"{kind}_lasts"), onto=onto, entities=[kind], limits=limits)
 
-    latest = fates.where("lasts").groupBy(*STATE_KEY).agg(F.max("ts").alias("latest_ts"))
-    changed = reduce(DataFrame.union, map(last_epoch, ENTITIES)).join(latest, list(STATE_KEY))
-    return featurize(marked, state=past, limits=limits, epochs=_RESETS), changed
+    state, n_dropped = materialize(reduce(DataFrame.union, map(last_epoch, ENTITIES))), F.col("n_rows") - max_entities
+    last_dropped = numbered(state.select("entity", "last_event_id"), ["last_event_id"], ["entity"], (n_dropped,) * 2)
+    for kind, event_id, *_ in last_dropped.collect():
+        state = state.where((F.col("entity") != kind) | (F.col("last_event_id") > event_id))
+    return featurize(marked, features, keep=keep, state=met, limits=limits, epochs=_RESETS), state
 
 
-def features_with_entity_cap(
-    events: DataFrame,
-    max_entities: int = MAX_ENTITIES,
-    keep: Sequence[str] = ("event_id", "ts"),
-    limits: HistoryLimits = DEFAULT_LIMITS,
-) -> DataFrame:
-    """The features, `user_resets` and `merchant_resets`, if only the `max_entities` most recent of each are kept."""
+def _fates_under_cap(events: DataFrame, past: DataFrame, max_entities: int) -> DataFrame:
+    """Each visit with its entity's `resets` so far, and whether it `lasts` until the entity's final visit.
+
+    A remembered entity counts as one earlier visit, at its last event, which restores the order of recency.
+    """
+    _require_positive(max_entities)
+    remembered = past.select(*STATE_KEY, F.col("last_event_id").alias("event_id"), F.lit(False).alias("is_arrival"))
+    visits = remembered.unionByName(per_entity(events, "event_id", "true AS is_arrival"))
+    slicing = plan_slices(visits, STATE_KEY, ARRIVAL_ORDER)
+    linked = look_back(timeline(numbered(visits, ARRIVAL_ORDER, ["entity"])), slicing, depth=1, previous=["position"])
+    linked = materialize(linked.select(*visits.columns, "position", "last_position"))
+
+    returns = with_reuse_distance(linked.where(F.isnotnull("last_position")), ["entity"], linked.count())
+    measured = materialize(returns.unionByName(linked.where(F.isnull("last_position")), allowMissingColumns=True))
+    reset = F.when(F.col("reuse_distance") >= max_entities, 1).otherwise(0)
+    totals = {"all_resets": reset, "n_visits": F.lit(1)}
+    counted = running(slicing.assign(measured), slicing, sums={"resets": reset}, totals=totals)
+    return materialize(counted.withColumn("lasts", F.col("resets") == F.col("all_resets")))
+
+
+def _require_positive(max_entities: int) -> None:
     if max_entities < 1:
         raise ValueError(f"max_entities must be positive, not {max_entities}")
-    distances = materialize(_reuse_distances(_visits(events)))
-    slicing = plan_slices(distances, STATE_KEY, ARRIVAL_ORDER)
-    is_reset = F.col("reuse_distance") >= max_entities
-    return _features_between_resets(events, slicing.assign(distances), slicing, is_reset, keep, limits)
 
 
 def cap_misses(events: DataFrame, caps: Sequence[int]) -> DataFrame:

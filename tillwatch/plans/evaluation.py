@@ -7,6 +7,7 @@ from tillwatch.functions.clock import event_day
 from tillwatch.functions.validity import is_finite
 from tillwatch.jobs.dashboard import build_dashboard, record_operations
 from tillwatch.jobs.evaluation import evaluate_score_log
+from tillwatch.jobs.recalibration import recalibrate_scores
 from tillwatch.plans.inputs import LATENCY_LOG, SCORE_LOG, TRANSACTIONS, path_of, scores
 from tillwatch.runtime import materialize, new_folder, run_together
 
@@ -114,3 +115,8 @@ def approx_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibration curve from sketched deciles."""
     return approximate.approx_calibration(scores(spark, data_dir))
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's later scores as probabilities, by a saved map learned from its earlier labelled rows."""
+    return recalibrate_scores(spark, path_of(data_dir, SCORE_LOG), new_folder(spark, "recalibration"))

@@ -1,18 +1,23 @@
 """Features of the stored transactions, whole or by group, and studies of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.features import diagnostics, retention
 from tillwatch.features.definitions import named
 from tillwatch.features.state import TIME_ORDER
 from tillwatch.features.vector import featurize
 from tillwatch.jobs import offline_table as jobs
+from tillwatch.jobs.capped_table import extend_capped_table, read_capped_table
 from tillwatch.jobs.history_study import study_history_lengths
-from tillwatch.plans.inputs import TRANSACTIONS, events, path_of
+from tillwatch.plans.inputs import TRANSACTIONS, events, path_of, transactions
 from tillwatch.plans.prerequisites import built_table
 from tillwatch.runtime import new_folder
 from tillwatch.schema import FEATURE_NAMES
 
+# The shares of the transactions after which a scheduled run of the capped table ends.
+_RUN_ENDS = [1 / 3, 2 / 3]
+
 
 def _group(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return featurize(events(spark, data_dir), named(*names), keep=["event_id"])
@@ -127,3 +132,13 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """What user histories of 16 and 256 entries, instead of 64, do to the size of the state and to each feature."""
     return study_history_lengths(spark, path_of(data_dir, TRANSACTIONS), new_folder(spark, "history-study"))
+
+
+def capped_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offline table from three runs that remember half as many users and merchants as the rarer kind has."""
+    populations = events(spark, data_dir).agg(F.count_distinct("user_id"), F.count_distinct("merchant_id")).first()
+    cap, folder = min(retention.MAX_ENTITIES, max(1, min(populations) // 2)), new_folder(spark, "capped")
+    (run_ends,) = transactions(spark, data_dir).agg(F.percentile_approx("event_id", _RUN_ENDS, 100)).first()
+    for through in (*(run_ends or []), None):
+        extend_capped_table(spark, path_of(data_dir, TRANSACTIONS), f"{folder}/table", f"{folder}/state", cap, through)
+    return read_capped_table(spark, f"{folder}/table")

@@ -135,6 +135,16 @@ _CAPPED_VISITS = f"(SELECT *, distance >= {MAX_ENTITIES} AS is_reset FROM {REUSE
 FEATURES_UNDER_ENTITY_CAP = f"""
 SELECT event_id, ts, {FEATURE_COLUMNS}, user_resets, merchant_resets FROM {features_between_resets(_CAPPED_VISITS)}"""
 
+_HALF_CAP = f"""(
+    SELECT least({MAX_ENTITIES}, greatest(1, least(count(DISTINCT user_id), count(DISTINCT merchant_id)) // 2))
+    FROM {EVENTS})"""
+
+CAPPED_TABLE = f"""
+SELECT {OFFLINE_COLUMNS},
+       CAST(coalesce(len(u.history), 0) AS INTEGER) AS user_history_len,
+       CAST(coalesce(len(m), 0) AS INTEGER) AS merchant_history_len
+FROM {features_between_resets(f"(SELECT *, distance >= {_HALF_CAP} AS is_reset FROM {REUSE_DISTANCES})")}"""
+
 HISTORY_DEPTH = f"""
 SELECT event_id,
        CAST(coalesce(len(u.history), 0) AS INTEGER) AS user_history_len,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.jobs import training as jobs
+from tillwatch.jobs.drift import measure_drift
 from tillwatch.jobs.feed import extend_offline_table
 from tillwatch.jobs.full_run import run_and_report, run_everything
 from tillwatch.jobs.offline_table import table_path
@@ -155,3 +156,9 @@ def promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     merged_feed(spark, data_dir, output, lambda: ready_to_serve(spark, data_dir, output))
     extend_offline_table(spark, f"{output}/events", f"{output}/state", table_path(output))
     return retrain_and_promote(spark, table_path(output), f"{output}/model", f"{output}/retraining")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved from its training distribution, on each day after the split."""
+    output = new_folder(spark, "drift")
+    return measure_drift(spark, built_table(spark, data_dir, output), f"{output}/profile", output)
