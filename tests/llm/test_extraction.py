@@ -40,6 +40,26 @@ def test_blocks(page, expected):
     assert [block.text for block in read_blocks(page) if block.role != FRAME] == expected
 
 
+STORY = prose(77, 40)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article class="post category-social">{STORY}<div class="share-buttons">Like</div></article>',
+        f'<div class="layout sidebar-right"><article>{STORY}</article><div class="sidebar-box">More</div></div>',
+        f'<form id="aspnetForm"><article>{STORY}</article><label>Name</label></form>',
+        f'<form id="aspnetForm"><div class="page nav-open"><div>{STORY}</div><p class="site-footer">Bye</div></form>',
+        f'<p>{STORY[:9]}<span class="related-term">{STORY[9:30]}</span>{STORY[30:]}<form>Name</form>',
+        f'<div>{STORY}</div><div class="comments-area"><article>{prose(78, 200)}</article></div>',
+        f'<article>{STORY}</article><div class="related-posts"><article>{prose(79, 60)}</article></div>',
+    ],
+    ids=["category", "layout", "form", "plain", "inline", "comment", "teaser"],
+)
+def test_a_hint_in_a_name_removes_frame_but_never_the_article(page):
+    assert [block.text for block in read_blocks(page) if block.role != FRAME] == [STORY]
+
+
 @given(st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(1, 5))
 @settings(deadline=None)
 def test_shared_substrings_against_brute_force(streams, length):
@@ -115,6 +135,25 @@ def test_section_footers_go_and_republished_articles_stay(spark, monkeypatch, gr
     assert extracted(spark, rows, group_bytes=group_bytes) == in_order(expected)
 
 
+def test_a_republished_article_fares_alike_on_hosts_of_any_size(spark):
+    story, cases = [prose(720, 120), prose(721, 80)], []
+    for n_pages in (2, 3, 30, 31, 100):
+        for page in range(n_pages):
+            blocks = [prose(730 + page, 5 + 20 * page), *story] if page < 3 else [prose(page, 30)]
+            cases.append((f"http://of-{n_pages}.example/", blocks))
+    rows = [(no, url, in_divs(blocks)) for no, (url, blocks) in enumerate(cases)]
+    assert extracted(spark, rows) == in_order((no, "\n".join(blocks)) for no, (_, blocks) in enumerate(cases))
+
+
+def test_a_notice_in_the_main_part_goes_and_only_the_suffix_array_finds_it(spark, monkeypatch):
+    notice, articles = prose(740, 25), [prose(page, 40) for page in range(30)]
+    pages = [[article, notice] if page < 21 else [article] for page, article in enumerate(articles)]
+    rows = [(no, "http://a.example/", f"<main>{in_divs(blocks)}</main>") for no, blocks in enumerate(pages)]
+    assert extracted(spark, rows) == in_order(enumerate(articles))
+    monkeypatch.setattr(extraction, "suffix_array", lambda tokens, enough: np.arange(len(tokens)))
+    assert extracted(spark, rows) == in_order(enumerate(map("\n".join, pages)))
+
+
 def test_an_article_on_all_pages_of_a_host_is_kept(spark):
     story = prose(5, 60)
     rows = [(no, "http://a.example/", f"<nav>{prose(no + 10, 8)}</nav><article>{story}</article>") for no in range(10)]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ _SALTS = 1024
 _TOTAL_BLOCKS = 256
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def key_columns() -> list[Column]:
     """`KEY`, which identifies and orders documents and is never null.
@@ -101,7 +104,22 @@ def _blocks_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """`frame` as a table in the shared folder. The shuffle files that led to it are released at once."""
-    return _stored_at(frame, new_folder(frame.sparkSession, purpose))
+    path = new_folder(frame.sparkSession, purpose)
+    _intermediates.get([]).append(path)
+    return _stored_at(frame, path)
+
+
+def stored_alone(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """The `stored` result of `build`. Whatever that stored on the way is then removed."""
+    outer = _intermediates.set(paths := [])
+    try:
+        frame = build()
+    finally:
+        _intermediates.reset(outer)
+    result = stored(frame, purpose)
+    for path in paths:
+        files.remove(frame.sparkSession, path)
+    return result
 
 
 @contextmanager

@@ -10,10 +10,12 @@ Navathe, 1995). That settles the substrings common to a host. Rarer ones, such a
 of each group, so they are counted by (host, substring) and joined back to their pages. The result is the same however
 a host is divided.
 
+Repeated text may also be a republished article. It is taken for that where it outweighs the page's own text, by a
+factor that rises with the number of pages that have it. The size of the host plays no part in this.
+
 Markup settles what repetition cannot. A comment or an advert may be unique, so blocks declared to be frame go too. An
-article may quote or republish another, so blocks declared to be content go only if nearly all pages have them, and
-only if they are the lesser part of their article. Without such markup, a page with next to no text of its own keeps
-the article that it shares with the fewest pages.
+article may quote another, so blocks in an `<article>` go only if most pages have them, and only if they are the lesser
+part of it.
 """
 
 from collections.abc import Iterator
@@ -36,8 +38,8 @@ from tillwatch.llm.arrays import (
     span_hashes,
     tokenize,
 )
-from tillwatch.llm.corpus import broadcast_if_few, over_texts, salted_lookup, stored
-from tillwatch.llm.html_blocks import CONTENT, FRAME, UNDECLARED, read_blocks
+from tillwatch.llm.corpus import broadcast_if_few, over_texts, salted_lookup, stored, stored_alone
+from tillwatch.llm.html_blocks import CONTENT, MAIN, UNDECLARED, read_blocks
 from tillwatch.llm.suffixes import suffix_array
 from tillwatch.llm.urls import host_of
 from tillwatch.operators.joins import MAX_BROADCAST_ROWS, rows_among, with_key_facts
@@ -50,21 +52,21 @@ MIN_GROUP_PAGES = 16
 
 # Undeclared text is template if so many pages have it, or both pages of a host of two.
 _TEMPLATE_PAGES = 3
-# Template on this share of the pages is common: it fits in one list per host and is never taken for an article.
+# Template on this share of the pages is common, and fits in one list per host. That has no effect on the result.
 _COMMON_SHARE = 0.1
-# Text declared to be content is template if this share of the pages has it, and at least so many.
-_CONTENT_SHARE, _CONTENT_PAGES = 0.8, 8
-# Fewer words are a headline or a date, not an article.
+# Text in a declared article is template if this share of the pages has it, and at least so many.
+_CONTENT_SHARE, _CONTENT_PAGES = 0.6, 8
+# Fewer repeated words are no article.
 _ARTICLE_WORDS = 20
-# Being quoted or edited, some blocks of a republished article may be on so many times as many pages as others.
+# A republished article has its page's own words once over for each pair of pages that share it, up to so many times.
+_MAX_ARTICLE_FACTOR = 16
+# Being quoted or edited, some blocks of a republished article may be on nearly so many times as many pages as others.
 _QUOTED_FACTOR = 2
 # The share of a block's tokens that repeats must cover.
 _COVERED_SHARE = 0.8
 # Groups are sorted in waves, so that only a part of the text lies in shuffle files at a time.
 _WAVES = 4
 
-# Stands for the number of pages of a common substring.
-_COMMON = 1 << 60
 _HELD_LAYOUT = "host long, digest long, held array<long>"
 _KINDS = bytes(byte != ord(" ") for byte in range(256))
 _PAGE = pa.struct({"blocks": pa.list_(pa.string()), "roles": pa.list_(pa.int8()), "size": pa.int64()})
@@ -106,14 +108,17 @@ class _Stream:
         before = running_total(np.repeat(blocks, np.diff(self.block_bounds)))
         return (before.take(np.arange(len(self.tokens)) + MIN_TOKENS, mode="clip") > before[:-1]) & self.within_page
 
-    def block_sharing(self, common: pa.ListArray, rare: pa.ListArray, counts: pa.ListArray) -> np.ndarray:
-        """For each block, the greatest number of pages such that substrings of so many cover most of its tokens."""
-        begun = self.among(common) * _COMMON
-        for page in np.flatnonzero(np.diff(_list_bounds(rare))):
-            own, listed = slice(*self.page_bounds[page : page + 2]), rare[page].values.to_numpy()
+    def pages_with(self, lists: pa.ListArray, counts: pa.ListArray) -> np.ndarray:
+        """For the substring at each token, its count if it is in the sorted list of its page, else 0."""
+        n_pages = np.zeros(len(self.tokens), np.int64)
+        for page in np.flatnonzero(np.diff(_list_bounds(lists))):
+            own, listed = slice(*self.page_bounds[page : page + 2]), lists[page].values.to_numpy()
             places = np.minimum(listed.searchsorted(self.substrings[own]), len(listed) - 1)
-            found = (listed[places] == self.substrings[own]) & self.within_page[own]
-            begun[own][found] = counts[page].values.to_numpy()[places[found]]
+            n_pages[own] = counts[page].values.to_numpy()[places] * (listed[places] == self.substrings[own])
+        return n_pages * self.within_page
+
+    def block_sharing(self, begun: np.ndarray) -> np.ndarray:
+        """For each block, the greatest number of pages such that substrings of so many cover most of its tokens."""
         covering = begun.copy()
         for skip in range(1, MIN_TOKENS):
             np.maximum(covering[skip:], begun[:-skip], out=covering[skip:])
@@ -178,7 +183,7 @@ def _held_unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """The substrings that decide on the blocks which neither markup nor common substrings settle."""
     for pages in _in_chunks(batches):
         stream, common = _Stream(pages["blocks"]), pages["substrings"]
-        unsettled = (pages["roles"].flatten().to_numpy() == UNDECLARED) & ~stream.blocks_covered_by(common)
+        unsettled = (pages["roles"].flatten().to_numpy() <= MAIN) & ~stream.blocks_covered_by(common)
         yield _held(pages, stream, stream.touching(unsettled) & ~stream.among(common))
 
 
@@ -188,38 +193,39 @@ def _held_in_wave(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield _held(pages, stream, stream.within_page & (stream.substrings % _WAVES == wave))
 
 
-def _shared_article(sharing: np.ndarray, n_words: np.ndarray, own_words: float) -> np.ndarray:
-    """Which of a page's repeated blocks are its article: the least shared ones that dwarf its own words, if any."""
+def _republished(sharing: np.ndarray, n_words: np.ndarray, own_words: float) -> np.ndarray:
+    """Which of a page's repeated blocks are its article: the least shared ones that outweigh its own words, if any."""
     order = np.argsort(sharing)
-    words = np.cumsum(n_words[order])
-    enough = sharing[order][(words >= _ARTICLE_WORDS) & (words >= _COVERED_SHARE * (words + own_words))]
-    return sharing <= (_QUOTED_FACTOR * enough[0] if len(enough) else 0)
+    words, n_pages = np.cumsum(n_words[order]), sharing[order].astype(float)
+    factors = np.minimum(n_pages * (n_pages - 1) / 2, _MAX_ARTICLE_FACTOR)
+    enough = n_pages[words >= np.maximum(factors * own_words, _ARTICLE_WORDS)]
+    return sharing < (_QUOTED_FACTOR * enough[0] if len(enough) else 0)
 
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in _in_chunks(batches):
         stream, bounds = _Stream(pages["blocks"]), _list_bounds(pages["blocks"])
         rows, roles = np.repeat(np.arange(len(pages)), np.diff(bounds)), pages["roles"].flatten().to_numpy()
-        n_words, content = np.diff(stream.block_bounds) - 1, roles == CONTENT
+        n_words, content, is_loose = np.diff(stream.block_bounds) - 1, roles == CONTENT, roles <= MAIN
 
         def words_on_page(blocks: np.ndarray) -> np.ndarray:
             return np.bincount(rows, n_words * blocks, len(pages))[rows]
 
         standard = content & stream.blocks_covered_by(pages["everywhere"])
-        republished = 2 * words_on_page(standard) > words_on_page(content)
-        repeated = np.where(content, standard & ~republished, stream.blocks_covered_by(pages["substrings"]))
-        if pages["rare"].null_count < len(pages):
-            sharing = stream.block_sharing(pages["substrings"], pages["rare"], pages["rare_counts"])
-            rare = (roles == UNDECLARED) & ~repeated & (sharing >= _TEMPLATE_PAGES)
-            own = ~repeated & ~rare & (roles != FRAME)
-            own_words = words_on_page(own)
-            for page in np.unique(rows[rare & (own_words < _ARTICLE_WORDS) & (words_on_page(own & content) == 0)]):
-                blocks = bounds[page] + np.flatnonzero(rare[bounds[page] : bounds[page + 1]])
-                rare[blocks] = ~_shared_article(sharing[blocks], n_words[blocks], own_words[blocks[0]])
-            repeated |= rare
-        # Beside a declared article, other unique text is taken for frame, unless it is the greater part.
-        is_open = words_on_page(~repeated & (roles == UNDECLARED)) > words_on_page(~repeated & content)
-        kept = ~repeated & (roles != FRAME) & (content | is_open)
+        is_whole_article = 2 * words_on_page(standard) > words_on_page(content)
+        repeated = np.where(content, standard & ~is_whole_article, stream.blocks_covered_by(pages["substrings"]))
+        if is_loose.any():
+            common = stream.pages_with(pages["substrings"], pages["counts"])
+            sharing = stream.block_sharing(common + stream.pages_with(pages["rare"], pages["rare_counts"]))
+            repeated |= is_loose & (sharing >= _TEMPLATE_PAGES)
+            own_words = words_on_page(~repeated & is_loose)
+            doubtful = repeated & is_loose & (words_on_page(content) == 0)
+            for page in np.unique(rows[doubtful & (words_on_page(doubtful) >= own_words)]):
+                blocks = bounds[page] + np.flatnonzero(doubtful[bounds[page] : bounds[page + 1]])
+                repeated[blocks] = ~_republished(sharing[blocks], n_words[blocks], own_words[blocks[0]])
+        # Beside declared text, other unique text is taken for frame, unless it is the greater part.
+        declared, undeclared = ~repeated & (content | (roles == MAIN)), ~repeated & (roles == UNDECLARED)
+        kept = declared | undeclared & (words_on_page(undeclared) > words_on_page(declared))
         texts = pc.list_element(pc.split_pattern(pages["blocks"].flatten(), " ", max_splits=1), 1)
         yield pa.record_batch(
             {
@@ -261,11 +267,11 @@ def _candidates(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def _templates(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Each host's common `substrings`, and those of them that are `everywhere`, both sorted.
+    """Each host's sorted common `substrings` with their `counts` of pages, and those of them that are `everywhere`.
 
     Being on a tenth of the pages each, they are at most ten times as many as the tokens of an average page.
     """
-    on_nearly_all = F.when(F.col("count") >= F.col("min_everywhere"), F.col("substring"))
+    on_most = F.when(F.col("count") >= F.col("min_everywhere"), F.col("substring"))
     return (
         _with_lists(parsed, stored(_candidates(parsed, hosts), "candidates"))
         .select("host", "digest", "blocks", "size", "substrings")
@@ -278,9 +284,10 @@ def _templates(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
         .where(F.col("count") >= F.col("min_pages"))
         .groupBy("host")
         .agg(
-            F.sort_array(F.collect_list("substring")).alias("substrings"),
-            F.sort_array(F.collect_list(on_nearly_all)).alias("everywhere"),
+            F.sort_array(F.collect_list(F.struct("substring", "count"))).alias("found"),
+            F.sort_array(F.collect_list(on_most)).alias("everywhere"),
         )
+        .selectExpr("host", "found.substring AS substrings", "found.count AS counts", "everywhere")
     )
 
 
@@ -292,8 +299,8 @@ def _rare_repeats(parsed: DataFrame, hosts: DataFrame, templates: DataFrame) ->
     key, substring = ["host", "substring"], F.explode(F.array_distinct("held")).alias("substring")
     # On the other hosts every substring of enough pages is common.
     large = hosts.where(F.col("min_pages") > _TEMPLATE_PAGES).select("host")
-    undeclared = rows_among(parsed.where(F.array_contains("roles", UNDECLARED)), large, large.count())
-    held = _with_lists(undeclared, templates.drop("everywhere")).mapInArrow(_held_unsettled, _HELD_LAYOUT)
+    undeclared = rows_among(parsed.where(F.array_min("roles") <= MAIN), large, large.count())
+    held = _with_lists(undeclared, templates.select("host", "substrings")).mapInArrow(_held_unsettled, _HELD_LAYOUT)
     held = stored(held.where(F.size("held") > 0).distinct(), "unsettled")
     n_pages, n_unsettled = held.agg(F.count("*"), F.sum(F.size("held"))).first()
     if not n_pages:
@@ -347,8 +354,8 @@ def extract_main_text(pages: DataFrame, group_bytes: int = GROUP_BYTES) -> DataF
     parsed = stored(hosted.select("page_id", "url", "host", "page.*", digest), "blocks")
     filled = parsed.where(F.col("size") > 0)
     hosts = materialize(_hosts(filled, group_bytes))
-    templates = stored(_templates(filled, hosts), "templates")
-    rare = stored(_rare_repeats(filled, hosts, templates), "rare-repeats")
+    templates = stored_alone(partial(_templates, filled, hosts), "templates")
+    rare = stored_alone(partial(_rare_repeats, filled, hosts, templates), "rare-repeats")
     return _with_lists(_with_lists(parsed, rare), templates).mapInArrow(
         _main_texts, "page_id long, url string, text string, n_blocks long, n_repeated long"
     )

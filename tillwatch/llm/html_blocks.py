@@ -5,8 +5,8 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-# What markup declares a block to be: nothing in particular, part of the article, or part of the frame around it.
-UNDECLARED, CONTENT, FRAME = range(3)
+# What markup declares a block to be: nothing in particular, in the main part, in an article, or in the frame.
+UNDECLARED, MAIN, CONTENT, FRAME = range(4)
 
 # Names of HTML elements, by the way they are treated.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -16,7 +16,7 @@ _BLOCK = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split()
 )
-_FRAME = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_FRAME = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
@@ -26,12 +26,16 @@ _FRAME_WORDS = frozenset(
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
     promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# A name that begins with one of these is frame whatever follows.
+_FRAME_PREFIXES = frozenset("ad ads advert comment comments cookie".split())
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:=|\s*/?$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden=["']?true""")
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 # `has-sidebar` and the like describe a wrapper, not a sidebar.
 _NAME_WORD = re.compile(r"\b(?:has|no|with)[-_][\w-]+|[a-z]+")
 # An undeclared block with this share of its text in links is a menu, unless it is a heading.
 _MENU_LINK_SHARE = 0.7
+# An element without an article is a wrapper if it has so many words, and this share of those outside declared frame.
+_WRAPPER_WORDS, _WRAPPER_SHARE = 20, 0.7
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*+"[^"]*"|=\s*+'[^']*'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)""", re.S
@@ -49,34 +53,49 @@ class Block(NamedTuple):
 
 
 class _Open(NamedTuple):
-    """An element that has not ended yet, the block element that it is or lies in, and its role."""
+    """An element that has not ended yet, the block element that it is or lies in, its role, and its scope.
+
+    Each element that only hints at frame begins a scope. They are numbered in page order; the page itself is 0.
+    """
 
     name: str
     element: str
     role: int
+    scope: int
+
 
+def _role(name: str, attributes: str, inherited: int, in_article: bool) -> tuple[int, bool]:
+    """An element's role, and whether it hints at frame.
 
-def _role(name: str, attributes: str, inherited: int, open_counts: Counter) -> int:
+    `sidebar` declares frame, but `sidebar-right` may name a layout, and a form may wrap a whole page.
+    """
     if name in ("html", "body"):
-        return inherited
-    words = set(_NAME_WORD.findall(" ".join(_NAMES.findall(attributes)))) if attributes else set()
-    if name in _FRAME or attributes and _HIDDEN.search(attributes):
-        return FRAME
+        return inherited, False
+    if name in _FRAME or name == "header" and not in_article or attributes and _HIDDEN.search(attributes):
+        return FRAME, False
     if name == "main":
-        return CONTENT
-    if words & _FRAME_WORDS or "header" in {name, *words} and not open_counts["article"]:
-        return FRAME
-    return CONTENT if name == "article" and inherited != FRAME else inherited
+        return CONTENT if inherited == CONTENT else MAIN, False
+    hints = name == "form"
+    for given in " ".join(_NAMES.findall(attributes)).split() if attributes else ():
+        words = _NAME_WORD.findall(given)
+        of_frame = [word in _FRAME_WORDS or word == "header" and not in_article for word in words]
+        if words and (all(of_frame) or words[0] in _FRAME_PREFIXES and name != "article"):
+            return FRAME, False
+        hints |= any(of_frame)
+    if name == "article" and inherited != FRAME:
+        return CONTENT, False
+    return inherited, hints and name in _BLOCK
 
 
 class _Reader:
     """Follows the open elements, forgiving missing and stray end tags, and gathers text into blocks."""
 
     def __init__(self):
-        self.blocks: list[Block] = []
-        self._open = [_Open("", "body", UNDECLARED)]
+        self._found: list[tuple[Block, int]] = []
+        self._outer_scopes = [0]
+        self._open = [_Open("", "body", UNDECLARED, 0)]
         self._open_counts: Counter = Counter()
-        self._parts: tuple[list[str], ...] = ([], [], [])
+        self._parts: tuple[list[str], ...] = ([], [], [], [])
         self._linked_chars = 0
 
     def text(self, text: str) -> None:
@@ -94,9 +113,12 @@ class _Reader:
             if name in _CLOSED_BY_SIBLING and self._open[-1].element == name:
                 self.end(name)
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            _, element, inherited = self._open[-1]
-            role = _role(name, attributes, inherited, self._open_counts)
-            self._open.append(_Open(name, name if name in _BLOCK else element, role))
+            _, element, inherited, scope = self._open[-1]
+            role, hints = _role(name, attributes, inherited, self._open_counts["article"] > 0)
+            if hints:
+                self._outer_scopes.append(scope)
+                scope = len(self._outer_scopes) - 1
+            self._open.append(_Open(name, name if name in _BLOCK else element, role, scope))
             self._open_counts[name] += 1
 
     def end(self, name: str) -> None:
@@ -111,10 +133,53 @@ class _Reader:
         for role, parts in enumerate(self._parts):
             if parts and (text := " ".join("".join(parts).split())):
                 is_menu = role == UNDECLARED and self._linked_chars >= _MENU_LINK_SHARE * len(text)
-                self.blocks.append(Block(text, self._open[-1].element, FRAME if is_menu else role))
+                _, element, _, scope = self._open[-1]
+                self._found.append((Block(text, element, FRAME if is_menu else role), scope))
             parts.clear()
         self._linked_chars = 0
 
+    def blocks(self) -> list[Block]:
+        """All blocks. A hint makes frame, unless it is on a wrapper of the page's main text."""
+        if len(self._outer_scopes) == 1:
+            return [block for block, _ in self._found]
+        declared = self._words_by_scope(MAIN, CONTENT)
+        wrappers = {scope := self._article_scope(declared) if declared else self._dominant_scope()}
+        while scope:
+            wrappers.add(scope := self._outer_scopes[scope])
+        # An article under a hint might be a teaser, so it is not allowed to displace the text outside.
+        has_rival = self._words_by_scope(UNDECLARED)[0] >= _WRAPPER_WORDS
+
+        def settled(role: int, scope: int) -> int:
+            if scope not in wrappers or role == FRAME or declared and role == UNDECLARED:
+                return FRAME
+            return UNDECLARED if has_rival else role
+
+        return [block._replace(role=settled(block.role, scope)) if scope else block for block, scope in self._found]
+
+    def _words_by_scope(self, *roles: int) -> Counter:
+        words: Counter = Counter()
+        for block, scope in self._found:
+            if block.role in roles:
+                words[scope] += block.text.count(" ") + 1
+        return words
+
+    def _article_scope(self, declared: Counter) -> int:
+        """The scope with the most declared words, where each hint around them halves their worth."""
+        worth = [1.0]
+        for outer in self._outer_scopes[1:]:
+            worth.append(worth[outer] / 2)
+        return max(declared, key=lambda scope: declared[scope] * worth[scope])
+
+    def _dominant_scope(self) -> int:
+        """The innermost scope that holds most of the page."""
+        words = self._words_by_scope(UNDECLARED)
+        enough = max(_WRAPPER_WORDS, _WRAPPER_SHARE * words.total())
+        for scope in range(len(self._outer_scopes) - 1, 0, -1):
+            if words[scope] >= enough:
+                return scope
+            words[self._outer_scopes[scope]] += words[scope]
+        return 0
+
 
 def read_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space reduced to single spaces."""
@@ -132,4 +197,4 @@ def read_blocks(page: str) -> list[Block]:
             reader.start(name, attributes.lower())
     reader.text(page[offset:])
     reader.end_block()
-    return reader.blocks
+    return reader.blocks()
