@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import decontamination, mixing, near_duplicates, quality, repeats
-from tillwatch.llm.corpus import held_out, stored
+from tillwatch.llm.corpus import held_out, stored_alone
 from tillwatch.llm.queries import SOURCE_WEIGHTS, read
 
 
@@ -30,8 +30,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or a part of one: the stage before may have cut the rest."""
+    return decontamination.drop_contaminated(docs, decontamination.with_excerpts(read(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read from there."""
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is written to the shared folder and read from there. The one before it and the stage's working tables
+    are then removed.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read(spark, sf_dir, "documents")
+        name, stage = STAGES[n_stages - 1]
+        return stored_alone(lambda: stage(spark, after(n_stages - 1), sf_dir), name)
+
+    return after(len(STAGES))

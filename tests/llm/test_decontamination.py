@@ -4,7 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpora import in_order, odd_documents, prose, table, tuples
 from tillwatch.llm import corpus, decontamination
@@ -19,16 +23,16 @@ def weighted(words, width):
     return Counter({shingle: count * len("".join(shingle).encode()) for shingle, count in counts.items()})
 
 
-def brute_force_matches(text, items):
+def brute_force_matches(text, items, shingle_words=2, min_similarity=0.7):
     words, matches = re.findall(r"\w+", (text or "").lower()), []
     for item_id, item in sorted(set(items)):
         wanted = re.findall(r"\w+", (item or "").lower())
-        width, size = min(5, len(wanted)), len(wanted)
+        width, size = min(shingle_words, len(wanted)), len(wanted)
         target = weighted(wanted, width)
         firsts = range(max(1, len(words) - size + 1)) if wanted else []
         windows = [weighted(words[first : first + size], width) for first in firsts]
         scores = [(window & target).total() / (window | target).total() for window in windows]
-        if max(scores, default=0) >= 0.8:
+        if max(scores, default=0) >= min_similarity:
             matches.append((item_id, max(scores), scores.index(max(scores)), min(size, len(words))))
     return matches
 
@@ -44,8 +48,54 @@ def test_the_index_finds_exactly_the_codes_within_the_radius(radius):
     assert found == list(zip(*np.nonzero(near))) and len(found) >= 150
 
 
+def test_the_blocks_keep_most_unrelated_fingerprints_out_and_all_near_ones_in():
+    chance, groups = np.random.default_rng(1), np.zeros(300, int)
+    codes = chance.integers(2**64, size=(300, 4), dtype=np.uint64)
+    # Spread evenly, the differences leave just one block near enough.
+    flips = np.array([[15] * 15 + [7]] * 300, np.uint16).view(np.uint64)
+    index = HammingIndex(codes, groups, decontamination.RADIUS)
+    assert sum(len(asking) for asking, _ in index.candidates(codes ^ flips, groups)) < 0.2 * 300**2
+    assert np.array_equal(np.concatenate(list(index.within_radius(codes ^ flips, groups)), axis=1), [range(300)] * 2)
+
+
+def matches_in(texts, items, shingle_words=2, min_similarity=0.7, radius=decontamination.RADIUS):
+    listed = pa.table({"item_id": range(len(items)), "text": items})
+    found = decontamination._matches(decontamination._indexes(listed, shingle_words, radius), min_similarity, texts)
+    return [sorted(tuple(match.values()) for match in matches) for matches in found.to_pylist()]
+
+
+STUTTERING = st.lists(st.sampled_from(["a", "bb", "cccc"]), max_size=14).map(" ".join)
+
+
+@given(st.lists(STUTTERING, min_size=1, max_size=3), st.lists(STUTTERING, min_size=1, max_size=2), st.integers(1, 3))
+@settings(deadline=None, max_examples=40)
+def test_sliding_similarities_count_repeated_shingles_exactly(texts, items, shingle_words):
+    expected = [brute_force_matches(text, list(enumerate(items)), shingle_words) for text in texts]
+    assert matches_in(pa.array(texts), items, shingle_words, radius=127) == expected
+
+
+@pytest.mark.parametrize("n_taken, put", [(1, ["other"]), (0, ["other"]), (1, [])], ids=["replaced", "added", "gone"])
+def test_sample_items_are_found_with_one_word_edited(sample_data, n_taken, put):
+    items, texts = pq.read_table(sample_data / "sf0.1" / "benchmark.parquet")["text"].to_pylist(), []
+    for words in map(str.split, items):
+        words[len(words) // 2 : len(words) // 2 + n_taken] = put
+        texts.append(" ".join([prose(1, 30), *words, prose(2, 30)]))
+    found = matches_in(pa.array(texts), items)
+    assert np.mean([[match[0] for match in matches] == [item] for item, matches in enumerate(found)]) >= 0.95
+
+
+def test_endless_near_matches_are_compared_as_text_only_once(monkeypatch):
+    compared, similarity = [], decontamination.ItemIndex._similarity
+    monkeypatch.setattr(
+        decontamination.ItemIndex, "_similarity", lambda *given: compared.append(given) or similarity(*given)
+    )
+    ((match,),) = matches_in(pa.array(["tick tock " * 10_000]), ["tick tock " * 20 + "boom"])
+    assert 0.9 < match[1] < 1 and len(compared) == 1
+
+
+@pytest.mark.parametrize("bar", [(2, 0.7), (5, 0.8)])
 @pytest.mark.parametrize("max_index_bytes", [1 << 20, 700])
-def test_matches_equal_a_comparison_of_every_window(spark, max_index_bytes):
+def test_matches_equal_a_comparison_of_every_window(spark, max_index_bytes, bar):
     long, short = prose(40, 90), prose(41, 16)
     items = [(1, long), (2, short), (2, short), (3, "Quux, zork!"), (4, ""), (5, None), (6, "ha " * 8)]
     words = long.split()
@@ -63,9 +113,9 @@ def test_matches_equal_a_comparison_of_every_window(spark, max_index_bytes):
         " ".join(words[3:85]),
     ]
     rows = [*enumerate(texts), *odd_documents(100, 300)]
-    result = find_contamination(table(spark, rows), table(spark, items, ITEMS), max_index_bytes=max_index_bytes)
+    result = find_contamination(table(spark, rows), table(spark, items, ITEMS), *bar, max_index_bytes=max_index_bytes)
     found = in_order((row.doc_id, [tuple(match) for match in matches]) for row, matches in result.collect())
-    assert found == in_order((doc_id, brute_force_matches(text, items)) for doc_id, text in rows)
+    assert found == in_order((doc_id, brute_force_matches(text, items, *bar)) for doc_id, text in rows)
     assert sorted(doc_id for doc_id, matches in found if matches) == [0, 1, 2, 3, 7, 9, 10]
 
 
@@ -86,11 +136,18 @@ def test_a_large_benchmark_is_indexed_only_in_tasks(spark, monkeypatch, max_broa
 def test_no_edited_item_is_lost_at_the_very_threshold(spark):
     items = [(item_id, prose(1000 + item_id, 54)) for item_id in range(1500)]
     edited = [(item_id, " ".join([*item.split()[:25], "other", *item.split()[26:]])) for item_id, item in items]
-    clean = [(doc_id,) for (doc_id, text), item in zip(edited, items) if not brute_force_matches(text, [item])]
-    kept = drop_contaminated(table(spark, edited), table(spark, items, ITEMS))
-    assert tuples(kept.select("doc_id")) == in_order(clean) and 100 < len(clean) < 500
-    joined = find_contamination(table(spark, edited), table(spark, items, ITEMS), max_index_bytes=100_000)
-    assert tuples(joined.where("size(matches) = 0").select("row.doc_id")) == in_order(clean)
+    clean = [(doc_id,) for (doc_id, text), item in zip(edited, items) if not brute_force_matches(text, [item], 5, 0.8)]
+    assert 100 < len(clean) < 500
+    for max_bytes in (decontamination.MAX_INDEX_BYTES, 100_000):
+        found = find_contamination(table(spark, edited), table(spark, items, ITEMS), 5, 0.8, max_index_bytes=max_bytes)
+        assert tuples(found.where("size(matches) = 0").select("row.doc_id")) == in_order(clean)
+    assert drop_contaminated(table(spark, edited), table(spark, items, ITEMS)).count() == 0
+
+
+def test_excerpts_cover_an_item_from_end_to_end(spark):
+    items = [(1, "a b, c d é"), (2, "a b"), (3, None)]
+    found = tuples(decontamination.with_excerpts(table(spark, items, ITEMS), n_words=2).distinct())
+    assert found == in_order([*items, (1, "a b"), (1, "c d"), (1, "d é")])
 
 
 def test_an_item_at_the_end_of_a_very_long_text_drops_it(spark):

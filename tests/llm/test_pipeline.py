@@ -1,5 +1,8 @@
 """Each stage of the corpus pipeline takes effect on planted cases. All texts are made up for the test."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +10,10 @@ import corpus_pipeline
 from tests.llm.corpora import odd_documents, prose, table
 from tillwatch.llm.corpus import stored
 from tillwatch.llm.queries import read
+from tillwatch.runtime import shared_folder
 
 ITEM, PASSAGE = prose(900, 30), prose(901, 60)
+OPENING, ENDING = prose(910, 25), prose(911, 15)
 CLEAN = {n: prose(100 + n, 40 + n) for n in range(150) if n % 3}
 JUNK = {n: prose(100 + n, 40 + n).upper().replace(" ", "!! ") for n in range(0, 150, 3)}
 PLANTED = {
@@ -16,6 +21,8 @@ PLANTED = {
     201: f"{prose(902, 50)} {PASSAGE}",
     202: f"{PASSAGE} {prose(903, 50)}",
     203: f"{prose(904, 50)} {ITEM} {prose(905, 20)}",
+    204: f"{prose(907, 50)} {OPENING}",
+    205: f"{OPENING} {ENDING} {prose(908, 50)}",
 }
 
 
@@ -26,15 +33,16 @@ def write_folder(spark, folder, rows):
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n in CLEAN)) for n in range(150)]
     table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = [(1, ITEM), (2, f"{OPENING} {ENDING}")]
+    table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, tmp_path):
     folder = str(tmp_path)
     write_folder(spark, folder, [*(CLEAN | JUNK | PLANTED).items(), *odd_documents(1000, 3000)])
     unique = {n: text for n, text in (CLEAN | PLANTED).items() if n != 200}
-    cut = unique | {202: f" {prose(903, 50)}"}
-    expected = [CLEAN | PLANTED, unique, cut, {n: text for n, text in cut.items() if n != 203}]
+    cut = unique | {202: f" {prose(903, 50)}", 205: f" {ENDING} {prose(908, 50)}"}
+    expected = [CLEAN | PLANTED, unique, cut, {n: text for n, text in cut.items() if n < 203}]
 
     docs = original = read(spark, folder, "documents")
     for (name, stage), texts in zip(corpus_pipeline.STAGES, expected):
@@ -48,6 +56,30 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, tmp_path):
     assert words["1"] / words["0"] == pytest.approx(2, rel=0.01)
 
 
-def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
+def test_each_stage_treats_odd_rows_as_described(spark, tmp_path):
+    odd, folder = [*odd_documents(1000, 3000), (None, f"{PASSAGE}!"), (None, ITEM)], str(tmp_path)
+    write_folder(spark, folder, [*(CLEAN | JUNK).items(), (201, PASSAGE), *odd])
+    docs, stages = read(spark, folder, "documents"), dict(corpus_pipeline.STAGES)
+    twice, wordless = (1050, prose(2, 60)), [row for row in odd if not (row[1] or "").split()]
+
+    def after(name: str) -> Counter:
+        kept = stages[name](spark, docs, folder).where("doc_id IS NULL OR doc_id >= 1000")
+        return Counter(map(tuple, kept.select("doc_id", "text").collect()))
+
+    good = after("quality")
+    assert good <= Counter(odd) and good[twice] == 2 and good[None, prose(5, 50)] == 1
+    assert good[1000, None] == good[1001, ""] == good[None, None]
+    assert after("near_duplicates") == Counter(odd) - Counter([twice, *wordless[1:]])
+    gone = Counter([(None, f"{PASSAGE}!"), (1006, "z" * 300), odd[4]])
+    assert after("repeats") == Counter([*odd, (None, "!"), (1006, "z"), (1004, odd[4][1][:17])]) - gone
+    assert after("decontamination") == Counter(odd[:-1])
+    mix = stages["mixing"](spark, docs, folder)
+    assert mix.where("source IS NULL").count() > 0 and mix.where("n_words = 0").count() == 0
+
+
+def test_an_empty_corpus_gives_an_empty_mix_and_leaves_no_working_tables(spark, tmp_path):
     write_folder(spark, tmp_path, [])
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["mixing"]

@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, verbatim or lightly edited.
 
-Windows of as many words as an item are fingerprinted by SimHash, a multi-index finds all items of that size within a
-Hamming radius, and the exact weighted Jaccard similarity of their shingles decides. A shingle weighs as many bytes as
-its words have, so short function words count for little.
+Windows of as many words as an item are fingerprinted by a SimHash of 256 bits, a multi-index finds all items of that
+size within a Hamming radius, and the exact weighted Jaccard similarity of their shingles decides. A shingle weighs as
+many bytes as its words have, so short function words count for little. Shingles are pairs of words, because items are
+short and every edit breaks as many shingles as these have words.
 
 A window can only reach the similarity if that share of its weight lies in shingles of items of its size. Prefix sums
 test this at every position, and windows that fail are not fingerprinted, which saves work and loses no match.
@@ -29,28 +30,33 @@ from tillwatch.llm.arrays import (
     GOLDEN,
     bits_of,
     byte_lengths,
+    changes,
     from_bits,
     joined_bytes,
     portions,
     ranges,
     running_total,
+    runs,
     scrambled,
     span_hashes,
     tokenize,
 )
-from tillwatch.llm.corpus import broadcast_if_few, over_texts, stored
+from tillwatch.llm.corpus import broadcast_if_few, over_texts, stored, stored_alone
 from tillwatch.llm.hamming import HammingIndex
 from tillwatch.operators.joins import rows_among
 
-SHINGLE_WORDS = 5
-MIN_SIMILARITY = 0.8
-# A pair at similarity 0.8 differs in 9.7 bits on average, with a deviation of 2.9; about one in 100,000 is further.
-RADIUS = 23
+SHINGLE_WORDS = 2
+MIN_SIMILARITY = 0.7
+# Unrelated texts differ in 128 bits on average, and a pair at similarity 0.7 in 49, with a deviation of 6.3. About one
+# in 100 such pairs is further apart than the radius, one in 1,000 at 0.75 and one in 50,000 at 0.8.
+RADIUS = 63
+EXCERPT_WORDS = 13
 MAX_INDEX_BYTES = 4 << 20
 
 # Words are runs of letters, digits and anything beyond ASCII but for typographic spaces, quotes and dashes.
 _KINDS = bytes(byte >= 128 or chr(byte).isalnum() for byte in range(256))
 _TYPOGRAPHY = (re.compile(rb"\xc2[\xa0-\xbf]"), re.compile(rb"\xe2\x80[\x80-\xbf]"))
+_CODE_WORDS = 4
 _SIEVE_BITS = 20
 _ANCHOR_CELL_BITS = 21
 _SHINGLES_AT_ONCE = 1 << 14
@@ -94,13 +100,17 @@ class Shingles(NamedTuple):
     weights: np.ndarray
 
     def simhashes(self, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For each window, the bits that over half of its weight votes for."""
-        codes = np.empty(len(firsts), np.uint64)
+        """For each window a row of words, with the bits that most of its votes are for.
+
+        A shingle votes with the square root of its weight, so that the cosine of two windows is their shared weight.
+        """
+        codes, salts = np.empty((len(firsts), _CODE_WORDS), np.uint64), np.arange(_CODE_WORDS, dtype=np.uint64)
         for part in portions(sizes, _SHINGLES_AT_ONCE):
             used = np.unique(ranges(firsts[part], sizes[part]))
-            votes = running_total((2 * bits_of(self.hashes[used]).view(np.int8) - 1) * self.weights[used, None])
+            bits = bits_of(scrambled(self.hashes[used, None] + salts)).reshape(len(used), -1).view(np.int8)
+            votes = running_total((2 * bits - 1) * np.sqrt(256 * self.weights[used, None]).astype(np.int32))
             begins = np.searchsorted(used, firsts[part])
-            codes[part] = from_bits(votes[begins + sizes[part]] > votes[begins])
+            codes[part] = from_bits(votes[begins + sizes[part]] > votes[begins]).reshape(-1, _CODE_WORDS)
         return codes
 
 
@@ -113,17 +123,33 @@ class ItemIndex:
         shingles = words.shingles(width)
         self.fingerprints = HammingIndex(shingles.simhashes(self.firsts, self.sizes), self.sizes, radius)
         hashes, sizes = shingles.hashes[ranges(self.firsts, self.sizes)], np.repeat(self.sizes, self.sizes)
+        owners = np.repeat(np.arange(len(items), dtype=np.uint64), self.sizes)
+        self._owned, self._owned_counts = np.unique(hashes + owners, return_counts=True)
+        self._totals = np.diff(running_total(shingles.weights)[[self.firsts, self.firsts + self.sizes]], axis=0)[0]
         known = np.unique(np.column_stack([hashes, sizes.view(np.uint64)]), axis=0)
         self._known, self._known_sizes = known[:, 0].copy(), known[:, 1].astype(np.int64)
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[hashes >> 64 - _SIEVE_BITS] = True
 
+    def _dense_hits(self, shingles: Shingles, bounds: np.ndarray, similarity: float) -> np.ndarray:
+        """The shingles that some item may have, where such shingles make up that share of a window of any size."""
+        is_hit = self._sieve.take((shingles.hashes >> 64 - _SIEVE_BITS).view(np.int64))
+        surplus = running_total(shingles.weights * (1024 * is_hit - int(1024 * similarity)))
+        best_from = np.maximum.accumulate(surplus[::-1])[::-1]
+        shortest = min(self.sizes.min(), len(surplus))
+        firsts = np.flatnonzero(best_from[shortest:] >= surplus[: len(surplus) - shortest])
+        is_short = (np.diff(bounds) >= self.width) & (np.diff(bounds) < shortest + self.width)
+        stops = np.minimum(np.union1d(firsts, bounds[:-1][is_short]) + self.sizes.max(), len(is_hit))
+        newly_reached = np.minimum(np.diff(stops, prepend=0), self.sizes.max())
+        reached = ranges(stops - newly_reached, newly_reached)
+        return reached[is_hit[reached]]
+
     def windows(self, shingles: Shingles, bounds: np.ndarray, similarity: float) -> np.ndarray:
         """First shingle, length and item size of each window with that share of its weight in items of that size.
 
         A window is as long as the item, or it is the whole of a shorter text.
         """
-        sifted = np.flatnonzero(self._sieve.take((shingles.hashes >> 64 - _SIEVE_BITS).view(np.int64)))
+        sifted = self._dense_hits(shingles, bounds, similarity)
         low, high = (np.searchsorted(self._known, shingles.hashes[sifted], side) for side in ("left", "right"))
         hits, hit_sizes = np.repeat(sifted, high - low), self._known_sizes[ranges(low, high - low)]
         weight_before = running_total(shingles.weights)
@@ -146,16 +172,57 @@ class ItemIndex:
         """For each (text, item) that match, the similarity, first word and number of words of the first best window."""
         shingles = words.shingles(self.width)
         firsts, lengths, sizes = self.windows(shingles, words.bounds, min_similarity)
-        places = np.column_stack([np.searchsorted(words.bounds, firsts, "right") - 1, firsts, lengths + self.width - 1])
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for windows, items in self.fingerprints.within_radius(shingles.simhashes(firsts, lengths), sizes):
-            for (text, first, n_words), item in zip(places[windows].tolist(), items.tolist()):
-                so_far, *_ = best.get((text, item), (0.0,))
-                if so_far < 1 and (similarity := self._similarity(words, first, n_words, item)) > so_far:
-                    best[text, item] = similarity, first - words.bounds[text], n_words
-        return {pair: window for pair, window in best.items() if window[0] >= min_similarity}
+        windows, items = self._neighbours(shingles.simhashes(firsts, lengths), sizes)
+        order = np.lexsort((firsts[windows], items))
+        firsts, lengths, items = firsts[windows[order]], lengths[windows[order]], items[order]
+        texts = np.searchsorted(words.bounds, firsts, "right") - 1
+
+        best_first = np.lexsort((-self._sliding_similarities(shingles, firsts, lengths, items), texts, items))
+        best = best_first[changes(items[best_first], texts[best_first])]
+        found = np.column_stack([texts, items, firsts, lengths + self.width - 1])[best].tolist()
+        return {
+            (text, item): (similarity, first - words.bounds[text], n_words)
+            for text, item, first, n_words in found
+            if (similarity := self._similarity(words, first, n_words, item)) >= min_similarity
+        }
+
+    def _neighbours(self, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every (window, item) within the radius. Repetitive text has few different windows, and each asks once."""
+        order = np.lexsort((*codes.T, sizes))
+        starts, counts = runs(sizes[order], *codes[order].T)
+        found = self.fingerprints.within_radius(codes[order[starts]], sizes[order[starts]])
+        asking, items = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+        return order[ranges(starts[asking], counts[asking])], np.repeat(items, counts[asking])
+
+    def _sliding_similarities(
+        self, shingles: Shingles, firsts: np.ndarray, lengths: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
+        """The similarity of windows to their items, by which they are sorted, in one pass over each run of windows.
+
+        If an item has a shingle `n` times, an occurrence counts in the windows that hold it but not the `n`-th before
+        it. Those windows are consecutive, so its weight enters and leaves a running total once.
+        """
+        starts, n_windows = runs(items, lengths, firsts - np.arange(len(firsts)))
+        n_shingles = n_windows + lengths[starts] - 1
+        run, offsets = np.repeat(np.arange(len(starts)), n_shingles), ranges(0, n_shingles)
+        keys = shingles.hashes[firsts[starts][run] + offsets] + items[starts][run].view(np.uint64)
+        order = np.lexsort((keys, run))
+        offsets, keys = offsets[order], keys[order]
+
+        places = np.minimum(np.searchsorted(self._owned, keys), len(self._owned) - 1)
+        allowed = self._owned_counts[places] * (self._owned[places] == keys)
+        has_surplus = ranges(0, runs(run, keys)[1]) >= allowed
+        displaced = np.where(has_surplus, offsets.take(np.arange(len(keys)) - allowed, mode="clip"), -1)
+        enters = np.maximum(offsets - lengths[starts][run], displaced) + 1
+        steps, weights = np.zeros(len(firsts) + 1, np.int64), shingles.weights[firsts[starts][run] + offsets]
+        for window, sign in ((enters, 1), (offsets + 1, -1)):
+            np.add.at(steps, starts[run] + np.minimum(window, n_windows[run]), sign * weights)
+
+        shared, weight_before = np.cumsum(steps[:-1]), running_total(shingles.weights)
+        return shared / (weight_before[firsts + lengths] - weight_before[firsts] + self._totals[items] - shared)
 
     def _similarity(self, words: Words, first: int, n_words: int, item: int) -> float:
+        """The similarity by the shingles' texts, so that no match rests on a hash."""
         window = words.weighted(first, n_words, self.width)
         wanted = self.words.weighted(self.firsts[item], self.sizes[item] + self.width - 1, self.width)
         shared = (window & wanted).total()
@@ -311,7 +378,8 @@ def find_contamination(
     A match is (item_id, similarity, first_word, n_words) for the most similar window, the first on ties; they are
     sorted. Case and punctuation play no part. An item shorter than a shingle must occur word for word. Null and
     wordless items match nothing, and a text with fewer words than an item is one window. Repeated items count once,
-    repeated rows each. Texts of any length are searched whole, null ids stay null, and no rows give no rows.
+    repeated rows each. Texts of any length are searched whole, in time that grows with their length even if they
+    repeat an item endlessly. Null ids stay null, and no rows give no rows.
 
     A benchmark of up to `max_index_bytes` goes to every task. A larger one is joined, with the same result, in three
     scans of `docs` whatever its size; pass a stored frame if they are costly to compute.
@@ -327,13 +395,23 @@ def find_contamination(
     else:
         rows = rows.withColumn("digest", _digest(text))
         texts = rows.select("digest", text.alias("text"))
-        joined = _joined_matches(texts, items, shingle_words, min_similarity, radius, max_index_bytes)
-        joined = stored(joined, "contamination")
+        join = partial(_joined_matches, texts, items, shingle_words, min_similarity, radius, max_index_bytes)
+        joined = stored_alone(join, "contamination")
         n_matches = joined.agg(F.sum(F.size("matches"))).first()[0] or 0
         found = rows.join(broadcast_if_few(joined, n_matches * len(_MATCH)), "digest", "left")
     return found.select("row", F.sort_array(F.coalesce("matches", F.array().cast(_MATCHES))).alias("matches"))
 
 
+def with_excerpts(benchmark: DataFrame, n_words: int = EXCERPT_WORDS) -> DataFrame:
+    """The items (item_id, text), and under the same ids excerpts of `n_words` that cover them from end to end."""
+    items = benchmark.select("item_id", "text")
+    words = items.select("item_id", F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words"))
+    last_start = F.size("words") - n_words + 1
+    starts = F.explode(F.array_append(F.sequence(F.lit(1), last_start, F.lit(n_words)), last_start))
+    excerpts = words.where(last_start > 1).withColumn("start", starts)
+    return items.union(excerpts.select("item_id", F.array_join(F.slice("words", F.col("start"), n_words), " ")))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` in which `find_contamination` finds no item, unchanged."""
     return find_contamination(docs, benchmark).where(F.size("matches") == 0).select("row.*")

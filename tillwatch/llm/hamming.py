@@ -1,51 +1,63 @@
-"""Multi-index hashing (Norouzi, Punjani and Fleet, 2012): all 64-bit codes within a Hamming radius."""
+"""Multi-index hashing (Norouzi, Punjani and Fleet, 2012): all binary codes within a Hamming radius."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 
-from tillwatch.llm.arrays import portions, ranges
+from tillwatch.llm.arrays import changes, portions, ranges, runs
 
-_BLOCK_EDGES = (0, 11, 22, 33, 44, 54, 64)
-_BLOCK_BITS = 11
+_BLOCK_BITS = 16
 _PROBES_AT_ONCE = 1 << 18
 
 
 class HammingIndex:
-    """Codes filed under each of their six blocks of bits, apart for each group.
+    """Codes, each one or a row of 64-bit words, filed under each of their 16-bit blocks, apart for each group.
 
-    Two codes within `radius` bits differ by at most `radius // 6` in some block. Probing every value that near to
-    each block of a query therefore finds all codes within the radius.
+    Two codes of `m` blocks within `radius` bits differ by at most `radius // m` in some block. Probing every value
+    that near to each block of a query therefore finds all codes within the radius. One of those flips is made when
+    filing instead, which saves most of the probes.
     """
 
     def __init__(self, codes: np.ndarray, groups: np.ndarray, radius: int):
-        self._codes, self._radius = codes, radius
-        keys = _block_keys(codes, groups)
-        order = np.argsort(keys.ravel())
-        self._keys, self._owners = keys.ravel()[order], order // keys.shape[1]
-        flips = [
-            (block, flip)
-            for block, (low, high) in enumerate(pairwise(_BLOCK_EDGES))
-            for flip in range(1 << high - low)
-            if flip.bit_count() <= radius // keys.shape[1]
-        ]
-        self._probe_blocks, self._probe_flips = np.array(flips).T
+        self._blocks, self._groups, self._radius = _blocks_of(codes), groups, radius
+        n_flips, bits_set = radius // self._blocks.shape[1], np.bitwise_count(np.arange(1 << _BLOCK_BITS))
+        self._filed_flips = np.flatnonzero(bits_set <= min(n_flips, 1))
+        self._probed_flips = np.flatnonzero(bits_set <= max(n_flips - 1, 0))
+
+    @cached_property
+    def _files(self) -> tuple[np.ndarray, ...]:
+        """The different keys, where each one's codes begin and how many they are, and the numbers of those codes."""
+        keys = _keys(self._blocks, self._groups, self._filed_flips)
+        order = np.argsort(keys, axis=None)
+        starts, counts = runs(keys.take(order))
+        return keys.take(order[starts]), starts, counts, order // keys.shape[1]
+
+    def candidates(self, queries: np.ndarray, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of queries and of the codes of their group that are near them in some block, each pair once."""
+        blocks, n_codes = _blocks_of(queries), len(self._blocks)
+        for part in portions(np.full(len(blocks), blocks.shape[1] * len(self._probed_flips)), _PROBES_AT_ONCE):
+            (keys, starts, counts, owners), probes = self._files, _keys(blocks[part], groups[part], self._probed_flips)
+            places = np.minimum(np.searchsorted(keys, probes), len(keys) - 1)
+            n_found = counts[places] * (keys[places] == probes)
+            for rows in portions(n_found.sum(1), _PROBES_AT_ONCE):
+                asking = np.repeat(np.arange(part.start, part.stop)[rows], n_found[rows].sum(1))
+                hits = places[rows][n_found[rows] > 0]
+                pairs = np.sort(asking * n_codes + owners[ranges(starts[hits], counts[hits])])
+                yield np.divmod(pairs[changes(pairs)], n_codes)
 
     def within_radius(self, queries: np.ndarray, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Numbers of queries and of the codes of their group that are near them, each pair once."""
-        n_probes = len(self._probe_flips)
-        for part in portions(np.full(len(queries), n_probes), _PROBES_AT_ONCE):
-            probes = _block_keys(queries[part], groups[part])[:, self._probe_blocks] ^ self._probe_flips
-            firsts = np.searchsorted(self._keys, probes, "left")
-            counts = np.searchsorted(self._keys, probes, "right") - firsts
-            for rows in portions(counts.sum(1), _PROBES_AT_ONCE):
-                asking = np.repeat(np.arange(part.start, part.stop)[rows], counts[rows].sum(1))
-                found = self._owners[ranges(firsts[rows].ravel(), counts[rows].ravel())]
-                near = np.bitwise_count(queries[asking] ^ self._codes[found]) <= self._radius
-                yield np.divmod(np.unique(asking[near] * len(self._codes) + found[near]), len(self._codes))
-
-
-def _block_keys(codes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    values = [(codes >> low & (1 << high - low) - 1).view(np.int64) for low, high in pairwise(_BLOCK_EDGES)]
-    return np.column_stack([(groups * len(values) + block) << _BLOCK_BITS | bits for block, bits in enumerate(values)])
+        """Those of the `candidates` whose whole codes are within the radius."""
+        for asking, found in self.candidates(queries, groups):
+            near = np.bitwise_count(_blocks_of(queries[asking]) ^ self._blocks[found]).sum(1) <= self._radius
+            yield asking[near], found[near]
+
+
+def _blocks_of(codes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.column_stack([codes])).view(np.uint16)
+
+
+def _keys(blocks: np.ndarray, groups: np.ndarray, flips: np.ndarray) -> np.ndarray:
+    """One row for each code: its group with the number and the value of each block, under each of the flips."""
+    exact = (groups[:, None] * blocks.shape[1] + np.arange(blocks.shape[1])) << _BLOCK_BITS | blocks
+    return (exact[:, :, None] ^ flips).reshape(len(blocks), -1)
