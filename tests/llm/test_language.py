@@ -37,6 +37,38 @@ def test_the_lattice_sums_over_all_segmentations():
     assert counts / 1e9 == pytest.approx(expected_counts)
 
 
+def test_the_fitted_model_and_its_posterior_equal_sums_over_listed_segmentations(spark, monkeypatch):
+    monkeypatch.setattr(language, "read_pieces", lambda path: PIECES)
+    rows = [("abab aba, ABAB", "x"), ("abab", "x"), ("abab", "x"), ("bb ba bab", "y"), ("a", "y"), ("bbb", None)]
+    model = fit_languages(table(spark, rows, "text string, lang string"))
+
+    def weighted_cuts(word, probabilities):
+        return [(cut, math.prod(probabilities[cut])) for cut in segmentations(f" {word}".encode())]
+
+    joint = {}
+    for column, lang in enumerate("xy"):
+        own, probabilities = [text for text, label in rows if label == lang], np.full(8, 1 / 8)
+        for _ in range(2):
+            counts = np.zeros(8)
+            for word in " ".join(own).lower().replace(",", "").split():
+                cuts = weighted_cuts(word, probabilities)
+                for cut, weight in cuts:
+                    np.add.at(counts, cut, weight / sum(weight for _, weight in cuts))
+            probabilities = 0.999 * counts / counts.sum() + 0.001 / 8
+        assert model.probabilities[:, column] == pytest.approx(probabilities, abs=2e-4)
+        likelihoods = [sum(weight for _, weight in weighted_cuts(word, probabilities)) for word in ("ab", "a")]
+        joint[lang] = len(own) * math.prod(likelihoods)
+    ((guess,),) = table(spark, [(1, "Ab, a")]).select(identify_language(model)).collect()
+    assert guess.lang == max(joint, key=joint.get)
+    assert guess.score == pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-3)
+
+
+def test_a_missing_vocabulary_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(FileNotFoundError, match="set TOKENIZER_DIR"):
+        language.read_pieces()
+
+
 def test_a_long_word_is_scored_and_learned_whole():
     word = "b" * 29 + "ababab" + "b" * 27 + "abab"
     cuts = [(cut, math.prod(PROBABILITIES[cut])) for cut in segmentations(f" {word}".encode())]

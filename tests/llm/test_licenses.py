@@ -1,14 +1,19 @@
 """Licence expressions, notices and tags. The notices are made up for the test."""
 
+import random
+import re
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpora import in_order, odd_documents, prose, table, tuples
 from tillwatch.llm import queries
 from tillwatch.llm.license_expressions import RESTRICTION, MalformedExpression, evaluate, to_postfix
-from tillwatch.llm.licenses import scan_licenses
+from tillwatch.llm.licenses import PHRASES, scan_licenses
 from tillwatch.llm.queries_sql import BASE_LICENSE_PHRASES
 
 
@@ -37,6 +42,44 @@ def test_malformed_expressions(expression):
         evaluate(expression)
 
 
+def joined(parts):
+    """From two (text, ways to comply) and an operator, the same for both, with only the brackets that are needed."""
+    (left, left_ways), operator, (right, right_ways) = parts
+    if operator == "OR":
+        return f"{left} OR {right}", left_ways + right_ways
+    sides = [f"({side})" if " OR " in side else side for side in (left, right)]
+    return " and ".join(sides), [one + other for one in left_ways for other in right_ways]
+
+
+SINGLE_LICENSES = [
+    (f"{family.upper()}-2.0{exception}", [[RESTRICTION[family] * factor]])
+    for family in ("mit", "mpl", "gpl", "agpl", "cc0")
+    for exception, factor in (("", 1), (" WITH some-exception", 0.75))
+]
+EXPRESSIONS = st.recursive(
+    st.sampled_from(SINGLE_LICENSES),
+    lambda side: st.tuples(side, st.sampled_from(["AND", "OR"]), side).map(joined),
+    max_leaves=12,
+)
+
+
+@given(EXPRESSIONS)
+@settings(deadline=None)
+def test_an_expression_restricts_as_little_as_the_easiest_way_to_comply(expression):
+    text, ways = expression
+    assert evaluate(text).restriction == min(map(max, ways))
+
+
+def test_notices_equal_a_comparison_at_every_word(spark):
+    chance, parts = random.Random(1), [*PHRASES, *" ".join(PHRASES).split(), "é", "x"]
+    texts = ["".join(chance.choice(parts).title() + chance.choice(" -\n") for _ in range(30)) for _ in range(60)]
+    for scan in scan_licenses(table(spark, list(enumerate(texts)))).collect():
+        words = re.findall(r"\w+", texts[scan.doc_id].lower())
+        places = [(at, phrase) for phrase in PHRASES for at in range(len(words))]
+        expected = [(at, phrase) for at, phrase in places if words[at : at + len(phrase.split())] == phrase.split()]
+        assert sorted((finding.word, finding.text) for finding in scan.findings) == sorted(expected)
+
+
 def test_tags_are_evaluated_up_to_the_end_of_their_line_or_comment(spark):
     text = "é /* SPDX-License-Identifier: (MIT OR GPL-2.0) */ x\n<!-- spdx-license-identifier: ISC AND --> MIT License"
     (scan,) = scan_licenses(table(spark, [(1, text)])).collect()

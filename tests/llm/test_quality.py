@@ -1,12 +1,17 @@
 """The quality classifier: calibration, held-out accuracy and odd rows. The junk texts are made up for the test."""
 
+import math
+import re
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import odd_documents, prose, table, tuples
-from tillwatch.llm import queries
+from tillwatch import SEED
+from tillwatch.llm import quality, queries
 from tillwatch.llm.network import best_temperature, fit_network
 from tillwatch.llm.quality import fit_quality, keep_good, quality_score, word_vectors
 
@@ -32,6 +37,36 @@ def test_word_vectors_do_not_depend_on_order_or_partitions(spark):
     assert np.array_equal(word_vectors(table(spark, rows)), word_vectors(table(spark, rows[::-1]).coalesce(1)))
 
 
+def test_vectors_pooling_and_scores_equal_a_word_by_word_version(spark):
+    texts = [prose(1, 30), "Ka ka KA 12,\nka ka", "", "lone", prose(2, 17_000)]
+    docs = table(spark, list(enumerate(texts)))
+    model = fit_quality(docs, table(spark, [(0, 1), (1, 0), (3, 0), (4, 1)], LABELS))
+    tokens = [re.findall(r"[A-Za-z]+|\d+|\n+|[^\w\s]+", text) for text in texts]
+    words = sorted({token for own in tokens for token in own})
+    row_of = dict(zip(words, quality._table_rows(pa.array(words))[0], strict=True))
+    plus, minus = (np.eye(quality.DIMENSIONS)[places] for places in quality._index_vectors(SEED))
+    index, contexts = plus - minus, np.zeros_like(plus)
+    for left, right in (map(row_of.get, pair) for own in tokens for pair in pairwise(own)):
+        contexts[right] += index[left]
+        contexts[left] += index[right][::-1]
+    vectors = contexts / np.maximum(np.linalg.norm(contexts, axis=1), 1)[:, None] + index / math.sqrt(2)
+    assert np.allclose(model.vectors, vectors, atol=1e-6)
+
+    scores, network = dict(docs.select("doc_id", quality_score(model)).collect()), model.network
+    for doc_id, (own, features) in enumerate(zip(tokens, quality.pooled(model.vectors, pa.array(texts)))):
+        met = np.array([vectors[row_of[token]] for token in own] or [np.zeros(quality.DIMENSIONS)])
+        stutter = sum(first @ second for first, second in pairwise(met)) / len(met)
+        mean, spread = met.mean(0), met.std(0)
+        expected = [*mean, *spread, math.hypot(*mean), math.hypot(*spread), stutter, math.log(1 + len(own))]
+        assert features == pytest.approx(expected, abs=1e-3)
+
+        inputs = [min(max((x - center) / unit, -8), 8) for x, center, unit in zip(features, *network[:2])]
+        units = zip(network.hidden_weights.T, network.hidden_bias, network.output_weights)
+        logit = sum(max(math.sumprod(inputs, weights) + bias, 0) * out for weights, bias, out in units)
+        odds = math.exp((logit + network.output_bias[0]) / network.temperature)
+        assert scores[doc_id] == pytest.approx(odds / (1 + odds))
+
+
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_data, tmp_path):
     folder = sample_data / "sf0.01"
     scores = {row.doc_id: row for row in queries.quality_scores(spark, str(folder)).collect()}

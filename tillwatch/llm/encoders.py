@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillwatch.llm.arrays import CHUNK_BYTES, byte_lengths, joined_bytes, portions, running_total
+from tillwatch.llm.vocabularies import tokenizer_file
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -31,13 +32,6 @@ _WHITE = [chr(point) for point in range(0x3001) if chr(point).isspace()] + [_PIE
 _MAY_END_WHITE = np.isin(np.arange(256), [character.encode()[-1] for character in _WHITE])
 
 
-def tokenizer_file(name: str) -> str:
-    """The path of a file in the folder that the environment variable TOKENIZER_DIR names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise FileNotFoundError(f"pass the path of {name}, or set TOKENIZER_DIR to the folder that holds it")
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 class Words(NamedTuple):
     """Texts as numbers of `distinct` words. Those of text `i` are `numbers[bounds[i] : bounds[i + 1]]`."""
 

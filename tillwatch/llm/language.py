@@ -6,7 +6,6 @@ Training is expectation-maximization over the word counts of all labelled docume
 """
 
 import base64
-import os
 from collections.abc import Iterator
 from functools import cached_property, partial
 from itertools import pairwise
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import byte_lengths, joined_bytes, portions, ranges, running_total, tokenize
 from tillwatch.llm.corpus import grand_total, over_texts, stored
+from tillwatch.llm.vocabularies import tokenizer_file
 
 UNDETERMINED = "und"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -79,7 +79,7 @@ def read_pieces(path: str | None = None) -> list[bytes]:
     Those are left out that no lower-cased word, with the space before it, can contain. Single bytes are added,
     so that every word can be cut.
     """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as lines:
+    with open(path or tokenizer_file(VOCABULARY_FILE), "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]) for line in lines} | {bytes([byte]) for byte in range(256)}
     return sorted(p for p in pieces if p and p == p.lower() and all(p.removeprefix(b" ").translate(_KINDS)))
 
