@@ -31,10 +31,30 @@ BOTH_END = A_ENDS | B_ENDS
 MAX_BROADCAST_PAIRS = 4_000_000
 
 _ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, steps binary"
-_ENCODED_BYTES_AT_ONCE = 32 << 20
+_ENCODED_BYTES_AT_ONCE = 10 << 20
 _ALIGNED_BYTES_AT_ONCE = 1 << 18
-_LINKS_AT_ONCE = 1 << 19
-_HELD_COUNTS = 1 << 21
+_LINKS_AT_ONCE = 1 << 18
+_HELD_COUNTS = 1 << 19
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+def stored_in_small_batches(frame: DataFrame, purpose: str) -> DataFrame:
+    """`stored` for a frame that reads or writes alignments.
+
+    Their rows are several times as large as the texts, and Spark's usual batches of them take hundreds of megabytes.
+    """
+    settings = frame.sparkSession.conf
+    usual = {name: settings.get(name) for name in _SMALL_BATCHES}
+    try:
+        for name, value in _SMALL_BATCHES.items():
+            settings.set(name, value)
+        return stored(frame, purpose)
+    finally:
+        for name, value in usual.items():
+            settings.set(name, value)
 
 
 def _paired(high: pa.Array, low: pa.Array) -> pa.Array:
@@ -91,6 +111,8 @@ def _align(encoders: tuple[Encoder, Encoder], batches: Iterator[pa.RecordBatch])
     for batch in batches:
         for chunk in portions(byte_lengths(batch["text"]), _ENCODED_BYTES_AT_ONCE):
             yield from _align_chunk(encoders, batch[chunk])
+            # The worker outlives its task, and Arrow would keep the chunk's pages for as long.
+            pa.default_memory_pool().release_unused()
 
 
 def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
@@ -101,7 +123,7 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
     steps. Repeated rows and null ids are aligned each, other columns are ignored, and no rows give no rows.
     """
     aligned = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_align, (a, b)), _ALIGNED)
-    return stored(aligned.withColumn("row_no", F.monotonically_increasing_id()), "aligned")
+    return stored_in_small_batches(aligned.withColumn("row_no", F.monotonically_increasing_id()), "aligned")
 
 
 def with_sizes(aligned: DataFrame) -> DataFrame:
@@ -157,7 +179,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     pairs = counts.selectExpr("int(shiftright(pair, 32)) AS a_id", "int(pair & 4294967295) AS b_id", "count")
     # A B id has at most one pair for each id of A's vocabulary.
     is_best = F.col("count") == F.max("count").over(Window.partitionBy("b_id"))
-    return stored(pairs.withColumn("is_best", is_best), "link-counts")
+    return stored_in_small_batches(pairs.withColumn("is_best", is_best), "link-counts")
 
 
 def _over_alignments(kernel: Callable[[pa.RecordBatch], pa.Array], result_type: str) -> Column:

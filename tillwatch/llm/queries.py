@@ -136,7 +136,8 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = alignment.align_tokens(read(spark, data_dir, "documents"), ByteLevelEncoder(), PieceEncoder())
     described = alignment.with_sizes(aligned).withColumn("groups_sha256", alignment.groups_digest())
     supported = alignment.with_link_support(described, alignment.link_counts(aligned))
-    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    figures = supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return alignment.stored_in_small_batches(figures, "alignment-figures")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
