@@ -54,15 +54,15 @@ def backfill(spark: SparkSession, stored_events: str, new_events: str, table: st
     taken_in = BatchTable(spark, f"{table}/_backfill/events", TXN_SCHEMA)
     _publish_staged(taken_in, table)
 
-    stored = accepted(read_transactions(spark, stored_events))
-    new = materialize(not_yet_in(accepted(read_transactions(spark, new_events)), stored))
-    earlier = stored.union(taken_in.read().join(new, "event_id", "left_anti"))
-    changes = materialize(_changes(earlier, new))
+    rows, offered = read_dated_table(spark, table), accepted(read_transactions(spark, new_events))
+    # Events that an earlier backfill took in count as new again, so that repeating it gives the same actions.
+    new = materialize(not_yet_in(offered, rows).union(taken_in.read().join(offered, "event_id", "left_semi")))
+    changes = materialize(_changes(accepted(read_transactions(spark, stored_events)).union(taken_in.read()), new))
 
     counts = [F.count_if(F.col("action") == done).alias(f"n_{done}") for done in ("inserted", "restated")]
     report = write_and_read(changes.groupBy("event_day").agg(*counts), f"{table}/_backfill/days")
     staged = f"_backfill/staged-{uuid.uuid4().hex[:12]}"
-    _write_days(_merged_days(read_dated_table(spark, table), changes, report), f"{table}/{staged}/days")
+    _write_days(_merged_days(rows, changes, report), f"{table}/{staged}/days")
     write_table(not_yet_in(new, taken_in.read()), f"{table}/{staged}/events")
     files.write_note(spark, _staging_note(table), {"folder": staged, "batch": len(taken_in.batches())})
     _publish_staged(taken_in, table)
@@ -70,12 +70,12 @@ def backfill(spark: SparkSession, stored_events: str, new_events: str, table: st
     return report
 
 
-def _changes(earlier: DataFrame, new: DataFrame) -> DataFrame:
+def _changes(known: DataFrame, new: DataFrame) -> DataFrame:
     """The inserted and restated rows. Features of a user or merchant whose past has not changed are null."""
     n_new, earliest = new.agg(F.count("*"), F.min("ts")).first()
 
     def side(entity: str) -> DataFrame:
-        concerned = rows_among(earlier, new.select(f"{entity}_id"), n_new)
+        concerned = rows_among(known, new.select(f"{entity}_id"), n_new).join(new, "event_id", "left_anti")
         events = concerned.unionByName(new.withColumn("new_ts", F.col("ts")), allowMissingColumns=True)
         wanted = {name: feature for name, feature in FEATURES.items() if (feature.entity or USER) == entity}
         wanted["new_before"] = Feature(lambda: F.col("_new_before"), entity, maxima={"_new_before": "new_ts"})
@@ -85,15 +85,18 @@ def _changes(earlier: DataFrame, new: DataFrame) -> DataFrame:
         action = F.when(F.isnotnull("new_ts"), "inserted").when(is_restated, "restated")
         return _dated(rows.withColumn("action", action).where(F.isnotnull("action")))
 
-    known = [F.max(name).alias(name) for name in DATED_SCHEMA.names if name != "event_id"]
-    return DataFrame.union(*map(side, ENTITIES)).groupBy("event_id").agg(*known)
+    of_either = [F.max(name).alias(name) for name in DATED_SCHEMA.names if name != "event_id"]
+    return DataFrame.union(*map(side, ENTITIES)).groupBy("event_id").agg(*of_either)
 
 
 def _merged_days(rows: DataFrame, changes: DataFrame, report: DataFrame) -> DataFrame:
     """All rows of the changed days. There is one day for each partition, and their list prunes the scan."""
-    numbers, day = [number for (number,) in report.select(F.unix_date("event_day")).collect()], F.unix_date("event_day")
-    touched = rows.where(day.isin(numbers) | (day.isNull() & F.lit(None in numbers))).withColumn("action", F.lit("kept"))
-    both = touched.join(changes.select("event_id", F.struct("*").alias("change")), "event_id", "full")
+    day = F.unix_date("event_day")
+    numbers = [number for (number,) in report.select(day).collect()]
+    touched = rows.where(day.isin(numbers) | (day.isNull() & F.lit(None in numbers)))
+    wrapped = changes.select("event_id", F.struct("*").alias("change"))
+    both = touched.withColumn("action", F.lit("kept")).join(wrapped, "event_id", "full")
+    both = both.where("action IS NOT NULL OR change.action = 'inserted'")
     merged = both.select(*[F.coalesce(f"change.{name}", name).alias(name) for name in DATED_SCHEMA.names])
     return merged.hint("rebalance", "event_day")
 
