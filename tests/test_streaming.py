@@ -19,6 +19,7 @@ from tillwatch.jobs.serving import serve_requests, warm_state
 from tillwatch.jobs.training import train_model
 from tillwatch.model.boosting import Boosting, with_score
 from tillwatch.schema import FEED_SCHEMA, LATENCY_LOG_SCHEMA, REQUEST_SCHEMA, TXN_SCHEMA
+from tillwatch.sources import files
 from tillwatch.sources.tables import SchemaMismatch
 from tillwatch.streaming import features, feed, replay, serving, totals
 from tillwatch.streaming.arrivals import payment_step, read_progress
@@ -180,8 +181,10 @@ def test_a_burst_raises_an_alert_only_if_the_history_holds_it(spark, source, pla
     assert [alert["event_id"] for alert in records(alerts)] == alerted
 
 
-@pytest.mark.parametrize("rows_per_file", [500_000, 300])
-def test_a_replay_comes_in_ascending_batches(spark, source, places, monkeypatch, rows_per_file):
+@pytest.mark.parametrize("rows_per_file, on_object_store", [(500_000, False), (300, False), (300, True)])
+def test_a_replay_comes_in_ascending_batches(spark, source, places, monkeypatch, rows_per_file, on_object_store):
+    if on_object_store:
+        monkeypatch.setattr(files, "can_be_dated", lambda *place: False)
     monkeypatch.setattr(replay, "ROWS_PER_FILE", rows_per_file)
     rows, batches = spark.range(2000).selectExpr("id * 7 % 2000 AS id"), []
     pace = replay.replay(rows, "id", str(source))

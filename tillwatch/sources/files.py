@@ -2,6 +2,7 @@
 
 import json
 import time
+from collections.abc import Sequence
 from itertools import islice
 from typing import Any
 
@@ -61,6 +62,21 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def can_be_dated(spark: SparkSession, path: str) -> bool:
+    """Write a note, and say whether the file system lets its modification time be set. Object stores do not."""
+    write_note(spark, path, {})
+    system, location = _locate(spark, path)
+    system.setTimes(location, 0, -1)
+    return system.getFileStatus(location).getModificationTime() == 0
+
+
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give files modification times that are one second apart and end now."""
+    for seconds, path in enumerate(paths, int(time.time()) - len(paths)):
+        system, location = _locate(spark, path)
+        system.setTimes(location, 1000 * seconds, -1)
+
+
 def await_tick(spark: SparkSession, path: str) -> None:
     """Rewrite a note until its modification time moves, so that later files are newer than all earlier ones."""
     system, location = _locate(spark, path)

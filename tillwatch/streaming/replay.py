@@ -25,19 +25,29 @@ def replay(rows: DataFrame, order: str, folder: str, min_batches: int = MIN_BATC
     spark, n_rows = rows.sparkSession, rows.count()
     n_files, n_cores = max(min_batches, math.ceil(n_rows / ROWS_PER_FILE)), spark.sparkContext.defaultParallelism
     files_per_batch = min(n_files // min_batches, MAX_FILES_PER_CORE * n_cores)
-    n_batches, staged = math.ceil(n_files / files_per_batch), new_folder(spark, "replay")
-    (
-        rows.withColumn("_copy", F.monotonically_increasing_id())
-        .repartitionByRange(n_batches * files_per_batch, order, "_copy")
-        .select(*rows.columns, F.floor(F.spark_partition_id() / files_per_batch).alias("batch"))
-        .write.parquet(staged, partitionBy="batch")
-    )
-
-    # The file source takes the oldest files first, so batches of equally many files are written one after the other.
-    batches = spark.read.schema(rows.withColumn("batch", F.lit(0)).schema).parquet(staged)
+    n_batches = math.ceil(n_files / files_per_batch)
+    numbered = rows.withColumn("_copy", F.monotonically_increasing_id())
+    ranges = numbered.repartitionByRange(n_batches * files_per_batch, order, "_copy").select(rows.columns)
+
+    # The file source takes the oldest files first.
+    if files.can_be_dated(spark, f"{folder}/_clock"):
+        ranges.write.parquet(folder, "append")
+        parts = files.matching(spark, f"{folder}/part-*")
+        files.date_in_order(spark, sorted(parts, key=lambda path: (len(path), path)))
+    else:
+        _write_batch_by_batch(ranges, folder, n_batches, files_per_batch)
+    slices, most = (max(2, math.ceil(n_rows / n_batches / size)) for size in (ROWS_PER_SLICE, MIN_ROWS_PER_PARTITION))
+    return Pace(files_per_batch, slices=slices, partitions=min(most, max(n_cores, files_per_batch)))
+
+
+def _write_batch_by_batch(ranges: DataFrame, folder: str, n_batches: int, files_per_batch: int) -> None:
+    """Where files cannot be dated, batches of equally many files are staged and then written one after the other."""
+    spark, staged = ranges.sparkSession, new_folder(ranges.sparkSession, "replay")
+    numbered = ranges.withColumn("batch", F.floor(F.spark_partition_id() / files_per_batch))
+    numbered.write.parquet(staged, partitionBy="batch")
+    batches = spark.read.schema(numbered.schema).parquet(staged)
     for batch in range(n_batches):
         part = batches.where(F.col("batch") == batch).drop("batch")
         (part.repartition(files_per_batch) if files_per_batch > 1 else part.coalesce(1)).write.parquet(folder, "append")
         files.await_tick(spark, f"{staged}/_clock")
-    slices, most = (max(2, math.ceil(n_rows / n_batches / size)) for size in (ROWS_PER_SLICE, MIN_ROWS_PER_PARTITION))
-    return Pace(files_per_batch, slices=slices, partitions=min(most, max(n_cores, files_per_batch)))
+    files.remove(spark, staged)
