@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, awkward_payments, payment, records, run_sql, write_rows
+from tests.support import assert_same_rows, awkward_payments, frame, payment, records, run_sql, write_rows
 from tillwatch.features.definitions import HistoryLimits
 from tillwatch.features.store import StateTables
 from tillwatch.jobs import backfill, feed
@@ -24,7 +24,7 @@ from tillwatch.jobs.history_study import study_history_lengths
 from tillwatch.jobs.offline_table import audit_offline_table, build_offline_table, read_offline_table, table_path
 from tillwatch.jobs.results import read_results, write_results
 from tillwatch.jobs.scaling import measure_scaling
-from tillwatch.jobs.serving import serve_requests, warm_state
+from tillwatch.jobs.serving import frozen_features, serve_requests, warm_state
 from tillwatch.model.boosting import Boosting, with_score
 from tillwatch.model.registry import load_model
 from tillwatch.monitoring.memory import with_peak_mb
@@ -106,6 +106,16 @@ def test_feeds_extend_the_tables_once_despite_reruns_and_a_stop(spark, tmp_path,
         warm_state(spark, history, state)
 
 
+def test_few_and_many_requests_get_the_very_same_features(spark, tmp_path):
+    rows = awkward_payments(700)
+    strangers = [rows[0] | {"event_id": 1, "user_id": 999}, rows[-1] | {"event_id": 2, "merchant_id": 999}]
+    asked, state = rows[550:] + strangers, StateTables(spark, str(tmp_path))
+    state.start_from(frame(spark, rows[:600]))
+    few, many = (records(frozen_features(frame(spark, asked * 2), state, bound)) for bound in (2 * len(asked), 10**6))
+    assert_same_rows(few, [brute_force.features_of(request, rows[:600]) for request in asked])
+    assert_same_rows(few, many, tolerance=0)
+
+
 def test_evaluation_accounts_for_the_rows_left_out(spark, tmp_path):
     rows = [{"event_id": no, "model_name": "m", "is_fraud": no % 2, "score": no / 4} for no in (0, 1, 1, 2, 5)]
     evaluate_score_log(spark, write_rows(tmp_path / "log.parquet", rows, SCORE_LOG_SCHEMA), str(tmp_path))

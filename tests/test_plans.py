@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import frame, payment
 from tillwatch.features.store import StateTables
+from tillwatch.jobs.serving import frozen_features
 from tillwatch.plans import evaluation, features, operations
 from tillwatch.sources import buckets
 
@@ -74,5 +75,5 @@ def test_a_small_batch_opens_as_little_of_a_state_ten_times_as_large(spark, tmp_
         opened.append(spark.read.parquet(*found.inputFiles()).count())
     assert 0 < max(opened) <= 4 * 550
 
-    found.explain("formatted")
+    frozen_features(batch, state, 3, has_copies=False).explain("formatted")
     assert count_of("Exchange", capsys.readouterr().out) == 0

@@ -49,7 +49,7 @@ def daily_bins(rows: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def stability(bins: DataFrame, profile: DataFrame) -> DataFrame:
-    """From `daily_bins`, each feature's and day's index `psi`: 0 for the baseline's shares, and more the further off."""
+    """From `daily_bins`, the index `psi` per feature and day: 0 for the baseline's shares, more the further off."""
     days = bins.groupBy("feature", "event_day").agg(
         F.sum("n_rows").alias("n_rows"), F.map_from_entries(F.collect_list(F.struct("bin_no", "n_rows"))).alias("seen")
     )

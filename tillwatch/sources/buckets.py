@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import rows_among
 from tillwatch.runtime import cached
 from tillwatch.sources import files
 from tillwatch.sources.tables import summary_table, write_table
@@ -54,14 +53,14 @@ class BucketedTable:
         version = self._version(before)
         return self._rows(version, version.turns)
 
-    def look_up(self, keys: DataFrame, max_keys: int, before: int | None = None) -> DataFrame:
-        """`read` for at most `max_keys` keys. Only the numbers of their buckets reach Spark's driver."""
+    def read_near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """`read` for just the buckets of some keys. Only the numbers of those buckets reach Spark's driver."""
         version = self._version(before)
-        return rows_among(self._rows(version, self._buckets_of(keys, version)), keys.select(*self.keys), max_keys)
+        return self._rows(version, self._buckets_of(keys, version))
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Insert or replace the rows of `changed`. The last batch may be given again."""
-        version = self._version(batch)
+        version = self._base_of(batch)
         with cached(changed.to(self.schema)) as rows:
             touched = self._buckets_of(rows, version)
             # As a struct, a null key joins like any other.
@@ -72,9 +71,9 @@ class BucketedTable:
 
     def replace(self, rows: DataFrame, batch: int, n_rows: int) -> None:
         """Make `rows` the whole table. `n_rows` may be an estimate, but is 0 only if there are none."""
-        n_buckets = min(math.ceil(n_rows / ROWS_PER_BUCKET), MAX_BUCKETS) or self.n_buckets
-        written = self._write(rows.to(self.schema), batch, n_buckets, self._version(batch).turns) if n_rows else {}
-        self._publish(_Version(batch, n_buckets, written))
+        version, n_buckets = self._base_of(batch), min(math.ceil(n_rows / ROWS_PER_BUCKET), MAX_BUCKETS)
+        written = self._write(rows.to(self.schema), batch, n_buckets, version.turns) if n_rows else {}
+        self._publish(_Version(batch, n_buckets or self.n_buckets, written))
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets)).alias("_bucket")
@@ -109,6 +108,11 @@ class BucketedTable:
         notes = filter(None, (files.read_note_if_whole(self.spark, self._note(turn)) for turn in range(2)))
         return sorted(_Version(**note | {"turns": {int(no): of for no, of in note["turns"].items()}}) for note in notes)
 
+    def _base_of(self, batch: int) -> _Version:
+        if any(stored > batch for stored in self.batches()):
+            raise FileExistsError(f"{self.path} has moved on from batch {batch}; use a new folder")
+        return self._version(batch)
+
     def _version(self, before: int | None) -> _Version:
         versions = [_Version(-1, self.n_buckets, {}), *self._versions()]
         for version in reversed(versions):

@@ -72,7 +72,7 @@ class InputEnd:
 
 
 def _gated(rows: DataFrame, order: Sequence[str], n_slices: int, steps: Sequence[Step], **options: bool) -> DataFrame:
-    """Payments from files after steps that begin with a gate. A random number lets cuts fall inside a mass of copies."""
+    """Payments after steps that begin with a gate. A seeded random number lets cuts fall inside a mass of copies."""
     sliced = rows.withColumn("_lot", F.rand(SEED)).repartitionByRange(n_slices, *order, "_lot").drop("_lot")
     return carry_state(sliced, order, n_slices, steps, **options)
 

@@ -104,7 +104,8 @@ def run_batches(
 
 def run_queries(spark: SparkSession, writers: Mapping[str, DataStreamWriter], checkpoint: str, pace: Pace) -> None:
     """Run a job's named queries side by side until they are drained or stopped. If one fails, all stop."""
-    trigger = {"availableNow": True} if pace.interval_sec is None else {"processingTime": f"{pace.interval_sec} seconds"}
+    drains = pace.interval_sec is None
+    trigger = {"availableNow": True} if drains else {"processingTime": f"{pace.interval_sec} seconds"}
     with ExitStack() as started:
         running = []
         with _stream_settings(spark, pace):

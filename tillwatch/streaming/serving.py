@@ -98,7 +98,7 @@ def stream_serving(
     served, timings = served_tables(spark, output)
 
     def answer(triggered_ms: float, arrivals: Arrivals) -> None:
-        with cached(frozen_features(arrivals.events, tables, arrivals.after.n_events)) as features:
+        with cached(frozen_features(arrivals.events, tables, arrivals.after.n_events, has_copies=False)) as features:
             features.count()
             feat_ms = 1000 * time.time() - triggered_ms
             served.write(scored(features, scorer), arrivals.batch)
