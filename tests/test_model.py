@@ -19,6 +19,7 @@ from tillwatch.model.boosting import Boosting
 from tillwatch.operators.chance import with_donors
 from tillwatch.plans import evaluation_sql, rules_sql, training_sql
 from tillwatch.plans.prerequisites import built_table
+from tillwatch.plans.training import promotion
 
 FEW_TREES = Boosting(max_trees=4)
 
@@ -91,6 +92,12 @@ def test_only_a_better_model_is_promoted(spark, table, tmp_path):
     assert decision() == [("candidate", 5, True, False), ("incumbent", 5, True, True)]
 
 
+def test_both_models_of_a_promotion_stop_twenty_trees_after_their_last_gain(spark, sample_data):
+    models = records(promotion(spark, str(sample_data / "sf0.001")))
+    assert sorted(model["is_served"] for model in models) == [False, True]
+    assert all(model["n_trees"] == min(300, model["last_improving_round"] + 20) for model in models)
+
+
 def test_the_loaded_model_scores_like_the_fitted_one(spark, table, trained, tmp_path):
     rows = records(training.check_saved_model(trained, str(tmp_path)))
     assert len(rows) == trained.table.count()
@@ -201,8 +208,8 @@ def test_importance_equals_scoring_and_ranking_every_shuffled_copy(trained):
 
     copies = with_donors(rows, FEATURE_NAMES, rows.count(), 2).withColumn("feature", F.explode(F.lit(list(found))))
     shuffled = copies.withColumns({name: F.expr(f"if(feature = '{name}', donor.{name}, {name})") for name in found})
-    trial = ["feature", "repeat_no"]
-    expected = records(ranking_quality(score_distribution(with_score(shuffled, model), trial, has_copies=False), trial))
+    scores, trial = boosting.with_score(shuffled, model), ["feature", "repeat_no"]
+    expected = records(ranking_quality(score_distribution(scores, trial, has_copies=False), trial))
     assert len(expected) == 40 and len({row["pr_auc"] for row in expected}) > 10
     assert all(found[row["feature"]]["shuffled_pr_auc"][row["repeat_no"] - 1] == row["pr_auc"] for row in expected)
 
