@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -182,11 +183,29 @@ def test_odd_pages(spark):
     assert extracted(spark, []) == []
 
 
+def lines_in(element, page):
+    parts = re.split("<[^>]*>", re.search(f"<{element}>(.*)</{element}>", page["html"], re.S)[1])
+    return [" ".join(html.unescape(part).split()) for part in parts if part.strip()]
+
+
 def test_sample_pages_give_their_whole_articles(spark, sample_data):
     expected = []
     for page in pq.read_table(sample_data / "sf0.01" / "pages.parquet").to_pylist():
-        parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.S)[1])
-        text = "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
+        text = "\n".join(lines_in("article", page))
         expected.append((page["page_id"], page["url"], text, len(text)))
     result = queries.main_texts(spark, str(sample_data / "sf0.01"))
     assert tuples(result.select("page_id", "url", "text", "n_chars")) == in_order(expected)
+
+
+def test_sample_pages_as_plain_divs_lose_only_lines_that_three_pages_of_their_host_have(spark, sample_data):
+    pages = pq.read_table(sample_data / "sf0.01" / "pages.parquet").to_pylist()
+    rows = [(page["page_id"], page["url"], re.sub("(nav|article|footer)>", "div>", page["html"])) for page in pages]
+    texts, n_lost = dict(extracted(spark, rows)), 0
+    for page in pages:
+        kept, article = texts[page["page_id"]].split("\n"), lines_in("article", page)
+        assert set(kept) <= {*article, *lines_in("footer", page)}
+        siblings = [other for other in pages if urlsplit(other["url"]).hostname == urlsplit(page["url"]).hostname]
+        for line in set(article) - set(kept):
+            assert sum(line in html.unescape(other["html"]) for other in siblings) >= min(3, len(siblings))
+            n_lost += len(line)
+    assert 0 < n_lost < 0.002 * sum(map(len, texts.values()))
