@@ -5,13 +5,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import in_order, odd_documents, prose, table, tuples
-from tillwatch.llm import queries
+from tillwatch.llm import queries, repeats
 from tillwatch.llm.repeats import remove_repeats, repeated_spans
 from tillwatch.llm.run_index import RunLengthIndex
 from tillwatch.llm.suffixes import suffix_array
@@ -86,6 +87,15 @@ def test_spans_do_not_depend_on_how_crowded_anchors_are_split(spark, min_bytes,
     assert_spans_are_exact(spark, rows, min_bytes, max_fragments=max_fragments)
 
 
+def test_thousands_of_copies_share_no_shuffle_key():
+    texts, places = pa.repeat(prose(30, 80).encode(), 5000), np.zeros(5000, np.int64)
+    anchors = pa.array([repeats._fragments(texts[:1], 100).anchors] * 5000)
+    columns = {"id": np.arange(5000), "variant": places, "start": places, "fragment": texts, "anchors": anchors}
+    copies = pa.record_batch(columns | {"crowded": pa.array([[]] * 5000, anchors.type)})
+    keys = np.concatenate([batch["anchor"] for batch in repeats._routed(100, [copies])])
+    assert len(keys) >= 5000 and np.unique(keys, return_counts=True)[1].max() <= 2
+
+
 def test_removal_keeps_columns_and_whole_characters(spark):
     passage = prose(20, 40)
     # é and è share their first byte, ä and Ĥ their last.

@@ -39,7 +39,7 @@ from tillwatch.llm.arrays import (
     smallest_connected,
     whole_groups,
 )
-from tillwatch.llm.corpus import KEY, broadcast_if_few, key_columns, keyed, let, stored
+from tillwatch.llm.corpus import KEY, broadcast_if_few, key_columns, keyed, let, stored, stored_alone
 from tillwatch.llm.run_index import RunLengthIndex
 from tillwatch.operators.joins import with_key_facts
 
@@ -169,7 +169,10 @@ def _fragment_rows(source: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray,
 
 
 def _as_copies(spans: pa.RecordBatch) -> pa.RecordBatch:
-    return spans.add_column(0, "anchor", spans["variant"]).append_column("fragment", pa.nulls(len(spans), pa.binary()))
+    """Known copies need no index. They are routed by their place, so that the copies of one text do not meet."""
+    ids, variants, starts = (spans[name].to_numpy().view(np.uint64) for name in (*KEY, "start"))
+    routed = spans.add_column(0, "anchor", (scrambled(ids) + variants + starts).view(np.int64))
+    return routed.append_column("fragment", pa.nulls(len(spans), pa.binary()))
 
 
 def _routed(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,20 +272,8 @@ def _recurring_anchors(texts: DataFrame, min_bytes: int, max_fragments: int) ->
     )
 
 
-def repeated_spans(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, max_fragments: int = MAX_FRAGMENTS_PER_ANCHOR
-) -> DataFrame:
-    """Each row of `docs` (doc_id, text) as the struct `row`, with `spans`: its repeated bytes as (start, stop).
-
-    Texts are read as UTF-8, null as empty, and no match crosses documents. A byte is repeated if a string of
-    `min_bytes` that covers it also starts earlier: in a document with a smaller id, null being last, or earlier in
-    the same one, overlaps included. Spans are maximal and in order. Rows that repeat id and text are one document and
-    get the same spans; different texts under one id are ordered by a hash. Other columns are carried in `row`,
-    and no rows give no rows. `max_fragments` bounds the memory of an index and has no effect on the result.
-    """
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be 8 or more")
-    texts = _segments(docs, min_bytes)
+def _spans(texts: DataFrame, min_bytes: int, max_fragments: int) -> DataFrame:
+    """The maximal repeated `spans` of each document that has any."""
     marked = (
         texts.join(_recurring_anchors(texts, min_bytes, max_fragments).hint("merge"), "owner")
         .drop("owner")
@@ -293,15 +284,30 @@ def repeated_spans(
     )
     in_order = Window.partitionBy(KEY).orderBy("start")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = stored(
+    return (
         marked.withColumn("begins", F.when(F.col("start") <= reach, 0).otherwise(1))
         .withColumn("span", F.sum("begins").over(in_order))
         .groupBy(*KEY, "span")
         .agg(F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("bytes"))
         .groupBy(KEY)
-        .agg(F.sort_array(F.collect_list("bytes")).cast("array<struct<start:int, stop:int>>").alias("spans")),
-        "repeats",
+        .agg(F.sort_array(F.collect_list("bytes")).cast("array<struct<start:int, stop:int>>").alias("spans"))
     )
+
+
+def repeated_spans(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, max_fragments: int = MAX_FRAGMENTS_PER_ANCHOR
+) -> DataFrame:
+    """Each row of `docs` (doc_id, text) as the struct `row`, with `spans`: its repeated bytes as (start, stop).
+
+    Texts are read as UTF-8, null as empty, and no match crosses documents. A byte is repeated if a string of
+    `min_bytes` that covers it also starts earlier: in a document with a smaller id, null being last, or earlier in
+    the same one, overlaps included. Spans are maximal and in order. Rows that repeat id and text are one document and
+    get the same spans; different texts under one id are ordered by a hash. Other columns are carried in `row`,
+    and no rows give no rows. `max_fragments` bounds the memory of an index and has no effect on the result.
+    """
+    if min_bytes < 8:
+        raise ValueError("min_bytes must be 8 or more")
+    spans = stored_alone(partial(_spans, _segments(docs, min_bytes), min_bytes, max_fragments), "repeats")
     n_spans = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
     joined = keyed(docs).join(broadcast_if_few(spans, n_spans), KEY, "left")
     return joined.select("row", F.coalesce("spans", F.array()).alias("spans"))
