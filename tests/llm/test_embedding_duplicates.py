@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import in_order, table, tuples
-from tillwatch.llm import embedding_duplicates
+from tillwatch.llm import embedding_duplicates, queries
 from tillwatch.llm.embedding_duplicates import Search, embedding_groups
 from tillwatch.llm.projection_forest import depth_for, fit_forest
 
@@ -86,6 +87,13 @@ def test_a_group_too_loose_to_be_a_crowd_is_tiled(spark):
     assert tuples(embedding_groups(frame_of(spark, vectors), search)) == in_order(brute_force(vectors))
 
 
+def test_the_sample_vectors_are_grouped_as_by_all_pairs(spark, sample_data):
+    sample = pq.read_table(sample_data / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
+    ids, expected = sample["vec_id"].to_pylist(), brute_force(np.array(sample["embedding"].to_pylist()))
+    found = queries.embedding_groups(spark, str(sample_data / "sf0.1"))
+    assert tuples(found) == in_order((ids[no], n_links, ids[root], kept) for no, n_links, root, kept in expected)
+
+
 def test_odd_rows(spark):
     directionless = [None, [], [0.0, -0.0, 0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]] * 2
     east, at_threshold = [1e300, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0]

@@ -11,6 +11,7 @@ blocks meet in a tile of their own.
 
 import math
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import portions, ranges, running_total, runs, smallest_connected
 from tillwatch.llm.components import component_roots
-from tillwatch.llm.corpus import salted_lookup, scratch, stored
+from tillwatch.llm.corpus import salted_lookup, stored, stored_alone
 from tillwatch.llm.projection_forest import SPILL, Forest, depth_for, fit_forest
 from tillwatch.operators.joins import with_key_facts
 from tillwatch.schema import SEED
@@ -31,6 +32,8 @@ _MIN_SAMPLED_MEMBERS = 8
 # Keeps rounding from taking two members of a crowd below the threshold.
 _CROWD_SLACK = 1e-9
 _ROUTED_VALUES_AT_ONCE = 1 << 18
+# Leaves are compared in waves, so that the shuffle files hold only so many copies of the vectors at a time.
+_VISITS_PER_WAVE = 3
 
 
 @dataclass(frozen=True)
@@ -210,26 +213,40 @@ def _findings(routed: DataFrame, search: Search) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, search.min_cosine)
 
-    tiles = _tiles(routed, 2 * search.leaf_size).groupBy("leaf", "width", "low", "high")
-    in_tiles = tiles.applyInArrow(compare, "node long, n_links long, root long")
+    def found_in(wave: int) -> DataFrame:
+        own = tiles.where(F.pmod(F.xxhash64("leaf"), F.lit(n_waves)) == wave).groupBy("leaf", "width", "low", "high")
+        return stored(own.applyInArrow(compare, "node long, n_links long, root long"), "findings")
+
+    tiles = _tiles(routed, 2 * search.leaf_size)
+    n_waves = math.ceil((routed.agg(F.avg(F.size("leaves"))).first()[0] or 1) / _VISITS_PER_WAVE)
+    in_tiles = reduce(DataFrame.union, map(found_in, range(n_waves)))
     members = routed.where(F.col("crowd") != _NO_CROWD)
     # There are at most `_CROWD_SEEDS` crowds.
     crowds = F.broadcast(members.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("node").alias("root")))
     return in_tiles.union(members.join(crowds, "crowd").selectExpr("node", "size - copies", "root"))
 
 
-def _classes(routed: DataFrame, findings: DataFrame) -> DataFrame:
-    """(digest, n_links, component_id) of each different vector, stored."""
+def _routed(rows: DataFrame, search: Search) -> DataFrame:
+    """Each different vector once, numbered as a `node`, with its `copies`, its `crowd` and its `leaves`."""
+    folded = rows.dropna(subset="vector").groupBy("vector").agg(F.count("*"), F.min("vec_id"))
+    numbered = folded.toDF("vector", "copies", "least_id").withColumn("node", F.monotonically_increasing_id())
+    distinct = stored(numbered.select("*", _digest("vector")), "vectors")
+    return distinct.withColumn("route", _route(*_fit(distinct, search), search)).select(*distinct.columns, "route.*")
+
+
+def _classes(rows: DataFrame, search: Search) -> DataFrame:
+    """(digest, n_links, component_id) of each different vector that has links."""
+    routed = stored_alone(partial(_routed, rows, search), "routed")
+    findings = _findings(routed, search)
     roots = component_roots(findings.selectExpr("node AS left", "root AS right"))
     nodes = (
         routed.join(findings.groupBy("node").agg(F.sum("n_links").alias("found")), "node", "left")
         .join(roots, "node", "left")
         .selectExpr("digest", "least_id", "coalesce(root, node) AS root", "coalesce(found, 0) + copies - 1 AS n_links")
     )
-    with scratch(nodes.where("n_links > 0"), "linked") as linked:
-        least_ids = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
-        classes = salted_lookup(linked, least_ids, "root", F.col("digest"))
-        return stored(classes.select("digest", "n_links", "component_id"), "classes")
+    linked = stored(nodes.where("n_links > 0"), "linked")
+    least_ids = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    return salted_lookup(linked, least_ids, "root", F.col("digest")).select("digest", "n_links", "component_id")
 
 
 def embedding_groups(vectors: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -242,16 +259,7 @@ def embedding_groups(vectors: DataFrame, search: Search = DEFAULT_SEARCH) -> Dat
     no rows. Reruns agree.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), _usable(F.col("embedding")).alias("vector"))
-    folded = rows.dropna(subset="vector").groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id"))
-    numbered = folded.toDF("vector", "copies", "least_id").withColumn("node", F.monotonically_increasing_id())
-    with (
-        scratch(numbered.select("*", _digest("vector")), "vectors") as distinct,
-        scratch(distinct.withColumn("route", _route(*_fit(distinct, search), search)), "routed") as with_routes,
-    ):
-        routed = with_routes.select(*distinct.columns, "route.*")
-        with scratch(_findings(routed, search), "findings") as findings:
-            classes = _classes(routed, findings)
-
+    classes = stored_alone(partial(_classes, rows, search), "classes")
     classed = salted_lookup(rows.select("vec_id", _digest("vector")), classes, "digest", F.col("vec_id"))
     component = F.coalesce("component_id", "vec_id")
     return classed.select(
