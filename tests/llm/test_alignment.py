@@ -2,8 +2,9 @@
 
 import hashlib
 import json
+from bisect import bisect
 from collections import Counter
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -59,17 +60,17 @@ class BruteForce:
 
     def report(self, rows):
         tokens = [self.tokens(text) for _, text in rows]
-        links = [[(x[0], y[0]) for x in a for y in b if x[1] < y[2] and y[1] < x[2]] for a, b in tokens]
+        owners = [[[token for token in side for _ in range(*token[1:])] for side in sides] for sides in tokens]
+        links = [[(x[0], y[0]) for x, y in set(zip(*of_each_byte, strict=True))] for of_each_byte in owners]
         counts, highest = Counter(pair for own in links for pair in own), Counter()
         for (_, b_id), count in counts.items():
             highest[b_id] = max(highest[b_id], count)
         report = []
         for (doc_id, _), sides, own in zip(rows, tokens, links):
             cuts = sorted({0} | {stop for *_, stop in sides[0]} & {stop for *_, stop in sides[1]})
-            groups = [
-                "|".join(",".join(str(i) for i, start, _ in side if low <= start < high) for side in sides)
-                for low, high in pairwise(cuts)
-            ]
+            members = [groupby(side, lambda token: bisect(cuts, token[1])) for side in sides]
+            spelled = [[",".join(str(token[0]) for token in group) for _, group in side] for side in members]
+            groups = list(map("|".join, zip(*spelled, strict=True)))
             digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
             support = sum(counts[pair] == highest[pair[1]] for pair in own), sum(map(counts.get, own))
             report.append((doc_id, *map(len, sides), len(groups), len(own), *support, digest))
@@ -128,11 +129,10 @@ def test_pairs_missing_from_another_corpus_count_nothing(spark, encoders):
     assert row[:7] == (1, 2, 2, 2, 2, 0, 0)
 
 
-def test_the_query_on_short_sample_documents(spark, brute_force, sample_data, tmp_path):
-    docs = pq.read_table(sample_data / "sf0.001/documents.parquet", filters=[("n_chars", "<", 900)])
-    pq.write_table(docs, tmp_path / "documents.parquet")
-    rows = [(doc["doc_id"], doc["text"]) for doc in docs.to_pylist()]
-    assert len(rows) > 20 and tuples(queries.token_alignments(spark, str(tmp_path))) == brute_force.report(rows)
+def test_the_query_on_all_sample_documents(spark, brute_force, sample_data):
+    docs = pq.read_table(sample_data / "sf0.001/documents.parquet").to_pylist()
+    expected = brute_force.report([(doc["doc_id"], doc["text"]) for doc in docs])
+    assert tuples(queries.token_alignments(spark, str(sample_data / "sf0.001"))) == expected
 
 
 def test_a_missing_folder_is_named(monkeypatch):

@@ -30,7 +30,8 @@ def brute_force(docs, items, top=20):
         wanted, hits = terms(text), []
         for doc_id, own, size in counted:
             damping = 12 * (75 + 25 * size * n_docs // n_terms)
-            parts = (n * weights[t] * (10**9 * own[t] // (1000 * own[t] + damping)) for t, n in wanted.items() if own[t])
+            impacts = {term: 10**9 * own[term] // (1000 * own[term] + damping) for term in wanted if own[term]}
+            parts = (wanted[term] * weights[term] * impact for term, impact in impacts.items())
             hits.append((-sum(parts), doc_id is None, doc_id))
         best = [(doc_id, -loss) for loss, _, doc_id in sorted(hits)[:top] if loss]
         ranked += [(item_id, rank, *hit) for rank, hit in enumerate(best, 1)]

@@ -48,7 +48,7 @@ from tillwatch.operators.joins import rows_among
 SHINGLE_WORDS = 2
 MIN_SIMILARITY = 0.7
 # Unrelated texts differ in 128 bits on average, and a pair at similarity 0.7 in 49, with a deviation of 6.3. About one
-# in 100 such pairs is further apart than the radius, one in 1,000 at 0.75 and one in 50,000 at 0.8.
+# in 75 such pairs is further apart than the radius, one in 900 at 0.75 and one in 36,000 at 0.8.
 RADIUS = 63
 EXCERPT_WORDS = 13
 MAX_INDEX_BYTES = 4 << 20
