@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.runtime import cached
+from tillwatch.runtime import new_folder
 from tillwatch.sources import files
-from tillwatch.sources.tables import summary_table, write_table
+from tillwatch.sources.tables import summary_table, write_and_read, write_table
 
 DEFAULT_BUCKETS = 32
 ROWS_PER_BUCKET = 4096
@@ -59,15 +59,18 @@ class BucketedTable:
         return self._rows(version, self._buckets_of(keys, version))
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
-        """Insert or replace the rows of `changed`. The last batch may be given again."""
-        version = self._base_of(batch)
-        with cached(changed.to(self.schema)) as rows:
-            touched = self._buckets_of(rows, version)
-            # As a struct, a null key joins like any other.
-            key = F.struct(*self.keys)
-            kept = self._rows(version, touched).join(rows.select(key.alias("_key")), key == F.col("_key"), "left_anti")
-            written = self._write(kept.union(rows), batch, version.n_buckets, version.turns) if touched else {}
+        """Insert or replace the rows of `changed`. The last batch may be given again.
+
+        They are staged first, so that a stateful operator behind them runs only once.
+        """
+        version, staged = self._base_of(batch), new_folder(self.spark, "changes")
+        rows = write_and_read(changed.to(self.schema), staged)
+        # As a struct, a null key joins like any other.
+        touched, key = self._buckets_of(rows, version), F.struct(*self.keys)
+        kept = self._rows(version, touched).join(rows.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+        written = self._write(kept.union(rows), batch, version.n_buckets, version.turns) if touched else {}
         self._publish(_Version(batch, version.n_buckets, {**version.turns, **written}))
+        files.remove(self.spark, staged)
 
     def replace(self, rows: DataFrame, batch: int, n_rows: int) -> None:
         """Make `rows` the whole table. `n_rows` may be an estimate, but is 0 only if there are none."""
