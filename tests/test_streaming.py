@@ -266,6 +266,8 @@ def test_daily_totals_count_users_and_copies_once(spark, source, places, through
         users = {row["user_id"] for row in own}
         expected.append({"n_events": len(own), "n_users": len(users), "n_unlabelled": unlabelled})
     assert_same_rows(days, expected)
+    tracked = batch_reports(spark, places[0]).collect()[-1].tracked
+    assert tracked == {"gate": 1, "day": len(expected), "user_day": sum(day["n_users"] for day in expected)}
 
 
 def test_merchant_hours_count_every_timely_event_and_release_closed_hours(spark, source, places, through_a_stop):

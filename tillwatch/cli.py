@@ -32,7 +32,7 @@ from tillwatch.jobs import (
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.session import build_session
 from tillwatch.sources.tables import write_and_read
-from tillwatch.streaming import budget_alerts
+from tillwatch.streaming import budget_alerts, progress
 from tillwatch.streaming import features as feature_streams
 from tillwatch.streaming import feed as feed_stream
 from tillwatch.streaming import serving as serving_streams
@@ -97,6 +97,7 @@ COMMANDS: Mapping[str, Callable[..., Any]] = {
     "stream-merchant-hours": total_streams.stream_merchant_hours,
     "stream-latency": total_streams.stream_latency_budget,
     "stream-tracked": total_streams.stream_tracked_entities,
+    "stream-report": progress.batch_reports,
     "query": run_query,
 }
 

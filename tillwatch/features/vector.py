@@ -110,13 +110,11 @@ def interleave(transactions: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def lookup_as_of(
-    interleaved: DataFrame, state: DataFrame | None = None, limits: HistoryLimits = DEFAULT_LIMITS
-) -> DataFrame:
+def lookup_as_of(interleaved: DataFrame, limits: HistoryLimits = DEFAULT_LIMITS) -> DataFrame:
     """The features that each request met on arrival: it sees the transactions with a smaller `event_id`."""
     is_transaction = F.col("is_transaction") == 1
     line = timeline(interleaved, remembered=is_transaction, answered=~is_transaction)
-    return featurize(line, order=INTERLEAVED_ORDER, state=state, limits=limits)
+    return featurize(line, order=INTERLEAVED_ORDER, limits=limits)
 
 
 def rounded(features: DataFrame) -> DataFrame:

@@ -128,5 +128,5 @@ def stream_budget_alerts(
             run_together(spark, lambda: alerts.write(raised, batch), lambda: days.upsert(changed, batch))
 
     pin_settings(spark, checkpoint, budget=budget)
-    run_batches(read_stream(spark, source, SCORE_LOG_SCHEMA, pace), step, checkpoint, pace)
+    run_batches(read_stream(spark, source, SCORE_LOG_SCHEMA, pace), step, checkpoint, pace, output)
     return alerts.read()

@@ -156,7 +156,7 @@ def stream_state(
     state = StateTables(spark, f"{output}/state", limits=limits, n_buckets=n_buckets)
     step = partial(payment_step, spark, output, checkpoint, handle=lambda new: state.advance(new.events, new.batch))
     pin_settings(spark, checkpoint, **asdict(limits))
-    run_batches(read_stream(spark, source, TXN_SCHEMA, pace), step, checkpoint, pace)
+    run_batches(read_stream(spark, source, TXN_SCHEMA, pace), step, checkpoint, pace, output)
     return state.read()
 
 

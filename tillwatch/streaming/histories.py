@@ -1,7 +1,7 @@
 """The bounded histories of users and merchants as Spark's keyed state, and the features that they give.
 
 A key's state is one value, its *memory*: a record of its lifetime maxima and last arrival, followed by the records of
-its history. A list state would take a round through Python for every entry and is about ten times slower. A summary
+its history. A list state would take a round through Python for every entry and is several times slower. A summary
 has the same form, so the state operator only joins and trims bytes. What is kept follows from the feature definitions,
 and the frames are reduced by the same code as in a table.
 """

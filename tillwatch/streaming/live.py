@@ -19,7 +19,6 @@ from tillwatch.streaming.arrivals import LEDGER
 from tillwatch.streaming.gate import Gate, StreamEnded, Waiting
 from tillwatch.streaming.histories import history_steps, initial_states
 from tillwatch.streaming.keyed import Step, carry_state
-from tillwatch.streaming.progress import reporting
 from tillwatch.streaming.runner import MAIN, Pace, appending, run_queries
 
 
@@ -37,8 +36,7 @@ class Live(NamedTuple):
         """Run the stream into `table` in `output` beside its ledger, reporting its batches, and return that table."""
         spark, path = self.rows.sparkSession, f"{output}/{table}"
         counted = self.rows.observe("sink", F.count("*").alias("rows_written"))
-        with reporting(spark, path, output, self.operators):
-            run_queries(spark, {MAIN: appending(counted, path).queryName(path), LEDGER: ledger}, checkpoint, pace)
+        run_queries(spark, {MAIN: appending(counted, path), LEDGER: ledger}, checkpoint, pace, output, self.operators)
         return spark.read.schema(self.rows.schema).parquet(path)
 
 

@@ -86,5 +86,5 @@ def reporting(spark: SparkSession, query_name: str, output: str, operators: Sequ
 
 
 def batch_reports(spark: SparkSession, output: str) -> DataFrame:
-    """The reports of a stream's batches, in `BATCH_REPORT_SCHEMA`."""
-    return read_document(spark, f"{output}/batches", BATCH_REPORT_SCHEMA)
+    """List the durations and the tracked keys of each batch of the stream that writes to `output`."""
+    return read_document(spark, f"{output}/batches", BATCH_REPORT_SCHEMA).orderBy("batch")

@@ -1,7 +1,7 @@
 """Starting file streams, giving them sinks, and running them."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.sources import files
 from tillwatch.sources.tables import CHUNK_ROWS, read_table
+from tillwatch.streaming.progress import reporting
 
 # A job's main query. Each of its queries has a checkpoint of its own, under its name.
 MAIN = "query"
@@ -96,18 +97,31 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
 
 
 def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace, mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace, output: str | None = None
 ) -> None:
     """Pass each batch and its number to `handle`. After a stop the unfinished batch is passed again."""
-    run_queries(stream.sparkSession, {MAIN: stream.writeStream.outputMode(mode).foreachBatch(handle)}, checkpoint, pace)
+    run_queries(stream.sparkSession, {MAIN: stream.writeStream.foreachBatch(handle)}, checkpoint, pace, output)
 
 
-def run_queries(spark: SparkSession, writers: Mapping[str, DataStreamWriter], checkpoint: str, pace: Pace) -> None:
-    """Run a job's named queries side by side until they are drained or stopped. If one fails, all stop."""
+def run_queries(
+    spark: SparkSession,
+    writers: Mapping[str, DataStreamWriter],
+    checkpoint: str,
+    pace: Pace,
+    output: str | None = None,
+    operators: Sequence[str] = (),
+) -> None:
+    """Run a job's named queries side by side until they are drained or stopped. If one fails, all stop.
+
+    With `output`, the batches of the main query are reported there, with the keys of its stateful `operators`.
+    """
     drains = pace.interval_sec is None
     trigger = {"availableNow": True} if drains else {"processingTime": f"{pace.interval_sec} seconds"}
     with ExitStack() as started:
         running = []
+        if output:
+            writers[MAIN].queryName(checkpoint)
+            started.enter_context(reporting(spark, checkpoint, output, operators))
         with _stream_settings(spark, pace):
             for name, writer in writers.items():
                 running.append(writer.trigger(**trigger).start(checkpointLocation=query_checkpoint(checkpoint, name)))

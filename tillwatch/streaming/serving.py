@@ -112,7 +112,8 @@ def stream_serving(
 
     # In a stream, the current time is that of the batch's trigger.
     triggered = F.unix_millis(F.current_timestamp()).alias("triggered_ms")
-    run_batches(read_stream(spark, requests, REQUEST_SCHEMA, pace).select("*", triggered), step, checkpoint, pace)
+    asked = read_stream(spark, requests, REQUEST_SCHEMA, pace).select("*", triggered)
+    run_batches(asked, step, checkpoint, pace, output)
 
     calls = timings.read_numbered(timings.batches())
     per_batch = calls.groupBy("batch").agg(F.count("*").alias("requests"), F.max("e2e_ms").alias("ms"))

@@ -18,7 +18,7 @@ from tillwatch.sources.payments import accepted
 from tillwatch.sources.tables import summary_table
 from tillwatch.streaming.arrivals import LEDGER, ledger
 from tillwatch.streaming.features import MAX_LATENESS_SEC
-from tillwatch.streaming.live import new_events
+from tillwatch.streaming.live import Live, new_events
 from tillwatch.streaming.runner import DRAIN, MAIN, Pace, query_checkpoint, read_stream, run_queries
 
 TRACKED_SCHEMA = layout(entity=STRING, entity_id=LONG, latest_ts=DOUBLE, idle_sec=DOUBLE)
@@ -33,12 +33,13 @@ def _watermarked(events: DataFrame, delay_sec: int) -> DataFrame:
 
 
 def _upsert_updates(
-    totals: DataFrame, keys: list[str], path: str, checkpoint: str, pace: Pace, **beside: DataStreamWriter
+    totals: Live, keys: list[str], name: str, output: str, checkpoint: str, pace: Pace, **beside: DataStreamWriter
 ) -> DataFrame:
     """Keep a table of the totals. The first key is their period, so a batch rewrites the few buckets of its periods."""
-    table = BucketedTable(totals.sparkSession, path, totals.schema.toNullable(), keys, _PERIOD_BUCKETS)
-    upserts = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
-    run_queries(table.spark, {MAIN: upserts} | beside, checkpoint, pace)
+    rows, operators = totals
+    table = BucketedTable(rows.sparkSession, f"{output}/{name}", rows.schema.toNullable(), keys, _PERIOD_BUCKETS)
+    upserts = rows.writeStream.outputMode("update").foreachBatch(table.upsert)
+    run_queries(table.spark, {MAIN: upserts} | beside, checkpoint, pace, output, operators)
     return table.read()
 
 
@@ -65,8 +66,8 @@ def stream_daily_totals(
             F.count("user_id").alias("n_users"),
         )
     )
-    beside = {LEDGER: ledger(payments, output, checkpoint)}
-    return _upsert_updates(days, ["event_day"], f"{output}/daily_totals", checkpoint, pace, **beside)
+    totals, beside = Live(days, ["user_day", "gate", "day"]), {LEDGER: ledger(payments, output, checkpoint)}
+    return _upsert_updates(totals, ["event_day"], "daily_totals", output, checkpoint, pace, **beside)
 
 
 def stream_merchant_hours(
@@ -88,8 +89,8 @@ def stream_merchant_hours(
         .groupBy(F.window("event_time", f"{HOUR} seconds"), "merchant_id", hour_start())
         .agg(F.count("*").alias("n_events"), F.avg("amount").alias("amount_mean"))
     )
-    keys = ["hour_start", "merchant_id"]
-    return _upsert_updates(hours.drop("window"), keys, f"{output}/merchant_hours", checkpoint, pace)
+    totals = Live(hours.drop("window"), ["event_id", "hour"])
+    return _upsert_updates(totals, ["hour_start", "merchant_id"], "merchant_hours", output, checkpoint, pace)
 
 
 def stream_latency_budget(
@@ -100,7 +101,8 @@ def stream_latency_budget(
     Timings may come in any order and repeat at any time, so every `call_id` stays in the operator state.
     """
     hours = hourly_budget(timed_calls(read_stream(spark, source, LATENCY_LOG_SCHEMA, pace)), budget_ms)
-    return _upsert_updates(hours, ["hour_start", "shard"], f"{output}/scorer_hours", checkpoint, pace)
+    totals = Live(hours, ["call_id", "hour"])
+    return _upsert_updates(totals, ["hour_start", "shard"], "scorer_hours", output, checkpoint, pace)
 
 
 def stream_tracked_entities(
