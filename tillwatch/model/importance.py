@@ -54,7 +54,7 @@ def permutation_importance(
     thresholds, scored, n_rows = split_thresholds(model), with_score(test, model, "own_score"), test.count()
     rescored = with_score(_crossings(scored, n_rows, thresholds, repeats, seed), model)
     trials = [(0, 1), *product([_NUMBERS[name] for name in thresholds], range(1, repeats + 1))] if n_rows else []
-    results = _precisions(scored, rescored.where("score != own_score"), trials).agg(
+    results = _precisions(scored, rescored, trials).agg(
         F.lit(n_rows).cast(LONG).alias("n_rows"),
         F.map_from_entries(F.collect_list(F.struct(F.array(*_TRIAL), "pr_auc"))).alias("by_trial"),
     )
@@ -94,7 +94,7 @@ def _crossings(
     )
 
 
-def _precisions(scored: DataFrame, changed: DataFrame, trials: Sequence[tuple[int, int]]) -> DataFrame:
+def _precisions(scored: DataFrame, rescored: DataFrame, trials: Sequence[tuple[int, int]]) -> DataFrame:
     """Each trial's exact `pr_auc`, from the tally of every `own_score` and the rows whose `score` it changed.
 
     Precision counts only at the scores of frauds. The rows at or above such a score are those of the common tally,
@@ -105,7 +105,9 @@ def _precisions(scored: DataFrame, changed: DataFrame, trials: Sequence[tuple[in
     listed = summary_table(scored.sparkSession, trials, layout(**dict.fromkeys(_TRIAL, INT)))
     every_trial = F.inline(listed.agg(F.collect_list(F.struct(*_TRIAL))).scalar())
     frauds = tally.where("frauds > 0").select(every_trial, "doubt", F.lit(0).alias("rows"), "frauds")
-    moves = changed.selectExpr(*_TRIAL, "stack(2, -own_score, -1, -is_fraud, -score, 1, is_fraud)")
+    # A filter on the score would have the trees evaluated twice.
+    out_and_in = "array(struct(-own_score, -1, -is_fraud), struct(-score, 1, +is_fraud))"
+    moves = rescored.selectExpr(*_TRIAL, f"inline(if(score != own_score, {out_and_in}, null))")
     steps = materialize(frauds.union(moves).groupBy(*_TRIAL, "doubt").sum("rows", "frauds").toDF(*frauds.columns))
 
     slicing = plan_slices(steps, _TRIAL, ["doubt"])
