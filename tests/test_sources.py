@@ -158,3 +158,29 @@ def test_many_runs_of_one_upsert_each_store_no_row_more_than_twice(spark, tmp_pa
         table.upsert(pairs(spark, {str(batch % 3): batch}), batch)
     assert dict(table.read().collect()) == {str(batch % 3): batch for batch in range(12)}
     assert spark.read.parquet(str(tmp_path)).count() == 2 * 3
+
+
+def test_a_table_that_grows_by_upserts_gets_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 50)
+    table, stored, n_files = BucketedTable(spark, str(tmp_path), PAIRS, ["key"], n_buckets=2), {}, []
+    for batch, n_keys in enumerate([120, 600, 1, 1]):
+        before, changed = stored, dict.fromkeys(map(str, range(n_keys)), batch)
+        stored = before | changed
+        for _ in range(2):
+            table.upsert(pairs(spark, changed), batch)
+        assert sorted(table.read().collect()) == sorted(stored.items())
+        assert sorted(table.read(before=batch).collect()) == sorted(before.items())
+        n_files.append(len(table.read().inputFiles()))
+
+    assert n_files[:2] == [2, 2] and 10 <= n_files[2] == n_files[3] <= 14
+    near = dict(table.read_near(pairs(spark, {"599": 0})).collect())
+    assert near["599"] == 1 and len(near) <= 100
+
+
+def test_many_rows_under_one_first_key_do_not_add_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 5)
+    table = BucketedTable(spark, str(tmp_path), PAIRS, PAIRS.names, n_buckets=8)
+    table.upsert(spark.createDataFrame([("a", no) for no in range(100)], PAIRS), 0)
+    untouched = set(table.read().inputFiles())
+    table.upsert(pairs(spark, {"c": 0}), 1)
+    assert untouched < set(table.read().inputFiles()) and table.read().count() == 101

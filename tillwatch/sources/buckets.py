@@ -3,6 +3,9 @@
 A lookup opens only the buckets of its keys, and an upsert has Spark rewrite only those. Each bucket has two folders
 that take turns, and a note says which is current. A job that stops halfway thus leaves the table as it was, the
 version before the current one stays readable, and no bucket is ever stored more than twice.
+
+Once upserts have filled the buckets to twice their intended size, the next one deals all rows into more of them. So a
+lookup reads about as much however the table has grown, and all such rewrites together cost about two of the last.
 """
 
 import math
@@ -24,18 +27,32 @@ MAX_BUCKETS = 65_536
 
 
 class _Version(NamedTuple):
-    """The table after a batch: which of its two folders each bucket with rows is in."""
+    """The table after a batch: which of its two folders each bucket with rows is in.
+
+    `fill` is the mean number of first keys in the buckets that were written last, which the hash makes a fair sample.
+    """
 
     batch: int
     n_buckets: int
     turns: Mapping[int, int]
+    fill: float = 0.0
+
+    @property
+    def due_buckets(self) -> int:
+        """The number of buckets that the next upsert leaves."""
+        is_crowded = self.fill > 2 * ROWS_PER_BUCKET
+        return max(self.n_buckets, _buckets_for(self.fill * self.n_buckets)) if is_crowded else self.n_buckets
+
+
+def _buckets_for(n_rows: float) -> int:
+    return min(math.ceil(n_rows / ROWS_PER_BUCKET), MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
 class BucketedTable:
     """A table that changes in batches numbered from 0. The first of its `keys` decides a row's bucket.
 
-    `n_buckets` is for a table that grows from nothing by upserts; `replace` fits the number to the rows.
+    `n_buckets` is where a table starts that grows from nothing by upserts; `replace` fits the number to the rows.
     """
 
     spark: SparkSession = field(repr=False)
@@ -65,18 +82,21 @@ class BucketedTable:
         """
         version, staged = self._base_of(batch), new_folder(self.spark, "changes")
         rows = write_and_read(changed.to(self.schema), staged)
-        # As a struct, a null key joins like any other.
-        touched, key = self._buckets_of(rows, version), F.struct(*self.keys)
-        kept = self._rows(version, touched).join(rows.select(key.alias("_key")), key == F.col("_key"), "left_anti")
-        written = self._write(kept.union(rows), batch, version.n_buckets, version.turns) if touched else {}
-        self._publish(_Version(batch, version.n_buckets, {**version.turns, **written}))
+        if touched := self._buckets_of(rows, version):
+            replaced = set(touched if version.due_buckets == version.n_buckets else version.turns)
+            # As a struct, a null key joins like any other.
+            stored, key = self._rows(version, sorted(replaced)), F.struct(*self.keys)
+            kept = stored.join(rows.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+            written = self._write(kept.union(rows), batch, version.due_buckets, version.turns)
+            spared = {no: turn for no, turn in version.turns.items() if no not in replaced}
+            version = written._replace(turns=spared | written.turns)
+        self._publish(version._replace(batch=batch))
         files.remove(self.spark, staged)
 
     def replace(self, rows: DataFrame, batch: int, n_rows: int) -> None:
         """Make `rows` the whole table. `n_rows` may be an estimate, but is 0 only if there are none."""
-        version, n_buckets = self._base_of(batch), min(math.ceil(n_rows / ROWS_PER_BUCKET), MAX_BUCKETS)
-        written = self._write(rows.to(self.schema), batch, n_buckets, version.turns) if n_rows else {}
-        self._publish(_Version(batch, n_buckets or self.n_buckets, written))
+        taken, empty = self._base_of(batch).turns, _Version(batch, self.n_buckets, {})
+        self._publish(self._write(rows.to(self.schema), batch, _buckets_for(n_rows), taken) if n_rows else empty)
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets)).alias("_bucket")
@@ -90,16 +110,17 @@ class BucketedTable:
             return summary_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, batch: int, n_buckets: int, taken: Mapping[int, int]) -> dict[int, int]:
-        """Write each bucket of the rows into its free folder, and return which those are."""
+    def _write(self, rows: DataFrame, batch: int, n_buckets: int, taken: Mapping[int, int]) -> _Version:
+        """Write each bucket of the rows into its free folder, and return the version that has just those."""
         # Some of those folders hold the version whose note this batch will replace.
         files.write_note(self.spark, self._note(batch), {})
-        filled, bucket = Observation(), self._bucket(n_buckets)
+        filled, bucket, n_keys = Observation(), self._bucket(n_buckets), F.approx_count_distinct(self.keys[0])
         turn = bucket.isin([no for no, own in taken.items() if own == 0]).cast("int")
         placed = rows.withColumns({"turn": turn, "bucket": bucket}).hint("rebalance", "bucket")
-        placed = placed.observe(filled, F.collect_set("bucket").alias("buckets"))
+        placed = placed.observe(filled, F.collect_set("bucket").alias("buckets"), n_keys.alias("n_keys"))
         write_table(placed, self.path, partition_by=["turn", "bucket"], options={"partitionOverwriteMode": "dynamic"})
-        return {no: int(taken.get(no) == 0) for no in filled.get["buckets"]}
+        turns = {no: int(taken.get(no) == 0) for no in filled.get["buckets"]}
+        return _Version(batch, n_buckets, turns, filled.get["n_keys"] / max(1, len(turns)))
 
     def _note(self, batch: int) -> str:
         return f"{self.path}/_versions/{batch % 2}.json"
