@@ -202,7 +202,9 @@ def test_importance_is_zero_for_unused_features_and_ranks_the_rest(spark, traine
     assert_same_rows(chart, [{"rank": rank, "feature": row["feature"]} for rank, row in enumerate(leaders, start=1)])
 
 
-def test_importance_equals_scoring_and_ranking_every_shuffled_copy(trained):
+@pytest.mark.parametrize("max_marks", [importance.MAX_BROADCAST_ROWS, 0])
+def test_importance_equals_scoring_and_ranking_every_shuffled_copy(trained, monkeypatch, max_marks):
+    monkeypatch.setattr(importance, "MAX_BROADCAST_ROWS", max_marks)
     rows, model = trained.table.where("is_fraud IS NOT NULL"), trained.model
     found = {row["feature"]: row for row in records(importance.permutation_importance(rows, model, repeats=2))}
 

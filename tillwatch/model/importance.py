@@ -1,22 +1,26 @@
 """Permutation importance: what average precision loses when one feature's values are shuffled."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillwatch.evaluation.metrics import areas
-from tillwatch.model.boosting import split_thresholds, with_score
+from tillwatch.functions.validity import is_fraud
+from tillwatch.model.boosting import with_score
+from tillwatch.model.leaves import Leaves, leaves_of
 from tillwatch.operators.chance import draw, with_donors
+from tillwatch.operators.joins import MAX_BROADCAST_ROWS
 from tillwatch.operators.running import running
 from tillwatch.operators.slicing import plan_slices
-from tillwatch.runtime import materialize
-from tillwatch.schema import DOUBLE, FEATURE_NAMES, INT, LONG, SEED, STRING, layout
+from tillwatch.runtime import cached, materialize
+from tillwatch.schema import DOUBLE, FEATURE_NAMES, FLOAT, INT, LONG, SEED, STRING, layout
 from tillwatch.sources.tables import summary_table
 
 REPEATS = 3
@@ -34,6 +38,10 @@ IMPORTANCE_SCHEMA = layout(
 
 _TRIAL = ("feature_no", "repeat_no")
 _NUMBERS = {name: number for number, name in enumerate(FEATURE_NAMES, start=1)}
+# What a trial adds to the rows and frauds at a score. `doubt` is the negated score, so that it ranks ascending.
+_STEP = layout(feature_no=INT, repeat_no=INT, doubt=FLOAT, rows=LONG, frauds=LONG)
+# Rows are rescored in portions whose leaf words fit a processor's cache.
+_WORDS_AT_ONCE = 1 << 16
 
 
 def samples(rows: DataFrame, sizes: Sequence[int] = (SAMPLE_ROWS,), seed: int = SEED) -> DataFrame:
@@ -47,14 +55,21 @@ def permutation_importance(
 ) -> DataFrame:
     """One row per feature, in `IMPORTANCE_SCHEMA`.
 
-    A row is scored again only if a split of the model lies between its own value and its donor's, and it is tallied
-    only if its score then changes. All trials share one ranking of the unchanged scores. Feature number 0 is the trial
-    that shuffles nothing, which also stands for the features that the model never looks at.
+    A trial is one feature in one repeat. No row is copied per feature: one pass finds the trees in which each trial
+    changes a row's leaf, and only changed scores are tallied. All trials share one ranking of the unchanged scores.
+    Feature number 0 is the trial that shuffles nothing, which also stands for the features that the model never uses.
     """
-    thresholds, scored, n_rows = split_thresholds(model), with_score(test, model, "own_score"), test.count()
-    rescored = with_score(_crossings(scored, n_rows, thresholds, repeats, seed), model)
-    trials = [(0, 1), *product([_NUMBERS[name] for name in thresholds], range(1, repeats + 1))] if n_rows else []
-    results = _precisions(scored, rescored, trials).agg(
+    leaves, n_rows = leaves_of(model), test.count()
+    used = list(leaves.thresholds)
+    trials = [(0, 1), *product([_NUMBERS[name] for name in used], range(1, repeats + 1))] if n_rows else []
+    listed = summary_table(test.sparkSession, trials, layout(**dict.fromkeys(_TRIAL, INT)))
+    dealt = with_donors(with_score(test, model, "own_score"), used or FEATURE_NAMES, n_rows, repeats, seed)
+    donated = [F.col(f"donor.{name}").alias(f"donated_{name}") for name in used]
+    with cached(dealt.select("repeat_no", "is_fraud", "own_score", *used, *donated)) as paired:
+        tally = materialize(_tally(paired.where("repeat_no = 1")))
+        steps = materialize(_steps(paired, tally, listed, leaves))
+    precisions = listed.join(_precisions(tally, steps), list(_TRIAL), "left").fillna(0.0, ["pr_auc"])
+    results = precisions.agg(
         F.lit(n_rows).cast(LONG).alias("n_rows"),
         F.map_from_entries(F.collect_list(F.struct(F.array(*_TRIAL), "pr_auc"))).alias("by_trial"),
     )
@@ -63,8 +78,8 @@ def permutation_importance(
         F.coalesce(F.try_element_at("by_trial", F.array("feature_no", F.lit(repeat_no))), base)
         for repeat_no in range(1, repeats + 1)
     ]
-    listed = results.select("*", F.posexplode(F.lit(list(FEATURE_NAMES))).alias("place", "feature"))
-    return listed.withColumn("feature_no", F.col("place") + 1).select(
+    named = results.select("*", F.posexplode(F.lit(list(FEATURE_NAMES))).alias("place", "feature"))
+    return named.withColumn("feature_no", F.col("place") + 1).select(
         "feature",
         "feature_no",
         "n_rows",
@@ -74,42 +89,69 @@ def permutation_importance(
     )
 
 
-def _crossings(
-    test: DataFrame, n_rows: int, thresholds: Mapping[str, Sequence[float]], repeats: int, seed: int
-) -> DataFrame:
-    """A test row with one feature from its donor, for each repeat and feature where the model tells the two apart."""
-    cells = {name: f"{name}_cell" for name in thresholds}
-    if cells:
-        starts = [{math.nextafter(value, math.inf) for value in values} for values in thresholds.values()]
-        edges = [sorted(own | {-math.inf, math.inf}) for own in starts]
-        options = {"inputCols": list(cells), "outputCols": list(cells.values()), "handleInvalid": "keep"}
-        test = Bucketizer(splitsArray=edges, **options).transform(test)
-    crossed = [F.when(F.col(f"donor.{cell}") != F.col(cell), _NUMBERS[name]) for name, cell in cells.items()]
-    return (
-        with_donors(test, [*FEATURE_NAMES, *cells.values()], n_rows, repeats, seed)
-        .withColumn("feature_no", F.explode(F.array(F.lit(None).cast(INT), *crossed)))
-        .where(F.isnotnull("feature_no"))
-        .withColumns({name: F.expr(f"if(feature_no = {_NUMBERS[name]}, donor.{name}, {name})") for name in cells})
-        .select(*_TRIAL, *FEATURE_NAMES, "is_fraud", "own_score")
-    )
+def _tally(scored: DataFrame) -> DataFrame:
+    counts = scored.groupBy((-F.col("own_score")).alias("doubt")).agg(F.count("*"), F.sum("is_fraud"))
+    return counts.toDF("doubt", "rows", "frauds")
 
 
-def _precisions(scored: DataFrame, rescored: DataFrame, trials: Sequence[tuple[int, int]]) -> DataFrame:
-    """Each trial's exact `pr_auc`, from the tally of every `own_score` and the rows whose `score` it changed.
+def _steps(paired: DataFrame, tally: DataFrame, trials: DataFrame, leaves: Leaves) -> DataFrame:
+    """Per trial and score, all its frauds there and the rows that it moved there or away.
 
-    Precision counts only at the scores of frauds. The rows at or above such a score are those of the common tally,
-    plus what the trial moved across it.
+    Precision counts only at the scores of frauds, so those are found first. If they are few enough to broadcast, an
+    honest row is tallied only when it passes one of them, and under that score. The result is the same either way.
     """
-    tally = scored.groupBy((-F.col("own_score")).alias("doubt")).agg(F.count("*"), F.sum("is_fraud"))
-    tally = materialize(tally.toDF("doubt", "rows", "frauds"))
-    listed = summary_table(scored.sparkSession, trials, layout(**dict.fromkeys(_TRIAL, INT)))
-    every_trial = F.inline(listed.agg(F.collect_list(F.struct(*_TRIAL))).scalar())
-    frauds = tally.where("frauds > 0").select(every_trial, "doubt", F.lit(0).alias("rows"), "frauds")
-    # A filter on the score would have the trees evaluated twice.
-    out_and_in = "array(struct(-own_score, -1, -is_fraud), struct(-score, 1, +is_fraud))"
-    moves = rescored.selectExpr(*_TRIAL, f"inline(if(score != own_score, {out_and_in}, null))")
-    steps = materialize(frauds.union(moves).groupBy(*_TRIAL, "doubt").sum("rows", "frauds").toDF(*frauds.columns))
 
+    def summed(steps: DataFrame) -> DataFrame:
+        return steps.groupBy(*_TRIAL, "doubt").sum("rows", "frauds").toDF(*_STEP.names)
+
+    every_trial = F.inline(trials.agg(F.collect_list(F.struct(*_TRIAL))).scalar())
+    at_start = tally.where("frauds > 0").select(every_trial, "doubt", F.lit(0).alias("rows"), "frauds")
+    of_frauds = paired.where(is_fraud()).mapInArrow(partial(_moves, leaves, None), _STEP)
+    frauds = materialize(summed(at_start.union(of_frauds)))
+
+    marked, marks = frauds.where("frauds > 0").select(*_TRIAL, "doubt"), None
+    if marked.count() <= MAX_BROADCAST_ROWS:
+        by_trial = marked.toArrow().to_pandas().groupby(list(_TRIAL))["doubt"]
+        marks = {trial: np.sort(doubts) for trial, doubts in by_trial}
+    return summed(frauds.union(paired.where(~is_fraud()).mapInArrow(partial(_moves, leaves, marks), _STEP)))
+
+
+def _moves(
+    leaves: Leaves, marks: dict[tuple[int, int], np.ndarray] | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A step out of the old score and one into the new, for each row and trial that changes it.
+
+    With `marks`, doubts are first raised to the next mark of their trial, or to infinity after the last.
+    """
+    for repeat_no, portion in _portions(batches, max(1, _WORDS_AT_ONCE // len(leaves.terms))):
+        donated, steps = {name: portion[f"donated_{name}"] for name in leaves.thresholds}, []
+        for name, moved, scores in leaves.rescored(portion, donated):
+            trial, ends = (_NUMBERS[name], repeat_no), -np.stack([portion["own_score"][moved], scores])
+            if marks:
+                places = np.searchsorted(marks[trial], ends)
+                ends = np.where(places < len(marks[trial]), marks[trial].take(places, mode="clip"), np.inf)
+            differs, signs = ends[0] != ends[1], np.array([[-1], [1]])
+            columns = *np.int32(trial), ends[:, differs], signs, signs * portion["is_fraud"][moved[differs]]
+            steps.append([column.ravel() for column in np.broadcast_arrays(*columns)])
+        if steps:
+            yield pa.record_batch(list(map(np.concatenate, zip(*steps))), _STEP.names)
+
+
+def _portions(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    """A repeat's number and the columns of some of its rows, until all rows are given. Null features are NaN."""
+    for batch in batches:
+        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        for repeat_no in np.unique(columns["repeat_no"]).tolist():
+            rows = np.flatnonzero(columns["repeat_no"] == repeat_no)
+            for part in np.split(rows, range(max_rows, len(rows), max_rows)):
+                yield repeat_no, {name: values[part] for name, values in columns.items()}
+
+
+def _precisions(tally: DataFrame, steps: DataFrame) -> DataFrame:
+    """The exact `pr_auc` of each trial that has frauds.
+
+    The rows at or above a fraud's score are those of the common `tally`, plus what the trial moved across it.
+    """
     slicing = plan_slices(steps, _TRIAL, ["doubt"])
     steps = running(slicing.assign(steps), slicing, sums={"moved": F.col("rows"), "tp": F.col("frauds")})
     asking = materialize(steps.where("frauds > 0").selectExpr(*_TRIAL, "doubt", "0 AS rows", "frauds", "moved", "tp"))
@@ -117,7 +159,7 @@ def _precisions(scored: DataFrame, rescored: DataFrame, trials: Sequence[tuple[i
     slicing = plan_slices(line, [], ["doubt", "repeat_no"])
     found = running(slicing.assign(line), slicing, sums={"above": F.col("rows")}).where("repeat_no > 0")
     at_frauds = found.selectExpr(*_TRIAL, "frauds AS n_rows", "frauds AS n_fraud", "tp", "above + moved - tp AS fp")
-    return listed.join(areas(at_frauds, _TRIAL), list(_TRIAL), "left").fillna(0.0, ["pr_auc"])
+    return areas(at_frauds, _TRIAL)
 
 
 def top_features(importances: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
