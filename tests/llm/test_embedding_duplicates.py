@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,24 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert (found == expected)[found[:, 1] == expected[:, 1]].all()
 
 
+@pytest.mark.parametrize("width", [64, 3072])
+@pytest.mark.parametrize("partners_block", [0, 1])
+def test_a_tile_tells_apart_cosines_that_single_precision_cannot(width, partners_block):
+    chance, is_above = np.random.default_rng(4), np.arange(200) % 2 == 0
+    originals = units(chance.standard_normal((200, width)))
+    vectors = np.concatenate([originals, at_cosine(chance, originals, 0.9 + np.where(is_above, 1e-12, -1e-12))])
+    constants = {"width": width, "low": 0, "high": partners_block, "copies": 1}
+    tile = {name: [value] * 400 for name, value in constants.items()} | {
+        "node": np.arange(400),
+        "block": np.repeat([0, partners_block], 200),
+        "vector": embedding_duplicates._packed(pa.array(list(vectors))),
+        "before": pa.array([[]] * 400, pa.list_(pa.int64())),
+    }
+    found = embedding_duplicates._compare(pa.table(tile), 0.9).to_pydict()
+    linked = np.flatnonzero(np.tile(is_above, 2)).tolist()
+    assert found == {"node": linked, "n_links": [1] * 200, "root": [node % 200 for node in linked]}
+
+
 @pytest.mark.parametrize("offset", [0, 1])
 def test_a_deep_forest_keeps_its_recall_and_its_leaves_small(offset):
     chance = np.random.default_rng(1)

@@ -66,8 +66,9 @@ DEFAULT_SEARCH = Search()
 
 def _usable(vector: Column) -> Column:
     """The vector, or null if it has no direction."""
-    is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return F.when(is_finite & F.exists(vector, lambda value: value != 0), vector)
+    # NaN sorts above infinity, and a search that finds nothing gives null if it met a null.
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return F.when((largest > 0) & (largest < math.inf) & ~F.array_contains(vector, math.inf), vector)
 
 
 def _digest(vector: str) -> Column:
@@ -93,6 +94,21 @@ def _units(vectors: pa.ListArray, width: int) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
+def _packed(vectors: pa.ListArray) -> pa.BinaryArray:
+    """Each vector's floats or doubles as bytes, which Spark and Arrow copy whole instead of value by value."""
+    values = pc.list_flatten(vectors).to_numpy()
+    values = values if values.dtype == np.float32 else values.astype(float)
+    offsets = (values.itemsize * running_total(pc.list_value_length(vectors).to_numpy())).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(vectors), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _unpacked(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The `_matrix` of `_packed` vectors that all have `width` components."""
+    data = b"".join(vectors.to_numpy())
+    rows = np.frombuffer(data, f"f{len(data) // len(vectors) // width}").reshape(-1, width)
+    return np.ldexp(rows.astype(float), -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
 def _find_crowds(sample: np.ndarray, min_members: float, search: Search) -> tuple[np.ndarray, np.ndarray]:
     """The centres of the balls that hold `min_members` sampled vectors, and the vectors outside them."""
     centres, is_free = [], np.ones(len(sample), bool)
@@ -126,7 +142,7 @@ def _fit(distinct: DataFrame, search: Search) -> tuple[Forest, np.ndarray]:
 
 
 def _route(forest: Forest, centres: np.ndarray, search: Search) -> Column:
-    """A vector's `crowd` and its `leaves`, ascending."""
+    """The packed `vector`, its `crowd` and its `leaves`, ascending."""
 
     def of_chunk(vectors: pa.ListArray) -> pa.Array:
         units = _units(vectors, centres.shape[1])
@@ -135,19 +151,19 @@ def _route(forest: Forest, centres: np.ndarray, search: Search) -> Column:
         is_member = (units @ centres.T >= search.crowd_cosine) & has_width[:, None]
         crowds = np.where(is_member, np.arange(len(centres)), _NO_CROWD).max(axis=1, initial=_NO_CROWD)
         lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(units) + 1)), leaves)
-        return pa.StructArray.from_arrays([pa.array(crowds), lists], ["crowd", "leaves"])
+        return pa.StructArray.from_arrays([_packed(vectors), pa.array(crowds), lists], ["vector", "crowd", "leaves"])
 
     def in_chunks(vectors: pa.Array) -> pa.Array:
         parts = portions(np.full(len(vectors), centres.shape[1]), _ROUTED_VALUES_AT_ONCE)
         return pa.concat_arrays([of_chunk(vectors[part]) for part in parts])
 
-    return F.arrow_udf(in_chunks, "crowd long, leaves array<long>")("vector")
+    return F.arrow_udf(in_chunks, "vector binary, crowd long, leaves array<long>")("vector")
 
 
 def _tiles(routed: DataFrame, block_size: int) -> DataFrame:
     """Each vector in every tile (leaf, width, low, high) of its `block`, with the leaves that come `before` that."""
     part = ["leaf", "width", "crowd"]
-    visits = routed.select("*", F.size("vector").alias("width"), F.posexplode("leaves").alias("place", "leaf"))
+    visits = routed.select("*", F.posexplode("leaves").alias("place", "leaf"))
     n_blocks, of_leaf = F.col("n_blocks"), Window.partitionBy("leaf", "width")
     # Only leaves of several blocks, or with a crowd, are listed.
     layouts = (
@@ -186,20 +202,29 @@ def _met_before(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     return np.unpackbits(met, axis=1, count=len(right)).view(bool)
 
 
+def _screened(units: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float) -> tuple[np.ndarray, ...]:
+    """Those of the rows on either side that may have a link to the other, by a product in single precision.
+
+    The bar is lowered by more than such a product can err, so no link is lost.
+    """
+    coarse, error = units.astype(np.float32), (units.shape[1] + 4) * np.finfo(np.float32).eps
+    is_near = coarse[left] @ coarse[right].T >= min_cosine - error
+    if np.array_equal(left, right):
+        np.fill_diagonal(is_near, False)
+    return left[is_near.any(axis=1)], right[is_near.any(axis=0)]
+
+
 def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For the vectors of a tile that gain links there: how many, and a `root` that they reach within the tile."""
-    rows, blocks = _matrix(tile["vector"].combine_chunks(), tile["width"][0].as_py()), tile["block"].to_numpy()
-    left, right = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("low", "high"))
-    norms = np.linalg.norm(rows, axis=1)
-    cosines = rows[left] @ rows[right].T
-    cosines /= np.outer(norms[left], norms[right])
-    linked = cosines >= min_cosine
+    rows, blocks = _unpacked(tile["vector"], tile["width"][0].as_py()), tile["block"].to_numpy()
+    sides = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("low", "high"))
+    norms, before = np.linalg.norm(rows, axis=1), tile["before"].combine_chunks()
+    left, right = _screened(rows / norms[:, None], *sides, min_cosine)
+    linked = rows[left] @ rows[right].T / np.outer(norms[left], norms[right]) >= min_cosine
     if tile["low"][0] == tile["high"][0]:
-        linked = np.triu(linked, 1)
+        linked &= left[:, None] < right
 
-    has_left, has_right, before = linked.any(axis=1), linked.any(axis=0), tile["before"].combine_chunks()
-    left, right = left[has_left], right[has_right]
-    linked = linked[has_left][:, has_right] & ~_met_before(before.take(left), before.take(right))
+    linked &= ~_met_before(before.take(left), before.take(right))
     ends = [side[places] for side, places in zip((left, right), np.nonzero(linked))]
     nodes, copies, n_links = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     np.add.at(n_links, np.concatenate(ends), copies[np.concatenate(ends[::-1])])
@@ -227,11 +252,12 @@ def _findings(routed: DataFrame, search: Search) -> DataFrame:
 
 
 def _routed(rows: DataFrame, search: Search) -> DataFrame:
-    """Each different vector once, numbered as a `node`, with its `copies`, its `crowd` and its `leaves`."""
+    """Each different vector, packed and numbered as a `node`, with its `width`, `copies`, `crowd` and `leaves`."""
     folded = rows.dropna(subset="vector").groupBy("vector").agg(F.count("*"), F.min("vec_id"))
     numbered = folded.toDF("vector", "copies", "least_id").withColumn("node", F.monotonically_increasing_id())
     distinct = stored(numbered.select("*", _digest("vector")), "vectors")
-    return distinct.withColumn("route", _route(*_fit(distinct, search), search)).select(*distinct.columns, "route.*")
+    routed = distinct.withColumn("route", _route(*_fit(distinct, search), search))
+    return routed.select("node", "digest", "copies", "least_id", F.size("vector").alias("width"), "route.*")
 
 
 def _classes(rows: DataFrame, search: Search) -> DataFrame:
