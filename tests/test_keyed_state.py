@@ -91,10 +91,12 @@ def test_a_summary_holds_no_more_than_a_history_however_many_rows_its_key_has():
         assert n_bytes < len(summary) <= n_bytes + 64
 
 
-def held_keys(spark, checkpoint: str) -> list[set[int]]:
-    """The keys in the user and in the merchant operator, which Spark numbers from the sink backwards."""
-    reader = spark.read.format("statestore").option("stateVarName", "memory")
-    states = [reader.option("operatorId", number).load(query_checkpoint(checkpoint)) for number in (1, 0)]
+def held_keys(spark, checkpoint: str, operator_ids: tuple[int, int] = (1, 0)) -> list[set[int]]:
+    """The users and the merchants in their operators, which Spark numbers from the sink backwards."""
+    states = [
+        spark.read.load(query_checkpoint(checkpoint), "statestore", operatorId=number, stateVarName=f"{entity}_memory")
+        for entity, number in zip(("user", "merchant"), operator_ids)
+    ]
     return [{key for (key,) in state.select("key.key").collect()} for state in states]
 
 
@@ -117,6 +119,20 @@ def test_a_merchant_with_half_the_events_is_spread_over_the_slices_across_a_rest
     assert all(0 < report.duration_ms["addBatch"] <= report.duration_ms["triggerExecution"] for report in reports)
 
 
+def test_a_shared_operator_keeps_a_user_and_a_merchant_of_the_same_id_apart(spark, tmp_path):
+    rows = [row | {"merchant_id": (row["user_id"] + no) % 5} for no, row in enumerate(awkward_payments(600))]
+    source, output, checkpoint = tmp_path / "source", f"{tmp_path}/output", f"{tmp_path}/checkpoint"
+    for part in (rows[:400], rows[350:]):
+        deliver(source, part)
+    table = features.stream_offline_table(spark, str(source), output, checkpoint, Pace(1, slices=3, partitions=2))
+    assert_same_rows(table, brute_force.all_features(rows), tolerance=1e-6)
+
+    users, merchants = ({row[name] for row in rows} for name in ("user_id", "merchant_id"))
+    assert merchants < users and held_keys(spark, checkpoint, operator_ids=(0, 0)) == [users, merchants]
+    tracked = max(batch_reports(spark, output).collect()).tracked
+    assert tracked == {"gate": 1, "user_and_merchant": len(users) + len(merchants)}
+
+
 def test_timers_leave_only_active_entities_although_each_run_has_one_batch(spark, tmp_path):
     source, output, checkpoint = tmp_path / "source", f"{tmp_path}/output", f"{tmp_path}/checkpoint"
     for run in range(3):

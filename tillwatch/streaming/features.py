@@ -46,11 +46,12 @@ def _append_in_arrival_order(
     rows_of: Callable[[DataFrame], DataFrame],
     features: Mapping[str, Feature] = FEATURES,
     idle_limit_sec: float | None = None,
+    tracked_apart: bool = False,
 ) -> DataFrame:
     """Append `rows_of(new events with their features)` to the table, and return it."""
     payments = read_stream(spark, source, TXN_SCHEMA, pace)
-    pin_settings(spark, checkpoint, idle_limit_sec=idle_limit_sec, **asdict(limits))
-    live = live_features(accepted(payments), pace.n_slices(spark), features, limits, idle_limit_sec)
+    pin_settings(spark, checkpoint, idle_limit_sec=idle_limit_sec, tracked_apart=tracked_apart, **asdict(limits))
+    live = live_features(accepted(payments), pace.n_slices(spark), features, limits, idle_limit_sec, tracked_apart)
     return live.transform(rows_of).append_to(table, output, checkpoint, pace, ledger(payments, output, checkpoint))
 
 
@@ -66,10 +67,13 @@ def stream_features(
     pace: Pace = DRAIN,
     limits: HistoryLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Append each arriving transaction's unrounded features to `features`, with the ids that they are keyed by."""
+    """Append each arriving transaction's unrounded features to `features`, with the ids that they are keyed by.
+
+    Users and merchants have an operator each, so the reports under `batches` tell how many of either are tracked.
+    """
     keyed = layout(FEATURE_SCHEMA, user_id=LONG, merchant_id=LONG)
     return _append_in_arrival_order(
-        spark, source, output, checkpoint, pace, limits, "features", lambda featured: featured.to(keyed)
+        spark, source, output, checkpoint, pace, limits, "features", lambda rows: rows.to(keyed), tracked_apart=True
     )
 
 

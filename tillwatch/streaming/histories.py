@@ -7,14 +7,13 @@ and the frames are reduced by the same code as in a table.
 """
 
 import struct
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from tillwatch.features.definitions import ENTITIES, Feature, HistoryLimits
 from tillwatch.functions.clock import watermark_ms_after
@@ -42,11 +41,11 @@ class Histories(Step):
         self._nothing = np.array((-np.inf,) * len(self._peaks) + (0,) * len(self._previous), self._head).tobytes()
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle, self._state = handle, handle.getValueState("memory", layout(memory=BINARY))
+        self._handle, self._state = handle, handle.getValueState(f"{self.name}_memory", layout(memory=BINARY))
 
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
-        head = np.array(tuple(initialState[name] for name in self._head.names), self._head)
-        entries = [tuple(entry[name] for name in self._entry.names) for entry in initialState.history]
+    def start_from(self, saved: Row) -> None:
+        head = np.array(tuple(saved[name] for name in self._head.names), self._head)
+        entries = [tuple(entry[name] for name in self._entry.names) for entry in saved.history]
         self._store(head.tobytes() + np.array(entries, self._entry).tobytes(), is_new=True)
 
     def summarize(self, rows: pa.Table) -> Mapping[str, Iterable]:
@@ -180,15 +179,12 @@ class ForgetfulHistories(Histories):
     def _due_ms(self, memory: bytes) -> int:
         return watermark_ms_after(self._peaks_of(memory)[0] + self._idle_limit_sec)
 
-    def handleExpiredTimer(
-        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
-    ) -> Iterator[Row]:
+    def on_timer(self, watermark_ms: int) -> None:
         due_ms = self._due_ms(*self._state.get())
-        if due_ms <= timerValues.getCurrentWatermarkInMs():
+        if due_ms <= watermark_ms:
             self._state.clear()
         else:
             self._handle.registerTimer(due_ms)
-        return iter(())
 
 
 def history_steps(
@@ -201,11 +197,10 @@ def history_steps(
     return [ForgetfulHistories(entity, features, limits, idle_limit_sec) for entity in entities]
 
 
-def initial_states(state: DataFrame) -> dict[str, DataFrame]:
+def initial_state(state: DataFrame) -> DataFrame:
     """Saved state as the rows from which the user and the merchant step start."""
-    rows = state.withColumnsRenamed({"entity_id": "key", "last_device": "last_device_id"})
-    rows = rows.withColumns({"parcel_no": F.lit(None).cast(LONG), "latest_ts": F.array_max("history.ts")})
-    return {entity: rows.where(F.col("entity") == entity) for entity in ENTITIES}
+    rows = state.withColumnsRenamed({"entity": "step", "entity_id": "key", "last_device": "last_device_id"})
+    return rows.withColumns({"parcel_no": F.lit(None).cast(LONG), "latest_ts": F.array_max("history.ts")})
 
 
 def _record(columns: Mapping[str, str]) -> np.dtype:

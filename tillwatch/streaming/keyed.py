@@ -6,10 +6,11 @@ those are grouped by key. `transformWithState` folds a key's summaries into its
 with the state before it. The slices then finish their rows from the answers, all at the same time.
 
 A stateful operator that feeds two branches of a plan is run and stored twice. So the rows do not bypass the operators
-but ride through them, as Arrow parcels under keys of their own, and no row ever becomes a Python object.
+but ride through them, as Arrow parcels under keys of their own, and no row ever becomes a Python object. That is two
+shuffles for each operator, so steps that do not depend on each other may share one.
 """
 
-from abc import abstractmethod
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import zip_longest
@@ -17,29 +18,35 @@ from operator import attrgetter
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StatefulProcessor
-from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 from pyspark.sql.types import StructType
 
-from tillwatch.schema import BINARY, INT, LONG, layout
+from tillwatch.schema import BINARY, INT, LONG, STRING, layout
 
-# A summary has a `key` and a parcel a `parcel_no`; the other is null.
-GROUPING = ("parcel_no", "key")
+# A summary has the name of its `step` and a `key`, and a parcel a `parcel_no`; the others are null.
+GROUPING = ("parcel_no", "step", "key")
 
-_ENVELOPE = layout(parcel_no=LONG, key=LONG, slice=INT, payload=BINARY)
+_ENVELOPE = layout(parcel_no=LONG, step=STRING, key=LONG, slice=INT, payload=BINARY)
 _PARCEL_ROWS = 8192
 
 
-class Step(StatefulProcessor):
-    """One stateful operator, which adds the columns `facts`. Summaries and answers have `payload` and `message`."""
+class Step(ABC):
+    """One kind of keyed state, which adds the columns `facts`. Summaries and answers have `payload` and `message`."""
 
     name: str
     message: StructType = StructType()
     facts: StructType = StructType()
 
+    @abstractmethod
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        """Declare the state variables, under names that no other step has."""
+
     @abstractmethod
     def summarize(self, rows: pa.Table) -> Mapping[str, Iterable]:
         """In a slice: the columns of one summary for each `key` whose state the rows need or change."""
@@ -52,40 +59,77 @@ class Step(StatefulProcessor):
     def finish(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """In the slice again: the rows that go on, with the facts. The answers are sorted by `key`."""
 
+    def start_from(self, saved: Row) -> None:
+        """Before the first batch: set a key's state from its saved row."""
+        raise NotImplementedError(f"the step {self.name} has no saved form")
+
+    def on_timer(self, watermark_ms: int) -> None:
+        """At a key's state, once the watermark has passed a timer that the step set."""
+        raise NotImplementedError(f"the step {self.name} sets no timers")
+
+
+class Operator(StatefulProcessor):
+    """One of Spark's stateful operators, which holds the state of some steps.
+
+    Steps that share it summarize the same rows, so they must neither drop rows nor need each other's facts. Spark
+    counts their keys together.
+    """
+
+    def __init__(self, *steps: Step):
+        self.steps = {step.name: step for step in steps}
+        self.name = "_and_".join(self.steps)
+        self.messages = layout(_ENVELOPE, *(step.message for step in steps))
+        self.facts = layout(*(step.facts for step in steps))
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        for step in self.steps.values():
+            step.init(handle)
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+        _, step, _ = key
+        self.steps[step].start_from(initialState)
+
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        parcel_no, own_key = key
+        parcel_no, step, own_key = key
         if parcel_no is not None:
             yield from rows
             return
         summaries = sorted(rows, key=attrgetter("slice"))
-        for summary, answer in zip(summaries, self.fold(summaries), strict=True):
-            yield Row(key=own_key, slice=summary.slice, **answer)
+        for summary, answer in zip(summaries, self.steps[step].fold(summaries), strict=True):
+            yield Row(step=step, key=own_key, slice=summary.slice, **answer)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        _, step, _ = key
+        self.steps[step].on_timer(timerValues.getCurrentWatermarkInMs())
+        return iter(())
 
 
 def carry_state(
     sliced: DataFrame,
     order: Sequence[str],
     n_slices: int,
-    steps: Sequence[Step],
+    operators: Sequence[Operator],
     *,
     has_timers: bool = False,
-    initial: Mapping[str, DataFrame] | None = None,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Pass a stream through a chain of steps, and return the rows that they let through with all their facts.
+    """Pass a stream through a chain of operators, and return the rows that they let through with all their facts.
 
     The at most `n_slices` partitions of `sliced` must be consecutive stretches of `order`, as `repartitionByRange`
-    leaves them. Timers follow the stream's watermark, but no row is dropped for being behind it. `initial` has, by the
-    name of a step, the rows with `GROUPING` that its state starts from.
+    leaves them. Timers follow the stream's watermark, but no row is dropped for being behind it. `initial` has the
+    rows with `GROUPING` that the state starts from.
     """
-    messages = sliced.mapInArrow(partial(_open, order, steps[0]), _messages_of(steps[0]))
-    finished = layout(sliced.schema, *(step.facts for step in steps)).toNullable()
-    for step, following in zip_longest(steps, steps[1:]):
-        start = initial[step.name].groupBy(*GROUPING) if initial else None
+    messages = sliced.mapInArrow(partial(_open, order, operators[0]), operators[0].messages)
+    finished = layout(sliced.schema, *(operator.facts for operator in operators)).toNullable()
+    for operator, following in zip_longest(operators, operators[1:]):
+        start = None if initial is None else initial.where(F.col("step").isin(*operator.steps)).groupBy(*GROUPING)
         answered = messages.groupBy(*GROUPING).transformWithState(
-            step, _messages_of(step), "append", "eventTime" if has_timers else "none", start
+            operator, operator.messages, "append", "eventTime" if has_timers else "none", start
         )
         messages = answered.repartitionById(n_slices, "slice").mapInArrow(
-            partial(_resume, step, following), _messages_of(following) if following else finished
+            partial(_resume, operator, following), following.messages if following else finished
         )
     return messages
 
@@ -111,29 +155,30 @@ def unpacked(parcels: Iterable[bytes]) -> pa.Table:
     return pa.concat_tables(pa.ipc.open_stream(parcel).read_all() for parcel in parcels).combine_chunks()
 
 
-def _messages_of(step: Step) -> StructType:
-    return layout(_ENVELOPE, step.message)
-
-
-def _send(step: Step, rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    schema, parcels = to_arrow_schema(_messages_of(step)), packed(rows)
+def _send(operator: Operator, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    schema, parcels = to_arrow_schema(operator.messages), packed(rows)
     numbers = [(slice_number() << 32) + no for no in range(len(parcels))]
-    for columns in (step.summarize(rows), {"parcel_no": numbers, "payload": parcels}):
+    summaries = {name: step.summarize(rows) for name, step in operator.steps.items()}
+    for step, columns in (summaries | {None: {"parcel_no": numbers, "payload": parcels}}).items():
         size = len(next(iter(columns.values())))
-        blank = {field.name: pa.nulls(size, field.type) for field in schema} | {"slice": [slice_number()] * size}
-        yield from pa.table(blank | dict(columns), schema).to_batches()
+        blank = {field.name: pa.nulls(size, field.type) for field in schema}
+        address = {"step": [step] * size, "slice": [slice_number()] * size}
+        yield from pa.table(blank | address | dict(columns), schema).to_batches()
 
 
-def _open(order: Sequence[str], step: Step, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open(order: Sequence[str], operator: Operator, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         rows = pa.Table.from_batches(held).sort_by([(name, "ascending") for name in order])
         # What Spark knows about nulls varies with the sources that a batch reads, but stored parcels must fit together.
-        yield from _send(step, pa.table(rows.columns, rows.column_names))
+        yield from _send(operator, pa.table(rows.columns, rows.column_names))
 
 
-def _resume(step: Step, following: Step | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _resume(
+    operator: Operator, following: Operator | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         messages = pa.Table.from_batches(held).sort_by([(name, "ascending") for name in GROUPING])
-        n_parcels = messages["key"].null_count
-        rows = step.finish(unpacked(messages["payload"][:n_parcels].to_pylist()), messages[n_parcels:])
+        rows = unpacked(messages["payload"][: messages["key"].null_count].to_pylist())
+        for name, step in operator.steps.items():
+            rows = step.finish(rows, messages.filter(pc.equal(messages["step"], name)))
         yield from _send(following, rows) if following else rows.to_batches(_PARCEL_ROWS)

@@ -17,8 +17,8 @@ from tillwatch.schema import SEED
 from tillwatch.sources import files
 from tillwatch.streaming.arrivals import LEDGER
 from tillwatch.streaming.gate import Gate, StreamEnded, Waiting
-from tillwatch.streaming.histories import history_steps, initial_states
-from tillwatch.streaming.keyed import Step, carry_state
+from tillwatch.streaming.histories import history_steps, initial_state
+from tillwatch.streaming.keyed import Operator, Step, carry_state
 from tillwatch.streaming.runner import MAIN, Pace, appending, run_queries
 
 
@@ -69,25 +69,37 @@ class InputEnd:
         return f"{self.checkpoint}/end/ended.json"
 
 
-def _gated(rows: DataFrame, order: Sequence[str], n_slices: int, steps: Sequence[Step], **options: bool) -> DataFrame:
-    """Payments after steps that begin with a gate. A seeded random number lets cuts fall inside a mass of copies."""
+def _gated(
+    rows: DataFrame, order: Sequence[str], n_slices: int, operators: Sequence[Operator], **options: bool
+) -> DataFrame:
+    """Payments after a chain that begins with a gate. A seeded random number lets cuts fall inside a mass of copies."""
     sliced = rows.withColumn("_lot", F.rand(SEED)).repartitionByRange(n_slices, *order, "_lot").drop("_lot")
-    return carry_state(sliced, order, n_slices, steps, **options)
+    return carry_state(sliced, order, n_slices, operators, **options)
 
 
-def _featured(facts: DataFrame, columns: Sequence[str], features: Mapping[str, Feature], steps: Sequence[Step]) -> Live:
+def _featured(
+    facts: DataFrame, columns: Sequence[str], features: Mapping[str, Feature], operators: Sequence[Operator]
+) -> Live:
     kept = [name for name in columns if name not in features]
     rows = facts.select(*kept, *[feature.value.alias(name) for name, feature in features.items()])
-    return Live(rows, [step.name for step in steps])
+    return Live(rows, [operator.name for operator in operators])
 
 
 def _remembered(events: DataFrame) -> DataFrame:
     return events.withColumn(REMEMBERED, F.lit(True))
 
 
+def _chained(*steps: Step) -> list[Operator]:
+    return [Operator(step) for step in steps]
+
+
+def _together(*steps: Step) -> list[Operator]:
+    return [Operator(*steps)] if steps else []
+
+
 def new_events(payments: DataFrame, n_slices: int) -> DataFrame:
     """A stream of accepted payments without their copies."""
-    return _gated(payments, ARRIVAL_ORDER, n_slices, [Gate()]).select(payments.columns)
+    return _gated(payments, ARRIVAL_ORDER, n_slices, _chained(Gate())).select(payments.columns)
 
 
 def live_features(
@@ -96,25 +108,30 @@ def live_features(
     features: Mapping[str, Feature] = FEATURES,
     limits: HistoryLimits = DEFAULT_LIMITS,
     idle_limit_sec: float | None = None,
+    tracked_apart: bool = False,
 ) -> Live:
     """Each of a stream of accepted payments once, with its `features` from the arrivals before it.
 
     With `idle_limit_sec`, a user or merchant is forgotten once the greatest time of any payment is more than that
-    past its own greatest time.
+    past its own greatest time. Then, or if they are `tracked_apart`, merchants have an operator of their own after
+    that of the users, so that Spark reports how many of either are held.
     """
-    steps, events = [Gate(), *history_steps(features, limits, idle_limit_sec)], _remembered(payments)
-    if forgets := idle_limit_sec is not None:
+    events, forgets = _remembered(payments), idle_limit_sec is not None
+    arranged = _chained if forgets or tracked_apart else _together
+    operators = _chained(Gate()) + arranged(*history_steps(features, limits, idle_limit_sec))
+    if forgets:
         # The column is gone before any operator sees it, so the watermark drives the timers but drops no row.
         events = events.withColumn("_time", watermark_time()).withWatermark("_time", "0 seconds").drop("_time")
-    facts = _gated(events, ARRIVAL_ORDER, n_slices, steps, has_timers=forgets)
-    return _featured(facts, payments.columns, features, steps)
+    facts = _gated(events, ARRIVAL_ORDER, n_slices, operators, has_timers=forgets)
+    return _featured(facts, payments.columns, features, operators)
 
 
 def live_features_in_event_time(
     payments: DataFrame, n_slices: int, max_lateness_sec: float, limits: HistoryLimits = DEFAULT_LIMITS
 ) -> Live:
     """`live_features` of the payments within the lateness bound, each held until no other can precede it in time."""
-    holding, histories = [Gate(max_lateness_sec=max_lateness_sec), Waiting("ts")], history_steps(FEATURES, limits)
+    holding = _chained(Gate(max_lateness_sec=max_lateness_sec), Waiting("ts"))
+    histories = _together(*history_steps(FEATURES, limits))
     ripe = _gated(_remembered(payments), ARRIVAL_ORDER, n_slices, holding)
     facts = carry_state(ripe.repartitionByRange(n_slices, *TIME_ORDER), TIME_ORDER, n_slices, histories)
     return _featured(facts, payments.columns, FEATURES, holding + histories)
@@ -122,7 +139,8 @@ def live_features_in_event_time(
 
 def live_lookups(interleaved: DataFrame, n_slices: int, limits: HistoryLimits = DEFAULT_LIMITS) -> Live:
     """The requests of an interleaved stream, with their features from the transactions of smaller `event_id`."""
-    holding, histories = [Gate(source="is_transaction"), Waiting("event_id")], history_steps(FEATURES, limits)
+    holding = _chained(Gate(source="is_transaction"), Waiting("event_id"))
+    histories = _together(*history_steps(FEATURES, limits))
     payments = interleaved.withColumn(REMEMBERED, F.col("is_transaction") == 1)
     ripe = _gated(payments, INTERLEAVED_ORDER, n_slices, holding)
     facts = carry_state(ripe.repartitionByRange(n_slices, *INTERLEAVED_ORDER), INTERLEAVED_ORDER, n_slices, histories)
@@ -130,7 +148,10 @@ def live_lookups(interleaved: DataFrame, n_slices: int, limits: HistoryLimits =
 
 
 def continued_features(sliced: DataFrame, order: str, n_slices: int, state: DataFrame, limits: HistoryLimits) -> Live:
-    """The features of distinct events that are already cut into slices of `order`, starting from saved `state`."""
-    steps = history_steps(FEATURES, limits)
-    facts = carry_state(_remembered(sliced), [order], n_slices, steps, initial=initial_states(state))
-    return _featured(facts, sliced.columns, FEATURES, steps)
+    """The features of distinct events that are already cut into slices of `order`, starting from saved `state`.
+
+    Users and merchants are tracked apart, so that the reports can be checked against the saved tables.
+    """
+    histories = _chained(*history_steps(FEATURES, limits))
+    facts = carry_state(_remembered(sliced), [order], n_slices, histories, initial=initial_state(state))
+    return _featured(facts, sliced.columns, FEATURES, histories)
