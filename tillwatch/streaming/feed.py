@@ -1,9 +1,7 @@
 """From raw messages to features, continuously."""
 
-from collections.abc import Iterator
 from dataclasses import asdict
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from tillwatch.features.store import StateTables
 from tillwatch.jobs.feed import event_table
 from tillwatch.schema import DOUBLE, FEATURE_NAMES, FEED_SCHEMA, LONG, layout
 from tillwatch.sources.feed import FEED_EVENT_SCHEMA, invalid_messages, parse_messages
+from tillwatch.streaming.copies import first_of_each, thinned
 from tillwatch.streaming.live import Live, continued_features
 from tillwatch.streaming.runner import DRAIN, Pace, appending, pin_settings, read_stream
 
@@ -22,13 +21,7 @@ _IDS_PER_GROUP = 1 << 19
 
 def _earliest(claims: pa.Table) -> pa.Table:
     """For each `event_id`, its stored row if there is one, and else its first message."""
-    ordered = claims.sort_by([("event_id", "ascending"), ("message_id", "ascending")], null_placement="at_start")
-    return ordered.take(np.unique(ordered["event_id"], return_index=True)[1])
-
-
-def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _earliest(pa.table(batch)).to_batches()
+    return first_of_each(claims, ["event_id"], "message_id")
 
 
 def _first_deliveries(messages: DataFrame, stored_ids: DataFrame, n_stored: int, n_slices: int) -> DataFrame:
@@ -39,10 +32,9 @@ def _first_deliveries(messages: DataFrame, stored_ids: DataFrame, n_stored: int,
     """
     sliced = messages.repartitionByRange(n_slices, "message_id").withColumn("slice", F.spark_partition_id())
     valid = parse_messages(sliced, keep=["slice"]).where(F.isnull("reason")).select("slice", *FEED_EVENT_SCHEMA.names)
-    schema = valid.schema.toNullable()
-    claims = valid.mapInArrow(_thinned, schema).unionByName(stored_ids, allowMissingColumns=True)
+    claims = thinned(valid, ["event_id"], "message_id").unionByName(stored_ids, allowMissingColumns=True)
     group = F.pmod(F.xxhash64("event_id"), F.lit(4 * n_slices + n_stored // _IDS_PER_GROUP))
-    firsts = claims.groupBy(group).applyInArrow(_earliest, schema).dropDuplicates(["event_id"])
+    firsts = claims.groupBy(group).applyInArrow(_earliest, claims.schema).dropDuplicates(["event_id"])
     return firsts.where(F.isnotnull("message_id")).repartitionById(n_slices, "slice").drop("slice")
 
 

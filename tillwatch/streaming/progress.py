@@ -23,6 +23,7 @@ logger = logging.getLogger(__name__)
 _COUNTS = MapType(STRING, LONG)
 
 # `duration_ms` is by phase of the trigger, and `tracked` has the keys in each stateful operator after the batch.
+# `rows_too_late` were left out for being behind the watermark, and `repeats_met` reached a `dropDuplicates` in vain.
 BATCH_REPORT_SCHEMA = layout(
     batch=LONG,
     started_at=STRING,
@@ -30,6 +31,8 @@ BATCH_REPORT_SCHEMA = layout(
     observed=_COUNTS,
     tracked=_COUNTS,
     state_bytes=LONG,
+    rows_too_late=LONG,
+    repeats_met=LONG,
 )
 
 _LAST_EVENT_TIMEOUT_SEC = 30
@@ -59,6 +62,8 @@ class _Reporter(StreamingQueryListener):
             "observed": {name: n for row in progress.observedMetrics.values() for name, n in row.asDict().items()},
             "tracked": {name: state.numRowsTotal for name, state in zip(self._operators, states)},
             "state_bytes": sum(state.memoryUsedBytes for state in states),
+            "rows_too_late": sum(state.numRowsDroppedByWatermark for state in states),
+            "repeats_met": sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in states),
         }
         files.write_note(self._session, f"{self._output}/batches/{progress.batchId}.json", report)
         logger.info("%s: %s", self._output, report)

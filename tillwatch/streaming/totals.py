@@ -17,6 +17,7 @@ from tillwatch.sources.logs import timed_calls
 from tillwatch.sources.payments import accepted
 from tillwatch.sources.tables import summary_table
 from tillwatch.streaming.arrivals import LEDGER, ledger
+from tillwatch.streaming.copies import thinned
 from tillwatch.streaming.features import MAX_LATENESS_SEC
 from tillwatch.streaming.live import Live, new_events
 from tillwatch.streaming.runner import DRAIN, MAIN, Pace, query_checkpoint, read_stream, run_queries
@@ -52,7 +53,7 @@ def stream_daily_totals(
     """
     payments = read_stream(spark, source, TXN_SCHEMA, pace)
     events = new_events(accepted(payments).select("event_id", "ts", "is_fraud"), pace.n_slices(spark))
-    debuts = accepted(payments).select(event_day(), "user_id").dropDuplicates()
+    debuts = thinned(accepted(payments).select(event_day(), "user_id"), ["event_day", "user_id"]).dropDuplicates()
     n_events, n_fraud = F.count("event_id"), F.count_if(is_fraud())
     days = (
         events.select(event_day(), "event_id", "is_fraud")
@@ -81,11 +82,12 @@ def stream_merchant_hours(
     """Upsert each merchant's hourly count and mean amount into `merchant_hours`.
 
     A watermark releases the state of closed hours. Events within the lateness bound always count;
-    later ones count only if the watermark has not passed them yet.
+    later ones count only if the watermark has not passed them yet. The reports under `batches` tell how many it had.
     """
-    events = _watermarked(accepted(read_stream(spark, source, TXN_SCHEMA, pace)), max_lateness_sec)
+    sales = accepted(read_stream(spark, source, TXN_SCHEMA, pace)).select("event_id", "ts", "merchant_id", "amount")
     hours = (
-        events.dropDuplicates(["event_id", "event_time"])
+        _watermarked(thinned(sales, ["event_id"]), max_lateness_sec)
+        .dropDuplicates(["event_id", "event_time"])
         .groupBy(F.window("event_time", f"{HOUR} seconds"), "merchant_id", hour_start())
         .agg(F.count("*").alias("n_events"), F.avg("amount").alias("amount_mean"))
     )
@@ -100,8 +102,8 @@ def stream_latency_budget(
 
     Timings may come in any order and repeat at any time, so every `call_id` stays in the operator state.
     """
-    hours = hourly_budget(timed_calls(read_stream(spark, source, LATENCY_LOG_SCHEMA, pace)), budget_ms)
-    totals = Live(hours, ["call_id", "hour"])
+    calls = thinned(timed_calls(read_stream(spark, source, LATENCY_LOG_SCHEMA, pace)), ["call_id"])
+    totals = Live(hourly_budget(calls, budget_ms), ["call_id", "hour"])
     return _upsert_updates(totals, ["hour_start", "shard"], "scorer_hours", output, checkpoint, pace)
 
 
