@@ -55,14 +55,13 @@ def test_a_tile_tells_apart_cosines_that_single_precision_cannot(width, partners
     chance, is_above = np.random.default_rng(4), np.arange(200) % 2 == 0
     originals = units(chance.standard_normal((200, width)))
     vectors = np.concatenate([originals, at_cosine(chance, originals, 0.9 + np.where(is_above, 1e-12, -1e-12))])
-    constants = {"width": width, "low": 0, "high": partners_block, "copies": 1}
+    constants = {"cell": 7, "leaves": [7], "width": width, "low": 0, "high": partners_block, "copies": 1, "crowd": -1}
     tile = {name: [value] * 400 for name, value in constants.items()} | {
         "node": np.arange(400),
         "block": np.repeat([0, partners_block], 200),
         "vector": embedding_duplicates._packed(pa.array(list(vectors))),
-        "before": pa.array([[]] * 400, pa.list_(pa.int64())),
     }
-    found = embedding_duplicates._compare(pa.table(tile), 0.9).to_pydict()
+    found = embedding_duplicates._compare(pa.table(tile), 0, Search()).to_pydict()
     linked = np.flatnonzero(np.tile(is_above, 2)).tolist()
     assert found == {"node": linked, "n_links": [1] * 200, "root": [node % 200 for node in linked]}
 
@@ -78,7 +77,22 @@ def test_a_deep_forest_keeps_its_recall_and_its_leaves_small(offset):
     assert sizes.mean() <= 64 and sizes.max() < 10 * 64
 
 
-def test_large_groups_are_counted_exactly_in_bounded_tiles(spark, monkeypatch):
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """For each search that a test runs, the rows of its largest tile and of all its tiles."""
+    tiles, sizes = embedding_duplicates._tiles, []
+
+    def measured_tiles(*arguments):
+        placed = tiles(*arguments)
+        sizes.append(placed.groupBy("cell", "low", "high").count().agg(F.max("count"), F.sum("count")).first())
+        return placed
+
+    monkeypatch.setattr(embedding_duplicates, "_tiles", measured_tiles)
+    return sizes
+
+
+@pytest.mark.parametrize("cell_size, max_tile, max_visits", [(16, 120, 60), (1000, 1000, 20)])
+def test_large_groups_are_counted_exactly_in_bounded_tiles(spark, tile_sizes, cell_size, max_tile, max_visits):
     chance = np.random.default_rng(2)
     singles = units(chance.standard_normal((300, 32)))
 
@@ -86,23 +100,27 @@ def test_large_groups_are_counted_exactly_in_bounded_tiles(spark, monkeypatch):
         return at_cosine(chance, np.tile(singles[no], (count, 1)), cosines)
 
     vectors = np.concatenate([singles, around(0, 400, 1.0), around(1, 600, 0.995), around(1, 10, 0.97)])
-    tiles, sizes = embedding_duplicates._tiles, []
+    groups = embedding_groups(frame_of(spark, vectors), Search(leaf_size=16, cell_size=cell_size, recall=1.0))
+    assert tuples(groups) == in_order(brute_force(vectors))
+    ((largest, total),) = tile_sizes
+    assert largest < max_tile and total < max_visits * len(vectors)
 
-    def measured_tiles(*arguments):
-        placed = tiles(*arguments)
-        sizes.extend(placed.groupBy("leaf", "low", "high").count().agg(F.max("count"), F.sum("count")).first())
-        return placed
 
-    monkeypatch.setattr(embedding_duplicates, "_tiles", measured_tiles)
-    groups = embedding_groups(frame_of(spark, vectors), Search(leaf_size=16, recall=1.0))
-    assert tuples(groups) == in_order(brute_force(vectors))
-    assert sizes[0] < 120 and sizes[1] < 60 * len(vectors)
+def test_larger_cells_shuffle_less_and_find_the_same(spark, tile_sizes):
+    chance = np.random.default_rng(5)
+    originals = units(chance.standard_normal((1000, 32)))
+    vectors = frame_of(spark, np.concatenate([originals, *(at_cosine(chance, originals, 0.94) for _ in range(2))]))
+    searches = (Search(leaf_size=32, cell_size=cell_size, recall=0.5) for cell_size in (32, 1024))
+    by_leaf, by_cell = (tuples(embedding_groups(vectors, search)) for search in searches)
+    assert by_cell == by_leaf and {n_links for _, n_links, _, _ in by_cell} == {0, 1, 2}
+    assert tile_sizes[1][1] < 0.6 * tile_sizes[0][1]
 
 
-def test_a_group_too_loose_to_be_a_crowd_is_tiled(spark):
+@pytest.mark.parametrize("cell_size", [40, 400])
+def test_a_group_too_loose_to_be_a_crowd_is_tiled(spark, cell_size):
     angles = np.random.default_rng(3).uniform(0, 2, 300)
     vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1)
-    search = Search(leaf_size=40, max_sample_rows=6, spill=0.5, recall=1.0)
+    search = Search(leaf_size=40, cell_size=cell_size, max_sample_rows=6, spill=0.5, recall=1.0)
     assert tuples(embedding_groups(frame_of(spark, vectors), search)) == in_order(brute_force(vectors))
 
 

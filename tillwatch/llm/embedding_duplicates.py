@@ -1,17 +1,22 @@
 """Near-duplicate embeddings: a random-projection forest proposes, exact cosines verify, components unite.
 
-Every different vector is sent to its leaves, and the vectors of a leaf are compared by one matrix product. A pair
-counts in the first leaf that it shares, so links are tallied where they are found and no pair is ever shuffled.
+The upper levels of a tree end in cells, and every different vector is shuffled once to each of its cells. A task takes
+a cell on down to its leaves, so what spills below that is never shuffled, and compares each leaf by a matrix product. A
+pair counts in the first leaf that it shares, so links are tallied where they are found and no pair is ever shuffled.
 
 Three things keep large groups apart. Exact copies are one vector with a weight. A crowd is a ball of near copies that
 would fill leaves by itself: its members lie within half the linking angle of a centre, so the triangle inequality links
-them all, and leaves compare them with outsiders only. Whatever is still too large is cut into blocks, and every two
+them all, and leaves compare them with outsiders only. A cell that is still too large is cut into blocks, and every two
 blocks meet in a tile of their own.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import combinations_with_replacement, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import portions, ranges, running_total, runs, smallest_connected
 from tillwatch.llm.components import component_roots
 from tillwatch.llm.corpus import salted_lookup, stored, stored_alone
-from tillwatch.llm.projection_forest import SPILL, Forest, depth_for, fit_forest
+from tillwatch.llm.projection_forest import SPILL, Forest, depth_for, fit_forest, level_of
 from tillwatch.operators.joins import with_key_facts
 from tillwatch.schema import SEED
 
@@ -31,8 +36,9 @@ _CROWD_SEEDS = 512
 _MIN_SAMPLED_MEMBERS = 8
 # Keeps rounding from taking two members of a crowd below the threshold.
 _CROWD_SLACK = 1e-9
-_ROUTED_VALUES_AT_ONCE = 1 << 18
-# Leaves are compared in waves, so that the shuffle files hold only so many copies of the vectors at a time.
+_VALUES_AT_ONCE = 1 << 18
+_MAX_CELL_VALUES = 1 << 23
+# Cells are compared in waves, so that the shuffle files hold only so many copies of the vectors at a time.
 _VISITS_PER_WAVE = 3
 
 
@@ -41,12 +47,14 @@ class Search:
     """What links vectors, and how hard links are looked for.
 
     `recall` is the share to find of the pairs at exactly `min_cosine`. The forest and the crowds are fitted on a hash
-    sample of about `max_sample_rows` vectors; all vectors are indexed.
+    sample of about `max_sample_rows` vectors; all vectors are indexed. A task gets about `cell_size` vectors at a time,
+    fewer if they are very long but no fewer than a leaf; that has no effect on the result.
     """
 
     min_cosine: float = 0.9
     recall: float = 0.99
     leaf_size: int = 1024
+    cell_size: int = 16_384
     spill: float = SPILL
     max_sample_rows: int = 16_384
     seed: int = SEED
@@ -64,6 +72,15 @@ class Search:
 DEFAULT_SEARCH = Search()
 
 
+class _Piece(NamedTuple):
+    """Some `rows` of a tile that share a leaf, a block and a crowd."""
+
+    leaf: int
+    block: int
+    crowd: int
+    rows: np.ndarray
+
+
 def _usable(vector: Column) -> Column:
     """The vector, or null if it has no direction."""
     # NaN sorts above infinity, and a search that finds nothing gives null if it met a null.
@@ -103,10 +120,15 @@ def _packed(vectors: pa.ListArray) -> pa.BinaryArray:
 
 
 def _unpacked(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The `_matrix` of `_packed` vectors that all have `width` components."""
+    """`_packed` vectors that all have `width` components, as rows."""
     data = b"".join(vectors.to_numpy())
-    rows = np.frombuffer(data, f"f{len(data) // len(vectors) // width}").reshape(-1, width)
-    return np.ldexp(rows.astype(float), -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+    return np.frombuffer(data, f"f{len(data) // len(vectors) // width}").reshape(-1, width)
+
+
+def _scaled(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows as their `_matrix`, and the column of its norms."""
+    rows = np.ldexp(rows.astype(float), -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+    return rows, np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _find_crowds(sample: np.ndarray, min_members: float, search: Search) -> tuple[np.ndarray, np.ndarray]:
@@ -154,96 +176,149 @@ def _route(forest: Forest, centres: np.ndarray, search: Search) -> Column:
         return pa.StructArray.from_arrays([_packed(vectors), pa.array(crowds), lists], ["vector", "crowd", "leaves"])
 
     def in_chunks(vectors: pa.Array) -> pa.Array:
-        parts = portions(np.full(len(vectors), centres.shape[1]), _ROUTED_VALUES_AT_ONCE)
+        parts = portions(np.full(len(vectors), centres.shape[1]), _VALUES_AT_ONCE)
         return pa.concat_arrays([of_chunk(vectors[part]) for part in parts])
 
     return F.arrow_udf(in_chunks, "vector binary, crowd long, leaves array<long>")("vector")
 
 
-def _tiles(routed: DataFrame, block_size: int) -> DataFrame:
-    """Each vector in every tile (leaf, width, low, high) of its `block`, with the leaves that come `before` that."""
-    part = ["leaf", "width", "crowd"]
-    visits = routed.select("*", F.posexplode("leaves").alias("place", "leaf"))
-    n_blocks, of_leaf = F.col("n_blocks"), Window.partitionBy("leaf", "width")
-    # Only leaves of several blocks, or with a crowd, are listed.
+def _visits(routed: DataFrame, levels: int) -> DataFrame:
+    """Each vector in each `cell`, which is the node so many `levels` above a leaf, with its `leaves` up to there."""
+    cell, following = (F.shiftright(leaf, levels) for leaf in ("leaf", F.get("leaves", F.col("place") + 1)))
+    lasts = routed.select("*", F.posexplode("leaves").alias("place", "leaf")).where(~cell.eqNullSafe(following))
+    return lasts.withColumns({"cell": cell, "leaves": F.slice("leaves", 1, F.col("place") + 1)}).drop("place", "leaf")
+
+
+def _tiles(visits: DataFrame, block_size: int) -> DataFrame:
+    """Each visit in every tile (cell, width, low, high) of its `block`.
+
+    A crowd that fills half a block of a cell is a part with blocks of its own, which do not meet each other.
+    """
+    cell, n_blocks = ["cell", "width"], F.col("n_blocks")
+    part = F.when(2 * F.col("count") >= block_size, F.col("crowd")).otherwise(_NO_CROWD)
+    # Only cells of several blocks, or with such a crowd, are listed.
     layouts = (
-        visits.groupBy(part)
-        .agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-        .withColumn("first", F.sum(n_blocks).over(of_leaf.orderBy("crowd")) - n_blocks)
-        .withColumn("skipped", F.when(F.col("crowd") != _NO_CROWD, n_blocks).otherwise(0))
-        .withColumn("n_partners", (F.sum(n_blocks).over(of_leaf) - F.col("skipped")).cast("int"))
+        visits.groupBy(*cell, "crowd")
+        .count()
+        .groupBy(*cell, part.alias("part"))
+        .agg(F.ceil(F.sum("count") / block_size).alias("n_blocks"), F.collect_list("crowd").alias("crowds"))
+        .withColumn("first", F.sum(n_blocks).over(Window.partitionBy(cell).orderBy("part")) - n_blocks)
+        .withColumn("skipped", F.when(F.col("part") != _NO_CROWD, n_blocks).otherwise(0))
+        .withColumn("n_partners", (F.sum(n_blocks).over(Window.partitionBy(cell)) - F.col("skipped")).cast("int"))
         .where("n_partners != 1 OR skipped > 0")
+        .select(*cell, F.explode("crowds").alias("crowd"), "n_blocks", "first", "skipped", "n_partners")
     )
-    placed = with_key_facts(visits, layouts, part, "node").fillna(1, ["n_blocks", "n_partners"])
+    placed = with_key_facts(visits, layouts, [*cell, "crowd"], "node").fillna(1, ["n_blocks", "n_partners"])
     return (
         placed.fillna(0, ["first", "skipped"])
         .select("*", F.posexplode(F.array_repeat(F.lit(0), "n_partners")).alias("nth", "_"))
         .withColumn("block", F.expr("first + pmod(digest.low, n_blocks)"))
         .withColumn("partner", F.expr("if(nth < first, nth, nth + skipped)"))
         .selectExpr(
-            *("leaf", "width", "least(block, partner) AS low", "greatest(block, partner) AS high", "block"),
-            *("node", "copies", "vector", "slice(leaves, 1, place) AS before"),
+            *(*cell, "least(block, partner) AS low", "greatest(block, partner) AS high", "block"),
+            *("node", "copies", "crowd", "vector", "leaves"),
         )
     )
 
 
-def _met_before(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """For every two lists of leaves, whether they share one."""
+def _meetings(tile: pa.Table, levels: int, piece_size: int) -> Iterator[tuple[_Piece, _Piece]]:
+    """The pieces to compare: of one leaf and of the tile's two blocks, but not of one crowd."""
+    leaves, rows = pc.list_flatten(tile["leaves"]).to_numpy(), pc.list_parent_indices(tile["leaves"]).to_numpy()
+    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
+    leaves, rows = np.stack([leaves, rows]).compress(leaves >> levels == cell, axis=1)
+    keys = np.stack([leaves, tile["block"].to_numpy()[rows], tile["crowd"].to_numpy()[rows]])
+    order = np.lexsort(keys[::-1])
+    pieces = (
+        _Piece(*keys[:, order[start]].tolist(), rows[part])
+        for start, size in zip(*runs(*keys[:, order]))
+        for part in np.array_split(order[start : start + size], math.ceil(size / piece_size))
+    )
+    for _, of_leaf in groupby(pieces, attrgetter("leaf")):
+        for left, right in combinations_with_replacement(of_leaf, 2):
+            if (left.block, right.block) == (low, high) and (left.crowd != right.crowd or left.crowd == _NO_CROWD):
+                yield left, right
+
+
+def _met_before(left: pa.ListArray, right: pa.ListArray, leaf: int) -> np.ndarray:
+    """For every two lists of leaves, whether they share one below `leaf`."""
     leaves, of_right = np.unique(pc.list_flatten(right).to_numpy(), return_inverse=True)
     visitors = pc.list_parent_indices(right).to_numpy()
     bitmaps = np.zeros((len(leaves), (len(right) + 7) // 8), np.uint8)
     np.bitwise_or.at(bitmaps, (of_right, visitors >> 3), (128 >> (visitors & 7)).astype(np.uint8))
 
     own = pc.list_flatten(left).to_numpy()
-    is_shared = np.isin(own, leaves)
+    is_shared = (own < leaf) & np.isin(own, leaves)
     rows = pc.list_parent_indices(left).to_numpy()[is_shared]
     met, (starts, _) = np.zeros((len(left), bitmaps.shape[1]), np.uint8), runs(rows)
     met[rows[starts]] = np.bitwise_or.reduceat(bitmaps[np.searchsorted(leaves, own[is_shared])], starts)
     return np.unpackbits(met, axis=1, count=len(right)).view(bool)
 
 
-def _screened(units: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float) -> tuple[np.ndarray, ...]:
-    """Those of the rows on either side that may have a link to the other, by a product in single precision.
+def _screened(coarse: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float) -> tuple[np.ndarray, ...]:
+    """Those of the rows on either side that may have a link to the other, by unit vectors in single precision.
 
-    The bar is lowered by more than such a product can err, so no link is lost.
+    The bar is lowered by more than their product can err, so no link is lost.
     """
-    coarse, error = units.astype(np.float32), (units.shape[1] + 4) * np.finfo(np.float32).eps
+    error = (coarse.shape[1] + 4) * np.finfo(np.float32).eps
     is_near = coarse[left] @ coarse[right].T >= min_cosine - error
-    if np.array_equal(left, right):
+    if left is right:
         np.fill_diagonal(is_near, False)
     return left[is_near.any(axis=1)], right[is_near.any(axis=0)]
 
 
-def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
+def _links(tile: pa.Table, levels: int, search: Search) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each meeting in a tile, the two rows of every link that no earlier leaf has."""
+    vectors, leaves = _unpacked(tile["vector"], tile["width"][0].as_py()), tile["leaves"].combine_chunks()
+    coarse = np.empty(vectors.shape, np.float32)
+    for part in portions(np.full(len(vectors), vectors.shape[1]), _VALUES_AT_ONCE):
+        coarse[part] = np.divide(*_scaled(vectors[part]))
+
+    for one, other in _meetings(tile, levels, 2 * search.leaf_size):
+        left, right = _screened(coarse, one.rows, other.rows, search.min_cosine)
+        if len(left):
+            (lefts, left_norms), (rights, right_norms) = _scaled(vectors[left]), _scaled(vectors[right])
+            linked = lefts @ rights.T / np.outer(left_norms, right_norms) >= search.min_cosine
+            if one is other:
+                linked &= left[:, None] < right
+            of_left, of_right = np.nonzero(linked & ~_met_before(leaves.take(left), leaves.take(right), one.leaf))
+            yield left[of_left], right[of_right]
+
+
+def _compare(tile: pa.Table, levels: int, search: Search) -> pa.Table:
     """For the vectors of a tile that gain links there: how many, and a `root` that they reach within the tile."""
-    rows, blocks = _unpacked(tile["vector"], tile["width"][0].as_py()), tile["block"].to_numpy()
-    sides = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("low", "high"))
-    norms, before = np.linalg.norm(rows, axis=1), tile["before"].combine_chunks()
-    left, right = _screened(rows / norms[:, None], *sides, min_cosine)
-    linked = rows[left] @ rows[right].T / np.outer(norms[left], norms[right]) >= min_cosine
-    if tile["low"][0] == tile["high"][0]:
-        linked &= left[:, None] < right
-
-    linked &= ~_met_before(before.take(left), before.take(right))
-    ends = [side[places] for side, places in zip((left, right), np.nonzero(linked))]
-    nodes, copies, n_links = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(n_links, np.concatenate(ends), copies[np.concatenate(ends[::-1])])
-    found = pa.table({"node": nodes, "n_links": n_links, "root": nodes[smallest_connected(len(tile), *ends)]})
-    return found.filter(n_links > 0)
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right in _links(tile.combine_chunks(), levels, search):
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        if (apart := roots[left] != roots[right]).any():
+            roots = smallest_connected(len(tile), roots[left[apart]], roots[right[apart]])[roots]
+    return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(n_links > 0)
+
+
+def _cell_shape(routed: DataFrame, search: Search) -> tuple[int, int]:
+    """About how many vectors a cell holds, and how many levels lie between it and its leaves."""
+    n_vectors, width, last_leaf = routed.agg(F.count("*"), F.mode("width"), F.max(F.array_max("leaves"))).first()
+    if not n_vectors:
+        return search.leaf_size, 0
+    size = max(search.leaf_size, min(search.cell_size, _MAX_CELL_VALUES // width))
+    return size, max(0, level_of(last_leaf) - depth_for(n_vectors, size, search.spill))
 
 
 def _findings(routed: DataFrame, search: Search) -> DataFrame:
     """(node, n_links, root) from every tile and every crowd."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, search.min_cosine)
+        return _compare(tile, levels, search)
 
     def found_in(wave: int) -> DataFrame:
-        own = tiles.where(F.pmod(F.xxhash64("leaf"), F.lit(n_waves)) == wave).groupBy("leaf", "width", "low", "high")
+        own = tiles.where(F.col("cell") % n_waves == wave).groupBy("cell", "width", "low", "high")
         return stored(own.applyInArrow(compare, "node long, n_links long, root long"), "findings")
 
-    tiles = _tiles(routed, 2 * search.leaf_size)
-    n_waves = math.ceil((routed.agg(F.avg(F.size("leaves"))).first()[0] or 1) / _VISITS_PER_WAVE)
+    cell_size, levels = _cell_shape(routed, search)
+    visits = _visits(routed, levels)
+    tiles = _tiles(visits, 2 * cell_size)
+    n_waves = math.ceil(max(1, visits.count()) / max(1, routed.count()) / _VISITS_PER_WAVE)
     in_tiles = reduce(DataFrame.union, map(found_in, range(n_waves)))
     members = routed.where(F.col("crowd") != _NO_CROWD)
     # There are at most `_CROWD_SEEDS` crowds.

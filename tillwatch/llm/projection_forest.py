@@ -61,6 +61,11 @@ def _children(
     return rows[entries], 2 * nodes[entries] + sides
 
 
+def level_of(node: int) -> int:
+    """How many splits lie above a node."""
+    return node.bit_length() - MAX_TREES.bit_length()
+
+
 def depth_for(n_vectors: int, leaf_size: int, spill: float = SPILL) -> int:
     """The depth at which leaves hold at most `leaf_size` vectors on average."""
     shrinkage = 2 / (1 + math.erf(spill / math.sqrt(2)))
