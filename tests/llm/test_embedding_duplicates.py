@@ -77,6 +77,14 @@ def test_a_deep_forest_keeps_its_recall_and_its_leaves_small(offset):
     assert sizes.mean() <= 64 and sizes.max() < 10 * 64
 
 
+def test_a_forest_too_deep_for_its_angle_ends_higher_and_keeps_its_recall():
+    chance = np.random.default_rng(6)
+    vectors = units(chance.standard_normal((300, 64)))
+    forest = fit_forest(vectors[:100], depth=10, cosine=0.2, recall=0.95, seed=3, spill=0.05)
+    own, partners = (set(zip(*forest.leaves(v))) for v in (vectors[100:], at_cosine(chance, vectors[100:], 0.2)))
+    assert 0 < forest.depth < 10 and len({row for row, _ in own & partners}) >= 0.9 * 200
+
+
 @pytest.fixture
 def tile_sizes(monkeypatch):
     """For each search that a test runs, the rows of its largest tile and of all its tiles."""

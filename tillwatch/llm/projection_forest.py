@@ -92,11 +92,18 @@ def _node_splits(nodes: np.ndarray, values: np.ndarray, spill: float) -> tuple[n
     return nodes[starts][enough], np.stack([medians, spill * spreads], axis=1)[enough]
 
 
+def _meeting_probes(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The probe pairs whose two vectors share one of the nodes."""
+    visits, n_visitors = np.unique((nodes * _PROBES + rows % _PROBES)[rows < 2 * _PROBES], return_counts=True)
+    return visits[n_visitors == 2] % _PROBES
+
+
 def fit_forest(sample: np.ndarray, depth: int, cosine: float, recall: float, seed: int, spill: float = SPILL) -> Forest:
     """A forest for unit vectors like those of `sample`.
 
     Trees are added until a share `recall` of probe pairs meets in some leaf. Each pair is a sampled vector and a
-    partner at exactly `cosine`, so closer pairs meet more surely, and a deeper forest gets more trees.
+    partner at exactly `cosine`, so closer pairs meet more surely, and a deeper forest gets more trees. If `MAX_TREES`
+    are too few, the forest ends at the deepest level at which they suffice, so its leaves grow and its recall holds.
     """
     chance = np.random.default_rng(seed)
     directions = chance.standard_normal((sample.shape[1], _DIRECTIONS))
@@ -108,20 +115,22 @@ def fit_forest(sample: np.ndarray, depth: int, cosine: float, recall: float, see
         direction_splits = np.stack([np.median(sampled, axis=0), spill * sampled.std(axis=0)], axis=1)
 
     # Node 0 is in no tree; it gives every search among the fitted nodes something to find.
-    fitted, has_met = [(np.zeros(1, np.int64), np.zeros((1, 2)))], np.zeros(_PROBES, bool)
+    fitted = [(np.zeros(1, np.int64), np.zeros((1, 2)))]
+    has_met, trees_by_depth = np.zeros((depth + 1, _PROBES), bool), {0: 1}
     for tree in range(MAX_TREES):
         rows, nodes = np.arange(len(projections)), np.full(len(projections), MAX_TREES + tree)
-        for _ in range(depth):
+        for level in range(1, depth + 1):
             values, splits = projections[rows, _direction_of(nodes)], direction_splits[_direction_of(nodes)]
             own_nodes, own_splits = _node_splits(nodes[rows >= 2 * _PROBES], values[rows >= 2 * _PROBES], spill)
             is_fitted = np.isin(nodes, own_nodes)
             splits[is_fitted] = own_splits[np.searchsorted(own_nodes, nodes[is_fitted])]
             fitted.append((own_nodes, own_splits))
             rows, nodes = _children(rows, nodes, values, splits)
-        visits, n_visitors = np.unique((nodes * _PROBES + rows % _PROBES)[rows < 2 * _PROBES], return_counts=True)
-        has_met[visits[n_visitors == 2] % _PROBES] = True
-        if tree + 1 >= _MIN_TREES and has_met.mean() >= recall:
-            nodes, splits = map(np.concatenate, zip(*fitted))
-            order = np.argsort(nodes)
-            return Forest(tree + 1, depth, directions, direction_splits, nodes[order], splits[order])
-    raise ValueError(f"{MAX_TREES} trees of depth {depth} find {has_met.mean():.0%} of the pairs; use larger leaves")
+            has_met[level, _meeting_probes(rows, nodes)] = True
+            if tree + 1 >= _MIN_TREES and has_met[level].mean() >= recall:
+                trees_by_depth.setdefault(level, tree + 1)
+        if depth in trees_by_depth:
+            break
+    nodes, splits = map(np.concatenate, zip(*fitted))
+    order, reached = np.argsort(nodes), max(trees_by_depth)
+    return Forest(trees_by_depth[reached], reached, directions, direction_splits, nodes[order], splits[order])
