@@ -61,7 +61,7 @@ def test_a_tile_tells_apart_cosines_that_single_precision_cannot(width, partners
         "block": np.repeat([0, partners_block], 200),
         "vector": embedding_duplicates._packed(pa.array(list(vectors))),
     }
-    found = embedding_duplicates._compare(pa.table(tile), 0, Search()).to_pydict()
+    found = embedding_duplicates._compare(pa.table(tile), Search()).to_pydict()
     linked = np.flatnonzero(np.tile(is_above, 2)).tolist()
     assert found == {"node": linked, "n_links": [1] * 200, "root": [node % 200 for node in linked]}
 
@@ -87,12 +87,12 @@ def test_a_forest_too_deep_for_its_angle_ends_higher_and_keeps_its_recall():
 
 @pytest.fixture
 def tile_sizes(monkeypatch):
-    """For each search that a test runs, the rows of its largest tile and of all its tiles."""
+    """The number of rows in each tile of the searches that a test runs."""
     tiles, sizes = embedding_duplicates._tiles, []
 
     def measured_tiles(*arguments):
         placed = tiles(*arguments)
-        sizes.append(placed.groupBy("cell", "low", "high").count().agg(F.max("count"), F.sum("count")).first())
+        sizes.extend(row["count"] for row in placed.groupBy("cell", "low", "high").count().collect())
         return placed
 
     monkeypatch.setattr(embedding_duplicates, "_tiles", measured_tiles)
@@ -110,18 +110,18 @@ def test_large_groups_are_counted_exactly_in_bounded_tiles(spark, tile_sizes, ce
     vectors = np.concatenate([singles, around(0, 400, 1.0), around(1, 600, 0.995), around(1, 10, 0.97)])
     groups = embedding_groups(frame_of(spark, vectors), Search(leaf_size=16, cell_size=cell_size, recall=1.0))
     assert tuples(groups) == in_order(brute_force(vectors))
-    ((largest, total),) = tile_sizes
-    assert largest < max_tile and total < max_visits * len(vectors)
+    assert max(tile_sizes) < max_tile and sum(tile_sizes) < max_visits * len(vectors)
 
 
 def test_larger_cells_shuffle_less_and_find_the_same(spark, tile_sizes):
     chance = np.random.default_rng(5)
     originals = units(chance.standard_normal((1000, 32)))
     vectors = frame_of(spark, np.concatenate([originals, *(at_cosine(chance, originals, 0.94) for _ in range(2))]))
-    searches = (Search(leaf_size=32, cell_size=cell_size, recall=0.5) for cell_size in (32, 1024))
-    by_leaf, by_cell = (tuples(embedding_groups(vectors, search)) for search in searches)
+    by_leaf = tuples(embedding_groups(vectors, Search(leaf_size=32, cell_size=32, recall=0.5)))
+    n_leaf_tiles = len(tile_sizes)
+    by_cell = tuples(embedding_groups(vectors, Search(leaf_size=32, cell_size=1024, recall=0.5)))
     assert by_cell == by_leaf and {n_links for _, n_links, _, _ in by_cell} == {0, 1, 2}
-    assert tile_sizes[1][1] < 0.6 * tile_sizes[0][1]
+    assert sum(tile_sizes[n_leaf_tiles:]) < 0.6 * sum(tile_sizes[:n_leaf_tiles])
 
 
 @pytest.mark.parametrize("cell_size", [40, 400])

@@ -40,6 +40,8 @@ _VALUES_AT_ONCE = 1 << 18
 _MAX_CELL_VALUES = 1 << 23
 # Cells are compared in waves, so that the shuffle files hold only so many copies of the vectors at a time.
 _VISITS_PER_WAVE = 3
+_ROUTE = "vector binary, crowd long, leaves array<long>, cells array<struct<cell: long, stop: int>>"
+_FINDINGS = "node long, n_links long, root long"
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,10 @@ class Search:
         """The cosine of half the linking angle."""
         return math.sqrt((1 + self.min_cosine) / 2) + _CROWD_SLACK
 
+    def per_cell(self, width: int) -> int:
+        """About how many vectors of `width` components a cell holds."""
+        return max(self.leaf_size, min(self.cell_size, _MAX_CELL_VALUES // width))
+
 
 DEFAULT_SEARCH = Search()
 
@@ -145,9 +151,8 @@ def _find_crowds(sample: np.ndarray, min_members: float, search: Search) -> tupl
     return np.reshape(centres, (len(centres), sample.shape[1])), sample[is_free]
 
 
-def _fit(distinct: DataFrame, search: Search) -> tuple[Forest, np.ndarray]:
+def _fit(distinct: DataFrame, n_vectors: int, search: Search) -> tuple[Forest, np.ndarray]:
     """The forest and the crowds' centres, for the commonest length of vector."""
-    n_vectors = distinct.count()
     is_drawn = F.pmod("digest.high", F.lit(max(n_vectors, 1))) < search.max_sample_rows
     drawn = distinct.where(is_drawn).select("digest.low", "vector").toArrow().sort_by("low")["vector"].combine_chunks()
     sample = np.ones((1, 1))
@@ -163,8 +168,9 @@ def _fit(distinct: DataFrame, search: Search) -> tuple[Forest, np.ndarray]:
     return fit_forest(shape, depth, search.min_cosine, search.recall, search.seed, search.spill), centres
 
 
-def _route(forest: Forest, centres: np.ndarray, search: Search) -> Column:
-    """The packed `vector`, its `crowd` and its `leaves`, ascending."""
+def _route(forest: Forest, centres: np.ndarray, n_vectors: int, search: Search) -> Column:
+    """The packed `vector`, its `crowd`, its `leaves` ascending, and its `cells`, each with where its leaves `stop`."""
+    levels = max(0, forest.depth - depth_for(n_vectors, search.per_cell(centres.shape[1]), search.spill))
 
     def of_chunk(vectors: pa.ListArray) -> pa.Array:
         units = _units(vectors, centres.shape[1])
@@ -172,21 +178,23 @@ def _route(forest: Forest, centres: np.ndarray, search: Search) -> Column:
         has_width = pc.list_value_length(vectors).to_numpy() == centres.shape[1]
         is_member = (units @ centres.T >= search.crowd_cosine) & has_width[:, None]
         crowds = np.where(is_member, np.arange(len(centres)), _NO_CROWD).max(axis=1, initial=_NO_CROWD)
-        lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(units) + 1)), leaves)
-        return pa.StructArray.from_arrays([_packed(vectors), pa.array(crowds), lists], ["vector", "crowd", "leaves"])
+        bounds, (starts, sizes) = np.searchsorted(rows, np.arange(len(units) + 1)), runs(rows, leaves >> levels)
+        stops = (starts + sizes - bounds[rows[starts]]).astype(np.int32)
+        cells = pa.StructArray.from_arrays([leaves[starts] >> levels, stops], ["cell", "stop"])
+        lists = pa.ListArray.from_arrays(bounds, leaves), pa.ListArray.from_arrays(starts.searchsorted(bounds), cells)
+        return pa.StructArray.from_arrays([_packed(vectors), crowds, *lists], ["vector", "crowd", "leaves", "cells"])
 
     def in_chunks(vectors: pa.Array) -> pa.Array:
         parts = portions(np.full(len(vectors), centres.shape[1]), _VALUES_AT_ONCE)
         return pa.concat_arrays([of_chunk(vectors[part]) for part in parts])
 
-    return F.arrow_udf(in_chunks, "vector binary, crowd long, leaves array<long>")("vector")
+    return F.arrow_udf(in_chunks, _ROUTE)("vector")
 
 
-def _visits(routed: DataFrame, levels: int) -> DataFrame:
-    """Each vector in each `cell`, which is the node so many `levels` above a leaf, with its `leaves` up to there."""
-    cell, following = (F.shiftright(leaf, levels) for leaf in ("leaf", F.get("leaves", F.col("place") + 1)))
-    lasts = routed.select("*", F.posexplode("leaves").alias("place", "leaf")).where(~cell.eqNullSafe(following))
-    return lasts.withColumns({"cell": cell, "leaves": F.slice("leaves", 1, F.col("place") + 1)}).drop("place", "leaf")
+def _visits(routed: DataFrame, wave: int, n_waves: int) -> DataFrame:
+    """Each vector in each `cell` that it has in a wave, with its `leaves` up to the last one there."""
+    own = F.filter("cells", lambda visit: visit["cell"] % n_waves == wave)
+    return routed.select("*", F.inline(own)).withColumn("leaves", F.slice("leaves", 1, "stop"))
 
 
 def _tiles(visits: DataFrame, block_size: int) -> DataFrame:
@@ -221,10 +229,11 @@ def _tiles(visits: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _meetings(tile: pa.Table, levels: int, piece_size: int) -> Iterator[tuple[_Piece, _Piece]]:
+def _meetings(tile: pa.Table, piece_size: int) -> Iterator[tuple[_Piece, _Piece]]:
     """The pieces to compare: of one leaf and of the tile's two blocks, but not of one crowd."""
     leaves, rows = pc.list_flatten(tile["leaves"]).to_numpy(), pc.list_parent_indices(tile["leaves"]).to_numpy()
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
+    levels = level_of(int(leaves[0])) - level_of(cell)
     leaves, rows = np.stack([leaves, rows]).compress(leaves >> levels == cell, axis=1)
     keys = np.stack([leaves, tile["block"].to_numpy()[rows], tile["crowd"].to_numpy()[rows]])
     order = np.lexsort(keys[::-1])
@@ -266,14 +275,14 @@ def _screened(coarse: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosin
     return left[is_near.any(axis=1)], right[is_near.any(axis=0)]
 
 
-def _links(tile: pa.Table, levels: int, search: Search) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _links(tile: pa.Table, search: Search) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each meeting in a tile, the two rows of every link that no earlier leaf has."""
     vectors, leaves = _unpacked(tile["vector"], tile["width"][0].as_py()), tile["leaves"].combine_chunks()
     coarse = np.empty(vectors.shape, np.float32)
     for part in portions(np.full(len(vectors), vectors.shape[1]), _VALUES_AT_ONCE):
         coarse[part] = np.divide(*_scaled(vectors[part]))
 
-    for one, other in _meetings(tile, levels, 2 * search.leaf_size):
+    for one, other in _meetings(tile, 2 * search.leaf_size):
         left, right = _screened(coarse, one.rows, other.rows, search.min_cosine)
         if len(left):
             (lefts, left_norms), (rights, right_norms) = _scaled(vectors[left]), _scaled(vectors[right])
@@ -284,11 +293,11 @@ def _links(tile: pa.Table, levels: int, search: Search) -> Iterator[tuple[np.nda
             yield left[of_left], right[of_right]
 
 
-def _compare(tile: pa.Table, levels: int, search: Search) -> pa.Table:
+def _compare(tile: pa.Table, search: Search) -> pa.Table:
     """For the vectors of a tile that gain links there: how many, and a `root` that they reach within the tile."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for left, right in _links(tile.combine_chunks(), levels, search):
+    for left, right in _links(tile.combine_chunks(), search):
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         if (apart := roots[left] != roots[right]).any():
@@ -296,29 +305,19 @@ def _compare(tile: pa.Table, levels: int, search: Search) -> pa.Table:
     return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(n_links > 0)
 
 
-def _cell_shape(routed: DataFrame, search: Search) -> tuple[int, int]:
-    """About how many vectors a cell holds, and how many levels lie between it and its leaves."""
-    n_vectors, width, last_leaf = routed.agg(F.count("*"), F.mode("width"), F.max(F.array_max("leaves"))).first()
-    if not n_vectors:
-        return search.leaf_size, 0
-    size = max(search.leaf_size, min(search.cell_size, _MAX_CELL_VALUES // width))
-    return size, max(0, level_of(last_leaf) - depth_for(n_vectors, size, search.spill))
-
-
 def _findings(routed: DataFrame, search: Search) -> DataFrame:
     """(node, n_links, root) from every tile and every crowd."""
+    width, n_visits = routed.agg(F.mode("width"), F.avg(F.size("cells"))).fillna(1).first()
+    n_waves = math.ceil(n_visits / _VISITS_PER_WAVE)
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, levels, search)
+        return _compare(tile, search)
 
     def found_in(wave: int) -> DataFrame:
-        own = tiles.where(F.col("cell") % n_waves == wave).groupBy("cell", "width", "low", "high")
-        return stored(own.applyInArrow(compare, "node long, n_links long, root long"), "findings")
+        tiles = _tiles(_visits(routed, wave, n_waves), 2 * search.per_cell(width))
+        found = tiles.groupBy("cell", "width", "low", "high").applyInArrow(compare, _FINDINGS)
+        return stored(found, "findings")
 
-    cell_size, levels = _cell_shape(routed, search)
-    visits = _visits(routed, levels)
-    tiles = _tiles(visits, 2 * cell_size)
-    n_waves = math.ceil(max(1, visits.count()) / max(1, routed.count()) / _VISITS_PER_WAVE)
     in_tiles = reduce(DataFrame.union, map(found_in, range(n_waves)))
     members = routed.where(F.col("crowd") != _NO_CROWD)
     # There are at most `_CROWD_SEEDS` crowds.
@@ -327,11 +326,12 @@ def _findings(routed: DataFrame, search: Search) -> DataFrame:
 
 
 def _routed(rows: DataFrame, search: Search) -> DataFrame:
-    """Each different vector, packed and numbered as a `node`, with its `width`, `copies`, `crowd` and `leaves`."""
+    """Each different vector, packed and numbered as a `node`, with its `width`, its `copies` and its `_route`."""
     folded = rows.dropna(subset="vector").groupBy("vector").agg(F.count("*"), F.min("vec_id"))
     numbered = folded.toDF("vector", "copies", "least_id").withColumn("node", F.monotonically_increasing_id())
     distinct = stored(numbered.select("*", _digest("vector")), "vectors")
-    routed = distinct.withColumn("route", _route(*_fit(distinct, search), search))
+    n_vectors = distinct.count()
+    routed = distinct.withColumn("route", _route(*_fit(distinct, n_vectors, search), n_vectors, search))
     return routed.select("node", "digest", "copies", "least_id", F.size("vector").alias("width"), "route.*")
 
 
