@@ -72,3 +72,22 @@ def test_a_hot_user_is_spread_over_the_slices_and_an_empty_batch_keeps_the_count
     assert max(Counter(table.where("user_id = 7").select(F.input_file_name()).collect()).values()) < 0.4 * len(rows)
     tracked = [report.tracked for report in batch_reports(spark, places[0]).collect()]
     assert tracked == [{"gate": 1} | entities_in(rows)] * 2
+
+
+def test_idle_keys_leave_their_groups_and_empty_groups_the_state(spark, places, through_a_stop, tmp_path):
+    source, clock = delivered(tmp_path / "source"), max(row["ts"] for row in ROWS)
+
+    def assert_holds_just(active: list[dict]) -> None:
+        held = held_users(spark, places[1])
+        assert all(held) and sorted(sum(held, [])) == sorted({row["user_id"] for row in active})
+        assert max(batch_reports(spark, places[0]).collect()).tracked == {"gate": 1} | entities_in(active)
+
+    through_a_stop(lambda: features.stream_forgetting(spark, source, *places, 3600))
+    assert_holds_just([row for row in ROWS if clock - row["ts"] <= 3600])
+
+    last = payment(10**15, clock + 7200, user_id=0)
+    deliver(tmp_path / "source", [last])
+    table = features.stream_forgetting(spark, source, *places, 3600)
+    pasts = brute_force.remembered_pasts([*ROWS, last], 3600)
+    assert_same_rows(table, [brute_force.features_of(*met) for met in pasts])
+    assert_holds_just([last])
