@@ -1,6 +1,7 @@
 """Streams that keep their histories by groups of keys give the same rows, from few values of Spark's state."""
 
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,10 @@ def test_idle_keys_leave_their_groups_and_empty_groups_the_state(spark, places,
     pasts = brute_force.remembered_pasts([*ROWS, last], 3600)
     assert_same_rows(table, [brute_force.features_of(*met) for met in pasts])
     assert_holds_just([last])
+
+
+def test_groups_follow_event_time(spark, places, tmp_path):
+    table = features.stream_in_event_time(spark, delivered(tmp_path / "source"), *places, end_of_input=True)
+    kept = [row for row, clock in zip(ROWS, accumulate((row["ts"] for row in ROWS), max)) if clock - row["ts"] < 600]
+    assert_same_rows(table, brute_force.all_features(sorted(kept, key=lambda row: (row["ts"], row["event_id"]))))
+    assert len(held_users(spark, places[1])) == 3
