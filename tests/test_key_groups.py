@@ -1,5 +1,6 @@
 """Streams that keep their histories by groups of keys give the same rows, from few values of Spark's state."""
 
+import json
 from collections import Counter
 from itertools import accumulate
 
@@ -7,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import START, assert_same_rows, awkward_payments, deliver, frame, payment
-from tillwatch.schema import REQUEST_SCHEMA
-from tillwatch.streaming import features, groups, serving
+from tests.support import START, assert_same_rows, awkward_payments, deliver, frame, payment, write_rows
+from tillwatch.jobs.feed import start_event_table
+from tillwatch.jobs.serving import warm_state
+from tillwatch.schema import FEED_SCHEMA, REQUEST_SCHEMA
+from tillwatch.streaming import features, feed, groups, serving
 from tillwatch.streaming.keyed import unpacked
 from tillwatch.streaming.progress import batch_reports
 from tillwatch.streaming.replay import replay
@@ -99,3 +102,18 @@ def test_groups_follow_event_time(spark, places, tmp_path):
     kept = [row for row, clock in zip(ROWS, accumulate((row["ts"] for row in ROWS), max)) if clock - row["ts"] < 600]
     assert_same_rows(table, brute_force.all_features(sorted(kept, key=lambda row: (row["ts"], row["event_id"]))))
     assert len(held_users(spark, places[1])) == 3
+
+
+def test_groups_start_from_saved_state(spark, places, through_a_stop, tmp_path):
+    stored, fed = [payment(-99, START, user_id=77, merchant_id=77), *ROWS[:400]], ROWS[400:][::-1]
+    history = write_rows(tmp_path / "history.parquet", stored)
+    start_event_table(spark, history, f"{tmp_path}/events")
+    warm_state(spark, history, f"{tmp_path}/state")
+    messages = [{"message_id": no, "payload": json.dumps(row)} for no, row in enumerate([*fed, stored[5]])]
+    for part in (messages[:3], messages[3:]):
+        deliver(tmp_path / "source", part, FEED_SCHEMA)
+    inputs = [f"{tmp_path}/{name}" for name in ("source", "events", "state")]
+    table = through_a_stop(lambda: feed.stream_feed_features(spark, *inputs, *places))
+    assert_same_rows(table, brute_force.all_features(stored + fed)[len(stored) :])
+    assert len(held_users(spark, places[1])) == 3
+    assert max(batch_reports(spark, places[0]).collect()).tracked.items() >= entities_in(stored + fed).items()

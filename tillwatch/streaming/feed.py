@@ -44,14 +44,15 @@ def stream_feed_features(
     """Parse feed messages, drop repeats, and append the new events with their features to `features`.
 
     The saved `state`, which holds the events of the event table `events`, is the initial state of the user and the
-    merchant operator; neither table is changed. Invalid messages are appended to `bad_messages`.
+    merchant operator; neither table is changed. Invalid messages are appended to `bad_messages`. The pace's
+    `key_groups` should allow for the stored events as well.
     """
     stored, warm, n_slices = event_table(spark, events), StateTables.saved(spark, state), pace.n_slices(spark)
     messages = read_stream(spark, source, FEED_SCHEMA, pace)
-    pin_settings(spark, checkpoint, **asdict(warm.limits))
+    pin_settings(spark, checkpoint, **asdict(warm.limits), **pace.state_layout)
 
     arrivals = _first_deliveries(messages, stored.stream().select("event_id"), stored.read().count(), n_slices)
-    featured, operators = continued_features(arrivals, "message_id", n_slices, warm.read(), warm.limits)
+    rows, operators = continued_features(arrivals, "message_id", n_slices, warm.read(), warm.limits, pace.key_groups)
     ledger = appending(invalid_messages(parse_messages(messages)), f"{output}/bad_messages")
-    table = Live(featured, ["event_id", *operators]).append_to("features", output, checkpoint, pace, ledger)
+    table = Live(rows, ["event_id", *operators]).append_to("features", output, checkpoint, pace, ledger)
     return table.to(FEED_FEATURE_SCHEMA)
