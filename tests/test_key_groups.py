@@ -117,3 +117,12 @@ def test_groups_start_from_saved_state(spark, places, through_a_stop, tmp_path):
     assert_same_rows(table, brute_force.all_features(stored + fed)[len(stored) :])
     assert len(held_users(spark, places[1])) == 3
     assert max(batch_reports(spark, places[0]).collect()).tracked.items() >= entities_in(stored + fed).items()
+
+
+def test_alerts_need_only_the_groups_of_users(spark, places, tmp_path):
+    trips = [payment(no, START + 3600 * no, lat=40.0 if no < 2 else -33.9) for no in range(4)]
+    for part in (trips[:2], trips[1:]):
+        deliver(tmp_path / "source", part)
+    alerts = features.stream_alerts(spark, f"{tmp_path}/source", *places)
+    assert_same_rows(alerts, [{"event_id": 2, "patterns": ["geo_impossible"]}])
+    assert held_users(spark, places[1]) == [[1]]
