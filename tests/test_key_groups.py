@@ -1,8 +1,10 @@
 """Streams that keep their histories by groups of keys give the same rows, from few values of Spark's state."""
 
 import json
+import time
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +128,19 @@ def test_alerts_need_only_the_groups_of_users(spark, places, tmp_path):
     alerts = features.stream_alerts(spark, f"{tmp_path}/source", *places)
     assert_same_rows(alerts, [{"event_id": 2, "patterns": ["geo_impossible"]}])
     assert held_users(spark, places[1]) == [[1]]
+
+
+def test_the_offline_table_leaves_no_shuffle_files_of_finished_batches(spark, places, tmp_path):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    table = features.stream_offline_table(spark, delivered(tmp_path / "source"), *places)
+    # Spark removes the files without waiting for it.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    assert_same_rows(table, brute_force.all_features(ROWS), tolerance=1e-6)
