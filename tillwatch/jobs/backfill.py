@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.features.definitions import ENTITIES, FEATURES, USER, Feature
@@ -10,7 +10,7 @@ from tillwatch.features.state import TIME_ORDER
 from tillwatch.features.vector import LABELLED, featurize
 from tillwatch.functions.clock import HOUR, event_day
 from tillwatch.functions.validity import stored_label
-from tillwatch.operators.joins import not_yet_in, rows_among
+from tillwatch.operators.joins import not_yet_in, other_than, rows_among
 from tillwatch.operators.lookback import timeline
 from tillwatch.runtime import materialize
 from tillwatch.schema import DATE, OFFLINE_SCHEMA, STRING, TXN_SCHEMA, layout
@@ -73,9 +73,10 @@ def backfill(spark: SparkSession, stored_events: str, new_events: str, table: st
 def _changes(known: DataFrame, new: DataFrame) -> DataFrame:
     """The inserted and restated rows. Features of a user or merchant whose past has not changed are null."""
     n_new, earliest = new.agg(F.count("*"), F.min("ts")).first()
+    older = other_than(known, new)
 
     def side(entity: str) -> DataFrame:
-        concerned = rows_among(known, new.select(f"{entity}_id"), n_new).join(new, "event_id", "left_anti")
+        concerned = rows_among(older, new.select(f"{entity}_id"), n_new)
         events = concerned.unionByName(new.withColumn("new_ts", F.col("ts")), allowMissingColumns=True)
         wanted = {name: feature for name, feature in FEATURES.items() if (feature.entity or USER) == entity}
         wanted["new_before"] = Feature(lambda: F.col("_new_before"), entity, maxima={"_new_before": "new_ts"})
@@ -90,15 +91,26 @@ def _changes(known: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _merged_days(rows: DataFrame, changes: DataFrame, report: DataFrame) -> DataFrame:
-    """All rows of the changed days. There is one day for each partition, and their list prunes the scan."""
+    """All rows of the changed days. There is one day for each partition, and their list prunes the scan.
+
+    One shuffle by ranges of day and id both brings each change to its stored row and lays the days out for writing.
+    """
     day = F.unix_date("event_day")
     numbers = [number for (number,) in report.select(day).collect()]
     touched = rows.where(day.isin(numbers) | (day.isNull() & F.lit(None in numbers)))
-    wrapped = changes.select("event_id", F.struct("*").alias("change"))
-    both = touched.withColumn("action", F.lit("kept")).join(wrapped, "event_id", "full")
-    both = both.where("action IS NOT NULL OR change.action = 'inserted'")
-    merged = both.select(*[F.coalesce(f"change.{name}", name).alias(name) for name in DATED_SCHEMA.names])
-    return merged.hint("rebalance", "event_day")
+    key = ("event_day", "event_id")
+    wrapped = changes.select(*key, F.struct("*").alias("change"))
+    both = touched.withColumn("action", F.lit("kept")).unionByName(wrapped, allowMissingColumns=True)
+    change_first = Window.partitionBy(*key).orderBy(F.asc_nulls_first("action"))
+    paired = both.repartitionByRange(*key).withColumns(
+        {
+            "change": F.coalesce("change", F.lag("change").over(change_first)),
+            "is_last": F.isnull(F.lead("event_id").over(change_first)),
+        }
+    )
+    wanted = paired.where("action IS NOT NULL OR (is_last AND change.action = 'inserted')")
+    values = {name: F.coalesce(f"change.{name}", name) for name in DATED_SCHEMA.names if name not in key}
+    return wanted.withColumns(values).select(*DATED_SCHEMA.names)
 
 
 def _staging_note(table: str) -> str:
