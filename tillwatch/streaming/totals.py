@@ -24,7 +24,8 @@ from tillwatch.streaming.runner import DRAIN, MAIN, Pace, query_checkpoint, read
 
 TRACKED_SCHEMA = layout(entity=STRING, entity_id=LONG, latest_ts=DOUBLE, idle_sec=DOUBLE)
 
-_PERIOD_BUCKETS = 128
+# Neighbouring hours share a bucket, so that a batch of many hours does not rewrite all earlier ones. A day is one row.
+_PERIOD_BUCKETS = {"hour_start": {"n_buckets": 4096, "span": 6 * HOUR}, "event_day": {"n_buckets": 128}}
 _SPANS_PER_IDLE_LIMIT = 3
 
 
@@ -38,7 +39,8 @@ def _upsert_updates(
 ) -> DataFrame:
     """Keep a table of the totals. The first key is their period, so a batch rewrites the few buckets of its periods."""
     rows, operators = totals
-    table = BucketedTable(rows.sparkSession, f"{output}/{name}", rows.schema.toNullable(), keys, _PERIOD_BUCKETS)
+    buckets = _PERIOD_BUCKETS[keys[0]]
+    table = BucketedTable(rows.sparkSession, f"{output}/{name}", rows.schema.toNullable(), keys, **buckets)
     upserts = rows.writeStream.outputMode("update").foreachBatch(table.upsert)
     run_queries(table.spark, {MAIN: upserts} | beside, checkpoint, pace, output, operators)
     return table.read()
